@@ -1,0 +1,36 @@
+"""Folders of documents that are read whole, one row per file. Spark limits such a file to 2 GB."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.sources.storage import Folder
+
+# A trainer saves this file in a run's folder, or in its ``checkpoint-<step>`` folders.
+STATE_FILE = "trainer_state.json"
+
+_FINAL_STATE_ID = 2**63 - 1
+
+
+def read_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """``(file_path, csv_text)`` for every file below ``root``. The text is null unless it is UTF-8."""
+    return _read_texts(spark, root, "*").toDF("file_path", "csv_text")
+
+
+def read_state_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(state_id, run, state_json)`` from the run folders in ``root``.
+
+    A checkpoint's state has its step as id. The state in the run's own folder is the final one.
+    """
+    step = F.regexp_extract("path", r"/checkpoint-(\d+)/[^/]+\z", 1).try_cast("bigint")
+    return _read_texts(spark, root, STATE_FILE).select(
+        F.coalesce(step, F.lit(_FINAL_STATE_ID)).alias("state_id"),
+        F.substring_index("path", "/", 1).alias("run"),
+        F.col("text").alias("state_json"),
+    )
+
+
+def _read_texts(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The path relative to ``root`` and the text of each file whose name matches the glob ``name``."""
+    prefix = Folder(spark, root).uri() + "/"
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name).load(str(root))
+    return files.selectExpr(f"substr(path, {len(prefix) + 1}) AS path", "try_validate_utf8(string(content)) AS text")
