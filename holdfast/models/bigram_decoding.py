@@ -1,0 +1,67 @@
+"""Generating text with a checkpoint of :mod:`holdfast.models.bigram`."""
+
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.errors import InputError
+from holdfast.models.decoding import NextTokenModel
+from holdfast.models.vocabularies import END_OF_TEXT_ID, UNKNOWN_ID
+
+# Top-k sampling: a token is drawn from this many likeliest ones.
+TOP_K = 50
+# With TOP_K, this bounds a loaded model at about 100 MB.
+MAX_VOCABULARY = 250_000
+
+
+class BigramDecoder(NextTokenModel):
+    """The likeliest successors of every token. Tokens are known by their rank among the ids."""
+
+    end_of_text_id = END_OF_TEXT_ID
+
+    def __init__(self, tokens: list[str | None], successors: np.ndarray, logits: np.ndarray):
+        self._tokens, self._successors, self._logits = tokens, successors, logits
+        self._ranks = {token: rank for rank, token in enumerate(tokens)}
+
+    def encode(self, prompt: str) -> list[int]:
+        return [END_OF_TEXT_ID, *(self._ranks.get(word, UNKNOWN_ID) for word in prompt.split())]
+
+    def decode(self, ids: list[int]) -> str:
+        return "".join(f" {self._tokens[rank]}" for rank in ids if rank not in (UNKNOWN_ID, END_OF_TEXT_ID))
+
+    def candidates(self, histories: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        last = [history[-1] for history in histories]
+        return self._successors[last], self._logits[last]
+
+
+def decoder_loader(untuned: DataFrame, checkpoint: DataFrame, top_k: int = TOP_K) -> Callable[[], BigramDecoder]:
+    """A loader for :class:`holdfast.models.checkpoints.CallerCheckpoints`, from one run's checkpoint."""
+    vocabulary = untuned.limit(MAX_VOCABULARY + 1).toArrow().sort_by("token_id")
+    if len(vocabulary) > MAX_VOCABULARY:
+        raise InputError(f"a model to generate with may have at most {MAX_VOCABULARY} tokens")
+    ids, log_prior = vocabulary["token_id"].to_numpy(), np.log(vocabulary["prior"].to_numpy())
+
+    # Boosts only raise a token, so the likeliest successors are among the overall commonest tokens
+    # and the likeliest boosted others. The former fill the first columns, the latter the rest.
+    common = np.argsort(-log_prior, kind="stable")[:top_k]
+    boosted = checkpoint.join(untuned, "token_id").select(
+        "previous",
+        "token_id",
+        F.expr("ln(prior) + boost AS logit"),
+        F.array_position(F.lit(ids[common].tolist()).cast("array<bigint>"), F.col("token_id")).alias("common_no"),
+    )
+    place = "row_number() OVER (PARTITION BY previous, common_no ORDER BY logit DESC, token_id)"
+    slots = boosted.selectExpr("*", f"if(common_no > 0, common_no, {len(common)} + {place}) - 1 AS slot")
+    table = slots.where(f"slot < {len(common) + top_k}").toArrow()
+
+    successors = np.tile(np.pad(common, (0, top_k)).astype(np.int32), (len(ids), 1))
+    logits = np.tile(np.pad(log_prior[common], (0, top_k), constant_values=-np.inf).astype(np.float32), (len(ids), 1))
+    cells = np.searchsorted(ids, table["previous"]), table["slot"].to_numpy()
+    successors[cells], logits[cells] = np.searchsorted(ids, table["token_id"]), table["logit"]
+    best = np.argsort(-logits, axis=1, kind="stable")[:, :top_k]
+    shared = untuned.sparkSession.sparkContext.broadcast(
+        (vocabulary["token"].to_pylist(), np.take_along_axis(successors, best, 1), np.take_along_axis(logits, best, 1))
+    )
+    return lambda: BigramDecoder(*shared.value)

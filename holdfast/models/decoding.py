@@ -1,4 +1,6 @@
-"""Choosing a next token for a whole batch of rows at once."""
+"""Choosing next tokens for a whole batch of rows at once."""
+
+from abc import ABC, abstractmethod
 
 import numpy as np
 
@@ -32,3 +34,36 @@ def draw(probabilities: np.ndarray, seeds: np.ndarray, step: int = 0) -> np.ndar
     uniform = ((state ^ (state >> 31)) >> 12) / 2.0**52
     totals = probabilities.cumsum(1)
     return (totals > uniform[:, None] * totals[:, -1:]).argmax(1)
+
+
+class NextTokenModel(ABC):
+    """A model that only scores next tokens. Calling it decodes a batch of prompts under given settings."""
+
+    end_of_text_id: int
+
+    @abstractmethod
+    def encode(self, prompt: str) -> list[int]:
+        """The ids of a prompt."""
+
+    @abstractmethod
+    def decode(self, ids: list[int]) -> str:
+        """The text that new ids append to a prompt, without special tokens."""
+
+    @abstractmethod
+    def candidates(self, histories: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """For each history, a row of ids that may come next and a row of their logits."""
+
+    def __call__(self, prompts: list[str], settings: GenerationSettings, seeds: list[int]) -> list[str]:
+        histories = [self.encode(prompt) for prompt in prompts]
+        prompt_lengths = [len(history) for history in histories]
+        unfinished, row_seeds = np.arange(len(prompts)), np.array(seeds, np.int64)
+        for step in range(settings.max_new_tokens):
+            if not len(unfinished):
+                break
+            ids, logits = self.candidates([histories[row] for row in unfinished])
+            picks = draw(token_probabilities(logits, settings), row_seeds[unfinished], step)
+            chosen = ids[np.arange(len(picks)), picks]
+            for row, token_id in zip(unfinished, chosen.tolist()):
+                histories[row].append(token_id)
+            unfinished = unfinished[chosen != self.end_of_text_id]
+        return [self.decode(history[length:]) for history, length in zip(histories, prompt_lengths)]

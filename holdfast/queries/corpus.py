@@ -11,8 +11,6 @@ from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, read_tasks, read_texts
 from holdfast.tasks import Task
 
-_UNTUNED_RUN = "base"
-
 
 def required_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and blank values in each task's required fields, per folder and split."""
@@ -112,7 +110,7 @@ def _trainer_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tokenizer(spark: SparkSession, data_dir: str) -> WordTokenizer:
-    return WordTokenizer(inputs.vocabularies(spark, data_dir), _UNTUNED_RUN)
+    return WordTokenizer(inputs.vocabularies(spark, data_dir), inputs.UNTUNED_RUN)
 
 
 def _text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from holdfast.sources.tables import read_table, read_texts
 from holdfast.tasks import TASKS, Task
 
 SOURCE_TABLES = {"qa": "qa_examples", "stress": "stress_posts"}
+UNTUNED_RUN = "base"
 
 
 def source(spark: SparkSession, data_dir: str, task: Task, read=read_table) -> DataFrame:
