@@ -31,7 +31,7 @@ STEPS_PER_EPOCH = 8
 VOCABULARY_SIZE = 32_000
 
 # Added to the count of a previous token when its gradient is averaged, so that rare ones move little.
-_DAMPING = 20
+DAMPING = 20
 _COUNTS_PER_SHARD = 1_000_000
 _STEP_SCHEMA = "step int, part int, n_tokens double, loss double, entropy double, n_right double, squared_gradient double"
 
@@ -171,7 +171,7 @@ def _descend(shard: pd.DataFrame, rest: _Prior, schedule: Schedule) -> pd.DataFr
         for evaluated in held_out if part == 0 else ():
             measure(done, evaluated)
         if rate is not None:
-            boost = np.maximum(boost - rate * measure(done + 1, part) / (per_context(counts[part]) + _DAMPING), 0)
+            boost = np.maximum(boost - rate * measure(done + 1, part) / (per_context(counts[part]) + DAMPING), 0)
 
     steps = pd.DataFrame(totals, columns=[field.split()[0] for field in _STEP_SCHEMA.split(", ")]).convert_dtypes()
     boosts = pairs[["previous", "token_id"]].astype("Int64").assign(boost=boost)[boost > 0]

@@ -44,7 +44,7 @@ def rejected_files(files: DataFrame, tasks: Sequence[Task] = TASKS) -> DataFrame
     reason = (
         F.when(F.col("split") == "", "path is not UPLOAD/DATASET/SPLIT.csv")
         .when(~is_registered(tasks), "unknown dataset")
-        .when(F.isnull("csv_text"), "no content")
+        .when(F.isnull("csv_text"), "no readable text")
         .when(
             ~csv_text.fits_width("csv_text", F.size("header")),
             F.when(csv_text.quotes_are_closed("csv_text"), "record wider than header").otherwise("unclosed quote"),

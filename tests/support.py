@@ -1,9 +1,12 @@
 """Helpers for comparing tables."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -62,3 +65,25 @@ def _same(got: object, wanted: object, tolerance: float) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=tolerance)
     return type(got) is type(wanted) and got == wanted
+
+
+def write_files(root: Path, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
+
+
+def read_pieces(folder: Path | str) -> list[dict[str, str]]:
+    """The records of a folder of CSV pieces, as Python's own reader sees them."""
+    records = []
+    for piece in sorted(Path(folder).rglob("part-*")):
+        with piece.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue()
