@@ -1,6 +1,7 @@
 """From a model's raw text to an answer that can be compared with a label."""
 
 import re
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from holdfast.tasks import QA, Task
 ANSWER_MARKER = "Answer:"
 ANSWER_DELIMITERS = ".,;:!?)]"
 
+_MAX_CHARACTER_BYTES = 4
+
 
 def extract_answer(generation: Column | str, task: Task = QA, marker: str | None = ANSWER_MARKER) -> Column:
     """The first token after the first ``marker``, in any case; empty if there is none.
@@ -20,10 +23,10 @@ def extract_answer(generation: Column | str, task: Task = QA, marker: str | None
     ``yesterday`` both give ``Yes``. Option letters and anything else are left as they are.
     Pass no marker for a bare continuation, which starts with its answer.
     """
+    text = _skip_towards(or_empty(generation), marker) if marker else or_empty(generation)
+    found = f"(?iu:{re.escape(marker)})" if marker else r"\A"
     ends = WHITE_SPACE_CLASS + re.escape(ANSWER_DELIMITERS)
-    # Looking for the marker's last character first skips case folding on nearly all of the text.
-    found = f"(?iu:{re.escape(marker[-1])}(?<={re.escape(marker)}))" if marker else r"\A"
-    token = F.regexp_extract(or_empty(generation), f"{found}[{WHITE_SPACE_CLASS}]*+([^{ends}]*+)", 1)
+    token = F.regexp_extract(text, f"{found}[{WHITE_SPACE_CLASS}]*+([^{ends}]*+)", 1)
     for label in task.classes:
         token = F.regexp_replace(token, rf"(?is)\A{re.escape(label.split()[0])}.*", re.escape(label))
     return token
@@ -42,3 +45,15 @@ def is_correct(answer: Column, label: Column | str) -> Column:
     the data, and counts against every run alike.
     """
     return F.coalesce(answer == null_if_empty(F.lower(label)), F.lit(False))
+
+
+def _skip_towards(text: Column, marker: str) -> Column:
+    """``text`` without the leading part in which no marker can start.
+
+    A marker in any case ends in its last two characters, and a plain byte search for those is far
+    cheaper than running a case-insensitive regex over a whole echoed prompt.
+    """
+    endings = sorted({"".join(ending) for ending in product(*[(c.lower(), c.upper()) for c in marker[-2:]])})
+    before = F.array_min(F.array(*[F.octet_length(F.substring_index(text, ending, 1)) for ending in endings]))
+    start = F.greatest(before - _MAX_CHARACTER_BYTES * len(marker), F.lit(1))
+    return F.substr(text.cast("binary"), start).cast("string")

@@ -6,6 +6,9 @@ breaks and doubled quotes; a quote inside an unquoted cell is literal. Every qua
 so matching takes linear time and constant stack however long the file is.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,4 +67,4 @@ def fits_width(text: Column | str, width: Column) -> Column:
 def quote(value: Column) -> Column:
     """``value`` as a cell: empty if null, and in quotes only where it needs them."""
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(F.rlike(value, F.lit(r'[",\r\n]')), quoted).otherwise(or_empty(value))
+    return F.when(reduce(or_, [value.contains(special) for special in '",\r\n']), quoted).otherwise(or_empty(value))

@@ -36,8 +36,3 @@ def translate_words(text: Column, replacements: Mapping[str, str]) -> Column:
         return text
     table = F.create_map(*[F.lit(word) for pair in replacements.items() for word in pair])
     return F.coalesce(F.try_element_at(table, text), text)
-
-
-def lower_words(text: Column | str) -> Column:
-    """The lower-cased runs of letters and digits, as features. An empty string may stand at either end."""
-    return F.split(F.lower(text), r"\P{javaLetterOrDigit}+")

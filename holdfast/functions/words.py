@@ -1,10 +1,14 @@
-"""White-space tokens of a whole Arrow batch at once."""
+"""White-space tokens, found for a whole Arrow batch at once. That is several times faster than a regex."""
 
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 class Words(NamedTuple):
@@ -29,3 +33,33 @@ def positions_in(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each text's words start, followed by their total."""
     return np.concatenate([[0], np.cumsum(counts)])
+
+
+def word_count(text: Column | str) -> Column:
+    """The number of words in a text."""
+
+    @F.arrow_udf("bigint")
+    def count_words(texts: pa.Array) -> pa.Array:
+        return pa.array(split_words(texts).counts)
+
+    return count_words(text)
+
+
+def hashed_words(text: Column | str, buckets: int) -> Column:
+    """A text as features: the distinct hashes of its words, lower-cased and without outer punctuation.
+
+    Every text also has feature 0, which serves a linear model as its intercept.
+    """
+
+    @F.arrow_udf("array<int>")
+    def hash_words(texts: pa.Array) -> pa.Array:
+        words, counts = split_words(texts)
+        distinct = words.dictionary_encode()
+        forms = pc.utf8_trim(pc.utf8_lower(distinct.dictionary), punctuation).to_numpy(zero_copy_only=False)
+        hashes = (pd.util.hash_array(forms, categorize=False) % buckets).astype(np.int64)
+        rows = np.arange(len(texts) + 1) * buckets
+        cells = np.sort(np.append(rows[:-1], np.repeat(rows[:-1], counts) + hashes[distinct.indices.to_numpy()]))
+        cells = cells[np.diff(cells, prepend=-1) > 0]
+        return pa.ListArray.from_arrays(cells.searchsorted(rows).astype(np.int32), (cells % buckets).astype(np.int32))
+
+    return hash_words(text)

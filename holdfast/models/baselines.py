@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import lower_words
+from holdfast.functions.words import hashed_words
 from holdfast.tasks import Task
 
 HASHED_WORDS = 1 << 18
@@ -32,14 +32,14 @@ def class_index(task: Task, label: Column) -> Column:
 
 
 def with_words(examples: DataFrame, task: Task) -> DataFrame:
-    """Add the ``words`` of all the task's inputs."""
-    return examples.withColumn("words", lower_words(F.concat_ws(" ", *task.inputs)))
+    """Add the hashed ``words`` of all the task's inputs."""
+    return examples.withColumn("words", hashed_words(F.concat_ws(" ", *task.inputs), 2**31))
 
 
 def fit_baseline(train: DataFrame, task: Task, classifier: Estimator) -> PipelineModel:
     """Fit on the ``words`` of the rows that have a ``target``."""
     placeholders = train.sparkSession.range(0, len(task.classes), 1, 1).selectExpr(
-        "CAST(array() AS array<string>) AS words", "id AS target", f"double({_PLACEHOLDER_WEIGHT}) AS weight"
+        "CAST(array() AS array<int>) AS words", "id AS target", f"double({_PLACEHOLDER_WEIGHT}) AS weight"
     )
     rows = train.where("target IS NOT NULL").selectExpr("words", "target", "1D AS weight").union(placeholders)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)

@@ -38,7 +38,7 @@ class CallerCheckpoints:
         def continued(run: str) -> DataFrame:
             wanted = requests.where(F.array_contains("runs", run)).drop("runs").withColumn("run", F.lit(run))
             # A model call costs far more than moving its prompt, so the prompts are always spread out.
-            return wanted.repartition(tasks, "example_id").withColumn("continuation", self._continuation(run, settings))
+            return wanted.repartitionByRange(tasks, "example_id").withColumn("continuation", self._continuation(run, settings))
 
         nothing = requests.limit(0).drop("runs").selectExpr("*", "'' AS run", "'' AS continuation")
         return reduce(DataFrame.union, map(continued, runs), nothing)

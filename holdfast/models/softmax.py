@@ -11,13 +11,13 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import lower_words
-from holdfast.functions.words import offsets_of
+from holdfast.functions.words import hashed_words, offsets_of
 from holdfast.models.baselines import class_index
 from holdfast.models.schedule import Schedule
+from holdfast.session import parallelism
 from holdfast.tasks import Task
 
 LETTERS = ("A", "B", "C")
@@ -34,10 +34,8 @@ _LOSS_FEATURE = -1
 
 def encode_examples(examples: DataFrame, task: Task) -> DataFrame:
     """Each example's ``features``, the hashes of its prompt's words, and its ``target`` letter's index, if any."""
-    features = F.expr(f"array_distinct(transform(words, word -> pmod(hash(word), {N_FEATURES})))")
-    return examples.withColumn("words", lower_words(task.prompt())).select(
-        "dataset", "example_id", "split", features.alias("features"), class_index(task, task.target()).alias("target")
-    )
+    features, target = hashed_words(task.prompt(), N_FEATURES), class_index(task, task.target())
+    return examples.select("dataset", "example_id", "split", features.alias("features"), target.alias("target"))
 
 
 def untrained() -> np.ndarray:
@@ -52,9 +50,10 @@ def train(examples: DataFrame, weights: np.ndarray, schedule: Schedule) -> Itera
     labelled = examples.where("target IS NOT NULL")
     n_rows = labelled.count()
     n_shards = max(_MIN_SHARDS, ceil(n_rows / _ROWS_PER_SHARD))
+    n_tasks = min(n_shards, parallelism(examples.sparkSession))
     for epoch in range(schedule.epochs):
         dealt = labelled.selectExpr("features", "target", f"xxhash64({schedule.seed}, {epoch}, dataset, example_id) AS turn")
-        shards = dealt.selectExpr("*", f"pmod(turn, {n_shards}) AS shard")
+        shards = dealt.selectExpr("*", f"int(pmod(turn, {n_shards})) AS shard").repartitionById(n_tasks, "shard")
         features, changes = _sum_changes(shards, weights, schedule, epoch)
         learned = features != _LOSS_FEATURE
         weights = weights.copy()

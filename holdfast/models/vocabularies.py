@@ -114,7 +114,8 @@ class JoinedVocabularies:
         rows = requests.withColumn("run", F.explode("runs")).drop("runs")
         keyed = rows.withColumn("_key", F.struct("run", F.sha2(or_empty("prompt"), 256)))
         sums = F.array(*[F.expr(f"coalesce(sum({name}), 0)") for name in WEIGHT_COLUMNS]).alias("sums")
-        return keyed.join(self._look_up(keyed, "prompt").groupBy("_key").agg(sums), "_key").drop("_key")
+        weighed = keyed.join(self._look_up(keyed, "prompt").groupBy("_key").agg(sums), "_key")
+        return weighed.drop("_key").repartitionByRange("example_id")
 
     def _look_up(self, keyed: DataFrame, text: str) -> DataFrame:
         words = F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE_CLASS}]+"), 0)

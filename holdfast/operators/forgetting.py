@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import row_count
+from holdfast.operators.bitmaps import pack
 from holdfast.operators.lineage import ancestors, family_of, with_parent
 from holdfast.operators.sampling import DEFAULT_SEED
 from holdfast.sources.storage import materialize
@@ -20,12 +21,7 @@ def correct_sets(graded: DataFrame) -> DataFrame:
 
     Every run has at least one row. The result is stored, as each comparison reads it several times.
     """
-    marks = graded.selectExpr(
-        "run",
-        "if(correct, shiftright(bigint(example_id), 6), 0) AS word",
-        "if(correct, shiftleft(1L, int(example_id & 63)), 0) AS bit",
-    )
-    return materialize(marks.groupBy("run", "word").agg(F.bit_or("bit").alias("bits")))
+    return materialize(pack(graded, ["run"], "if(correct, example_id, 0)", bits="correct"))
 
 
 def transitions(sets: DataFrame, gold: DataFrame, families: DataFrame) -> DataFrame:

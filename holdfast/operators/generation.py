@@ -51,6 +51,7 @@ class Checkpoints(Protocol):
         """One row per request and name in its ``runs`` array, which ``run`` and ``continuation`` replace.
 
         A request also has ``example_id`` and ``prompt``. ``runs`` lists all names that may occur.
+        If the requests are partitioned by ranges of ``example_id``, so must each run's result be.
         """
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import is_finite
+from holdfast.operators.bitmaps import count_distinct
 from holdfast.operators.ordering import max_before
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import LOG_FIELDS, RUN_SETTINGS
@@ -43,10 +44,8 @@ def run_report(settings: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def logged_fields(logs: DataFrame) -> DataFrame:
     """The fields in which each run has values, and in how many of its distinct rows."""
-    filled = " | ".join(f"if({field} IS NULL, 0, {1 << bit})" for bit, field in enumerate(LOG_FIELDS))
-    rows = logs.selectExpr("run", "log_id", f"{filled} AS filled").distinct()
-    counts = [F.expr(f"sum(getbit(filled, {bit})) AS {field}") for bit, field in enumerate(LOG_FIELDS)]
-    return rows.groupBy("run").agg(*counts).unpivot("run", None, "field", "n_values").where("n_values > 0")
+    counts = count_distinct(logs, ["run"], "log_id", **{field: f"{field} IS NOT NULL" for field in LOG_FIELDS})
+    return counts.unpivot("run", None, "field", "n_values").where("n_values > 0")
 
 
 def train_eval_gap(logs: DataFrame) -> DataFrame:

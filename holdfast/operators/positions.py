@@ -1,39 +1,37 @@
-"""Scoring by row position, for result files that carry no trustworthy example ids."""
+"""Scoring by row position, for result files that carry no trustworthy example ids.
+
+Result rows are identified by their file and ``row_no``; a row that occurs twice counts once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.answers import fold_answer, is_correct
 from holdfast.functions.numbers import row_count
+from holdfast.operators.bitmaps import count_distinct, rank_distinct
 from holdfast.operators.ordering import number_rows
+from holdfast.session import concurrently
 from holdfast.sources.storage import materialize
 from holdfast.tasks import QA, Task
 
 RESULT_FILE = ("batch", "run")
 
 
-def file_rows(predictions: DataFrame, *columns: str) -> DataFrame:
-    """The rows of each result file with the given columns, each delivered row once."""
-    return predictions.select("prediction_id", *RESULT_FILE, *columns).distinct()
-
-
-def number_results(rows: DataFrame) -> DataFrame:
-    """:func:`file_rows` with ``row_no``, their position in the file."""
-    return number_rows(rows, RESULT_FILE, ["prediction_id"])
-
-
-def number_gold(gold: DataFrame) -> DataFrame:
-    """The gold set with ``row_no``, its order by example id."""
-    return materialize(number_rows(gold, [], ["example_id"]))
+def number_both(predictions: DataFrame, gold: DataFrame, column: str) -> list[DataFrame]:
+    """The result rows with ``column``, and the gold set, each stored with the ``row_no`` that its ids imply."""
+    results = rank_distinct(predictions, RESULT_FILE, "prediction_id").select(*RESULT_FILE, "row_no", column)
+    return concurrently(
+        gold.sparkSession, lambda: materialize(results), lambda: materialize(number_rows(gold, [], ["example_id"]))
+    )
 
 
 def score_by_position(results: DataFrame, gold: DataFrame, task: Task = QA) -> DataFrame:
     """Each file's accuracy when its rows meet gold on ``row_no``; null if the lengths differ."""
     paired = results.select(*RESULT_FILE, "row_no", "prediction").join(gold.select("row_no", "label"), "row_no", "left")
-    correct = is_correct(fold_answer("prediction", task), "label")
-    counts = paired.groupBy(*RESULT_FILE).agg(F.count("*").alias("n_rows"), F.count_if(correct).alias("n_matches"))
+    marked = paired.withColumn("correct", is_correct(fold_answer("prediction", task), "label"))
     return (
-        counts.withColumn("n_gold", row_count(gold))
+        count_distinct(marked, RESULT_FILE, "row_no", n_rows="true", n_matches="correct")
+        .withColumn("n_gold", row_count(gold))
         .selectExpr(*RESULT_FILE, "n_rows", "n_gold", "if(n_rows = n_gold, n_matches, NULL) AS n_correct")
         .withColumn("accuracy", F.try_divide("n_correct", "n_gold"))
     )
@@ -42,20 +40,15 @@ def score_by_position(results: DataFrame, gold: DataFrame, task: Task = QA) -> D
 def audit_files(results: DataFrame, gold: DataFrame) -> DataFrame:
     """Per file, the examples that are missing, extra, repeated or not at their gold position."""
     # A row is in place if its example has the same position in gold, so one join on the id serves
-    # both questions. Rows without an id are scattered over ids that cannot match.
+    # both questions. Rows without an id take their position as join key, so that they do not pile up.
     places = gold.selectExpr("example_id AS gold_id", "row_no AS gold_row_no")
-    same_example = F.expr("coalesce(example_id, row_no) = gold_id AND example_id IS NOT NULL")
-    counts = (
-        results.join(places, same_example, "left")
-        .groupBy(*RESULT_FILE)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count("gold_row_no").alias("n_in_gold"),
-            F.count_distinct("gold_row_no").alias("n_examples"),
-            F.expr("count_if(row_no = gold_row_no) AS n_in_place"),
-        )
+    located = results.join(places, F.expr("coalesce(example_id, row_no) = gold_id AND example_id IS NOT NULL"), "left")
+    rows = count_distinct(
+        located, RESULT_FILE, "row_no", n_rows="true", n_in_gold="gold_id IS NOT NULL", n_in_place="row_no = gold_row_no"
     )
-    return counts.withColumn("n_gold", row_count(gold)).selectExpr(
+    examples = count_distinct(located, RESULT_FILE, "gold_row_no", n_examples="true")
+    counts = rows.join(examples, list(RESULT_FILE)).withColumn("n_gold", row_count(gold))
+    return counts.selectExpr(
         *RESULT_FILE,
         "n_rows",
         "n_gold - n_examples AS n_missing",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.answers import fold_answer
 from holdfast.functions.numbers import row_count
 from holdfast.functions.text import or_empty
+from holdfast.operators.bitmaps import count_distinct
 from holdfast.operators.ordering import number_sorted
 from holdfast.operators.positions import RESULT_FILE
 from holdfast.tasks import QA, Task, task_key
@@ -45,10 +46,10 @@ def label_distribution(labels: DataFrame) -> DataFrame:
     return rank_counts(totals, ["dataset", "split"], "label")
 
 
-def prediction_counts(results: DataFrame, task: Task = QA) -> DataFrame:
-    """Counts of the normalized predictions in each result file; stray answers keep their own rows."""
+def prediction_counts(results: DataFrame, row_id: str, task: Task = QA) -> DataFrame:
+    """Each file's normalized predictions, counted by different ``row_id``; stray answers keep their own rows."""
     normalized = results.withColumn("prediction", task.normalize("prediction"))
-    return normalized.groupBy(*RESULT_FILE, "prediction").agg(F.count("*").alias("n_rows"))
+    return count_distinct(normalized, [*RESULT_FILE, "prediction"], row_id, n_rows="true")
 
 
 def mix_sizes(mixed: DataFrame) -> DataFrame:

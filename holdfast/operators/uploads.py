@@ -61,7 +61,7 @@ def parse_files(files: DataFrame, tasks: Sequence[Task] = TASKS, large_file_byte
 
     def position(field: str) -> Column:
         owners = [task for task in tasks if field in task.columns]
-        return F.when(is_registered(owners), F.array_position("header", field).cast("int"))
+        return F.when(is_registered(owners), F.array_position("header", field).cast("int") - 1)
 
     def split_records(part: DataFrame) -> DataFrame:
         located = _describe(part).withColumn("positions", F.array(*map(position, fields)))
@@ -71,7 +71,7 @@ def parse_files(files: DataFrame, tasks: Sequence[Task] = TASKS, large_file_byte
     large = F.octet_length("csv_text") > large_file_bytes
     shared = split_records(files.where(large)).repartition("file_path", F.shiftright("line_no", 8))
     records = split_records(files.where(~large)).union(shared).withColumn("cells", csv_text.raw_cells("record"))
-    picked = F.transform("positions", lambda index: F.try_element_at("cells", index))
+    picked = F.transform("positions", lambda index: F.get("cells", index))
     return records.withColumn("values", F.transform(F.transform(picked, csv_text.unquote), null_if_empty)).selectExpr(
         "file_path",
         "line_no - 1L AS row_no",

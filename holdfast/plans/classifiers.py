@@ -36,7 +36,7 @@ def train_baseline(
     """
     require_columns(examples, ["example_id", "split", *task.columns], f"dataset {task.name}")
     target = baselines.class_index(task, task.target() if label is None else label).alias("target")
-    rows = baselines.with_words(examples, task).select("example_id", "split", "words", target)
+    rows = materialize(baselines.with_words(examples, task).select("example_id", "split", "words", target))
     with Output(examples.sparkSession, output).publish() as folder:
         baselines.fit_baseline(mixing.training_rows(rows), task, classifier).save(f"{folder}/model")
         predicted = baselines.predict(PipelineModel.load(f"{folder}/model"), rows.where("split IN ('val', 'test')"), task)

@@ -9,10 +9,11 @@ from holdfast.functions.answers import extract_answer
 from holdfast.operators import scoring
 from holdfast.operators.generation import GREEDY, Checkpoints, GenerationSettings, generate, passes, result_schema
 from holdfast.operators.ordering import latest
+from holdfast.session import parallelism
 from holdfast.sources import csv_files, results
 from holdfast.sources.incremental import AppendTable, RunTable
 from holdfast.sources.outputs import Output, Tables
-from holdfast.sources.storage import materialize, write_table
+from holdfast.sources.storage import write_table
 from holdfast.tasks import QA, Task
 
 
@@ -104,10 +105,10 @@ def evaluate_checkpoints(
     spark, test = examples.sparkSession, scoring.held_out(examples).drop("batch")
     gold = scoring.gold_set(examples, task)
     finished = results.finished_runs(spark, root, batch)
+    ranges = test.repartitionByRange(parallelism(spark), "example_id")
     for group in passes(checkpoints, [run for run in checkpoints.runs if run not in finished]):
-        # Sorting samples its input before it shuffles it, which would run the model twice.
-        generated = materialize(generate(test, checkpoints, group, settings, task))
-        results.write_results(generated.withColumn("batch", F.lit(batch)).orderBy("batch", "run", "example_id"), root)
+        generated = generate(ranges, checkpoints, group, settings, task).withColumn("batch", F.lit(batch))
+        results.write_results(generated.sortWithinPartitions("batch", "run", "example_id"), root)
 
     written = sorted(results.finished_runs(spark, root, batch) & set(checkpoints.runs))
     answers = results.scan_results(spark, root, batch, written, result_schema(test)[1:])

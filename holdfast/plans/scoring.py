@@ -54,7 +54,7 @@ def score_result_files(results: DataFrame, gold: DataFrame, families: DataFrame,
 
     def count(folder: str) -> Tables:
         labels = gold.where("label IS NOT NULL").groupBy("label").agg(F.count("*").alias("n_rows"))
-        return write_tables(folder, label_counts=labels, prediction_counts=profiles.prediction_counts(results, task))
+        return write_tables(folder, label_counts=labels, prediction_counts=profiles.prediction_counts(results, "row_no", task))
 
     with Output(spark, output).publish() as folder:
         scores, counts = concurrently(spark, lambda: score(folder), lambda: count(folder))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.words import word_count
 from holdfast.models.tokenizers import WordTokenizer
 from holdfast.operators import routing, tokens
 from holdfast.operators.ordering import number_rows
@@ -114,4 +115,4 @@ def _tokenizer(spark: SparkSession, data_dir: str) -> WordTokenizer:
 
 
 def _text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_text(spark, data_dir).select("dataset", "split", tokens.word_count("text").alias("n_tokens"))
+    return training_text(spark, data_dir).select("dataset", "split", word_count("text").alias("n_tokens"))

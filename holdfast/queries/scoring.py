@@ -8,7 +8,7 @@ from holdfast.operators import lineage, positions, profiles, scoring
 from holdfast.operators.leaderboard import leaderboard
 from holdfast.plans.scoring import AnswerStore, score_generations, score_result_files
 from holdfast.queries import inputs
-from holdfast.sources.storage import materialize, scratch_path
+from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, read_texts
 from holdfast.tasks import QA
 
@@ -51,20 +51,19 @@ def retention_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_result_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result file scored by row position, with its retention within the dated folder."""
-    results = materialize(positions.number_results(positions.file_rows(inputs.predictions(spark, data_dir), "prediction")))
-    gold = positions.number_gold(inputs.gold(spark, data_dir))
+    results, gold = positions.number_both(inputs.predictions(spark, data_dir), inputs.gold(spark, data_dir), "prediction")
     return score_result_files(results, gold, inputs.families(spark, data_dir), scratch_path(spark, "scores"))["scores"]
 
 
 def result_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults in each result file that would mislead scoring by position."""
-    results = positions.number_results(positions.file_rows(inputs.predictions(spark, data_dir), "example_id"))
-    return positions.audit_files(results, positions.number_gold(inputs.gold(spark, data_dir)))
+    results, gold = positions.number_both(inputs.predictions(spark, data_dir), inputs.gold(spark, data_dir), "example_id")
+    return positions.audit_files(results, gold)
 
 
 def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result file's normalized predictions, most frequent first."""
-    counts = profiles.prediction_counts(positions.file_rows(inputs.predictions(spark, data_dir), "prediction"))
+    counts = profiles.prediction_counts(inputs.predictions(spark, data_dir), "prediction_id")
     return profiles.rank_counts(counts, positions.RESULT_FILE, "prediction")
 
 

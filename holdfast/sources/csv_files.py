@@ -5,26 +5,21 @@ into ``1.0`` nor the word ``NA`` into null. A *table* is one file, or a folder o
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from urllib.parse import quote, unquote
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.errors import MissingColumnsError, require_none
+from holdfast.errors import MissingColumnsError
+from holdfast.functions import csv_text
 from holdfast.operators.ordering import rows_before
+from holdfast.session import literal_table
 from holdfast.sources.storage import Folder, materialize
 
-# The widest file that a scan by header expects, unless told otherwise.
-MAX_COLUMNS = 32
-HEADER_RECORD = -1
-
-_READ_OPTIONS = {"multiLine": True, "escape": '"', "encoding": "UTF-8"}
+_READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8"}
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -39,7 +34,7 @@ _EMPTY_NAME = "%"
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
     """Files that share one header. A file whose header differs fails the read instead of being misread."""
-    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, header=True, enforceSchema=False)
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, enforceSchema=False)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -50,8 +45,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_csv_tables(df: DataFrame, by: Sequence[str], root: str, name_of: Callable[..., str]) -> None:
     """Write, in one job, a new table at ``root/name_of(*values)`` for each value of the ``by`` columns.
 
-    Those columns are not written. If ``df`` is sorted by them first, each table keeps the rest of
-    that order. A table appears under its name only once it is complete.
+    Those columns are not written. If each partition of ``df`` is sorted by them first, a table keeps
+    the order of its rows. It appears under its name only once it is complete.
     """
     folder = Folder(df.sparkSession, root)
     with folder.staging_area() as staging:
@@ -60,85 +55,89 @@ def write_csv_tables(df: DataFrame, by: Sequence[str], root: str, name_of: Calla
             table.move_to(folder / name_of(*values))
 
 
-def to_file_name(value: str) -> str:
-    """Any text as one visible path segment. Ordinary names stay as they are."""
-    return re.sub(r"\A[._]", lambda match: f"%{ord(match[0]):02X}", quote(value, safe="")) or _EMPTY_NAME
-
-
-def from_file_name(name: str) -> str:
-    """The inverse of :func:`to_file_name`."""
-    return "" if name == _EMPTY_NAME else unquote(name)
-
+def with_origin(files: DataFrame) -> DataFrame:
+    """Add to a CSV scan each record's ``file_path`` and a ``scan_id`` that rises by one within a file.
 
-def decode_uri(text: Column | str) -> Column:
-    """Undo percent-escapes, as Spark reports paths with them; text with a stray ``%`` is left alone."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
-def name_in_path(pattern: str, group: int = 1, path: str = "file_path") -> Column:
-    """The value that :func:`to_file_name` put where ``pattern`` has its group."""
-    name = decode_uri(F.regexp_extract(path, pattern, group))
-    return F.when(name == _EMPTY_NAME, "").otherwise(decode_uri(name))
+    That holds because a multi-line file is never split. The ids may differ from one scan to the next.
+    """
+    return files.selectExpr("_metadata.file_path", "monotonically_increasing_id() AS scan_id", "*")
 
 
 def scan_by_header(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], pattern: str = "", max_columns: int = MAX_COLUMNS
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], pattern: str = "", required: Sequence[str] = ()
 ) -> DataFrame:
-    """``file_path``, ``record_no`` and ``columns`` as text, from all files below ``paths`` that match ``pattern``.
+    """``columns`` as text, :func:`with_origin`, from the files below ``paths`` that match ``pattern``.
 
-    Each file's own header says where its columns are, so one scan serves any number of layouts, and
-    an absent column is null. The header itself is returned as record :data:`HEADER_RECORD`.
+    Each file's own header says where its columns are. An absent one is null, or an error if it is
+    ``required``. Files of equal width share a scan, so there may be any number of different headers.
     """
-    slots = [f"c{index}" for index in range(max_columns + 1)]
-    reader = spark.read.options(**_READ_OPTIONS, recursiveFileLookup=True)
-    files = reader.csv(list(paths), schema=", ".join(f"{slot} string" for slot in slots))
-    cells = files.where(F.col("_metadata.file_path").rlike(pattern)).selectExpr("_metadata.file_path", "*")
-    schema = "file_path string, record_no bigint, " + ", ".join(f"`{name}` string" for name in columns)
-    return cells.mapInArrow(partial(_pick_by_header, list(columns)), schema)
+    layouts = _read_layouts(spark, paths, columns, pattern).collect()
+    files_by_width: dict[int, list[str]] = {}
+    for file_path, width, slots in layouts:
+        if missing := [name for name in required if slots[columns.index(name)] < 0]:
+            raise MissingColumnsError(f"{unquote(file_path)}: missing column(s) {', '.join(missing)}")
+        files_by_width.setdefault(width, []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_path)))
 
+    def scan(width: int, files: list[str]) -> DataFrame:
+        slots = [f"c{index}" for index in range(width)]
+        cells = spark.read.options(**_READ_OPTIONS).csv(files, schema=", ".join(f"{slot} string" for slot in slots))
+        return with_origin(cells).selectExpr("file_path", "scan_id", f"array({', '.join(slots)}) AS cells")
 
-def number_records(scan: DataFrame, table: Mapping[str, Column], required: Sequence[str] = ()) -> DataFrame:
-    """The records of :func:`scan_by_header` with ``row_no``, their position in their table.
+    records = reduce(DataFrame.union, [scan(*group) for group in (files_by_width or {1: []}).items()])
+    located = records.join(literal_table(spark, layouts, "file_path string, width int, slots array<int>"), "file_path")
+    picked = [f"get(cells, slots[{index}]) AS `{name}`" for index, name in enumerate(columns)]
+    return located.selectExpr("file_path", "scan_id", *picked)
 
-    ``table`` holds the columns that identify a table, as expressions over ``file_path``. Its pieces
-    follow each other in the natural order of their names. A file that lacks a ``required`` column
-    fails the job.
+
+def number_records(records: DataFrame, table: Mapping[str, Column]) -> DataFrame:
+    """Replace the columns of :func:`with_origin` by those of ``table`` and the ``row_no`` in that table.
+
+    ``table`` identifies a record's table by expressions over ``file_path``. The pieces of a table
+    follow each other in the natural order of their names.
     """
-    scan = materialize(scan)
-    present = [F.expr(f"bool_or(record_no = {HEADER_RECORD} AND `{name}` IS NOT NULL)") for name in required]
-    absent = F.concat_ws(",", *[F.when(~found, name) for name, found in zip(required, present)])
-    pieces = scan.groupBy("file_path").agg(F.expr("max(record_no) + 1 AS _size"), absent.alias("_absent"))
+    records = materialize(records)
+    pieces = records.groupBy("file_path").agg(F.count("*").alias("_size"), F.min("scan_id").alias("_first"))
     padded = F.regexp_replace(F.regexp_replace("file_path", r"\d+", "0" * 19 + "$0"), r"0*(\d{20,})", "$1")
     offset = rows_before("_size", list(table), [padded, "file_path"])
     pieces = materialize(pieces.withColumns(dict(table)).withColumn("_offset", offset))
-    if required:
-        faulty = pieces.where("_absent <> ''").selectExpr("file_path", "_absent AS missing")
-        require_none(faulty, MissingColumnsError, "files lack required columns")
-    records = scan.where(f"record_no <> {HEADER_RECORD}").join(pieces, "file_path")
-    return records.selectExpr(*table, "_offset + record_no AS row_no", *[f"`{name}`" for name in scan.columns[2:]])
+    cells = [f"`{name}`" for name in records.columns if name not in ("file_path", "scan_id")]
+    return records.join(pieces, "file_path").selectExpr(*table, "_offset + scan_id - _first AS row_no", *cells)
 
 
 def read_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
     """``row_no`` and all columns of one table, for files whose rows are known by position alone."""
-    columns = read_csv(spark, path).columns
-    scan = scan_by_header(spark, [path], [name for name in columns if name != "row_no"], max_columns=len(columns))
-    return number_records(scan, {"_table": F.lit(path)}).drop("_table")
-
-
-def _pick_by_header(columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A multi-line CSV file is never split, so its records arrive together, in order, the header first."""
-    current, slots, next_no = None, [], 0
-    for batch in batches:
-        ends = pc.run_end_encode(batch.column(0)).run_ends.to_pylist()
-        for start, end in zip([0, *ends], ends):
-            paths, *cells = batch.slice(start, end - start).columns
-            if paths[0] != current:
-                current, next_no = paths[0], HEADER_RECORD
-                header = [cell[0].as_py() for cell in cells]
-                slots = [header.index(name) if name in header else None for name in columns]
-                if None in slots and header[-1] is not None:
-                    raise ValueError(f"{current} has more than {len(header) - 1} columns; raise max_columns")
-            picked = [pa.nulls(len(paths), paths.type) if slot is None else cells[slot] for slot in slots]
-            numbers = np.arange(next_no, next_no + len(paths))
-            next_no += len(paths)
-            yield pa.record_batch([paths, numbers, *picked], ["file_path", "record_no", *columns])
+    table = read_csv(spark, path).drop("row_no")
+    unnamed = table.toDF(*[f"c{index}" for index in range(len(table.columns))])
+    return number_records(with_origin(unnamed), {}).toDF("row_no", *table.columns)
+
+
+def to_file_name(value: str) -> str:
+    """Any text as one visible path segment. Ordinary names stay as they are."""
+    return re.sub(r"\A[._]", lambda match: f"%{ord(match[0]):02X}", quote(value, safe="")) or _EMPTY_NAME
+
+
+def from_file_name(name: str) -> str:
+    """The inverse of :func:`to_file_name`."""
+    return "" if name == _EMPTY_NAME else unquote(name)
+
+
+def name_in_path(pattern: str, group: int = 1, path: str = "file_path") -> Column:
+    """The value that :func:`to_file_name` put where ``pattern`` has its group.
+
+    Spark reports a path as a URI, which escapes the name a second time.
+    """
+    name = _unescape(F.regexp_extract(path, pattern, group))
+    return F.when(name == _EMPTY_NAME, "").otherwise(_unescape(name))
+
+
+def _unescape(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _read_layouts(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], pattern: str) -> DataFrame:
+    """Each file's path, the width of its first non-empty line, and the index there of each column, or -1."""
+    lines = spark.read.text(list(paths), recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    first_line = F.min_by("value", "scan_id")
+    headers = with_origin(lines.where("value <> ''")).groupBy("file_path").agg(csv_text.cells(first_line).alias("header"))
+    slots = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name) - 1)
+    return headers.where(F.col("file_path").rlike(pattern)).select("file_path", F.size("header"), slots)

@@ -48,13 +48,10 @@ def read_dataset(spark: SparkSession, root: str, name: str, schema: StructType |
 def read_dataset_in_order(
     spark: SparkSession, root: str, name: str, schema: StructType, splits: Sequence[str] | None = None
 ) -> DataFrame:
-    """``split``, ``row_no`` in stored order, and the other columns of ``schema``, found by name."""
+    """``split``, ``row_no`` in stored order, and the other columns of the declared schema."""
     paths = [path for split, path in split_paths(spark, root, name).items() if splits is None or split in splits]
-    fields = [field for field in schema if field.name != "split"]
-    scan = csv_files.scan_by_header(spark, paths, [field.name for field in fields], max_columns=len(schema))
-    records = csv_files.number_records(scan, {"split": csv_files.name_in_path(r"/([^/]+)\.csv(?:/part-[^/]+)?\z")})
-    typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in fields]
-    return records.selectExpr("split", "row_no", *typed)
+    records = csv_files.with_origin(csv_files.read_csv(spark, paths, schema)).drop("split")
+    return csv_files.number_records(records, {"split": csv_files.name_in_path(r"/([^/]+)\.csv(?:/[^/]+)?\z")})
 
 
 def read_split_as_text(spark: SparkSession, root: str, name: str, split: str) -> DataFrame:

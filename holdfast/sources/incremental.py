@@ -88,9 +88,17 @@ class KeyedTable:
         if len(live := self._live()) > 1:
             self._publish(self._scan(live), whole=True)
 
-    def read(self) -> DataFrame:
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table, or its rows that match a row of ``only``, whose columns are some of the keys."""
         live = self._live()
-        return self._resolve(self._scan(live)) if len(live) > 1 else self._scan(live)
+        rows = self._scan(live)
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi").select(rows.columns)
+        return self._resolve(rows) if len(live) > 1 else rows
+
+    def since(self, version: int) -> DataFrame:
+        """The rows whose version is at least ``version``. Older files are skipped by their statistics."""
+        return self._resolve(self._scan(self._live()).where(f"{self._version} >= {version}"))
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for the table's owner to expire."""

@@ -65,13 +65,12 @@ def read_log_files(
     """All tidy logs below ``folder`` as one typed table, with columns matched by name.
 
     A file without a ``run`` column belongs to the run that its folder is named after, and one
-    without the ``position`` column is numbered in file order.
+    without the ``position`` column gets numbers that rise in file order.
     """
-    scan = csv_files.scan_by_header(spark, [folder], [position, "run", *LOG_FIELDS], pattern)
-    records = scan.where(f"record_no <> {csv_files.HEADER_RECORD}")
+    records = csv_files.scan_by_header(spark, [folder], [position, "run", *LOG_FIELDS], pattern)
     folder_name = F.when(F.isnull(position), csv_files.name_in_path(r"/([^/]+)/[^/]+\z"))
     return records.withColumn("run", F.coalesce("run", folder_name, F.lit(""))).selectExpr(
-        f"coalesce(bigint({position}), record_no) AS {position}",
+        f"coalesce(bigint({position}), scan_id) AS {position}",
         "run",
         "coalesce(try_cast(step AS bigint), bigint(double(step))) AS step",
         *[f"double({field}) AS {field}" for field in LOG_FIELDS if field != "step"],

@@ -39,18 +39,12 @@ def scan_results(spark: SparkSession, root: str, batch: str, runs: Iterable[str]
     return rows.select(csv_files.name_in_path(_PATH_PATTERN, 2, "_metadata.file_path").alias("run"), "*")
 
 
-def read_results(
-    spark: SparkSession, root: str, batch: str | None = None, max_columns: int = csv_files.MAX_COLUMNS
-) -> DataFrame:
+def read_results(spark: SparkSession, root: str, batch: str | None = None) -> DataFrame:
     """``(batch, run, row_no, example_id, prediction)`` from one dated folder, or from all.
 
     A file may have any other columns, and need not have ids. One without ``prediction`` fails the job.
     """
-    folders = f"{root}/{'*' if batch is None else csv_files.to_file_name(batch)}/{RESULTS_FOLDER}"
-    nothing_yet = batch is None and Folder(spark, root).exists() and not Folder(spark, root).names()
-    scan = csv_files.scan_by_header(
-        spark, [] if nothing_yet else [folders], ["example_id", "prediction"], _PATH_PATTERN, max_columns
-    )
+    folder = root if batch is None else f"{root}/{csv_files.to_file_name(batch)}/{RESULTS_FOLDER}"
+    scan = csv_files.scan_by_header(spark, [folder], ["example_id", "prediction"], _PATH_PATTERN, ["prediction"])
     names = {"batch": csv_files.name_in_path(_PATH_PATTERN, 1), "run": csv_files.name_in_path(_PATH_PATTERN, 2)}
-    records = csv_files.number_records(scan, names, required=["prediction"])
-    return records.selectExpr("batch", "run", "row_no", "try_cast(example_id AS bigint) AS example_id", "prediction")
+    return csv_files.number_records(scan.withColumn("example_id", scan["example_id"].try_cast("bigint")), names)

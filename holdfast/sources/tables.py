@@ -48,7 +48,8 @@ SCHEMAS = {
 }
 
 _ROW_GROUP_BYTES = 128 << 20
-_MIN_TASK_BYTES = 256 << 10
+_MIN_TASK_BYTES = 64 << 10
+_MIN_SPEEDUP = 4
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -64,14 +65,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table whose rows are costly to process, spread over all cores.
 
-    A Parquet row group is read by one task. A table too small to have a row group per core is
-    therefore shuffled by its key first; a larger one is read as it is.
+    A Parquet row group is read by one task. A table so small that its row groups may leave most cores
+    idle is therefore shuffled by its key first; a larger one is read as it is.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     size = Folder(spark, table_path(data_dir, name)).size()
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return table.repartition(tasks, table.columns[0]) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else table
+    row_groups = 1 + size // _ROW_GROUP_BYTES
+    return table.repartition(tasks, table.columns[0]) if tasks >= _MIN_SPEEDUP * row_groups else table
 
 
 def read_tasks(spark: SparkSession, data_dir: str) -> list[Task]:

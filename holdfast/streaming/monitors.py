@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.answers import fold_answer
+from holdfast.operators.bitmaps import count_bits, pack
 from holdfast.operators.logs import final_snapshots
 from holdfast.sources.incremental import KeyedTable
 from holdfast.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start
@@ -20,35 +21,48 @@ class LiveAggregate:
         self._path = path
         self._table = KeyedTable(spark, f"{path}/table", f"{schema}, batch_id bigint", keys, "batch_id")
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("batch_id")
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The aggregate so far; see :meth:`holdfast.sources.incremental.KeyedTable.read`."""
+        return self._table.read(only).drop("batch_id")
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
+    def changed_in(self, batch_id: int) -> DataFrame:
+        """The rows that the latest micro-batch stored."""
+        return self._table.since(batch_id).drop("batch_id")
+
+    def store(self, changed: DataFrame, batch_id: int) -> None:
         self._table.merge(changed.selectExpr("*", f"{batch_id}L AS batch_id"))
 
     def _start(self, aggregate: DataFrame, trigger: Trigger) -> list[StreamingQuery]:
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(self._store)
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(self.store)
         return [start(writer, f"{self._path}/progress", trigger)]
 
 
 class HourlyProgress(LiveAggregate):
-    """The answers that each run wrote in each UTC hour, and how many of them name no class."""
+    """The answers that each run wrote in each UTC hour, and how many of them name no class.
+
+    A row may come again at any later time, so every id must be remembered. The state holds the ids as
+    bits of words, which takes a small fraction of the space and time of an entry per id.
+    """
+
+    _HOUR = ("hour_start", "run")
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "run string, hour_start timestamp, n_rows bigint, n_unusable bigint, unusable_share double"
-        super().__init__(spark, path, schema, ["run", "hour_start"])
+        counts = "run string, hour_start timestamp, n_rows bigint, n_unusable bigint"
+        super().__init__(spark, path, f"{counts}, unusable_share double", self._HOUR)
+        self._words = LiveAggregate(spark, f"{path}/ids", f"{counts}, word bigint", [*self._HOUR, "word"])
 
     def follow(self, predictions: DataFrame, task: Task = QA, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         hour = F.expr("timestamp_micros(unix_micros(written_at) - pmod(unix_micros(written_at), 3600000000))")
-        unusable = ~fold_answer("prediction", task).isin(task.answers)
-        hours = (
-            predictions.where("written_at IS NOT NULL")
-            .select("prediction_id", "run", hour.alias("hour_start"), unusable.alias("unusable"))
-            .dropDuplicates(["prediction_id"])
-            .groupBy("run", "hour_start")
-            .agg(F.count("*").alias("n_rows"), F.count_if("unusable").alias("n_unusable"))
-        )
-        return self._start(hours.selectExpr("*", "n_unusable / n_rows AS unusable_share"), trigger)
+        usable = fold_answer("prediction", task).isin(task.answers)
+        rows = predictions.where("written_at IS NOT NULL").withColumns({"hour_start": hour, "usable": usable})
+        return self._start(pack(rows, self._HOUR, "prediction_id", n_rows="true", n_unusable="NOT usable"), trigger)
+
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the changed words, then count the hours that they belong to afresh."""
+        self._words.store(changed, batch_id)
+        hours = self._words.changed_in(batch_id).select(*self._HOUR).distinct()
+        counts = count_bits(self._words.read(only=hours), self._HOUR, ["n_rows", "n_unusable"])
+        super().store(counts.selectExpr("*", "n_unusable / n_rows AS unusable_share"), batch_id)
 
 
 class LogSnapshots(LiveAggregate):

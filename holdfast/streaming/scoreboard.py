@@ -10,6 +10,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,8 @@ from holdfast.tasks import QA, Task
 
 _BLOCK_SIZE = 4096
 _SLOT = np.dtype([("answered", "?"), ("correct", "?"), ("prediction_id", "<i8")])
+_VERDICT = ("slot", "prediction_id", "correct")
+_BUNDLE_SCHEMA = "run string, block bigint, slot array<int>, prediction_id array<bigint>, correct array<boolean>"
 _BLOCK_SCHEMA = "run string, block bigint, n_answered bigint, n_correct bigint"
 _BOARD_SCHEMA = "run string, n_answered bigint, n_correct bigint, accuracy double, parent_run string, retention double"
 
@@ -57,7 +60,8 @@ class Scoreboard:
             "prediction_id",
             is_correct(fold_answer("prediction", task), "label").alias("correct"),
         )
-        totals = verdicts.groupBy("run", "block").applyInPandasWithState(
+        bundles = verdicts.mapInArrow(_bundle_by_block, _BUNDLE_SCHEMA)
+        totals = bundles.groupBy("run", "block").applyInPandasWithState(
             _update_block, _BLOCK_SCHEMA, "slots binary", "update", GroupStateTimeout.NoTimeout
         )
 
@@ -86,12 +90,21 @@ class Scoreboard:
         return self._spark.read.schema(numbered.schema).parquet(pinned.current())
 
 
+def _bundle_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Before the shuffle, keep only the newest verdict on each slot, and gather a block's verdicts in one row."""
+    for batch in batches:
+        by_slot = pa.table(batch).sort_by("prediction_id").group_by(["run", "block", "slot"], use_threads=False)
+        newest = by_slot.aggregate([("prediction_id", "last"), ("correct", "last")]).rename_columns(batch.column_names)
+        bundles = newest.group_by(["run", "block"], use_threads=False).aggregate([(name, "list") for name in _VERDICT])
+        yield from bundles.rename_columns(batch.column_names).to_batches()
+
+
 def _update_block(key: tuple[str, int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     run, block = key
     slots = np.frombuffer(state.get[0], _SLOT).copy() if state.exists else np.zeros(_BLOCK_SIZE, _SLOT)
-    for verdicts in batches:
+    for bundles in batches:
         if block >= 0:
-            _keep_newest(slots, *(verdicts[name].to_numpy() for name in ("slot", "prediction_id", "correct")))
+            _keep_newest(slots, *(np.concatenate(bundles[name].to_numpy()) for name in _VERDICT))
     if block >= 0:
         state.update((slots.tobytes(),))
     totals = {"n_answered": slots["answered"].sum(), "n_correct": slots["correct"].sum()}

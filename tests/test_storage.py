@@ -78,13 +78,13 @@ def test_a_differing_header_is_never_matched_by_position(spark, tmp_path):
     root = write_files(tmp_path, {"one.csv": "a,b\n1,2\n", "two.csv": "b,a\n2,1\n"})
     with pytest.raises(Exception, match="header does not conform"):
         csv_files.read_csv(spark, root, "a string, b string").collect()
-    assert rows(csv_files.scan_by_header(spark, [root], ["a", "c"]).where("record_no = 0"), "a", "c") == [("1", None)] * 2
+    assert rows(csv_files.scan_by_header(spark, [root], ["a", "c"]), "a", "c") == [("1", None)] * 2
 
 
-def test_a_file_wider_than_expected_is_not_misread(spark, tmp_path):
-    root = write_files(tmp_path, {"wide.csv": "a,b,c,d\n1,2,3,4\n"})
-    with pytest.raises(Exception, match="raise max_columns"):
-        csv_files.scan_by_header(spark, [root], ["d"], max_columns=2).collect()
+def test_files_of_any_width_and_name_are_read_by_their_own_headers(spark, tmp_path):
+    wide = ",".join(f"c{n}" for n in range(100)) + "\n" + ",".join(map(str, range(100)))
+    root = write_files(tmp_path, {"wide [1]*.csv": wide, "marked.csv": '\N{BYTE ORDER MARK}\r\n"c99"\r\nx\r\n'})
+    assert rows(csv_files.scan_by_header(spark, [root], ["c99"]), "c99") == [("99",), ("x",)]
 
 
 def test_any_run_name_survives_as_a_path(spark, output):
