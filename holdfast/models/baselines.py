@@ -49,6 +49,8 @@ def fit_baseline(train: DataFrame, task: Task, classifier: Estimator) -> Pipelin
 def predict(model: PipelineModel, examples: DataFrame, task: Task) -> DataFrame:
     """Replace ``words`` with the ``probabilities`` of the classes and the likeliest as ``prediction``."""
     kept = [name for name in examples.columns if name != "words"]
-    scored = model.transform(examples).select(*kept, vector_to_array("probability").alias("probabilities"))
+    # Rounding hides the last digits, which vary with the order in which tasks finished during fitting.
+    probabilities = F.transform(vector_to_array("probability"), lambda value: F.round(value, 6))
+    scored = model.transform(examples).select(*kept, probabilities.alias("probabilities"))
     best = F.expr("int(array_position(probabilities, array_max(probabilities)))")
     return scored.withColumn("prediction", F.element_at(F.lit(task.classes), best))

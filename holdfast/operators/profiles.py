@@ -13,7 +13,8 @@ from holdfast.operators.ordering import number_sorted
 from holdfast.operators.positions import RESULT_FILE
 from holdfast.tasks import QA, Task, task_key
 
-# 2^14 registers give a standard error of 0.8 percent.
+# A theta sketch of 2^14 hashes has a standard error of 0.8 percent. Unlike Spark's HLL sketch, its
+# estimate depends only on the set of values, not on their order or partitioning.
 _DISTINCT_SKETCH_BITS = 14
 
 
@@ -85,7 +86,7 @@ def estimated_coverage(predictions: DataFrame, gold: DataFrame) -> DataFrame:
     """An estimate of how many different examples each run has answered, against the size of gold."""
     sketches = predictions.groupBy("run").agg(
         F.count("*").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("example_id", _DISTINCT_SKETCH_BITS)).alias("approx_examples"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("example_id", _DISTINCT_SKETCH_BITS)).alias("approx_examples"),
     )
     sized = sketches.select("run", "n_rows", row_count(gold).alias("n_gold"), "approx_examples")
     return sized.withColumn("approx_coverage", F.try_divide("approx_examples", "n_gold"))

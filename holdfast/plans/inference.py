@@ -11,19 +11,13 @@ from holdfast.operators.generation import GREEDY, Checkpoints, GenerationSetting
 from holdfast.operators.ordering import latest
 from holdfast.session import parallelism
 from holdfast.sources import csv_files, results
+from holdfast.sources.datasets import with_example_id
 from holdfast.sources.incremental import AppendTable, RunTable
 from holdfast.sources.outputs import Output, Tables
 from holdfast.sources.storage import write_table
 from holdfast.tasks import QA, Task
 
 
-def read_test_file(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV test set. Without an ``example_id`` column, its rows take their position as id."""
-    rows = csv_files.read_csv_in_order(spark, path)
-    key = F.col("example_id" if "example_id" in rows.columns else "row_no")
-    return rows.withColumn("example_id", key.cast("bigint")).drop("row_no")
-
-
 def generate_predictions(
     examples: DataFrame,
     checkpoints: Checkpoints,
@@ -44,6 +38,20 @@ def generate_predictions(
     return {"predictions": predictions}
 
 
+def generate_from_file(
+    spark: SparkSession,
+    test_csv: str,
+    checkpoints: Checkpoints,
+    run: str,
+    output: str,
+    settings: GenerationSettings = GREEDY,
+    task: Task = QA,
+) -> Tables:
+    """:func:`generate_predictions` for a CSV test set, which needs neither ids nor labels."""
+    examples = with_example_id(csv_files.read_csv_in_order(spark, test_csv))
+    return generate_predictions(examples, checkpoints, run, output, settings, task)
+
+
 def generate_runs(
     examples: DataFrame,
     checkpoints: Checkpoints,

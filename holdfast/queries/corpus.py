@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.words import word_count
 from holdfast.models.tokenizers import WordTokenizer
 from holdfast.operators import routing, tokens
-from holdfast.operators.ordering import number_rows
 from holdfast.plans import corpus
 from holdfast.queries import inputs
 from holdfast.sources.storage import scratch_path
@@ -24,12 +23,6 @@ def unknown_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.unknown_tasks(read_table(spark, data_dir, "mixed_examples"), templates)
 
 
-def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mixed row's position in its file, from 0 and without gaps."""
-    rows = read_table(spark, data_dir, "mixed_examples").select("row_id", *routing.FOLDER_SPLIT)
-    return number_rows(rows, routing.FOLDER_SPLIT, ["row_id"])
-
-
 def route_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mixed row with its own task's fields, numbered and stored in input order."""
     return corpus.route_rows(read_table(spark, data_dir, "mixed_examples"), scratch_path(spark, "routed"))["routed"]
@@ -56,12 +49,6 @@ def training_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.from_sources(spark, data_dir, read_tasks(spark, data_dir), read_texts, text=Task.training_text)
 
 
-def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every mixed row, test rows too, rendered by its own task; the text is null under an unknown tag."""
-    mixed = read_texts(spark, data_dir, "mixed_examples")
-    return routing.render_mixed(mixed, read_tasks(spark, data_dir), ["row_id", *routing.FOLDER_SPLIT, "task"])
-
-
 def build_training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and validation texts of every folder whose tags are all known."""
     mixed = read_table(spark, data_dir, "mixed_examples")

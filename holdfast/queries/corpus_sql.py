@@ -2,7 +2,7 @@
 
 from holdfast.queries import shared_sql as sql
 
-_MIXED = f"""mixed AS (
+MIXED = f"""mixed AS (
     SELECT *, CASE task WHEN 'qa' THEN {sql.QA_TEXT} WHEN 'stress' THEN {sql.STRESS_TEXT} END AS rendered,
            row_number() OVER (PARTITION BY folder, split ORDER BY row_id) - 1 AS row_no
     FROM (SELECT *, {sql.fold("dataset")} AS task FROM mixed_examples) LEFT JOIN prompt_templates USING (task)
@@ -11,7 +11,7 @@ _MIXED = f"""mixed AS (
 _REJECTED = "SELECT folder FROM mixed WHERE split IN ('train', 'val') AND rendered IS NULL"
 
 REQUIRED_VALUE_AUDIT = f"""
-WITH {_MIXED}, cells AS (
+WITH {MIXED}, cells AS (
     SELECT folder, split, task,
            unnest(if(task = 'qa', ['question', 'context', 'final_decision'], ['subreddit', 'text', 'label'])) AS field,
            unnest(if(task = 'qa', [question, context, final_decision], [subreddit, text, label])) AS cell
@@ -28,10 +28,8 @@ FROM (SELECT *, coalesce({sql.fold("dataset")}, '') AS task FROM mixed_examples)
 WHERE task NOT IN (SELECT task FROM prompt_templates) GROUP BY ALL
 """
 
-ROW_ORDINAL = f"WITH {_MIXED} SELECT row_id, folder, split, row_no FROM mixed"
-
 ROUTE_BY_TASK = f"""
-WITH {_MIXED}
+WITH {MIXED}
 SELECT row_id, folder, split, row_no, dataset, task, coalesce(task IN ('qa', 'stress'), false) AS routed,
        CASE task WHEN 'qa' THEN question WHEN 'stress' THEN subreddit END AS first_input,
        CASE task WHEN 'qa' THEN context WHEN 'stress' THEN text END AS second_input,
@@ -59,16 +57,14 @@ UNION ALL
 SELECT task, example_id, split, {sql.STRESS_TEXT} FROM stress_posts JOIN prompt_templates ON task = 'stress'
 """
 
-BUILD_EXAMPLES = f"WITH {_MIXED} SELECT row_id, folder, split, task, rendered AS text FROM mixed"
-
 BUILD_TRAINING_CORPUS = f"""
-WITH {_MIXED}
+WITH {MIXED}
 SELECT folder, if(split = 'val', 'validation', split) AS split, row_no, rendered AS text
 FROM mixed WHERE split IN ('train', 'val') AND folder NOT IN ({_REJECTED})
 """
 
 PREPARE_FINETUNE_INPUTS = f"""
-WITH {_MIXED}, folders AS (
+WITH {MIXED}, folders AS (
     SELECT folder, parent_run,
            CASE WHEN folder IN ({_REJECTED}) THEN 'unknown_task' WHEN parent_run IS NULL THEN 'no_parent'
                 WHEN parent_run NOT IN (SELECT run FROM model_tokens) THEN 'no_checkpoint' ELSE 'ready' END AS status

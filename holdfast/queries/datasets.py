@@ -2,21 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import mixing, profiles, sampling, uploads
+from holdfast.operators import mixing, profiles, uploads
 from holdfast.plans import datasets
 from holdfast.queries import inputs
 from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, read_texts
 from holdfast.tasks import QA, STRESS, TASKS
 
-_MIXED_FIELDS = (*STRESS.columns, *QA.columns)
-
 
 def import_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all well-formed uploads, tagged and numbered. Bad files are quarantined."""
     files = read_texts(spark, data_dir, "dataset_files")
     examples = datasets.import_files(files, scratch_path(spark, "import"))["examples"]
-    return examples.select("file_path", "row_no", "dataset", "split", *_MIXED_FIELDS)
+    return examples.select("file_path", "row_no", "dataset", "split", *inputs.MIXED_FIELDS)
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +36,14 @@ def split_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_and_rewrite_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both datasets stamped with their names, as read back from their CSV files."""
     examples = datasets.tag_and_rewrite(_source_tables(spark, data_dir), scratch_path(spark, "tagged"))["examples"]
-    return examples.select("dataset", "example_id", "split", "topic", *_MIXED_FIELDS)
+    return examples.select("dataset", "example_id", "split", "topic", *inputs.MIXED_FIELDS)
 
 
 def publish_replay_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stress dataset with 15 percent of the question task replayed after its training rows."""
     base, earlier = inputs.source(spark, data_dir, STRESS), inputs.source(spark, data_dir, QA)
     variant = datasets.publish_replay_variant(base, earlier, scratch_path(spark, "variant"), "stress-replay")["variant"]
-    return variant.select("split", "row_no", "dataset", "example_id", *_MIXED_FIELDS)
+    return variant.select("split", "row_no", "dataset", "example_id", *inputs.MIXED_FIELDS)
 
 
 def replay_fraction_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,29 +52,6 @@ def replay_fraction_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.sweep_replay_shares(base, earlier, scratch_path(spark, "sweep"), STRESS.name)["samples"]
 
 
-def replay_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact 15 percent of the question task's training rows that the replay variant holds."""
-    return mixing.replay_sample(inputs.source(spark, data_dir, QA)).select("example_id", *QA.columns)
-
-
-def replay_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stress dataset and the replay sample in one table, each row null in the other task's columns."""
-    sample = mixing.replay_sample(inputs.source(spark, data_dir, QA))
-    mixed = mixing.replay_mix(inputs.source(spark, data_dir, STRESS), sample)
-    return mixed.select("dataset", "example_id", "split", "replayed", *_MIXED_FIELDS)
-
-
-def ratio_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fresh exact split of the question task beside its stored one, without writing anything."""
-    examples = read_table(spark, data_dir, "qa_examples")
-    return sampling.ratio_split(examples, name="new_split").select("example_id", "split", "new_split")
-
-
-def dataset_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of examples in each dataset."""
-    return profiles.dataset_sizes(inputs.from_sources(spark, data_dir))
-
-
 def split_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each split's size and its share of the dataset."""
     return profiles.split_shares(inputs.from_sources(spark, data_dir))

@@ -33,8 +33,6 @@ SELECT dataset, example_id, split, nullif(topic, '') AS topic, nullif(subreddit,
 FROM (SELECT 'qa' AS dataset, * FROM qa_examples UNION ALL BY NAME SELECT 'stress' AS dataset, * FROM stress_posts)
 """
 
-DATASET_SIZES = f"WITH {_LABELS} SELECT dataset, count(*) AS n_rows FROM labels GROUP BY dataset"
-
 SPLIT_SHARES = f"""
 WITH {_LABELS}
 SELECT dataset, split, count(*) AS n_rows, (sum(n_rows) OVER (PARTITION BY dataset))::BIGINT AS n_total,

@@ -10,10 +10,11 @@ from holdfast.models.vocabularies import Vocabularies, load_vocabularies
 from holdfast.operators import scoring
 from holdfast.operators.mixing import as_dataset, stack
 from holdfast.sources.tables import read_table, read_texts
-from holdfast.tasks import TASKS, Task
+from holdfast.tasks import QA, STRESS, TASKS, Task
 
 SOURCE_TABLES = {"qa": "qa_examples", "stress": "stress_posts"}
 UNTUNED_RUN = "base"
+MIXED_FIELDS = (*STRESS.columns, *QA.columns)
 
 
 def source(spark: SparkSession, data_dir: str, task: Task, read=read_table) -> DataFrame:

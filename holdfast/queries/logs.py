@@ -23,16 +23,6 @@ def log_available_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.logged_fields(_logs(spark, data_dir))
 
 
-def final_train_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's last training row, unrounded."""
-    return logs.final_snapshots(_logs(spark, data_dir)).select("run", "train_step", *logs.TRAIN_SNAPSHOT)
-
-
-def final_eval_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's last evaluation row, unrounded; null for a run that has none."""
-    return logs.final_snapshots(_logs(spark, data_dir)).select("run", "eval_step", *logs.EVAL_SNAPSHOT)
-
-
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's settings with its last training and evaluation snapshots."""
     return logs.run_report(read_table(spark, data_dir, "train_runs"), logs.final_snapshots(_logs(spark, data_dir)))

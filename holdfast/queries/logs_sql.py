@@ -50,16 +50,6 @@ LOG_AVAILABLE_COLUMNS = " UNION ALL ".join(
     for name in LOG_FIELDS
 )
 
-FINAL_TRAIN_SNAPSHOT = f"""
-SELECT run, step AS train_step, loss, mean_token_accuracy, entropy
-FROM (SELECT DISTINCT run FROM trainer_logs) LEFT JOIN {last_rows("trainer_logs", "loss")} USING (run)
-"""
-
-FINAL_EVAL_SNAPSHOT = f"""
-SELECT run, step AS eval_step, eval_loss, eval_mean_token_accuracy, eval_entropy
-FROM (SELECT DISTINCT run FROM trainer_logs) LEFT JOIN {last_rows("trainer_logs", "eval_loss")} USING (run)
-"""
-
 RUN_REPORT = _report(
     "(SELECT * FROM train_runs FULL JOIN (SELECT DISTINCT run FROM trainer_logs) USING (run))", "trainer_logs", "log_id"
 )

@@ -1,11 +1,11 @@
 """DuckDB restatements of what :mod:`holdfast.queries.streams` holds once everything has arrived."""
 
-from holdfast.queries import corpus_sql, inference_sql, logs_sql
+from holdfast.queries import inference_sql, steps_sql
 from holdfast.queries import shared_sql as sql
 
 STREAM_BUILD_CORPUS = f"""
 SELECT row_id, folder, if(split = 'val', 'validation', split) AS split, task, text
-FROM ({corpus_sql.BUILD_EXAMPLES}) WHERE split IN ('train', 'val') AND task IN ('qa', 'stress')
+FROM ({steps_sql.BUILD_EXAMPLES}) WHERE split IN ('train', 'val') AND task IN ('qa', 'stress')
 """
 
 STREAM_GENERATE_PREDICTIONS = f"""
@@ -38,4 +38,4 @@ SELECT run, to_timestamp(floor(epoch(written_at) / 3600) * 3600) AS hour_start,
 FROM (SELECT DISTINCT * FROM predictions WHERE written_at IS NOT NULL) GROUP BY run, hour_start
 """
 
-STREAM_LOG_SNAPSHOTS = f"SELECT * FROM ({logs_sql.FINAL_TRAIN_SNAPSHOT}) JOIN ({logs_sql.FINAL_EVAL_SNAPSHOT}) USING (run)"
+STREAM_LOG_SNAPSHOTS = f"SELECT * FROM ({steps_sql.FINAL_TRAIN_SNAPSHOT}) JOIN ({steps_sql.FINAL_EVAL_SNAPSHOT}) USING (run)"

@@ -19,10 +19,11 @@ from holdfast.operators.ordering import rows_before
 from holdfast.session import literal_table
 from holdfast.sources.storage import Folder, materialize
 
-_READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8"}
+_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "quoteAll": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -15,6 +15,7 @@ from holdfast.sources.outputs import Output
 from holdfast.sources.storage import Folder
 
 _SUFFIX = ".csv"
+_IDS_PER_SPLIT = 10**15
 
 
 def write_datasets(
@@ -62,5 +63,22 @@ def read_split_as_text(spark: SparkSession, root: str, name: str, split: str) ->
     return csv_files.read_csv_in_order(spark, path).withColumn("split", F.lit(split))
 
 
+def read_dataset_as_text(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All splits of a dataset that another tool wrote, each with its own columns, :func:`with_example_id`."""
+    splits = split_paths(spark, root, name)
+    if not splits:
+        raise FileNotFoundError(f"{root} has no dataset {name}")
+    return stack(
+        with_example_id(read_split_as_text(spark, root, name, split), index * _IDS_PER_SPLIT)
+        for index, split in enumerate(splits)
+    )
+
+
+def with_example_id(rows: DataFrame, first: int = 0) -> DataFrame:
+    """Replace ``row_no`` with an integer ``example_id``: the file's own, or else the position from ``first``."""
+    key = F.col("example_id") if "example_id" in rows.columns else F.col("row_no") + first
+    return rows.withColumn("example_id", key.cast("bigint")).drop("row_no")
+
+
 def _split_path(name: str, split: str) -> str:
     return f"{csv_files.to_file_name(name)}/{csv_files.to_file_name(split)}{_SUFFIX}"

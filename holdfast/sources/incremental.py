@@ -8,6 +8,7 @@ from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.operators.ordering import latest
@@ -89,10 +90,14 @@ class KeyedTable:
             self._publish(self._scan(live), whole=True)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table, or its rows that match a row of ``only``, whose columns are some of the keys."""
+        """The table, or its rows that match a row of ``only``, whose columns are the first few keys.
+
+        Files are sorted by key, so the part before the least wanted key is not even read.
+        """
         live = self._live()
         rows = self._scan(live)
         if only is not None:
+            rows = rows.where(F.col(self._keys[0]) >= only.agg(F.min(self._keys[0])).scalar())
             rows = rows.join(only, only.columns, "left_semi").select(rows.columns)
         return self._resolve(rows) if len(live) > 1 else rows
 

@@ -20,7 +20,7 @@ class LivePredictions:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = path
+        self._spark, self._path = spark, path
         schema = "example_id bigint, run string, prediction string, raw_generation string"
         self.results = AppendTable(spark, f"{path}/results", schema)
 
@@ -40,7 +40,7 @@ class LivePredictions:
             generated = generate(batch, checkpoints, [run], settings, task)
             self.results.append(generated.select("example_id", "run", "prediction", "raw_generation"), batch_id=batch_id)
 
-        return [start(test.writeStream.foreachBatch(answer), f"{self._path}/progress", trigger)]
+        return [start(self._spark, test.writeStream.foreachBatch(answer), f"{self._path}/progress", trigger)]
 
 
 class LiveAnswers:
@@ -50,7 +50,7 @@ class LiveAnswers:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = path
+        self._spark, self._path = spark, path
         schema = (
             "run string, example_id bigint, generation_id bigint, generated_at timestamp, "
             "prediction string, normalized string"
@@ -67,4 +67,4 @@ class LiveAnswers:
                 lambda: self.quarantine.merge(batch.where("example_id IS NULL")),
             )
 
-        return [start(generations.writeStream.foreachBatch(upsert), f"{self._path}/progress", trigger)]
+        return [start(self._spark, generations.writeStream.foreachBatch(upsert), f"{self._path}/progress", trigger)]

@@ -30,7 +30,7 @@ class LiveCorpus:
         texts = routing.render_mixed(rows.where(known), tasks, ["row_id", *FOLDER_SPLIT, "task"])
         writers = {"corpus": texts.writeStream.partitionBy(*FOLDER_SPLIT), "quarantine": rows.where(~known).writeStream}
         return [
-            start(writer.format("parquet").option("path", f"{self._path}/{name}"), f"{self._path}/progress/{name}", trigger)
+            start(self._spark, writer.format("parquet").option("path", f"{self._path}/{name}"), f"{self._path}/progress/{name}", trigger)
             for name, writer in writers.items()
         ]
 

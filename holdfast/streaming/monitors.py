@@ -18,7 +18,7 @@ class LiveAggregate:
     """A stored copy of a streaming aggregate, to which each micro-batch adds just the rows it changed."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._path = path
+        self._spark, self._path = spark, path
         self._table = KeyedTable(spark, f"{path}/table", f"{schema}, batch_id bigint", keys, "batch_id")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ class LiveAggregate:
 
     def _start(self, aggregate: DataFrame, trigger: Trigger) -> list[StreamingQuery]:
         writer = aggregate.writeStream.outputMode("update").foreachBatch(self.store)
-        return [start(writer, f"{self._path}/progress", trigger)]
+        return [start(self._spark, writer, f"{self._path}/progress", trigger)]
 
 
 class HourlyProgress(LiveAggregate):

@@ -1,6 +1,6 @@
 """Reading arriving files, and starting and finishing streams."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,25 +38,24 @@ def read_arrivals(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def start(writer: DataStreamWriter, progress: str, trigger: Trigger) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, progress: str, trigger: Trigger) -> StreamingQuery:
     """Start a stream that keeps its progress in a folder, and resumes from there after a stop."""
-    conf = SparkSession.active().conf
-    defaults = {key: value for key, value in _STATE_ON_DISK.items() if conf.get(key, None) is None}
+    defaults = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
     for key, value in defaults.items():
-        conf.set(key, value)
+        spark.conf.set(key, value)
     try:
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
     finally:
         for key in defaults:
-            conf.unset(key)
+            spark.conf.unset(key)
 
 
-def finish(streams: Iterable[StreamingQuery]) -> None:
+def finish(streams: Sequence[StreamingQuery]) -> None:
     """Wait for the streams to end. If one fails, stop the others and raise its error."""
-    streams = list(streams)
+    running = streams
     try:
-        for stream in streams:
-            stream.awaitTermination()
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
     finally:
         for stream in streams:
             stream.stop()

@@ -72,7 +72,7 @@ class Scoreboard:
                 scores = sums.withColumn("accuracy", F.try_divide("n_correct", row_count(gold)))
                 with_retention(scores, families).write.parquet(folder)
 
-        return [start(totals.writeStream.outputMode("update").foreachBatch(publish), f"{self._path}/progress", trigger)]
+        return [start(self._spark, totals.writeStream.outputMode("update").foreachBatch(publish), f"{self._path}/progress", trigger)]
 
     def read(self) -> DataFrame:
         newest = [path for path, _ in islice(self._board.versions(), 1)]

@@ -1,12 +1,23 @@
-"""Made-up models that note in a folder which prompts they were given."""
+"""Made-up models."""
 
+import sys
 from pathlib import Path
 from uuid import uuid4
 
+from pyspark import cloudpickle
+
 from holdfast.models.checkpoints import CallerCheckpoints
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def parrot(reply: str):
+    return lambda prompts, settings, seeds: [f" {reply}"] * len(prompts)
+
 
 class Recorder:
+    """Models that note in a folder how many prompts they were given."""
+
     def __init__(self, folder: Path):
         self._folder = folder
         folder.mkdir()

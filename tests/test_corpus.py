@@ -6,7 +6,7 @@ import pytest
 from holdfast.errors import InputError, MissingColumnsError, UnknownTaskError
 from holdfast.operators import routing
 from holdfast.plans import corpus as plans
-from holdfast.queries import corpus, datasets, inputs
+from holdfast.queries import corpus, datasets, inputs, steps
 from holdfast.session import literal_table
 from holdfast.sources.outputs import Output
 from holdfast.sources.tables import read_table
@@ -62,6 +62,11 @@ def test_routed_files_are_in_input_order(spark, sample_dir, as_on_a_cluster, out
         assert numbers == list(range(len(numbers)))
 
 
+def test_rendered_rows_can_be_had_in_input_order(spark, odd_dir, as_on_a_cluster):
+    order = [(row.folder, row.split, row.row_id) for row in steps.restore_order(spark, odd_dir).collect()]
+    assert order == sorted(order)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
 def test_the_replay_corpus_is_the_training_text_of_the_variant(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import InputError, MissingColumnsError
 from holdfast.operators import mixing
 from holdfast.plans import datasets as plans
-from holdfast.queries import datasets, inputs
+from holdfast.queries import datasets, inputs, steps
 from holdfast.session import literal_table
 from holdfast.sources.datasets import read_dataset
 from holdfast.sources.outputs import Output
@@ -34,7 +34,7 @@ def test_split_files_hold_every_row_once_in_exact_shares(spark, request, tables)
         train, cut = 65 * len(source) // 100, 90 * len(source) // 100
         assert Counter(row.new_split for row in own) == Counter(train=train, test=cut - train, val=len(source) - cut)
     questions = [(row.example_id, row.new_split) for row in result if row.dataset == "qa"]
-    assert_same_rows(questions, rows(datasets.ratio_split(spark, folder), "example_id", "new_split"))
+    assert_same_rows(questions, rows(steps.ratio_split(spark, folder), "example_id", "new_split"))
 
 
 def test_a_rerun_replaces_the_split_files(spark, odd_dir, output):
@@ -66,7 +66,7 @@ def test_an_output_that_is_also_an_input_is_refused(spark, tmp_path):
 def test_the_variant_has_the_base_rows_first_and_replays_only_in_train(spark, request, as_on_a_cluster, tables):
     folder = request.getfixturevalue(tables)
     candidates = [row for row in source_rows(spark, folder, "qa") if row["split"] == "train"]
-    drawn = {row.example_id for row in datasets.replay_sample(spark, folder).collect()}
+    drawn = {row.example_id for row in steps.replay_sample(spark, folder).collect()}
     replayed = [row for row in candidates if row["example_id"] in drawn]
     assert len(replayed) == len(drawn) == 15 * len(candidates) // 100
 
@@ -76,7 +76,8 @@ def test_the_variant_has_the_base_rows_first_and_replays_only_in_train(spark, re
         expected.append((row["split"], sizes[row["split"]], row["dataset"], row["example_id"], *values))
         sizes[row["split"]] += 1
     assert_same_rows(datasets.publish_replay_variant(spark, folder).collect(), expected)
-    assert_same_rows(rows(datasets.replay_mix(spark, folder), "dataset", "example_id"), [row[2:4] for row in expected])
+    assert_same_rows(steps.variant_sink(spark, folder).collect(), [(row[0], *row[2:]) for row in expected])
+    assert_same_rows(rows(steps.replay_mix(spark, folder), "dataset", "example_id"), [row[2:4] for row in expected])
 
 
 def test_the_sweep_writes_nested_variants_and_reports_their_sizes(spark, sample_dir, output):

@@ -23,8 +23,8 @@ def examples(spark):
 
 def test_a_csv_test_set_is_answered_once_and_written_in_order(spark, tmp_path, output, recorder):
     write_files(tmp_path, {"test.csv": "note,question,context\n" + "".join(f'n{n},q,"a\nb"\n' for n in range(20))})
-    test, checkpoints = plans.read_test_file(spark, f"{tmp_path}/test.csv"), recorder.checkpoints(qa=" yes.")
-    returned = plans.generate_predictions(test, checkpoints, "qa", output)["predictions"]
+    checkpoints = recorder.checkpoints(qa=" yes.")
+    returned = plans.generate_from_file(spark, f"{tmp_path}/test.csv", checkpoints, "qa", output)["predictions"]
     written = read_pieces(f"{Output(spark, output).current()}/result.csv")
     assert list(written[0]) == ["note", "question", "context", "example_id", "prompt", "prediction", "raw_generation"]
     assert [(row["note"], row["prediction"]) for row in written] == [(f"n{n}", "Yes") for n in range(20)]

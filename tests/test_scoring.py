@@ -145,6 +145,13 @@ def test_frequent_strays_stand_out_of_a_long_tail(spark):
     assert (run, answer, n_strays) == ("qa", "often", 200_000) and abs(count - 4000) <= 500
 
 
+def test_repeats_and_layout_do_not_change_the_coverage_estimate(spark, gold_examples):
+    answers = spark.range(100_000).selectExpr("'qa' AS run", "id AS example_id")
+    layouts = [answers, answers.union(answers), answers.coalesce(1), answers.repartition(13)]
+    (estimate,) = {profiles.estimated_coverage(table, gold_examples).first().approx_examples for table in layouts}
+    assert estimate == pytest.approx(100_000, rel=0.03)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_sketches_agree_with_exact_counts(spark, request, tables):
     folder, strays, answered = request.getfixturevalue(tables), defaultdict(Counter), defaultdict(list)
