@@ -48,14 +48,14 @@ def run_split(spark: SparkSession, args: Namespace) -> Tables:
 
 def run_tag(spark: SparkSession, args: Namespace) -> Tables:
     """Stamp the datasets ROOT/NAME/SPLIT.csv with their names."""
-    return datasets.tag_and_rewrite({name: read_dataset_as_text(spark, args.root, name) for name in args.name}, args.output)
+    tables = {name: read_dataset_as_text(spark, args.root, name) for name in args.name}
+    return datasets.tag_and_rewrite(tables, args.output)
 
 
 def run_mix(spark: SparkSession, args: Namespace) -> Tables:
     """Publish variants of one dataset in ROOT that replay shares of an earlier one."""
-    base, earlier = (
-        as_dataset(read_dataset_as_text(spark, args.root, name), _task(args, name)) for name in (args.base, args.earlier)
-    )
+    tasks = _task(args, args.base), _task(args, args.earlier)
+    base, earlier = (as_dataset(read_dataset_as_text(spark, args.root, task.name), task) for task in tasks)
     return datasets.sweep_replay_shares(base, earlier, args.output, args.base, args.percent, args.seed)
 
 

@@ -1,7 +1,7 @@
 """Strict CSV syntax over text columns.
 
 Spark's CSV reader repairs malformed files silently and needs one header for all of them. These
-expressions judge and cut each file on its own. LF or CRLF ends a record; a quoted cell may hold line
+expressions check and cut each file on its own. LF or CRLF ends a record; a quoted cell may hold line
 breaks and doubled quotes; a quote inside an unquoted cell is literal. Every quantifier is possessive,
 so matching takes linear time and constant stack however long the file is.
 """

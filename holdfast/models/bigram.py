@@ -33,7 +33,10 @@ VOCABULARY_SIZE = 32_000
 # Added to the count of a previous token when its gradient is averaged, so that rare ones move little.
 DAMPING = 20
 _COUNTS_PER_SHARD = 1_000_000
-_STEP_SCHEMA = "step int, part int, n_tokens double, loss double, entropy double, n_right double, squared_gradient double"
+_TOTALS = ("n_tokens", "loss", "entropy", "n_right", "squared_gradient")
+_SHARD_SCHEMA = "run string, previous bigint, token_id bigint, boost double, step int, part int, " + ", ".join(
+    f"{name} double" for name in _TOTALS
+)
 
 
 def build_vocabulary(texts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -84,8 +87,8 @@ class Tuner:
 
     def __init__(self, untuned: DataFrame, n_counts: int, schedule: Schedule = TUNING_SCHEDULE):
         self._untuned, self._schedule = untuned, schedule
-        summary = untuned.selectExpr("-sum(prior * ln(prior))", "min_by(token_id, struct(-prior, token_id))", "max(prior)")
-        self._prior = _Prior(*summary.first())
+        summary = ["-sum(prior * ln(prior))", "min_by(token_id, struct(-prior, token_id))", "max(prior)"]
+        self._prior = _Prior(*untuned.selectExpr(*summary).first())
         self._shards = max(parallelism(untuned.sparkSession), ceil(n_counts / _COUNTS_PER_SHARD))
 
     def tune(self, counts: DataFrame, start: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -98,15 +101,16 @@ class Tuner:
         rows = counts.selectExpr("*", "0D AS boost")
         if start is not None:
             rows = rows.unionByName(start.selectExpr("*", "0 AS part", "0L AS n"))
-        prior, schedule = self._prior, self._schedule
+        prior, rates = self._prior, _rates(self._schedule)
 
         def descend(shard: pd.DataFrame) -> pd.DataFrame:
-            return _descend(shard, prior, schedule)
+            return _Shard(shard, prior).descend(rates).assign(run=shard["run"].iat[0])
 
-        sharded = rows.join(self._untuned.drop("token"), "token_id").selectExpr("*", f"pmod(hash(previous), {self._shards}) AS shard")
-        schema = f"run string, previous bigint, token_id bigint, boost double, {_STEP_SCHEMA}"
-        results = materialize(sharded.groupBy("run", "shard").applyInPandas(descend, schema))
-        steps = results.where("n_tokens > 0").groupBy("run", "step", "part").agg(
+        rows = rows.join(self._untuned.drop("token"), "token_id")
+        sharded = rows.selectExpr("*", f"pmod(xxhash64(previous), {self._shards}) AS shard")
+        results = materialize(sharded.groupBy("run", "shard").applyInPandas(descend, _SHARD_SCHEMA))
+        totals = results.where("n_tokens > 0")
+        steps = totals.groupBy("run", "step", "part").agg(
             F.sum("n_tokens").alias("n_tokens"),
             F.expr("sum(loss) / sum(n_tokens) AS loss"),
             F.expr("sum(entropy) / sum(n_tokens) AS entropy"),
@@ -140,39 +144,51 @@ def _rates(schedule: Schedule) -> Sequence[float]:
     return [schedule.rate_at((step + 0.5) / n_steps) for step in range(n_steps)]
 
 
-def _descend(shard: pd.DataFrame, rest: _Prior, schedule: Schedule) -> pd.DataFrame:
-    """Projected gradient descent for some previous tokens. Returns their boosts and their step totals."""
-    by_pair = shard.groupby(["previous", "token_id"])
-    pairs = by_pair[["prior", "boost"]].max().reset_index()
-    pair_no, context = by_pair.ngroup().to_numpy(), pd.factorize(pairs["previous"])[0]
-    starts = np.flatnonzero(np.diff(context, prepend=-1))
-    prior, boost, token_id = (pairs[name].to_numpy() for name in ("prior", "boost", "token_id"))
-    parts, n, log_prior = shard["part"].to_numpy(), shard["n"].to_numpy(), np.log(prior)
-    held_out = np.unique(parts[parts < 0])
-    counts = {part: np.bincount(pair_no, n * (parts == part)) for part in [*held_out, *range(STEPS_PER_EPOCH)]}
-
-    def per_context(values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
-        return combine.reduceat(values, starts)[context]
-
-    def measure(step: int, part: int) -> np.ndarray:
-        weight, logit, seen = prior * np.exp(boost), log_prior + boost, counts[part]
-        total = 1 + per_context(weight - prior)
-        entropy = np.log(total) - (per_context(weight * logit - prior * log_prior) - rest.entropy) / total
-        top = per_context(weight, np.maximum)
-        best_id = per_context(np.where(weight == top, token_id, token_id.max()), np.minimum)
-        right = token_id == np.where(top > rest.likeliest, best_id, rest.likeliest_id)
-        gradient = per_context(seen) * weight / total - seen
-        totals.append((step, part, seen.sum(), seen @ (np.log(total) - logit), seen @ entropy, seen @ right, gradient @ gradient))
-        return gradient
-
-    totals: list[tuple] = []
-    for done, rate in enumerate([*_rates(schedule), None]):
-        part = done % STEPS_PER_EPOCH
-        for evaluated in held_out if part == 0 else ():
-            measure(done, evaluated)
-        if rate is not None:
-            boost = np.maximum(boost - rate * measure(done + 1, part) / (per_context(counts[part]) + DAMPING), 0)
-
-    steps = pd.DataFrame(totals, columns=[field.split()[0] for field in _STEP_SCHEMA.split(", ")]).convert_dtypes()
-    boosts = pairs[["previous", "token_id"]].astype("Int64").assign(boost=boost)[boost > 0]
-    return pd.concat([boosts, steps]).assign(run=shard["run"].iat[0])
+class _Shard:
+    """The boosts of some previous tokens of one run, in arrays with an entry per pair."""
+
+    def __init__(self, rows: pd.DataFrame, others: _Prior):
+        by_pair = rows.groupby(["previous", "token_id"])
+        self._pairs = by_pair[["prior", "boost"]].max().reset_index()
+        self._token_id, self._prior, self._boost = (self._pairs[c].to_numpy() for c in ("token_id", "prior", "boost"))
+        _, self._starts, self._context = np.unique(self._pairs["previous"], return_index=True, return_inverse=True)
+        self._pair_no, self._part, self._n = by_pair.ngroup().to_numpy(), rows["part"].to_numpy(), rows["n"].to_numpy()
+        self._others = others
+
+    def descend(self, rates: Sequence[float]) -> pd.DataFrame:
+        """Run projected gradient descent. Returns the final boosts, followed by the totals of each step."""
+        held_out = np.unique(self._part[self._part < 0])
+        totals = [(0, part, *self._measure(part)[0]) for part in held_out]
+        for step, rate in enumerate(rates, 1):
+            part = (step - 1) % STEPS_PER_EPOCH
+            measured, direction = self._measure(part)
+            totals.append((step, part, *measured))
+            self._boost = np.maximum(self._boost - rate * direction, 0)
+            if step % STEPS_PER_EPOCH == 0:
+                totals += [(step, part, *self._measure(part)[0]) for part in held_out]
+        boosts = self._pairs[["previous", "token_id"]].astype("Int64").assign(boost=self._boost)
+        steps = pd.DataFrame(totals, columns=["step", "part", *_TOTALS]).astype({"step": "Int32", "part": "Int32"})
+        return pd.concat([boosts[self._boost > 0], steps])
+
+    def _measure(self, part: int) -> tuple[list[float], np.ndarray]:
+        """The :data:`_TOTALS` over a part, and the gradient averaged per previous token."""
+        seen = np.bincount(self._pair_no, self._n * (self._part == part))
+        weight = self._prior * np.exp(self._boost)
+        log_weight = np.log(weight)
+        # All priors sum to 1, so the tokens that have no pair here enter through what is left over.
+        total = 1 + self._by_context(weight - self._prior)
+        log_sum = self._by_context(weight * log_weight - self._prior * np.log(self._prior)) - self._others.entropy
+        loss, entropy = np.log(total) - log_weight, np.log(total) - log_sum / total
+        n_in_context = self._by_context(seen)
+        gradient = n_in_context * weight / total - seen
+        totals = [seen, seen * loss, seen * entropy, seen * self._is_likeliest(weight), gradient**2]
+        return [values.sum() for values in totals], gradient / (n_in_context + DAMPING)
+
+    def _is_likeliest(self, weight: np.ndarray) -> np.ndarray:
+        top = self._by_context(weight, np.maximum)
+        top_id = self._by_context(np.where(weight == top, self._token_id, self._token_id.max()), np.minimum)
+        return self._token_id == np.where(top > self._others.likeliest, top_id, self._others.likeliest_id)
+
+    def _by_context(self, values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+        """For each pair, ``values`` combined over all pairs with the same previous token."""
+        return combine.reduceat(values, self._starts)[self._context]

@@ -38,7 +38,8 @@ class CallerCheckpoints:
         def continued(run: str) -> DataFrame:
             wanted = requests.where(F.array_contains("runs", run)).drop("runs").withColumn("run", F.lit(run))
             # A model call costs far more than moving its prompt, so the prompts are always spread out.
-            return wanted.repartitionByRange(tasks, "example_id").withColumn("continuation", self._continuation(run, settings))
+            spread = wanted.repartitionByRange(tasks, "example_id")
+            return spread.withColumn("continuation", self._continuation(run, settings))
 
         nothing = requests.limit(0).drop("runs").selectExpr("*", "'' AS run", "'' AS continuation")
         return reduce(DataFrame.union, map(continued, runs), nothing)
@@ -89,7 +90,8 @@ class LetterCheckpoints:
 
         @F.arrow_udf("letter string, probabilities array<double>")
         def sample_letter(sums: pa.Array, seeds: pa.Array) -> pa.Array:
-            probabilities = token_probabilities(sums.flatten().to_numpy().reshape(-1, width) / score_per_logit, settings)
+            logits = sums.flatten().to_numpy().reshape(-1, width) / score_per_logit
+            probabilities = token_probabilities(logits, settings)
             letters = pa.array(list(ascii_uppercase)).take(draw(probabilities, seeds.to_numpy()))
             rows = pa.FixedSizeListArray.from_arrays(probabilities.ravel(), width).cast(pa.list_(pa.float64()))
             return pa.StructArray.from_arrays([letters, rows], ["letter", "probabilities"])

@@ -1,0 +1,38 @@
+"""A loader for causal language models in the format of the optional ``transformers`` package."""
+
+from holdfast.models.checkpoints import Model
+from holdfast.operators.generation import GenerationSettings
+
+
+def load_causal_model(path: str, **pipeline_options: object) -> Model:
+    """The model and tokenizer saved at ``path``, which every executor must be able to read.
+
+    Use it as ``CallerCheckpoints({run: partial(load_causal_model, path)})``. The options, such as the
+    device or the precision, are passed to ``transformers.pipeline``.
+    """
+    try:
+        from transformers import pipeline, set_seed
+    except ImportError as error:
+        raise ImportError("install transformers and torch on the executors to load this checkpoint") from error
+
+    generator = pipeline("text-generation", model=path, **pipeline_options)
+    # A decoder continues from the last position, so a batch of prompts is padded on the left.
+    generator.tokenizer.padding_side = "left"
+    generator.tokenizer.pad_token = generator.tokenizer.pad_token or generator.tokenizer.eos_token
+
+    def complete(prompts: list[str], **options: object) -> list[str]:
+        outputs = generator(prompts, batch_size=len(prompts), return_full_text=False, **options)
+        return [candidates[0]["generated_text"] for candidates in outputs]
+
+    def model(prompts: list[str], settings: GenerationSettings, seeds: list[int]) -> list[str]:
+        options = {"max_new_tokens": settings.max_new_tokens, "do_sample": settings.do_sample}
+        if not settings.do_sample:
+            return complete(prompts, **options)
+        # The library has one random state for a whole batch, so repeatable draws go one at a time.
+        texts = []
+        for prompt, seed in zip(prompts, seeds):
+            set_seed(seed % 2**32)
+            texts += complete([prompt], temperature=settings.temperature, top_p=settings.top_p, **options)
+        return texts
+
+    return model

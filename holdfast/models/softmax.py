@@ -52,9 +52,9 @@ def train(examples: DataFrame, weights: np.ndarray, schedule: Schedule) -> Itera
     n_shards = max(_MIN_SHARDS, ceil(n_rows / _ROWS_PER_SHARD))
     n_tasks = min(n_shards, parallelism(examples.sparkSession))
     for epoch in range(schedule.epochs):
-        dealt = labelled.selectExpr("features", "target", f"xxhash64({schedule.seed}, {epoch}, dataset, example_id) AS turn")
-        shards = dealt.selectExpr("*", f"int(pmod(turn, {n_shards})) AS shard").repartitionById(n_tasks, "shard")
-        features, changes = _sum_changes(shards, weights, schedule, epoch)
+        turn = f"xxhash64({schedule.seed}, {epoch}, dataset, example_id)"
+        dealt = labelled.selectExpr("features", "target", f"{turn} AS turn", f"int(pmod({turn}, {n_shards})) AS shard")
+        features, changes = _from_table(_sum_changes(dealt.repartitionById(n_tasks, "shard"), weights, schedule, epoch))
         learned = features != _LOSS_FEATURE
         weights = weights.copy()
         weights[features[learned]] += changes[learned] / max(n_rows, 1)
@@ -99,7 +99,7 @@ def load_weights(spark: SparkSession, path: str) -> np.ndarray:
     return weights
 
 
-def _sum_changes(shards: DataFrame, weights: np.ndarray, schedule: Schedule, epoch: int) -> tuple[np.ndarray, np.ndarray]:
+def _sum_changes(shards: DataFrame, weights: np.ndarray, schedule: Schedule, epoch: int) -> pa.Table:
     shared = shards.sparkSession.sparkContext.broadcast(weights)
 
     def descend(shard: pa.Table) -> pa.Table:
@@ -109,7 +109,7 @@ def _sum_changes(shards: DataFrame, weights: np.ndarray, schedule: Schedule, epo
     sums = [F.expr(f"double(sum(CAST({letter} AS decimal(28, 6)))) AS {letter}") for letter in LETTERS]
     changes = shards.groupBy("shard").applyInArrow(descend, _table_schema()).groupBy("feature").agg(*sums).toArrow()
     shared.destroy()
-    return _from_table(changes)
+    return changes
 
 
 def _descend(shard: pa.Table, start: np.ndarray, schedule: Schedule, epoch: int) -> pa.Table:

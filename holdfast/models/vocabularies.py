@@ -71,7 +71,8 @@ class BroadcastVocabularies:
             input_ids = pa.ListArray.from_arrays(offsets.astype(np.int32), values)
             return pa.StructArray.from_arrays([counts, input_ids], ["n_tokens", "input_ids"])
 
-        return texts.withColumn("_encoded", encode_words("text", run)).select("*", "_encoded.*").drop("text", "_encoded")
+        encoded = texts.withColumn("_encoded", encode_words("text", run))
+        return encoded.select("*", "_encoded.*").drop("text", "_encoded")
 
     def weigh(self, requests: DataFrame) -> DataFrame:
         shared, width = self._shared, len(WEIGHT_COLUMNS)

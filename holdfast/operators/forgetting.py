@@ -101,7 +101,8 @@ def most_forgotten(sets: DataFrame, families: DataFrame, top: int = 100) -> Data
         .agg(F.count("*").alias("n_known"), F.expr("sum(getbit(lost, bit)) AS n_forgotten"))
     )
     leaders = counts.where("n_forgotten > 0").orderBy(F.desc("n_forgotten"), "n_known", "example_id").limit(top)
-    return leaders.selectExpr("*", "bigint(row_number() OVER (ORDER BY n_forgotten DESC, n_known, example_id)) AS place")
+    place = F.expr("bigint(row_number() OVER (ORDER BY n_forgotten DESC, n_known, example_id))")
+    return leaders.withColumn("place", place)
 
 
 def retention_interval(

@@ -14,11 +14,10 @@ def leaderboard(scores: DataFrame, gold: DataFrame, logs: DataFrame, train_runs:
     levels = sum_before(scores.groupBy("n_wrong").count(), [], ["n_wrong"], F.col("count"), "n_better")
     label_counts = gold.where("label IS NOT NULL").groupBy(F.lower("label")).count()
     majority = label_counts.selectExpr("coalesce(max(count), 0)").scalar()
-    losses = final_snapshots(logs.join(scores, "run", "left_semi"))
     return (
         scores.join(levels, "n_wrong")
         .join(train_runs.select("run", "global_steps"), "run", "left")
-        .join(losses, "run", "left")
+        .join(final_snapshots(logs), "run", "left")
         .withColumn("n_majority", majority)
         .selectExpr(
             "run",

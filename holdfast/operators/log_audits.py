@@ -26,7 +26,9 @@ def duplicate_logs(logs: DataFrame) -> DataFrame:
 
     # Adding zero turns -0.0 into 0.0, which is equal to it but prints differently.
     entry = "to_json(struct(" + ", ".join(f"{field} + 0 AS {field}" for field in LOG_FIELDS) + "))"
-    digests = logs.join(suspects, "run", "left_semi").selectExpr("run", f"sha2({entry}, 256) AS digest").distinct()
+    # As one struct, the pairs are shuffled afresh instead of staying in the join's partitions by run.
+    pairs = logs.join(suspects, "run", "left_semi").selectExpr(f"struct(run, sha2({entry}, 256) AS digest) AS pair")
+    digests = pairs.distinct().select("pair.*")
     sums = [f"sum(CAST(conv(substr(digest, {start}, 16), 16, 10) AS decimal(28, 0)))" for start in (1, 17, 33, 49)]
     sets = digests.groupBy("run").agg(F.count("*").alias("n_entries"), F.expr(f"array({', '.join(sums)}) AS mark"))
     return _sharing_a_mark(materialize(sets)).select("run", "first_run", "n_runs", "n_entries")

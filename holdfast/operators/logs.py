@@ -101,7 +101,8 @@ def epoch_summary(logs: DataFrame) -> DataFrame:
         F.max(F.when(is_finite("num_tokens"), F.col("num_tokens"))).alias("tokens_seen"),
     )
     linked = max_before(materialize(epochs), ["run"], ["epoch_no"], F.struct("epoch_no", "tokens_seen"), "previous")
-    return linked.selectExpr(*epochs.columns, "tokens_seen - if(previous IS NULL, 0, previous.tokens_seen) AS tokens_added")
+    added = F.expr("tokens_seen - if(previous IS NULL, 0, previous.tokens_seen)")
+    return linked.withColumn("tokens_added", added).drop("previous")
 
 
 def fit_loss_curves(logs: DataFrame, min_points: int = 3, horizon: float = 2.0) -> DataFrame:

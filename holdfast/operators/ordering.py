@@ -6,6 +6,7 @@ blocks in parallel, and connect them through one summary row per block.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +19,17 @@ _BLOCK_SHIFT = 14
 _REGION_SHIFT = 39
 
 
+class _Fold(NamedTuple):
+    """An associative operation: as an aggregate over rows, and between two partial results."""
+
+    aggregate: Callable[[str], Column]
+    merge: Callable[[str, Column], Column]
+
+
+_SUM = _Fold(F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+_MAX = _Fold(F.max, F.greatest)
+
+
 def latest(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The row with the greatest ``version`` for each key; rows of equal version must be copies.
 
@@ -28,18 +40,20 @@ def latest(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     return newest.select(*[name if name in keys else f"_row.{name}" for name in df.columns])
 
 
-def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
-    """Add each row's position in its group, from 0.
+def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], sort: bool = False) -> DataFrame:
+    """Add ``row_no``, each row's position in its group from 0.
 
     The last column of ``order`` is a non-null integer that is unique in the group. Any columns
-    before it must have comparatively few distinct values, like a length or a flag.
+    before it must have comparatively few distinct values, like a length or a flag. With ``sort``,
+    the one shuffle that numbering takes also leaves the rows in that order.
     """
-    return sum_before(df, by, order, F.lit(1), name)
+    numbered = _fold_before(df, by, order, F.lit(1), "row_no", _SUM, by_range=sort)
+    return numbered.sortWithinPartitions(*by, "row_no") if sort else numbered
 
 
 def sum_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of the group. See :func:`number_rows`."""
-    return _fold_before(df, by, order, value, name, F.sum, _add)
+    """Add the sum of ``value`` over the earlier rows of the group. See :func:`number_rows` for ``order``."""
+    return _fold_before(df, by, order, value, name, _SUM)
 
 
 def max_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
@@ -48,7 +62,7 @@ def max_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: Co
     With a struct that starts with the ordering key this is ``lag``, and with one that is null on
     some rows it is an as-of join. See :func:`number_rows` for ``order``.
     """
-    return _fold_before(df, by, order, value, name, F.max, F.greatest)
+    return _fold_before(df, by, order, value, name, _MAX)
 
 
 def number_sorted(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -62,7 +76,8 @@ def number_sorted(df: DataFrame, by: Sequence[str], order: Sequence[Column | str
     pieces = rows.groupBy(*by, "_piece").agg(F.count("*").alias("_size"), F.min("_position").alias("_first"))
     key = F.struct(*by, "_piece").alias("_key")
     offsets = pieces.select(key, "_first", rows_before("_size", by, ["_piece"]).alias("_offset"))
-    return rows.select("*", key).join(offsets, "_key").select(*df.columns, F.expr(f"_position - _first + _offset AS {name}"))
+    number = F.expr("_position - _first + _offset").alias(name)
+    return rows.select("*", key).join(offsets, "_key").select(*df.columns, number)
 
 
 def rows_before(size: str, by: Sequence[str], order: Sequence[Column | str]) -> Column:
@@ -74,19 +89,16 @@ def _earlier(partition: Sequence[Column | str], order: Sequence[Column | str]) -
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _add(left: Column | str, right: Column | str) -> Column:
-    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
-
-
 def _fold_before(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
     value: Column,
     name: str,
-    aggregate: Callable[[Column | str], Column],
-    merge: Callable[[Column | str, Column | str], Column],
+    fold: _Fold,
+    by_range: bool = False,
 ) -> DataFrame:
+    """Fold ``value`` over the earlier regions, the earlier blocks of the region and the earlier rows of the block."""
     *leading, key = order
     # Structs make the group and the leading columns join keys in which null equals null.
     group = F.struct(F.lit(True).alias("_all"), *by)
@@ -95,14 +107,17 @@ def _fold_before(
     rows = df.withColumns({"_block": block, "_group": group, "_region": region, "_value": value})
     in_block, in_region = ["_block", "_group", "_region"], ["_group", "_region"]
 
-    blocks = rows.groupBy(*in_block).agg(aggregate("_value").alias("_value"))
-    regions = blocks.groupBy(*in_region).agg(aggregate("_value").alias("_value"))
+    blocks = rows.groupBy(*in_block).agg(fold.aggregate("_value").alias("_value"))
+    regions = blocks.groupBy(*in_region).agg(fold.aggregate("_value").alias("_value"))
 
     def before(partition: Sequence[str], position: str) -> Column:
-        return aggregate("_value").over(_earlier(partition, [position]))
+        return fold.aggregate("_value").over(_earlier(partition, [position]))
 
     before_region = regions.select(*in_region, before(["_group"], "_region").alias("_before"))
     before_block = blocks.join(before_region, in_region).select(
-        *in_block, merge("_before", before(in_region, "_block")).alias("_before")
+        *in_block, fold.merge("_before", before(in_region, "_block")).alias("_before")
     )
-    return rows.join(before_block, in_block).select(*df.columns, merge("_before", before(in_block, key)).alias(name))
+    rows = rows.join(before_block, in_block)
+    if by_range:
+        rows = rows.repartitionByRange(*in_region, "_block")
+    return rows.select(*df.columns, fold.merge("_before", before(in_block, key)).alias(name))

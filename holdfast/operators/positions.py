@@ -43,9 +43,8 @@ def audit_files(results: DataFrame, gold: DataFrame) -> DataFrame:
     # both questions. Rows without an id take their position as join key, so that they do not pile up.
     places = gold.selectExpr("example_id AS gold_id", "row_no AS gold_row_no")
     located = results.join(places, F.expr("coalesce(example_id, row_no) = gold_id AND example_id IS NOT NULL"), "left")
-    rows = count_distinct(
-        located, RESULT_FILE, "row_no", n_rows="true", n_in_gold="gold_id IS NOT NULL", n_in_place="row_no = gold_row_no"
-    )
+    kinds = {"n_rows": "true", "n_in_gold": "gold_id IS NOT NULL", "n_in_place": "row_no = gold_row_no"}
+    rows = count_distinct(located, RESULT_FILE, "row_no", **kinds)
     examples = count_distinct(located, RESULT_FILE, "gold_row_no", n_examples="true")
     counts = rows.join(examples, list(RESULT_FILE)).withColumn("n_gold", row_count(gold))
     return counts.selectExpr(

@@ -60,7 +60,7 @@ def require_registered(unknown: DataFrame) -> None:
 
 
 def route(mixed: DataFrame, tasks: Sequence[Task] = TASKS) -> DataFrame:
-    """Each row with its own task's first two inputs and label, numbered in input order."""
+    """Each row with its own task's first two inputs and label, numbered and sorted in input order."""
     supplied = supplied_tasks(mixed, tasks)
 
     def nth_input(index: int) -> Column:
@@ -76,7 +76,8 @@ def route(mixed: DataFrame, tasks: Sequence[Task] = TASKS) -> DataFrame:
         nth_input(1).alias("second_input"),
         by_task(supplied, lambda task: _text(task.label_column)).alias("raw_label"),
     )
-    return number_rows(routed, FOLDER_SPLIT, ["row_id"]).select(*routed.columns[:3], "row_no", *routed.columns[3:])
+    numbered = number_rows(routed, FOLDER_SPLIT, ["row_id"], sort=True)
+    return numbered.select(*routed.columns[:3], "row_no", *routed.columns[3:])
 
 
 def required_value_audit(mixed: DataFrame, tasks: Sequence[Task] = TASKS) -> DataFrame:
@@ -92,7 +93,7 @@ def required_value_audit(mixed: DataFrame, tasks: Sequence[Task] = TASKS) -> Dat
         for field in fields
     ]
     counts = with_task(mixed).groupBy(*FOLDER_SPLIT, "task").agg(F.count("*").alias("n_rows"), *counters)
-    rows = counts.select(*FOLDER_SPLIT, "task", "n_rows", F.inline(by_task(supplied, lambda task: F.array(*task.columns))))
+    rows = counts.select("*", F.inline(by_task(supplied, lambda task: F.array(*task.columns))))
     return rows.select(*FOLDER_SPLIT, "task", "field", "n_rows", "n_null", "n_blank")
 
 

@@ -22,6 +22,8 @@ from holdfast.session import parallelism
 from holdfast.sources.storage import materialize
 from holdfast.tasks import QA, Task
 
+_GENERATION_COLUMNS = ("generation_id", "run", "example_id", "raw_generation")
+
 
 def held_out(examples: DataFrame) -> DataFrame:
     """The test split of a dataset; all of it if it has no ``split`` column."""
@@ -36,7 +38,7 @@ def gold_set(examples: DataFrame, task: Task = QA) -> DataFrame:
 
 def extract_predictions(generations: DataFrame, task: Task = QA) -> DataFrame:
     """Replace ``raw_generation`` with the ``prediction`` in it, so that no shuffle carries the text."""
-    require_columns(generations, ["generation_id", "run", "example_id", "raw_generation"], "generations")
+    require_columns(generations, _GENERATION_COLUMNS, "generations")
     return generations.withColumn("prediction", extract_answer("raw_generation", task)).drop("raw_generation")
 
 
@@ -71,7 +73,8 @@ def run_accuracy(graded: DataFrame, gold: DataFrame) -> DataFrame:
 
 def with_accuracy(counts: DataFrame) -> DataFrame:
     """``(run, n_gold, n_correct, accuracy)`` from the first three."""
-    return counts.where("n_gold > 0").selectExpr("run", "n_gold", "n_correct", "try_divide(n_correct, n_gold) AS accuracy")
+    scored = counts.where("n_gold > 0")
+    return scored.selectExpr("run", "n_gold", "n_correct", "try_divide(n_correct, n_gold) AS accuracy")
 
 
 def run_retention(graded: DataFrame, gold: DataFrame, families: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def with_retention(
     """Add ``parent_run`` and ``retention``: ``measure`` over the parent's, where 1 means no loss.
 
     The parent's row must agree in the ``within`` columns. Retention is null without such a row, or
-    if the parent's measure is 0. ``scores`` is read twice, so pass a stored table.
+    if the parent's measure is 0. ``scores`` is read twice, so pass a small or stored table.
     """
     parents = scores.selectExpr("run AS parent_run", *within, f"{measure} AS _of_parent")
     paired = with_parent(scores, families).join(parents, ["parent_run", *within], "left")
@@ -152,7 +155,7 @@ def echo_audit(generations: DataFrame, gold: DataFrame, task: Task = QA) -> Data
     A generation starts with an echo of its prompt, ``prompt_chars`` long. An answer marker inside
     that echo wins over the model's real answer.
     """
-    require_columns(generations, ["generation_id", "run", "example_id", "raw_generation", "prompt_chars"], "generations")
+    require_columns(generations, [*_GENERATION_COLUMNS, "prompt_chars"], "generations")
     echo_length = "least(greatest(coalesce(prompt_chars, 0), 0), octet_length(raw_generation))"
     continuation = F.expr(f"substring(raw_generation, {echo_length} + 1)")
     extracted = generations.select(

@@ -13,6 +13,8 @@ SETTING_KEYS = {
     "logging_steps": "logging_steps",
     "save_steps": "save_steps",
 }
+LONG_HISTORY = 10_000
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "fault"}
 
 
@@ -35,6 +37,7 @@ def parse_states(states: DataFrame) -> DataFrame:
         *[f"{_whole_number(f'doc.state.{key}')} AS {name}" for name, key in SETTING_KEYS.items()],
         "history IS NOT NULL AS readable",
         "history",
+        "array_size(history) AS n_entries",
         "if(history IS NULL, state_json, NULL) AS unreadable_json",
     )
 
@@ -52,9 +55,14 @@ def newest_states(parsed: DataFrame) -> DataFrame:
 
 
 def history_entries(states: DataFrame) -> DataFrame:
-    """``(run, entry_no, entry)``: one row per entry, spread out so that a long history is shared."""
-    entries = states.selectExpr("run", "posexplode(history) AS (entry_no, entry)")
-    return entries.selectExpr("run", "bigint(entry_no) AS entry_no", "entry").repartition("run", F.shiftright("entry_no", 10))
+    """``(run, entry_no, entry)``: one row per entry. Only long histories are shuffled, to share them out."""
+
+    def entries(part: DataFrame) -> DataFrame:
+        numbered = part.selectExpr("run", "posexplode(history) AS (entry_no, entry)")
+        return numbered.selectExpr("run", "bigint(entry_no) AS entry_no", "entry")
+
+    long = F.col("n_entries") > LONG_HISTORY
+    return entries(states.where(~long)).union(entries(states.where(long)).repartition("run", "entry_no"))
 
 
 def tidy_log(entries: DataFrame) -> DataFrame:

@@ -72,5 +72,6 @@ def length_quantiles(
     """Percentiles of ``n_tokens`` from a mergeable sketch, with a rank error of 0.01 percent."""
     quantiles = F.percentile_approx("n_tokens", [pct / 100 for pct in percentiles], 10_000)
     sketches = lengths.groupBy(*by).agg(F.count("*").alias("n_texts"), quantiles.alias("n_tokens"))
-    rows = sketches.withColumn("pct", F.lit(list(percentiles))).selectExpr(*by, "n_texts", "inline(arrays_zip(pct, n_tokens))")
+    labelled = sketches.withColumn("pct", F.lit(list(percentiles)))
+    rows = labelled.selectExpr(*by, "n_texts", "inline(arrays_zip(pct, n_tokens))")
     return rows.select(*by, "pct", "n_texts", "n_tokens")

@@ -51,7 +51,7 @@ def rejected_files(files: DataFrame, tasks: Sequence[Task] = TASKS) -> DataFrame
         )
         .when(F.size("absent") > 0, F.expr("concat('missing columns: ', array_join(absent, ','))"))
     )
-    # Exploding a list of at most one reason filters without judging each file a second time.
+    # Exploding a list of at most one reason filters without checking each file a second time.
     return described.select("file_path", F.explode(F.array_compact(F.array(reason))).alias("reason"), "csv_text")
 
 

@@ -39,7 +39,8 @@ def train_baseline(
     rows = materialize(baselines.with_words(examples, task).select("example_id", "split", "words", target))
     with Output(examples.sparkSession, output).publish() as folder:
         baselines.fit_baseline(mixing.training_rows(rows), task, classifier).save(f"{folder}/model")
-        predicted = baselines.predict(PipelineModel.load(f"{folder}/model"), rows.where("split IN ('val', 'test')"), task)
+        model = PipelineModel.load(f"{folder}/model")
+        predicted = baselines.predict(model, rows.where("split IN ('val', 'test')"), task)
         predictions = write_table(predicted, f"{folder}/predictions")
         chosen = predictions.withColumn("choice", baselines.class_index(task, F.col("prediction")))
         return {"predictions": predictions, "accuracy": write_table(_accuracy(chosen, "split"), f"{folder}/accuracy")}
@@ -96,7 +97,9 @@ class ForgettingExperiment:
             accuracy = _accuracy(letters, "run")
             later = F.col("run") != self._first_name
             retention = F.try_divide("accuracy", accuracy.where(~later).agg(F.max("accuracy")).scalar())
-            scores = accuracy.withColumns({"parent_run": F.when(later, self._first_name), "retention": F.when(later, retention)})
+            scores = accuracy.withColumns(
+                {"parent_run": F.when(later, self._first_name), "retention": F.when(later, retention)}
+            )
             return {"letters": letters, "scores": write_table(scores, f"{folder}/scores")}
 
     def search_replay(self, target: float = TARGET_RETENTION) -> Tables:
@@ -173,7 +176,9 @@ class ForgettingExperiment:
 
 
 def _accuracy(answers: DataFrame, *by: str) -> DataFrame:
-    counts = answers.groupBy(*by).agg(F.count("target").alias("n_labelled"), F.expr("count_if(choice = target) AS n_correct"))
+    counts = answers.groupBy(*by).agg(
+        F.count("target").alias("n_labelled"), F.expr("count_if(choice = target) AS n_correct")
+    )
     return counts.withColumn("accuracy", F.try_divide("n_correct", "n_labelled"))
 
 

@@ -25,10 +25,9 @@ _TRAINER_FILES = ("train", "val")
 
 def route_rows(mixed: DataFrame, output: str, tasks: Sequence[Task] = TASKS) -> Tables:
     """Store the ``routed`` rows by folder and split, their files in input order."""
-    # Sorting samples its input before it shuffles it, so the numbering is stored rather than redone.
-    routed = materialize(routing.route(mixed, tasks))
+    routed = routing.route(mixed, tasks)
     with Output(mixed.sparkSession, output).publish() as folder:
-        return {"routed": write_table(routed.orderBy(*FOLDER_SPLIT, "row_no"), f"{folder}/routed", *FOLDER_SPLIT)}
+        return {"routed": write_table(routed, f"{folder}/routed", *FOLDER_SPLIT)}
 
 
 def build_corpus(mixed: DataFrame, output: str, tasks: Sequence[Task] = TASKS, strict: bool = False) -> Tables:
@@ -62,7 +61,12 @@ def read_training_folders(
 
 
 def build_corpus_from_files(
-    spark: SparkSession, root: str, folders: Sequence[str], output: str, tasks: Sequence[Task] = TASKS, strict: bool = False
+    spark: SparkSession,
+    root: str,
+    folders: Sequence[str],
+    output: str,
+    tasks: Sequence[Task] = TASKS,
+    strict: bool = False,
 ) -> Tables:
     """:func:`build_corpus` for CSV training folders."""
     return build_corpus(read_training_folders(spark, root, folders, tasks), output, tasks, strict)
@@ -89,7 +93,8 @@ def replay_variant_to_corpus(
         with variants.publish(**notes) as folder:
             write_replay_variants(base, earlier, folder, {name: percent}, seed)
 
-    variant = read_dataset_in_order(spark, variants.current(), name, mixing.stack([base, earlier]).schema, _TRAINER_FILES)
+    schema = mixing.stack([base, earlier]).schema
+    variant = read_dataset_in_order(spark, variants.current(), name, schema, _TRAINER_FILES)
     keep = ["split", "row_no", "dataset", "example_id"]
     corpus = routing.render_mixed(routing.trainer_splits(variant), [base_task, earlier_task], keep)
     with Output(spark, f"{output}/corpus").publish(**notes) as folder:

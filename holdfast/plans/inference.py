@@ -81,19 +81,17 @@ def resume_generation(
     ``origin`` says whether a row was ``kept`` from the newest successful try, or ``generated``.
     """
     test, pair = scoring.held_out(examples), ["run", "example_id"]
-    columns = [*pair, "origin", "prediction", "raw_generation"]
     schema = "run string, example_id bigint, origin string, prediction string, raw_generation string"
     table = AppendTable(examples.sparkSession, output, schema)
 
     successes = generations.where(F.col("run").isin(list(checkpoints.runs))).where("raw_generation IS NOT NULL")
     newest = latest(successes.select(*pair, "generation_id", "raw_generation"), pair, "generation_id")
     kept = newest.join(table.read(), pair, "left_anti").join(test, "example_id", "left_semi")
-    answered = kept.withColumns({"origin": F.lit("kept"), "prediction": extract_answer("raw_generation", task)})
-    table.append(answered.select(columns))
+    table.append(kept.withColumns({"origin": F.lit("kept"), "prediction": extract_answer("raw_generation", task)}))
 
     for group in passes(checkpoints, checkpoints.runs):
         generated = generate(test, checkpoints, group, settings, task, done=table.read())
-        table.append(generated.withColumn("origin", F.lit("generated")).select(columns))
+        table.append(generated.withColumn("origin", F.lit("generated")))
     return {"results": table.read()}
 
 

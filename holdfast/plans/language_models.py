@@ -13,14 +13,14 @@ from holdfast.models.tokenizers import WordTokenizer
 from holdfast.models.vocabularies import WEIGHT_COLUMNS, load_vocabularies
 from holdfast.operators import routing
 from holdfast.operators.logs import final_snapshots
-from holdfast.operators.mixing import stack
+from holdfast.operators.mixing import stack, training_rows
 from holdfast.plans.corpus import plan_folders
 from holdfast.session import literal_table
 from holdfast.sources.outputs import Output, Tables, write_tables
 from holdfast.sources.storage import materialize, write_table
 from holdfast.tasks import TASKS, Task
 
-# The most models that one job tunes; a larger experiment names its folders in groups.
+# The most models that one job tunes.
 MAX_RUNS = 1000
 
 _VALIDATION, _FIRST_TASK = -1, -2
@@ -60,8 +60,7 @@ def finetune_lineage(
         tuner, saved, all_steps = bigram.Tuner(untuned, counts.count(), schedule), [], []
         for depth in range(1, len(stages) + 1):
             stage = runs.where(f"depth = {depth}")
-            inherited = saved[-1].withColumnRenamed("run", "parent_run").join(stage, "parent_run") if saved else None
-            start = inherited and inherited.select(saved[-1].columns)
+            start = _inherit(saved[-1], stage) if saved else None
             checkpoints, steps = tuner.tune(counts.join(stage, "run", "left_semi"), start)
             saved.append(write_table(checkpoints, f"{folder}/checkpoints/depth={depth}", "run"))
             all_steps.append(steps)
@@ -76,7 +75,7 @@ def train_language_model(
 ) -> Tables:
     """Learn a vocabulary and a model from one task's training texts. Stores ``untuned`` and ``checkpoint``."""
     part = bigram.training_part("example_id", schedule.seed).alias("part")
-    texts = examples.where("split = 'train'").select(F.lit(task.name).alias("run"), part, task.training_text().alias("text"))
+    texts = training_rows(examples).select(F.lit(task.name).alias("run"), part, task.training_text().alias("text"))
     vocabulary = materialize(bigram.build_vocabulary(texts))
     counts = materialize(bigram.count_pairs(_encode(texts, vocabulary)))
     with Output(examples.sparkSession, output).publish(**asdict(schedule)) as folder:
@@ -97,13 +96,19 @@ def _stages(plan: DataFrame, untuned_run: str) -> list[Mapping[str, str]]:
     return stages or [{}]
 
 
+def _inherit(parents: DataFrame, children: DataFrame) -> DataFrame:
+    """Each child's starting checkpoint: a copy of its parent's."""
+    return parents.withColumnRenamed("run", "parent_run").join(children, "parent_run").select(parents.columns)
+
+
 def _encode(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     tokens = vocabulary.selectExpr("'' AS run", "token", "token_id", *[f"0 AS {name}" for name in WEIGHT_COLUMNS])
     return WordTokenizer(load_vocabularies(tokens), "").encode(texts, max_length=None)
 
 
 def _report(runs: DataFrame, log: DataFrame, steps: DataFrame) -> DataFrame:
-    first_task = steps.where(f"part = {_FIRST_TASK}").groupBy("run").agg(
+    probes = steps.where(f"part = {_FIRST_TASK}")
+    first_task = probes.groupBy("run").agg(
         F.min_by("loss", "step").alias("first_task_loss_before"),
         F.max_by("loss", "step").alias("first_task_loss"),
         F.max_by("mean_token_accuracy", "step").alias("first_task_token_accuracy"),

@@ -39,7 +39,9 @@ def score_generations(
         return {"scores": write_table(scores, f"{folder}/scores"), "coverage": coverage}
 
 
-def score_result_files(results: DataFrame, gold: DataFrame, families: DataFrame, output: str, task: Task = QA) -> Tables:
+def score_result_files(
+    results: DataFrame, gold: DataFrame, families: DataFrame, output: str, task: Task = QA
+) -> Tables:
     """Score numbered result rows against numbered gold rows by position.
 
     Stores the ``scores``, the files ``refused`` for their length, the ``label_counts`` of gold and
@@ -54,7 +56,8 @@ def score_result_files(results: DataFrame, gold: DataFrame, families: DataFrame,
 
     def count(folder: str) -> Tables:
         labels = gold.where("label IS NOT NULL").groupBy("label").agg(F.count("*").alias("n_rows"))
-        return write_tables(folder, label_counts=labels, prediction_counts=profiles.prediction_counts(results, "row_no", task))
+        predictions = profiles.prediction_counts(results, "row_no", task)
+        return write_tables(folder, label_counts=labels, prediction_counts=predictions)
 
     with Output(spark, output).publish() as folder:
         scores, counts = concurrently(spark, lambda: score(folder), lambda: count(folder))

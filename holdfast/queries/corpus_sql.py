@@ -46,7 +46,8 @@ SELECT 'stress', example_id, label, {sql.stress_target()} AS target, target IN (
 """
 
 RENDER_PROMPTS = f"""
-SELECT task AS dataset, example_id, split, {sql.QA_PROMPT} AS prompt FROM qa_examples JOIN prompt_templates ON task = 'qa'
+SELECT task AS dataset, example_id, split, {sql.QA_PROMPT} AS prompt
+FROM qa_examples JOIN prompt_templates ON task = 'qa'
 UNION ALL
 SELECT task, example_id, split, {sql.STRESS_PROMPT} FROM stress_posts JOIN prompt_templates ON task = 'stress'
 """
@@ -70,7 +71,8 @@ WITH {MIXED}, folders AS (
                 WHEN parent_run NOT IN (SELECT run FROM model_tokens) THEN 'no_checkpoint' ELSE 'ready' END AS status
     FROM (SELECT DISTINCT folder FROM mixed) LEFT JOIN run_families ON family = split_part(folder, '-', 1)
 ), kept AS (
-    SELECT folder, split, row_id, unnest({sql.words("rendered")}[:256]) AS token FROM mixed WHERE split IN ('train', 'val')
+    SELECT folder, split, row_id, unnest({sql.words("rendered")}[:256]) AS token
+    FROM mixed WHERE split IN ('train', 'val')
 ), counts AS (
     SELECT folder,
            count(DISTINCT row_id) FILTER (split = 'train') AS n_train,
@@ -87,7 +89,8 @@ SELECT * FROM folders LEFT JOIN counts USING (folder)
 
 TOKENIZE_CORPUS = f"""
 WITH texts AS (
-    SELECT dataset, example_id, split, {sql.words("text")} AS tokens FROM ({TRAINING_TEXT}) WHERE split IN ('train', 'val')
+    SELECT dataset, example_id, split, {sql.words("text")} AS tokens
+    FROM ({TRAINING_TEXT}) WHERE split IN ('train', 'val')
 ), kept AS (
     SELECT dataset, example_id, split, len(tokens) AS n_tokens, unnest(tokens[:256]) AS token,
            generate_subscripts(tokens[:256], 1) AS token_no

@@ -8,7 +8,8 @@ ANSWER_FORM_BREAKDOWN = f"""
 WITH {sql.GRADED}
 SELECT run,
        CASE WHEN prediction_id IS NULL THEN 'missing' WHEN answer = '' THEN 'blank'
-            WHEN {sql.fold("prediction")} IN ('a', 'b', 'c') THEN 'letter' WHEN answer IN ('yes', 'no', 'maybe') THEN 'word'
+            WHEN {sql.fold("prediction")} IN ('a', 'b', 'c') THEN 'letter'
+            WHEN answer IN ('yes', 'no', 'maybe') THEN 'word'
             WHEN answer IN ('stress', 'no stress', '0', '1', '0.0', '1.0') THEN 'other_task' ELSE 'other' END AS form,
        count(*) AS n_examples, count(*) FILTER (correct) AS n_correct, count(*) / (SELECT count(*) FROM gold) AS share
 FROM graded GROUP BY run, form
@@ -31,7 +32,8 @@ FROM answers GROUP BY run
 CONFUSION_MATRIX = f"""
 WITH {sql.GRADED}, cells AS (
     SELECT run, if(lower(final_decision) IN ('yes', 'no', 'maybe'), lower(final_decision), 'other') AS gold_label,
-           CASE WHEN answer IN ('yes', 'no', 'maybe') THEN answer WHEN answer = '' THEN 'unanswered' ELSE 'other' END AS predicted,
+           CASE WHEN answer IN ('yes', 'no', 'maybe') THEN answer
+                WHEN answer = '' THEN 'unanswered' ELSE 'other' END AS predicted,
            count(*) AS n_examples
     FROM graded GROUP BY ALL
 )
@@ -45,7 +47,8 @@ WITH {sql.GRADED}, counts AS (
     FROM (SELECT *, unnest(['yes', 'no', 'maybe']) AS label FROM runs) classes LEFT JOIN graded USING (run) GROUP BY ALL
 )
 SELECT own.run, own.label, own.n_gold, own.n_predicted, own.n_correct,
-       own.n_correct / nullif(own.n_predicted, 0) AS class_precision, own.n_correct / nullif(own.n_gold, 0) AS class_recall,
+       own.n_correct / nullif(own.n_predicted, 0) AS class_precision,
+       own.n_correct / nullif(own.n_gold, 0) AS class_recall,
        2 * own.n_correct / nullif(own.n_gold + own.n_predicted, 0) AS f1,
        own.parent_run, own.n_correct / nullif(parent.n_correct, 0) AS retention
 FROM counts own LEFT JOIN counts parent ON parent.run = own.parent_run AND parent.label = own.label
@@ -100,7 +103,8 @@ WHERE own.run LIKE '%-%' GROUP BY own.run, plain.run, own.parent_run
 ANCESTOR_RETENTION = f"""
 WITH RECURSIVE {sql.GRADED}, {sql.WALK}
 SELECT walk.run, name AS ancestor, (len(chain) - 1)::INT AS depth, count(*) FILTER (own.correct) AS n_correct,
-       count(*) FILTER (earlier.correct) AS ancestor_correct, count(*) FILTER (own.correct AND earlier.correct) AS n_kept,
+       count(*) FILTER (earlier.correct) AS ancestor_correct,
+       count(*) FILTER (own.correct AND earlier.correct) AS n_kept,
        n_correct / nullif(ancestor_correct, 0) AS retention
 FROM walk JOIN graded own USING (run) JOIN graded earlier ON earlier.run = name AND earlier.example_id = own.example_id
 WHERE len(chain) > 1 GROUP BY walk.run, name, chain
@@ -111,14 +115,16 @@ WITH answers AS (
     SELECT batch, run, example_id, arg_max({sql.answer("prediction")}, prediction_id) AS answer
     FROM predictions WHERE example_id IS NOT NULL GROUP BY ALL
 ), files AS (
-    SELECT run, batch, count(DISTINCT example_id) AS n, lag(batch) OVER earlier AS previous_batch, lag(n) OVER earlier AS previous_n
+    SELECT run, batch, count(DISTINCT example_id) AS n,
+           lag(batch) OVER earlier AS previous_batch, lag(n) OVER earlier AS previous_n
     FROM predictions GROUP BY run, batch WINDOW earlier AS (PARTITION BY run ORDER BY batch)
 )
 SELECT files.run, files.batch, previous_batch, count(former.answer) AS n_shared,
        count(*) FILTER (former.answer <> latter.answer) AS n_changed, n - n_shared AS n_added,
        previous_n - n_shared AS n_dropped, n_changed / nullif(n_shared, 0) AS changed_share
 FROM files LEFT JOIN answers latter USING (run, batch)
-LEFT JOIN answers former ON former.run = files.run AND former.batch = previous_batch AND former.example_id = latter.example_id
+LEFT JOIN answers former
+    ON former.run = files.run AND former.batch = previous_batch AND former.example_id = latter.example_id
 WHERE previous_batch IS NOT NULL GROUP BY files.run, files.batch, previous_batch, n, previous_n
 """
 
@@ -126,7 +132,8 @@ RUN_AGREEMENT = f"""
 WITH {sql.GRADED}, usable AS (SELECT run, example_id, answer FROM graded WHERE answer IN ('yes', 'no', 'maybe'))
 SELECT a.run AS run_a, b.run AS run_b, count(*) AS n_shared, count(*) FILTER (a.answer = b.answer) AS n_agree,
        n_agree / n_shared AS agreement,
-       avg((a.answer = 'yes')::INT) * avg((b.answer = 'yes')::INT) + avg((a.answer = 'no')::INT) * avg((b.answer = 'no')::INT)
+       avg((a.answer = 'yes')::INT) * avg((b.answer = 'yes')::INT)
+           + avg((a.answer = 'no')::INT) * avg((b.answer = 'no')::INT)
            + avg((a.answer = 'maybe')::INT) * avg((b.answer = 'maybe')::INT) AS chance_agreement
 FROM usable a JOIN usable b ON a.example_id = b.example_id AND a.run < b.run GROUP BY a.run, b.run
 """

@@ -5,7 +5,8 @@ from holdfast.queries import shared_sql as sql
 GENERATED = f"""{sql.GOLD},
 prompts AS (SELECT gold.*, {sql.QA_PROMPT} AS prompt FROM gold JOIN prompt_templates ON task = 'qa'),
 sums AS (
-    SELECT run, example_id, coalesce(sum(weight_a), 0) AS a, coalesce(sum(weight_b), 0) AS b, coalesce(sum(weight_c), 0) AS c
+    SELECT run, example_id,
+           coalesce(sum(weight_a), 0) AS a, coalesce(sum(weight_b), 0) AS b, coalesce(sum(weight_c), 0) AS c
     FROM (SELECT * FROM (SELECT example_id, unnest({sql.words("prompt")}) AS token FROM prompts),
                         (SELECT DISTINCT run FROM model_tokens))
     LEFT JOIN model_tokens USING (run, token) GROUP BY ALL
@@ -37,6 +38,8 @@ FROM answered LEFT JOIN kept USING (run, example_id)
 """
 
 EVALUATE_CHECKPOINTS = f"""
-WITH {GENERATED}, counts AS (SELECT run, count(*) FILTER ({sql.correct("prediction")}) AS n_correct FROM answered GROUP BY run)
+WITH {GENERATED}, counts AS (
+    SELECT run, count(*) FILTER ({sql.correct("prediction")}) AS n_correct FROM answered GROUP BY run
+)
 {sql.RETENTION_OF_COUNTS}
 """

@@ -56,15 +56,17 @@ def finetune_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )["report"]
 
 
-def generate_with_language_model(spark: SparkSession, data_dir: str, settings: GenerationSettings = FREE_TEXT) -> DataFrame:
+def generate_with_language_model(
+    spark: SparkSession, data_dir: str, settings: GenerationSettings = FREE_TEXT
+) -> DataFrame:
     """Sampled continuations of every test prompt, by a next-token model trained on the training split."""
     qa, _ = read_tasks(spark, data_dir)
     examples = inputs.questions(spark, data_dir)
     model = train_language_model(examples, qa, scratch_path(spark, "language-model"))
     checkpoints = CallerCheckpoints({qa.name: decoder_loader(model["untuned"], model["checkpoint"])}, batch_size=1024)
-    results = generate_runs(examples, checkpoints, scratch_path(spark, "free-text"), settings=settings, task=qa)["results"]
+    stored = generate_runs(examples, checkpoints, scratch_path(spark, "free-text"), settings=settings, task=qa)
     continuation = "substring(raw_generation, length(prompt) + 1) AS continuation"
-    return results.selectExpr("run", "example_id", continuation, "prediction", "raw_generation")
+    return stored["results"].selectExpr("run", "example_id", continuation, "prediction", "raw_generation")
 
 
 def _experiment(spark: SparkSession, data_dir: str) -> ForgettingExperiment:

@@ -21,12 +21,14 @@ def _report(runs: str, logs: str, position: str) -> str:
     LEFT JOIN {last_rows(logs, "eval_loss", position)} e USING (run)"""
 
 
+_ENTRY_FIELDS = ", ".join(f"try_cast(entry ->> '{name}' AS {kind}) AS {name}" for name, kind in LOG_FIELDS.items())
+
 _STATES = f"""states AS (
     SELECT run, doc FROM (SELECT *, if(json_valid(state_json), state_json, NULL)::JSON AS doc FROM trainer_states)
     WHERE json_type(doc, '$.log_history') = 'ARRAY'
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY state_id DESC) = 1
 ), tidy AS (
-    SELECT run, entry_no, {", ".join(f"try_cast(entry ->> '{name}' AS {kind}) AS {name}" for name, kind in LOG_FIELDS.items())}
+    SELECT run, entry_no, {_ENTRY_FIELDS}
     FROM (
         SELECT run, unnest(history) AS entry, generate_subscripts(history, 1) - 1 AS entry_no
         FROM (SELECT run, doc -> '$.log_history[*]' AS history FROM states)
@@ -46,7 +48,8 @@ WITH {_STATES}, settings AS (
 """
 
 LOG_AVAILABLE_COLUMNS = " UNION ALL ".join(
-    f"SELECT run, '{name}' AS field, count(DISTINCT log_id) AS n_values FROM trainer_logs WHERE {name} IS NOT NULL GROUP BY run"
+    f"SELECT run, '{name}' AS field, count(DISTINCT log_id) AS n_values "
+    f"FROM trainer_logs WHERE {name} IS NOT NULL GROUP BY run"
     for name in LOG_FIELDS
 )
 
@@ -63,7 +66,8 @@ WINDOW steps AS (PARTITION BY e.run ORDER BY e.step)
 
 BEST_EVAL_STEP = f"""
 SELECT run, count(*) AS n_evals, first(step ORDER BY eval_loss, step) AS best_step, min(eval_loss) AS best_eval_loss,
-       max(step) AS last_step, arg_max(eval_loss, step) AS last_eval_loss, last_eval_loss - best_eval_loss AS excess_loss
+       max(step) AS last_step, arg_max(eval_loss, step) AS last_eval_loss,
+       last_eval_loss - best_eval_loss AS excess_loss
 FROM {_settled("eval_loss")} GROUP BY run
 """
 

@@ -51,13 +51,13 @@ def retention_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_result_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result file scored by row position, with its retention within the dated folder."""
-    results, gold = positions.number_both(inputs.predictions(spark, data_dir), inputs.gold(spark, data_dir), "prediction")
+    results, gold = _numbered(spark, data_dir, "prediction")
     return score_result_files(results, gold, inputs.families(spark, data_dir), scratch_path(spark, "scores"))["scores"]
 
 
 def result_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults in each result file that would mislead scoring by position."""
-    results, gold = positions.number_both(inputs.predictions(spark, data_dir), inputs.gold(spark, data_dir), "example_id")
+    results, gold = _numbered(spark, data_dir, "example_id")
     return positions.audit_files(results, gold)
 
 
@@ -104,5 +104,9 @@ def approx_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.estimated_coverage(inputs.predictions(spark, data_dir), inputs.gold(spark, data_dir))
 
 
+def _numbered(spark: SparkSession, data_dir: str, column: str) -> list[DataFrame]:
+    return positions.number_both(inputs.predictions(spark, data_dir), inputs.gold(spark, data_dir), column)
+
+
 def _known_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.known_runs(inputs.predictions(spark, data_dir), read_table(spark, data_dir, "train_runs"))

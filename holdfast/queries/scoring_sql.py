@@ -84,7 +84,8 @@ QUALIFY row_number() OVER (PARTITION BY run, example_id ORDER BY prediction_id D
 RUN_LINEAGE = f"""
 WITH {_ALL_RUNS}
 SELECT run, split_part(run, '-', 1) AS family, parent_run,
-       CASE WHEN listed.family IS NULL THEN 'unknown_family' WHEN parent_run IS NULL THEN 'root' ELSE 'derived' END AS status,
+       CASE WHEN listed.family IS NULL THEN 'unknown_family'
+            WHEN parent_run IS NULL THEN 'root' ELSE 'derived' END AS status,
        coalesce(parent_run IN (SELECT run FROM predictions), false) AS parent_scored
 FROM runs LEFT JOIN run_families listed ON listed.family = split_part(run, '-', 1)
 """
@@ -99,7 +100,8 @@ QUALIFY len(chain) = max(len(chain)) OVER (PARTITION BY run)
 
 EXPERIMENT_LEADERBOARD = f"""
 WITH label_counts AS (
-    SELECT count(*) AS n FROM qa_examples WHERE split = 'test' AND final_decision IS NOT NULL GROUP BY lower(final_decision)
+    SELECT count(*) AS n FROM qa_examples
+    WHERE split = 'test' AND final_decision IS NOT NULL GROUP BY lower(final_decision)
 )
 SELECT run, rank() OVER (ORDER BY accuracy DESC) AS place, accuracy,
        (SELECT coalesce(max(n), 0) FROM label_counts) / n_gold AS majority_accuracy, global_steps,

@@ -47,14 +47,14 @@ def stream_hourly_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers and unusable answers per run and hour among all arrived predictions."""
     progress = HourlyProgress(spark, scratch_path(spark, "hourly-progress"))
     finish(progress.follow(_arrivals(spark, data_dir, "predictions")))
-    return progress.read()
+    return progress.hours.read()
 
 
 def stream_log_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's latest training and evaluation snapshot among all arrived log rows."""
-    snapshots = LogSnapshots(spark, scratch_path(spark, "log-snapshots"))
-    finish(snapshots.follow(_arrivals(spark, data_dir, "trainer_logs")))
-    return snapshots.read()
+    live = LogSnapshots(spark, scratch_path(spark, "log-snapshots"))
+    finish(live.follow(_arrivals(spark, data_dir, "trainer_logs")))
+    return live.snapshots.read()
 
 
 def _arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

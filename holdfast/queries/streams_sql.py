@@ -9,7 +9,8 @@ FROM ({steps_sql.BUILD_EXAMPLES}) WHERE split IN ('train', 'val') AND task IN ('
 """
 
 STREAM_GENERATE_PREDICTIONS = f"""
-WITH {inference_sql.GENERATED} SELECT example_id, run, prediction, raw_generation FROM answered WHERE run = 'stress-replay'
+WITH {inference_sql.GENERATED}
+SELECT example_id, run, prediction, raw_generation FROM answered WHERE run = 'stress-replay'
 """
 
 STREAM_EXTRACT_ANSWERS = f"""
@@ -38,4 +39,6 @@ SELECT run, to_timestamp(floor(epoch(written_at) / 3600) * 3600) AS hour_start,
 FROM (SELECT DISTINCT * FROM predictions WHERE written_at IS NOT NULL) GROUP BY run, hour_start
 """
 
-STREAM_LOG_SNAPSHOTS = f"SELECT * FROM ({steps_sql.FINAL_TRAIN_SNAPSHOT}) JOIN ({steps_sql.FINAL_EVAL_SNAPSHOT}) USING (run)"
+STREAM_LOG_SNAPSHOTS = f"""
+SELECT * FROM ({steps_sql.FINAL_TRAIN_SNAPSHOT}) JOIN ({steps_sql.FINAL_EVAL_SNAPSHOT}) USING (run)
+"""

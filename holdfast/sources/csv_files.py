@@ -2,6 +2,9 @@
 
 Cells are read as text unless a schema is declared. Nothing is inferred, so a label ``1`` never turns
 into ``1.0`` nor the word ``NA`` into null. A *table* is one file, or a folder of ordered pieces.
+
+In a file from another tool whose records end in CRLF, Spark reads a CRLF inside a cell as LF.
+:mod:`holdfast.operators.uploads` keeps even that.
 """
 
 import re
@@ -19,7 +22,13 @@ from holdfast.operators.ordering import rows_before
 from holdfast.session import literal_table
 from holdfast.sources.storage import Folder, materialize
 
-_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+_READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    # By default NUL has this role, and is then dropped from some quoted cells.
+    "charToEscapeQuoteEscaping": '"',
+}
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -138,7 +147,7 @@ def _unescape(text: Column) -> Column:
 def _read_layouts(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], pattern: str) -> DataFrame:
     """Each file's path, the width of its first non-empty line, and the index there of each column, or -1."""
     lines = spark.read.text(list(paths), recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    first_line = F.min_by("value", "scan_id")
-    headers = with_origin(lines.where("value <> ''")).groupBy("file_path").agg(csv_text.cells(first_line).alias("header"))
+    header = csv_text.cells(F.min_by("value", "scan_id")).alias("header")
+    headers = with_origin(lines.where("value <> ''")).groupBy("file_path").agg(header)
     slots = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name) - 1)
     return headers.where(F.col("file_path").rlike(pattern)).select("file_path", F.size("header"), slots)

@@ -43,7 +43,8 @@ def split_paths(spark: SparkSession, root: str, name: str) -> dict[str, str]:
 def read_dataset(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
     """All splits of a dataset under a declared schema, with ``split`` taken from the file names."""
     paths = split_paths(spark, root, name) or {"": []}
-    return stack(csv_files.read_csv(spark, path, schema).withColumn("split", F.lit(split)) for split, path in paths.items())
+    tables = {split: csv_files.read_csv(spark, path, schema) for split, path in paths.items()}
+    return stack(table.withColumn("split", F.lit(split)) for split, table in tables.items())
 
 
 def read_dataset_in_order(

@@ -24,7 +24,7 @@ _FOLD_AT_COUNT = 256
 class AppendTable:
     """A table that only gains rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._schema = spark, schema
         self._output = Output(spark, path)
 
@@ -33,7 +33,7 @@ class AppendTable:
         if notes and self._output.finished(**notes):
             return
         with self._output.publish(**notes) as folder:
-            rows.write.parquet(folder)
+            rows.select(StructType.fromDDL(self._schema).names).write.parquet(folder)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*[path for path, _ in self._output.versions()])
@@ -70,14 +70,14 @@ class KeyedTable:
     rewriting a large table; the rewriting is done when enough of them are pending.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], version: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], version: str):
         self._spark, self._schema, self._keys, self._version = spark, schema, keys, version
         self._output = Output(spark, path)
 
     def merge(self, rows: DataFrame) -> None:
         """Insert the new keys of ``rows``, and replace stored rows that are older."""
         live = self._live()
-        rows = rows.select(self._scan([]).columns)
+        rows = rows.select(StructType.fromDDL(self._schema).names)
         *pending, folded = [Folder(self._spark, path).size() for path in live] or [0]
         if sum(pending) >= _FOLD_AT_SHARE * folded or len(pending) >= _FOLD_AT_COUNT:
             self._publish(rows.union(self._scan(live)) if live else rows, whole=True)

@@ -1,6 +1,6 @@
 """Answers produced and extracted as their inputs arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.errors import require_columns
@@ -9,20 +9,24 @@ from holdfast.operators.scoring import extract_predictions, held_out
 from holdfast.session import concurrently
 from holdfast.sources.incremental import AppendTable, KeyedTable
 from holdfast.sources.tables import SCHEMAS
-from holdfast.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start
+from holdfast.streaming.runtime import LiveJob
 from holdfast.tasks import QA, Task
 
+_RESULT_SCHEMA = "example_id bigint, run string, prediction string, raw_generation string"
+_ANSWER_SCHEMA = (
+    "run string, example_id bigint, generation_id bigint, generated_at timestamp, prediction string, normalized string"
+)
 
-class LivePredictions:
+
+class LivePredictions(LiveJob):
     """Answers arriving test examples with one checkpoint, and appends them to :attr:`results`.
 
     A micro-batch that was stored before a stop is recognized, and its examples are not generated again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        schema = "example_id bigint, run string, prediction string, raw_generation string"
-        self.results = AppendTable(spark, f"{path}/results", schema)
+    @property
+    def results(self) -> AppendTable:
+        return AppendTable(self._spark, f"{self._path}/results", _RESULT_SCHEMA)
 
     def follow(
         self,
@@ -31,34 +35,31 @@ class LivePredictions:
         run: str,
         settings: GenerationSettings = GREEDY,
         task: Task = QA,
-        trigger: Trigger = UNTIL_CAUGHT_UP,
     ) -> list[StreamingQuery]:
         inputs = ["example_id", *task.inputs]
         test = held_out(require_columns(examples, inputs, "test examples")).select(inputs)
 
         def answer(batch: DataFrame, batch_id: int) -> None:
-            generated = generate(batch, checkpoints, [run], settings, task)
-            self.results.append(generated.select("example_id", "run", "prediction", "raw_generation"), batch_id=batch_id)
+            self.results.append(generate(batch, checkpoints, [run], settings, task), batch_id=batch_id)
 
-        return [start(self._spark, test.writeStream.foreachBatch(answer), f"{self._path}/progress", trigger)]
+        return [self._start(test.writeStream.foreachBatch(answer))]
 
 
-class LiveAnswers:
+class LiveAnswers(LiveJob):
     """Keeps each run's newest answer per example in :attr:`answers`; rows without an id go to :attr:`quarantine`.
 
     The newest try wins however late or often a row arrives, so the stream needs no state of its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        schema = (
-            "run string, example_id bigint, generation_id bigint, generated_at timestamp, "
-            "prediction string, normalized string"
-        )
-        self.answers = KeyedTable(spark, f"{path}/answers", schema, ["run", "example_id"], "generation_id")
-        self.quarantine = KeyedTable(spark, f"{path}/quarantine", SCHEMAS["generations"], ["generation_id"], "generation_id")
+    @property
+    def answers(self) -> KeyedTable:
+        return self._keyed_table("answers", _ANSWER_SCHEMA, ["run", "example_id"], "generation_id")
+
+    @property
+    def quarantine(self) -> KeyedTable:
+        return self._keyed_table("quarantine", SCHEMAS["generations"], ["generation_id"], "generation_id")
 
-    def follow(self, generations: DataFrame, task: Task = QA, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+    def follow(self, generations: DataFrame, task: Task = QA) -> list[StreamingQuery]:
         def upsert(batch: DataFrame, _: int) -> None:
             answers = extract_predictions(batch.where("example_id IS NOT NULL"), task)
             concurrently(
@@ -67,4 +68,4 @@ class LiveAnswers:
                 lambda: self.quarantine.merge(batch.where("example_id IS NULL")),
             )
 
-        return [start(self._spark, generations.writeStream.foreachBatch(upsert), f"{self._path}/progress", trigger)]
+        return [self._start(generations.writeStream.foreachBatch(upsert))]

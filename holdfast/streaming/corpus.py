@@ -2,35 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.operators import routing
 from holdfast.operators.routing import FOLDER_SPLIT
 from holdfast.sources.storage import read_partitioned
 from holdfast.sources.tables import SCHEMAS
-from holdfast.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start
+from holdfast.streaming.runtime import LiveJob
 from holdfast.tasks import TASKS, Task
 
 
-class LiveCorpus:
+class LiveCorpus(LiveJob):
     """Appends each trainer row's text to the corpus, and each row with an unknown tag to the quarantine.
 
     Both are file sinks, whose commit log shows every row exactly once across restarts.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-
-    def follow(
-        self, mixed: DataFrame, tasks: Sequence[Task] = TASKS, trigger: Trigger = UNTIL_CAUGHT_UP
-    ) -> list[StreamingQuery]:
-        rows = routing.with_task(routing.trainer_splits(mixed))
-        known = routing.is_registered(tasks)
+    def follow(self, mixed: DataFrame, tasks: Sequence[Task] = TASKS) -> list[StreamingQuery]:
+        rows, known = routing.with_task(routing.trainer_splits(mixed)), routing.is_registered(tasks)
         texts = routing.render_mixed(rows.where(known), tasks, ["row_id", *FOLDER_SPLIT, "task"])
         writers = {"corpus": texts.writeStream.partitionBy(*FOLDER_SPLIT), "quarantine": rows.where(~known).writeStream}
         return [
-            start(self._spark, writer.format("parquet").option("path", f"{self._path}/{name}"), f"{self._path}/progress/{name}", trigger)
+            self._start(writer.format("parquet").option("path", f"{self._path}/{name}"), name)
             for name, writer in writers.items()
         ]
 

@@ -1,79 +1,57 @@
 """Running aggregates over arriving predictions and trainer logs."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.answers import fold_answer
 from holdfast.operators.bitmaps import count_bits, pack
 from holdfast.operators.logs import final_snapshots
-from holdfast.sources.incremental import KeyedTable
-from holdfast.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start
+from holdfast.streaming.runtime import LiveJob, Mirror
 from holdfast.tasks import QA, Task
 
+_HOUR = ("hour_start", "run")
+_HOUR_COUNTS = "run string, hour_start timestamp, n_rows bigint, n_unusable bigint"
+_MICROS_PER_HOUR = 3_600_000_000
+_SNAPSHOT_SCHEMA = (
+    "run string, train_step bigint, loss double, mean_token_accuracy double, entropy double, "
+    "eval_step bigint, eval_loss double, eval_mean_token_accuracy double, eval_entropy double"
+)
 
-class LiveAggregate:
-    """A stored copy of a streaming aggregate, to which each micro-batch adds just the rows it changed."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._spark, self._path = spark, path
-        self._table = KeyedTable(spark, f"{path}/table", f"{schema}, batch_id bigint", keys, "batch_id")
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The aggregate so far; see :meth:`holdfast.sources.incremental.KeyedTable.read`."""
-        return self._table.read(only).drop("batch_id")
-
-    def changed_in(self, batch_id: int) -> DataFrame:
-        """The rows that the latest micro-batch stored."""
-        return self._table.since(batch_id).drop("batch_id")
 
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        self._table.merge(changed.selectExpr("*", f"{batch_id}L AS batch_id"))
-
-    def _start(self, aggregate: DataFrame, trigger: Trigger) -> list[StreamingQuery]:
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(self.store)
-        return [start(self._spark, writer, f"{self._path}/progress", trigger)]
-
-
-class HourlyProgress(LiveAggregate):
-    """The answers that each run wrote in each UTC hour, and how many of them name no class.
+class HourlyProgress(LiveJob):
+    """Keeps in :attr:`hours` the answers that each run wrote in each UTC hour, and how many name no class.
 
     A row may come again at any later time, so every id must be remembered. The state holds the ids as
     bits of words, which takes a small fraction of the space and time of an entry per id.
     """
 
-    _HOUR = ("hour_start", "run")
-
-    def __init__(self, spark: SparkSession, path: str):
-        counts = "run string, hour_start timestamp, n_rows bigint, n_unusable bigint"
-        super().__init__(spark, path, f"{counts}, unusable_share double", self._HOUR)
-        self._words = LiveAggregate(spark, f"{path}/ids", f"{counts}, word bigint", [*self._HOUR, "word"])
+    @property
+    def hours(self) -> Mirror:
+        return self._mirror("hours", f"{_HOUR_COUNTS}, unusable_share double", _HOUR)
 
-    def follow(self, predictions: DataFrame, task: Task = QA, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-        hour = F.expr("timestamp_micros(unix_micros(written_at) - pmod(unix_micros(written_at), 3600000000))")
+    def follow(self, predictions: DataFrame, task: Task = QA) -> list[StreamingQuery]:
+        hour = F.expr(f"timestamp_micros(unix_micros(written_at) - pmod(unix_micros(written_at), {_MICROS_PER_HOUR}))")
         usable = fold_answer("prediction", task).isin(task.answers)
         rows = predictions.where("written_at IS NOT NULL").withColumns({"hour_start": hour, "usable": usable})
-        return self._start(pack(rows, self._HOUR, "prediction_id", n_rows="true", n_unusable="NOT usable"), trigger)
+        words = pack(rows, _HOUR, "prediction_id", n_rows="true", n_unusable="NOT usable")
+        return [self._start(words.writeStream.outputMode("update").foreachBatch(self._recount))]
 
-    def store(self, changed: DataFrame, batch_id: int) -> None:
+    def _recount(self, changed: DataFrame, batch_id: int) -> None:
         """Store the changed words, then count the hours that they belong to afresh."""
-        self._words.store(changed, batch_id)
-        hours = self._words.changed_in(batch_id).select(*self._HOUR).distinct()
-        counts = count_bits(self._words.read(only=hours), self._HOUR, ["n_rows", "n_unusable"])
-        super().store(counts.selectExpr("*", "n_unusable / n_rows AS unusable_share"), batch_id)
+        words = self._mirror("ids", f"{_HOUR_COUNTS}, word bigint", [*_HOUR, "word"])
+        words.update(changed, batch_id)
+        touched = words.changed_since(batch_id).select(*_HOUR).distinct()
+        counts = count_bits(words.read(only=touched), _HOUR, ["n_rows", "n_unusable"])
+        self.hours.update(counts.selectExpr("*", "n_unusable / n_rows AS unusable_share"), batch_id)
 
 
-class LogSnapshots(LiveAggregate):
-    """Each run's last training and evaluation row so far. The state is one row per run."""
+class LogSnapshots(LiveJob):
+    """Keeps in :attr:`snapshots` each run's last training and evaluation row. The state is one row per run."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = (
-            "run string, train_step bigint, loss double, mean_token_accuracy double, entropy double, "
-            "eval_step bigint, eval_loss double, eval_mean_token_accuracy double, eval_entropy double"
-        )
-        super().__init__(spark, path, schema, ["run"])
+    @property
+    def snapshots(self) -> Mirror:
+        return self._mirror("snapshots", _SNAPSHOT_SCHEMA, ["run"])
 
-    def follow(self, logs: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-        return self._start(final_snapshots(logs), trigger)
+    def follow(self, logs: DataFrame) -> list[StreamingQuery]:
+        return [self._start(final_snapshots(logs).writeStream.outputMode("update").foreachBatch(self.snapshots.update))]

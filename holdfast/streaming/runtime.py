@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from holdfast.sources.incremental import KeyedTable
 from holdfast.sources.storage import Folder
 
 Trigger = Mapping[str, Any]
@@ -38,16 +39,45 @@ def read_arrivals(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, progress: str, trigger: Trigger) -> StreamingQuery:
-    """Start a stream that keeps its progress in a folder, and resumes from there after a stop."""
-    defaults = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    for key, value in defaults.items():
-        spark.conf.set(key, value)
-    try:
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
+class LiveJob:
+    """A job that keeps its tables and its progress in one folder, and resumes from there after a stop."""
+
+    def __init__(self, spark: SparkSession, path: str, trigger: Trigger = UNTIL_CAUGHT_UP):
+        self._spark, self._path, self._trigger = spark, path, trigger
+
+    def _start(self, writer: DataStreamWriter, name: str = "main") -> StreamingQuery:
+        conf = self._spark.conf
+        defaults = {key: value for key, value in _STATE_ON_DISK.items() if conf.get(key, None) is None}
+        for key, value in defaults.items():
+            conf.set(key, value)
+        try:
+            return writer.trigger(**self._trigger).start(checkpointLocation=f"{self._path}/progress/{name}")
+        finally:
+            for key in defaults:
+                conf.unset(key)
+
+    def _keyed_table(self, name: str, schema: str, keys: Sequence[str], version: str) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self._path}/{name}", schema, keys, version)
+
+    def _mirror(self, name: str, schema: str, keys: Sequence[str]) -> "Mirror":
+        return Mirror(self._keyed_table(name, f"{schema}, batch_id bigint", keys, "batch_id"))
+
+
+class Mirror:
+    """The stored copy of a streaming aggregate, to which each micro-batch adds just the rows it changed."""
+
+    def __init__(self, table: KeyedTable):
+        self._table = table
+
+    def update(self, changed: DataFrame, batch_id: int) -> None:
+        self._table.merge(changed.selectExpr("*", f"{batch_id}L AS batch_id"))
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The aggregate so far; see :meth:`holdfast.sources.incremental.KeyedTable.read`."""
+        return self._table.read(only).drop("batch_id")
+
+    def changed_since(self, batch_id: int) -> DataFrame:
+        return self._table.since(batch_id).drop("batch_id")
 
 
 def finish(streams: Sequence[StreamingQuery]) -> None:

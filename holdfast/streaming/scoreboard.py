@@ -11,7 +11,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -21,9 +21,8 @@ from holdfast.functions.answers import fold_answer, is_correct
 from holdfast.functions.numbers import row_count
 from holdfast.operators.ordering import number_rows
 from holdfast.operators.scoring import with_retention
-from holdfast.sources.incremental import KeyedTable
 from holdfast.sources.outputs import Output, fingerprint
-from holdfast.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start
+from holdfast.streaming.runtime import LiveJob
 from holdfast.tasks import QA, Task
 
 _BLOCK_SIZE = 4096
@@ -34,21 +33,15 @@ _BLOCK_SCHEMA = "run string, block bigint, n_answered bigint, n_correct bigint"
 _BOARD_SCHEMA = "run string, n_answered bigint, n_correct bigint, accuracy double, parent_run string, retention double"
 
 
-class Scoreboard:
+class Scoreboard(LiveJob):
     """Each run's progress, accuracy and retention, published anew after every micro-batch."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        self._blocks = KeyedTable(spark, f"{path}/blocks", f"{_BLOCK_SCHEMA}, batch_id bigint", ["run", "block"], "batch_id")
-        self._board = Output(spark, f"{path}/board")
+    @property
+    def _board(self) -> Output:
+        return Output(self._spark, f"{self._path}/board")
 
     def follow(
-        self,
-        predictions: DataFrame,
-        gold: DataFrame,
-        families: DataFrame,
-        task: Task = QA,
-        trigger: Trigger = UNTIL_CAUGHT_UP,
+        self, predictions: DataFrame, gold: DataFrame, families: DataFrame, task: Task = QA
     ) -> list[StreamingQuery]:
         gold = self._pin(gold)
         # An answer outside gold only shows that its run exists. Those have no block, and are spread
@@ -66,13 +59,14 @@ class Scoreboard:
         )
 
         def publish(changed: DataFrame, batch_id: int) -> None:
-            self._blocks.merge(changed.selectExpr("*", f"{batch_id}L AS batch_id"))
-            sums = self._blocks.read().groupBy("run").sum("n_answered", "n_correct").toDF("run", "n_answered", "n_correct")
+            blocks = self._mirror("blocks", _BLOCK_SCHEMA, ["run", "block"])
+            blocks.update(changed, batch_id)
+            sums = blocks.read().groupBy("run").agg(*[F.sum(name).alias(name) for name in ("n_answered", "n_correct")])
+            scores = sums.withColumn("accuracy", F.try_divide("n_correct", row_count(gold)))
             with self._board.publish(batch_id=batch_id) as folder:
-                scores = sums.withColumn("accuracy", F.try_divide("n_correct", row_count(gold)))
                 with_retention(scores, families).write.parquet(folder)
 
-        return [start(self._spark, totals.writeStream.outputMode("update").foreachBatch(publish), f"{self._path}/progress", trigger)]
+        return [self._start(totals.writeStream.outputMode("update").foreachBatch(publish))]
 
     def read(self) -> DataFrame:
         newest = [path for path, _ in islice(self._board.versions(), 1)]

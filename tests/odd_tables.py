@@ -45,6 +45,7 @@ RUNS = [
     *["base", "qa", "stress", "stress-replay", "stress-", "mood", "mood-x-y", "Stress-old", "swap", "swap-v2"],
     *["flip", "self", "self-child", "lost", "", "-", "_hidden", "qa-a/b c%20+*?[x]{y}:=\u00e9", 'qa-"q",\nline', "007"],
 ]
+FOLDERS = ["qa", "stress", "stress-replay", "mood", "base", "lost", "", "007", "qa-a/b:%", "stress-bad"]
 BATCHES = ["0101", "0202", "1231", "", "_draft", "a b/c*"]
 FAMILIES = {
     "base": None,
@@ -57,6 +58,7 @@ FAMILIES = {
     "lost": "gone-v0",
     "": "qa",
 }
+ODD_METRICS = [None, NAN, INF, -INF, 0.0, 1.5, -1.0]
 EXTREME_IDS = [-(2**63), -(2**40), -65, -1, 0, 63, 64, 2**14 - 1, 2**14, 2**39, 2**53 + 1, 2**63 - 1]
 
 QA_HEADER = "question,context,final_decision"
@@ -168,9 +170,10 @@ def _with_copies(draw: random.Random, rows: list[dict]) -> list[dict]:
 def _mixed(draw: random.Random) -> list[dict]:
     rows = []
     for key in _ids(draw, 110):
-        folder = draw.choice(["qa", "stress", "stress-replay", "mood", "base", "lost", "", "007", "qa-a/b:%", "stress-bad"])
+        folder = draw.choice(FOLDERS)
         tags = ["qa", "stress", " QA\n", "Stress\u00a0"] + ([None, "", "q a", "trivia"] if "bad" in folder else [])
-        rows.append({"row_id": key, "folder": folder, "dataset": draw.choice(tags), **_qa_row(draw), **_stress_row(draw)})
+        tagged = {"row_id": key, "folder": folder, "dataset": draw.choice(tags)}
+        rows.append(tagged | _qa_row(draw) | _stress_row(draw))
     return [*rows, {"row_id": 5, "folder": "qa-untrained", "split": "test", "dataset": "trivia"}]
 
 
@@ -185,10 +188,9 @@ def _predictions(draw: random.Random, gold_ids: list[int], example_ids: list[int
         for batch in [BATCHES[0], *draw.sample(BATCHES[1:], draw.choice([0, 0, 2]))]:
             strays = draw.choices([*example_ids, 12345, None], k=len(gold_ids))
             listed = draw.choice([gold_ids, gold_ids, gold_ids[::-1], gold_ids[:9], gold_ids + strays, strays, [None]])
-            rows += [
-                {"batch": batch, "run": run, "example_id": key, "prediction": draw.choice(PREDICTIONS), "written_at": _time(draw)}
-                for key in listed
-            ]
+            for key in listed:
+                answer = {"prediction": draw.choice(PREDICTIONS), "written_at": _time(draw)}
+                rows.append({"batch": batch, "run": run, "example_id": key, **answer})
     return [{"prediction_id": key, **row} for key, row in zip(_ids(draw, len(rows)), rows)]
 
 
@@ -213,7 +215,7 @@ def _history(draw: random.Random, length: int) -> list[dict]:
     entries = []
     for _ in range(length):
         metrics = draw.choice([TRAIN_METRICS, TRAIN_METRICS[:2], EVAL_METRICS, TRAIN_METRICS + EVAL_METRICS])
-        values = {name: draw.choice([draw.uniform(0.1, 4)] * 14 + [None, NAN, INF, -INF, 0.0, 1.5, -1.0]) for name in metrics}
+        values = {name: draw.choice([draw.uniform(0.1, 4)] * 14 + ODD_METRICS) for name in metrics}
         step = draw.choice([20 * draw.randrange(1, 12)] * 8 + [None, 0, -20, 7, 2**14, 2**40])
         entries.append({"step": step, "epoch": draw.choice([0.5, 1.0, 1.5, 3.0, 0.0, None, NAN, INF]), **values})
     return entries
@@ -232,7 +234,8 @@ def _logs(draw: random.Random) -> list[dict]:
 def _states(draw: random.Random) -> list[dict]:
     rows = []
     for key in _ids(draw, 40):
-        history = _history(draw, draw.choice([0, 3, 12])) + draw.choice([[], [{"step": 999, "train_loss": 1.0}], [None]])
+        history = _history(draw, draw.choice([0, 3, 12]))
+        history += draw.choice([[], [{"step": 999, "train_loss": 1.0}], [None]])
         state = {"global_step": 444, "num_train_epochs": draw.choice([3, 3.0, None]), "log_history": history}
         text = json.dumps(state | {"nested": {"log_history": 1}, "save_steps": 200}, indent=draw.choice([None, 2]))
         broken = [None, "", text[:-1], text[: len(text) // 2], text + " x", f"[{text}]", '{"log_history": {}}', "{}"]
@@ -243,7 +246,8 @@ def _states(draw: random.Random) -> list[dict]:
 def _tokens(draw: random.Random) -> list[dict]:
     words = sorted({word for text in TEXTS if text for word in text.split()} | {"Q:", "Answer:", "Yes", "No"})
     return [
-        {"run": run, "token": word, "token_id": 2 + 3 * index, **{f"weight_{c}": draw.randint(-2, 2) * 20 for c in "abc"}}
+        {"run": run, "token": word, "token_id": 2 + 3 * index}
+        | {f"weight_{letter}": draw.randint(-2, 2) * 20 for letter in "abc"}
         for run in ("base", "qa", "stress", "stress-replay", "qa-a/b c*")
         for index, word in enumerate(draw.sample(words, len(words) - 5))
     ]

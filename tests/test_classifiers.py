@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models import baselines
 from holdfast.plans.classifiers import ForgettingExperiment, train_baseline
-from holdfast.queries import corpus, learning
+from holdfast.queries import inputs, learning
 from holdfast.session import literal_table
 from holdfast.sources.tables import read_table
 from holdfast.tasks import QA, STRESS
@@ -15,10 +15,10 @@ from tests.support import data_dir, rows
 
 def held_out_labels(spark, folder, task):
     """The usable test labels, and the accuracy of always answering the commonest training label."""
-    splits = dict(rows(corpus.render_prompts(spark, folder).where(F.col("dataset") == task.name), "example_id", "split"))
-    labels = rows(corpus.normalize_labels(spark, folder).where(f"known AND dataset = '{task.name}'"), "example_id", "target")
-    ((commonest, _),) = Counter(label for key, label in labels if splits[key] == "train").most_common(1)
-    test = {key: label for key, label in labels if splits[key] == "test"}
+    examples = rows(inputs.source(spark, folder, task).select("example_id", "split", task.target()))
+    usable = [row for row in examples if row[2] in task.classes]
+    ((commonest, _),) = Counter(label for _, split, label in usable if split == "train").most_common(1)
+    test = {key: label for key, split, label in usable if split == "test"}
     return test, accuracy(defaultdict(lambda: commonest), test)
 
 

@@ -25,7 +25,8 @@ def test_a_corpus_is_built_from_csv_folders(spark, tmp_path, output):
         "stress-draft/train.csv": STRESS_ONLY,
         "stress-draft/val.csv": STRESS_ONLY + "Trivia,,,\n,,,\n",
     }
-    stored = plans.build_corpus_from_files(spark, write_files(tmp_path, files), ["stress-replay", "stress-draft"], output)
+    root = write_files(tmp_path, files)
+    stored = plans.build_corpus_from_files(spark, root, ["stress-replay", "stress-draft"], output)
     assert rows(stored["corpus"]) == [
         ("stress-replay", "train", 0, STRESS.template.format(subreddit="b", text="two\nlines") + " No Stress"),
         ("stress-replay", "train", 1, QA.template.format(question="q", context="NA") + " Maybe"),
@@ -48,7 +49,8 @@ def test_a_new_task_needs_only_its_description(spark, output):
     schema = "row_id bigint, folder string, split string, dataset string, note string, feeling string"
     mixed = literal_table(spark, [(9, "mood", "train", "Mood", "sunny", "+")], schema)
     assert rows(plans.build_corpus(mixed, output, [*TASKS, mood])["corpus"], "text") == [("Note: sunny\nAnswer:\n Up",)]
-    assert rows(routing.route(mixed, [*TASKS, mood]), "first_input", "second_input", "raw_label") == [("sunny", None, "+")]
+    routed = routing.route(mixed, [*TASKS, mood])
+    assert rows(routed, "first_input", "second_input", "raw_label") == [("sunny", None, "+")]
     with pytest.raises(UnknownTaskError, match="mood"):
         plans.build_corpus(mixed, output, strict=True)
 

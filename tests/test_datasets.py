@@ -30,7 +30,8 @@ def test_split_files_hold_every_row_once_in_exact_shares(spark, request, tables)
     result = datasets.split_datasets(spark, folder).collect()
     for task in (QA, STRESS):
         source, own = source_rows(spark, folder, task.name), [row for row in result if row.dataset == task.name]
-        assert_same_rows([row[1:3] for row in own], [(row["example_id"], row[task.label_column] or None) for row in source])
+        labels = [(row["example_id"], row[task.label_column] or None) for row in source]
+        assert_same_rows([row[1:3] for row in own], labels)
         train, cut = 65 * len(source) // 100, 90 * len(source) // 100
         assert Counter(row.new_split for row in own) == Counter(train=train, test=cut - train, val=len(source) - cut)
     questions = [(row.example_id, row.new_split) for row in result if row.dataset == "qa"]
@@ -91,9 +92,10 @@ def test_the_sweep_writes_nested_variants_and_reports_their_sizes(spark, sample_
         variant = Path(Output(spark, output).current()) / f"stress-replay{percent}"
         train = read_pieces(variant / "train.csv")
         assert sizes[variant.name] == (n_base, len(train)) == (n_base, n_base + percent * n_earlier // 100)
-        assert [int(row["example_id"]) for row in train[n_base:]] == [key for key, least in samples if least and least <= percent]
+        drawn = [(key,) for key, least in samples if least and least <= percent]
+        assert drawn == [(int(row["example_id"]),) for row in train[n_base:]]
+        assert drawn == rows(mixing.replay_sample(earlier, percent), "example_id")
         assert {row["dataset"] for name in ("val.csv", "test.csv") for row in read_pieces(variant / name)} == {"stress"}
-    assert [(key,) for key, least in samples if least and least <= 15] == rows(mixing.replay_sample(earlier), "example_id")
 
 
 def test_mixing_keeps_integer_labels_intact(spark, odd_dir):

@@ -1,4 +1,6 @@
+import sys
 from math import exp, sqrt
+from unittest.mock import Mock, call
 
 import numpy as np
 import pytest
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import InputError, MissingColumnsError
 from holdfast.models.decoding import NextTokenModel, draw, token_probabilities
+from holdfast.models.pretrained import load_causal_model
 from holdfast.operators.generation import GenerationSettings, generate
 from holdfast.plans import inference as plans
 from holdfast.queries import inference, inference_sql, inputs
@@ -57,8 +60,9 @@ def test_resuming_generates_each_missing_pair_once(spark, examples, output, reco
         plans.resume_generation(examples, generations, recorder.checkpoints(base=" A", qa=None), output)
     expected = [("base", 0, "kept", ""), *[("base", key, "generated", "A") for key in (1, 2, 3)]]
     expected += [("qa", key, "generated", "B") for key in range(4)]
+    repaired = recorder.checkpoints(base=" A", qa=" B")
     for _ in range(2):
-        results = plans.resume_generation(examples, generations, recorder.checkpoints(base=" A", qa=" B"), output)["results"]
+        results = plans.resume_generation(examples, generations, repaired, output)["results"]
         assert rows(results.drop("raw_generation")) == expected
         assert (recorder.prompts_seen("base"), recorder.prompts_seen("qa")) == (3, 4)
 
@@ -133,3 +137,20 @@ class Countdown(NextTokenModel):
 
 def test_decoding_stops_at_the_end_of_text_or_the_token_limit():
     assert Countdown()(["1", "3", "8"], GenerationSettings(max_new_tokens=4), [0, 0, 0]) == ["", "21", "7654"]
+
+
+def test_the_pretrained_loader_batches_greedy_prompts_and_seeds_sampled_ones(monkeypatch):
+    # A made-up stand-in for the transformers package, which echoes how it was called.
+    library = Mock()
+    generator = library.pipeline.return_value
+    generator.tokenizer.pad_token = None
+    generator.side_effect = lambda prompts, **options: [[{"generated_text": options}] for _ in prompts]
+    monkeypatch.setitem(sys.modules, "transformers", library)
+
+    model = load_causal_model("somewhere")
+    assert generator.tokenizer.pad_token is generator.tokenizer.eos_token
+    greedy, _ = model(["one", "two"], GenerationSettings(max_new_tokens=3), [1, 2])
+    assert greedy == {"batch_size": 2, "return_full_text": False, "max_new_tokens": 3, "do_sample": False}
+    sampled, _ = model(["one", "two"], GenerationSettings(do_sample=True, temperature=0.7, top_p=0.9), [1, -1])
+    assert (sampled["batch_size"], sampled["temperature"], sampled["top_p"]) == (1, 0.7, 0.9)
+    assert library.set_seed.mock_calls == [call(1), call(2**32 - 1)]

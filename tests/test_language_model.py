@@ -43,11 +43,12 @@ def test_sharded_sparse_descent_equals_dense_descent(spark):
         boost = np.maximum(boost - rate * (n * probabilities() - seen) / (n + bigram.DAMPING), 0)
         expected += [] if step % bigram.STEPS_PER_EPOCH else [metrics(step, -1)]
 
-    untuned = literal_table(spark, [(str(n), n, p) for n, p in enumerate(prior)], "token string, token_id bigint, prior double")
+    untuned = literal_table(spark, list(enumerate(prior)), "token_id bigint, prior double")
     pairs = [("run", part, *pair, int(n)) for part, table in counts.items() for pair, n in np.ndenumerate(table) if n]
     table = literal_table(spark, pairs, "run string, part int, previous bigint, token_id bigint, n bigint")
     checkpoint, steps = bigram.Tuner(untuned, len(pairs), schedule).tune(table)
-    assert_same_rows(checkpoint.collect(), [("run", *pair, float(value)) for pair, value in np.ndenumerate(boost) if value])
+    boosts = [("run", *pair, float(value)) for pair, value in np.ndenumerate(boost) if value]
+    assert_same_rows(checkpoint.collect(), boosts)
     assert_same_rows(rows(steps, "step", "part", "loss", "entropy", "mean_token_accuracy"), expected)
 
 
@@ -73,12 +74,14 @@ def test_only_folders_with_a_tuned_parent_and_known_tags_take_part(spark, reques
 
 def test_a_trained_model_continues_a_prompt_under_the_generation_settings(spark, output):
     label = "if(id % 4 = 0, 'hardly ever', 'it surely does')"
-    examples = spark.range(2000).selectExpr("id AS example_id", "'train' AS split", "'q' AS question", "'c' AS context", f"{label} AS final_decision")
+    examples = spark.range(2000).selectExpr(
+        "id AS example_id", "'train' AS split", "'q' AS question", "'c' AS context", f"{label} AS final_decision"
+    )
     stored = train_language_model(examples, QA, output)
-    model, prompts, seeds = decoder_loader(stored["untuned"], stored["checkpoint"], top_k=5)(), ["Answer:\n"] * 400, range(400)
+    model = decoder_loader(stored["untuned"], stored["checkpoint"], top_k=5)()
 
     def share_of(text, settings):
-        return model(prompts, settings, list(seeds)).count(text) / len(prompts)
+        return model(["Answer:\n"] * 400, settings, list(range(400))).count(text) / 400
 
     sampling = GenerationSettings(do_sample=True)
     assert share_of(" it surely does", GenerationSettings()) == 1

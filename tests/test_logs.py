@@ -40,10 +40,12 @@ def test_run_folders_are_reported_from_their_last_readable_state(spark, tmp_path
     ]
     assert rows(stored["quarantine"], "run", "state_json") == [("second", files["second/trainer_state.json"])]
     fields = dict(rows(stored["fields"], "run", "fields"))
-    assert fields["first"] == ["entropy", "loss", "step"] and fields["idle"] == [] and "train_runtime" in fields["second"]
+    assert fields["first"] == ["entropy", "loss", "step"] and fields["idle"] == []
+    assert "train_runtime" in fields["second"]
 
     tidy = Path(Output(spark, output).current()) / "tidy_logs"
-    assert read_pieces(tidy / "log=first") == [{"run": "first", "entry_no": "0", "entropy": "0.4", "loss": "0.3291", "step": "400"}]
+    (entry,) = read_pieces(tidy / "log=first")
+    assert entry == {"run": "first", "entry_no": "0", "entropy": "0.4", "loss": "0.3291", "step": "400"}
     assert [row["train_runtime"] for row in read_pieces(tidy / "log=second")] == ["", "", "", "12.5"]
 
 
@@ -53,7 +55,7 @@ def test_a_value_of_the_wrong_type_costs_only_itself(spark, output):
     assert rows(log, "entry_no", "step", "loss", "entropy") == [(0, None, None, None), (1, 20, None, 1.0)]
 
 
-def test_logs_come_back_unchanged_from_files_with_their_own_columns(spark, odd_dir, as_on_a_cluster, output, monkeypatch):
+def test_logs_come_back_from_files_with_their_own_columns(spark, odd_dir, as_on_a_cluster, output, monkeypatch):
     monkeypatch.setattr(log_files, "ROWS_PER_FILE", 20)
     table = read_table(spark, odd_dir, "trainer_logs").distinct()
     entries = log_files.log_cells(table)

@@ -26,16 +26,19 @@ def families(spark):
 
 @pytest.fixture
 def gold_examples(spark):
-    return literal_table(spark, list(enumerate(["yes", "no", "maybe", "yes"])), "example_id bigint, final_decision string")
+    labels = list(enumerate(["yes", "no", "maybe", "yes"]))
+    return literal_table(spark, labels, "example_id bigint, final_decision string")
 
 
 def test_the_main_job_reports_misaligned_ids_and_can_refuse_them(spark, gold_examples, families, output):
     clean = [(key, "qa", key, f"Answer: {letter}") for key, letter in enumerate("ABCB")]
-    faulty = [(10, "stress", 0, "Answer: A"), (11, "stress", 0, None), (12, "stress", 1, "Answer: no"), (13, "stress", None, "")]
+    tries = [(0, "Answer: A"), (0, None), (1, "Answer: no"), (None, "")]
+    faulty = [(index, "stress", *attempt) for index, attempt in enumerate(tries, 10)]
     generations = literal_table(spark, 2 * clean + faulty, GENERATIONS)
     stored = score_generations(generations, gold_examples, families, output)
     assert rows(stored["scores"]) == [("qa", 4, 3, 0.75, "base", None), ("stress", 4, 1, 0.25, "qa", 0.25 / 0.75)]
-    assert rows(stored["coverage"], "run", "n_missing", "n_extra", "n_repeated") == [("qa", 0, 0, 0), ("stress", 2, 1, 1)]
+    coverage = rows(stored["coverage"], "run", "n_missing", "n_extra", "n_repeated")
+    assert coverage == [("qa", 0, 0, 0), ("stress", 2, 1, 1)]
 
     published = Output(spark, output).current()
     with pytest.raises(MisalignedAnswersError, match="stress"):
@@ -140,7 +143,8 @@ def test_intervals_are_near_the_normal_approximation(spark):
 
 def test_frequent_strays_stand_out_of_a_long_tail(spark):
     kinds = "CASE WHEN id % 50 = 7 THEN ' Often' WHEN id % 110 = 1 THEN 'seldom' ELSE concat('stray', id) END"
-    predictions = spark.range(200_000).selectExpr("'qa' AS run", f"explode(array({kinds}, 'A', ' ', NULL)) AS prediction")
+    answers = f"explode(array({kinds}, 'A', ' ', NULL)) AS prediction"
+    predictions = spark.range(200_000).selectExpr("'qa' AS run", answers)
     ((run, answer, count, n_strays),) = rows(profiles.frequent_strays(predictions))
     assert (run, answer, n_strays) == ("qa", "often", 200_000) and abs(count - 4000) <= 500
 
@@ -163,7 +167,8 @@ def test_sketches_agree_with_exact_counts(spark, request, tables):
     reported = {row[:2]: row[2:] for row in rows(scoring_queries.approx_frequent_stray_answers(spark, folder))}
     for (run, answer), (count, total) in reported.items():
         assert total == strays[run].total() and strays[run][answer] >= 0.01 * total >= abs(count - strays[run][answer])
-    assert all((run, text) in reported for run, own in strays.items() for text, n in own.items() if n >= 0.02 * own.total())
+    for run, counts in strays.items():
+        assert all((run, answer) in reported for answer, n in counts.items() if n >= 0.02 * counts.total())
 
     coverage = rows(scoring_queries.approx_run_coverage(spark, folder))
     assert len(coverage) == len(answered)

@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -69,9 +70,17 @@ def test_csv_keeps_every_value_and_the_row_order(spark, as_on_a_cluster, output)
     assert rows(csv_files.read_csv_in_order(spark, output)) == [(key, text or None) for text, key in table]
 
 
+def test_csv_keeps_random_mixtures_of_its_own_special_characters(spark, output):
+    draw, characters = random.Random(1), 'a ",\n\r\\\0#\t'
+    table = [(key, *("".join(draw.choices(characters, k=draw.randint(1, 6))) for _ in "ab")) for key in range(5000)]
+    csv_files.write_csv(literal_table(spark, table, "key int, a string, b string"), output)
+    assert rows(csv_files.read_csv(spark, output, "key int, a string, b string")) == table
+
+
 def test_pieces_follow_each_other_in_natural_order(spark, tmp_path):
-    pieces = {"part-100000.csv": "n\nlast\n", "part-99999.csv": "n\nsecond\n", "part-7.csv": "n\nfirst\n", "part-8.csv": "n\n"}
-    assert rows(csv_files.read_csv_in_order(spark, write_files(tmp_path, pieces))) == [(0, "first"), (1, "second"), (2, "last")]
+    contents = {100000: "last", 99999: "second", 7: "first", 8: ""}
+    root = write_files(tmp_path, {f"part-{number}.csv": f"word\n{word}" for number, word in contents.items()})
+    assert rows(csv_files.read_csv_in_order(spark, root)) == [(0, "first"), (1, "second"), (2, "last")]
 
 
 def test_a_differing_header_is_never_matched_by_position(spark, tmp_path):

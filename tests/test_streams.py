@@ -104,10 +104,10 @@ def test_the_scoreboard_lists_runs_without_gold(spark, no_gold_dir):
 def test_late_and_repeated_rows_correct_their_hour(spark, odd_dir, run_with_a_crash, output):
     progress = HourlyProgress(spark, output)
     run_with_a_crash("predictions", progress.follow)
-    assert_matches_sql(progress.read(), streams_sql.STREAM_HOURLY_PROGRESS, odd_dir)
+    assert_matches_sql(progress.hours.read(), streams_sql.STREAM_HOURLY_PROGRESS, odd_dir)
 
 
 def test_a_late_log_row_never_replaces_a_later_step(spark, odd_dir, run_with_a_crash, output):
-    snapshots = LogSnapshots(spark, output)
-    run_with_a_crash("trainer_logs", snapshots.follow)
-    assert_matches_sql(snapshots.read(), streams_sql.STREAM_LOG_SNAPSHOTS, odd_dir)
+    live = LogSnapshots(spark, output)
+    run_with_a_crash("trainer_logs", live.follow)
+    assert_matches_sql(live.snapshots.read(), streams_sql.STREAM_LOG_SNAPSHOTS, odd_dir)

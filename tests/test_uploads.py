@@ -49,7 +49,8 @@ def imported(files):
         if match and set(own) <= set(header) and all(len(record) <= len(header) for record in records):
             for row_no, record in enumerate(records):
                 cells = record + [""] * len(header)
-                yield path, row_no, *match.groups(), *[name in own and cells[header.index(name)] or None for name in FIELDS]
+                values = {name: cells[header.index(name)] for name in own}
+                yield path, row_no, *match.groups(), *[values.get(name) or None for name in FIELDS]
 
 
 def upload(spark, files):
