@@ -22,7 +22,6 @@ from holdfast.functions.text import WHITE_SPACE_CLASS
 from holdfast.models.schedule import Schedule
 from holdfast.models.vocabularies import END_OF_TEXT_ID, UNKNOWN_ID
 from holdfast.operators.mixing import stack
-from holdfast.session import parallelism
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import SCHEMAS
 
@@ -89,7 +88,7 @@ class Tuner:
         self._untuned, self._schedule = untuned, schedule
         summary = ["-sum(prior * ln(prior))", "min_by(token_id, struct(-prior, token_id))", "max(prior)"]
         self._prior = _Prior(*untuned.selectExpr(*summary).first())
-        self._shards = max(parallelism(untuned.sparkSession), ceil(n_counts / _COUNTS_PER_SHARD))
+        self._shards = max(untuned.sparkSession.sparkContext.defaultParallelism, ceil(n_counts / _COUNTS_PER_SHARD))
 
     def tune(self, counts: DataFrame, start: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """Train each run of ``counts`` from its boosts in ``start``. Returns its checkpoint and its steps.

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.answers import fold_answer
-from holdfast.session import parallelism
 from holdfast.sources.storage import materialize
 from holdfast.tasks import QA, Task
 
@@ -70,9 +69,8 @@ def run_agreement(
     choice = F.array_position(F.lit(task.answers), F.col("answer")).cast("tinyint").alias("choice")
     usable = materialize(graded.where("in_gold").select("run", "example_id", choice).where("choice > 0"))
     n_runs, n_examples = usable.agg(F.approx_count_distinct("run"), F.approx_count_distinct("example_id")).first()
-    tasks = parallelism(graded.sparkSession)
     bands = max(1, ceil(n_runs / runs_per_block))
-    shards = max(tasks, ceil(n_examples / examples_per_block))
+    shards = max(graded.sparkSession.sparkContext.defaultParallelism, ceil(n_examples / examples_per_block))
 
     placed = usable.selectExpr(
         "*", f"pmod(hash(run), {bands}) AS band", f"explode(sequence(0, {bands - 1})) AS other_band"

@@ -45,14 +45,18 @@ def replay_mix(base: DataFrame, sample: DataFrame) -> DataFrame:
     return stack([base.withColumn("replayed", F.lit(False)), training_rows(sample).withColumn("replayed", F.lit(True))])
 
 
-def variants_holding(variants: Mapping[str, float]) -> Column:
-    """For a row of a mix with nested samples, the names of the variants, given by percent, that hold it."""
-    names = [F.when(F.expr(f"NOT replayed OR min_percent <= {percent}"), name) for name, percent in variants.items()]
-    return F.array_compact(F.array(*names))
+def in_variant(percent: float) -> Column:
+    """Whether a row of a mix with nested samples belongs to the variant that replays ``percent``."""
+    return ~F.col("replayed") | (F.col("min_percent") <= percent)
 
 
-def variant_sizes(mixed: DataFrame, variants: Mapping[str, float]) -> DataFrame:
+def each_name(members: Mapping[str, Column]) -> Column:
+    """Explode a row into one for each name whose condition it meets."""
+    return F.explode(F.array_compact(F.array(*[F.when(condition, name) for name, condition in members.items()])))
+
+
+def variant_sizes(mixed: DataFrame, members: Mapping[str, Column]) -> DataFrame:
     """The training rows of each variant before and after mixing."""
-    rows = training_rows(mixed).select(F.explode(variants_holding(variants)).alias("variant"), "replayed")
+    rows = training_rows(mixed).select(each_name(members).alias("variant"), "replayed")
     sizes = rows.groupBy("variant").agg(F.expr("count_if(NOT replayed) AS n_before"), F.count("*").alias("n_after"))
     return sizes.selectExpr("*", "(n_after - n_before) / n_after AS added_share")

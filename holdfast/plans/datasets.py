@@ -4,13 +4,12 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.operators import mixing, uploads
 from holdfast.operators.profiles import split_shares
 from holdfast.operators.sampling import DEFAULT_SEED, SPLIT_WEIGHTS, nested_samples, ratio_split
 from holdfast.session import concurrently
-from holdfast.sources.datasets import read_dataset, read_dataset_in_order, write_datasets
+from holdfast.sources.datasets import read_dataset, read_dataset_in_order, write_dataset, write_datasets
 from holdfast.sources.outputs import Output, Tables
 from holdfast.sources.storage import materialize, write_table
 from holdfast.sources.whole_files import read_uploads
@@ -44,7 +43,7 @@ def split_datasets(
 
     def cut(name: str, folder: str) -> DataFrame:
         examples = ratio_split(datasets[name], weights, seed)
-        write_datasets(examples, folder, name)
+        write_dataset(examples, folder, name)
         return read_dataset(spark, folder, name, examples.schema)
 
     with Output(spark, output).apart_from(datasets.values()).publish(weights=dict(weights), seed=seed) as folder:
@@ -58,7 +57,7 @@ def tag_and_rewrite(datasets: Mapping[str, DataFrame], output: str) -> Tables:
     tagged = {name: mixing.tag_source(examples, name) for name, examples in datasets.items()}
 
     def rewrite(name: str, folder: str) -> DataFrame:
-        write_datasets(tagged[name], folder, name)
+        write_dataset(tagged[name], folder, name)
         return read_dataset(spark, folder, name, tagged[name].schema)
 
     with Output(spark, output).apart_from(datasets.values()).publish() as folder:
@@ -80,11 +79,11 @@ def write_replay_variants(
     """
     candidates = nested_samples(mixing.training_rows(earlier), list(variants.values()), seed)
     mixed = mixing.replay_mix(base, candidates.where("min_percent IS NOT NULL"))
-    names = F.explode(mixing.variants_holding(variants))
+    members = {name: mixing.in_variant(percent) for name, percent in variants.items()}
     _, sizes, samples = concurrently(
         base.sparkSession,
-        lambda: write_datasets(mixed, folder, names, ["replayed", "example_id"], hidden=["replayed", "min_percent"]),
-        lambda: write_table(mixing.variant_sizes(mixed, variants), f"{folder}/sizes.parquet"),
+        lambda: write_datasets(mixed, folder, members, ["replayed", "example_id"], hidden=["replayed", "min_percent"]),
+        lambda: write_table(mixing.variant_sizes(mixed, members), f"{folder}/sizes.parquet"),
         lambda: write_table(candidates.select("example_id", "min_percent"), f"{folder}/samples.parquet"),
     )
     return {"sizes": sizes, "samples": samples}

@@ -44,7 +44,7 @@ def replay_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """That mix written as a dataset folder without any shuffle, so in no set order, as read back."""
     root, mixed = scratch_path(spark, "variant"), replay_mix(spark, data_dir)
-    datasets.write_datasets(mixed, root, "stress-replay")
+    datasets.write_dataset(mixed, root, "stress-replay")
     return datasets.read_dataset(spark, root, "stress-replay", mixed.schema)
 
 

@@ -59,7 +59,7 @@ def write_csv_tables(df: DataFrame, by: Sequence[str], root: str, name_of: Calla
     the order of its rows. It appears under its name only once it is complete.
     """
     folder = Folder(df.sparkSession, root)
-    with folder.staging_area() as staging:
+    with folder.temporary_child("_staging") as staging:
         df.write.options(**_WRITE_OPTIONS).partitionBy(*by).csv((staging / "tables").path)
         for values, table in (staging / "tables").partitions(by):
             table.move_to(folder / name_of(*values))

@@ -3,13 +3,13 @@
 The root is either a plain folder or the output of a job, whose current version is then read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.operators.mixing import stack
+from holdfast.operators.mixing import each_name, stack
 from holdfast.sources import csv_files
 from holdfast.sources.outputs import Output
 from holdfast.sources.storage import Folder
@@ -18,24 +18,33 @@ _SUFFIX = ".csv"
 _IDS_PER_SPLIT = 10**15
 
 
+def write_dataset(examples: DataFrame, root: str, name: str) -> None:
+    """Write each ``split`` of one dataset, in no set order and without a shuffle."""
+    write_datasets(examples, root, {name: F.lit(True)})
+
+
 def write_datasets(
-    examples: DataFrame, root: str, name: Column | str, order: Sequence[str] = (), hidden: Sequence[str] = ()
+    examples: DataFrame, root: str, members: Mapping[str, Column], order: Sequence[str] = (), hidden: Sequence[str] = ()
 ) -> None:
-    """Write each ``split`` of dataset ``name``, sorted by ``order`` and without the ``hidden`` columns.
+    """Write several datasets, each with the rows that meet its condition in ``members``.
 
-    ``name`` may be a column that explodes to several names. Rows are then shuffled once, and only
-    copied on their way to the files.
+    Each split is sorted by ``order`` and written without the ``hidden`` columns. A row that belongs
+    to several datasets is shuffled once, and only copied on its way to the files.
     """
     rows = examples.repartitionByRange("split", *order) if order else examples
-    rows = rows.withColumn("in_dataset", F.lit(name)).withColumn("in_split", F.col("split"))
+    rows = rows.withColumn("in_dataset", each_name(members)).withColumn("in_split", F.col("split"))
     if order:
         rows = rows.sortWithinPartitions("in_dataset", "in_split", *order)
     csv_files.write_csv_tables(rows.drop(*hidden), ["in_dataset", "in_split"], root, _split_path)
+    for name in members:
+        (Folder(examples.sparkSession, root) / csv_files.to_file_name(name)).create()
 
 
 def split_paths(spark: SparkSession, root: str, name: str) -> dict[str, str]:
-    """The path of each split that dataset ``name`` has."""
+    """The path of each split that dataset ``name`` has; an empty dataset has none."""
     folder = Folder(spark, Output(spark, root).current()) / csv_files.to_file_name(name)
+    if not folder.exists():
+        raise FileNotFoundError(f"{root} has no dataset {name}")
     files = [file for file in folder.names() if file.endswith(_SUFFIX)]
     return {csv_files.from_file_name(file.removesuffix(_SUFFIX)): (folder / file).path for file in files}
 
@@ -68,7 +77,7 @@ def read_dataset_as_text(spark: SparkSession, root: str, name: str) -> DataFrame
     """All splits of a dataset that another tool wrote, each with its own columns, :func:`with_example_id`."""
     splits = split_paths(spark, root, name)
     if not splits:
-        raise FileNotFoundError(f"{root} has no dataset {name}")
+        raise FileNotFoundError(f"dataset {name} in {root} has no split files")
     return stack(
         with_example_id(read_split_as_text(spark, root, name, split), index * _IDS_PER_SPLIT)
         for index, split in enumerate(splits)

@@ -48,7 +48,7 @@ class RunTable:
 
     def replace(self, rows: DataFrame, runs: Sequence[str]) -> None:
         """Make ``rows`` the content of ``runs``, in one job. Other runs are not touched."""
-        with self._folder.staging_area() as staging:
+        with self._folder.temporary_child("_staging") as staging:
             rows.selectExpr("*", "run AS of_run").write.partitionBy("of_run").parquet((staging / "runs").path)
             written = {run: part for (run,), part in (staging / "runs").partitions(["of_run"])}
             for run in runs:

@@ -4,6 +4,7 @@ import tempfile
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from urllib.parse import unquote
 from uuid import uuid4
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _scratch_lock = threading.Lock()
+_scope: ContextVar["Folder | None"] = ContextVar("scratch scope", default=None)
 
 
 class Folder:
@@ -84,9 +86,9 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     @contextmanager
-    def staging_area(self) -> Iterator["Folder"]:
-        """A new hidden child to assemble files in. What is not moved out of it is removed with it."""
-        area = (self / f"_staging-{uuid4().hex}").create()
+    def temporary_child(self, prefix: str) -> Iterator["Folder"]:
+        """A new child with a unique name. What is not moved out of it is removed with it."""
+        area = (self / f"{prefix}-{uuid4().hex}").create()
         try:
             yield area
         finally:
@@ -143,10 +145,27 @@ def _scratch_root(spark: SparkSession, shared: str) -> Folder:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in a folder that this session makes in the shared folder and removes on exit."""
+    """A fresh path below the shared folder. It lasts until its :func:`scratch_scope` or the application ends."""
+    return f"{_scratch_folder(spark).path}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space of the jobs run in this block when it ends, as a long session should.
+
+    Published outputs stay. A DataFrame from inside the block must not be used after it.
+    """
+    with _scratch_folder(spark).temporary_child("scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _scratch_folder(spark: SparkSession) -> Folder:
     with _scratch_lock:
-        root = _scratch_root(spark, shared_folder(spark))
-    return f"{root.path}/{purpose}-{uuid4().hex}"
+        return _scope.get() or _scratch_root(spark, shared_folder(spark))
 
 
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:

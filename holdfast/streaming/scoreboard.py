@@ -25,6 +25,8 @@ from holdfast.sources.outputs import Output, fingerprint
 from holdfast.streaming.runtime import LiveJob
 from holdfast.tasks import QA, Task
 
+MAX_BROADCAST_GOLD_BYTES = 64 << 20
+
 _BLOCK_SIZE = 4096
 _SLOT = np.dtype([("answered", "?"), ("correct", "?"), ("prediction_id", "<i8")])
 _VERDICT = ("slot", "prediction_id", "correct")
@@ -44,16 +46,7 @@ class Scoreboard(LiveJob):
         self, predictions: DataFrame, gold: DataFrame, families: DataFrame, task: Task = QA
     ) -> list[StreamingQuery]:
         gold = self._pin(gold)
-        # An answer outside gold only shows that its run exists. Those have no block, and are spread
-        # over stateless groups so that a flood of them is shared among tasks.
-        verdicts = predictions.join(gold, "example_id", "left").select(
-            "run",
-            F.expr(f"coalesce(row_no DIV {_BLOCK_SIZE}, -1 - pmod(shiftright(prediction_id, 18), 1024)) AS block"),
-            F.expr(f"int(coalesce(row_no % {_BLOCK_SIZE}, 0)) AS slot"),
-            "prediction_id",
-            is_correct(fold_answer("prediction", task), "label").alias("correct"),
-        )
-        bundles = verdicts.mapInArrow(_bundle_by_block, _BUNDLE_SCHEMA)
+        bundles = _verdicts(predictions, gold, task).mapInArrow(_bundle_by_block, _BUNDLE_SCHEMA)
         totals = bundles.groupBy("run", "block").applyInPandasWithState(
             _update_block, _BLOCK_SCHEMA, "slots binary", "update", GroupStateTimeout.NoTimeout
         )
@@ -84,12 +77,46 @@ class Scoreboard(LiveJob):
         return self._spark.read.schema(numbered.schema).parquet(pinned.current())
 
 
+def _verdicts(predictions: DataFrame, gold: DataFrame, task: Task) -> DataFrame:
+    """Each answer's block and slot in gold, and whether it is correct.
+
+    Spark does not split a skewed join in a stateful stream. So where gold is too large to broadcast,
+    the tries at one example are thinned out before they are sent to it.
+    """
+    answers = predictions.select("run", "example_id", "prediction_id", fold_answer("prediction", task).alias("answer"))
+    (gold_bytes,) = gold.selectExpr("32 * count(*) + coalesce(sum(octet_length(label)), 0)").first()
+    if gold_bytes <= MAX_BROADCAST_GOLD_BYTES:
+        gold = F.broadcast(gold)
+    else:
+        answers = answers.mapInArrow(_thin_out, answers.schema)
+    # An answer outside gold only shows that its run exists. Those go to negative blocks, which have
+    # no state and are many, so that a flood of them is shared among tasks.
+    return answers.join(gold, "example_id", "left").select(
+        "run",
+        F.expr(f"coalesce(row_no DIV {_BLOCK_SIZE}, -1 - pmod(shiftright(prediction_id, 18), 1024)) AS block"),
+        F.expr(f"int(coalesce(row_no % {_BLOCK_SIZE}, 0)) AS slot"),
+        "prediction_id",
+        is_correct(F.col("answer"), "label").alias("correct"),
+    )
+
+
+def _newest(batch: pa.RecordBatch, n_keys: int) -> pa.Table:
+    """Within one batch, the row with the greatest id for each value of the leading columns."""
+    names = batch.column_names
+    groups = pa.table(batch).sort_by("prediction_id").group_by(names[:n_keys], use_threads=False)
+    return groups.aggregate([(name, "last") for name in names[n_keys:]]).rename_columns(names)
+
+
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _newest(batch, n_keys=2).to_batches()
+
+
 def _bundle_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Before the shuffle, keep only the newest verdict on each slot, and gather a block's verdicts in one row."""
     for batch in batches:
-        by_slot = pa.table(batch).sort_by("prediction_id").group_by(["run", "block", "slot"], use_threads=False)
-        newest = by_slot.aggregate([("prediction_id", "last"), ("correct", "last")]).rename_columns(batch.column_names)
-        bundles = newest.group_by(["run", "block"], use_threads=False).aggregate([(name, "list") for name in _VERDICT])
+        blocks = _newest(batch, n_keys=3).group_by(["run", "block"], use_threads=False)
+        bundles = blocks.aggregate([(name, "list") for name in _VERDICT])
         yield from bundles.rename_columns(batch.column_names).to_batches()
 
 

@@ -47,6 +47,11 @@ def test_a_rerun_replaces_the_split_files(spark, odd_dir, output):
     assert list(read_pieces(f"{Output(spark, output).current()}/stress/test.csv")[0]) == posts.columns
 
 
+def test_a_misspelled_dataset_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="strss"):
+        read_dataset(spark, write_files(tmp_path, {"stress/train.csv": "text\n"}), "strss", "text string")
+
+
 def test_tagging_again_only_replaces_the_tag(spark, odd_dir, tmp_path):
     first = plans.tag_and_rewrite({"old": read_table(spark, odd_dir, "qa_examples")}, f"{tmp_path}/first")
     second = plans.tag_and_rewrite({"new": first["examples"]}, f"{tmp_path}/second")

@@ -5,11 +5,11 @@ from types import SimpleNamespace
 import pytest
 
 from holdfast.errors import MissingColumnsError
-from holdfast.session import literal_table
+from holdfast.session import concurrently, literal_table
 from holdfast.sources import csv_files, results
 from holdfast.sources.incremental import AppendTable, KeyedTable
 from holdfast.sources.outputs import Output
-from holdfast.sources.storage import materialize, shared_folder
+from holdfast.sources.storage import Folder, materialize, scratch_scope, shared_folder
 from tests.odd_tables import RUNS, TEXTS
 from tests.support import read_pieces, rows, write_files
 
@@ -19,6 +19,14 @@ def test_scratch_tables_lie_in_the_configured_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (files,) = concurrently(spark, lambda: materialize(outside).inputFiles())
+    assert files and not any(Folder(spark, file).exists() for file in files)
+    assert outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

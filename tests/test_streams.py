@@ -11,6 +11,7 @@ from holdfast.errors import InputError
 from holdfast.queries import inputs, streams, streams_sql
 from holdfast.sources.incremental import AppendTable, KeyedTable
 from holdfast.sources.tables import SCHEMAS, read_tasks
+from holdfast.streaming import scoreboard
 from holdfast.streaming.answers import LiveAnswers, LivePredictions
 from holdfast.streaming.corpus import LiveCorpus
 from holdfast.streaming.monitors import HourlyProgress, LogSnapshots
@@ -97,6 +98,14 @@ def test_the_scoreboard_withdraws_corrected_answers(spark, odd_dir, run_with_a_c
         board.follow(inputs.predictions(spark, odd_dir), gold.where("example_id > 30000"), families)
 
 
+def test_the_scoreboard_takes_a_gold_set_of_many_blocks_that_cannot_be_broadcast(
+    spark, odd_dir, as_on_a_cluster, monkeypatch
+):
+    monkeypatch.setattr(scoreboard, "MAX_BROADCAST_GOLD_BYTES", 0)
+    monkeypatch.setattr(scoreboard, "_BLOCK_SIZE", 4)
+    assert_matches_sql(streams.stream_run_accuracy(spark, odd_dir), streams_sql.STREAM_RUN_ACCURACY, odd_dir)
+
+
 def test_the_scoreboard_lists_runs_without_gold(spark, no_gold_dir):
     assert_matches_sql(streams.stream_run_accuracy(spark, no_gold_dir), streams_sql.STREAM_RUN_ACCURACY, no_gold_dir)
 
