@@ -44,4 +44,4 @@ def rank_distinct(df: DataFrame, by: Sequence[str], key: str, name: str = "row_n
     index = words.selectExpr(*[f"{column} AS _{column}" for column in by], "word AS _word", "_bits", "_before")
     same_word = " AND ".join([f"{word_of(key)} = _word", *[f"{column} <=> _{column}" for column in by]])
     rank = f"_before + bit_count(_bits & ~shiftleft(-1L, int({key} & 63)))"
-    return df.join(index, F.expr(same_word)).selectExpr(*df.columns, f"{rank} AS {name}")
+    return df.join(index.hint("shuffle_hash"), F.expr(same_word)).selectExpr(*df.columns, f"{rank} AS {name}")

@@ -92,7 +92,7 @@ def most_forgotten(sets: DataFrame, families: DataFrame, top: int = 100) -> Data
     """
     links = materialize(with_parent(sets.select("run").distinct(), families))
     inherited = sets.selectExpr("run AS parent_run", "word", "bits AS known").join(links, "parent_run")
-    words = inherited.join(sets, ["run", "word"], "left").selectExpr(
+    words = inherited.join(sets.hint("shuffle_hash"), ["run", "word"], "left").selectExpr(
         "word", "known", "known & ~coalesce(bits, 0) AS lost", "explode(sequence(0, 63)) AS bit"
     )
     counts = (
@@ -150,7 +150,7 @@ def _compare(own: DataFrame, sets: DataFrame, gold: DataFrame, shared: str | Non
     keys = [name for name in own.columns if name not in ("word", "bits")]
     shared = shared or " & ".join(["bits", *(f"{other}_bits" for other in others)])
     for other in others:
-        theirs = sets.selectExpr(f"run AS {other}", "word", f"bits AS {other}_bits")
+        theirs = sets.selectExpr(f"run AS {other}", "word", f"bits AS {other}_bits").hint("shuffle_hash")
         own = own.join(theirs, [other, "word"], "left").fillna({f"{other}_bits": 0})
     compared = own.groupBy(*keys).agg(
         F.expr("sum(bit_count(bits)) AS n_correct"), F.expr(f"sum(bit_count({shared})) AS n_shared")

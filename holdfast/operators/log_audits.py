@@ -64,5 +64,5 @@ def _steps_on_schedule(steps: DataFrame, intervals: DataFrame) -> DataFrame:
     """Per run, the number of different steps that are multiples of its logging interval."""
     salted = steps.selectExpr("*", f"pmod(step DIV {_STEPS_PER_SALT}, {_MAX_SALTS}) AS salt").distinct()
     replicated = salted.select("run", "salt").distinct().join(intervals, "run")
-    due = salted.join(replicated, ["run", "salt"]).where("try_mod(step, logging_steps) = 0")
+    due = salted.join(replicated.hint("shuffle_hash"), ["run", "salt"]).where("try_mod(step, logging_steps) = 0")
     return due.groupBy("run").agg(F.count("*").alias("n_logged"))

@@ -117,7 +117,9 @@ def _fold_before(
     before_block = blocks.join(before_region, in_region).select(
         *in_block, fold.merge("_before", before(in_region, "_block")).alias("_before")
     )
-    rows = rows.join(before_block, in_block)
     if by_range:
-        rows = rows.repartitionByRange(*in_region, "_block")
+        rows = rows.join(materialize(before_block), in_block, "left").repartitionByRange(*in_region, "_block")
+    else:
+        # The window needs the rows shuffled by block anyway, so joining there is free of any broadcast.
+        rows = rows.join(before_block.hint("shuffle_hash"), in_block)
     return rows.select(*df.columns, fold.merge("_before", before(in_block, key)).alias(name))
