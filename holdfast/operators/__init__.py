@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame building blocks. They read no inputs and publish no outputs."""
+"""DataFrame-to-DataFrame building blocks. They read no inputs and publish no outputs.
+
+Some run a Spark job when they are called, to store a step that they use twice. Several read their
+input more than once, so it must give the same rows each time.
+"""

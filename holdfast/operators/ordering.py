@@ -122,4 +122,4 @@ def _fold_before(
     else:
         # The window needs the rows shuffled by block anyway, so joining there is free of any broadcast.
         rows = rows.join(before_block.hint("shuffle_hash"), in_block)
-    return rows.select(*df.columns, fold.merge("_before", before(in_block, key)).alias(name))
+    return rows.withColumn(name, fold.merge("_before", before(in_block, key))).drop(*in_block, "_value", "_before")

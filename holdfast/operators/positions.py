@@ -25,13 +25,20 @@ def number_both(predictions: DataFrame, gold: DataFrame, column: str) -> list[Da
     )
 
 
-def score_by_position(results: DataFrame, gold: DataFrame, task: Task = QA) -> DataFrame:
-    """Each file's accuracy when its rows meet gold on ``row_no``; null if the lengths differ."""
+def score_by_position(
+    results: DataFrame, gold: DataFrame, task: Task = QA, files: DataFrame | None = None
+) -> DataFrame:
+    """Each file's accuracy when its rows meet gold on ``row_no``; null if the lengths differ.
+
+    ``files`` may list the ``(batch, run)`` of all files, so that those without rows are reported too.
+    """
     paired = results.select(*RESULT_FILE, "row_no", "prediction").join(gold.select("row_no", "label"), "row_no", "left")
     marked = paired.withColumn("correct", is_correct(fold_answer("prediction", task), "label"))
+    counts = count_distinct(marked, RESULT_FILE, "row_no", n_rows="true", n_matches="correct")
+    if files is not None:
+        counts = counts.join(files, list(RESULT_FILE), "full").fillna(0)
     return (
-        count_distinct(marked, RESULT_FILE, "row_no", n_rows="true", n_matches="correct")
-        .withColumn("n_gold", row_count(gold))
+        counts.withColumn("n_gold", row_count(gold))
         .selectExpr(*RESULT_FILE, "n_rows", "n_gold", "if(n_rows = n_gold, n_matches, NULL) AS n_correct")
         .withColumn("accuracy", F.try_divide("n_correct", "n_gold"))
     )

@@ -13,6 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.errors import InputError
+
 DEFAULT_SEED = 42
 # The shares of the standard split, in percent.
 SPLIT_WEIGHTS = {"train": 65, "test": 25, "val": 10}
@@ -83,6 +85,8 @@ def _values_at_shares(draws: DataFrame, shares: Sequence[Fraction]) -> list[int
             rank: _locate([entry for entry in bins if entry[0] >> bits == prefix], inner_rank)
             for rank, (prefix, _, inner_rank) in found.items()
         }
+    if any(inner_rank < size for _, size, inner_rank in found.values()):
+        raise InputError("a sample of exact size needs a key that no two rows share")
     return [found[rank][0] if rank else None for rank in ranks]
 
 

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.errors import require_columns
 from holdfast.operators import mixing, uploads
 from holdfast.operators.profiles import split_shares
 from holdfast.operators.sampling import DEFAULT_SEED, SPLIT_WEIGHTS, nested_samples, ratio_split
@@ -77,6 +78,8 @@ def write_replay_variants(
     Both inputs come from :func:`holdfast.operators.mixing.as_dataset`. The samples are nested.
     Returns the variants' ``sizes``, and the ``samples``: each candidate row's ``min_percent``.
     """
+    for dataset in (base, earlier):
+        require_columns(dataset, ["example_id", "split", "dataset"], "a dataset to mix")
     candidates = nested_samples(mixing.training_rows(earlier), list(variants.values()), seed)
     mixed = mixing.replay_mix(base, candidates.where("min_percent IS NOT NULL"))
     members = {name: mixing.in_variant(percent) for name, percent in variants.items()}

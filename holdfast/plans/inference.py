@@ -78,7 +78,8 @@ def resume_generation(
 ) -> Tables:
     """Complete the ``results`` of all checkpoints, generating only what is neither stored nor in ``generations``.
 
-    ``origin`` says whether a row was ``kept`` from the newest successful try, or ``generated``.
+    ``origin`` says whether a row was ``kept`` from the newest successful try, or ``generated``. A pair
+    whose model call fails again is not stored, so the next start tries it once more.
     """
     test, pair = scoring.held_out(examples), ["run", "example_id"]
     schema = "run string, example_id bigint, origin string, prediction string, raw_generation string"
@@ -91,7 +92,7 @@ def resume_generation(
 
     for group in passes(checkpoints, checkpoints.runs):
         generated = generate(test, checkpoints, group, settings, task, done=table.read())
-        table.append(generated.withColumn("origin", F.lit("generated")))
+        table.append(generated.where("raw_generation IS NOT NULL").withColumn("origin", F.lit("generated")))
     return {"results": table.read()}
 
 

@@ -11,7 +11,7 @@ from holdfast.session import concurrently
 from holdfast.sources.csv_files import read_csv_in_order
 from holdfast.sources.incremental import KeyedTable
 from holdfast.sources.outputs import Output, Tables, write_tables
-from holdfast.sources.results import read_results
+from holdfast.sources.results import list_results, read_results
 from holdfast.sources.storage import materialize, write_table
 from holdfast.tasks import QA, Task
 
@@ -40,17 +40,23 @@ def score_generations(
 
 
 def score_result_files(
-    results: DataFrame, gold: DataFrame, families: DataFrame, output: str, task: Task = QA
+    results: DataFrame,
+    gold: DataFrame,
+    families: DataFrame,
+    output: str,
+    task: Task = QA,
+    files: DataFrame | None = None,
 ) -> Tables:
     """Score numbered result rows against numbered gold rows by position.
 
     Stores the ``scores``, the files ``refused`` for their length, the ``label_counts`` of gold and
     the ``prediction_counts`` of each file. A run is compared with its parent in the same batch.
+    ``files`` is as in :func:`holdfast.operators.positions.score_by_position`.
     """
     spark = results.sparkSession
 
     def score(folder: str) -> Tables:
-        accuracy = materialize(positions.score_by_position(results, gold, task))
+        accuracy = materialize(positions.score_by_position(results, gold, task, files))
         refused = accuracy.where("n_rows <> n_gold").select("batch", "run", "n_rows", "n_gold")
         return write_tables(folder, scores=scoring.with_retention(accuracy, families, ["batch"]), refused=refused)
 
@@ -76,7 +82,8 @@ def score_result_folder(
     """:func:`score_result_files` for a gold CSV and the dated folder ``batch`` of ``root``, or all of them."""
     gold = require_columns(read_csv_in_order(spark, gold_csv), [task.label_column], gold_csv)
     labels = gold.select("row_no", F.col(task.label_column).alias("label"))
-    return score_result_files(read_results(spark, root, batch), labels, families, output, task)
+    results, files = read_results(spark, root, batch), list_results(spark, root, batch)
+    return score_result_files(results, labels, families, output, task, files)
 
 
 class AnswerStore:

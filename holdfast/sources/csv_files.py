@@ -44,7 +44,9 @@ _EMPTY_NAME = "%"
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
     """Files that share one header. A file whose header differs fails the read instead of being misread."""
-    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, enforceSchema=False)
+    # A lone file has nothing to differ from, and the check would refuse its unnamed or repeated columns.
+    alone = schema is None and isinstance(path, str) and Folder(spark, path).is_file()
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, enforceSchema=alone)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.session import literal_table
 from holdfast.sources import csv_files
 from holdfast.sources.storage import Folder
 
@@ -33,6 +34,13 @@ def finished_runs(spark: SparkSession, root: str, batch: str) -> set[str]:
     return {csv_files.from_file_name(match[1]) for name in names if (match := re.fullmatch(_NAME_PATTERN, name))}
 
 
+def list_results(spark: SparkSession, root: str, batch: str | None = None) -> DataFrame:
+    """The ``(batch, run)`` of every result in one dated folder or in all, even of those without rows."""
+    batches = map(csv_files.from_file_name, Folder(spark, root).names()) if batch is None else [batch]
+    found = [(name, run) for name in batches for run in finished_runs(spark, root, name)]
+    return literal_table(spark, found, "batch string, run string")
+
+
 def scan_results(spark: SparkSession, root: str, batch: str, runs: Iterable[str], schema: StructType) -> DataFrame:
     """``run`` and the declared columns of results that share one header, in no particular order."""
     rows = csv_files.read_csv(spark, [f"{root}/{result_path(batch, run)}" for run in runs], schema)

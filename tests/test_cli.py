@@ -12,7 +12,7 @@ from tests.support import rows, write_files
 def test_an_experiment_runs_from_csv_files_without_ids_under_its_own_task_names(spark, tmp_path):
     files = {
         "trials.csv": "question,context,final_decision\n" + "".join(f'q{n},"a\nb",yes\n' for n in range(40)),
-        "posts.csv": "subreddit,text,label\n" + "".join(f"board,p{n},{n % 2}\n" for n in range(20)),
+        "posts.csv": ",subreddit,text,label,score.1\n" + "".join(f"{n},board,p{n},{n % 2},x\n" for n in range(20)),
         "tasks.json": json.dumps([asdict(replace(QA, name="trials")), asdict(replace(STRESS, name="posts"))]),
     }
     home = write_files(tmp_path, files)

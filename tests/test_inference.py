@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.errors import InputError, MissingColumnsError
+from holdfast.models.checkpoints import CallerCheckpoints
 from holdfast.models.decoding import NextTokenModel, draw, token_probabilities
 from holdfast.models.pretrained import load_causal_model
 from holdfast.operators.generation import GenerationSettings, generate
@@ -14,6 +15,7 @@ from holdfast.plans import inference as plans
 from holdfast.queries import inference, inference_sql, inputs
 from holdfast.session import literal_table
 from holdfast.sources.outputs import Output
+from holdfast.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, duck, read_pieces, rows, write_files
 
 
@@ -67,6 +69,13 @@ def test_resuming_generates_each_missing_pair_once(spark, examples, output, reco
         assert (recorder.prompts_seen("base"), recorder.prompts_seen("qa")) == (3, 4)
 
 
+def test_a_failed_call_is_tried_again_at_the_next_start(spark, examples, output, recorder):
+    nothing_yet = literal_table(spark, [], SCHEMAS["generations"])
+    failing = CallerCheckpoints({"qa": lambda: lambda prompts, settings, seeds: [None] * len(prompts)})
+    assert plans.resume_generation(examples, nothing_yet, failing, output)["results"].isEmpty()
+    assert plans.resume_generation(examples, nothing_yet, recorder.checkpoints(qa=" A"), output)["results"].count() == 4
+
+
 def test_an_evaluation_skips_the_runs_that_were_complete_at_a_stop(spark, examples, output, recorder):
     families = literal_table(spark, [("qa", "base")], "family string, parent_run string")
     with pytest.raises(Exception, match="made-up crash"):

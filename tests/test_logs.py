@@ -1,7 +1,7 @@
 import json
 from pathlib import Path
 
-from holdfast.operators import logs
+from holdfast.operators import logs, states
 from holdfast.plans.logs import report_run_folders, tidy_states
 from holdfast.session import literal_table
 from holdfast.sources import log_files
@@ -55,6 +55,14 @@ def test_a_value_of_the_wrong_type_costs_only_itself(spark, output):
     assert rows(log, "entry_no", "step", "loss", "entropy") == [(0, None, None, None), (1, 20, None, 1.0)]
 
 
+def test_a_long_history_is_shared_among_tasks(spark, as_on_a_cluster):
+    steps = range(states.LONG_HISTORY + 1)
+    saved = literal_table(spark, [(1, "long", state([{"step": step} for step in steps]))], SCHEMAS["trainer_states"])
+    log = states.tidy_log(states.history_entries(states.parse_states(saved)))
+    assert rows(log, "entry_no", "step") == list(zip(steps, steps))
+    assert log.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_logs_come_back_from_files_with_their_own_columns(spark, odd_dir, as_on_a_cluster, output, monkeypatch):
     monkeypatch.setattr(log_files, "ROWS_PER_FILE", 20)
     table = read_table(spark, odd_dir, "trainer_logs").distinct()

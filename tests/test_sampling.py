@@ -4,6 +4,7 @@ from math import sqrt
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.errors import InputError
 from holdfast.operators import sampling
 from holdfast.operators.sampling import exact_sample, nested_samples, ratio_split
 from tests.support import physical_plan, rows
@@ -63,6 +64,11 @@ def test_splitting_does_not_shuffle(spark):
     assert "Exchange" not in physical_plan(ratio_split(examples(spark, 100)))
 
 
+def test_a_cut_through_rows_with_one_key_is_refused(spark):
+    with pytest.raises(InputError, match="no two rows share"):
+        exact_sample(spark.range(10).selectExpr("7 AS example_id"), 50)
+
+
 def test_impossible_shares_are_refused(spark):
     with pytest.raises(ValueError):
         exact_sample(examples(spark, 5), 101)

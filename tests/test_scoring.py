@@ -66,6 +66,7 @@ def test_files_without_ids_are_scored_by_position(spark, tmp_path, families, out
         "0101/result_from_server/result_qa.csv": "prompt,prediction\np,A\np,B\np,c\np,Yes\np,\n",
         "0101/result_from_server/result_stress-1.csv": 'prediction,raw\nA,"x\ny"\nNO,x\n,x\nB,x\nB,x\n',
         "0101/result_from_server/result_stress.csv": "prediction\nA\n",
+        "0101/result_from_server/result_stress-2.csv": "prediction\n",
         "0202/result_from_server/result_qa.csv": "prediction\nA\n",
     }
     root = write_files(tmp_path / "results", files)
@@ -74,10 +75,12 @@ def test_files_without_ids_are_scored_by_position(spark, tmp_path, families, out
         ("0101", "qa", 5, 5, 4, 0.8, "base", None),
         ("0101", "stress", 1, 5, None, None, "qa", None),
         ("0101", "stress-1", 5, 5, 2, 0.4, "qa", 0.5),
+        ("0101", "stress-2", 0, 5, None, None, "qa", None),
     ]
-    assert rows(stored["refused"]) == [("0101", "stress", 1, 5)]
+    assert rows(stored["refused"]) == [("0101", "stress", 1, 5), ("0101", "stress-2", 0, 5)]
     assert rows(stored["label_counts"]) == [("maybe", 1), ("no", 1), ("yes", 2)]
     assert ("0101", "qa", "Yes", 2) in rows(stored["prediction_counts"])
+    assert score_result_folder(spark, f"{root}/gold.csv", root, families, output)["scores"].count() == 5
 
 
 def test_batches_merge_to_the_same_table_in_any_order_and_across_stops(spark, odd, odd_dir, output):
