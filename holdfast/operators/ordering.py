@@ -113,13 +113,13 @@ def _fold_before(
     def before(partition: Sequence[str], position: str) -> Column:
         return fold.aggregate("_value").over(_earlier(partition, [position]))
 
-    before_region = regions.select(*in_region, before(["_group"], "_region").alias("_before"))
+    before_region = regions.select(*in_region, before(["_group"], "_region").alias("_carried"))
     before_block = blocks.join(before_region, in_region).select(
-        *in_block, fold.merge("_before", before(in_region, "_block")).alias("_before")
+        *in_block, fold.merge("_carried", before(in_region, "_block")).alias("_carried")
     )
     if by_range:
         rows = rows.join(materialize(before_block), in_block, "left").repartitionByRange(*in_region, "_block")
     else:
         # The window needs the rows shuffled by block anyway, so joining there is free of any broadcast.
         rows = rows.join(before_block.hint("shuffle_hash"), in_block)
-    return rows.withColumn(name, fold.merge("_before", before(in_block, key))).drop(*in_block, "_value", "_before")
+    return rows.withColumn(name, fold.merge("_carried", before(in_block, key))).drop(*in_block, "_value", "_carried")
