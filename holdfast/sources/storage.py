@@ -2,7 +2,7 @@
 
 import tempfile
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scratch_lock = threading.Lock()
 _scope: ContextVar["Folder | None"] = ContextVar("scratch scope", default=None)
 
@@ -192,3 +193,17 @@ def materialize(df: DataFrame) -> DataFrame:
     is small enough to broadcast.
     """
     return write_table(df, scratch_path(df.sparkSession, "table"))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize`, for a result that takes several stored steps; only the result stays on disk.
+
+    Each step's shuffle files are released when it has been stored, and the steps' tables at the end.
+    """
+    path, before = scratch_path(spark, "table"), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope(spark):
+            return write_table(steps(), path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
