@@ -159,11 +159,11 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _without_spans(data: Column, as_text: bool) -> Column:
     def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         kept = [
-            b"".join(text[begin:stop] for begin, stop in zip([0, *resumes], [*stops, None]))
+            [text[begin:stop] for begin, stop in zip([0, *resumes], [*stops, None])]
             for text, stops, resumes in zip(texts.fill_null(b"").to_pylist(), starts.to_pylist(), ends.to_pylist())
         ]
         if as_text:
-            return pa.array([text.decode(errors="ignore") for text in kept], pa.string())
-        return pa.array(kept, pa.binary())
+            return pa.array(["".join(part.decode(errors="ignore") for part in parts) for parts in kept], pa.string())
+        return pa.array(map(b"".join, kept), pa.binary())
 
     return apply_sliced(cut, "string" if as_text else "binary", _SLICE_BYTES, data, "spans.start", "spans.end")
