@@ -15,6 +15,7 @@ from holdfast.llm.arrays import ranges, run_bounds
 NONE = -1
 _QUERIES_PER_BATCH = 256
 _VALUES_PER_STEP = 1 << 18
+_SPARE_CANDIDATES = 4
 
 
 class Graph(NamedTuple):
@@ -39,8 +40,8 @@ class Graph(NamedTuple):
     def within(self, queries: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of the pairs (query, node) that a search finds to have a product of at least ``least``.
 
-        The search goes on from every such node, so a cluster is found whole even if it exceeds the beam.
-        A beam as wide as the graph holds every node, which makes the search exact.
+        A beam that is full of such nodes is widened, and the search goes on from every one of them, so a cluster
+        is found even if it exceeds the beam. A beam as wide as the graph holds every node: that search is exact.
         """
         count = len(self.vectors)
         per_batch = max(1, min(_QUERIES_PER_BATCH, _VALUES_PER_STEP // beam))
@@ -52,13 +53,17 @@ class Graph(NamedTuple):
                 continue
             found = np.zeros((len(batch), 1), np.int64)
             for level in reversed(range(len(self.layers))):
-                found, products = self._search(level, batch, found, max(1, beam // 8) if level else beam)
-            rows, places = np.nonzero(products >= least)
+                found = self._search(level, batch, found, max(1, beam // 8) if level else beam)
+            full = self._products(batch, found[:, -1:])[:, 0] >= least
+            if full.any():
+                found = np.pad(found, ((0, 0), (0, 2 * beam)), constant_values=NONE)
+                found[full] = self._search(0, batch[full], found[full], 3 * beam)
+            rows, places = np.nonzero(self._products(batch, found) >= least)
             for rows, nodes in self._flood(batch, rows, found[rows, places], least):
                 yield first + rows, nodes
 
-    def _search(self, level: int, queries: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Beam search in one layer: for each query the nearest nodes found, best first, and their products."""
+    def _search(self, level: int, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
+        """Beam search in one layer: for each query the nearest nodes found, best first."""
         links = self.layers[level]
         rows = np.arange(len(queries))[:, None]
         seen = np.zeros((len(queries), len(links) + 1), bool)
@@ -77,7 +82,7 @@ class Graph(NamedTuple):
             own = np.hstack([own, _keys(reached, self._products(queries[rows[:, 0]], reached))])
             best[rows[:, 0]] = own = np.sort(np.partition(own, beam)[:, :beam])
             rows = rows[~(own & 1).all(axis=1)]
-        return _nodes(best), self._products(queries, _nodes(best))
+        return _nodes(best)
 
     def _flood(
         self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray, least: float
@@ -101,14 +106,14 @@ class Graph(NamedTuple):
         # A search cannot yet reach the other nodes of the batch, so they are candidates as well.
         peers = np.where(nodes == nodes[:, None], NONE, nodes)
         for level in reversed(range(len(self.layers))):
-            found, _ = self._search(level, queries, found, beam if level <= top_level else max(1, beam // 8))
+            found = self._search(level, queries, found, beam if level <= top_level else max(1, beam // 8))
             if level <= top_level:
                 links = self.layers[level]
                 links[nodes] = self._diverse(nodes, np.hstack([found, peers]), beam, links.shape[1])
                 self._link_back(links, nodes)
 
     def _link_back(self, links: np.ndarray, nodes: np.ndarray) -> None:
-        """Offer each new node to its neighbours, which keep their first half of links and the nearest of the rest."""
+        """Offer each new node to its neighbours, which choose their links afresh."""
         width = links.shape[1]
         mutual = (links[links[nodes]] == nodes[:, None, None]).any(axis=2)
         rows, places = np.nonzero((links[nodes] != NONE) & ~mutual)
@@ -118,17 +123,19 @@ class Graph(NamedTuple):
         owners, column = targets[order][bounds[:-1]], ranges(0, np.diff(bounds))
         offers = np.full((len(owners), column.max(initial=0) + 1), NONE)
         offers[np.repeat(np.arange(len(owners)), np.diff(bounds)), column] = nodes[rows[order]]
-        candidates = np.hstack([links[owners, width // 2 :], offers[:, :width]])
-        keys = _keys(candidates, self._products(self.vectors[owners], candidates))
-        links[owners, width // 2 :] = _nodes(np.sort(keys)[:, : width - width // 2])
+        candidates = np.hstack([links[owners], offers[:, :width]])
+        links[owners] = self._diverse(owners, candidates, width + _SPARE_CANDIDATES, width)
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, beam: int, width: int) -> np.ndarray:
         """Choose links: first the candidates that are nearer to the node than to any chosen one, then the nearest."""
         queries = self.vectors[nodes]
-        candidates = np.pad(candidates, ((0, 0), (0, width)), constant_values=NONE)
+        candidates = np.pad(candidates, ((0, 0), (0, max(0, width - candidates.shape[1]))), constant_values=NONE)
         candidates = _nodes(np.sort(_keys(candidates, self._products(queries, candidates)))[:, : max(beam, width)])
-        products, vectors = self._products(queries, candidates), self.vectors[candidates]
-        overshadows = vectors @ vectors.transpose(0, 2, 1) > products[:, None, :]
+        products = self._products(queries, candidates)
+        overshadows = np.empty((*candidates.shape, candidates.shape[1]), bool)
+        for rows in _steps(len(nodes), candidates.shape[1] * queries.shape[1]):
+            vectors = self.vectors.take(candidates[rows], axis=0)
+            overshadows[rows] = vectors @ vectors.transpose(0, 2, 1) > products[rows, None, :]
         passed_over = candidates == NONE
         for place in range(candidates.shape[1] - 1):
             passed_over[:, place + 1 :] |= overshadows[:, place, place + 1 :] & ~passed_over[:, place, None]
@@ -137,9 +144,7 @@ class Graph(NamedTuple):
     def _products(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The product of each query with each node in its row; -2 for ``NONE``."""
         products = np.empty(nodes.shape, np.float32)
-        step = max(1, _VALUES_PER_STEP // (nodes.shape[1] * queries.shape[1]))
-        for first in range(0, len(nodes), step):
-            rows = slice(first, first + step)
+        for rows in _steps(len(nodes), nodes.shape[1] * queries.shape[1]):
             products[rows] = (self.vectors.take(nodes[rows], axis=0) @ queries[rows, :, None])[:, :, 0]
         return np.where(nodes == NONE, np.float32(-2), products)
 
@@ -147,13 +152,16 @@ class Graph(NamedTuple):
 def pair_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """The inner products of the listed pairs of rows, computed a bounded number at a time."""
     products = np.empty(len(left_rows), left.dtype)
-    step = max(1, _VALUES_PER_STEP // left.shape[1])
-    for first in range(0, len(products), step):
-        pairs = slice(first, first + step)
+    for pairs in _steps(len(products), left.shape[1]):
         products[pairs] = np.einsum("ij,ij->i", left[left_rows[pairs]], right[right_rows[pairs]])
     return products
 
 
+def _steps(count: int, values_per_row: int) -> Iterator[slice]:
+    step = max(1, _VALUES_PER_STEP // values_per_row)
+    return (slice(first, first + step) for first in range(0, count, step))
+
+
 def _keys(nodes: np.ndarray, products: np.ndarray) -> np.ndarray:
     """Integers that sort by falling product and hold the node. Bit 0 is set once a node needs no more expanding."""
     distances = (np.float32(2) - products).view(np.int32).astype(np.int64)
