@@ -8,7 +8,6 @@ which rules out most of a corpus before any of its text is moved.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import run_bounds, scramble, slices, unpack, words_at
-from holdfast.operators.skew import join_spread
+from holdfast.operators.skew import is_small, join_spread
 from holdfast.sources.storage import materialize, materialize_steps
 
 _MAX_LEADS = 64
@@ -33,18 +32,22 @@ def shared_fragments(texts: DataFrame, window: int, max_bucket: int) -> DataFram
     fragments: a fuller one is split by ranges of leads, down to single windows if need be.
     """
     leads = min(_MAX_LEADS, 1 << max(1, 2 * window // 3).bit_length() - 1)
-    places = materialize_steps(texts.sparkSession, lambda: _not_alone(_places(texts, window, leads)))
-    rows, settled = materialize(_with_bytes(places, texts, window)), []
+
+    def fetched() -> DataFrame:
+        return _with_bytes(materialize(_not_alone(_places(texts, window, leads))), texts, window)
+
+    rows = materialize_steps(texts.sparkSession, fetched)
     while leads > 1:
         versions = rows.groupBy("bucket", F.xxhash64("lead", "fragment")).count()
         sizes = versions.groupBy("bucket").agg(F.count("*").alias("versions"), F.sum("count").alias("size"))
-        crowded = materialize(sizes.where(F.col("versions") > max_bucket))
+        crowded = materialize(sizes.where(F.col("versions") > max_bucket).drop("versions"))
         if crowded.isEmpty():
             break
         leads = max(1, leads // _SPLIT_WAYS)
-        settled.append(join_spread(rows, crowded, ["bucket"], "size", _PLACE, "left_anti"))
-        rows = materialize(_split(join_spread(rows, crowded, ["bucket"], "size", _PLACE, "left_semi"), window, leads))
-    return reduce(DataFrame.unionByName, settled, rows)
+        rows = _split(join_spread(rows, crowded, ["bucket"], "size", _PLACE, "left"), window, leads)
+        # After a broadcast, splitting again on each reading is cheaper than storing all fragments again.
+        rows = rows if is_small(crowded) else materialize(rows)
+    return rows
 
 
 def _places(texts: DataFrame, window: int, leads: int) -> DataFrame:
@@ -128,17 +131,18 @@ def _with_bytes(places: DataFrame, texts: DataFrame, window: int) -> DataFrame:
 
 
 def _split(rows: DataFrame, window: int, leads: int) -> DataFrame:
-    """Cut fragments where their windows' leads pass a multiple of ``leads``.
+    """Cut the fragments that have a bucket ``size`` where their windows' leads pass a multiple of ``leads``.
 
     The new bucket is the hash of the bytes that all windows with such leads have in common. That is
     longer than the anchor, so the old bucket falls apart, yet equal windows stay together.
     """
-    last_lead = f"lead - length(fragment) + {window}"
-    parts = rows.selectExpr("*", f"explode(sequence(({last_lead}) div {leads} * {leads}, lead, {leads})) AS low")
-    return parts.selectExpr("*", f"least(lead, low + {leads - 1}) AS high").selectExpr(
-        f"xxhash64(substring(fragment, lead - low + 1, {window - leads + 1}), low) AS bucket",
-        "CAST(high AS int) AS lead",
-        f"substring(fragment, lead - high + 1, high - low + {window}) AS fragment",
+    lowest = f"(lead - length(fragment) + {window}) div {leads} * {leads}"
+    parts = rows.selectExpr("*", f"explode_outer(if(size > 0, sequence({lowest}, lead, {leads}), NULL)) AS low")
+    common = f"substring(fragment, lead - low + 1, {window - leads + 1})"
+    return parts.selectExpr("*", f"int(least(lead, low + {leads - 1})) AS high").selectExpr(
+        f"if(low IS NULL, bucket, xxhash64({common}, low)) AS bucket",
+        "high AS lead",
+        f"if(low IS NULL, fragment, substring(fragment, lead - high + 1, high - low + {window})) AS fragment",
         "doc_id",
-        "CAST(start + lead - high AS int) AS start",
+        "start + lead - high AS start",
     )
