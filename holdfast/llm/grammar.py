@@ -41,13 +41,15 @@ def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs by new symbols until no pair is frequent.
 
     One pass replaces many pairs: each occurrence whose pair is more frequent than the two that overlap
-    it. A pair can only become rarer, so later passes count just the places that are new or still frequent.
+    it. Later passes count just the places that are new or still frequent, and the whole again when none is left.
     """
     occurs = np.bincount(ids) > 0
     alphabet, sequence = np.flatnonzero(occurs), (np.cumsum(occurs, dtype="<i4") - 1)[ids]
     lengths, rules = np.ones(len(alphabet), np.int64), np.empty(0, "<u8")
-    at = np.arange(len(sequence) - 1)
-    while len(at):
+    at, counted_whole = np.empty(0, np.int64), 0
+    while len(at) or len(sequence) != counted_whole:
+        if not len(at):
+            at, counted_whole = np.arange(len(sequence) - 1), len(sequence)
         neighbours = np.ndarray(len(sequence) - 1, "<u8", sequence, strides=(4,))
         # With the rules in front, a pair that has one is numbered as that rule.
         pairs = np.concatenate([rules, neighbours[at]])
@@ -74,16 +76,15 @@ def compress(ids: np.ndarray) -> Grammar:
     return Grammar(alphabet, rules.view("<i4").reshape(-1, 2), lengths[len(alphabet) :], sequence)
 
 
-def _first_equal(keys: np.ndarray) -> np.ndarray:
-    """For each key, the first position that holds it. Keys that lose their slot in a hash table try the next table."""
-    first, waiting, factor = np.empty(len(keys), np.int64), np.arange(len(keys)), _GOLDEN_RATIO
-    while len(waiting):
-        own, bits = keys.take(waiting), len(waiting).bit_length() + 1
-        slots = (own * np.uint64(factor) >> 64 - bits).view(np.int64)
-        table = np.full(1 << bits, len(keys), np.int32)
-        np.minimum.at(table, slots, waiting.astype(np.int32))
-        first[waiting] = holders = table.take(slots)
-        waiting, factor = waiting[keys.take(holders) != own], factor * _GOLDEN_RATIO % (1 << 64)
+def _first_equal(keys: np.ndarray, factor: int = _GOLDEN_RATIO) -> np.ndarray:
+    """For each key, the first position that holds it. Keys that lose their slot in a hash table try another table."""
+    bits = len(keys).bit_length()
+    slots = (keys * np.uint64(factor) >> 64 - bits).view(np.int64)
+    table = np.full(1 << bits, len(keys), np.int32)
+    np.minimum.at(table, slots, np.arange(len(keys), dtype=np.int32))
+    first = table.take(slots).astype(np.int64)
+    if len(lost := np.flatnonzero(keys.take(first) != keys)):
+        first[lost] = lost.take(_first_equal(keys.take(lost), factor * _GOLDEN_RATIO % (1 << 64)))
     return first
 
 

@@ -24,13 +24,14 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 
 from holdfast.errors import InputError
-from holdfast.llm.arrays import apply_sliced, binary_array, bounds_of, unpack
+from holdfast.llm.arrays import apply_sliced, binary_array, unpack
+from holdfast.llm.chunk_memory import ChunkMemory
 
 ID = np.dtype("<u4")
 SLICE_BYTES = 4 << 20
 MAX_FILE_BYTES = 128 << 20
-_MAX_REMEMBERED_CHUNKS = 600_000
-_MAX_REMEMBERED_BYTES = 32
+# At most 150 MB per worker.
+_MAX_REMEMBERED_CHUNKS = 1 << 21
 _WORDS_PER_TEXT = 100
 _TEXTS_PER_CALL = 64
 
@@ -80,8 +81,8 @@ class FileTokenizer:
         """Within a task: the ids of all texts, each followed by ``end_id`` if given, and each text's bounds."""
         data, bounds = unpack(texts)
         cuts = _cuts(data, bounds) if self._chunked else np.unique(bounds)
-        chunks = binary_array(data, cuts).dictionary_encode()
-        packed, chunk_bounds = unpack(self._recall(chunks.dictionary).take(chunks.indices))
+        memory = self._per_worker("memory", lambda _: ChunkMemory(_MAX_REMEMBERED_CHUNKS))
+        packed, chunk_bounds = unpack(memory.recall(data, cuts, self._encode_new))
         ids, bounds = packed.view(ID), chunk_bounds[np.searchsorted(cuts, bounds)] // ID.itemsize
         if end_id is None:
             return ids, bounds
@@ -94,20 +95,9 @@ class FileTokenizer:
             shared[name] = build(shared["definition"])
         return shared[name]
 
-    def _recall(self, distinct: pa.Array) -> pa.Array:
-        """The packed ids of each chunk, encoding only those that this worker does not remember."""
-        memory = self._per_worker("memory", lambda _: {})
-        chunks = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(memory.get, chunks), object, len(chunks))
-        new = np.flatnonzero(np.equal(found, None))
-        if len(new):
-            found[new] = self._encode_chunks([chunk.decode(errors="replace") for chunk in chunks[new]])
-            memory.update(pair for pair in zip(chunks[new], found[new]) if len(pair[0]) <= _MAX_REMEMBERED_BYTES)
-        if len(memory) > _MAX_REMEMBERED_CHUNKS:
-            # The chunks that turned up last tend to be the rare ones.
-            for _ in range(len(memory) - _MAX_REMEMBERED_CHUNKS * 3 // 4):
-                memory.popitem()
-        return pa.array(found, pa.large_binary())
+    def _encode_new(self, chunks: pa.Array) -> pa.Array:
+        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
+        return pa.array(self._encode_chunks(texts), pa.binary())
 
     def _encode_chunks(self, chunks: list[str]) -> np.ndarray:
         """The packed ids of each chunk."""
