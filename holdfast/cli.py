@@ -14,11 +14,11 @@ from holdfast.models.checkpoints import CallerCheckpoints
 from holdfast.operators.generation import GREEDY, GenerationSettings
 from holdfast.operators.mixing import REPLAY_PERCENT, as_dataset
 from holdfast.operators.sampling import DEFAULT_SEED, SPLIT_WEIGHTS
-from holdfast.plans import corpus, datasets, inference, logs, scoring
+from holdfast.plans import corpus, datasets, inference, logs, scoring, uploads
 from holdfast.queries.catalog import QUERIES
 from holdfast.session import build_session, literal_table
-from holdfast.sources.csv_files import read_csv_in_order
-from holdfast.sources.datasets import read_dataset_as_text, with_example_id
+from holdfast.sources.csv_files import read_folder
+from holdfast.sources.datasets import read_dataset_as_text, read_examples
 from holdfast.sources.outputs import Output, Tables
 from holdfast.sources.storage import write_table
 from holdfast.sources.tables import SCHEMAS
@@ -34,6 +34,12 @@ def run_query(spark: SparkSession, args: Namespace) -> Tables:
     return {args.name: result}
 
 
+def run_check(spark: SparkSession, args: Namespace) -> Tables:
+    """List the CSV files below ROOT that are empty or malformed, with the first fault and its line."""
+    report = uploads.fault_report(read_folder(spark, args.root, r"\.csv\z"), args.strict)
+    return {"faults": report.where("status != 'ok'")}
+
+
 def run_import(spark: SparkSession, args: Namespace) -> Tables:
     """Import the files ROOT/UPLOAD/DATASET/SPLIT.csv, setting bad ones aside."""
     return datasets.import_folder(spark, args.root, args.output, args.tasks)
@@ -41,7 +47,7 @@ def run_import(spark: SparkSession, args: Namespace) -> Tables:
 
 def run_split(spark: SparkSession, args: Namespace) -> Tables:
     """Cut CSV datasets into splits of exact size."""
-    tables = {name: with_example_id(read_csv_in_order(spark, path)) for name, path in args.dataset}
+    tables = {name: read_examples(spark, path) for name, path in args.dataset}
     weights = {name: float(weight) for name, weight in args.weights}
     return datasets.split_datasets(tables, args.output, weights, args.seed)
 
@@ -69,7 +75,7 @@ def run_evaluate(spark: SparkSession, args: Namespace) -> Tables:
     load = resolve_name(args.loader)
     checkpoints = CallerCheckpoints({run: partial(load, path) for run, path in args.checkpoints})
     settings = GenerationSettings(args.max_new_tokens, args.temperature, args.top_p, args.do_sample, args.seed)
-    examples = with_example_id(read_csv_in_order(spark, args.test_csv))
+    examples = read_examples(spark, args.test_csv)
     families = literal_table(spark, args.parents, SCHEMAS["run_families"])
     task = _task(args, args.task)
     return inference.evaluate_checkpoints(examples, checkpoints, families, args.root, args.batch, settings, task)
@@ -83,7 +89,7 @@ def run_score(spark: SparkSession, args: Namespace) -> Tables:
 
 def run_report(spark: SparkSession, args: Namespace) -> Tables:
     """Write tidy logs and a report from the trainer states in the run folders of ROOT."""
-    return logs.report_run_folders(spark, args.root, args.output, args.folder_per_run)
+    return logs.report_run_folders(spark, args.root, args.output)
 
 
 def build_parser() -> ArgumentParser:
@@ -103,6 +109,7 @@ def build_parser() -> ArgumentParser:
     query.add_argument("data_dir", metavar="DATA_DIR")
     query.add_argument("--output", help="where to publish the result as Parquet")
 
+    command(run_check, "root").add_argument("--strict", action="store_true", help="fail on any fault")
     command(run_import, "root", "output")
 
     split = command(run_split, "output")
@@ -131,7 +138,7 @@ def build_parser() -> ArgumentParser:
     score = command(run_score, "gold_csv", "root", "output")
     score.add_argument("--batch", help="one dated folder; by default all")
 
-    command(run_report, "root", "output").add_argument("--folder-per-run", action="store_true")
+    command(run_report, "root", "output")
 
     for sub in (split, mix, evaluate):
         sub.add_argument("--seed", type=int, default=DEFAULT_SEED)

@@ -15,6 +15,10 @@ class MissingColumnsError(InputError):
     """A table or file lacks a column that the job needs."""
 
 
+class MalformedFileError(InputError):
+    """A CSV file ends inside a quote, has a record wider than its header, or is no UTF-8."""
+
+
 class UnknownTaskError(InputError):
     """A row is tagged with a task that is not registered."""
 

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.text import or_empty
 
+_SPECIAL = '",\r\n\ufeff'
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_CELL = rf'(?:{_QUOTED}|(?!")){_PLAIN}'
 _EMPTY_LINES = r"(?:\r?\n)*+"
+_RECORD = rf"(?!\z){_CELL}(?:,{_CELL})*+(?:(?:\r?\n)++|\z)"
 _START = rf"\A\ufeff?+{_EMPTY_LINES}"
 
 
@@ -25,20 +28,32 @@ def first_line(text: Column | str) -> Column:
     return F.regexp_extract(or_empty(text), rf"{_START}((?:[^\r\n]++|\r(?!\n))*+)", 1)
 
 
-def first_record(text: Column | str) -> Column:
-    """The header record, which unlike the first line may hold quoted line breaks."""
-    return F.regexp_extract(or_empty(text), f"{_START}({_CELL}(?:,{_CELL})*+)", 1)
+def preamble(text: Column | str) -> Column:
+    """Any byte-order mark and empty lines that a file starts with."""
+    return F.regexp_extract(text, _START, 0)
+
+
+def leading_record(text: Column | str) -> Column:
+    """The first of :func:`records`; empty if there is none."""
+    return F.regexp_extract(text, rf"\A{_RECORD}", 0)
 
 
 def records(text: Column | str) -> Column:
-    """The non-empty records of a well-formed file, the header first."""
-    pattern = rf"\G(?:\A\ufeff)?+{_EMPTY_LINES}(?!\z)({_CELL}(?:,{_CELL})*+)"
-    return F.regexp_extract_all(text, F.lit(pattern), 1)
+    """The records of a text without a preamble, each with the line breaks after it, up to any open quote."""
+    return F.regexp_extract_all(text, F.lit(rf"\G{_RECORD}"), 0)
 
 
 def raw_cells(record: Column | str) -> Column:
     """The cells of a record, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{_QUOTED})?+[^,]*+)"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,((?:{_QUOTED})?+{_PLAIN})"), 1)
+
+
+def width(record: Column) -> Column:
+    return F.size(raw_cells(record))
+
+
+def line_feeds(text: Column | str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
 
 
 def unquote(cell: Column) -> Column:
@@ -54,17 +69,17 @@ def cells(record: Column | str) -> Column:
 
 
 def quotes_are_closed(text: Column | str) -> Column:
-    """False for a file that ends inside a quoted cell."""
-    return F.rlike(text, F.lit(rf"{_START}{_CELL}(?:(?:,|\r?\n){_CELL})*+\z"))
-
-
-def fits_width(text: Column | str, width: Column) -> Column:
-    """Whether every quote is closed and no record has more than ``width`` cells."""
-    record = f"{_CELL}(?:,{_CELL}){{0,%1$d}}+"
-    return F.rlike(text, F.format_string(rf"{_START}{record}(?:\r?\n{record})*+\z", width - 1))
+    """False for a text that starts with a record and ends inside a quoted cell."""
+    return F.rlike(text, F.lit(rf"\A{_CELL}(?:(?:,|\r?\n){_CELL})*+\z"))
 
 
 def quote(value: Column) -> Column:
     """``value`` as a cell: empty if null, and in quotes only where it needs them."""
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(reduce(or_, [value.contains(special) for special in '",\r\n']), quoted).otherwise(or_empty(value))
+    return F.when(reduce(or_, [value.contains(special) for special in _SPECIAL]), quoted).otherwise(or_empty(value))
+
+
+def line(values: Column | str) -> Column:
+    """``values`` as a record. A lone empty cell is quoted, since readers skip an empty line."""
+    joined = F.array_join(F.transform(values, quote), ",")
+    return F.when((F.size(values) == 1) & (or_empty(F.get(values, 0)) == ""), '""').otherwise(joined)

@@ -9,16 +9,14 @@ term per previous token. So Spark counts the pairs, and the whole descent then r
 shards of previous tokens, whose size is bounded by the vocabulary and not by the corpus.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import WHITE_SPACE_CLASS
 from holdfast.models.schedule import Schedule
 from holdfast.models.vocabularies import END_OF_TEXT_ID, UNKNOWN_ID
 from holdfast.operators.mixing import stack
@@ -26,8 +24,6 @@ from holdfast.sources.storage import materialize
 from holdfast.sources.tables import SCHEMAS
 
 TUNING_SCHEDULE = Schedule(epochs=3, learning_rate=3.0)
-STEPS_PER_EPOCH = 8
-VOCABULARY_SIZE = 32_000
 
 # Added to the count of a previous token when its gradient is averaged, so that rare ones move little.
 DAMPING = 20
@@ -38,22 +34,10 @@ _SHARD_SCHEMA = "run string, previous bigint, token_id bigint, boost double, ste
 )
 
 
-def build_vocabulary(texts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """``(token, token_id)`` for the ``size`` commonest white-space tokens; all others count as unknown."""
-    words = texts.select(F.explode(F.split("text", f"[{WHITE_SPACE_CLASS}]+")).alias("token"))
-    common = words.groupBy("token").count().where("token <> ''").orderBy(F.desc("count"), "token").limit(size)
-    return common.selectExpr("token", f"{END_OF_TEXT_ID}L + row_number() OVER (ORDER BY count DESC, token) AS token_id")
-
-
-def training_part(key: str, seed: int) -> Column:
-    """The mini-batch of a training text. Held-out texts take negative parts, one for each set."""
-    return F.expr(f"int(pmod(xxhash64({seed}, {key}), {STEPS_PER_EPOCH}))")
-
-
 def count_pairs(encoded: DataFrame) -> DataFrame:
     """``(run, part, previous, token_id, n)`` over the ``input_ids`` of each run and part.
 
-    The end-of-text token stands before and after every text.
+    A part is a mini-batch, or if negative a held-out set. The end-of-text token stands before and after every text.
     """
     end = f"array({END_OF_TEXT_ID}L)"
     pairs = f"inline(arrays_zip(concat({end}, input_ids), concat(input_ids, {end}))) AS (previous, token_id)"
@@ -100,10 +84,10 @@ class Tuner:
         rows = counts.selectExpr("*", "0D AS boost")
         if start is not None:
             rows = rows.unionByName(start.selectExpr("*", "0 AS part", "0L AS n"))
-        prior, rates = self._prior, _rates(self._schedule)
+        prior, schedule = self._prior, self._schedule
 
         def descend(shard: pd.DataFrame) -> pd.DataFrame:
-            return _Shard(shard, prior).descend(rates).assign(run=shard["run"].iat[0])
+            return _Shard(shard, prior).descend(schedule).assign(run=shard["run"].iat[0])
 
         rows = rows.join(self._untuned.drop("token"), "token_id")
         sharded = rows.selectExpr("*", f"pmod(xxhash64(previous), {self._shards}) AS shard")
@@ -121,8 +105,8 @@ class Tuner:
     def trainer_log(self, steps: DataFrame, validation_part: int) -> DataFrame:
         """The steps in the shape of a trainer log, ready for :mod:`holdfast.operators.logs`."""
         metrics = ["loss", "entropy", "mean_token_accuracy"]
-        rates = F.lit([0.0, *_rates(self._schedule)])
-        position = ["run", "bigint(step) AS step", f"step / {STEPS_PER_EPOCH} AS epoch"]
+        rates = F.lit([0.0, *self._schedule.rates()])
+        position = ["run", "bigint(step) AS step", f"step / {self._schedule.steps_per_epoch} AS epoch"]
         training = steps.where("part >= 0").withColumn("learning_rate", F.get(rates, "step")).selectExpr(
             "2L * step AS log_id",
             *position,
@@ -138,11 +122,6 @@ class Tuner:
         return stack([empty, training, evaluation])
 
 
-def _rates(schedule: Schedule) -> Sequence[float]:
-    n_steps = schedule.epochs * STEPS_PER_EPOCH
-    return [schedule.rate_at((step + 0.5) / n_steps) for step in range(n_steps)]
-
-
 class _Shard:
     """The boosts of some previous tokens of one run, in arrays with an entry per pair."""
 
@@ -154,16 +133,16 @@ class _Shard:
         self._pair_no, self._part, self._n = by_pair.ngroup().to_numpy(), rows["part"].to_numpy(), rows["n"].to_numpy()
         self._others = others
 
-    def descend(self, rates: Sequence[float]) -> pd.DataFrame:
+    def descend(self, schedule: Schedule) -> pd.DataFrame:
         """Run projected gradient descent. Returns the final boosts, followed by the totals of each step."""
         held_out = np.unique(self._part[self._part < 0])
         totals = [(0, part, *self._measure(part)[0]) for part in held_out]
-        for step, rate in enumerate(rates, 1):
-            part = (step - 1) % STEPS_PER_EPOCH
+        for step, rate in enumerate(schedule.rates(), 1):
+            part = (step - 1) % schedule.steps_per_epoch
             measured, direction = self._measure(part)
             totals.append((step, part, *measured))
             self._boost = np.maximum(self._boost - rate * direction, 0)
-            if step % STEPS_PER_EPOCH == 0:
+            if step % schedule.steps_per_epoch == 0:
                 totals += [(step, part, *self._measure(part)[0]) for part in held_out]
         boosts = self._pairs[["previous", "token_id"]].astype("Int64").assign(boost=self._boost)
         steps = pd.DataFrame(totals, columns=["step", "part", *_TOTALS]).astype({"step": "Int32", "part": "Int32"})

@@ -27,8 +27,10 @@ class CallerCheckpoints:
 
     runs_per_pass = 1
 
-    def __init__(self, loaders: Mapping[str, Callable[[], Model]], batch_size: int = 32):
-        self.runs = list(loaders)
+    def __init__(
+        self, loaders: Mapping[str, Callable[[], Model]], batch_size: int = 32, calls_per_commit: int = 100_000
+    ):
+        self.runs, self.calls_per_commit = list(loaders), calls_per_commit
         self._loaders = dict(loaders)
         self._batch_size = batch_size
 
@@ -71,6 +73,7 @@ class LetterCheckpoints:
     # A letter's logit is its score divided by this.
     SCORE_PER_LOGIT = 100
     runs_per_pass = 64
+    calls_per_commit = 200_000_000
 
     def __init__(self, vocabularies: Vocabularies):
         self.runs = vocabularies.runs

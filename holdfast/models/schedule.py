@@ -3,15 +3,23 @@
 from dataclasses import dataclass
 from math import cos, pi
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from holdfast.operators.sampling import DEFAULT_SEED
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long to train, and a learning rate that warms up linearly and then falls along a cosine."""
+    """How long to train, and a learning rate that warms up linearly and then falls along a cosine.
+
+    The training rows are dealt by a hash into ``steps_per_epoch`` mini-batches, each of which makes one update.
+    A larger corpus thus makes the batches larger, and affords more steps.
+    """
 
     epochs: int
     learning_rate: float
+    steps_per_epoch: int = 8
     warmup_share: float = 0.03
     seed: int = DEFAULT_SEED
 
@@ -20,3 +28,12 @@ class Schedule:
         if progress < self.warmup_share:
             return self.learning_rate * progress / self.warmup_share
         return self.learning_rate * (1 + cos(pi * (progress - self.warmup_share) / (1 - self.warmup_share))) / 2
+
+    def rates(self) -> list[float]:
+        """The learning rate of every step."""
+        n_steps = self.epochs * self.steps_per_epoch
+        return [self.rate_at((step + 0.5) / n_steps) for step in range(n_steps)]
+
+    def mini_batch(self, *key: str) -> Column:
+        """The step of each epoch in which the row with this key is learned."""
+        return F.pmod(F.xxhash64(F.lit(self.seed), *key), F.lit(self.steps_per_epoch)).cast("int")

@@ -1,64 +1,66 @@
 """A classifier from prompts to option letters that can go on learning from saved weights.
 
 Spark ML's linear classifiers always start from zero, so they cannot show forgetting. This one is
-trained by iterative parameter mixing (McDonald, Hall and Mann, 2010): in each epoch the examples are
-dealt into shards of bounded size, every shard runs gradient descent from the current weights, and
-Spark averages the changes. Words are hashed, so the weights take 3 MB whatever the corpus.
+trained by synchronous gradient descent: at each step the gradients are summed where the examples lie, for
+any number of models at once. The sums are in fixed point, so the weights do not depend on the partitioning
+at all. Words are hashed and shared between tasks, so the weights take 3 MB whatever the corpus; only the
+intercept is each task's own.
 """
 
 from collections.abc import Iterator, Sequence
-from math import ceil
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.words import hashed_words, offsets_of
 from holdfast.models.baselines import class_index
 from holdfast.models.schedule import Schedule
-from holdfast.session import parallelism
 from holdfast.tasks import Task
 
 LETTERS = ("A", "B", "C")
 N_FEATURES = 1 << 18
-CLASSIFIER_SCHEDULE = Schedule(epochs=2, learning_rate=1.0)
+MAX_TASKS = 16
+CLASSIFIER_SCHEDULE = Schedule(epochs=2, learning_rate=2.0, steps_per_epoch=1)
 
-_ROWS_PER_SHARD = 50_000
-_MIN_SHARDS = 8
-_BATCH_SIZE = 32
-_INITIAL_SQUARED_GRADIENT = 0.1
-# A shard reports its summed loss as the change of this feature, which no word hashes to.
-_LOSS_FEATURE = -1
+# Added, per example, to the curvature by which a word's gradient is divided, so that rare words move little.
+_DAMPING = 0.0025
+_FIXED_POINT = 1 << 20
+_SUMS = [*LETTERS, "presence", "curvature"]
 
 
-def encode_examples(examples: DataFrame, task: Task) -> DataFrame:
+def encode_examples(examples: DataFrame, task: Task, task_no: int) -> DataFrame:
     """Each example's ``features``, the hashes of its prompt's words, and its ``target`` letter's index, if any."""
-    features, target = hashed_words(task.prompt(), N_FEATURES), class_index(task, task.target())
-    return examples.select("dataset", "example_id", "split", features.alias("features"), target.alias("target"))
+    columns = {"features": hashed_words(task.prompt(), N_FEATURES), "target": class_index(task, task.target())}
+    encoded = examples.withColumns({"task_no": F.lit(task_no), **columns})
+    return encoded.select("task_no", "example_id", "split", *columns)
 
 
 def untrained() -> np.ndarray:
-    return np.zeros((N_FEATURES, len(LETTERS)), np.float32)
+    """A row of weights for each hashed word, and then one for each task's intercept."""
+    return np.zeros((N_FEATURES + MAX_TASKS, len(LETTERS)), np.float32)
 
 
-def train(examples: DataFrame, weights: np.ndarray, schedule: Schedule) -> Iterator[tuple[np.ndarray, float | None]]:
-    """Learn from the examples that have a target. Yields the weights and the mean loss of each epoch.
+def train(
+    examples: DataFrame, start: np.ndarray, schedule: Schedule, percents: Sequence[float] = (0,)
+) -> Iterator[tuple[list[np.ndarray], list[float | None]]]:
+    """Train a model per percent from ``start``, on the examples with a target and a ``min_percent`` up to its own.
 
-    Shards and their order follow from a hash of the keys, so partitioning and retries change nothing.
+    Yields after each epoch the models and their mean losses. No example is shuffled.
     """
-    labelled = examples.where("target IS NOT NULL")
-    n_rows = labelled.count()
-    n_shards = max(_MIN_SHARDS, ceil(n_rows / _ROWS_PER_SHARD))
-    n_tasks = min(n_shards, parallelism(examples.sparkSession))
-    for epoch in range(schedule.epochs):
-        turn = f"xxhash64({schedule.seed}, {epoch}, dataset, example_id)"
-        dealt = labelled.selectExpr("features", "target", f"{turn} AS turn", f"int(pmod({turn}, {n_shards})) AS shard")
-        features, changes = _from_table(_sum_changes(dealt.repartitionById(n_tasks, "shard"), weights, schedule, epoch))
-        learned = features != _LOSS_FEATURE
-        weights = weights.copy()
-        weights[features[learned]] += changes[learned] / max(n_rows, 1)
-        yield weights, float(changes[~learned, 0].sum() / n_rows) if n_rows else None
+    models, rates = [start] * len(percents), iter(schedule.rates())
+    for _ in range(schedule.epochs):
+        totals = np.zeros((len(models), 2))
+        for step in range(schedule.steps_per_epoch):
+            batch = examples.where(F.col("target").isNotNull() & (schedule.mini_batch("task_no", "example_id") == step))
+            sums, rate = _sum_gradients(batch, models, percents), next(rates)
+            own_sums = [sums.filter(pc.field("model_no") == model_no) for model_no in range(len(models))]
+            models, step_totals = zip(*[_step(weights, own, rate) for weights, own in zip(models, own_sums)])
+            totals += step_totals
+        yield list(models), [float(loss / n_rows) if n_rows else None for n_rows, loss in totals]
 
 
 def with_probabilities(examples: DataFrame, models: Sequence[np.ndarray]) -> DataFrame:
@@ -66,14 +68,13 @@ def with_probabilities(examples: DataFrame, models: Sequence[np.ndarray]) -> Dat
     shared = examples.sparkSession.sparkContext.broadcast(list(models))
 
     @F.arrow_udf("array<double>")
-    def apply_models(features: pa.Array) -> pa.Array:
-        values, sizes = features.flatten().to_numpy(), features.value_lengths().to_numpy()
-        scores = np.hstack([_probabilities(weights, values, sizes) for weights in shared.value])
+    def apply_models(features: pa.Array, tasks: pa.Array) -> pa.Array:
+        scores = np.hstack([_probabilities(weights, features, tasks) for weights in shared.value])
         return pa.FixedSizeListArray.from_arrays(scores.ravel(), scores.shape[1]).cast(pa.list_(pa.float64()))
 
     kept = [name for name in examples.columns if name != "features"]
     return (
-        examples.select(*kept, apply_models("features").alias("scores"))
+        examples.select(*kept, apply_models("features", "task_no").alias("scores"))
         .selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS model_no")
         .selectExpr(*kept, "model_no", f"slice(scores, model_no * {len(LETTERS)} + 1, {len(LETTERS)}) AS probabilities")
         .selectExpr("*", "int(array_position(probabilities, array_max(probabilities))) - 1 AS choice")
@@ -82,7 +83,7 @@ def with_probabilities(examples: DataFrame, models: Sequence[np.ndarray]) -> Dat
 
 def mean_losses(examples: DataFrame, models: Sequence[np.ndarray]) -> list[float | None]:
     """Each model's mean cross-entropy on the examples that have a target, in one pass."""
-    scored = with_probabilities(examples.where("target IS NOT NULL").select("features", "target"), models)
+    scored = with_probabilities(examples.where("target IS NOT NULL").select("features", "task_no", "target"), models)
     losses = dict(scored.groupBy("model_no").agg(F.expr("-avg(ln(probabilities[target]))")).collect())
     return [losses.get(model_no) for model_no in range(len(models))]
 
@@ -99,43 +100,65 @@ def load_weights(spark: SparkSession, path: str) -> np.ndarray:
     return weights
 
 
-def _sum_changes(shards: DataFrame, weights: np.ndarray, schedule: Schedule, epoch: int) -> pa.Table:
-    shared = shards.sparkSession.sparkContext.broadcast(weights)
+def _sum_gradients(batch: DataFrame, models: Sequence[np.ndarray], percents: Sequence[float]) -> pa.Table:
+    """The :data:`_SUMS` per model, task and feature. In the place of its curvature, an intercept has the loss."""
+    shared = batch.sparkSession.sparkContext.broadcast(list(models))
+    keys = ["model_no", "task_no", "feature"]
 
-    def descend(shard: pa.Table) -> pa.Table:
-        return _descend(shard.sort_by("turn"), shared.value, schedule, epoch)
+    def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for task_no, (model_no, percent) in product(rows["task_no"].unique().to_pylist(), enumerate(percents)):
+                own = rows.filter(np.less_equal(rows["min_percent"], percent) & np.equal(rows["task_no"], task_no))
+                if len(own):
+                    features, sums = _partial_sums(own, shared.value[model_no], task_no)
+                    names = [np.full(len(features), number) for number in (model_no, task_no)]
+                    yield pa.record_batch([*names, features, *sums], [*keys, *_SUMS])
 
-    # Decimal sums are exact, so the result does not depend on the order in which shards arrive.
-    sums = [F.expr(f"double(sum(CAST({letter} AS decimal(28, 6)))) AS {letter}") for letter in LETTERS]
-    changes = shards.groupBy("shard").applyInArrow(descend, _table_schema()).groupBy("feature").agg(*sums).toArrow()
+    schema = ", ".join(f"{name} bigint" for name in [*keys, *_SUMS])
+    partial = batch.select("features", "target", "task_no", "min_percent").mapInArrow(gradients, schema)
+    totals = partial.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _SUMS]).toArrow()
     shared.destroy()
-    return changes
-
-
-def _descend(shard: pa.Table, start: np.ndarray, schedule: Schedule, epoch: int) -> pa.Table:
-    """One pass of AdaGrad over a shard. Returns the change of each weight, times the shard's rows."""
-    lists, targets = shard["features"].combine_chunks(), shard["target"].to_numpy()
-    sizes = lists.value_lengths().to_numpy()
-    offsets, features = offsets_of(sizes), lists.flatten().to_numpy()
-    weights, squares, loss = start.astype(float), np.full(N_FEATURES, _INITIAL_SQUARED_GRADIENT), 0.0
-    for first in range(0, len(sizes), _BATCH_SIZE):
-        last = min(first + _BATCH_SIZE, len(sizes))
-        batch, batch_sizes = features[offsets[first] : offsets[last]], sizes[first:last]
-        errors, truth = _probabilities(weights, batch, batch_sizes), (np.arange(last - first), targets[first:last])
-        loss -= np.log(errors[truth]).sum()
-        errors[truth] -= 1
-        errors /= np.sqrt(batch_sizes)[:, None]
-        np.add.at(squares, batch, np.repeat((errors**2).sum(1), batch_sizes))
-        rates = schedule.rate_at((epoch + (first + last) / 2 / len(sizes)) / schedule.epochs) / np.sqrt(squares[batch])
-        for column, letter_errors in zip(weights.T, errors.T):
-            np.subtract.at(column, batch, rates * np.repeat(letter_errors, batch_sizes))
-    (changed,) = (weights != start).any(1).nonzero()
-    changes = np.vstack([(weights[changed] - start[changed]) * len(sizes), np.full(len(LETTERS), loss)])
-    return _as_table(np.append(changed, _LOSS_FEATURE), changes)
-
-
-def _probabilities(weights: np.ndarray, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    logits = np.add.reduceat(weights.take(features, 0), offsets_of(sizes)[:-1], dtype=float) / np.sqrt(sizes)[:, None]
+    return totals.sort_by([(key, "ascending") for key in keys])
+
+
+def _partial_sums(rows: pa.RecordBatch, weights: np.ndarray, task_no: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    words, sizes = rows["features"].flatten().dictionary_encode(), rows["features"].value_lengths().to_numpy()
+    errors, truth = _probabilities(weights, rows["features"], rows["task_no"]), (np.arange(len(rows)), rows["target"])
+    losses, presence = -np.log(errors[truth] + np.finfo(float).tiny), 1 / np.sqrt(sizes)
+    errors[truth] -= 1
+    of_words = np.rint(np.vstack([errors.T, np.ones(len(rows)), presence]) * presence * _FIXED_POINT)
+    of_intercept = np.rint(np.vstack([errors.T, np.ones(len(rows)), losses]) * _FIXED_POINT).sum(axis=1)
+    indices = words.indices.to_numpy().astype(np.intp)
+    sums = [np.append(np.bincount(indices, np.repeat(own, sizes)), total) for own, total in zip(of_words, of_intercept)]
+    return np.append(words.dictionary, N_FEATURES + task_no), [column.astype(np.int64) for column in sums]
+
+
+def _step(weights: np.ndarray, table: pa.Table, rate: float) -> tuple[np.ndarray, tuple[float, float]]:
+    """The next weights, and the number and loss of the examples.
+
+    Words that most prompts of a task share would all push the same way and overshoot. So the words are
+    centred on their task's mean, and that task's intercept takes up the difference.
+    """
+    *gradient, presence, curvature = (table[name].to_numpy() / _FIXED_POINT for name in _SUMS)
+    gradient, features, tasks = np.column_stack(gradient), table["feature"].to_numpy(), table["task_no"].to_numpy()
+    is_word = features < N_FEATURES
+    of_task = np.zeros(MAX_TASKS, int)
+    of_task[tasks[~is_word]] = np.flatnonzero(~is_word)
+    n_rows, words, intercepts = presence[~is_word].sum(), features[is_word], of_task[tasks[is_word]]
+    means = (presence[is_word] / presence[intercepts])[:, None]
+
+    change = np.zeros(weights.shape)
+    scale = np.bincount(words, curvature[is_word])[words] + _DAMPING * n_rows
+    np.subtract.at(change, words, (gradient[is_word] - means * gradient[intercepts]) / scale[:, None])
+    np.subtract.at(change, features[intercepts], means * change[words])
+    change[features[~is_word]] -= gradient[~is_word] / presence[~is_word, None]
+    return (weights + rate * change).astype(np.float32), (n_rows, curvature[~is_word].sum())
+
+
+def _probabilities(weights: np.ndarray, features: pa.Array, tasks: pa.Array) -> np.ndarray:
+    sizes = features.value_lengths().to_numpy()
+    sums = np.add.reduceat(weights.take(features.flatten().to_numpy(), 0), offsets_of(sizes)[:-1], dtype=float)
+    logits = sums / np.sqrt(sizes)[:, None] + weights[N_FEATURES + tasks.to_numpy()]
     odds = np.exp(logits - logits.max(1, keepdims=True))
     return odds / odds.sum(1, keepdims=True)
 

@@ -1,71 +1,19 @@
-"""Tokenizers for :mod:`holdfast.operators.tokens`."""
+"""Choosing a tokenizer for :mod:`holdfast.operators.tokens`."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.errors import InputError
-from holdfast.functions.text import or_empty
-from holdfast.models.vocabularies import END_OF_TEXT_ID, Vocabularies
-from holdfast.sources.storage import Folder
-
-# Published tokenizer files stay well below this size.
-MAX_TOKENIZER_FILE_BYTES = 256 << 20
+from holdfast.models.vocabularies import END_OF_TEXT_ID, Tokenizers
 
 
-class WordTokenizer:
-    """Exact lookup of white-space tokens in one run's vocabulary, or in the run that a column names."""
+class RunTokenizer:
+    """The tokenizer of one run, or for each text that of the run which a column names."""
 
     pad_id = END_OF_TEXT_ID
 
-    def __init__(self, vocabularies: Vocabularies, run: str | Column):
-        self._vocabularies = vocabularies
+    def __init__(self, tokenizers: Tokenizers, run: str | Column):
+        self._tokenizers = tokenizers
         self._run = F.lit(run)
 
     def encode(self, texts: DataFrame, max_length: int | None) -> DataFrame:
-        return self._vocabularies.encode(texts.withColumn("_run", self._run), "_run", max_length).drop("_run")
-
-
-class SubwordTokenizer:
-    """A checkpoint's ``tokenizer.json``, run by the optional ``tokenizers`` package.
-
-    Padding uses ``pad_token``; a model without one passes its end-of-text token.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, pad_token: str):
-        if Folder(spark, path).size() > MAX_TOKENIZER_FILE_BYTES:
-            raise InputError(f"{path} is too large to be a tokenizer file")
-        folder, _, name = str(path).rpartition("/")
-        definition = Folder(spark, folder or ".").read_text(name)
-        self.pad_id = _parse(definition).token_to_id(pad_token)
-        if self.pad_id is None:
-            raise InputError(f"{path} has no token {pad_token}")
-        self._definition = spark.sparkContext.broadcast(definition)
-
-    def encode(self, texts: DataFrame, max_length: int | None) -> DataFrame:
-        definition = self._definition
-
-        @F.arrow_udf("n_tokens bigint, input_ids array<bigint>")
-        def encode_subwords(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = _parse(definition.value)
-            for batch in batches:
-                ids = [item.ids for item in tokenizer.encode_batch_fast(batch.to_pylist(), add_special_tokens=False)]
-                lengths = pa.array(map(len, ids), pa.int64())
-                kept = pa.array([row[:max_length] for row in ids], pa.list_(pa.int64()))
-                yield pa.StructArray.from_arrays([lengths, kept], ["n_tokens", "input_ids"])
-
-        encoded = texts.withColumn("_encoded", encode_subwords(or_empty("text")))
-        return encoded.select("*", "_encoded.*").drop("text", "_encoded")
-
-
-def _parse(definition: str):
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    # The spelling of a special token inside a text is ordinary text.
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+        return self._tokenizers.encode(texts.withColumn("_run", self._run), "_run", max_length).drop("_run")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.text import WHITE_SPACE_CLASS, or_empty
 from holdfast.functions.words import offsets_of, positions_in, split_words
+from holdfast.operators.skew import join_spread
+from holdfast.sources.storage import materialize
 
 # The ids that every vocabulary reserves.
 UNKNOWN_ID, END_OF_TEXT_ID = 0, 1
@@ -23,14 +25,18 @@ WEIGHT_COLUMNS = ("weight_a", "weight_b", "weight_c")
 MAX_BROADCAST_ENTRIES = 1_000_000
 
 
-class Vocabularies(Protocol):
-    """The vocabularies of several runs."""
+class Tokenizers(Protocol):
+    """The tokenizers of several runs."""
 
     runs: list[str]
 
     def encode(self, texts: DataFrame, run: str, max_length: int | None) -> DataFrame:
         """Replace ``text`` with ``n_tokens`` and ``input_ids`` under the run that column ``run`` names."""
 
+
+class Vocabularies(Tokenizers, Protocol):
+    """The word-level vocabularies of several runs."""
+
     def weigh(self, requests: DataFrame) -> DataFrame:
         """Replace the ``runs`` array with a row per ``run`` and the ``sums`` of its weights over ``prompt``."""
 
@@ -122,4 +128,6 @@ class JoinedVocabularies:
         words = F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE_CLASS}]+"), 0)
         distinct = keyed.select("_key", or_empty(text).alias(text)).distinct()
         exploded = distinct.select("_key", "_key.run", F.posexplode_outer(words).alias("position", "token"))
-        return exploded.join(self._tokens, ["run", "token"], "left")
+        # The words of a template occur in every text.
+        in_use = materialize(exploded.groupBy("run", "token").count().join(self._tokens, ["run", "token"]))
+        return join_spread(exploded, in_use, ["run", "token"], "count", ["_key", "position"], "left")

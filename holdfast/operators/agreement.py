@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.answers import fold_answer
+from holdfast.operators.skew import join_spread
 from holdfast.sources.storage import materialize
 from holdfast.tasks import QA, Task
 
@@ -18,17 +19,17 @@ EXAMPLES_PER_BLOCK = 4096
 
 def rerun_drift(predictions: DataFrame, task: Task = QA) -> DataFrame:
     """For each batch of a run after its first, how the answers differ from the batch before."""
-    files = predictions.select("run", "batch").distinct()
+    files = predictions.groupBy("run", "batch").count()
     neighbours = files.selectExpr(
-        "run",
-        "batch",
+        "*",
         "lag(batch) OVER (PARTITION BY run ORDER BY batch) AS previous_batch",
         "lead(batch) OVER (PARTITION BY run ORDER BY batch) AS next_batch",
     )
     reruns = materialize(neighbours.where("previous_batch IS NOT NULL OR next_batch IS NOT NULL"))
 
     # An answer takes part in its own batch's comparison as the new one, and in the next as the old.
-    answers = predictions.where("example_id IS NOT NULL").join(reruns, ["run", "batch"])
+    keyed = predictions.where("example_id IS NOT NULL")
+    answers = join_spread(keyed, reruns, ["run", "batch"], "count", ["prediction_id"])
     sides = answers.withColumn("answer", fold_answer("prediction", task)).selectExpr(
         "run",
         "example_id",
@@ -50,7 +51,8 @@ def rerun_drift(predictions: DataFrame, task: Task = QA) -> DataFrame:
         F.expr("count_if(old IS NULL) AS n_added"),
         F.expr("count_if(new IS NULL) AS n_dropped"),
     )
-    compared = reruns.where("previous_batch IS NOT NULL").drop("next_batch").join(counts, ["run", "batch"], "left")
+    later = reruns.where("previous_batch IS NOT NULL").select("run", "batch", "previous_batch")
+    compared = later.join(counts, ["run", "batch"], "left")
     return compared.fillna(0).withColumn("changed_share", F.try_divide("n_changed", "n_shared"))
 
 

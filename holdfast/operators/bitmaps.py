@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.ordering import sum_before
+from holdfast.sources.storage import materialize
 
 
 def word_of(key: str) -> str:
@@ -40,7 +41,7 @@ def count_distinct(df: DataFrame, by: Sequence[str], key: str, **conditions: str
 
 def rank_distinct(df: DataFrame, by: Sequence[str], key: str, name: str = "row_no") -> DataFrame:
     """Add the number of different smaller ids in the row's group. Copies stay, and share a number."""
-    words = sum_before(pack(df, by, key, _bits="true"), by, ["word"], F.bit_count("_bits"), "_before")
+    words = sum_before(materialize(pack(df, by, key, _bits="true")), by, ["word"], F.bit_count("_bits"), "_before")
     index = words.selectExpr(*[f"{column} AS _{column}" for column in by], "word AS _word", "_bits", "_before")
     same_word = " AND ".join([f"{word_of(key)} = _word", *[f"{column} <=> _{column}" for column in by]])
     rank = f"_before + bit_count(_bits & ~shiftleft(-1L, int({key} & 63)))"

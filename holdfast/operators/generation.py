@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from holdfast.errors import InputError, require_columns
 from holdfast.functions.answers import extract_answer
+from holdfast.functions.text import null_if_empty
 from holdfast.operators.sampling import DEFAULT_SEED
+from holdfast.sources.csv_records import cell_under
 from holdfast.tasks import QA, Task
 
 RESULT_COLUMNS = ("prompt", "prediction", "raw_generation")
@@ -45,13 +47,14 @@ class Checkpoints(Protocol):
 
     runs: Sequence[str]
     runs_per_pass: int
-    """How many runs are worth generating together before their results are committed."""
+    """How many runs are worth generating together."""
+    calls_per_commit: int
+    """About how many model calls a restartable job makes before it stores them, and so can lose in a stop."""
 
     def continue_prompts(self, requests: DataFrame, runs: Sequence[str], settings: GenerationSettings) -> DataFrame:
         """One row per request and name in its ``runs`` array, which ``run`` and ``continuation`` replace.
 
         A request also has ``example_id`` and ``prompt``. ``runs`` lists all names that may occur.
-        If the requests are partitioned by ranges of ``example_id``, so must each run's result be.
         """
 
 
@@ -67,33 +70,69 @@ def generate(
     runs: Sequence[str] | None = None,
     settings: GenerationSettings = GREEDY,
     task: Task = QA,
-    done: DataFrame | None = None,
 ) -> DataFrame:
     """Each example under each of ``runs``: ``run``, its own columns and :data:`RESULT_COLUMNS`.
 
-    ``raw_generation`` is the prompt followed by the continuation. Pairs of ``(run, example_id)``
-    that are listed in ``done`` are neither generated nor returned.
+    ``raw_generation`` is the prompt followed by the continuation. It is null where the model call failed.
     """
     runs = list(checkpoints.runs if runs is None else runs)
-    if unknown := set(runs) - set(checkpoints.runs):
-        raise InputError(f"no checkpoint for run(s) {', '.join(sorted(unknown))}")
     examples = examples.drop("run", *RESULT_COLUMNS)
-    requests = request_prompts(examples, runs, task)
-    if done is not None:
-        finished = done.where(F.col("run").isin(runs)).groupBy("example_id").agg(F.collect_set("run").alias("_done"))
-        remaining = F.expr("array_except(runs, coalesce(_done, array()))")
-        requests = requests.join(finished, "example_id", "left").withColumn("runs", remaining).where("size(runs) > 0")
-    continued = checkpoints.continue_prompts(requests.drop("_done"), runs, settings)
-    generated = continued.withColumn("raw_generation", F.concat("prompt", "continuation"))
-    return generated.withColumn("prediction", extract_answer("raw_generation", task)).select(
-        "run", *[f"`{name}`" for name in examples.columns], *RESULT_COLUMNS
-    )
+    answered = answer_requests(request_prompts(examples, runs, task), checkpoints, runs, settings, task)
+    return answered.select("run", *[f"`{name}`" for name in examples.columns], *RESULT_COLUMNS)
+
+
+def generate_for_records(
+    records: DataFrame, checkpoints: Checkpoints, run: str, settings: GenerationSettings = GREEDY, task: Task = QA
+) -> DataFrame:
+    """Answer CSV records, given as ``row_no``, ``header`` and ``cells``, and extend both by :data:`RESULT_COLUMNS`.
+
+    Their own columns stay cells, so they may have any names. One named like a new one is overwritten in place.
+    """
+    identity = F.xxhash64(*[name for name in ("file_path", "row_no") if name in records.columns])
+    inputs = [cell_under(F.lit(name)).alias(name) for name in task.inputs]
+    examples = records.select(F.struct("*").alias("_record"), identity.alias("example_id"), *inputs)
+    answered = generate(examples, checkpoints, [run], settings, task).select("_record.*", *RESULT_COLUMNS)
+
+    def value(name: Column, own: Column) -> Column:
+        results = F.coalesce(*[F.when(name == column, null_if_empty(column)) for column in RESULT_COLUMNS])
+        return F.when(name.isin(*RESULT_COLUMNS), results).otherwise(own)
+
+    extended = {"header": result_header(), "cells": F.zip_with(result_header(), "cells", value)}
+    return answered.withColumns(extended).drop(*RESULT_COLUMNS)
+
+
+def result_header() -> Column:
+    """A file's ``header``, followed by those :data:`RESULT_COLUMNS` that it lacks."""
+    return F.concat("header", F.array_except(F.lit(list(RESULT_COLUMNS)), "header"))
+
+
+def with_prompt(examples: DataFrame, task: Task = QA) -> DataFrame:
+    """Add each example's ``prompt``. No label is needed."""
+    return require_columns(examples, ["example_id", *task.inputs], "test examples").withColumn("prompt", task.prompt())
 
 
 def request_prompts(examples: DataFrame, runs: Sequence[str], task: Task = QA) -> DataFrame:
-    """Add each example's ``prompt`` and the ``runs`` that are to continue it. No label is needed."""
-    require_columns(examples, ["example_id", *task.inputs], "test examples")
-    return examples.withColumns({"prompt": task.prompt(), "runs": F.lit(list(runs)).cast("array<string>")})
+    """Add each example's ``prompt`` and the ``runs`` that are to continue it."""
+    return with_prompt(examples, task).withColumn("runs", F.lit(list(runs)).cast("array<string>"))
+
+
+def without_done(requests: DataFrame, done: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """``requests`` without the pairs of ``(run, example_id)`` that ``done`` lists."""
+    finished = done.where(F.col("run").isin(list(runs))).groupBy("example_id").agg(F.collect_set("run").alias("_done"))
+    remaining = F.expr("array_except(runs, coalesce(_done, array()))")
+    joined = requests.join(finished, "example_id", "left")
+    return joined.withColumn("runs", remaining).where("size(runs) > 0").drop("_done")
+
+
+def answer_requests(
+    requests: DataFrame, checkpoints: Checkpoints, runs: Sequence[str], settings: GenerationSettings, task: Task
+) -> DataFrame:
+    """One row per request and run, with its ``raw_generation`` and the ``prediction`` in it."""
+    if unknown := set(runs) - set(checkpoints.runs):
+        raise InputError(f"no checkpoint for run(s) {', '.join(sorted(unknown))}")
+    continued = checkpoints.continue_prompts(requests, runs, settings)
+    generated = continued.withColumn("raw_generation", F.concat("prompt", "continuation"))
+    return generated.withColumn("prediction", extract_answer("raw_generation", task))
 
 
 def result_schema(examples: DataFrame) -> StructType:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.ordering import max_before
+from holdfast.operators.skew import join_spread
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import LOG_FIELDS
 
@@ -21,13 +22,15 @@ def duplicate_logs(logs: DataFrame) -> DataFrame:
     so runs are never compared pair by pair.
     """
     values = ", ".join(LOG_FIELDS)
-    extremes = logs.groupBy("run").agg(F.expr(f"struct(min(xxhash64({values})), max(xxhash64({values}))) AS mark"))
-    suspects = materialize(_sharing_a_mark(materialize(extremes)).select("run"))
+    mark = F.expr(f"struct(min(xxhash64({values})), max(xxhash64({values}))) AS mark")
+    extremes = logs.groupBy("run").agg(mark, F.count("*").alias("n_rows"))
+    suspects = materialize(_sharing_a_mark(materialize(extremes)).select("run", "n_rows"))
 
     # Adding zero turns -0.0 into 0.0, which is equal to it but prints differently.
     entry = "to_json(struct(" + ", ".join(f"{field} + 0 AS {field}" for field in LOG_FIELDS) + "))"
+    suspected = join_spread(logs, suspects, ["run"], "n_rows", ["log_id"], "left_semi")
     # As one struct, the pairs are shuffled afresh instead of staying in the join's partitions by run.
-    pairs = logs.join(suspects, "run", "left_semi").selectExpr(f"struct(run, sha2({entry}, 256) AS digest) AS pair")
+    pairs = suspected.selectExpr(f"struct(run, sha2({entry}, 256) AS digest) AS pair")
     digests = pairs.distinct().select("pair.*")
     sums = [f"sum(CAST(conv(substr(digest, {start}, 16), 16, 10) AS decimal(28, 0)))" for start in (1, 17, 33, 49)]
     sets = digests.groupBy("run").agg(F.count("*").alias("n_entries"), F.expr(f"array({', '.join(sums)}) AS mark"))

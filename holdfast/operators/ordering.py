@@ -2,7 +2,8 @@
 
 ``Window.partitionBy(group)`` sends a whole group to one task, and one run or folder can hold a third
 of a table. The operators here cut each group into bounded blocks of neighbouring rows, work on the
-blocks in parallel, and connect them through one summary row per block.
+blocks in parallel, and connect them through one summary row per block. Where a group has very many
+blocks, as with keys that are hashes, the summary is treated in the same way.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,12 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from holdfast.operators.skew import is_small
 from holdfast.sources.storage import materialize
 
-# A 64-bit key is cut into three fields, so no window partition has more than 2^14 distinct keys or
-# 2^25 summary rows, however the keys are distributed.
+# No window holds more than 2^14 distinct keys or summary rows, however the keys are distributed.
 _BLOCK_SHIFT = 14
-_REGION_SHIFT = 39
 
 
 class _Fold(NamedTuple):
@@ -97,29 +97,28 @@ def _fold_before(
     name: str,
     fold: _Fold,
     by_range: bool = False,
+    key_bits: int = 64,
 ) -> DataFrame:
-    """Fold ``value`` over the earlier regions, the earlier blocks of the region and the earlier rows of the block."""
+    """Fold ``value`` over the earlier blocks of the group and the earlier rows of the block. Reads ``df`` twice."""
     *leading, key = order
     # Structs make the group and the leading columns join keys in which null equals null.
-    group = F.struct(F.lit(True).alias("_all"), *by)
-    region = F.struct(*leading, F.shiftright(F.col(key).cast("bigint"), _REGION_SHIFT).alias("_high"))
-    block = F.coalesce(F.shiftright(key, _BLOCK_SHIFT), F.lit(0))
-    rows = df.withColumns({"_block": block, "_group": group, "_region": region, "_value": value})
-    in_block, in_region = ["_block", "_group", "_region"], ["_group", "_region"]
-
-    blocks = rows.groupBy(*in_block).agg(fold.aggregate("_value").alias("_value"))
-    regions = blocks.groupBy(*in_region).agg(fold.aggregate("_value").alias("_value"))
-
-    def before(partition: Sequence[str], position: str) -> Column:
-        return fold.aggregate("_value").over(_earlier(partition, [position]))
-
-    before_region = regions.select(*in_region, before(["_group"], "_region").alias("_carried"))
-    before_block = blocks.join(before_region, in_region).select(
-        *in_block, fold.merge("_carried", before(in_region, "_block")).alias("_carried")
-    )
+    group, lead = (F.struct(F.lit(True).alias("_all"), *columns) for columns in (by, leading))
+    block = F.coalesce(F.shiftright(F.col(key).cast("bigint"), _BLOCK_SHIFT), F.lit(0))
+    rows = df.withColumns({"_group": group, "_lead": lead, "_block": block, "_value": value})
+    in_block = ["_group", "_lead", "_block"]
+
+    blocks = materialize(rows.groupBy(*in_block).agg(fold.aggregate("_value")).toDF("group", "lead", "block", "total"))
+    crowded = blocks.groupBy("group").count().where(F.col("count") > 1 << _BLOCK_SHIFT)
+    if key_bits > 2 * _BLOCK_SHIFT and not is_small(blocks) and not crowded.isEmpty():
+        bits = key_bits - _BLOCK_SHIFT
+        carried = _fold_before(blocks, ["group"], ["lead", "block"], F.col("total"), "carried", fold, key_bits=bits)
+    else:
+        carried = blocks.withColumn("carried", fold.aggregate("total").over(_earlier(["group"], ["lead", "block"])))
+    before_block = carried.select("group", "lead", "block", "carried").toDF(*in_block, "_carried")
     if by_range:
-        rows = rows.join(materialize(before_block), in_block, "left").repartitionByRange(*in_region, "_block")
+        rows = rows.join(materialize(before_block), in_block, "left").repartitionByRange(*in_block)
     else:
         # The window needs the rows shuffled by block anyway, so joining there is free of any broadcast.
         rows = rows.join(before_block.hint("shuffle_hash"), in_block)
-    return rows.withColumn(name, fold.merge("_carried", before(in_block, key))).drop(*in_block, "_value", "_carried")
+    within = fold.aggregate("_value").over(_earlier(in_block, [key]))
+    return rows.withColumn(name, fold.merge("_carried", within)).drop(*in_block, "_value", "_carried")

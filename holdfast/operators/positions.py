@@ -10,19 +10,19 @@ from holdfast.functions.answers import fold_answer, is_correct
 from holdfast.functions.numbers import row_count
 from holdfast.operators.bitmaps import count_distinct, rank_distinct
 from holdfast.operators.ordering import number_rows
-from holdfast.session import concurrently
 from holdfast.sources.storage import materialize
 from holdfast.tasks import QA, Task
 
 RESULT_FILE = ("batch", "run")
 
 
-def number_both(predictions: DataFrame, gold: DataFrame, column: str) -> list[DataFrame]:
-    """The result rows with ``column``, and the gold set, each stored with the ``row_no`` that its ids imply."""
-    results = rank_distinct(predictions, RESULT_FILE, "prediction_id").select(*RESULT_FILE, "row_no", column)
-    return concurrently(
-        gold.sparkSession, lambda: materialize(results), lambda: materialize(number_rows(gold, [], ["example_id"]))
-    )
+def number_results(predictions: DataFrame, column: str) -> DataFrame:
+    """Each result row's file and ``column``, with the ``row_no`` that its id implies."""
+    return rank_distinct(predictions, RESULT_FILE, "prediction_id").select(*RESULT_FILE, "row_no", column)
+
+
+def number_gold(gold: DataFrame) -> DataFrame:
+    return materialize(number_rows(gold, [], ["example_id"]))
 
 
 def score_by_position(

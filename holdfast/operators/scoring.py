@@ -18,7 +18,7 @@ from holdfast.functions.answers import extract_answer, fold_answer, is_correct
 from holdfast.functions.numbers import row_count
 from holdfast.operators.lineage import with_parent
 from holdfast.operators.ordering import latest
-from holdfast.session import parallelism
+from holdfast.operators.skew import each_with_each
 from holdfast.sources.storage import materialize
 from holdfast.tasks import QA, Task
 
@@ -126,7 +126,7 @@ def align(predictions: DataFrame, gold: DataFrame, task: Task = QA, strict: bool
     answers = counted_answers(predictions)
     if strict:
         require_aligned(coverage(grade(answers, gold, task), gold))
-    due = _due_answers(materialize(predictions.select("run").distinct()), gold).withColumn("due", F.lit(True))
+    due = each_with_each(gold, "example_id", predictions.select("run").distinct()).withColumn("due", F.lit(True))
     return due.join(answers.where("example_id IS NOT NULL"), ["run", "example_id"], "full").select(
         "run",
         "example_id",
@@ -138,17 +138,6 @@ def align(predictions: DataFrame, gold: DataFrame, task: Task = QA, strict: bool
     )
 
 
-def _due_answers(runs: DataFrame, gold: DataFrame) -> DataFrame:
-    """The answers that are owed: every run owes one to every example.
-
-    Gold is cut into shards and each run claims all of them, so either side may be of any size.
-    """
-    shards = parallelism(gold.sparkSession)
-    claims = runs.selectExpr("run", f"explode(sequence(0L, {shards - 1}L)) AS _shard")
-    sharded = gold.repartition(shards, "example_id").selectExpr("*", f"pmod(xxhash64(example_id), {shards}) AS _shard")
-    return sharded.join(claims, "_shard").drop("_shard")
-
-
 def echo_audit(generations: DataFrame, gold: DataFrame, task: Task = QA) -> DataFrame:
     """Per run, the score when answers come from the whole text and from the continuation alone.
 

@@ -15,7 +15,7 @@ def is_small(table: DataFrame) -> bool:
     """Whether a stored table of narrow rows may be broadcast; never in a session that has broadcasts turned off."""
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    return not table.select().offset(MAX_BROADCAST_ROWS).take(1)
 
 
 def join_spread(
@@ -47,3 +47,16 @@ def join_spread(
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), count))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
     return dealt.join(repeated.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
+
+
+def each_with_each(large: DataFrame, key: Column | str, small: DataFrame) -> DataFrame:
+    """The cross product, for results that must hold a row for every run and every example.
+
+    ``large`` is cut by ``key`` into a shard per task, and each shard meets a copy of ``small``. Nothing is
+    broadcast, so either side may be of any size.
+    """
+    shards = parallelism(large.sparkSession)
+    sharded = large.withColumn("_shard", F.pmod(F.xxhash64(key), F.lit(shards)).cast("int"))
+    copies = small.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    sharded, copies = (side.repartitionById(shards, "_shard") for side in (sharded, copies))
+    return sharded.join(copies.hint("shuffle_hash"), "_shard").drop("_shard")

@@ -1,5 +1,7 @@
 """Saved trainer states: JSON documents with a run's settings and its whole log history."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +27,20 @@ def parse_states(states: DataFrame) -> DataFrame:
     and keeps its text in ``unreadable_json``.
     """
     settings = ", ".join(f"{key} string" for key in SETTING_KEYS.values())
-    schema = f"state struct<{settings}, log_history array<string>>, complete boolean, fault string"
-    # The parser stops after the first value. Wrapping the state makes it notice what follows too.
-    wrapped = F.concat(F.lit('{"state":'), "state_json", F.lit(',"complete":true}'))
+    # The parser stops after the first value. So the state is listed before a mark that no text can hold,
+    # and whatever else follows it either breaks the syntax or moves that mark.
+    mark = f"end_{uuid4().hex}"
+    schema = f"{mark} array<struct<{settings}, log_history array<string>, {mark} boolean>>, fault string"
+    wrapped = F.concat(F.lit(f'{{"{mark}":['), "state_json", F.lit(f',{{"{mark}":true}}]}}'))
     parsed = states.withColumn("doc", F.from_json(wrapped, schema, _STRICT_JSON)).selectExpr(
-        "*", "if(doc.complete AND doc.fault IS NULL, doc.state.log_history, NULL) AS history"
+        "*",
+        f"get(doc.{mark}, 0) AS state",
+        f"if(get(doc.{mark}, 1).{mark} AND doc.fault IS NULL, get(doc.{mark}, 0).log_history, NULL) AS history",
     )
     return parsed.selectExpr(
         "state_id",
         "run",
-        *[f"{_whole_number(f'doc.state.{key}')} AS {name}" for name, key in SETTING_KEYS.items()],
+        *[f"{_whole_number(f'state.{key}')} AS {name}" for name, key in SETTING_KEYS.items()],
         "history IS NOT NULL AS readable",
         "history",
         "array_size(history) AS n_entries",
@@ -80,6 +86,16 @@ def entry_cells(entries: DataFrame) -> DataFrame:
     return entries.selectExpr("run", "entry_no", f"{cells} AS cells")
 
 
+def numeric_cells(entries: DataFrame) -> DataFrame:
+    """Like :func:`entry_cells`, for the fields whose value is a number, which NaN and infinity are."""
+    # As text, a number and a string of digits look alike, so each string gets a letter in front first.
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    up_to_a_string_value = rf'\G((?:[^"]++|{string}\s*+:|"(?:NaN|-?Infinity)")*+)"((?:[^"\\]++|\\.)*+")'
+    marked = entries.withColumn("entry", F.regexp_replace("entry", up_to_a_string_value, '$1"s$2'))
+    numbers = F.map_filter("cells", lambda _, text: text.try_cast("double").isNotNull())
+    return entry_cells(marked).withColumn("cells", numbers)
+
+
 def _whole_number(text: str) -> str:
     """SQL for a count that a trainer may have saved as ``3`` or as ``3.0``."""
     return f"try_cast(try_cast({text} AS decimal(38, 9)) AS bigint)"

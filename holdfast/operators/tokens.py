@@ -15,7 +15,7 @@ LENGTH_PERCENTILES = (50, 90, 95, 99)
 
 
 class Tokenizer(Protocol):
-    """What the jobs need of a tokenizer; see :mod:`holdfast.models.tokenizers` for two of them."""
+    """What the jobs need of a tokenizer; see :mod:`holdfast.models.tokenizers`."""
 
     pad_id: int
 

@@ -1,4 +1,4 @@
-"""Uploaded CSV files, held as rows of ``(file_path, csv_text)``. Each has a header of its own."""
+"""Uploaded CSV files, each with a header of its own."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,23 +7,27 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import MissingColumnsError, require_none
 from holdfast.functions import csv_text
-from holdfast.functions.text import null_if_empty
+from holdfast.functions.text import translate_words
 from holdfast.operators.routing import is_registered
+from holdfast.sources.csv_records import CsvFiles, pick_columns
 from holdfast.tasks import QA, STRESS, TASKS, Task, by_task
 
 # The columns that each kind of job needs of a file.
 REQUIREMENTS = {"qa": QA.columns, "stress": STRESS.columns, "mixed": ("dataset",), "inference": QA.inputs}
 
-# The records of a file larger than this are shared among tasks before their cells are parsed.
-LARGE_FILE_BYTES = 4 << 20
-
+_FAULTS = {
+    "empty": "no readable text",
+    "not_utf8": "no readable text",
+    "open_quote": "unclosed quote",
+    "wide_record": "record wider than header",
+}
 _UPLOAD_PATH = r"\A[^/]+/([^/]+)/(train|val|test)\.csv\z"
 
 
 def check_headers(
     files: DataFrame, requirements: Mapping[str, Sequence[str]] = REQUIREMENTS, strict: bool = False
 ) -> DataFrame:
-    """For each file and requirement, the columns that its header lacks. ``strict`` fails on any."""
+    """Per ``(file_path, csv_text)`` and requirement, the columns that its header lacks. ``strict`` fails on any."""
     wanted = F.create_map(*[F.lit(item) for name, columns in requirements.items() for item in (name, list(columns))])
     headers = files.select("file_path", csv_text.cells(csv_text.first_line("csv_text")).alias("header"))
     checks = (
@@ -36,56 +40,36 @@ def check_headers(
     return checks
 
 
-def rejected_files(files: DataFrame, tasks: Sequence[Task] = TASKS) -> DataFrame:
-    """``(file_path, reason, csv_text)`` for the files that cannot be imported."""
-    described = _describe(files).withColumn(
-        "absent", F.array_except(by_task(tasks, lambda task: F.lit(list(task.columns))), "header")
-    )
-    reason = (
-        F.when(F.col("split") == "", "path is not UPLOAD/DATASET/SPLIT.csv")
-        .when(~is_registered(tasks), "unknown dataset")
-        .when(F.isnull("csv_text"), "no readable text")
-        .when(
-            ~csv_text.fits_width("csv_text", F.size("header")),
-            F.when(csv_text.quotes_are_closed("csv_text"), "record wider than header").otherwise("unclosed quote"),
-        )
-        .when(F.size("absent") > 0, F.expr("concat('missing columns: ', array_join(absent, ','))"))
+def obstacle(required: Column) -> Column:
+    """Why a job that needs the ``required`` columns cannot take a file; null if it can."""
+    absent = F.array_except(required, "header")
+    return F.when(F.col("status") != "ok", translate_words(F.col("status"), _FAULTS)).when(
+        F.size(absent) > 0, F.concat(F.lit("missing columns: "), F.array_join(absent, ","))
     )
-    # Exploding a list of at most one reason filters without checking each file a second time.
-    return described.select("file_path", F.explode(F.array_compact(F.array(reason))).alias("reason"), "csv_text")
 
 
-def parse_files(files: DataFrame, tasks: Sequence[Task] = TASKS, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """One numbered, tagged row per record of files that :func:`rejected_files` lets through."""
+def rejected_files(csv: CsvFiles, tasks: Sequence[Task] = TASKS) -> DataFrame:
+    """``(file_path, reason, fault_line)`` for the files that cannot be imported."""
+    return _described(csv, tasks).files.where("reason IS NOT NULL").select("file_path", "reason", "fault_line")
+
+
+def parse_files(csv: CsvFiles, tasks: Sequence[Task] = TASKS) -> DataFrame:
+    """One numbered, tagged row per record of the files that are not :func:`rejected_files`."""
     fields = list(dict.fromkeys(field for task in tasks for field in task.columns))
+    rows = pick_columns(_described(csv, tasks).where("reason IS NULL"), fields, "file_path", "task", "split")
 
-    def position(field: str) -> Column:
+    def of_own_task(field: str) -> Column:
         owners = [task for task in tasks if field in task.columns]
-        return F.when(is_registered(owners), F.array_position("header", field).cast("int") - 1)
-
-    def split_records(part: DataFrame) -> DataFrame:
-        located = _describe(part).withColumn("positions", F.array(*map(position, fields)))
-        numbered = F.posexplode(csv_text.records("csv_text")).alias("line_no", "record")
-        return located.select("file_path", "task", "split", "positions", numbered).where("line_no > 0")
-
-    large = F.octet_length("csv_text") > large_file_bytes
-    shared = split_records(files.where(large)).repartition("file_path", F.shiftright("line_no", 8))
-    records = split_records(files.where(~large)).union(shared).withColumn("cells", csv_text.raw_cells("record"))
-    picked = F.transform("positions", lambda index: F.get("cells", index))
-    return records.withColumn("values", F.transform(F.transform(picked, csv_text.unquote), null_if_empty)).selectExpr(
-        "file_path",
-        "line_no - 1L AS row_no",
-        "task AS dataset",
-        "split",
-        *[f"values[{index}] AS `{field}`" for index, field in enumerate(fields)],
-    )
+        return F.when(is_registered(owners), F.col(f"`{field}`")).alias(field)
+
+    return rows.select("file_path", "row_no", F.col("task").alias("dataset"), "split", *map(of_own_task, fields))
 
 
-def _describe(files: DataFrame) -> DataFrame:
-    return files.select(
-        "file_path",
-        "csv_text",
-        F.regexp_extract("file_path", _UPLOAD_PATH, 1).alias("task"),
-        F.regexp_extract("file_path", _UPLOAD_PATH, 2).alias("split"),
-        csv_text.cells(csv_text.first_record("csv_text")).alias("header"),
+def _described(csv: CsvFiles, tasks: Sequence[Task]) -> CsvFiles:
+    task, split = (F.regexp_extract("file_path", _UPLOAD_PATH, group) for group in (1, 2))
+    reason = (
+        F.when(F.col("split") == "", "path is not UPLOAD/DATASET/SPLIT.csv")
+        .when(~is_registered(tasks), "unknown dataset")
+        .otherwise(obstacle(by_task(tasks, lambda task: F.lit(list(task.columns)))))
     )
+    return csv.with_columns(task=task, split=split).with_columns(reason=reason)

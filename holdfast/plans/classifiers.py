@@ -12,6 +12,7 @@ from holdfast.errors import require_columns
 from holdfast.models import baselines, softmax
 from holdfast.models.schedule import Schedule
 from holdfast.operators import mixing
+from holdfast.operators.sampling import nested_samples
 from holdfast.operators.scoring import held_out
 from holdfast.session import concurrently, literal_table
 from holdfast.sources.csv_files import to_file_name
@@ -21,7 +22,7 @@ from holdfast.tasks import Task
 
 TARGET_RETENTION = 0.8
 
-# Each step of the search trains this many shares side by side, and so cuts its range to a quarter.
+# Each step of the search trains this many shares in one pass, and so cuts its range to a quarter.
 _PROBES_PER_STEP = 3
 _LOG_SCHEMA = "log_id bigint, run string, step bigint, epoch double, loss double, eval_loss double"
 
@@ -65,25 +66,22 @@ class ForgettingExperiment:
         self._spark, self._output, self._schedule = first.sparkSession, output, schedule
         self._first_name, self._second_name = first_task.name, second_task.name
 
-        def encode(examples: DataFrame, task: Task) -> DataFrame:
-            return materialize(softmax.encode_examples(mixing.as_dataset(examples, task), task))
+        def encode(examples: DataFrame, task: Task, task_no: int) -> DataFrame:
+            return materialize(softmax.encode_examples(mixing.as_dataset(examples, task), task, task_no))
 
         self._first, self._second = concurrently(
-            self._spark, partial(encode, first, first_task), partial(encode, second, second_task)
+            self._spark, partial(encode, first, first_task, 0), partial(encode, second, second_task, 1)
         )
         seen_in_training = [rows.where("split IN ('train', 'val')") for rows in (self._first, self._second)]
         self._first_content, self._second_content = fingerprint(*seen_in_training)
 
     def first_stage(self) -> str:
         """The folder of the run that learns the first task from nothing."""
-        return self._train(self._first_name, self._first, None, data=self._first_content)
+        return self._runs({self._first_name: 0}, None)[self._first_name]
 
-    def second_stage(self, run: str, percent: float) -> str:
-        """The folder of a run that goes on from the saved first stage, replaying ``percent`` of its rows."""
-        rows = self._second
-        if percent:
-            rows = rows.union(mixing.replay_sample(self._first, percent, self._schedule.seed))
-        return self._train(run, rows, self.first_stage(), data=self._second_content, percent=percent)
+    def second_stages(self, percents: Mapping[str, float]) -> dict[str, str]:
+        """The folders of runs that go on from the saved first stage, each replaying its percent of that task's rows."""
+        return self._runs(percents, self.first_stage())
 
     def compare(self, percent: float = mixing.REPLAY_PERCENT) -> Tables:
         """Train the second stage with and without replay.
@@ -91,7 +89,7 @@ class ForgettingExperiment:
         Stores each run's ``letters`` for the first task's test set, and the ``scores`` they earn.
         """
         runs = {self._first_name: self.first_stage()}
-        runs |= self._second_stages({self._second_name: 0, f"{self._second_name}-replay": percent})
+        runs |= self.second_stages({self._second_name: 0, f"{self._second_name}-replay": percent})
         with Output(self._spark, f"{self._output}/comparison").publish() as folder:
             letters = write_table(self._answers(held_out(self._first), runs), f"{folder}/letters")
             accuracy = _accuracy(letters, "run")
@@ -118,7 +116,7 @@ class ForgettingExperiment:
         probes, enough = [0, 100, *_between(0, 100)], None
         while probes:
             names = {f"{self._second_name}-replay{percent}": percent for percent in probes}
-            trials |= {names[run]: scores for run, scores in self._accuracies(self._second_stages(names)).items()}
+            trials |= {names[run]: scores for run, scores in self._accuracies(self.second_stages(names)).items()}
             enough = min((percent for percent in trials if (retention(percent, "val") or 0) >= target), default=None)
             probes = _between(max(percent for percent in trials if percent < enough), enough) if enough else []
 
@@ -137,23 +135,35 @@ class ForgettingExperiment:
         with Output(self._spark, f"{self._output}/search").publish() as folder:
             return {"trials": write_table(report, folder)}
 
-    def _second_stages(self, percents: Mapping[str, float]) -> dict[str, str]:
-        stages = [partial(self.second_stage, run, percent) for run, percent in percents.items()]
-        return dict(zip(percents, concurrently(self._spark, *stages)))
-
-    def _train(self, run: str, rows: DataFrame, parent: str | None, **notes: object) -> str:
-        saved = Output(self._spark, f"{self._output}/runs/{to_file_name(run)}")
-        notes |= {"parent": parent, **asdict(self._schedule)}
-        if folder := saved.finished(**notes):
-            return folder
+    def _runs(self, percents: Mapping[str, float], parent: str | None) -> dict[str, str]:
+        """The folder of each run. Those that are not saved yet are trained together, on nested samples."""
+        saved = {run: Output(self._spark, f"{self._output}/runs/{to_file_name(run)}") for run in percents}
+        notes = {"parent": parent, "data": self._second_content if parent else self._first_content}
+        notes = {run: {"percent": percent, **notes, **asdict(self._schedule)} for run, percent in percents.items()}
+        folders = {run: saved[run].finished(**notes[run]) for run in percents}
+        due = [run for run, folder in folders.items() if not folder]
+        if not due:
+            return folders
+
+        shares, own = [percents[run] for run in due], self._second if parent else self._first
+        rows = mixing.training_rows(own).withColumn("min_percent", F.lit(0))
+        if any(shares):
+            replayed = nested_samples(mixing.training_rows(self._first), [*filter(None, shares)], self._schedule.seed)
+            rows = rows.union(replayed.where("min_percent IS NOT NULL"))
         start = self._weights(parent) if parent else softmax.untrained()
-        models, losses = zip(*softmax.train(mixing.training_rows(rows), start, self._schedule))
-        eval_losses = softmax.mean_losses(rows.where("split = 'val'"), models)
-        log = [(epoch, run, epoch, float(epoch), *pair) for epoch, pair in enumerate(zip(losses, eval_losses), 1)]
-        with saved.publish(**notes) as folder:
-            softmax.save_weights(self._spark, models[-1], f"{folder}/weights")
-            literal_table(self._spark, log, _LOG_SCHEMA).write.parquet(f"{folder}/log")
-        return folder
+        epochs, losses = zip(*softmax.train(rows, start, self._schedule, shares))
+        eval_losses = softmax.mean_losses(own.where("split = 'val'"), [model for models in epochs for model in models])
+
+        def save(index: int, run: str) -> str:
+            history = zip([of_epoch[index] for of_epoch in losses], eval_losses[index :: len(due)])
+            steps = self._schedule.steps_per_epoch
+            log = [(epoch, run, epoch * steps, float(epoch), *pair) for epoch, pair in enumerate(history, 1)]
+            with saved[run].publish(**notes[run]) as folder:
+                softmax.save_weights(self._spark, epochs[-1][index], f"{folder}/weights")
+                literal_table(self._spark, log, _LOG_SCHEMA).write.parquet(f"{folder}/log")
+            return folder
+
+        return folders | dict(zip(due, concurrently(self._spark, *[partial(save, *pair) for pair in enumerate(due)])))
 
     def _weights(self, folder: str):
         return softmax.load_weights(self._spark, f"{folder}/weights")

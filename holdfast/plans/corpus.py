@@ -5,24 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.errors import InputError, require_none
-from holdfast.models.tokenizers import WordTokenizer
-from holdfast.models.vocabularies import UNKNOWN_ID, Vocabularies
+from holdfast.errors import InputError, MissingColumnsError, require_none
+from holdfast.models.tokenizers import RunTokenizer
+from holdfast.models.vocabularies import UNKNOWN_ID, Tokenizers
 from holdfast.operators import mixing, routing
 from holdfast.operators.lineage import with_parent
 from holdfast.operators.ordering import number_rows
 from holdfast.operators.routing import FOLDER_SPLIT
 from holdfast.operators.sampling import DEFAULT_SEED
+from holdfast.operators.skew import is_small, join_spread
 from holdfast.operators.tokens import MAX_LENGTH, tokenize
 from holdfast.plans.datasets import write_replay_variants
-from holdfast.sources.datasets import read_dataset_in_order, read_split_as_text
+from holdfast.sources.csv_files import require_header
+from holdfast.sources.csv_records import pick_columns
+from holdfast.sources.datasets import read_dataset, read_split_files
 from holdfast.sources.outputs import Output, Tables, fingerprint
-from holdfast.sources.storage import materialize, write_table
-from holdfast.tasks import TASKS, Task
+from holdfast.sources.storage import frees_scratch, materialize, write_table
+from holdfast.tasks import TASKS, Task, by_task
 
 _TRAINER_FILES = ("train", "val")
 
 
+@frees_scratch
 def route_rows(mixed: DataFrame, output: str, tasks: Sequence[Task] = TASKS) -> Tables:
     """Store the ``routed`` rows by folder and split, their files in input order."""
     routed = routing.route(mixed, tasks)
@@ -30,6 +34,7 @@ def route_rows(mixed: DataFrame, output: str, tasks: Sequence[Task] = TASKS) ->
         return {"routed": write_table(routed, f"{folder}/routed", *FOLDER_SPLIT)}
 
 
+@frees_scratch
 def build_corpus(mixed: DataFrame, output: str, tasks: Sequence[Task] = TASKS, strict: bool = False) -> Tables:
     """Store each folder's train and validation texts as the ``corpus``, numbered in input order.
 
@@ -42,7 +47,7 @@ def build_corpus(mixed: DataFrame, output: str, tasks: Sequence[Task] = TASKS, s
         rejected = write_table(routing.unregistered_tags(rows, tasks), f"{folder}/rejected")
         if strict:
             routing.require_registered(rejected)
-        numbered = number_rows(rows.join(rejected, "folder", "left_anti"), FOLDER_SPLIT, ["row_id"])
+        numbered = number_rows(_outside(rows, rejected), FOLDER_SPLIT, ["row_id"])
         corpus = routing.render_mixed(numbered, supplied, [*FOLDER_SPLIT, "row_no"])
         return {"corpus": write_table(corpus, f"{folder}/corpus", *FOLDER_SPLIT), "rejected": rejected}
 
@@ -50,16 +55,21 @@ def build_corpus(mixed: DataFrame, output: str, tasks: Sequence[Task] = TASKS, s
 def read_training_folders(
     spark: SparkSession, root: str, folders: Sequence[str], tasks: Sequence[Task] = TASKS
 ) -> DataFrame:
-    """The ``train.csv`` and ``val.csv`` of folders in ``root`` as one mixed table. Each file is checked alone."""
-    tables = []
-    for name in folders:
-        for split in _TRAINER_FILES:
-            table = read_split_as_text(spark, root, name, split)
-            routing.supplied_tasks(table, tasks)
-            tables.append(table.withColumns({"folder": F.lit(name), "row_id": F.col("row_no")}).drop("row_no"))
-    return mixing.stack(tables)
+    """The ``train.csv`` and ``val.csv`` of folders in ``root`` as one mixed table, in one scan.
+
+    Each file must be well-formed, and have the columns of the tasks that it has rows of.
+    """
+    csv = require_header(read_split_files(spark, root, folders, _TRAINER_FILES), ["dataset"])
+    fields = list(dict.fromkeys(["dataset", *[field for task in tasks for field in task.columns]]))
+    rows = pick_columns(csv, fields, "file_path", "header", *FOLDER_SPLIT).withColumnRenamed("row_no", "row_id")
+    missing = F.array_except(by_task(tasks, lambda task: F.lit(list(task.columns))), "header")
+    mixed = materialize(routing.with_task(rows).withColumn("missing", missing).drop("task", "header"))
+    lacking = mixed.where("size(missing) > 0").select("file_path", "missing").distinct()
+    require_none(lacking, MissingColumnsError, "files lack the columns of their rows' tasks")
+    return mixed.drop("file_path", "missing")
 
 
+@frees_scratch
 def build_corpus_from_files(
     spark: SparkSession,
     root: str,
@@ -72,6 +82,7 @@ def build_corpus_from_files(
     return build_corpus(read_training_folders(spark, root, folders, tasks), output, tasks, strict)
 
 
+@frees_scratch
 def replay_variant_to_corpus(
     base: DataFrame,
     earlier: DataFrame,
@@ -94,7 +105,7 @@ def replay_variant_to_corpus(
             write_replay_variants(base, earlier, folder, {name: percent}, seed)
 
     schema = mixing.stack([base, earlier]).schema
-    variant = read_dataset_in_order(spark, variants.current(), name, schema, _TRAINER_FILES)
+    variant = read_dataset(spark, variants.current(), name, schema, _TRAINER_FILES)
     keep = ["split", "row_no", "dataset", "example_id"]
     corpus = routing.render_mixed(routing.trainer_splits(variant), [base_task, earlier_task], keep)
     with Output(spark, f"{output}/corpus").publish(**notes) as folder:
@@ -104,41 +115,44 @@ def replay_variant_to_corpus(
 def plan_folders(
     mixed: DataFrame, families: DataFrame, checkpoints: Sequence[str], tasks: Sequence[Task] = TASKS
 ) -> DataFrame:
-    """Each folder's ``parent_run``, and its ``status``: ``ready``, or the first obstacle to tuning on it."""
+    """Each folder's ``parent_run``, its ``status``, which is ``ready`` or the first obstacle, and its ``n_rows``."""
     stray = F.col("split").isin(*_TRAINER_FILES) & ~routing.is_registered(tasks)
-    folders = routing.with_task(mixed).groupBy("folder").agg(F.bool_or(stray).alias("has_strays"))
+    by_folder = routing.with_task(mixed).groupBy("folder")
+    folders = by_folder.agg(F.bool_or(stray).alias("has_strays"), F.count("*").alias("n_rows"))
     status = (
         F.when(F.col("has_strays"), "unknown_task")
         .when(F.isnull("parent_run"), "no_parent")
         .when(F.col("parent_run").isin(list(checkpoints)), "ready")
         .otherwise("no_checkpoint")
     )
-    return materialize(with_parent(folders, families, "folder").select("folder", "parent_run", status.alias("status")))
+    placed = with_parent(folders, families, "folder")
+    return materialize(placed.select("folder", "parent_run", status.alias("status"), "n_rows"))
 
 
+@frees_scratch
 def prepare_finetune_inputs(
     mixed: DataFrame,
     families: DataFrame,
-    vocabularies: Vocabularies,
+    tokenizers: Tokenizers,
     output: str,
     tasks: Sequence[Task] = TASKS,
     folders: Sequence[str] | None = None,
-    max_length: int = MAX_LENGTH,
+    max_length: int | None = MAX_LENGTH,
     strict: bool = False,
 ) -> Tables:
-    """Store the ``tokens`` of each ready folder under its parent's vocabulary, and a ``summary`` of all.
+    """Store the ``tokens`` of each ready folder under its parent's own tokenizer, and a ``summary`` of all.
 
     ``folders`` limits the job to some of them. With ``strict``, one that is not ready fails it.
     """
     mixed = mixed if folders is None else mixed.where(F.col("folder").isin(list(folders)))
     supplied = routing.supplied_tasks(routing.trainer_splits(mixed), tasks)
-    plan = plan_folders(mixed, families, vocabularies.runs, tasks)
+    plan = plan_folders(mixed, families, tokenizers.runs, tasks)
     if strict:
         require_none(plan.where("status <> 'ready'"), InputError, "folders are not ready for tuning")
 
-    ready = routing.trainer_splits(mixed).join(plan.where("status = 'ready'"), "folder")
+    ready = join_spread(routing.trainer_splits(mixed), plan.where("status = 'ready'"), ["folder"], "n_rows", ["row_id"])
     texts = routing.render_mixed(ready, supplied, [*FOLDER_SPLIT, "row_id", "parent_run"])
-    encoded = tokenize(texts, WordTokenizer(vocabularies, F.col("parent_run")), max_length).drop("parent_run")
+    encoded = tokenize(texts, RunTokenizer(tokenizers, F.col("parent_run")), max_length).drop("parent_run")
     counters = {
         "n_train": "count_if(split = 'train')",
         "n_validation": "count_if(split = 'validation')",
@@ -149,7 +163,32 @@ def prepare_finetune_inputs(
     with Output(mixed.sparkSession, output).publish(max_length=max_length) as folder:
         tokens = write_table(encoded, f"{folder}/tokens", *FOLDER_SPLIT)
         counts = tokens.groupBy("folder").agg(*[F.expr(f"{total} AS {name}") for name, total in counters.items()])
-        summary = plan.join(counts, "folder", "left").selectExpr(
-            *plan.columns, *[f"if(status = 'ready', coalesce({name}, 0), NULL) AS {name}" for name in counters]
-        )
+        totals = [f"if(status = 'ready', coalesce({name}, 0), NULL) AS {name}" for name in counters]
+        summary = plan.join(counts, "folder", "left").selectExpr("folder", "parent_run", "status", *totals)
         return {"tokens": tokens, "summary": write_table(summary, f"{folder}/summary")}
+
+
+@frees_scratch
+def tokenize_datasets(
+    texts: DataFrame, families: DataFrame, tokenizers: Tokenizers, output: str, max_length: int | None = None
+) -> Tables:
+    """Store the ``tokens`` of the texts by dataset and split, each under the tokenizer of its dataset's parent.
+
+    Datasets without a parent run, or whose parent has no tokenizer, are listed as ``skipped``.
+    """
+    parent = F.col("parent_run")
+    status = F.when(parent.isNull(), "no_parent").when(~parent.isin(tokenizers.runs), "no_tokenizer")
+    plan = materialize(with_parent(texts.groupBy("dataset").count(), families, "dataset").withColumn("status", status))
+    ready = join_spread(texts, plan.where("status IS NULL"), ["dataset"], "count", ["example_id"])
+    encoded = tokenize(ready.drop("count", "status"), RunTokenizer(tokenizers, parent), max_length)
+    with Output(texts.sparkSession, output).publish(max_length=max_length) as folder:
+        skipped = write_table(plan.where("status IS NOT NULL").drop("count"), f"{folder}/skipped")
+        return {"tokens": write_table(encoded, f"{folder}/tokens", "dataset", "split"), "skipped": skipped}
+
+
+def _outside(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of folders that are not in the stored table ``rejected``. Their sizes matter only for a shuffle."""
+    if is_small(rejected):
+        return rows.join(F.broadcast(rejected), "folder", "left_anti")
+    sized = materialize(rows.groupBy("folder").count().join(rejected, "folder", "left_semi"))
+    return join_spread(rows, sized, ["folder"], "count", ["row_id"], "left_anti")

@@ -4,33 +4,47 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.errors import require_columns
+from holdfast.functions.text import null_if_empty
 from holdfast.operators import mixing, uploads
+from holdfast.operators.ordering import number_rows
 from holdfast.operators.profiles import split_shares
 from holdfast.operators.sampling import DEFAULT_SEED, SPLIT_WEIGHTS, nested_samples, ratio_split
 from holdfast.session import concurrently
-from holdfast.sources.datasets import read_dataset, read_dataset_in_order, write_dataset, write_datasets
+from holdfast.sources.csv_files import read_folder
+from holdfast.sources.csv_records import CsvFiles
+from holdfast.sources.datasets import read_back_dataset, write_dataset, write_datasets
 from holdfast.sources.outputs import Output, Tables
-from holdfast.sources.storage import materialize, write_table
-from holdfast.sources.whole_files import read_uploads
+from holdfast.sources.storage import frees_scratch, write_table
 from holdfast.tasks import TASKS, Task
 
 SWEEP_PERCENTS = (1, 5, 15, 50)
+_STORED_ORDER = ["replayed", "example_id"]
 
 
+@frees_scratch
 def import_files(files: DataFrame, output: str, tasks: Sequence[Task] = TASKS) -> Tables:
-    """Turn ``(file_path, csv_text)`` uploads into ``examples``; bad files go whole to ``quarantine``."""
-    with Output(files.sparkSession, output).publish() as folder:
-        quarantine = write_table(uploads.rejected_files(files, tasks), f"{folder}/quarantine")
-        accepted = files.join(materialize(quarantine.select("file_path")), "file_path", "left_anti")
-        examples = write_table(uploads.parse_files(accepted, tasks), f"{folder}/examples", "dataset", "split")
-    return {"examples": examples, "quarantine": quarantine}
+    """Turn ``(file_path, csv_text)`` uploads into ``examples``; bad files are listed in ``quarantine``."""
+    return _import(CsvFiles.from_texts(files), output, tasks)
 
 
+@frees_scratch
 def import_folder(spark: SparkSession, root: str, output: str, tasks: Sequence[Task] = TASKS) -> Tables:
-    """:func:`import_files` for the files ``<root>/<upload>/<dataset>/<split>.csv``."""
-    return import_files(read_uploads(spark, root), output, tasks)
+    """:func:`import_files` for the files ``<root>/<upload>/<dataset>/<split>.csv``, of any size."""
+    return _import(read_folder(spark, root), output, tasks)
+
+
+def _import(csv: CsvFiles, output: str, tasks: Sequence[Task]) -> Tables:
+    spark = csv.files.sparkSession
+    with Output(spark, output).publish() as folder:
+        examples, quarantine = concurrently(
+            spark,
+            lambda: write_table(uploads.parse_files(csv, tasks), f"{folder}/examples", "dataset", "split"),
+            lambda: write_table(uploads.rejected_files(csv, tasks), f"{folder}/quarantine"),
+        )
+    return {"examples": examples, "quarantine": quarantine}
 
 
 def split_datasets(
@@ -45,7 +59,7 @@ def split_datasets(
     def cut(name: str, folder: str) -> DataFrame:
         examples = ratio_split(datasets[name], weights, seed)
         write_dataset(examples, folder, name)
-        return read_dataset(spark, folder, name, examples.schema)
+        return read_back_dataset(spark, folder, name, examples.schema)
 
     with Output(spark, output).apart_from(datasets.values()).publish(weights=dict(weights), seed=seed) as folder:
         stored = concurrently(spark, *[partial(cut, name, folder) for name in datasets])
@@ -59,7 +73,7 @@ def tag_and_rewrite(datasets: Mapping[str, DataFrame], output: str) -> Tables:
 
     def rewrite(name: str, folder: str) -> DataFrame:
         write_dataset(tagged[name], folder, name)
-        return read_dataset(spark, folder, name, tagged[name].schema)
+        return read_back_dataset(spark, folder, name, tagged[name].schema)
 
     with Output(spark, output).apart_from(datasets.values()).publish() as folder:
         shares, *stored = concurrently(
@@ -75,21 +89,30 @@ def write_replay_variants(
 ) -> Tables:
     """Write a dataset for each named percent: ``base``, with that share of ``earlier`` after its training rows.
 
-    Both inputs come from :func:`holdfast.operators.mixing.as_dataset`. The samples are nested.
+    Both inputs come from :func:`holdfast.operators.mixing.as_dataset`. The samples are nested, and only
+    the training split gains the columns of ``earlier``.
     Returns the variants' ``sizes``, and the ``samples``: each candidate row's ``min_percent``.
     """
+    return _write_variants(base, earlier, folder, variants, seed)[1]
+
+
+def _write_variants(
+    base: DataFrame, earlier: DataFrame, folder: str, variants: Mapping[str, float], seed: int
+) -> tuple[DataFrame, Tables]:
     for dataset in (base, earlier):
         require_columns(dataset, ["example_id", "split", "dataset"], "a dataset to mix")
     candidates = nested_samples(mixing.training_rows(earlier), list(variants.values()), seed)
     mixed = mixing.replay_mix(base, candidates.where("min_percent IS NOT NULL"))
     members = {name: mixing.in_variant(percent) for name, percent in variants.items()}
-    _, sizes, samples = concurrently(
+    train, unmixed = mixing.training_rows(mixed), base.where("split != 'train'")
+    *_, sizes, samples = concurrently(
         base.sparkSession,
-        lambda: write_datasets(mixed, folder, members, ["replayed", "example_id"], hidden=["replayed", "min_percent"]),
+        lambda: write_datasets(train, folder, members, _STORED_ORDER, hidden=["replayed", "min_percent"]),
+        lambda: write_datasets(unmixed, folder, dict.fromkeys(variants, F.lit(True)), ["example_id"]),
         lambda: write_table(mixing.variant_sizes(mixed, members), f"{folder}/sizes.parquet"),
         lambda: write_table(candidates.select("example_id", "min_percent"), f"{folder}/samples.parquet"),
     )
-    return {"sizes": sizes, "samples": samples}
+    return mixed, {"sizes": sizes, "samples": samples}
 
 
 def publish_replay_variant(
@@ -101,10 +124,11 @@ def publish_replay_variant(
     seed: int = DEFAULT_SEED,
 ) -> Tables:
     """Publish one of :func:`write_replay_variants`. Also returns the ``variant``, numbered in stored order."""
-    spark = base.sparkSession
-    with Output(spark, output).apart_from([base, earlier]).publish(percent=percent, seed=seed) as folder:
-        reports = write_replay_variants(base, earlier, folder, {name: percent}, seed)
-    return {"variant": read_dataset_in_order(spark, folder, name, mixing.stack([base, earlier]).schema), **reports}
+    with Output(base.sparkSession, output).apart_from([base, earlier]).publish(percent=percent, seed=seed) as folder:
+        mixed, reports = _write_variants(base, earlier, folder, {name: percent}, seed)
+    texts = {name: null_if_empty(f"`{name}`") for name, kind in mixed.dtypes if kind == "string" and name != "split"}
+    variant = number_rows(mixed, ["split"], _STORED_ORDER).withColumns(texts).drop("replayed", "min_percent")
+    return {"variant": variant, **reports}
 
 
 def sweep_replay_shares(

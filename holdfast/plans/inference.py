@@ -1,20 +1,24 @@
 """Jobs that run checkpoints over a test set. Each stores its generations before anything reads them."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.errors import MissingColumnsError
 from holdfast.functions.answers import extract_answer
-from holdfast.operators import scoring
+from holdfast.operators import generation, scoring
 from holdfast.operators.generation import GREEDY, Checkpoints, GenerationSettings, generate, passes, result_schema
 from holdfast.operators.ordering import latest
-from holdfast.session import parallelism
 from holdfast.sources import csv_files, results
-from holdfast.sources.datasets import with_example_id
-from holdfast.sources.incremental import AppendTable, RunTable
-from holdfast.sources.outputs import Output, Tables
-from holdfast.sources.storage import write_table
+from holdfast.sources.generations import GenerationStore
+from holdfast.sources.incremental import RunTable
+from holdfast.sources.outputs import Output, Tables, fingerprint
+from holdfast.sources.storage import frees_scratch, write_table
 from holdfast.tasks import QA, Task
 
 
@@ -38,6 +42,7 @@ def generate_predictions(
     return {"predictions": predictions}
 
 
+@frees_scratch
 def generate_from_file(
     spark: SparkSession,
     test_csv: str,
@@ -47,9 +52,22 @@ def generate_from_file(
     settings: GenerationSettings = GREEDY,
     task: Task = QA,
 ) -> Tables:
-    """:func:`generate_predictions` for a CSV test set, which needs neither ids nor labels."""
-    examples = with_example_id(csv_files.read_csv_in_order(spark, test_csv))
-    return generate_predictions(examples, checkpoints, run, output, settings, task)
+    """Answer every record of a CSV test set, which needs neither ids nor labels.
+
+    ``result.csv`` and the ``predictions`` have exactly the file's columns, whatever their names, and three more.
+    """
+    header, records = csv_files.read_records(spark, test_csv)
+    if missing := [name for name in task.inputs if name not in header]:
+        raise MissingColumnsError(f"{test_csv}: missing column(s) {', '.join(missing)}")
+    records = records.withColumn("header", F.lit(header))
+    answered = generation.generate_for_records(records, checkpoints, run, settings, task)
+    header += [name for name in generation.RESULT_COLUMNS if name not in header]
+    with Output(spark, output).publish(run=run, header=header) as folder:
+        stored = write_table(answered.drop("header"), f"{folder}/records")
+        facts = {"file_path": F.lit("result.csv"), "header": F.lit(header), "n_records": F.lit(count := stored.count())}
+        lines = stored if count else spark.range(1).selectExpr("bigint(NULL) AS row_no", "split(NULL, '') AS cells")
+        csv_files.write_records(lines.withColumns(facts), folder)
+    return {"predictions": stored.select([F.col("cells")[index].alias(name) for index, name in enumerate(header)])}
 
 
 def generate_runs(
@@ -78,24 +96,24 @@ def resume_generation(
 ) -> Tables:
     """Complete the ``results`` of all checkpoints, generating only what is neither stored nor in ``generations``.
 
-    ``origin`` says whether a row was ``kept`` from the newest successful try, or ``generated``. A pair
-    whose model call fails again is not stored, so the next start tries it once more.
+    ``origin`` says whether a row was ``kept`` from the newest successful try, or ``generated``. A stop loses at
+    most one chunk of calls. Pairs whose call fails again are returned as ``failed``, and the next start retries them.
     """
     test, pair = scoring.held_out(examples), ["run", "example_id"]
     schema = "run string, example_id bigint, origin string, prediction string, raw_generation string"
-    table = AppendTable(examples.sparkSession, output, schema)
+    store = GenerationStore(examples.sparkSession, output, schema)
 
     successes = generations.where(F.col("run").isin(list(checkpoints.runs))).where("raw_generation IS NOT NULL")
     newest = latest(successes.select(*pair, "generation_id", "raw_generation"), pair, "generation_id")
-    kept = newest.join(table.read(), pair, "left_anti").join(test, "example_id", "left_semi")
-    table.append(kept.withColumns({"origin": F.lit("kept"), "prediction": extract_answer("raw_generation", task)}))
+    kept = newest.join(store.read(), pair, "left_anti").join(test, "example_id", "left_semi")
+    store.add(kept.withColumns({"origin": F.lit("kept"), "prediction": extract_answer("raw_generation", task)}))
 
-    for group in passes(checkpoints, checkpoints.runs):
-        generated = generate(test, checkpoints, group, settings, task, done=table.read())
-        table.append(generated.where("raw_generation IS NOT NULL").withColumn("origin", F.lit("generated")))
-    return {"results": table.read()}
+    prompts = generation.with_prompt(test, task).select("example_id", "prompt", F.lit("generated").alias("origin"))
+    store.complete(prompts, checkpoints, checkpoints.runs, settings, task)
+    return {"results": store.read(), "failed": store.failed().select(pair)}
 
 
+@frees_scratch
 def evaluate_checkpoints(
     examples: DataFrame,
     checkpoints: Checkpoints,
@@ -107,19 +125,34 @@ def evaluate_checkpoints(
 ) -> Tables:
     """Write each checkpoint's result into dated folder ``batch`` of ``root``, and store the ``scores`` of those files.
 
-    A run whose result is already there is not generated again.
+    A result is reused only if it is complete and was made from the same test set, task and settings. Any other is
+    set aside and made anew. A stop loses at most one chunk of calls. Calls that ``failed`` count as wrong
+    answers, and the next start retries just those.
     """
-    spark, test = examples.sparkSession, scoring.held_out(examples).drop("batch")
-    gold = scoring.gold_set(examples, task)
-    finished = results.finished_runs(spark, root, batch)
-    ranges = test.repartitionByRange(parallelism(spark), "example_id")
-    for group in passes(checkpoints, [run for run in checkpoints.runs if run not in finished]):
-        generated = generate(ranges, checkpoints, group, settings, task).withColumn("batch", F.lit(batch))
-        results.write_results(generated.sortWithinPartitions("batch", "run", "example_id"), root)
-
-    written = sorted(results.finished_runs(spark, root, batch) & set(checkpoints.runs))
-    answers = results.scan_results(spark, root, batch, written, result_schema(test)[1:])
+    spark, dated = examples.sparkSession, f"{root}/{csv_files.to_file_name(batch)}"
+    test = scoring.held_out(examples).drop("batch", "run", *generation.RESULT_COLUMNS)
+    gold, schema = scoring.gold_set(examples, task), result_schema(test)
+    ingredients = [fingerprint(test), test.dtypes, asdict(task), asdict(settings)]
+    recipe = sha256(json.dumps(ingredients).encode()).hexdigest()[:32]
+    store = GenerationStore(spark, f"{dated}/_generations/{recipe}", schema.toNullable().toDDL())
+
+    if due := [run for run in checkpoints.runs if not results.is_sealed(spark, root, batch, run, recipe)]:
+        store.complete(generation.with_prompt(test, task), checkpoints, due, settings, task)
+        _export_results(store, due, root, batch, recipe)
+
+    answers = results.scan_results(spark, root, batch, checkpoints.runs, schema[1:])
     graded = scoring.grade(answers.select("run", "example_id", "prediction"), gold, task)
-    scores = scoring.run_retention(graded, gold, families)
-    with Output(spark, f"{root}/{csv_files.to_file_name(batch)}/scores").publish() as folder:
-        return {"scores": write_table(scores, folder)}
+    with Output(spark, f"{dated}/scores").publish() as folder:
+        scores = write_table(scoring.run_retention(graded, gold, families), folder)
+    return {"scores": scores, "failed": store.failed().select("run", "example_id")}
+
+
+def _export_results(store: GenerationStore, runs: list[str], root: str, batch: str, recipe: str) -> None:
+    rows, failed = store.read(), store.failed().drop("failed_prompt")
+    spark, unfinished = rows.sparkSession, {row.run for row in failed.select("run").distinct().collect()}
+    rows = (rows.unionByName(failed) if unfinished else rows).where(F.col("run").isin(runs))
+    for run in runs:
+        results.set_aside(spark, root, batch, run)
+    csv_files.write_csv_tables(rows.orderBy("run", "example_id"), ["run"], root, partial(results.result_path, batch))
+    for run in set(runs) - unfinished:
+        results.seal(spark, root, batch, run, recipe)

@@ -1,31 +1,28 @@
 """Jobs that tune the built-in next-token model."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.errors import InputError
 from holdfast.models import bigram
 from holdfast.models.schedule import Schedule
-from holdfast.models.tokenizers import WordTokenizer
+from holdfast.models.tokenizers import RunTokenizer
 from holdfast.models.vocabularies import WEIGHT_COLUMNS, load_vocabularies
 from holdfast.operators import routing
 from holdfast.operators.logs import final_snapshots
-from holdfast.operators.mixing import stack, training_rows
+from holdfast.operators.mixing import stack
+from holdfast.operators.skew import each_with_each, join_spread
 from holdfast.plans.corpus import plan_folders
-from holdfast.session import literal_table
 from holdfast.sources.outputs import Output, Tables, write_tables
-from holdfast.sources.storage import materialize, write_table
+from holdfast.sources.storage import frees_scratch, materialize, write_table
 from holdfast.tasks import TASKS, Task
 
-# The most models that one job tunes.
-MAX_RUNS = 1000
-
 _VALIDATION, _FIRST_TASK = -1, -2
 
 
+@frees_scratch
 def finetune_lineage(
     mixed: DataFrame,
     families: DataFrame,
@@ -39,61 +36,48 @@ def finetune_lineage(
 
     A folder takes part if its tags are known and its parent is ``untuned_run`` or another folder that
     takes part. All use the untuned model's ``(token, token_id)`` vocabulary, and read texts whole.
-    Stores the ``untuned`` model, the ``checkpoints``, their trainer ``log``, and a ``report`` that
-    shows forgetting as the change in loss on held-out texts of the first of ``tasks``.
+    Stores the ``untuned`` model, the ``checkpoints``, their trainer ``log``, and a ``report`` of every folder.
+    Its ``status`` is ``tuned``, ``unknown_task``, ``no_parent`` or ``no_checkpoint``, and it shows forgetting as
+    the change in loss on held-out texts of the first of ``tasks``.
     """
     spark = mixed.sparkSession
-    stages = _stages(plan_folders(mixed, families, [], tasks), untuned_run)
-    lineage = [(run, parent, depth) for depth, stage in enumerate(stages, 1) for run, parent in stage.items()]
-    runs = literal_table(spark, lineage, "run string, parent_run string, depth int")
+    folders = plan_folders(mixed, families, [], tasks).withColumnRenamed("folder", "run")
+    stages = _stages(folders, untuned_run)
+    runs = stack(stages)
 
-    rows = routing.trainer_splits(mixed).withColumnRenamed("folder", "run").join(runs, "run", "left_semi")
+    rows = routing.trainer_splits(mixed).withColumnRenamed("folder", "run")
+    rows = join_spread(rows, runs, ["run"], "n_rows", ["row_id"], "left_semi")
     encoded = materialize(_encode(routing.render_mixed(rows, tasks, ["run", "split", "row_id", "task"]), vocabulary))
-    part = F.when(F.col("split") == "train", bigram.training_part("row_id", schedule.seed)).otherwise(_VALIDATION)
+    part = F.when(F.col("split") == "train", schedule.mini_batch("row_id")).otherwise(_VALIDATION)
     first_task = encoded.where("split = 'validation'").where(F.col("task") == tasks[0].name)
     probe = bigram.count_pairs(first_task.selectExpr("'' AS run", f"{_FIRST_TASK} AS part", "input_ids"))
-    every_run = F.explode(F.lit([run for run, _, _ in lineage]).cast("array<string>"))
-    counts = materialize(bigram.count_pairs(encoded.withColumn("part", part)).union(probe.withColumn("run", every_run)))
+    probes = each_with_each(probe.drop("run"), F.struct("previous", "token_id"), runs.select("run"))
+    counts = materialize(bigram.count_pairs(encoded.withColumn("part", part)).unionByName(probes))
 
     with Output(spark, output).publish(**asdict(schedule)) as folder:
         untuned = write_table(bigram.untuned_model(vocabulary, counts), f"{folder}/untuned")
         tuner, saved, all_steps = bigram.Tuner(untuned, counts.count(), schedule), [], []
-        for depth in range(1, len(stages) + 1):
-            stage = runs.where(f"depth = {depth}")
+        for depth, stage in enumerate(stages, 1):
             start = _inherit(saved[-1], stage) if saved else None
-            checkpoints, steps = tuner.tune(counts.join(stage, "run", "left_semi"), start)
+            own_counts = join_spread(counts, stage, ["run"], "n_rows", ["previous", "token_id"], "left_semi")
+            checkpoints, steps = tuner.tune(own_counts, start)
             saved.append(write_table(checkpoints, f"{folder}/checkpoints/depth={depth}", "run"))
             all_steps.append(steps)
         steps = materialize(stack(all_steps))
         log = tuner.trainer_log(steps, _VALIDATION)
-        tables = write_tables(folder, log=log, report=_report(runs, log, steps))
+        tables = write_tables(folder, log=log, report=_report(folders, runs, log, steps))
     return {"untuned": untuned, "checkpoints": stack(saved), **tables}
 
 
-def train_language_model(
-    examples: DataFrame, task: Task, output: str, schedule: Schedule = bigram.TUNING_SCHEDULE
-) -> Tables:
-    """Learn a vocabulary and a model from one task's training texts. Stores ``untuned`` and ``checkpoint``."""
-    part = bigram.training_part("example_id", schedule.seed).alias("part")
-    texts = training_rows(examples).select(F.lit(task.name).alias("run"), part, task.training_text().alias("text"))
-    vocabulary = materialize(bigram.build_vocabulary(texts))
-    counts = materialize(bigram.count_pairs(_encode(texts, vocabulary)))
-    with Output(examples.sparkSession, output).publish(**asdict(schedule)) as folder:
-        untuned = write_table(bigram.untuned_model(vocabulary, counts), f"{folder}/untuned")
-        checkpoint, _ = bigram.Tuner(untuned, counts.count(), schedule).tune(counts)
-        return {"untuned": untuned, "checkpoint": write_table(checkpoint, f"{folder}/checkpoint")}
-
-
-def _stages(plan: DataFrame, untuned_run: str) -> list[Mapping[str, str]]:
-    """The folders to tune with their parents, grouped so that each group starts from the one before."""
-    parents = dict(plan.where("status <> 'unknown_task'").select("folder", "parent_run").take(MAX_RUNS + 1))
-    if len(parents) > MAX_RUNS:
-        raise InputError(f"one job tunes at most {MAX_RUNS} folders")
-    parents.pop(untuned_run, None)
-    stages, tuned = [], {untuned_run: None}
-    while tuned := {run: parent for run, parent in parents.items() if parent in tuned}:
-        stages.append(tuned)
-    return stages or [{}]
+def _stages(folders: DataFrame, untuned_run: str) -> list[DataFrame]:
+    """The folders to tune, with their ``depth``, in stored groups of which each starts from the one before."""
+    fit = folders.where((F.col("status") != "unknown_task") & (F.col("run") != untuned_run)).drop("status")
+    stages = [materialize(fit.where(F.col("parent_run") == untuned_run).withColumn("depth", F.lit(1)))]
+    while True:
+        children = materialize(fit.join(stages[-1].selectExpr("run AS parent_run", "depth + 1 AS depth"), "parent_run"))
+        if children.isEmpty():
+            return stages
+        stages.append(children)
 
 
 def _inherit(parents: DataFrame, children: DataFrame) -> DataFrame:
@@ -103,10 +87,10 @@ def _inherit(parents: DataFrame, children: DataFrame) -> DataFrame:
 
 def _encode(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     tokens = vocabulary.selectExpr("'' AS run", "token", "token_id", *[f"0 AS {name}" for name in WEIGHT_COLUMNS])
-    return WordTokenizer(load_vocabularies(tokens), "").encode(texts, max_length=None)
+    return RunTokenizer(load_vocabularies(tokens), "").encode(texts, max_length=None)
 
 
-def _report(runs: DataFrame, log: DataFrame, steps: DataFrame) -> DataFrame:
+def _report(folders: DataFrame, runs: DataFrame, log: DataFrame, steps: DataFrame) -> DataFrame:
     probes = steps.where(f"part = {_FIRST_TASK}")
     first_task = probes.groupBy("run").agg(
         F.min_by("loss", "step").alias("first_task_loss_before"),
@@ -115,4 +99,7 @@ def _report(runs: DataFrame, log: DataFrame, steps: DataFrame) -> DataFrame:
     )
     tokens = log.groupBy("run").agg(F.expr("bigint(max(num_tokens)) AS tokens_seen"))
     finals = final_snapshots(log).select("run", "train_step", "loss", "eval_loss", "eval_mean_token_accuracy")
-    return runs.join(tokens, "run", "left").join(finals, "run", "left").join(first_task, "run", "left")
+    listed = folders.join(runs.select("run", "depth"), "run", "left").selectExpr(
+        "run", "parent_run", "if(depth IS NULL, status, 'tuned') AS status", "depth"
+    )
+    return listed.join(tokens, "run", "left").join(finals, "run", "left").join(first_task, "run", "left")

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import logs, states
 from holdfast.session import concurrently
-from holdfast.sources.log_files import fields_by_run, write_log_files
+from holdfast.sources import log_files
+from holdfast.sources.csv_files import file_name
 from holdfast.sources.outputs import Output, Tables, write_tables
-from holdfast.sources.storage import materialize, write_table
+from holdfast.sources.storage import frees_scratch, materialize, scratch_scope, write_table
 from holdfast.sources.whole_files import read_state_files
 
 
+@frees_scratch
 def tidy_states(saved: DataFrame, output: str) -> Tables:
     """Store each run's last readable history as the typed table ``log``, and the rest in ``quarantine``."""
     parsed = materialize(states.parse_states(saved))
@@ -19,10 +21,25 @@ def tidy_states(saved: DataFrame, output: str) -> Tables:
         return write_tables(folder, log=log, quarantine=states.unreadable_states(parsed))
 
 
-def report_states(saved: DataFrame, output: str, folder_per_run: bool = False) -> Tables:
+def publish_run_folders(saved: DataFrame, output: str) -> Tables:
+    """Write ``RUN/trainer_logs_tidy.csv`` and ``RUN/available_columns.txt`` over each run's numeric fields.
+
+    Returns the ``cells`` of those logs as read back. A run without a readable state or any number gets no folder.
+    """
+    spark = saved.sparkSession
+    with scratch_scope(spark), Output(spark, output).publish() as folder:
+        newest = states.newest_states(materialize(states.parse_states(saved)))
+        entries = materialize(states.numeric_cells(states.history_entries(newest)))
+        log_files.write_run_folders(entries, materialize(log_files.fields_as_logged(entries)), folder)
+    return {"cells": log_files.read_run_folders(spark, folder).withColumn("value", F.col("value").cast("double"))}
+
+
+@frees_scratch
+def report_states(saved: DataFrame, output: str) -> Tables:
     """Store the ``report``, each run's logged ``fields`` and the unreadable states in ``quarantine``.
 
-    The tidy logs go to ``tidy_logs`` as CSV, with every field that a run logged, known or not.
+    Each run gets a folder in ``tidy_logs`` with every field that it logged, known or not, as CSV. The
+    ``location`` in ``fields`` names that file.
     """
     spark = saved.sparkSession
     parsed = materialize(states.parse_states(saved))
@@ -31,9 +48,12 @@ def report_states(saved: DataFrame, output: str, folder_per_run: bool = False) -
 
     def write_logs(folder: str) -> Tables:
         cells = materialize(states.entry_cells(entries))
-        listed = newest.select("run").join(fields_by_run(cells), "run", "left").fillna({"n_rows": 0})
-        fields = write_table(listed.withColumn("fields", F.expr("coalesce(fields, array())")), f"{folder}/fields")
-        write_log_files(cells, fields, f"{folder}/tidy_logs", folder_per_run)
+        logged = log_files.fields_by_run(cells).where("size(fields) > 0")
+        location = F.concat(F.lit("tidy_logs/"), file_name(F.col("run")), F.lit(f"/{log_files.TIDY_LOG}"))
+        listed = newest.select("run", "n_entries").join(logged.withColumn("location", location), "run", "left")
+        columns = ["run", "bigint(n_entries) AS n_rows", "coalesce(fields, array()) AS fields", "location"]
+        fields = write_table(listed.selectExpr(*columns), f"{folder}/fields")
+        log_files.write_run_folders(cells, fields, f"{folder}/tidy_logs")
         return {"fields": fields}
 
     def write_report(folder: str) -> Tables:
@@ -45,6 +65,6 @@ def report_states(saved: DataFrame, output: str, folder_per_run: bool = False) -
     return report | fields
 
 
-def report_run_folders(spark: SparkSession, root: str, output: str, folder_per_run: bool = False) -> Tables:
+def report_run_folders(spark: SparkSession, root: str, output: str) -> Tables:
     """:func:`report_states` for the state files in the run folders of ``root``."""
-    return report_states(read_state_files(spark, root), output, folder_per_run)
+    return report_states(read_state_files(spark, root), output)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from holdfast.errors import require_columns
 from holdfast.operators import positions, profiles, scoring
 from holdfast.session import concurrently
-from holdfast.sources.csv_files import read_csv_in_order
+from holdfast.sources.csv_files import read_tables, require_header
+from holdfast.sources.csv_records import pick_columns
 from holdfast.sources.incremental import KeyedTable
 from holdfast.sources.outputs import Output, Tables, write_tables
-from holdfast.sources.results import list_results, read_results
-from holdfast.sources.storage import materialize, write_table
+from holdfast.sources.results import read_result_files, result_rows
+from holdfast.sources.storage import frees_scratch, materialize, write_table
 from holdfast.tasks import QA, Task
 
 _ANSWER_SCHEMA = (
@@ -20,6 +21,7 @@ _ANSWER_SCHEMA = (
 )
 
 
+@frees_scratch
 def score_generations(
     generations: DataFrame, examples: DataFrame, families: DataFrame, output: str, task: Task = QA, strict: bool = False
 ) -> Tables:
@@ -39,6 +41,7 @@ def score_generations(
         return {"scores": write_table(scores, f"{folder}/scores"), "coverage": coverage}
 
 
+@frees_scratch
 def score_result_files(
     results: DataFrame,
     gold: DataFrame,
@@ -46,12 +49,14 @@ def score_result_files(
     output: str,
     task: Task = QA,
     files: DataFrame | None = None,
+    prediction_counts: DataFrame | None = None,
 ) -> Tables:
     """Score numbered result rows against numbered gold rows by position.
 
     Stores the ``scores``, the files ``refused`` for their length, the ``label_counts`` of gold and
     the ``prediction_counts`` of each file. A run is compared with its parent in the same batch.
-    ``files`` is as in :func:`holdfast.operators.positions.score_by_position`.
+    ``files`` is as in :func:`holdfast.operators.positions.score_by_position`. Where numbering the results
+    is costly, ``prediction_counts`` taken from their source spares reading them a second time.
     """
     spark = results.sparkSession
 
@@ -62,14 +67,15 @@ def score_result_files(
 
     def count(folder: str) -> Tables:
         labels = gold.where("label IS NOT NULL").groupBy("label").agg(F.count("*").alias("n_rows"))
-        predictions = profiles.prediction_counts(results, "row_no", task)
-        return write_tables(folder, label_counts=labels, prediction_counts=predictions)
+        counts = profiles.prediction_counts(results, "row_no", task) if prediction_counts is None else prediction_counts
+        return write_tables(folder, label_counts=labels, prediction_counts=counts)
 
     with Output(spark, output).publish() as folder:
         scores, counts = concurrently(spark, lambda: score(folder), lambda: count(folder))
     return scores | counts
 
 
+@frees_scratch
 def score_result_folder(
     spark: SparkSession,
     gold_csv: str,
@@ -80,10 +86,14 @@ def score_result_folder(
     task: Task = QA,
 ) -> Tables:
     """:func:`score_result_files` for a gold CSV and the dated folder ``batch`` of ``root``, or all of them."""
-    gold = require_columns(read_csv_in_order(spark, gold_csv), [task.label_column], gold_csv)
-    labels = gold.select("row_no", F.col(task.label_column).alias("label"))
-    results, files = read_results(spark, root, batch), list_results(spark, root, batch)
-    return score_result_files(results, labels, families, output, task, files)
+    gold, results = concurrently(
+        spark,
+        lambda: require_header(read_tables(spark, [gold_csv], {}), [task.label_column]),
+        lambda: read_result_files(spark, root, batch),
+    )
+    labels = pick_columns(gold, [task.label_column]).toDF("row_no", "label")
+    files = results.files.select(*positions.RESULT_FILE).distinct()
+    return score_result_files(result_rows(results), labels, families, output, task, files)
 
 
 class AnswerStore:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.words import word_count
-from holdfast.models.tokenizers import WordTokenizer
+from holdfast.models.subwords import SubwordTokenizers
+from holdfast.models.tokenizers import RunTokenizer
 from holdfast.operators import routing, tokens
 from holdfast.plans import corpus
 from holdfast.queries import inputs
@@ -78,6 +79,13 @@ def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.tokenize(_trainer_texts(spark, data_dir), _tokenizer(spark, data_dir))
 
 
+def tokenize_with_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subword ids and masks of the whole train and val texts, under the tokenizer of each dataset's parent run."""
+    tokenizers = SubwordTokenizers(read_table(spark, data_dir, "subword_tokenizers"))
+    texts, families = _trainer_texts(spark, data_dir), inputs.families(spark, data_dir)
+    return corpus.tokenize_datasets(texts, families, tokenizers, scratch_path(spark, "subwords"))["tokens"]
+
+
 def pad_token_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokenized texts in batches of eight, padded on the right."""
     return tokens.pad_batches(_trainer_texts(spark, data_dir), _tokenizer(spark, data_dir))
@@ -97,8 +105,8 @@ def _trainer_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_text(spark, data_dir).where("split IN ('train', 'val')")
 
 
-def _tokenizer(spark: SparkSession, data_dir: str) -> WordTokenizer:
-    return WordTokenizer(inputs.vocabularies(spark, data_dir), inputs.UNTUNED_RUN)
+def _tokenizer(spark: SparkSession, data_dir: str) -> RunTokenizer:
+    return RunTokenizer(inputs.vocabularies(spark, data_dir), inputs.UNTUNED_RUN)
 
 
 def _text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

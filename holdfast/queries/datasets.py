@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import mixing, profiles, uploads
 from holdfast.plans import datasets
+from holdfast.plans import uploads as upload_jobs
 from holdfast.queries import inputs
 from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, read_texts
@@ -22,6 +23,16 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.check_headers(read_table(spark, data_dir, "dataset_files"))
 
 
+def csv_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each uploaded file is well-formed, and if not its first fault and that fault's line."""
+    return upload_jobs.fault_report(inputs.uploads(spark, data_dir))
+
+
+def mix_dataset_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A replay variant of every uploaded pair of datasets, under the files' own columns, as read back."""
+    return upload_jobs.mix_dataset_folders(inputs.uploads(spark, data_dir), scratch_path(spark, "mixes"))["variants"]
+
+
 def split_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both datasets cut afresh into 65, 25 and 10 percent, as read back from their CSV files."""
     stored = datasets.split_datasets(_source_tables(spark, data_dir), scratch_path(spark, "splits"))

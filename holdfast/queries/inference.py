@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.generation import GenerationSettings, request_prompts
 from holdfast.operators.scoring import held_out
-from holdfast.plans import inference
+from holdfast.plans import inference, uploads
 from holdfast.queries import inputs
 from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, read_tasks
@@ -22,6 +22,13 @@ def generate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.generate_predictions(examples, checkpoints, "qa", output, task=qa)["predictions"]
 
 
+def generate_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded test file with the answers of checkpoint ``qa`` in three more columns, as read back."""
+    qa, _ = read_tasks(spark, data_dir)
+    files, checkpoints = inputs.uploads(spark, data_dir), inputs.checkpoints(spark, data_dir)
+    return uploads.generate_result_files(files, checkpoints, "qa", scratch_path(spark, "results"), task=qa)["results"]
+
+
 def generate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every checkpoint's letter for every test example, and the answer extracted from the whole text."""
     qa, _ = read_tasks(spark, data_dir)

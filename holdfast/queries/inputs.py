@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models.checkpoints import LetterCheckpoints
+from holdfast.models.next_token import TableCheckpoints
 from holdfast.models.vocabularies import Vocabularies, load_vocabularies
 from holdfast.operators import scoring
 from holdfast.operators.mixing import as_dataset, stack
+from holdfast.sources.csv_records import CsvFiles
 from holdfast.sources.tables import read_table, read_texts
 from holdfast.tasks import QA, STRESS, TASKS, Task
 
@@ -69,3 +71,12 @@ def vocabularies(spark: SparkSession, data_dir: str) -> Vocabularies:
 
 def checkpoints(spark: SparkSession, data_dir: str) -> LetterCheckpoints:
     return LetterCheckpoints(vocabularies(spark, data_dir))
+
+
+def language_models(spark: SparkSession, data_dir: str) -> TableCheckpoints:
+    weights, tokenizers = (read_table(spark, data_dir, name) for name in ("next_token_weights", "subword_tokenizers"))
+    return TableCheckpoints(weights, tokenizers)
+
+
+def uploads(spark: SparkSession, data_dir: str) -> CsvFiles:
+    return CsvFiles.from_texts(read_texts(spark, data_dir, "dataset_files"))

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.answers import fold_answer
 from holdfast.models import baselines
-from holdfast.models.bigram_decoding import decoder_loader
-from holdfast.models.checkpoints import CallerCheckpoints
-from holdfast.operators.generation import GenerationSettings
+from holdfast.operators.generation import Checkpoints, GenerationSettings
 from holdfast.plans.classifiers import ForgettingExperiment, train_baseline
+from holdfast.plans.evaluation import transfer_matrix, validation_losses
 from holdfast.plans.inference import generate_runs
-from holdfast.plans.language_models import finetune_lineage, train_language_model
+from holdfast.plans.language_models import finetune_lineage
 from holdfast.queries import inputs
 from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, read_tasks, read_texts
@@ -57,18 +56,35 @@ def finetune_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_with_language_model(
-    spark: SparkSession, data_dir: str, settings: GenerationSettings = FREE_TEXT
+    spark: SparkSession,
+    data_dir: str,
+    settings: GenerationSettings = FREE_TEXT,
+    checkpoints: Checkpoints | None = None,
+    run: str = QA.name,
 ) -> DataFrame:
-    """Sampled continuations of every test prompt, by a next-token model trained on the training split."""
+    """Free-text continuations of every test prompt by one of the caller's checkpoints, or of the experiment's own."""
     qa, _ = read_tasks(spark, data_dir)
-    examples = inputs.questions(spark, data_dir)
-    model = train_language_model(examples, qa, scratch_path(spark, "language-model"))
-    checkpoints = CallerCheckpoints({qa.name: decoder_loader(model["untuned"], model["checkpoint"])}, batch_size=1024)
-    stored = generate_runs(examples, checkpoints, scratch_path(spark, "free-text"), settings=settings, task=qa)
+    checkpoints, output = checkpoints or inputs.language_models(spark, data_dir), scratch_path(spark, "free-text")
+    stored = generate_runs(inputs.questions(spark, data_dir), checkpoints, output, [run], settings, qa)
     continuation = "substring(raw_generation, length(prompt) + 1) AS continuation"
     return stored["results"].selectExpr("run", "example_id", continuation, "prediction", "raw_generation")
 
 
+def checkpoint_validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every checkpoint's next-token loss, entropy and accuracy on both tasks' validation texts."""
+    return validation_losses(*_to_evaluate(spark, data_dir), scratch_path(spark, "losses"))["evaluation"]
+
+
+def task_transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every checkpoint's accuracy on both test sets by its likeliest label, against that of its parent."""
+    return transfer_matrix(*_to_evaluate(spark, data_dir), scratch_path(spark, "transfer"))["scores"]
+
+
+def _to_evaluate(spark: SparkSession, data_dir: str) -> tuple:
+    datasets = [(task, inputs.source(spark, data_dir, task, read_texts)) for task in read_tasks(spark, data_dir)]
+    return datasets, inputs.language_models(spark, data_dir), inputs.families(spark, data_dir)
+
+
 def _experiment(spark: SparkSession, data_dir: str) -> ForgettingExperiment:
     first, second = inputs.questions(spark, data_dir), read_texts(spark, data_dir, "stress_posts")
     return ForgettingExperiment(first, second, *read_tasks(spark, data_dir), scratch_path(spark, "forgetting"))

@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import log_audits, logs
-from holdfast.plans.logs import report_states, tidy_states
+from holdfast.plans import logs as jobs
 from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, read_texts
 
 
 def trainer_log_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per log event in each run's last readable state."""
-    return tidy_states(read_texts(spark, data_dir, "trainer_states"), scratch_path(spark, "tidy-log"))["log"]
+    return jobs.tidy_states(_states(spark, data_dir), scratch_path(spark, "tidy-log"))["log"]
 
 
 def report_trainer_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's settings and final snapshots from its saved states; also writes its tidy log and fields."""
-    return report_states(read_texts(spark, data_dir, "trainer_states"), scratch_path(spark, "state-report"))["report"]
+    return jobs.report_states(_states(spark, data_dir), scratch_path(spark, "state-report"))["report"]
+
+
+def publish_run_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number in the tidy logs, as read back from the folder that each run is given."""
+    return jobs.publish_run_folders(_states(spark, data_dir), scratch_path(spark, "run-folders"))["cells"]
 
 
 def log_available_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +65,7 @@ def log_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trainer_logs")
+
+
+def _states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_texts(spark, data_dir, "trainer_states")

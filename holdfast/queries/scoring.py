@@ -8,6 +8,7 @@ from holdfast.operators import lineage, positions, profiles, scoring
 from holdfast.operators.leaderboard import leaderboard
 from holdfast.plans.scoring import AnswerStore, score_generations, score_result_files
 from holdfast.queries import inputs
+from holdfast.session import concurrently
 from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, read_texts
 from holdfast.tasks import QA
@@ -52,7 +53,9 @@ def retention_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_result_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result file scored by row position, with its retention within the dated folder."""
     results, gold = _numbered(spark, data_dir, "prediction")
-    return score_result_files(results, gold, inputs.families(spark, data_dir), scratch_path(spark, "scores"))["scores"]
+    counts = profiles.prediction_counts(inputs.predictions(spark, data_dir), "prediction_id")
+    families, output = inputs.families(spark, data_dir), scratch_path(spark, "scores")
+    return score_result_files(results, gold, families, output, prediction_counts=counts)["scores"]
 
 
 def result_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +108,11 @@ def approx_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbered(spark: SparkSession, data_dir: str, column: str) -> list[DataFrame]:
-    return positions.number_both(inputs.predictions(spark, data_dir), inputs.gold(spark, data_dir), column)
+    return concurrently(
+        spark,
+        lambda: positions.number_results(inputs.predictions(spark, data_dir), column),
+        lambda: positions.number_gold(inputs.gold(spark, data_dir)),
+    )
 
 
 def _known_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,15 +44,16 @@ def replay_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """That mix written as a dataset folder without any shuffle, so in no set order, as read back."""
     root, mixed = scratch_path(spark, "variant"), replay_mix(spark, data_dir)
-    datasets.write_dataset(mixed, root, "stress-replay")
-    return datasets.read_dataset(spark, root, "stress-replay", mixed.schema)
+    datasets.write_dataset(mixing.training_rows(mixed), root, "stress-replay")
+    datasets.write_dataset(mixed.where("split != 'train'").drop(*QA.columns), root, "stress-replay")
+    return datasets.read_dataset(spark, root, "stress-replay", mixed.schema).select(mixed.columns)
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw generations exported as CSV, as read back."""
     path, generations = scratch_path(spark, "generations"), read_table(spark, data_dir, "generations")
     csv_files.write_csv(generations, path)
-    return csv_files.read_csv(spark, path, generations.schema)
+    return csv_files.read_back(spark, path, generations.schema)
 
 
 def task_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,29 +3,35 @@
 Cells are read as text unless a schema is declared. Nothing is inferred, so a label ``1`` never turns
 into ``1.0`` nor the word ``NA`` into null. A *table* is one file, or a folder of ordered pieces.
 
-In a file from another tool whose records end in CRLF, Spark reads a CRLF inside a cell as LF.
-:mod:`holdfast.operators.uploads` keeps even that.
+Files from other tools go through :mod:`holdfast.sources.csv_records`, and a malformed one fails the read
+with its name and line. :func:`read_back` is the faster way to what this library has just written.
 """
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.errors import MissingColumnsError
+from holdfast.errors import InputError, MissingColumnsError, require_none
 from holdfast.functions import csv_text
 from holdfast.operators.ordering import rows_before
-from holdfast.session import literal_table
+from holdfast.operators.skew import join_spread
+from holdfast.session import concurrently, parallelism
+from holdfast.sources.csv_records import CsvFiles, cells_of
 from holdfast.sources.storage import Folder, materialize
 
+RECORDS_PER_PIECE = 500_000
+
 _READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
     # By default NUL has this role, and is then dropped from some quoted cells.
     "charToEscapeQuoteEscaping": '"',
 }
@@ -36,17 +42,17 @@ _WRITE_OPTIONS = {
     "quoteAll": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    # A piece whose cells may hold line breaks is read by one task, so pieces are kept moderate.
-    "maxRecordsPerFile": 500_000,
+    # Most readers give a piece whose cells may hold line breaks to one task, so pieces are kept moderate.
+    "maxRecordsPerFile": RECORDS_PER_PIECE,
 }
 _EMPTY_NAME = "%"
+_PIECE = r"/part-(\d+)\.csv\z"
+_SCHEME = r"\A[^:/]+:/+"
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
-    """Files that share one header. A file whose header differs fails the read instead of being misread."""
-    # A lone file has nothing to differ from, and the check would refuse its unnamed or repeated columns.
-    alone = schema is None and isinstance(path, str) and Folder(spark, path).is_file()
-    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, enforceSchema=alone)
+def read_back(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
+    """Tables that :func:`write_csv` or :func:`write_csv_tables` wrote. A differing header fails the read."""
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -63,64 +69,107 @@ def write_csv_tables(df: DataFrame, by: Sequence[str], root: str, name_of: Calla
     folder = Folder(df.sparkSession, root)
     with folder.temporary_child("_staging") as staging:
         df.write.options(**_WRITE_OPTIONS).partitionBy(*by).csv((staging / "tables").path)
-        for values, table in (staging / "tables").partitions(by):
-            table.move_to(folder / name_of(*values))
+        tables = (staging / "tables").partitions(by)
+        concurrently(df.sparkSession, *[partial(table.move_to, folder / name_of(*values)) for values, table in tables])
+
+
+def write_records(records: DataFrame, root: str) -> None:
+    """Write, in one job, tables with different headers, each at its ``file_path``; see :func:`record_lines`."""
+    write_lines(record_lines(records.withColumn("segments", F.split("file_path", "/"))), root)
 
 
-def with_origin(files: DataFrame) -> DataFrame:
-    """Add to a CSV scan each record's ``file_path`` and a ``scan_id`` that rises by one within a file.
+def record_lines(records: DataFrame) -> DataFrame:
+    """The input of :func:`write_lines` for rows of ``segments, n_records, header, row_no, cells``.
 
-    That holds because a multi-line file is never split. The ids may differ from one scan to the next.
+    A table is one file, or a folder of pieces if it is long. One without records is a row without ``row_no``.
     """
-    return files.selectExpr("_metadata.file_path", "monotonically_increasing_id() AS scan_id", "*")
+    piece = F.expr(f"array_append(segments, format_string('part-%05d.csv', row_no div {RECORDS_PER_PIECE}))")
+    header = F.when(F.zeroifnull("row_no") % RECORDS_PER_PIECE == 0, csv_text.line("header"))
+    return records.select(
+        F.when(F.col("n_records") > RECORDS_PER_PIECE, piece).otherwise(F.col("segments")).alias("segments"),
+        F.col("row_no").alias("order"),
+        F.concat_ws("\n", header, csv_text.line("cells")).alias("line"),
+    )
 
 
-def scan_by_header(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], pattern: str = "", required: Sequence[str] = ()
-) -> DataFrame:
-    """``columns`` as text, :func:`with_origin`, from the files below ``paths`` that match ``pattern``.
+def write_lines(lines: DataFrame, root: str) -> None:
+    """Write each ``line``, sorted by ``order``, into the new file below ``root`` that its path ``segments`` name.
 
-    Each file's own header says where its columns are. An absent one is null, or an error if it is
-    ``required``. Files of equal width share a scan, so there may be any number of different headers.
+    Spark cannot name its files, so they are renamed afterwards. Segments are escaped, so that none can
+    lead out of the root or hide a file.
     """
-    layouts = _read_layouts(spark, paths, columns, pattern).collect()
-    files_by_width: dict[int, list[str]] = {}
-    for file_path, width, slots in layouts:
-        if missing := [name for name in required if slots[columns.index(name)] < 0]:
-            raise MissingColumnsError(f"{unquote(file_path)}: missing column(s) {', '.join(missing)}")
-        files_by_width.setdefault(width, []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_path)))
+    spark, folder = lines.sparkSession, Folder(lines.sparkSession, root)
+    named = lines.withColumn("path", F.array_join(F.transform("segments", file_name), "/"))
+    in_order = named.repartition(parallelism(spark), "path").sortWithinPartitions("path", "order")
+
+    def publish(file: Folder) -> None:
+        file.move_to(folder / unquote(file.path.split("/")[-2].removeprefix("path=")))
+
+    with folder.temporary_child("_staging") as staging:
+        writer = in_order.select("path", "line").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("path").text((staging / "files").path)
+        concurrently(spark, *[partial(publish, file) for file in staging.glob("files/*/part-*")])
+
+
+def read_folder(spark: SparkSession, root: str, pattern: str = "") -> CsvFiles:
+    """The files below ``root`` whose path matches ``pattern``, with ``file_path`` relative to it."""
+    prefix = re.sub(_SCHEME, "", Folder(spark, root).uri())
+    relative = F.substr(_unescape(F.regexp_replace("file_path", _SCHEME, "")), F.lit(len(prefix) + 2))
+    return CsvFiles.read(spark, [str(root)], pattern).with_columns(file_path=relative)
 
-    def scan(width: int, files: list[str]) -> DataFrame:
-        slots = [f"c{index}" for index in range(width)]
-        cells = spark.read.options(**_READ_OPTIONS).csv(files, schema=", ".join(f"{slot} string" for slot in slots))
-        return with_origin(cells).selectExpr("file_path", "scan_id", f"array({', '.join(slots)}) AS cells")
 
-    records = reduce(DataFrame.union, [scan(*group) for group in (files_by_width or {1: []}).items()])
-    located = records.join(literal_table(spark, layouts, "file_path string, width int, slots array<int>"), "file_path")
-    picked = [f"get(cells, slots[{index}]) AS `{name}`" for index, name in enumerate(columns)]
-    return located.selectExpr("file_path", "scan_id", *picked)
+def read_written(spark: SparkSession, root: str) -> CsvFiles:
+    """The tables that :func:`write_records` put below ``root``, under the paths and row numbers they had."""
+    segments = F.transform(F.split(F.regexp_replace("file_path", _PIECE, ""), "/"), _from_file_name)
+    piece = F.regexp_extract("file_path", _PIECE, 1).try_cast("bigint")
+    return read_folder(spark, root, r"\.csv\z").with_columns(
+        segments=segments, file_path=F.array_join(segments, "/"), rows_before=F.zeroifnull(piece) * RECORDS_PER_PIECE
+    )
 
 
-def number_records(records: DataFrame, table: Mapping[str, Column]) -> DataFrame:
-    """Replace the columns of :func:`with_origin` by those of ``table`` and the ``row_no`` in that table.
+def read_tables(spark: SparkSession, paths: Sequence[str], table: Mapping[str, Column], pattern: str = "") -> CsvFiles:
+    """The files below ``paths`` that match ``pattern``, with their records numbered per table. Any fault is an error.
 
-    ``table`` identifies a record's table by expressions over ``file_path``. The pieces of a table
-    follow each other in the natural order of their names.
+    ``table`` names a file's table by expressions over ``file_path``. The pieces of a table follow each
+    other in the natural order of their names.
     """
-    records = materialize(records)
-    pieces = records.groupBy("file_path").agg(F.count("*").alias("_size"), F.min("scan_id").alias("_first"))
+    csv = CsvFiles.read(spark, paths, pattern).strict().with_columns(**table)
     padded = F.regexp_replace(F.regexp_replace("file_path", r"\d+", "0" * 19 + "$0"), r"0*(\d{20,})", "$1")
-    offset = rows_before("_size", list(table), [padded, "file_path"])
-    pieces = materialize(pieces.withColumns(dict(table)).withColumn("_offset", offset))
-    cells = [f"`{name}`" for name in records.columns if name not in ("file_path", "scan_id")]
-    return records.join(pieces, "file_path").selectExpr(*table, "_offset + scan_id - _first AS row_no", *cells)
+    before = rows_before("n_records", list(table), [padded, "file_path"]).alias("rows_before")
+    pieces = materialize(csv.files.select("file_path", F.col("n_records").alias("size"), before))
+    return CsvFiles(csv.files, join_spread(csv.chunks, pieces, ["file_path"], "size", ["first_row"]).drop("size"))
+
+
+def require_header(csv: CsvFiles, required: Sequence[str]) -> CsvFiles:
+    """Return ``csv``, or raise with the files that lack a required column."""
+    absent = F.array_except(F.lit(list(required)), F.coalesce("header", F.array())).alias("missing")
+    lacking = csv.files.select("file_path", absent).where("size(missing) > 0")
+    require_none(lacking, MissingColumnsError, "files lack required columns")
+    return csv
 
 
-def read_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
-    """``row_no`` and all columns of one table, for files whose rows are known by position alone."""
-    table = read_csv(spark, path).drop("row_no")
-    unnamed = table.toDF(*[f"c{index}" for index in range(len(table.columns))])
-    return number_records(with_origin(unnamed), {}).toDF("row_no", *table.columns)
+def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header of one table, and its records as ``row_no`` and ``cells``."""
+    csv = read_tables(spark, [path], {})
+    headers = [row.header for row in csv.files.where("header IS NOT NULL").select("header").distinct().take(2)]
+    if len(headers) != 1:
+        raise InputError(f"{path}: " + (f"its pieces have different headers, {headers}" if headers else "no header"))
+    return headers[0], csv.records().select("row_no", cells_of().alias("cells"))
+
+
+def read_csv_in_order(spark: SparkSession, path: str, position: str = "row_no") -> DataFrame:
+    """Each row's ``position`` and all columns of one table, named as by :func:`column_names`."""
+    header, records = read_records(spark, path)
+    if position in header:
+        raise InputError(f"{path} has a column {position} of its own")
+    columns = [F.col("cells")[index].alias(name) for index, name in enumerate(column_names(header))]
+    return records.select(F.col("row_no").alias(position), *columns)
+
+
+def column_names(header: Sequence[str]) -> list[str]:
+    """Distinct names for a header's columns: an empty or repeated one gets its place appended, as in ``_c0``."""
+    folded = [name.lower() for name in header]
+    return [name if name and folded.index(name.lower()) == at else f"{name}_c{at}" for at, name in enumerate(header)]
 
 
 def to_file_name(value: str) -> str:
@@ -128,6 +177,15 @@ def to_file_name(value: str) -> str:
     return re.sub(r"\A[._]", lambda match: f"%{ord(match[0]):02X}", quote(value, safe="")) or _EMPTY_NAME
 
 
+def file_name(value: Column) -> Column:
+    """:func:`to_file_name` as an expression."""
+    name = F.url_encode(value)
+    for form_spelling, spelling in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        name = F.replace(name, F.lit(form_spelling), F.lit(spelling))
+    visible = F.regexp_replace(F.regexp_replace(name, r"\A\.", "%2E"), r"\A_", "%5F")
+    return F.when(value == "", _EMPTY_NAME).otherwise(visible)
+
+
 def from_file_name(name: str) -> str:
     """The inverse of :func:`to_file_name`."""
     return "" if name == _EMPTY_NAME else unquote(name)
@@ -138,18 +196,12 @@ def name_in_path(pattern: str, group: int = 1, path: str = "file_path") -> Colum
 
     Spark reports a path as a URI, which escapes the name a second time.
     """
-    name = _unescape(F.regexp_extract(path, pattern, group))
+    return _from_file_name(_unescape(F.regexp_extract(path, pattern, group)))
+
+
+def _from_file_name(name: Column) -> Column:
     return F.when(name == _EMPTY_NAME, "").otherwise(_unescape(name))
 
 
 def _unescape(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
-def _read_layouts(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], pattern: str) -> DataFrame:
-    """Each file's path, the width of its first non-empty line, and the index there of each column, or -1."""
-    lines = spark.read.text(list(paths), recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    header = csv_text.cells(F.min_by("value", "scan_id")).alias("header")
-    headers = with_origin(lines.where("value <> ''")).groupBy("file_path").agg(header)
-    slots = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name) - 1)
-    return headers.where(F.col("file_path").rlike(pattern)).select("file_path", F.size("header"), slots)

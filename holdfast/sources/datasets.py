@@ -4,18 +4,24 @@ The root is either a plain folder or the output of a job, whose current version
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.errors import InputError, require_none
 from holdfast.operators.mixing import each_name, stack
+from holdfast.session import concurrently
 from holdfast.sources import csv_files
+from holdfast.sources.csv_records import CsvFiles, pick_columns
 from holdfast.sources.outputs import Output
 from holdfast.sources.storage import Folder
 
 _SUFFIX = ".csv"
 _IDS_PER_SPLIT = 10**15
+_SPLIT_FILE = r"/([^/]+)/([^/]+)\.csv(?:/[^/]+)?\z"
+_POSITION = "position in the file"
 
 
 def write_dataset(examples: DataFrame, root: str, name: str) -> None:
@@ -49,45 +55,52 @@ def split_paths(spark: SparkSession, root: str, name: str) -> dict[str, str]:
     return {csv_files.from_file_name(file.removesuffix(_SUFFIX)): (folder / file).path for file in files}
 
 
-def read_dataset(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
-    """All splits of a dataset under a declared schema, with ``split`` taken from the file names."""
+def read_back_dataset(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
+    """A dataset that :func:`write_dataset` has just written, with ``split`` taken from the file names."""
     paths = split_paths(spark, root, name) or {"": []}
-    tables = {split: csv_files.read_csv(spark, path, schema) for split, path in paths.items()}
+    tables = {split: csv_files.read_back(spark, path, schema) for split, path in paths.items()}
     return stack(table.withColumn("split", F.lit(split)) for split, table in tables.items())
 
 
-def read_dataset_in_order(
-    spark: SparkSession, root: str, name: str, schema: StructType, splits: Sequence[str] | None = None
-) -> DataFrame:
-    """``split``, ``row_no`` in stored order, and the other columns of the declared schema."""
-    paths = [path for split, path in split_paths(spark, root, name).items() if splits is None or split in splits]
-    records = csv_files.with_origin(csv_files.read_csv(spark, paths, schema)).drop("split")
-    return csv_files.number_records(records, {"split": csv_files.name_in_path(r"/([^/]+)\.csv(?:/[^/]+)?\z")})
+def read_split_files(spark: SparkSession, root: str, names: Sequence[str], splits: Sequence[str] = ()) -> CsvFiles:
+    """The ``splits`` of the named datasets, by default all, in one scan; each file has its ``folder`` and ``split``."""
+    paths = []
+    for name in names:
+        found = split_paths(spark, root, name)
+        if absent := [split for split in splits if split not in found]:
+            raise FileNotFoundError(f"{root} has no {_split_path(name, absent[0])}")
+        paths += [found[split] for split in splits or found]
+    table = {"folder": csv_files.name_in_path(_SPLIT_FILE, 1), "split": csv_files.name_in_path(_SPLIT_FILE, 2)}
+    return csv_files.read_tables(spark, paths, table)
 
 
-def read_split_as_text(spark: SparkSession, root: str, name: str, split: str) -> DataFrame:
-    """One split with whatever columns it has, all as text, plus ``split`` and the ``row_no`` in its file."""
-    path = split_paths(spark, root, name).get(split)
-    if path is None:
-        raise FileNotFoundError(f"{root} has no {_split_path(name, split)}")
-    return csv_files.read_csv_in_order(spark, path).withColumn("split", F.lit(split))
+def read_dataset(
+    spark: SparkSession, root: str, name: str, schema: StructType | str, splits: Sequence[str] = ()
+) -> DataFrame:
+    """A dataset's declared columns, found by name and null where absent, with each row's ``split`` and ``row_no``."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = [field for field in fields if field.name not in ("split", "row_no")]
+    rows = pick_columns(read_split_files(spark, root, [name], splits), [field.name for field in fields], "split")
+    return rows.select(*[F.col(f"`{field.name}`").cast(field.dataType) for field in fields], "split", "row_no")
 
 
 def read_dataset_as_text(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """All splits of a dataset that another tool wrote, each with its own columns, :func:`with_example_id`."""
+    """All splits of a dataset with whatever columns they have, as by :func:`read_examples`."""
     splits = split_paths(spark, root, name)
     if not splits:
         raise FileNotFoundError(f"dataset {name} in {root} has no split files")
-    return stack(
-        with_example_id(read_split_as_text(spark, root, name, split), index * _IDS_PER_SPLIT)
-        for index, split in enumerate(splits)
-    )
-
-
-def with_example_id(rows: DataFrame, first: int = 0) -> DataFrame:
-    """Replace ``row_no`` with an integer ``example_id``: the file's own, or else the position from ``first``."""
-    key = F.col("example_id") if "example_id" in rows.columns else F.col("row_no") + first
-    return rows.withColumn("example_id", key.cast("bigint")).drop("row_no")
+    reads = [partial(read_examples, spark, path, index * _IDS_PER_SPLIT) for index, path in enumerate(splits.values())]
+    return stack(rows.withColumn("split", F.lit(split)) for split, rows in zip(splits, concurrently(spark, *reads)))
+
+
+def read_examples(spark: SparkSession, path: str, first: int = 0) -> DataFrame:
+    """One table as text, with an integer ``example_id``: the file's own, or else the position from ``first``."""
+    rows = csv_files.read_csv_in_order(spark, path, _POSITION)
+    key = F.col("example_id") if "example_id" in rows.columns else F.col(_POSITION) + first
+    if "example_id" in rows.columns:
+        unfit = rows.where(key.try_cast("bigint").isNull()).select("example_id")
+        require_none(unfit, InputError, f"{path}: example_id must be a whole number")
+    return rows.withColumn("example_id", key.cast("bigint")).drop(_POSITION)
 
 
 def _split_path(name: str, split: str) -> str:

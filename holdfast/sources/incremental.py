@@ -33,10 +33,13 @@ class AppendTable:
         if notes and self._output.finished(**notes):
             return
         with self._output.publish(**notes) as folder:
-            rows.select(StructType.fromDDL(self._schema).names).write.parquet(folder)
+            rows.select([f"`{name}`" for name in StructType.fromDDL(self._schema).names]).write.parquet(folder)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*[path for path, _ in self._output.versions()])
+        paths = self._output.complete_paths()
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        # The optimizer drops a join with a table that it knows to be empty.
+        return rows if paths else rows.limit(0)
 
 
 class RunTable:

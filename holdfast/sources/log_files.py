@@ -2,15 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.csv_text import quote
+from holdfast.functions import csv_text
+from holdfast.operators.skew import join_spread
 from holdfast.session import parallelism
 from holdfast.sources import csv_files
+from holdfast.sources.csv_records import cells_of, pick_columns
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import LOG_FIELDS
 
+# The files in a run's folder.
+TIDY_LOG = "trainer_logs_tidy.csv"
+FIELD_LIST = "available_columns.txt"
+
 # Runs with the same columns share files of at least about this many rows.
 ROWS_PER_FILE = 25_000
 
@@ -29,49 +35,71 @@ def fields_by_run(entries: DataFrame) -> DataFrame:
     )
 
 
-def write_log_files(entries: DataFrame, fields: DataFrame, folder: str, per_run: bool = False) -> None:
+def fields_as_logged(entries: DataFrame) -> DataFrame:
+    """Like :func:`fields_by_run`, with the fields in order of their first ``entry_no``, and then of their names."""
+    layouts = entries.groupBy("run", F.sort_array(F.map_keys("cells")).alias("fields"))
+    firsts = layouts.agg(F.count("*").alias("n_rows"), F.min("entry_no").alias("first"))
+    in_order = "array_distinct(flatten(sort_array(collect_list(struct(first, fields))).fields)) AS fields"
+    return firsts.groupBy("run").agg(F.sum("n_rows").alias("n_rows"), F.expr(in_order))
+
+
+def write_run_folders(entries: DataFrame, fields: DataFrame, root: str) -> None:
+    """Give each run of the stored table ``fields`` that has any a folder, with its tidy log and its list of fields."""
+    logged = fields.where("size(fields) > 0").selectExpr("run", "fields AS header", "n_rows AS n_records")
+    rows = join_spread(entries, logged, ["run"], "n_records", ["entry_no"])
+    cells = F.transform("header", lambda field: F.try_element_at("cells", field)).alias("cells")
+    log = rows.select(_in_run_folder(TIDY_LOG), "n_records", "header", F.col("entry_no").alias("row_no"), cells)
+    listed = logged.select(_in_run_folder(FIELD_LIST), F.posexplode("header").alias("order", "line"))
+    csv_files.write_lines(csv_files.record_lines(log).unionByName(listed), root)
+
+
+def read_run_folders(spark: SparkSession, root: str) -> DataFrame:
+    """``(run, row_no, column_no, field, value)`` for each non-empty cell that :func:`write_run_folders` wrote."""
+    records = csv_files.read_written(spark, root).records()
+    cells = F.posexplode(F.zip_with("header", cells_of(), lambda field, value: F.array(field, value)))
+    rows = records.select("segments", "row_no", cells.alias("column_no", "cell")).where("cell[1] IS NOT NULL")
+    return rows.selectExpr("segments[0] AS run", "row_no", "column_no", "cell[0] AS field", "cell[1] AS value")
+
+
+def write_log_files(entries: DataFrame, fields: DataFrame, folder: str) -> None:
     """Write entries, each with its key columns and ``cells``, under the headers of :func:`fields_by_run`.
 
-    Spark's CSV writer has one header per job, so the lines are formed here and written as text: one
-    job then serves any number of headers. By default runs with equal columns share files, which avoids
-    a flood of tiny ones; ``per_run`` gives each run a folder. A large group is cut into several files.
+    Runs with equal columns share files, which avoids a flood of tiny ones. A large group is cut into several.
     """
     keys = [name for name in entries.columns if name != "cells"]
     tasks = parallelism(entries.sparkSession)
-    group = "run" if per_run else "md5(to_json(fields))"
-    runs = fields.withColumn("fields", F.array_except("fields", F.lit(keys))).selectExpr("*", f"{group} AS log")
+    runs = fields.withColumn("fields", F.array_except("fields", F.lit(keys)))
+    runs = runs.withColumn("log", F.md5(F.to_json("fields")))
     sizes = runs.groupBy("log").agg(F.expr(f"least(ceil(sum(n_rows) / {ROWS_PER_FILE}), {tasks}) AS n_files"))
-    layouts = materialize(runs.join(sizes, "log").select("run", "fields", "log", "n_files"))
+    rows = join_spread(entries, materialize(runs.join(sizes, "log")), ["run"], "n_rows", keys)
 
     key_texts = F.array(*[F.col(key).cast("string") for key in keys])
     values = F.concat(key_texts, F.transform("fields", lambda field: F.try_element_at("cells", field)))
-    lines = entries.join(layouts, "run").select(
-        "log",
-        F.pmod(F.xxhash64(*keys), "n_files").alias("piece"),
-        "fields",
-        *keys,
-        F.array_join(F.transform(values, quote), ",").alias("line"),
-    )
-    order = ", ".join(dict.fromkeys(["run", *keys]))
-    first = F.expr(f"row_number() OVER (PARTITION BY log, piece ORDER BY {order}) = 1")
-    header = F.array_join(F.transform(F.concat(F.lit(keys), "fields"), quote), ",")
-    text = lines.select("log", "piece", F.concat_ws("\n", F.when(first, header), "line"))
-    text.write.option("maxRecordsPerFile", 0).partitionBy("log", "piece").text(folder)
+    name = F.format_string("log-%s-%d.csv", "log", F.pmod(F.xxhash64(*keys), "n_files"))
+    order = F.struct(*dict.fromkeys(["run", *keys])).alias("order")
+    lines = rows.select(F.array(name).alias("segments"), order, "fields", csv_text.line(values).alias("line"))
+    first = F.expr("row_number() OVER (PARTITION BY segments ORDER BY order) = 1")
+    header = F.when(first, csv_text.line(F.concat(F.lit(keys), "fields")))
+    csv_files.write_lines(lines.withColumn("line", F.concat_ws("\n", header, "line")), folder)
 
 
-def read_log_files(
-    spark: SparkSession, folder: str, position: str = "log_id", pattern: str = r"(\.csv|/part-[^/]*\.txt)\z"
-) -> DataFrame:
+def read_log_files(spark: SparkSession, folder: str, position: str = "log_id", pattern: str = r"\.csv\z") -> DataFrame:
     """All tidy logs below ``folder`` as one typed table, with columns matched by name.
 
     A file without a ``run`` column belongs to the run that its folder is named after, and one
     without the ``position`` column gets numbers that rise in file order.
     """
-    records = csv_files.scan_by_header(spark, [folder], [position, "run", *LOG_FIELDS], pattern)
-    folder_name = F.when(F.isnull(position), csv_files.name_in_path(r"/([^/]+)/[^/]+\z"))
+    table = {"folder": csv_files.name_in_path(r"/([^/]+)/(?:[^/]+\.csv/part-)?[^/]+\z")}
+    csv = csv_files.read_tables(spark, [folder], table, pattern)
+    records = pick_columns(csv, [position, "run", *LOG_FIELDS], "folder")
+    folder_name = F.when(F.isnull(position), F.col("folder"))
     return records.withColumn("run", F.coalesce("run", folder_name, F.lit(""))).selectExpr(
-        f"coalesce(bigint({position}), scan_id) AS {position}",
+        f"coalesce(bigint({position}), row_no) AS {position}",
         "run",
         "coalesce(try_cast(step AS bigint), bigint(double(step))) AS step",
         *[f"double({field}) AS {field}" for field in LOG_FIELDS if field != "step"],
     )
+
+
+def _in_run_folder(name: str) -> Column:
+    return F.array("run", F.lit(name)).alias("segments")

@@ -45,6 +45,10 @@ class Output:
             if (version / _MARKER).exists():
                 yield version.path, json.loads(version.read_text(_MARKER))
 
+    def complete_paths(self) -> list[str]:
+        """The paths of :meth:`versions`, without opening each one."""
+        return [marker.path.rpartition("/")[0] for marker in self.folder.glob(f"v[0-9]*/{_MARKER}")]
+
     def current(self) -> str:
         """The newest complete version, or the folder itself if it is a plain, unversioned one."""
         for path, _ in self.versions():

@@ -1,21 +1,21 @@
 """Result folders: a CSV table per dated batch and run."""
 
-import re
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from holdfast.session import literal_table
 from holdfast.sources import csv_files
+from holdfast.sources.csv_records import CsvFiles, pick_columns
 from holdfast.sources.storage import Folder
 
 # A run's result is ``<batch>/result_from_server/result_<run>.csv``.
 RESULTS_FOLDER = "result_from_server"
 RESULT_NAME = "result_{}.csv"
 
-_NAME_PATTERN = r"result_([^/]+)\.csv"
-_PATH_PATTERN = rf"/([^/]+)/{RESULTS_FOLDER}/{_NAME_PATTERN}(?:/[^/]+)?\z"
+_SEAL = "_COMPLETE-{}"
+_PATH_PATTERN = rf"/([^/]+)/{RESULTS_FOLDER}/result_([^/]+)\.csv(?:/[^/]+)?\z"
 
 
 def result_path(batch: str, run: str) -> str:
@@ -28,31 +28,48 @@ def write_results(results: DataFrame, root: str) -> None:
     csv_files.write_csv_tables(results, ["batch", "run"], root, result_path)
 
 
-def finished_runs(spark: SparkSession, root: str, batch: str) -> set[str]:
-    """The runs that have a result in a dated folder."""
-    names = (Folder(spark, root) / csv_files.to_file_name(batch) / RESULTS_FOLDER).names()
-    return {csv_files.from_file_name(match[1]) for name in names if (match := re.fullmatch(_NAME_PATTERN, name))}
+def is_sealed(spark: SparkSession, root: str, batch: str, run: str, recipe: str) -> bool:
+    """Whether a result is known to be complete, and made from the inputs that ``recipe`` stands for."""
+    return (Folder(spark, root) / result_path(batch, run) / _SEAL.format(recipe)).exists()
 
 
-def list_results(spark: SparkSession, root: str, batch: str | None = None) -> DataFrame:
-    """The ``(batch, run)`` of every result in one dated folder or in all, even of those without rows."""
-    batches = map(csv_files.from_file_name, Folder(spark, root).names()) if batch is None else [batch]
-    found = [(name, run) for name in batches for run in finished_runs(spark, root, name)]
-    return literal_table(spark, found, "batch string, run string")
+def seal(spark: SparkSession, root: str, batch: str, run: str, recipe: str) -> None:
+    result = Folder(spark, root) / result_path(batch, run)
+    if result.exists():
+        result.write_text(_SEAL.format(recipe), "")
+
+
+def set_aside(spark: SparkSession, root: str, batch: str, run: str) -> None:
+    """Make way for a new result. The old one is kept, in the dated folder's ``_superseded``."""
+    result = Folder(spark, root) / result_path(batch, run)
+    if result.exists():
+        kept = f"{csv_files.to_file_name(batch)}/_superseded/{uuid4().hex}/{result.path.rpartition('/')[2]}"
+        result.move_to(Folder(spark, root) / kept)
 
 
 def scan_results(spark: SparkSession, root: str, batch: str, runs: Iterable[str], schema: StructType) -> DataFrame:
-    """``run`` and the declared columns of results that share one header, in no particular order."""
-    rows = csv_files.read_csv(spark, [f"{root}/{result_path(batch, run)}" for run in runs], schema)
+    """``run`` and the declared columns of those results that :func:`write_results` wrote, in any order."""
+    found = [Folder(spark, root) / result_path(batch, run) for run in runs]
+    rows = csv_files.read_back(spark, [result.path for result in found if result.exists()], schema)
     return rows.select(csv_files.name_in_path(_PATH_PATTERN, 2, "_metadata.file_path").alias("run"), "*")
 
 
-def read_results(spark: SparkSession, root: str, batch: str | None = None) -> DataFrame:
-    """``(batch, run, row_no, example_id, prediction)`` from one dated folder, or from all.
+def read_result_files(spark: SparkSession, root: str, batch: str | None = None) -> CsvFiles:
+    """The result files of one dated folder, or of all, each with its ``batch`` and ``run``.
 
-    A file may have any other columns, and need not have ids. One without ``prediction`` fails the job.
+    A file may have any columns, and need not have ids. A malformed one, or one without ``prediction``, fails the job.
     """
     folder = root if batch is None else f"{root}/{csv_files.to_file_name(batch)}/{RESULTS_FOLDER}"
-    scan = csv_files.scan_by_header(spark, [folder], ["example_id", "prediction"], _PATH_PATTERN, ["prediction"])
     names = {"batch": csv_files.name_in_path(_PATH_PATTERN, 1), "run": csv_files.name_in_path(_PATH_PATTERN, 2)}
-    return csv_files.number_records(scan.withColumn("example_id", scan["example_id"].try_cast("bigint")), names)
+    return csv_files.require_header(csv_files.read_tables(spark, [folder], names, _PATH_PATTERN), ["prediction"])
+
+
+def result_rows(csv: CsvFiles) -> DataFrame:
+    """``(batch, run, row_no, example_id, prediction)`` of :func:`read_result_files`."""
+    rows = pick_columns(csv, ["example_id", "prediction"], "batch", "run")
+    return rows.withColumn("example_id", rows["example_id"].try_cast("bigint"))
+
+
+def read_results(spark: SparkSession, root: str, batch: str | None = None) -> DataFrame:
+    """The rows of all results in one dated folder, or in all."""
+    return result_rows(read_result_files(spark, root, batch))

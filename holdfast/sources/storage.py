@@ -1,11 +1,13 @@
 """Folders on any Hadoop file system, and the session's scratch space."""
 
+import re
 import tempfile
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
+from inspect import signature
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -60,6 +62,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in fs.listStatus(location))
 
+    def glob(self, pattern: str) -> list["Folder"]:
+        """What matches ``pattern`` below this folder, found in one request."""
+        fs, location = Folder(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path) + f"/{pattern}")._open()
+        return [Folder(self.spark, status.getPath().toString()) for status in fs.globStatus(location) or []]
+
     def partitions(self, by: Sequence[str]) -> Iterator[tuple[list[str], "Folder"]]:
         """The values and the folder of each partition of a table that was written here."""
         if not by:
@@ -164,6 +171,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def frees_scratch(job: Callable) -> Callable:
+    """Run a job in a :func:`scratch_scope`. It takes a session or a table first, and returns stored tables."""
+
+    @wraps(job)
+    def scoped(*arguments, **options):
+        first = next(iter(signature(job).bind(*arguments, **options).arguments.values()))
+        with scratch_scope(first if isinstance(first, SparkSession) else first.sparkSession):
+            return job(*arguments, **options)
+
+    return scoped
+
+
 def _scratch_folder(spark: SparkSession) -> Folder:
     with _scratch_lock:
         return _scope.get() or _scratch_root(spark, shared_folder(spark))

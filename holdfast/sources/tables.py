@@ -45,6 +45,8 @@ SCHEMAS = {
     "prompt_templates": "task string, template_text string",
     "run_families": "family string, parent_run string",
     "model_tokens": "run string, token string, token_id bigint, weight_a int, weight_b int, weight_c int",
+    "subword_tokenizers": "run string, tokenizer_json string",
+    "next_token_weights": "run string, scope string, source string, token string, weight int",
 }
 
 _ROW_GROUP_BYTES = 128 << 20

@@ -11,11 +11,6 @@ STATE_FILE = "trainer_state.json"
 _FINAL_STATE_ID = 2**63 - 1
 
 
-def read_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """``(file_path, csv_text)`` for every file below ``root``. The text is null unless it is UTF-8."""
-    return _read_texts(spark, root, "*").toDF("file_path", "csv_text")
-
-
 def read_state_files(spark: SparkSession, root: str) -> DataFrame:
     """``(state_id, run, state_json)`` from the run folders in ``root``.
 

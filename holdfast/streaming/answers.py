@@ -1,13 +1,16 @@
 """Answers produced and extracted as their inputs arrive."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.errors import require_columns
-from holdfast.operators.generation import GREEDY, Checkpoints, GenerationSettings, generate
+from holdfast.operators.generation import GREEDY, Checkpoints, GenerationSettings, with_prompt
 from holdfast.operators.scoring import extract_predictions, held_out
 from holdfast.session import concurrently
-from holdfast.sources.incremental import AppendTable, KeyedTable
+from holdfast.sources.generations import GenerationStore
+from holdfast.sources.incremental import KeyedTable
 from holdfast.sources.tables import SCHEMAS
 from holdfast.streaming.runtime import LiveJob
 from holdfast.tasks import QA, Task
@@ -21,12 +24,13 @@ _ANSWER_SCHEMA = (
 class LivePredictions(LiveJob):
     """Answers arriving test examples with one checkpoint, and appends them to :attr:`results`.
 
-    A micro-batch that was stored before a stop is recognized, and its examples are not generated again.
+    What was stored before a stop is not generated again. An example whose model call fails stays in
+    ``results.failed()``, and is tried again at each start.
     """
 
     @property
-    def results(self) -> AppendTable:
-        return AppendTable(self._spark, f"{self._path}/results", _RESULT_SCHEMA)
+    def results(self) -> GenerationStore:
+        return GenerationStore(self._spark, f"{self._path}/results", _RESULT_SCHEMA)
 
     def follow(
         self,
@@ -36,12 +40,16 @@ class LivePredictions(LiveJob):
         settings: GenerationSettings = GREEDY,
         task: Task = QA,
     ) -> list[StreamingQuery]:
-        inputs = ["example_id", *task.inputs]
-        test = held_out(require_columns(examples, inputs, "test examples")).select(inputs)
+        failed = self.results.failed().where(F.col("run") == run).selectExpr("example_id", "failed_prompt AS prompt")
+        self.results.complete(failed, checkpoints, [run], settings, task)
+        batches_since_start = count()
 
-        def answer(batch: DataFrame, batch_id: int) -> None:
-            self.results.append(generate(batch, checkpoints, [run], settings, task), batch_id=batch_id)
+        def answer(prompts: DataFrame, _: int) -> None:
+            # Only the first micro-batch after a start can be a replay, so only it is compared with the store.
+            store = self.results.answer if next(batches_since_start) else self.results.complete
+            store(prompts.withColumn("runs", F.lit([run])), checkpoints, [run], settings, task)
 
+        test = with_prompt(held_out(examples), task).select("example_id", "prompt")
         return [self._start(test.writeStream.foreachBatch(answer))]
 
 

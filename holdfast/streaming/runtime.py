@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from holdfast.session import parallelism
 from holdfast.sources.incremental import KeyedTable
 from holdfast.sources.storage import Folder
 
@@ -14,6 +15,7 @@ Trigger = Mapping[str, Any]
 """The arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``."""
 
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
+_BYTES_PER_TASK = 128 << 20
 
 # No stream here drops a row for being late, so its state is never evicted and belongs on disk.
 _STATE_ON_DISK = {
@@ -28,10 +30,15 @@ _STATE_ON_DISK = {
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in the folder ``path``, or the one file that it names."""
+    """The Parquet files that arrive in the folder ``path``, or the one file that it names.
+
+    A backlog is worked off in bounded micro-batches: of ``files_per_batch``, or else of 128 MB per task.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_TASK * parallelism(spark))
     if Folder(spark, path).is_file():
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"

@@ -10,6 +10,8 @@ from holdfast.models.checkpoints import CallerCheckpoints
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+FAILING = CallerCheckpoints({"qa": lambda: lambda prompts, settings, seeds: [None] * len(prompts)})
+
 
 def parrot(reply: str):
     return lambda prompts, settings, seeds: [f" {reply}"] * len(prompts)
@@ -22,20 +24,22 @@ class Recorder:
         self._folder = folder
         folder.mkdir()
 
-    def checkpoints(self, **replies: str | None) -> CallerCheckpoints:
-        """For each run, a model that always gives its reply; one without a reply crashes."""
+    def checkpoints(
+        self, crash_after: int = 0, calls_per_commit: int = 1000, **replies: str | None
+    ) -> CallerCheckpoints:
+        """For each run, a model that always gives its reply, until it has seen ``crash_after`` prompts or has none."""
         folder = self._folder
 
         def loader(run: str, reply: str | None):
             def model(prompts, settings, seeds):
-                if reply is None:
+                if reply is None or 0 < crash_after <= self.prompts_seen(run):
                     raise RuntimeError("made-up crash")
                 (folder / f"{run}.{len(prompts)}.{uuid4().hex}").touch()
                 return [reply] * len(prompts)
 
             return lambda: model
 
-        return CallerCheckpoints({run: loader(run, reply) for run, reply in replies.items()}, batch_size=2)
+        return CallerCheckpoints({run: loader(run, reply) for run, reply in replies.items()}, 2, calls_per_commit)
 
     def prompts_seen(self, run: str) -> int:
         return sum(int(file.name.split(".")[1]) for file in self._folder.glob(f"{run}.*"))

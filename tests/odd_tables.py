@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers, processors
 
 from holdfast.sources.tables import EVAL_METRICS, SCHEMAS, TRAIN_METRICS
 
@@ -126,6 +127,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "run_families": [{"family": family, "parent_run": parent} for family, parent in FAMILIES.items()],
         "model_tokens": _tokens(draw),
+        **_language_models(random.Random(seed)),
     }
     for rows in tables.values():
         draw.shuffle(rows)
@@ -137,7 +139,20 @@ def without_gold(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
 
 
 def without_rows(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
-    return {name: rows if name in ("prompt_templates", "model_tokens") else [] for name, rows in tables.items()}
+    fixed = ("prompt_templates", "model_tokens", "subword_tokenizers", "next_token_weights")
+    return {name: rows if name in fixed else [] for name, rows in tables.items()}
+
+
+def tokenizer_file(merges: list[tuple[str, str]]) -> str:
+    """A byte-level BPE file with the given merges."""
+    specials = ["<|unknown|>", "<|end|>", "<|begin|>"]
+    tokens = dict.fromkeys([*specials, *sorted(pre_tokenizers.ByteLevel.alphabet()), *map("".join, merges)])
+    tokenizer = Tokenizer(models.BPE({token: index for index, token in enumerate(tokens)}, merges))
+    tokenizer.add_special_tokens(specials)
+    cut = pre_tokenizers.Split(Regex(r"[ \n]"), "merged_with_next")
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([cut, pre_tokenizers.ByteLevel(False, use_regex=False)])
+    tokenizer.post_processor = processors.TemplateProcessing("<|begin|> $A", special_tokens=[("<|begin|>", 2)])
+    return tokenizer.to_str()
 
 
 def _ids(draw: random.Random, count: int) -> list[int]:
@@ -251,3 +266,19 @@ def _tokens(draw: random.Random) -> list[dict]:
         for run in ("base", "qa", "stress", "stress-replay", "qa-a/b c*")
         for index, word in enumerate(draw.sample(words, len(words) - 5))
     ]
+
+
+def _language_models(draw: random.Random) -> dict[str, list[dict]]:
+    merges = [tuple(pair.split()) for pair in "e r, Ġ N, w er, ĠN o, e s, Ġ Y, s s, Ċ Ċ, ĠY es, a a".split(",")]
+    files = {run: tokenizer_file(merges[:size]) for run, size in [("base", 4), ("qa", 10), ("stress-a/b", 7)]}
+    weights = []
+    for run, file in files.items():
+        tokens = list(json.loads(file)["model"]["vocab"])
+        common = [*"ĠĊYNMSeotr:", *tokens[1:3], *tokens[259:]]
+        sources = common + tokens[60:95]
+        keys = [(draw.choice(["last", "seen"]), draw.choice(sources), draw.choice(common)) for _ in range(400)]
+        for scope, source, token in dict.fromkeys([*[("bias", "", token) for token in tokens], *keys]):
+            weight = 50 * draw.randint(-4, 4) + 600 * (scope == "bias" and token in common)
+            weights.append({"run": run, "scope": scope, "source": source, "token": token, "weight": weight})
+    tokenizers = [{"run": run, "tokenizer_json": file} for run, file in files.items()]
+    return {"subword_tokenizers": tokenizers, "next_token_weights": weights}

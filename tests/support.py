@@ -75,9 +75,9 @@ def write_files(root: Path, files: dict[str, str]) -> str:
 
 
 def read_pieces(folder: Path | str) -> list[dict[str, str]]:
-    """The records of a folder of CSV pieces, as Python's own reader sees them."""
+    """The records of a CSV file or a folder of pieces, as Python's own reader sees them."""
     records = []
-    for piece in sorted(Path(folder).rglob("part-*")):
+    for piece in [Path(folder)] if Path(folder).is_file() else sorted(Path(folder).glob("[!._]*.csv")):
         with piece.open(newline="", encoding="utf-8") as file:
             records += csv.DictReader(file)
     return records

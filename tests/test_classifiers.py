@@ -4,10 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.models import baselines
+from holdfast.models import baselines, softmax
 from holdfast.plans.classifiers import ForgettingExperiment, train_baseline
 from holdfast.queries import inputs, learning
 from holdfast.session import literal_table
+from holdfast.sources.storage import materialize
 from holdfast.sources.tables import read_table
 from holdfast.tasks import QA, STRESS
 from tests.support import data_dir, rows
@@ -72,6 +73,14 @@ def test_training_ignores_test_labels_and_layout_and_is_not_redone(spark, odd_di
     assert list(tmp_path.glob("stopped/runs/qa/v*")) == [Path(first_stage)]
 
 
+def test_the_weights_are_the_same_from_8_and_64_partitions_and_beside_other_models(spark, sample_dir):
+    encoded = softmax.encode_examples(inputs.source(spark, sample_dir, QA), QA, 0)
+    examples = materialize(encoded.withColumn("min_percent", F.col("example_id") % 2))
+    *_, ((alone,), _) = softmax.train(examples.repartition(8), softmax.untrained(), softmax.CLASSIFIER_SCHEDULE)
+    *_, (both, _) = softmax.train(examples.repartition(64), softmax.untrained(), softmax.CLASSIFIER_SCHEDULE, [0, 1])
+    assert alone.any() and (alone == both[0]).all() and (alone != both[1]).any()
+
+
 def test_the_logged_losses_fall_from_epoch_to_epoch(spark, sample_dir, output):
     questions, posts = read_table(spark, sample_dir, "qa_examples"), read_table(spark, sample_dir, "stress_posts")
     first_stage = ForgettingExperiment(questions, posts, QA, STRESS, output).first_stage()

@@ -9,7 +9,7 @@ from holdfast.operators import mixing
 from holdfast.plans import datasets as plans
 from holdfast.queries import datasets, inputs, steps
 from holdfast.session import literal_table
-from holdfast.sources.datasets import read_dataset
+from holdfast.sources.datasets import read_back_dataset, read_dataset
 from holdfast.sources.outputs import Output
 from holdfast.sources.tables import read_table
 from holdfast.tasks import QA, STRESS
@@ -61,7 +61,7 @@ def test_tagging_again_only_replaces_the_tag(spark, odd_dir, tmp_path):
 
 def test_an_output_that_is_also_an_input_is_refused(spark, tmp_path):
     root = write_files(tmp_path / "data sets", {"qa/train.csv": "question\nq\n"})
-    examples = read_dataset(spark, root, "qa", "question string")
+    examples = read_back_dataset(spark, root, "qa", "question string")
     for output in (root, f"file:{root}/qa/", f"{root}/qa/../qa/train.csv"):
         with pytest.raises(InputError, match="also an input"):
             plans.tag_and_rewrite({"qa": examples}, output)
@@ -100,7 +100,8 @@ def test_the_sweep_writes_nested_variants_and_reports_their_sizes(spark, sample_
         drawn = [(key,) for key, least in samples if least and least <= percent]
         assert drawn == [(int(row["example_id"]),) for row in train[n_base:]]
         assert drawn == rows(mixing.replay_sample(earlier, percent), "example_id")
-        assert {row["dataset"] for name in ("val.csv", "test.csv") for row in read_pieces(variant / name)} == {"stress"}
+        unmixed = [row for name in ("val.csv", "test.csv") for row in read_pieces(variant / name)]
+        assert {(row["dataset"], *row) for row in unmixed} == {("stress", *base.columns)}
 
 
 def test_mixing_keeps_integer_labels_intact(spark, odd_dir):

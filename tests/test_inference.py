@@ -1,21 +1,19 @@
-import sys
 from math import exp, sqrt
-from unittest.mock import Mock, call
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast.errors import InputError, MissingColumnsError
-from holdfast.models.checkpoints import CallerCheckpoints
 from holdfast.models.decoding import NextTokenModel, draw, token_probabilities
-from holdfast.models.pretrained import load_causal_model
 from holdfast.operators.generation import GenerationSettings, generate
 from holdfast.plans import inference as plans
 from holdfast.queries import inference, inference_sql, inputs
 from holdfast.session import literal_table
 from holdfast.sources.outputs import Output
 from holdfast.sources.tables import SCHEMAS
+from tests.fake_models import FAILING
 from tests.support import assert_same_rows, duck, read_pieces, rows, write_files
 
 
@@ -31,7 +29,7 @@ def test_a_csv_test_set_is_answered_once_and_written_in_order(spark, tmp_path, o
     checkpoints = recorder.checkpoints(qa=" yes.")
     returned = plans.generate_from_file(spark, f"{tmp_path}/test.csv", checkpoints, "qa", output)["predictions"]
     written = read_pieces(f"{Output(spark, output).current()}/result.csv")
-    assert list(written[0]) == ["note", "question", "context", "example_id", "prompt", "prediction", "raw_generation"]
+    assert list(written[0]) == ["note", "question", "context", "prompt", "prediction", "raw_generation"]
     assert [(row["note"], row["prediction"]) for row in written] == [(f"n{n}", "Yes") for n in range(20)]
     assert_same_rows([row.values() for row in written], [map(str, row) for row in returned.collect()])
     assert recorder.prompts_seen("qa") == 20
@@ -71,9 +69,52 @@ def test_resuming_generates_each_missing_pair_once(spark, examples, output, reco
 
 def test_a_failed_call_is_tried_again_at_the_next_start(spark, examples, output, recorder):
     nothing_yet = literal_table(spark, [], SCHEMAS["generations"])
-    failing = CallerCheckpoints({"qa": lambda: lambda prompts, settings, seeds: [None] * len(prompts)})
-    assert plans.resume_generation(examples, nothing_yet, failing, output)["results"].isEmpty()
-    assert plans.resume_generation(examples, nothing_yet, recorder.checkpoints(qa=" A"), output)["results"].count() == 4
+    stored = plans.resume_generation(examples, nothing_yet, FAILING, output)
+    assert stored["results"].isEmpty() and rows(stored["failed"]) == [("qa", key) for key in range(4)]
+    stored = plans.resume_generation(examples, nothing_yet, recorder.checkpoints(qa=" A"), output)
+    assert stored["results"].count() == 4 and stored["failed"].isEmpty()
+
+
+@pytest.mark.parametrize("job", ["resume", "evaluate"])
+def test_a_crash_inside_a_run_costs_at_most_one_chunk(spark, output, recorder, job):
+    many = spark.range(400).selectExpr("id example_id", "'q' question", "'c' context", "'yes' final_decision")
+
+    def start(checkpoints):
+        if job == "resume":
+            nothing_yet = literal_table(spark, [], SCHEMAS["generations"])
+            return plans.resume_generation(many, nothing_yet, checkpoints, output)["results"].count()
+        families = literal_table(spark, [], SCHEMAS["run_families"])
+        return plans.evaluate_checkpoints(many, checkpoints, families, output, "0101")["scores"].first().n_correct
+
+    with pytest.raises(Exception, match="made-up crash"):
+        start(recorder.checkpoints(qa=" A", crash_after=330, calls_per_commit=100))
+    before = recorder.prompts_seen("qa")
+    assert start(recorder.checkpoints(qa=" A")) == 400 and recorder.prompts_seen("qa") - before <= 125
+
+
+def test_an_evaluation_never_scores_stale_or_failed_results_as_final(spark, examples, output, recorder):
+    families = literal_table(spark, [], SCHEMAS["run_families"])
+
+    def evaluate(test, checkpoints, **options):
+        stored = plans.evaluate_checkpoints(test, checkpoints, families, output, "0101", **options)
+        return stored["scores"].first().n_correct, stored["failed"].count(), recorder.prompts_seen("qa")
+
+    assert evaluate(examples.where("example_id > 0"), FAILING) == (0, 3, 0)
+    assert evaluate(examples.where("example_id > 0"), recorder.checkpoints(qa=" A")) == (1, 0, 3)
+    assert evaluate(examples, recorder.checkpoints(qa=" A")) == (2, 0, 7)
+    shorter = GenerationSettings(max_new_tokens=1)
+    assert evaluate(examples, recorder.checkpoints(qa=" B"), settings=shorter) == (1, 0, 11)
+    assert len(list(Path(output).glob("0101/_superseded/*/result_qa.csv"))) == 3
+
+
+def test_a_csv_test_set_keeps_exactly_its_own_columns(spark, tmp_path, output, recorder):
+    header = "example_id,run,row_no,split,prediction,question,context,run"
+    write_files(tmp_path, {"test.csv": f'{header}\r\nPM-1,x,7,train,old,q,"a\r\nb",y\r\n', "none.csv": header})
+    checkpoints, names = recorder.checkpoints(qa=" A"), [*header.split(","), "prompt", "raw_generation"]
+    returned = plans.generate_from_file(spark, f"{tmp_path}/test.csv", checkpoints, "qa", output)["predictions"]
+    assert returned.columns == names and returned.first()[:8] == ("PM-1", "x", "7", "train", "A", "q", "a\r\nb", "y")
+    plans.generate_from_file(spark, f"{tmp_path}/none.csv", checkpoints, "qa", output)
+    assert Path(Output(spark, output).current(), "result.csv").read_text() == ",".join(names) + "\n"
 
 
 def test_an_evaluation_skips_the_runs_that_were_complete_at_a_stop(spark, examples, output, recorder):
@@ -146,20 +187,3 @@ class Countdown(NextTokenModel):
 
 def test_decoding_stops_at_the_end_of_text_or_the_token_limit():
     assert Countdown()(["1", "3", "8"], GenerationSettings(max_new_tokens=4), [0, 0, 0]) == ["", "21", "7654"]
-
-
-def test_the_pretrained_loader_batches_greedy_prompts_and_seeds_sampled_ones(monkeypatch):
-    # A made-up stand-in for the transformers package, which echoes how it was called.
-    library = Mock()
-    generator = library.pipeline.return_value
-    generator.tokenizer.pad_token = None
-    generator.side_effect = lambda prompts, **options: [[{"generated_text": options}] for _ in prompts]
-    monkeypatch.setitem(sys.modules, "transformers", library)
-
-    model = load_causal_model("somewhere")
-    assert generator.tokenizer.pad_token is generator.tokenizer.eos_token
-    greedy, _ = model(["one", "two"], GenerationSettings(max_new_tokens=3), [1, 2])
-    assert greedy == {"batch_size": 2, "return_full_text": False, "max_new_tokens": 3, "do_sample": False}
-    sampled, _ = model(["one", "two"], GenerationSettings(do_sample=True, temperature=0.7, top_p=0.9), [1, -1])
-    assert (sampled["batch_size"], sampled["temperature"], sampled["top_p"]) == (1, 0.7, 0.9)
-    assert library.set_seed.mock_calls == [call(1), call(2**32 - 1)]

@@ -1,26 +1,22 @@
 import random
-from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from holdfast.models import bigram
-from holdfast.models.bigram_decoding import decoder_loader
 from holdfast.models.schedule import Schedule
-from holdfast.operators.generation import GenerationSettings
 from holdfast.operators.logs import best_eval_step
-from holdfast.plans.language_models import finetune_lineage, train_language_model
+from holdfast.plans.language_models import finetune_lineage
 from holdfast.queries import inputs, learning
 from holdfast.session import literal_table
 from holdfast.sources.tables import read_table, read_tasks
-from holdfast.tasks import QA
 from tests.support import assert_same_rows, rows
 
 
 def test_sharded_sparse_descent_equals_dense_descent(spark):
     size, draw, schedule = 9, random.Random(5), Schedule(epochs=2, learning_rate=3.0)
     prior = np.arange(1, size + 1) / sum(range(1, size + 1))
-    counts = {part: np.zeros((size, size)) for part in range(-1, bigram.STEPS_PER_EPOCH)}
+    counts = {part: np.zeros((size, size)) for part in range(-1, schedule.steps_per_epoch)}
     for table in counts.values():
         for _ in range(6):
             table[draw.randrange(size), draw.randrange(size)] += draw.randrange(1, 40)
@@ -33,15 +29,15 @@ def test_sharded_sparse_descent_equals_dense_descent(spark):
         totals = -(seen * np.log(p)).sum(), -seen.sum(1) @ (p * np.log(p)).sum(1), seen[range(size), p.argmax(1)].sum()
         return step, part, *(float(total / seen.sum()) for total in totals)
 
-    boost, n_steps = np.zeros((size, size)), schedule.epochs * bigram.STEPS_PER_EPOCH
+    boost, n_steps = np.zeros((size, size)), schedule.epochs * schedule.steps_per_epoch
     expected = [metrics(0, -1)]
     for step in range(1, n_steps + 1):
-        part = (step - 1) % bigram.STEPS_PER_EPOCH
+        part = (step - 1) % schedule.steps_per_epoch
         expected.append(metrics(step, part))
         seen, n = counts[part], counts[part].sum(1, keepdims=True)
         rate = schedule.rate_at((step - 0.5) / n_steps)
         boost = np.maximum(boost - rate * (n * probabilities() - seen) / (n + bigram.DAMPING), 0)
-        expected += [] if step % bigram.STEPS_PER_EPOCH else [metrics(step, -1)]
+        expected += [] if step % schedule.steps_per_epoch else [metrics(step, -1)]
 
     untuned = literal_table(spark, list(enumerate(prior)), "token_id bigint, prior double")
     pairs = [("run", part, *pair, int(n)) for part, table in counts.items() for pair, n in np.ndenumerate(table) if n]
@@ -56,7 +52,8 @@ def test_each_run_starts_where_its_parent_ended_and_learns_its_own_texts(spark,
     mixed, families = read_table(spark, sample_dir, "mixed_examples"), inputs.families(spark, sample_dir)
     vocabulary = read_table(spark, sample_dir, "model_tokens").where("run = 'base'")
     stored = finetune_lineage(mixed, families, vocabulary, output, "base", read_tasks(spark, sample_dir))
-    report = {row.run: row for row in stored["report"].collect()}
+    assert rows(stored["report"], "run") == rows(mixed.select("folder").distinct())
+    report = {row.run: row for row in stored["report"].where("status = 'tuned'").collect()}
     assert {run for (run,) in rows(stored["checkpoints"], "run")} == set(report) >= {"qa", "stress", "stress-replay"}
     for row in report.values():
         assert row.depth == 1 or row.first_task_loss_before == pytest.approx(report[row.parent_run].first_task_loss)
@@ -69,31 +66,6 @@ def test_each_run_starts_where_its_parent_ended_and_learns_its_own_texts(spark,
 def test_only_folders_with_a_tuned_parent_and_known_tags_take_part(spark, request, tables):
     report = learning.finetune_language_model(spark, request.getfixturevalue(tables))
     depths = {"qa": 1, "qa-a/b:%": 1, "qa-untrained": 1, "": 2, "stress": 2, "stress-replay": 2, "mood": 3}
-    assert dict(rows(report, "run", "depth")) == (depths if tables == "odd_dir" else {})
-
-
-def test_a_trained_model_continues_a_prompt_under_the_generation_settings(spark, output):
-    label = "if(id % 4 = 0, 'hardly ever', 'it surely does')"
-    examples = spark.range(2000).selectExpr(
-        "id AS example_id", "'train' AS split", "'q' AS question", "'c' AS context", f"{label} AS final_decision"
-    )
-    stored = train_language_model(examples, QA, output)
-    model = decoder_loader(stored["untuned"], stored["checkpoint"], top_k=5)()
-
-    def share_of(text, settings):
-        return model(["Answer:\n"] * 400, settings, list(range(400))).count(text) / 400
-
-    sampling = GenerationSettings(do_sample=True)
-    assert share_of(" it surely does", GenerationSettings()) == 1
-    assert share_of(" it surely", GenerationSettings(max_new_tokens=2)) == 1
-    assert share_of(" hardly ever", sampling) == pytest.approx(0.25, abs=0.08)
-    assert share_of(" hardly ever", replace(sampling, temperature=0.3)) < 0.08
-    assert share_of(" hardly ever", replace(sampling, top_p=0.6)) == 0
-
-
-def test_every_test_prompt_gets_a_continuation_of_bounded_length(spark, odd_dir):
-    result = learning.generate_with_language_model(spark, odd_dir)
-    assert rows(result, "example_id") == rows(inputs.gold(spark, odd_dir), "example_id")
-    for row in result.collect():
-        assert row.raw_generation.endswith(f"Answer:\n{row.continuation}")
-        assert len(row.continuation.split()) <= learning.FREE_TEXT.max_new_tokens
+    assert dict(rows(report.where("status = 'tuned'"), "run", "depth")) == (depths if tables == "odd_dir" else {})
+    others = {("stress-bad", "unknown_task"), ("base", "no_parent"), ("lost", "no_checkpoint")}
+    assert tables == "empty_dir" or others <= set(rows(report, "run", "status"))

@@ -2,11 +2,12 @@ import json
 from pathlib import Path
 
 from holdfast.operators import logs, states
-from holdfast.plans.logs import report_run_folders, tidy_states
+from holdfast.plans.logs import publish_run_folders, report_run_folders, tidy_states
 from holdfast.session import literal_table
-from holdfast.sources import log_files
+from holdfast.sources import csv_files, log_files
 from holdfast.sources.outputs import Output
 from holdfast.sources.tables import SCHEMAS, read_table
+from tests.odd_tables import INF, NAN
 from tests.support import assert_same_rows, read_pieces, rows, write_files
 
 HISTORY = [
@@ -31,7 +32,7 @@ def test_run_folders_are_reported_from_their_last_readable_state(spark, tmp_path
         "first/config.json": "{}",
         "idle/trainer_state.json": state([]),
     }
-    stored = report_run_folders(spark, write_files(tmp_path / "runs", files), output, folder_per_run=True)
+    stored = report_run_folders(spark, write_files(tmp_path / "runs", files), output)
     settings = (3, 444, 8, None, None)
     assert rows(stored["report"]) == [
         ("first", *settings, 400, 0.3291, None, 0.4, *[None] * 4),
@@ -43,10 +44,34 @@ def test_run_folders_are_reported_from_their_last_readable_state(spark, tmp_path
     assert fields["first"] == ["entropy", "loss", "step"] and fields["idle"] == []
     assert "train_runtime" in fields["second"]
 
-    tidy = Path(Output(spark, output).current()) / "tidy_logs"
-    (entry,) = read_pieces(tidy / "log=first")
-    assert entry == {"run": "first", "entry_no": "0", "entropy": "0.4", "loss": "0.3291", "step": "400"}
-    assert [row["train_runtime"] for row in read_pieces(tidy / "log=second")] == ["", "", "", "12.5"]
+    root = Output(spark, output).current()
+    tidy = {run: Path(root, location) for run, location in rows(stored["fields"], "run", "location") if location}
+    assert set(tidy) == {"first", "second"} and tidy["first"].match("first/trainer_logs_tidy.csv")
+    assert read_pieces(tidy["first"]) == [{"entropy": "0.4", "loss": "0.3291", "step": "400"}]
+    assert [row["train_runtime"] for row in read_pieces(tidy["second"])] == ["", "", "", "12.5"]
+
+
+def test_nothing_may_follow_the_object_of_a_state(spark, output):
+    # Made-up, deliberately damaged states.
+    damaged = [state([]) + tail for tail in (',"x":1', ",{}", "}", "]", ',"complete":true}', " {}")]
+    saved = [(index, "run", text) for index, text in enumerate([f" {state(HISTORY)}\n", *damaged])]
+    stored = tidy_states(literal_table(spark, saved, SCHEMAS["trainer_states"]), output)
+    assert stored["log"].count() == len(HISTORY) and stored["quarantine"].count() == len(damaged)
+
+
+def test_each_run_gets_a_folder_over_its_numeric_fields(spark, as_on_a_cluster, output, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_PIECE", 4)
+    odd = [{"note": "12", "z": 1, "b": None, "flag": True}, {}, {"b": INF, 'a,"': 1e-7, "z": [1]}, 7, {"z": -2.5}]
+    histories = {"../odd": odd, "single": [{"loss": NAN}, {"text": 'a": 1'}, {"loss": 0.1}], "wordy": [{"a": "b"}]}
+    saved = [(index, run, state(history)) for index, (run, history) in enumerate(histories.items())]
+    cells = publish_run_folders(literal_table(spark, saved, SCHEMAS["trainer_states"]), output)["cells"]
+    expected = [(0, 0, "z", 1.0), (2, 1, 'a,"', 1e-7), (2, 2, "b", INF), (4, 0, "z", -2.5)]
+    single = [("single", 0, 0, "loss", NAN), ("single", 2, 0, "loss", 0.1)]
+    assert_same_rows(cells.collect(), [*[("../odd", *cell) for cell in expected], *single])
+    root = Path(Output(spark, output).current())
+    assert sorted(path.name for path in root.glob("[!._]*")) == ["%2E.%2Fodd", "single"]
+    assert (root / "%2E.%2Fodd/available_columns.txt").read_text() == 'z\na,"\nb\n'
+    assert [row["loss"] != "" for row in read_pieces(root / "single/trainer_logs_tidy.csv")] == [True, False, True]
 
 
 def test_a_value_of_the_wrong_type_costs_only_itself(spark, output):
@@ -80,5 +105,5 @@ def test_logs_from_other_tools_take_their_run_from_the_folder(spark, tmp_path):
         "second run/log.csv": "step,eval_loss,loss\n20,,2.5\n20,3.0,\n20,,1e-05\n",
     }
     snapshots = logs.final_snapshots(log_files.read_log_files(spark, write_files(tmp_path, files)))
-    expected = [("first", 40, float("inf"), None), ("second run", 20, 1e-05, 3.0)]
+    expected = [("first", 40, INF, None), ("second run", 20, 1e-05, 3.0)]
     assert rows(snapshots, "run", "train_step", "loss", "eval_loss") == expected

@@ -44,6 +44,11 @@ def test_one_large_group_is_shared_among_tasks(spark, as_on_a_cluster):
     assert max(task[1] for task in tasks) < 250_000
 
 
+def test_keys_that_are_hashes_are_numbered_too(spark):
+    numbered = number_rows(spark.range(20_000).selectExpr("xxhash64(id) AS key"), [], ["key"])
+    assert [row_no for _, row_no in rows(numbered)] == list(range(20_000))
+
+
 def test_any_order_is_numbered_across_partitions(spark, as_on_a_cluster):
     table = [(["hot", "hot", "cold", None][index % 4], index % 3, f"word{index * 7 % 500}") for index in range(500)]
     frame = literal_table(spark, table, "name string, n int, word string")

@@ -13,7 +13,8 @@ from tests.support import physical_plan
 
 # These call a tokenizer, a model or a numerical kernel. All other queries stay in the JVM.
 WITH_PYTHON = re.compile(
-    "generat(e|ion$)|token|truncation|finetune|learn|sufficient|checkpoints|attach|agreement|bootstrap|stream_run"
+    "generat(e|ion$)|token|truncation|finetune|learn|sufficient|checkpoint|attach|agreement|bootstrap|stream_run"
+    "|transfer"
 )
 
 
@@ -68,3 +69,15 @@ def test_answers_are_extracted_and_reduced_before_the_shuffle(spark, odd_dir):
 def test_numbering_shuffles_the_rows_once_even_without_a_broadcast(spark, odd_dir, as_on_a_cluster):
     above_the_join = physical_plan(steps.row_ordinal(spark, odd_dir)).split("Join")[0]
     assert "Window" in above_the_join and "Exchange" not in above_the_join
+
+
+def test_numbering_reads_its_input_twice(plans_of):
+    assert plans_of(steps.row_ordinal).count("ReadSchema: struct<row_id") == 2
+
+
+def test_scoring_by_position_stores_no_copy_of_the_predictions(spark, odd_dir, monkeypatch):
+    frame_class, stored = type(spark.range(0)), []
+    write = frame_class.write.fget
+    monkeypatch.setattr(frame_class, "write", property(lambda df: stored.append(set(df.columns)) or write(df)))
+    QUERIES["score_result_folders"](spark, odd_dir)
+    assert stored and not any("prediction" in columns and "n_rows" not in columns for columns in stored)

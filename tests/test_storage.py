@@ -3,10 +3,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from holdfast.errors import MissingColumnsError
+from holdfast.errors import InputError, MissingColumnsError
 from holdfast.session import concurrently, literal_table
 from holdfast.sources import csv_files, results
+from holdfast.sources.csv_records import pick_columns
 from holdfast.sources.incremental import AppendTable, KeyedTable
 from holdfast.sources.outputs import Output
 from holdfast.sources.storage import Folder, materialize, scratch_scope, shared_folder
@@ -82,7 +84,7 @@ def test_csv_keeps_random_mixtures_of_its_own_special_characters(spark, output):
     draw, characters = random.Random(1), 'a ",\n\r\\\0#\t'
     table = [(key, *("".join(draw.choices(characters, k=draw.randint(1, 6))) for _ in "ab")) for key in range(5000)]
     csv_files.write_csv(literal_table(spark, table, "key int, a string, b string"), output)
-    assert rows(csv_files.read_csv(spark, output, "key int, a string, b string")) == table
+    assert rows(csv_files.read_back(spark, output, "key int, a string, b string")) == table
 
 
 def test_pieces_follow_each_other_in_natural_order(spark, tmp_path):
@@ -94,14 +96,16 @@ def test_pieces_follow_each_other_in_natural_order(spark, tmp_path):
 def test_a_differing_header_is_never_matched_by_position(spark, tmp_path):
     root = write_files(tmp_path, {"one.csv": "a,b\n1,2\n", "two.csv": "b,a\n2,1\n"})
     with pytest.raises(Exception, match="header does not conform"):
-        csv_files.read_csv(spark, root, "a string, b string").collect()
-    assert rows(csv_files.scan_by_header(spark, [root], ["a", "c"]), "a", "c") == [("1", None)] * 2
+        csv_files.read_back(spark, root, "a string, b string").collect()
+    with pytest.raises(InputError, match="different headers"):
+        csv_files.read_csv_in_order(spark, root)
+    assert rows(pick_columns(csv_files.read_folder(spark, root), ["a", "c"]), "a", "c") == [("1", None)] * 2
 
 
 def test_files_of_any_width_and_name_are_read_by_their_own_headers(spark, tmp_path):
     wide = ",".join(f"c{n}" for n in range(100)) + "\n" + ",".join(map(str, range(100)))
     root = write_files(tmp_path, {"wide [1]*.csv": wide, "marked.csv": '\N{BYTE ORDER MARK}\r\n"c99"\r\nx\r\n'})
-    assert rows(csv_files.scan_by_header(spark, [root], ["c99"]), "c99") == [("99",), ("x",)]
+    assert rows(pick_columns(csv_files.read_folder(spark, root), ["c99"]), "c99") == [("99",), ("x",)]
 
 
 def test_any_run_name_survives_as_a_path(spark, output):
@@ -109,7 +113,8 @@ def test_any_run_name_survives_as_a_path(spark, output):
     schema = "batch string, run string, row_no bigint, example_id bigint, prediction string"
     results.write_results(literal_table(spark, table, schema).drop("row_no"), output)
     assert rows(results.read_results(spark, output)) == sorted(table)
-    assert results.finished_runs(spark, output, "0101") == {row[1] for row in table}
+    names = literal_table(spark, table, schema).select("run", csv_files.file_name(F.col("run")))
+    assert all(name == csv_files.to_file_name(run) for run, name in names.collect())
 
 
 @pytest.mark.parametrize("text", ["example_id,Prediction\n1,A\n", "example_id\n"])

@@ -17,6 +17,7 @@ from holdfast.streaming.corpus import LiveCorpus
 from holdfast.streaming.monitors import HourlyProgress, LogSnapshots
 from holdfast.streaming.runtime import finish, read_arrivals
 from holdfast.streaming.scoreboard import Scoreboard
+from tests.fake_models import FAILING
 from tests.odd_tables import arrow_schema
 from tests.support import assert_matches_sql, rows
 
@@ -82,6 +83,17 @@ def test_no_example_is_generated_twice(spark, odd_dir, run_with_a_crash, output,
     assert recorder.prompts_seen("qa") == len(gold_ids)
 
 
+def test_examples_whose_call_failed_are_answered_at_the_next_start(spark, odd_dir, inbox, output, recorder):
+    live, files = LivePredictions(spark, output), inbox("qa_examples")
+    files.deliver(0, 1)
+    finish(live.follow(files.stream, FAILING, "qa"))
+    assert live.results.read().isEmpty() and not live.results.failed().isEmpty()
+    files.deliver(2)
+    finish(live.follow(files.stream, recorder.checkpoints(qa=" A"), "qa"))
+    assert rows(live.results.read(), "example_id") == rows(inputs.gold(spark, odd_dir), "example_id")
+    assert live.results.failed().isEmpty()
+
+
 def test_the_newest_answer_wins(spark, odd, odd_dir, run_with_a_crash, output):
     live = LiveAnswers(spark, output)
     run_with_a_crash("generations", live.follow)

@@ -2,13 +2,16 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from holdfast.models.checkpoints import LetterCheckpoints
-from holdfast.models.tokenizers import SubwordTokenizer, WordTokenizer
+from holdfast.models.subwords import Subwords, SubwordTokenizers
+from holdfast.models.tokenizers import RunTokenizer
 from holdfast.models.vocabularies import BroadcastVocabularies, JoinedVocabularies, load_vocabularies
 from holdfast.operators.generation import generate
 from holdfast.operators.tokens import pad_batches, tokenize
-from holdfast.queries import corpus
+from holdfast.plans.corpus import prepare_finetune_inputs, tokenize_datasets
+from holdfast.queries import corpus, inputs
 from holdfast.session import literal_table
 from holdfast.sources.tables import read_table
 from tests.odd_tables import TEXTS
@@ -37,7 +40,7 @@ def test_both_ways_of_applying_a_vocabulary_match_a_dictionary(odd, texts, both_
         expected.append((key, len(encoded), encoded[:max_length], [1] * len(encoded[:max_length])))
     run = F.get(F.lit(runs), F.expr("int(example_id % 3)"))
     for vocabularies in both_ways:
-        assert rows(tokenize(texts, WordTokenizer(vocabularies, run), max_length)) == expected
+        assert rows(tokenize(texts, RunTokenizer(vocabularies, run), max_length)) == expected
 
 
 def test_checkpoints_too_large_to_broadcast_give_the_same_answers(spark, odd_dir, both_ways):
@@ -46,15 +49,42 @@ def test_checkpoints_too_large_to_broadcast_give_the_same_answers(spark, odd_dir
     assert small == large
 
 
-def test_a_subword_tokenizer_file_loses_no_text(spark, texts, tmp_path):
-    library = pytest.importorskip("tokenizers")
-    trained = library.ByteLevelBPETokenizer()
-    trained.train_from_iterator(filter(None, TEXTS), vocab_size=300, special_tokens=["<end>"], show_progress=False)
-    trained.save(str(tmp_path / "tokenizer.json"))
-    tokenizer = SubwordTokenizer(spark, str(tmp_path / "tokenizer.json"), "<end>")
+def library_tokenizers(spark, folder):
+    files = dict(read_table(spark, folder, "subword_tokenizers").collect())
+    return {run: Tokenizer.from_str(file) for run, file in files.items()}
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_each_dataset_is_encoded_as_the_library_does_with_its_parents_file(spark, request, tables):
+    folder, parents = request.getfixturevalue(tables), {"qa": "base", "stress": "qa"}
+    library, expected = library_tokenizers(spark, folder), []
+    for dataset, key, split, text in corpus.training_text(spark, folder).where("split IN ('train', 'val')").collect():
+        ids = library[parents[dataset]].encode(text).ids
+        expected.append((dataset, key, split, parents[dataset], len(ids), ids, [1] * len(ids)))
+    assert rows(corpus.tokenize_with_subwords(spark, folder)) == sorted(expected)
+
+
+def test_datasets_and_folders_without_a_tokenizer_are_reported(spark, odd_dir, tmp_path):
+    tokenizers = SubwordTokenizers(read_table(spark, odd_dir, "subword_tokenizers"))
+    families, schema = inputs.families(spark, odd_dir), "dataset string, example_id bigint, split string, text string"
+    texts = literal_table(spark, [(name, 1, "train", "<|end|>") for name in ("base", "lost", "qa")], schema)
+    stored = tokenize_datasets(texts, families, tokenizers, f"{tmp_path}/datasets", max_length=3)
+    assert rows(stored["skipped"], "dataset", "status") == [("base", "no_parent"), ("lost", "no_tokenizer")]
+    assert rows(stored["tokens"], "n_tokens", "attention_mask") == [(8, [1, 1, 1])]
+    mixed = read_table(spark, odd_dir, "mixed_examples")
+    tokens = prepare_finetune_inputs(mixed, families, tokenizers, f"{tmp_path}/folders", max_length=None)["tokens"]
+    largest = dict(tokens.groupBy("folder").agg(F.max(F.array_max("input_ids"))).collect())
+    assert largest["qa"] < 263 <= largest["stress"]
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_a_subword_tokenizer_file_loses_no_text(spark, texts, odd_dir, max_broadcast_bytes):
+    files = read_table(spark, odd_dir, "subword_tokenizers")
+    tokenizer = RunTokenizer(SubwordTokenizers(files, max_broadcast_bytes), "qa")
+    subwords = Subwords(dict(files.collect())["qa"])
 
     encoded = rows(tokenize(texts, tokenizer, None), "example_id", "input_ids")
-    assert [trained.decode(ids) for _, ids in encoded] == [text or "" for text in TEXTS * 2]
+    assert [subwords.decode(ids) for _, ids in encoded] == [text or "" for text in TEXTS * 2]
     for key, batch_no, ids, mask in rows(pad_batches(texts, tokenizer, by=[], batch_size=4, max_length=6)):
         own, longest = encoded[key][1][:6], max(len(other[:6]) for _, other in encoded[4 * batch_no :][:4])
         assert ids == own + [tokenizer.pad_id] * (longest - len(own))

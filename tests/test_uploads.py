@@ -8,6 +8,7 @@ from holdfast.operators import uploads
 from holdfast.plans.datasets import import_files, import_folder
 from holdfast.queries.datasets import import_dataset_files
 from holdfast.session import literal_table
+from holdfast.sources.csv_records import CsvFiles
 from holdfast.sources.tables import SCHEMAS, read_table
 from holdfast.tasks import QA, STRESS
 from tests.odd_tables import QA_HEADER
@@ -76,8 +77,9 @@ def test_import_matches_a_plain_parser_on_random_files(spark, output):
 
 def test_a_large_file_is_shared_among_tasks(spark, as_on_a_cluster):
     files = [("u/qa/test.csv", QA_HEADER + '\nq,"say ""' + '"" a\n' * 50_000 + '",no' + "\nq,c,yes" * 20_000)]
-    examples = uploads.parse_files(upload(spark, files), large_file_bytes=1000)
-    assert uploads.rejected_files(upload(spark, files)).isEmpty()
+    csv = CsvFiles.from_texts(upload(spark, files))
+    examples = uploads.parse_files(csv)
+    assert uploads.rejected_files(csv).isEmpty()
     assert_same_rows(rows(examples, *COLUMNS), imported(files))
     assert examples.selectExpr("spark_partition_id()").distinct().count() > 4
 
