@@ -4,7 +4,7 @@ One suffix array over a corpus would be many times its size. Instead, :mod:`~hol
 the text into buckets such that equal passages meet, copies of a fragment are counted instead of moved,
 and each task builds the enhanced suffix array of a few buckets at a time. Its maximal repeats are thus
 maximal within a fragment: a long passage comes out as a chain of overlapping groups, each with all of
-its occurrences, and the chain covers exactly the passage.
+its occurrences, which covers exactly the passage and which :func:`repeat_groups` joins up again.
 
 Texts are UTF-8 bytes, a null text is empty, and no match crosses documents. Rows without ``doc_id`` are
 left out, and of rows that share one the greatest text stands. An empty table gives an empty result.
@@ -29,23 +29,28 @@ MAX_BUCKET = 256
 _FRAGMENTS_PER_ARRAY = 2048
 _SLICE_BYTES = 4 << 20
 _KEY = ["bucket", "version"]
+_GROUP = ["first_doc_id", "first_start", "length"]
 _MEMBERS = (
     "bucket bigint, version bigint, copies bigint, offset bigint, length bigint, "
-    "n_occurrences bigint, first_doc_id bigint, first_start bigint, own_doc_id bigint, own_start bigint"
+    "first_doc_id bigint, first_start bigint, own_doc_id bigint, own_start bigint"
 )
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Every occurrence of every repeat: ``first_doc_id, first_start, length, n_occurrences, doc_id, start``.
 
-    The first three columns name the group, by its earliest occurrence. ``max_bucket`` bounds the different
-    fragments that are sorted together; it changes how passages are cut into groups, but not what they cover.
+    The first three columns name the group, by its earliest occurrence. Groups that follow on each other in all
+    their occurrences are joined, so a passage is reported whole, and is cut only where more texts share a
+    part of it. ``max_bucket`` bounds the different fragments that are sorted together.
     """
 
     def steps() -> DataFrame:
         fragments = _fragments(texts_by_id(docs), min_length, max_bucket)
-        return _at_each_copy(fragments, _members(fragments, min_length)).selectExpr(
-            "first_doc_id", "first_start", "length", "n_occurrences", "doc_id", "start + offset AS start"
+        copies = _at_each_copy(fragments, _members(fragments, min_length))
+        occurrences = materialize(copies.selectExpr(*_GROUP, "doc_id", "start + offset AS start"))
+        passages = materialize(_chained(occurrences, min_length))
+        return join_spread(occurrences, passages, _GROUP, "n_occurrences", ["doc_id", "start"]).selectExpr(
+            "first_doc_id", "first_start", "end - first_start AS length", "n_occurrences", "doc_id", "start"
         )
 
     return materialize_steps(docs.sparkSession, steps)
@@ -101,7 +106,6 @@ def _members(fragments: DataFrame, min_length: int) -> DataFrame:
                     "copies": copies[own],
                     "offset": members.offset,
                     "length": lengths[group],
-                    "n_occurrences": np.diff(bounds_of(copies[own])[bounds])[group],
                     "first_doc_id": doc_id[own][earliest],
                     "first_start": places[earliest],
                     "own_doc_id": doc_id[own],
@@ -122,6 +126,17 @@ def _at_each_copy(fragments: DataFrame, by_fragment: DataFrame) -> DataFrame:
     return join_spread(places, materialize(by_fragment), _KEY, "copies", ["doc_id", "start"])
 
 
+def _chained(occurrences: DataFrame, min_length: int) -> DataFrame:
+    """The first group of each chain whose occurrences lie alike and whose windows adjoin, with the chain's ``end``."""
+    layout = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first_start"))).alias("layout")
+    groups = occurrences.groupBy(*_GROUP).agg(F.count("*").alias("n_occurrences"), layout)
+    alike = ["first_doc_id", "n_occurrences", "layout"]
+    windows = groups.selectExpr("*", "first_start AS start", f"first_start + length - {min_length - 1} AS end")
+    chains = _with_run(windows, alike).groupBy(*alike, "run")
+    ends = chains.agg(F.min(F.struct(*_GROUP)).alias("head"), F.max(F.expr("first_start + length")).alias("end"))
+    return ends.select("head.*", "n_occurrences", "end")
+
+
 def _with_spans(rows: DataFrame, texts: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
     def steps() -> DataFrame:
         return _merged(_later_occurrences(_fragments(texts, min_length, max_bucket), min_length))
@@ -146,12 +161,17 @@ def _later_occurrences(fragments: DataFrame, min_length: int) -> DataFrame:
     return spans.selectExpr("doc_id", "start + span.start AS start", "start + span.end AS end")
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Per document, the sorted list of maximal runs of spans that overlap or touch."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+def _with_run(spans: DataFrame, by: list[str]) -> DataFrame:
+    """Number, within each group, the maximal runs of spans that overlap or touch."""
+    in_order = Window.partitionBy(*by).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gaps = spans.withColumn("after_gap", F.col("start") > reached)
-    runs = gaps.withColumn("run", F.count_if("after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return gaps.withColumn("run", F.count_if("after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Per document, the sorted list of maximal removed spans."""
+    runs = _with_run(spans, ["doc_id"])
     merged = runs.groupBy("doc_id", "run").agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
     return merged.groupBy("doc_id").agg(F.array_sort(F.collect_list("span")).alias("spans"))
 

@@ -70,6 +70,12 @@ def test_a_group_lists_all_occurrences_of_its_repeat(spark):
     assert 12 in sizes and len(sizes) > 3
 
 
+def test_a_long_shared_passage_is_one_group(spark):
+    passage = prose(7, 300)
+    groups = repeats.repeat_groups(documents(spark, [(n, f"{str(n) * n}{passage}{n}") for n in range(1, 6)]))
+    assert rows(groups) == [(1, 1, len(passage.encode()), 5, n, n) for n in range(1, 6)]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.dictionaries(st.text("a\x00", min_size=3, max_size=9).map(str.encode), st.integers(1, 2), min_size=1))
 def test_the_stack_scan_finds_exactly_the_repeats_that_extend_neither_way(copies):
