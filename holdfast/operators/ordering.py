@@ -102,19 +102,20 @@ def _fold_before(
     """Fold ``value`` over the earlier blocks of the group and the earlier rows of the block. Reads ``df`` twice."""
     *leading, key = order
     # Structs make the group and the leading columns join keys in which null equals null.
-    group, lead = (F.struct(F.lit(True).alias("_all"), *columns) for columns in (by, leading))
-    block = F.coalesce(F.shiftright(F.col(key).cast("bigint"), _BLOCK_SHIFT), F.lit(0))
-    rows = df.withColumns({"_group": group, "_lead": lead, "_block": block, "_value": value})
-    in_block = ["_group", "_lead", "_block"]
-
-    blocks = materialize(rows.groupBy(*in_block).agg(fold.aggregate("_value")).toDF("group", "lead", "block", "total"))
-    crowded = blocks.groupBy("group").count().where(F.col("count") > 1 << _BLOCK_SHIFT)
+    places = {part: F.struct(*columns) for part, columns in (("group", by), ("lead", leading)) if columns}
+    places["block"] = F.coalesce(F.shiftright(F.col(key).cast("bigint"), _BLOCK_SHIFT), F.lit(0))
+    in_block = [f"_{part}" for part in places]
+    rows = df.withColumns({**dict(zip(in_block, places.values())), "_value": value})
+
+    blocks = materialize(rows.groupBy(*in_block).agg(fold.aggregate("_value")).toDF(*places, "total"))
+    group, position = ["group"] if by else [], [part for part in places if part != "group"]
+    crowded = blocks.groupBy(*group).count().where(F.col("count") > 1 << _BLOCK_SHIFT)
     if key_bits > 2 * _BLOCK_SHIFT and not is_small(blocks) and not crowded.isEmpty():
         bits = key_bits - _BLOCK_SHIFT
-        carried = _fold_before(blocks, ["group"], ["lead", "block"], F.col("total"), "carried", fold, key_bits=bits)
+        carried = _fold_before(blocks, group, position, F.col("total"), "carried", fold, key_bits=bits)
     else:
-        carried = blocks.withColumn("carried", fold.aggregate("total").over(_earlier(["group"], ["lead", "block"])))
-    before_block = carried.select("group", "lead", "block", "carried").toDF(*in_block, "_carried")
+        carried = blocks.withColumn("carried", fold.aggregate("total").over(_earlier(group, position)))
+    before_block = carried.select(*places, "carried").toDF(*in_block, "_carried")
     if by_range:
         rows = rows.join(materialize(before_block), in_block, "left").repartitionByRange(*in_block)
     else:

@@ -59,7 +59,7 @@ def read_training_folders(
 
     Each file must be well-formed, and have the columns of the tasks that it has rows of.
     """
-    csv = require_header(read_split_files(spark, root, folders, _TRAINER_FILES), ["dataset"])
+    csv = require_header(read_split_files(spark, root, folders, _TRAINER_FILES, required=True), ["dataset"])
     fields = list(dict.fromkeys(["dataset", *[field for task in tasks for field in task.columns]]))
     rows = pick_columns(csv, fields, "file_path", "header", *FOLDER_SPLIT).withColumnRenamed("row_no", "row_id")
     missing = F.array_except(by_task(tasks, lambda task: F.lit(list(task.columns))), "header")

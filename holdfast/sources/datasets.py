@@ -62,14 +62,16 @@ def read_back_dataset(spark: SparkSession, root: str, name: str, schema: StructT
     return stack(table.withColumn("split", F.lit(split)) for split, table in tables.items())
 
 
-def read_split_files(spark: SparkSession, root: str, names: Sequence[str], splits: Sequence[str] = ()) -> CsvFiles:
+def read_split_files(
+    spark: SparkSession, root: str, names: Sequence[str], splits: Sequence[str] = (), required: bool = False
+) -> CsvFiles:
     """The ``splits`` of the named datasets, by default all, in one scan; each file has its ``folder`` and ``split``."""
     paths = []
     for name in names:
         found = split_paths(spark, root, name)
-        if absent := [split for split in splits if split not in found]:
+        if required and (absent := [split for split in splits if split not in found]):
             raise FileNotFoundError(f"{root} has no {_split_path(name, absent[0])}")
-        paths += [found[split] for split in splits or found]
+        paths += [path for split, path in found.items() if split in splits or not splits]
     table = {"folder": csv_files.name_in_path(_SPLIT_FILE, 1), "split": csv_files.name_in_path(_SPLIT_FILE, 2)}
     return csv_files.read_tables(spark, paths, table)
 
