@@ -1,5 +1,7 @@
 """Cumulative-link regression: ``P(grade >= k) = sigmoid(score - threshold[k])`` with one score for all grades."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from holdfast.llm.text_features import N_FEATURES, Features
@@ -13,11 +15,12 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def fit(features: Features, levels: np.ndarray, penalty: float, passes: int) -> tuple[np.ndarray, ...]:
+def fit(blocks: Sequence[Features], levels: np.ndarray, penalty: float, passes: int) -> tuple[np.ndarray, ...]:
     """The columns that have a weight, their weights, and the rising thresholds between the levels.
 
-    ``levels`` numbers each row's grade from 0 without gaps. The likelihood is maximised under an L1
-    ``penalty``. Each pass admits the columns that would raise it most, and fits all admitted ones.
+    The ``blocks`` together are the features, and ``levels`` numbers each row's grade from 0 without gaps.
+    The likelihood is maximised under an L1 ``penalty``. Each pass admits the columns that would raise it
+    most, and fits all admitted ones.
     """
     columns, weights = np.empty(0, np.int64), np.empty(0)
     below = np.cumsum(np.bincount(levels))[:-1]
@@ -26,28 +29,32 @@ def fit(features: Features, levels: np.ndarray, penalty: float, passes: int) ->
     for _ in range(passes):
         cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
         too_low, too_high = sigmoid(cuts[levels] - scores), sigmoid(scores - cuts[levels + 1])
-        slope = np.bincount(features.columns, features.values * (too_low - too_high)[features.rows], N_FEATURES)
-        spread = (too_low * (1 - too_low) + too_high * (1 - too_high))[features.rows] * features.values**2
-        gain = np.maximum(abs(slope) - penalty, 0) ** 2 / (1 + np.bincount(features.columns, spread, N_FEATURES))
+        pull, doubt = too_low - too_high, too_low * (1 - too_low) + too_high * (1 - too_high)
+        slope, curvature = np.zeros(N_FEATURES), np.ones(N_FEATURES)
+        for block in blocks:
+            np.add.at(slope, block.columns, pull[block.rows] * block.values)
+            np.add.at(curvature, block.columns, doubt[block.rows] * block.values**2)
+        gain = np.maximum(abs(slope) - penalty, 0) ** 2 / curvature
         gain[columns] = 0
         candidates = np.flatnonzero(gain)
         if not len(candidates):
             break
         new = candidates[np.argsort(-gain[candidates], kind="stable")[:_NEW_WEIGHTS_PER_PASS]]
         columns, weights = np.concatenate([columns, new]), np.pad(weights, (0, len(new)))
-        table = _dense(features, columns, len(levels))
+        table = _dense(blocks, columns, len(levels))
         weights, thresholds = _maximise(table, levels, weights, thresholds, penalty)
         scores, used = table @ weights, abs(weights) > _NEGLIGIBLE
         columns, weights = columns[used], weights[used]
     return columns, weights, thresholds
 
 
-def _dense(features: Features, columns: np.ndarray, count: int) -> np.ndarray:
+def _dense(blocks: Sequence[Features], columns: np.ndarray, count: int) -> np.ndarray:
     place = np.full(N_FEATURES, -1, np.int32)
     place[columns] = np.arange(len(columns))
-    wanted = np.flatnonzero(place[features.columns] >= 0)
     table = np.zeros((count, len(columns)))
-    np.add.at(table, (features.rows[wanted], place[features.columns[wanted]]), features.values[wanted])
+    for block in blocks:
+        wanted = np.flatnonzero(place[block.columns] >= 0)
+        np.add.at(table, (block.rows[wanted], place[block.columns[wanted]]), block.values[wanted])
     return table
 
 
@@ -59,25 +66,31 @@ def _maximise(
     A row's probability is the product of being above its lower threshold, being below its upper one,
     and ``1 - exp(-gap)`` between the two. That last factor keeps the thresholds in order.
     """
-    width, cuts = len(weights), np.eye(len(thresholds))
-    above, below = levels > 0, levels < len(thresholds)
-    margins = np.block([[table[above], -cuts[levels[above] - 1]], [-table[below], cuts[levels[below]]]])
-    gaps, in_gaps = np.pad(np.diff(cuts, axis=0), ((0, 0), (width, 0))), np.bincount(levels)[1:-1]
+    width, n_rows = len(weights), np.bincount(levels)
+    # For each row, which threshold lies below its grade and which above; none at the ends of the scale.
+    lower, upper = (np.eye(len(n_rows), len(thresholds), shift)[levels] for shift in (-1, 0))
+    gaps, in_gaps = np.diff(np.eye(len(thresholds)), axis=0), n_rows[1:-1]
+
+    def shortfalls(point: np.ndarray) -> np.ndarray:
+        scores, cuts = table @ point[:width], np.concatenate([[-np.inf], point[width:], [np.inf]])
+        return np.stack([cuts[levels] - scores, scores - cuts[levels + 1]])
 
     def loss(point: np.ndarray, ridge: np.ndarray) -> float:
-        if (gaps @ point <= 0).any():
+        if (np.diff(point[width:]) <= 0).any():
             return np.inf
-        misfit = np.logaddexp(0, -(margins @ point)).sum() - in_gaps @ np.log(-np.expm1(-gaps @ point))
+        misfit = np.logaddexp(0, shortfalls(point)).sum() - in_gaps @ np.log(-np.expm1(-np.diff(point[width:])))
         return misfit + ridge @ point**2 / 2
 
     point = np.concatenate([weights, thresholds])
     for step in range(_NEWTON_STEPS):
         ridge = np.pad(penalty / (abs(point[:width]) + 0.5**step), (0, len(thresholds)), constant_values=1e-6)
-        wrong, odds = sigmoid(-(margins @ point)), 1 / np.expm1(gaps @ point)
-        slope = ridge * point - wrong @ margins - (in_gaps * odds) @ gaps
-        scaled = margins * np.sqrt(wrong * (1 - wrong))[:, None]
-        curvature = np.diag(ridge) + scaled.T @ scaled + gaps.T * (in_gaps * odds * (1 + odds)) @ gaps
-        move, now = np.linalg.solve(curvature, slope), loss(point, ridge)
+        (too_low, too_high), odds = sigmoid(shortfalls(point)), 1 / np.expm1(np.diff(point[width:]))
+        slope = np.append((too_high - too_low) @ table, too_low @ lower - too_high @ upper - in_gaps * odds @ gaps)
+        doubt = lower * (too_low * (1 - too_low))[:, None] + upper * (too_high * (1 - too_high))[:, None]
+        of_thresholds = np.diag(doubt.sum(axis=0)) + gaps.T * (in_gaps * odds * (1 + odds)) @ gaps
+        across = -table.T @ doubt
+        curvature = np.block([[table.T * doubt.sum(axis=1) @ table, across], [across.T, of_thresholds]])
+        move, now = np.linalg.solve(curvature + np.diag(ridge), slope + ridge * point), loss(point, ridge)
         while loss(point - move, ridge) > now:
             move /= 2
         point -= move

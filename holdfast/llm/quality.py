@@ -73,31 +73,30 @@ def fit_quality(
     drawn = rated.dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_examples)
     with scratch_scope(docs.sparkSession):
         examples = docs.select("doc_id", "text").join(F.broadcast(materialize(drawn)), "doc_id")
-        examples = examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-        schema = "doc_id bigint, grade double, columns binary, values binary"
-        table = examples.withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInArrow(_featurize, schema).toArrow()
+        distinct = examples.groupBy("doc_id", "grade").agg(F.max("text"))
+        # A fixed order of the examples makes the fit independent of how the documents are partitioned.
+        in_order = distinct.orderBy("doc_id", "grade").drop("doc_id")
+        table = in_order.mapInArrow(_featurize, "grade double, columns binary, values binary").toArrow()
 
     grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
     if len(grades) > MAX_GRADES:
         raise InputError(f"the ratings have {len(grades)} different grades; at most {MAX_GRADES} are supported")
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0, np.int64), np.empty(0), np.empty(0))
-    # A fixed order of the examples makes the fit independent of how the documents are partitioned.
-    order = np.lexsort([levels, table["doc_id"].to_numpy()])
-    columns, bounds = unpack(table["columns"].take(order).combine_chunks())
-    values, _ = unpack(table["values"].take(order).combine_chunks())
-    del table
-    rows = np.repeat(np.arange(len(order), dtype=np.int32), np.diff(bounds) // 4)
-    features = Features(rows, columns.view(np.int32), values.view(np.float32))
-    return QualityModel(grades, *ordinal.fit(features, levels[order], penalty, passes))
+    batches, blocks = table.to_batches(), []
+    for batch, first_row in zip(batches, bounds_of(list(map(len, batches)))):
+        (columns, bounds), (values, _) = unpack(batch["columns"]), unpack(batch["values"])
+        rows = np.arange(first_row, first_row + len(batch), dtype=np.min_scalar_type(len(table)))
+        blocks.append(Features(np.repeat(rows, np.diff(bounds) // 4), columns.view(np.int32), values.view(np.float32)))
+    return QualityModel(grades, *ordinal.fit(blocks, levels, penalty, passes))
 
 
 def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_ids, grades, texts in slices(batch.columns, _SLICE_BYTES):
+        for grades, texts in slices(batch.columns, _SLICE_BYTES):
             features = hashed_features(texts)
             order = np.argsort(features.rows, kind="stable")
             bounds = bounds_of(np.bincount(features.rows, minlength=len(texts)))
             columns = binary_array(features.columns[order].astype(np.int32), bounds)
             values = binary_array(features.values[order], bounds)
-            yield pa.record_batch([doc_ids, grades, columns, values], ["doc_id", "grade", "columns", "values"])
+            yield pa.record_batch([grades, columns, values], ["grade", "columns", "values"])

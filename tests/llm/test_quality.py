@@ -21,7 +21,7 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     table, truth, cuts = chance.random((20_000, 6)) < 0.4, np.array([2, -1.5, 1, 0, 0, 0]), [-1, 0.5, 2]
     levels = np.searchsorted(cuts, table @ truth + chance.logistic(size=len(table)))
     features = Features(*np.nonzero(table), np.ones(table.sum()))
-    columns, weights, thresholds = ordinal.fit(features, levels, penalty=1.0, passes=3)
+    columns, weights, thresholds = ordinal.fit([features], levels, penalty=1.0, passes=3)
     assert np.allclose(np.bincount(columns, weights, 6), truth, atol=0.1) and np.allclose(thresholds, cuts, atol=0.1)
 
 
