@@ -60,7 +60,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rows = pieces.select(
         F.struct("*").alias("piece"),
         F.when(F.col("length").between(1, capacity), on_grid).otherwise(0).alias("size"),
-        F.xxhash64("*").alias("order"),
+        F.xxhash64(*[f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind]).alias("order"),
     )
     for size, count in rows.groupBy("size").count().collect():
         histogram[size] = count

@@ -7,7 +7,6 @@ from holdfast.llm import embedding_dedup, packing, quality, repeats, simhash, ur
 from holdfast.llm.bpe import BytePairCodec
 from holdfast.llm.token_files import TokenFiles
 from holdfast.llm.tokenizing import ID, FileTokenizer, tokenizer_path
-from holdfast.session import literal_table
 from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, read_texts
 
@@ -64,7 +63,8 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the longest of the standard rules that fits it, and its verdict."""
-    rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
+    listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
+    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
