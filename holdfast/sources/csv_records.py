@@ -44,8 +44,9 @@ class CsvFiles:
         """From rows of ``(file_path, csv_text)``, in one pass over the texts."""
         whole = texts.select("file_path", or_empty("csv_text").alias("text"), F.lit(1).alias("line"))
         cut = _cut_records(whole).selectExpr("*", "leading_cells AS header", "-1L AS first_row", "true AS utf8")
-        chunks = materialize(_judged(cut).select(*_FILE_COLUMNS, "first_row", "records"))
-        return cls(chunks.select(*_FILE_COLUMNS), chunks)
+        stored = materialize(_judged(cut).select(*_FILE_COLUMNS, "first_row", "records"))
+        long = F.col("n_records") > MANY_RECORDS
+        return cls(stored.select(*_FILE_COLUMNS), stored.where(~long).union(_shared_out(stored.where(long))))
 
     @classmethod
     def read(cls, spark: SparkSession, paths: Sequence[str], pattern: str = "") -> "CsvFiles":
@@ -81,16 +82,9 @@ class CsvFiles:
         Rows count from 0, or from ``rows_before`` where a file is a later piece of a table.
         """
         before = F.col("rows_before") if "rows_before" in self.chunks.columns else 0
-
-        def each(chunks: DataFrame) -> DataFrame:
-            rows = chunks.selectExpr("*", "posexplode(records) AS (place, record)")
-            numbered = rows.where("first_row + place >= 0").withColumn("row_no", F.expr("first_row + place") + before)
-            return numbered.drop("records", "first_row", "place")
-
-        sound = self.chunks.where("status = 'ok'")
-        long = f"n_records > {MANY_RECORDS} AND size(records) > {MANY_RECORDS}"
-        shared = each(sound.where(long)).repartition("file_path", F.shiftright("row_no", 8))
-        return each(sound.where(f"NOT ({long})")).union(shared)
+        rows = self.chunks.where("status = 'ok'").selectExpr("*", "posexplode(records) AS (place, record)")
+        numbered = rows.where("first_row + place >= 0").withColumn("row_no", F.expr("first_row + place") + before)
+        return numbered.drop("records", "first_row", "place")
 
 
 def cells_of(record: str = "record") -> Column:
@@ -113,6 +107,12 @@ def pick_columns(csv: CsvFiles, names: Sequence[str], *keep: str) -> DataFrame:
     return values.select(*keep, "row_no", *[F.col("values")[index].alias(name) for index, name in enumerate(names)])
 
 
+def _shared_out(chunks: DataFrame) -> DataFrame:
+    starts = chunks.withColumn("first_row", F.expr(f"explode(sequence(first_row, n_records, {LINES_PER_CHUNK}))"))
+    smaller = starts.withColumn("records", F.expr(f"slice(records, int(first_row) + 2, {LINES_PER_CHUNK})"))
+    return smaller.repartition("file_path", "first_row")
+
+
 def _chunks_of_lines(lines: DataFrame) -> DataFrame:
     """Consecutive lines as one ``text``, and whether that ends in quotes if it starts outside or inside them."""
     numbered = lines.selectExpr("*", "_metadata.*", "monotonically_increasing_id() AS id")

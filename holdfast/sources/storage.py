@@ -219,10 +219,20 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> Da
 
     Each step's shuffle files are released when it has been stored, and the steps' tables at the end.
     """
-    path, before = scratch_path(spark, "table"), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    path = scratch_path(spark, "table")
+    with _releasing_shuffles(spark), scratch_scope(spark):
+        return write_table(steps(), path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of nested or concurrent blocks, only the one that turned the setting on turns it off again."""
+    with _scratch_lock:
+        already = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        with scratch_scope(spark):
-            return write_table(steps(), path)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if not already:
+            with _scratch_lock:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")

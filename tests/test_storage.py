@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import InputError, MissingColumnsError
 from holdfast.session import concurrently, literal_table
-from holdfast.sources import csv_files, results
+from holdfast.sources import csv_files, results, storage
 from holdfast.sources.csv_records import pick_columns
 from holdfast.sources.incremental import AppendTable, KeyedTable
 from holdfast.sources.outputs import Output
@@ -122,3 +122,15 @@ def test_a_result_without_a_prediction_column_is_rejected(spark, tmp_path, text)
     root = write_files(tmp_path, {"0101/result_from_server/result_qa.csv": text})
     with pytest.raises(MissingColumnsError, match=r"result_qa\.csv"):
         results.read_results(spark, root)
+
+
+def test_a_result_in_several_steps_leaves_only_itself_and_the_settings_as_they_were(spark):
+    between, setting = [], "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def steps():
+        first = storage.materialize_steps(spark, lambda: spark.range(9).repartition(2))
+        between.extend(first.inputFiles())
+        return first.groupBy().count()
+
+    assert rows(storage.materialize_steps(spark, steps)) == [(9,)] and spark.conf.get(setting) == "false"
+    assert between and not any(storage.Folder(spark, file).exists() for file in between)
