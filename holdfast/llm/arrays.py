@@ -78,6 +78,7 @@ def apply_sliced(compute: Callable[..., pa.Array], returns: str, max_bytes: int,
         for batch in batches:
             for arguments in slices(batch if isinstance(batch, tuple) else [batch], max_bytes):
                 yield compute(*arguments)
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, returns)(*columns)
 

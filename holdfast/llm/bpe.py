@@ -16,8 +16,8 @@ from pyspark.sql import Column, SparkSession
 from tokenizers.pre_tokenizers import ByteLevel
 
 from holdfast.errors import InputError
-from holdfast.llm.arrays import apply_sliced, binary_array, bounds_of, unpack
-from holdfast.llm.tokenizing import ID, SLICE_BYTES, FileTokenizer
+from holdfast.llm.arrays import apply_sliced, binary_array, bounds_of, struct_array, unpack
+from holdfast.llm.tokenizing import EXPRESSION_BYTES, ID, FileTokenizer
 
 # A vocabulary spells printable bytes as themselves, and the other 68, in rising order, from U+0100 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -155,7 +155,16 @@ class BytePairCodec(FileTokenizer):
             data, bounds = unpack(packed)
             return self.decode_array(data.view(ID), bounds // ID.itemsize)
 
-        return apply_sliced(texts, "string", SLICE_BYTES, ids)
+        return apply_sliced(texts, "string", EXPRESSION_BYTES, ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's packed ``ids`` and what they are ``decoded`` to. It takes one worker instead of two."""
+
+        def both(texts: pa.Array) -> pa.Array:
+            encoded = self.encode_array(texts)
+            return struct_array(ids=binary_array(*encoded), decoded=self.decode_array(*encoded))
+
+        return apply_sliced(both, "struct<ids binary, decoded string>", EXPRESSION_BYTES, text)
 
     def decode_array(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """Within a task: the text that the ids between each two neighbouring ``bounds`` spell."""

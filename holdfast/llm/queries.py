@@ -52,12 +52,12 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     codec = BytePairCodec(spark, tokenizer_path(BYTE_TOKENIZER))
-    encoded = read_texts(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    results = read_texts(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("result"))
+    return results.select("doc_id", "result.*").select(
         "doc_id",
         F.expr(f"length(ids) div {ID.itemsize} AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -29,6 +29,8 @@ from holdfast.llm.chunk_memory import ChunkMemory
 
 ID = np.dtype("<u4")
 SLICE_BYTES = 4 << 20
+# Expressions may be chained, and then each holds a worker of its own.
+EXPRESSION_BYTES = 1 << 20
 MAX_FILE_BYTES = 128 << 20
 # At most 150 MB per worker.
 _MAX_REMEMBERED_CHUNKS = 1 << 21
@@ -75,7 +77,7 @@ class FileTokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The packed ids of each text."""
-        return apply_sliced(lambda texts: binary_array(*self.encode_array(texts)), "binary", SLICE_BYTES, text)
+        return apply_sliced(lambda texts: binary_array(*self.encode_array(texts)), "binary", EXPRESSION_BYTES, text)
 
     def encode_array(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Within a task: the ids of all texts, each followed by ``end_id`` if given, and each text's bounds."""
@@ -152,7 +154,7 @@ def id_array(ids: Column | str) -> Column:
         data, bounds = unpack(packed)
         return pa.ListArray.from_arrays(bounds // ID.itemsize, data.view("<i4"))
 
-    return apply_sliced(convert, "array<int>", SLICE_BYTES, ids)
+    return apply_sliced(convert, "array<int>", EXPRESSION_BYTES, ids)
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
