@@ -10,7 +10,8 @@ Texts are UTF-8 bytes, a null text is empty, and no match crosses documents. Row
 left out, and of rows that share one the greatest text stands. An empty table gives an empty result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,20 @@ MIN_LENGTH = 100
 MAX_BUCKET = 256
 _FRAGMENTS_PER_ARRAY = 2048
 _SLICE_BYTES = 4 << 20
+_VERSION = "xxhash64(lead, fragment) AS version"
 _KEY = ["bucket", "version"]
 _GROUP = ["first_doc_id", "first_start", "length"]
-_MEMBERS = (
-    "bucket bigint, version bigint, copies bigint, offset bigint, length bigint, "
-    "first_doc_id bigint, first_start bigint, own_doc_id bigint, own_start bigint"
-)
+
+
+class _Members(NamedTuple):
+    """For each repeat and each distinct fragment that holds it: where it lies there, and where it occurs first."""
+
+    fragment: np.ndarray
+    offset: np.ndarray
+    length: np.ndarray
+    first_doc_id: np.ndarray
+    first_start: np.ndarray
+    is_first: np.ndarray
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET) -> DataFrame:
@@ -45,9 +54,7 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int
     """
 
     def steps() -> DataFrame:
-        fragments = _fragments(texts_by_id(docs), min_length, max_bucket)
-        copies = _at_each_copy(fragments, _members(fragments, min_length))
-        occurrences = materialize(copies.selectExpr(*_GROUP, "doc_id", "start + offset AS start"))
+        occurrences = materialize(_all_occurrences(_fragments(texts_by_id(docs), min_length, max_bucket), min_length))
         passages = materialize(_chained(occurrences, min_length))
         return join_spread(occurrences, passages, _GROUP, "n_occurrences", ["doc_id", "start"]).selectExpr(
             "first_doc_id", "first_start", "end - first_start AS length", "n_occurrences", "doc_id", "start"
@@ -85,45 +92,44 @@ def _fragments(texts: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
     if min_length < 1:
         raise ValueError("min_length must be positive")
     data = texts.selectExpr("doc_id", "CAST(text AS binary) AS data")
-    return shared_fragments(data, min_length, max_bucket).withColumn("version", F.xxhash64("lead", "fragment"))
+    return shared_fragments(data, min_length, max_bucket)
 
 
-def _members(fragments: DataFrame, min_length: int) -> DataFrame:
-    """A row for each repeat and each distinct fragment that holds it, with that fragment's earliest place."""
+def _scan(
+    fragments: DataFrame, min_length: int, report: Callable[[pa.RecordBatch, _Members], dict], schema: str
+) -> DataFrame:
+    """Find the maximal repeats in blocks of distinct fragments, and return what ``report`` makes of each block."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "bucket", _FRAGMENTS_PER_ARRAY):
-            bucket, version, lead, copies, doc_id, start = (column.to_numpy() for column in block.columns[1:])
+            bucket, _, lead, copies, doc_id, start = (column.to_numpy() for column in block.columns[1:])
             suffixes = sort_suffixes(*unpack(block["fragment"]), bucket, lead, min_length)
-            members, sizes, lengths = maximal_repeats(suffixes, copies)
-            own, group, bounds = members.fragment, np.repeat(np.arange(len(sizes)), sizes), bounds_of(sizes)
-            places = start[own] + members.offset
-            earliest = np.lexsort([places, doc_id[own], group])[bounds[:-1]][group]
-            yield pa.record_batch(
-                {
-                    "bucket": bucket[own],
-                    "version": version[own],
-                    "copies": copies[own],
-                    "offset": members.offset,
-                    "length": lengths[group],
-                    "first_doc_id": doc_id[own][earliest],
-                    "first_start": places[earliest],
-                    "own_doc_id": doc_id[own],
-                    "own_start": start[own].astype(np.int64),
-                }
-            )
+            found, sizes, lengths = maximal_repeats(suffixes, copies)
+            group = np.repeat(np.arange(len(sizes)), sizes)
+            docs, places = doc_id[found.fragment], start[found.fragment] + found.offset
+            first = np.lexsort([places, docs, group])[bounds_of(sizes)[:-1]][group]
+            firsts = docs[first], places[first], first == np.arange(len(first))
+            yield pa.record_batch(report(block, _Members(found.fragment, found.offset, lengths[group], *firsts)))
 
     distinct = fragments.groupBy("bucket", "lead", "fragment").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("earliest")
     )
     dealt = distinct.repartition("bucket").sortWithinPartitions("bucket")
-    version = F.xxhash64("lead", "fragment").alias("version")
-    return dealt.select("fragment", "bucket", version, "lead", "copies", "earliest.*").mapInArrow(scan, _MEMBERS)
+    return dealt.selectExpr("fragment", "bucket", _VERSION, "lead", "copies", "earliest.*").mapInArrow(scan, schema)
+
 
+def _all_occurrences(fragments: DataFrame, min_length: int) -> DataFrame:
+    """Each group with the place of each of its occurrences, in all copies of the fragments that hold it."""
 
-def _at_each_copy(fragments: DataFrame, by_fragment: DataFrame) -> DataFrame:
-    places = fragments.select(*_KEY, "doc_id", "start")
-    return join_spread(places, materialize(by_fragment), _KEY, "copies", ["doc_id", "start"])
+    def list_members(block: pa.RecordBatch, members: _Members) -> dict:
+        of_fragment = {name: block[name].take(members.fragment) for name in [*_KEY, "copies"]}
+        return of_fragment | {name: getattr(members, name) for name in ["offset", *_GROUP]}
+
+    schema = ", ".join(f"{name} bigint" for name in [*_KEY, "copies", "offset", *_GROUP])
+    members = materialize(_scan(fragments, min_length, list_members, schema))
+    places = fragments.selectExpr("bucket", _VERSION, "doc_id", "start")
+    copies = join_spread(places, members, _KEY, "copies", ["doc_id", "start"])
+    return copies.selectExpr(*_GROUP, "doc_id", "start + offset AS start")
 
 
 def _chained(occurrences: DataFrame, min_length: int) -> DataFrame:
@@ -148,17 +154,23 @@ def _with_spans(rows: DataFrame, texts: DataFrame, min_length: int, max_bucket:
 def _later_occurrences(fragments: DataFrame, min_length: int) -> DataFrame:
     """The spans covered by all but the earliest occurrence of each repeat.
 
-    All repeats in a fragment hold its anchor, so together they cover one span. That is worked out once per
-    distinct fragment: for its earliest copy, which keeps the repeats that start there, and for all others.
+    All repeats in a fragment hold its anchor, so together they cover one span. In a fragment's earliest copy,
+    that is the span of the repeats which occur first elsewhere. In every other copy it is the whole fragment.
+    So the findings need only meet the earliest copies, by document, however many copies there are.
     """
-    later = "FILTER (WHERE (own_doc_id, own_start + offset) != (first_doc_id, first_start))"
-    covered = (_members(fragments, min_length).groupBy(*_KEY, "copies", "own_doc_id", "own_start")).agg(
-        F.expr("struct(min(offset) AS start, max(offset + length) AS end) AS in_copies"),
-        F.expr(f"struct(min(offset) {later} AS start, max(offset + length) {later} AS end) AS in_earliest"),
-    )
-    span = "if(doc_id = own_doc_id AND start = own_start, in_earliest, in_copies) AS span"
-    spans = _at_each_copy(fragments, covered).selectExpr("doc_id", "start", span).where("span.start IS NOT NULL")
-    return spans.selectExpr("doc_id", "start + span.start AS start", "start + span.end AS end")
+
+    def covered(block: pa.RecordBatch, members: _Members) -> dict:
+        later = ~members.is_first
+        low, high = np.full(len(block), np.iinfo(np.int64).max), np.zeros(len(block), np.int64)
+        np.minimum.at(low, members.fragment[later], members.offset[later])
+        np.maximum.at(high, members.fragment[later], (members.offset + members.length)[later])
+        return {"doc_id": block["doc_id"], "start": block["start"], "low": low, "high": high}
+
+    in_earliest = _scan(fragments, min_length, covered, "doc_id bigint, start int, low bigint, high bigint")
+    in_any = fragments.selectExpr("doc_id", "start", "0L AS low", "bigint(length(fragment)) AS high")
+    by_place = in_any.union(in_earliest).repartition("doc_id").groupBy("doc_id", "start")
+    spans = by_place.agg(F.max("low").alias("low"), F.min("high").alias("high")).where("low < high")
+    return spans.selectExpr("doc_id", "start + low AS start", "start + high AS end")
 
 
 def _with_run(spans: DataFrame, by: list[str]) -> DataFrame:
