@@ -28,7 +28,8 @@ class GenerationStore:
 
     def failed(self) -> DataFrame:
         """Likewise, with the ``failed_prompt``, the pairs whose every call has failed so far."""
-        return self._tries.read().where("raw_generation IS NULL").distinct().join(self.read(), _PAIR, "left_anti")
+        failures = self._tries.read().where("failed_prompt IS NOT NULL")
+        return failures.limit(0) if failures.isEmpty() else failures.distinct().join(self.read(), _PAIR, "left_anti")
 
     def add(self, results: DataFrame) -> None:
         prompt = F.col("prompt") if "prompt" in results.columns else F.lit("")
