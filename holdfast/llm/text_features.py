@@ -9,7 +9,13 @@ from holdfast.llm.arrays import run_bounds, scramble, unpack, words_at
 
 HASH_BITS = 20
 N_FEATURES = 1 << HASH_BITS
-_STEM_BYTES = 5
+_STEM_BYTES = (5, 7)
+_CASE_BITS = np.uint64(0x2020202020202020)
+# Steps level off where a share goes on rising, which lets a score settle between two thresholds.
+_SHARE_STEPS = np.array([0.15, 0.3, 0.5, 0.7])
+_WORD_COUNT_STEPS = 2 ** np.arange(1, 7)
+# The few measures are less likely than one of many words to fit by chance, so their weights cost less.
+_MEASURE_SCALE = 4
 
 # The shape of each byte: white space, lower case or not ASCII, upper case, digit, stop or comma, any other sign.
 _SPACE, _LOWER, _UPPER, _DIGIT, _STOP, _SIGN = range(6)
@@ -31,10 +37,10 @@ class Features(NamedTuple):
 
 
 def hashed_features(texts: pa.Array) -> Features:
-    """Which words and word stems each text holds, and the shares of its byte shapes and its repetition.
+    """Which words and word stems each text holds, how short it is, and its shares of byte shapes and repetition.
 
     Words count once however long the text is, so that a single telling word is not diluted. A word is a
-    run of letters, known by its first eight bytes and its length, whatever its case. Null is empty.
+    run of letters, known by its length and its first and last eight bytes, whatever its case. Null is empty.
     """
     data, bounds = unpack(texts)
     shapes = np.frombuffer(data.tobytes().translate(_SHAPES.tobytes()), np.uint8)
@@ -45,19 +51,26 @@ def hashed_features(texts: pa.Array) -> Features:
     lengths = (np.flatnonzero(letter[:-1] & (~letter[1:] | first_of_text)) - starts).astype(np.uint64)
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
 
-    heads = words_at(data)[starts] | np.uint64(0x2020202020202020)
-    words = scramble((heads << 64 - 8 * np.minimum(lengths, 8)) + lengths)
-    has_stem = lengths > _STEM_BYTES
-    stems = scramble(heads[has_stem] << 64 - 8 * _STEM_BYTES)
-    present = _distinct(np.concatenate([rows, rows[has_stem]]), np.concatenate([words, stems]), HASH_BITS)
+    eight_bytes, unused_bits = words_at(data), 64 - 8 * np.minimum(lengths, 8)
+    heads = eight_bytes[starts] | _CASE_BITS
+    words, long = scramble(heads << unused_bits), np.flatnonzero(lengths > 8)
+    tails = eight_bytes[starts[long] + lengths[long].astype(np.int64) - 8] | _CASE_BITS
+    words[long] = scramble(words[long] + lengths[long] + scramble(tails) * 3)
+    stemmed = [np.flatnonzero(lengths > size) for size in _STEM_BYTES]
+    stems = [scramble((heads[own] << 64 - 8 * size) + 1) for own, size in zip(stemmed, _STEM_BYTES)]
+    owners = np.concatenate([rows, *(rows[own] for own in stemmed)])
+    present = _distinct(owners, np.concatenate([words, *stems]), HASH_BITS)
 
     shares = np.hstack([_shape_shares(shapes, bounds), _repetition(rows, words, len(texts))])
-    share_rows, kinds = np.nonzero(shares)
-    share_columns = (scramble(kinds.astype(np.uint64)) >> 64 - HASH_BITS).astype(np.int64)
+    above = (shares[:, :, None] > _SHARE_STEPS).reshape(len(texts), shares.shape[1] * len(_SHARE_STEPS))
+    shorter = np.bincount(rows, minlength=len(texts))[:, None] < _WORD_COUNT_STEPS
+    measures = _MEASURE_SCALE * np.hstack([shares, above, shorter], dtype=np.float32)
+    measure_rows, kinds = np.nonzero(measures)
+    measure_columns = (scramble(kinds.astype(np.uint64)) >> 64 - HASH_BITS).astype(np.int64)
     return Features(
-        np.concatenate([present >> HASH_BITS, share_rows]),
-        np.concatenate([present % N_FEATURES, share_columns]),
-        np.concatenate([np.ones(len(present)), 4 * shares[share_rows, kinds]]).astype(np.float32),
+        np.concatenate([present >> HASH_BITS, measure_rows]),
+        np.concatenate([present % N_FEATURES, measure_columns]),
+        np.concatenate([np.ones(len(present), np.float32), measures[measure_rows, kinds]]),
     )
 
 

@@ -33,6 +33,18 @@ def test_a_text_has_the_same_features_in_any_batch():
         assert sorted(zip(alone.columns, alone.values)) == sorted(zip(together.columns[own], together.values[own]))
 
 
+def test_similar_words_differ_in_a_feature_and_case_makes_none():
+    def word_columns(word: str) -> frozenset[int]:
+        features = hashed_features(pa.array([word]))
+        return frozenset(features.columns[features.values == 1].tolist())
+
+    words = ["brightness", "crightnes", "international", "internationex", "internation", "inter", "interna"]
+    assert len(set(map(word_columns, words))) == len(words)
+    assert not word_columns("brightness") & word_columns("crightnes")
+    assert len(word_columns("international") & word_columns("internationex")) == 2
+    assert word_columns("INTERNATIONAL") == word_columns("international")
+
+
 def test_held_out_documents_are_graded_rightly(spark):
     folder = data_dir("sf0.1")
     docs = read_table(spark, folder, "documents")
