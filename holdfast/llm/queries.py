@@ -13,8 +13,9 @@ from holdfast.sources.tables import read_table, read_texts
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# The grades that the two labels of a document make.
-JUNK, TOXIC, CLEAN = range(3)
+# The grades that the two labels of a document make. Toxic is lowest: each abusive word lowers the score
+# further, and only the lowest grade has room for that.
+TOXIC, JUNK, CLEAN = range(3)
 
 # The standard URL rules: host, start of the path, verdict.
 URL_RULES = [
@@ -75,9 +76,12 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
-    """A model of the grades junk, well-formed but toxic, and clean, fitted to the labelled ones among ``docs``."""
-    well_formed = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, well_formed)
+    """A model of the grades toxic, junk and clean, fitted to the labelled ones among ``docs``.
+
+    A document gets the lowest grade that one of its labels gives it, and is clean only if both say so.
+    """
+    toxic, well_formed = F.col("toxic"), F.col("quality")
+    grade = F.when(toxic == 1, TOXIC).when(well_formed == 0, JUNK).when((toxic == 0) & (well_formed == 1), CLEAN)
     labels = read_table(docs.sparkSession, data_dir, "labels")
     return quality.fit_quality(docs, labels.select("doc_id", grade.alias("grade")))
 

@@ -4,7 +4,7 @@ import pytest
 
 from holdfast.errors import InputError
 from holdfast.llm import ordinal, quality
-from holdfast.llm.queries import CLEAN, labelled_quality_model
+from holdfast.llm.queries import CLEAN, JUNK, TOXIC, labelled_quality_model
 from holdfast.llm.text_features import Features, hashed_features
 from holdfast.session import literal_table
 from holdfast.sources.tables import read_table
@@ -50,10 +50,10 @@ def test_held_out_documents_are_graded_rightly(spark):
     docs = read_table(spark, folder, "documents")
     model = labelled_quality_model(docs.where("doc_id % 4 != 0"), folder)
     graded = model.grade(docs.where("doc_id % 4 = 0"), CLEAN).join(read_table(spark, folder, "labels"), "doc_id")
-    by_grade = graded.selectExpr("quality * (2 - toxic) AS grade", "int(keep)", "expected_grade").groupBy("grade")
-    (_, junk_kept, junk), (_, toxic_kept, toxic), (_, clean_kept, clean) = rows(by_grade.avg("keep", "expected_grade"))
-    assert junk_kept < 0.02 and toxic_kept < 0.25 and clean_kept > 0.98
-    assert junk < 0.2 and 0.7 < toxic < 1.3 and clean > 1.9
+    by_grade = graded.selectExpr("(1 - toxic) * (1 + quality) AS grade", "int(keep)", "expected_grade").groupBy("grade")
+    (_, toxic_kept, toxic), (_, junk_kept, junk), (_, clean_kept, clean) = rows(by_grade.avg("keep", "expected_grade"))
+    assert junk_kept < 0.02 and toxic_kept < 0.05 and clean_kept > 0.98
+    assert abs(junk - JUNK) < 0.2 and abs(toxic - TOXIC) < 0.3 and abs(clean - CLEAN) < 0.1
 
 
 def test_grades_of_any_scale_are_learned_from_whole_texts(spark):
