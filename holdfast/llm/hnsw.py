@@ -24,7 +24,7 @@ class Graph(NamedTuple):
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
-        """Insert the nodes in order, a batch at a time. The lowest layer has twice the ``degree``."""
+        """Insert the nodes in batches, each with ``degree`` links. The lowest layer has room for twice as many."""
         sizes = [len(vectors)]
         while sizes[-1] >= 2 * degree:
             sizes.append(sizes[-1] // degree)
@@ -33,7 +33,7 @@ class Graph(NamedTuple):
         for level in reversed(range(len(sizes))):
             while done < sizes[level]:
                 nodes = np.arange(done, min(sizes[level], done + min(1 + done // 4, _QUERIES_PER_BATCH)))
-                graph._insert(nodes, level, beam)
+                graph._insert(nodes, level, degree, beam)
                 done += len(nodes)
         return graph
 
@@ -66,21 +66,23 @@ class Graph(NamedTuple):
         """Beam search in one layer: for each query the nearest nodes found, best first."""
         links = self.layers[level]
         rows = np.arange(len(queries))[:, None]
+        # Each row ends in a cell that is always set. As a flat index, ``NONE`` meets that of the row before.
         seen = np.zeros((len(queries), len(links) + 1), bool)
         seen[:, NONE] = seen[rows, entries] = True
         entries = np.pad(entries, ((0, 0), (0, max(0, beam - entries.shape[1]))), constant_values=NONE)
         best = np.sort(_keys(entries, self._products(queries, entries)))[:, :beam]
         while len(rows):
-            own, neighbours = best[rows[:, 0]], []
+            own, neighbours, first_cells = best[rows[:, 0]], [], rows * seen.shape[1]
             for _ in range(max(1, beam // 8)):
                 place = np.arange(len(own)), (own & 1).argmin(axis=1)
-                reached = links[_nodes(own[place])]
+                reached = links.take(_nodes(own[place]), axis=0)
                 own[place] |= 1
-                neighbours.append(np.where(seen[rows, reached], NONE, reached))
-                seen[rows, reached] = True
+                cells = first_cells + reached
+                neighbours.append(np.where(seen.take(cells), NONE, reached))
+                seen.ravel()[cells] = True
             reached = np.hstack(neighbours)
             own = np.hstack([own, _keys(reached, self._products(queries[rows[:, 0]], reached))])
-            best[rows[:, 0]] = own = np.sort(np.partition(own, beam)[:, :beam])
+            best[rows[:, 0]] = own = np.sort(own)[:, :beam]
             rows = rows[~(own & 1).all(axis=1)]
         return _nodes(best)
 
@@ -101,7 +103,7 @@ class Graph(NamedTuple):
                 frontier.append((row[near], node[near]))
             rows, nodes = map(np.concatenate, zip(*frontier))
 
-    def _insert(self, nodes: np.ndarray, top_level: int, beam: int) -> None:
+    def _insert(self, nodes: np.ndarray, top_level: int, degree: int, beam: int) -> None:
         queries, found = self.vectors[nodes], np.zeros((len(nodes), 1), np.int64)
         # A search cannot yet reach the other nodes of the batch, so they are candidates as well.
         peers = np.where(nodes == nodes[:, None], NONE, nodes)
@@ -109,11 +111,11 @@ class Graph(NamedTuple):
             found = self._search(level, queries, found, beam if level <= top_level else max(1, beam // 8))
             if level <= top_level:
                 links = self.layers[level]
-                links[nodes] = self._diverse(nodes, np.hstack([found, peers]), beam, links.shape[1])
+                links[nodes, :degree] = self._diverse(nodes, np.hstack([found, peers]), beam, degree)
                 self._link_back(links, nodes)
 
     def _link_back(self, links: np.ndarray, nodes: np.ndarray) -> None:
-        """Offer each new node to its neighbours, which choose their links afresh."""
+        """Offer each new node to its neighbours. Only those without room for it choose their links afresh."""
         width = links.shape[1]
         mutual = (links[links[nodes]] == nodes[:, None, None]).any(axis=2)
         rows, places = np.nonzero((links[nodes] != NONE) & ~mutual)
@@ -123,8 +125,10 @@ class Graph(NamedTuple):
         owners, column = targets[order][bounds[:-1]], ranges(0, np.diff(bounds))
         offers = np.full((len(owners), column.max(initial=0) + 1), NONE)
         offers[np.repeat(np.arange(len(owners)), np.diff(bounds)), column] = nodes[rows[order]]
-        candidates = np.hstack([links[owners], offers[:, :width]])
-        links[owners] = self._diverse(owners, candidates, width + _SPARE_CANDIDATES, width)
+        candidates = np.sort(np.hstack([links[owners], offers[:, :width]]))[:, ::-1]
+        full = (candidates[:, width:] != NONE).any(axis=1)
+        links[owners] = candidates[:, :width]
+        links[owners[full]] = self._diverse(owners[full], candidates[full], width + _SPARE_CANDIDATES, width)
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, beam: int, width: int) -> np.ndarray:
         """Choose links: first the candidates that are nearer to the node than to any chosen one, then the nearest."""
