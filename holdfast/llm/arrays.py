@@ -40,6 +40,23 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [len(values) > 0]]))
 
 
+def group_equal(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of non-negative 64-bit ``keys``, and the bounds of the runs of equal ones in that order.
+
+    Where a key leaves room for its position, the two are sorted as one number, which is several times faster.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return order, run_bounds(keys[order])
+    packed = keys << bits
+    packed |= np.arange(len(keys))
+    packed.sort()
+    bounds = run_bounds(packed >> bits)
+    packed &= (1 << bits) - 1
+    return packed, bounds
+
+
 def words_at(data: np.ndarray) -> np.ndarray:
     """For each position of ``data``, the eight bytes from there on as one little-endian integer."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -4,11 +4,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from holdfast.llm.arrays import bounds_of, ranges, run_bounds
+from holdfast.llm.arrays import bounds_of, group_equal, ranges, run_bounds
 
 # A rule costs two symbols and a length, which fewer occurrences than this do not earn back.
 MIN_PAIR_COUNT = 5
-_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+_GOLDEN_RATIO = 0x9E3779B9
+_NONE = -1
 
 
 class Grammar(NamedTuple):
@@ -44,59 +45,66 @@ def compress(ids: np.ndarray) -> Grammar:
     it. Later passes count just the places that are new or still frequent, and the whole again when none is left.
     """
     occurs = np.bincount(ids) > 0
-    alphabet, sequence = np.flatnonzero(occurs), (np.cumsum(occurs, dtype="<i4") - 1)[ids]
-    lengths, rules = np.ones(len(alphabet), np.int64), np.empty(0, "<u8")
+    alphabet, sequence = np.flatnonzero(occurs), (np.cumsum(occurs, dtype=np.int32) - 1).take(ids)
+    lengths, rules = np.ones(len(alphabet), np.int64), np.empty((0, 2), np.int32)
     at, counted_whole = np.empty(0, np.int64), 0
     while len(at) or len(sequence) != counted_whole:
         if not len(at):
             at, counted_whole = np.arange(len(sequence) - 1), len(sequence)
-        neighbours = np.ndarray(len(sequence) - 1, "<u8", sequence, strides=(4,))
-        # With the rules in front, a pair that has one is numbered as that rule.
-        pairs = np.concatenate([rules, neighbours[at]])
-        which = _first_equal(pairs)[len(rules) :]
-        counts = np.bincount(which, minlength=len(pairs))[which]
-        frequent = np.flatnonzero((which < len(rules)) | (counts >= MIN_PAIR_COUNT))
-        at, which = at[frequent], which[frequent]
-
-        winners = _without_overlaps(at, which, counts[frequent])
-        has_rule = np.bincount(which[winners], minlength=len(pairs)) > MIN_PAIR_COUNT // 2
-        has_rule[: len(rules)] = True
-        winners = winners[has_rule[which[winners]]]
-        new_rules = pairs[np.flatnonzero(has_rule)[len(rules) :]]
-        rules = np.concatenate([rules, new_rules])
-        lengths = np.concatenate([lengths, lengths[new_rules.view("<i4")].reshape(-1, 2).sum(axis=1)])
-
-        replaced = at[winners]
-        sequence[replaced] = np.cumsum(has_rule)[which[winners]] + (len(alphabet) - 1)
-        stays, recount = np.ones(len(sequence), bool), np.zeros(len(sequence), bool)
-        stays[replaced + 1] = False
-        recount[at] = recount[replaced - 1] = True
-        remaining = np.flatnonzero(stays)
-        sequence, at = sequence.take(remaining), np.flatnonzero(recount.take(remaining)[:-1])
-    return Grammar(alphabet, rules.view("<i4").reshape(-1, 2), lengths[len(alphabet) :], sequence)
-
-
-def _first_equal(keys: np.ndarray, factor: int = _GOLDEN_RATIO) -> np.ndarray:
-    """For each key, the first position that holds it. Keys that lose their slot in a hash table try another table."""
-    bits = len(keys).bit_length()
-    slots = (keys * np.uint64(factor) >> 64 - bits).view(np.int64)
-    table = np.full(1 << bits, len(keys), np.int32)
-    np.minimum.at(table, slots, np.arange(len(keys), dtype=np.int32))
-    first = table.take(slots).astype(np.int64)
-    if len(lost := np.flatnonzero(keys.take(first) != keys)):
-        first[lost] = lost.take(_first_equal(keys.take(lost), factor * _GOLDEN_RATIO % (1 << 64)))
-    return first
-
-
-def _without_overlaps(at: np.ndarray, which: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The occurrences that no more frequent pair overlaps; of a run of one symbol, every second one."""
+        # With the rules in front, the first place of a pair that has a rule is the number of that rule.
+        lefts, rights = (np.concatenate([rules[:, side], sequence[side:].take(at)]) for side in (0, 1))
+        firsts, ranks = _rank_pairs(lefts * np.int64(len(lengths)) + rights, len(rules))
+        frequent = np.flatnonzero(ranks != _NONE)
+        at, ranks = at.take(frequent), ranks.take(frequent)
+
+        winners = _without_overlaps(at, ranks)
+        wins = np.bincount(ranks.take(winners), minlength=len(firsts))
+        rule_of = np.where(firsts < len(rules), firsts, _NONE)
+        new = np.flatnonzero((rule_of == _NONE) & (wins > MIN_PAIR_COUNT // 2))
+        rule_of[new] = len(rules) + np.arange(len(new))
+        new_rules = np.column_stack([lefts[firsts[new]], rights[firsts[new]]])
+        rules, lengths = np.vstack([rules, new_rules]), np.concatenate([lengths, lengths[new_rules].sum(axis=1)])
+
+        applied = rule_of.take(ranks.take(winners))
+        replaced = at.take(winners[applied != _NONE])
+        sequence[replaced] = applied[applied != _NONE] + len(alphabet)
+        sequence, at = _close_gaps(sequence, replaced, at)
+    return Grammar(alphabet, rules, lengths[len(alphabet) :], sequence)
+
+
+def _rank_pairs(pairs: np.ndarray, n_rules: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rank the pairs that are frequent or have a rule, the rarest first.
+
+    Returns the first place of each in ``pairs``, and the rank, if any, at every place after the rules.
+    """
+    order, bounds = group_equal(pairs)
+    firsts, sizes = order.take(bounds[:-1]), np.diff(bounds)
+    chosen = np.flatnonzero((sizes >= MIN_PAIR_COUNT) | (firsts < n_rules) & (sizes > 1))
+    counts = sizes[chosen] - (firsts[chosen] < n_rules)
     # Scattered tie-breaks let a long repeated passage shrink by a constant share in each pass.
-    priority = counts << 32 | which * (_GOLDEN_RATIO >> 32) & 0xFFFFFFFF
+    chosen = chosen[np.argsort(counts << 32 | firsts[chosen] * _GOLDEN_RATIO & 0xFFFFFFFF)]
+    ranks, sizes = np.full(len(pairs), _NONE, np.int32), sizes[chosen]
+    ranks[order.take(ranges(bounds[chosen], sizes))] = np.repeat(np.arange(len(chosen), dtype=np.int32), sizes)
+    return firsts[chosen], ranks[n_rules:]
+
+
+def _without_overlaps(at: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The occurrences that no pair of higher rank overlaps; of a run of one symbol, every second one."""
     touching = np.diff(at) == 1
     beaten = np.zeros(len(at), bool)
-    beaten[1:] = touching & (priority[:-1] > priority[1:])
-    beaten[:-1] |= touching & (priority[:-1] < priority[1:])
-    in_run = np.flatnonzero(touching & (which[:-1] == which[1:])) + 1
+    beaten[1:] = touching & (ranks[:-1] > ranks[1:])
+    beaten[:-1] |= touching & (ranks[:-1] < ranks[1:])
+    in_run = np.flatnonzero(touching & (ranks[:-1] == ranks[1:])) + 1
     steps = ranges(0, np.diff(run_bounds(in_run - np.arange(len(in_run)))))
     beaten[in_run[steps % 2 == 0]] = True
     return np.flatnonzero(~beaten)
+
+
+def _close_gaps(sequence: np.ndarray, replaced: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence without the second halves of the replaced pairs, and the places in it to count again."""
+    stays, recount = np.ones(len(sequence), bool), np.zeros(len(sequence), bool)
+    stays[replaced + 1] = False
+    recount[at] = recount[replaced - 1] = True
+    # A mask is copied run by run, which pays only where the gaps are few.
+    remaining = stays if 16 * len(replaced) < len(sequence) else np.flatnonzero(stays)
+    return sequence[remaining], np.flatnonzero(recount[remaining][:-1])

@@ -1,10 +1,11 @@
-from itertools import batched
+from itertools import batched, pairwise
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from holdfast.llm.arrays import slices, unpack, whole_groups
+from holdfast.llm.arrays import group_equal, slices, unpack, whole_groups
 from holdfast.llm.documents import one_row_per_id
 from tests.llm.corpora import documents
 from tests.support import physical_plan, rows
@@ -27,6 +28,13 @@ def test_slices_are_bounded_and_unpack_to_their_own_bytes(values):
     assert all(bounds[-2] < 16 for _, bounds in parts)
 
 
+@given(st.lists(st.integers(0, 3) | st.sampled_from([2**59, 2**60 - 1, 2**63 - 1])))
+def test_equal_keys_are_grouped_in_their_order_whatever_their_size(keys):
+    order, bounds = group_equal(np.array(keys, np.int64))
+    places = [[place for place, key in enumerate(keys) if key == own] for own in sorted(set(keys))]
+    assert [order[first:last].tolist() for first, last in pairwise(bounds)] == places
+
+
 def test_one_row_stands_for_each_id(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (1, None), (2, "c"), (2, "c"), (None, "d"), (3, None)])
     chosen = one_row_per_id(docs)
