@@ -5,12 +5,13 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.arrays import binary_array, scramble, words_at
+from holdfast.llm.arrays import binary_array, scramble, unpack, words_at
 
 # A chunk of up to 23 bytes is its own key: three words, the last of which ends in the length.
 _MAX_BYTES = 23
 _MASKS = np.array([[(1 << 8 * min(8, max(0, n - skip))) - 1 for n in range(25)] for skip in (0, 8, 16)], np.uint64)
 _VALUE_BYTES = 32
+_CHUNKS_PER_STEP = 1 << 16
 _UNKNOWN = 0
 
 
@@ -20,10 +21,18 @@ class ChunkMemory:
     def __init__(self, capacity: int):
         self._capacity, self._bits = capacity, (4 * capacity - 1).bit_length()
         self._keys = np.zeros((3, capacity), np.uint64)
+        self._values, self._bounds = np.zeros(capacity * _VALUE_BYTES, np.uint8), np.zeros(capacity + 1, np.int32)
         self._forget()
 
     def recall(self, data: np.ndarray, cuts: np.ndarray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-        """The value of each chunk of ``data``. Those not known are passed to ``encode``, each once."""
+        """The binary value of each chunk of ``data``. Those not known are passed to ``encode``."""
+        parts = [pa.array([], pa.binary())]
+        for first in range(0, len(cuts) - 1, _CHUNKS_PER_STEP):
+            own = cuts[first : first + _CHUNKS_PER_STEP + 1]
+            parts.append(self._recall_step(data[own[0] : own[-1]], own - own[0], encode))
+        return pa.concat_arrays(parts)
+
+    def _recall_step(self, data: np.ndarray, cuts: np.ndarray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         lengths = np.minimum(np.diff(cuts), _MAX_BYTES + 1)
         words, keys = words_at(data), np.zeros((3, len(lengths)), np.uint64)
         keys[0] = words[cuts[:-1]] & _MASKS[0].take(lengths)
@@ -35,24 +44,38 @@ class ChunkMemory:
         entries = self._find(keys)
         unknown = np.flatnonzero(entries == _UNKNOWN)
         if not len(unknown):
-            return self._values.take(entries)
+            return self._stored().take(entries)
         new = binary_array(data, cuts).take(unknown).dictionary_encode()
-        which, known = new.indices.to_numpy(), len(self._values)
+        which, known, values = new.indices.to_numpy(), self._count, encode(new.dictionary)
         entries[unknown] = known + which
-        values = pa.concat_arrays([self._values, encode(new.dictionary).cast(pa.large_binary())])
-
-        if len(values) > self._capacity or values.nbytes > self._capacity * _VALUE_BYTES:
+        if not self._append(values):
+            found = pa.concat_arrays([self._stored(), values]).take(entries)
             self._forget()
-        else:
-            examples = np.empty(len(new.dictionary), np.int64)
-            examples[which] = unknown
-            short = np.flatnonzero(lengths[examples] <= _MAX_BYTES)
-            self._values = values
-            self._insert(keys[:, examples[short]], known + short)
-        return values.take(entries)
+            return found
+
+        examples = np.empty(len(values), np.int64)
+        examples[which] = unknown
+        short = np.flatnonzero(lengths[examples] <= _MAX_BYTES)
+        self._insert(keys[:, examples[short]], known + short)
+        return self._stored().take(entries)
+
+    def _stored(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._values)]
+        return pa.Array.from_buffers(pa.binary(), self._count, buffers)
+
+    def _append(self, values: pa.Array) -> bool:
+        """Store ``values`` as the next entries, if there is room for them."""
+        data, bounds = unpack(values)
+        used, count = int(self._bounds[self._count]), self._count + len(values)
+        if count > self._capacity or used + len(data) > len(self._values):
+            return False
+        self._values[used : used + len(data)] = data
+        self._bounds[self._count : count + 1] = used + bounds
+        self._count = count
+        return True
 
     def _forget(self) -> None:
-        self._table, self._values = np.zeros(1 << self._bits, np.int32), pa.array([b""], pa.large_binary())
+        self._table, self._count = np.zeros(1 << self._bits, np.int32), _UNKNOWN + 1
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         mixed = scramble(keys[0] ^ scramble(keys[1] + keys[2]))
