@@ -17,11 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from holdfast.errors import InputError
 from holdfast.llm.arrays import apply_sliced, binary_array, bounds_of, struct_array, unpack
-from holdfast.llm.tokenizing import EXPRESSION_BYTES, ID, FileTokenizer
-
-# A vocabulary spells printable bytes as themselves, and the other 68, in rising order, from U+0100 on.
-_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_OF_LETTER = np.array([*range(256), *(byte for byte in range(256) if byte not in _PRINTABLE)], np.uint8)
+from holdfast.llm.tokenizing import BYTE_OF_LETTER, EXPRESSION_BYTES, ID, FileTokenizer
 
 # Stands before and after a word, and in the place of a symbol that was merged into its left neighbour.
 GAP = -1
@@ -195,4 +191,4 @@ class BytePairCodec(FileTokenizer):
 
 
 def _bytes_of(letters: str) -> np.ndarray:
-    return _BYTE_OF_LETTER[np.frombuffer(letters.encode("utf-16-le"), "<u2")]
+    return BYTE_OF_LETTER[np.frombuffer(letters.encode("utf-16-le"), "<u2")]

@@ -22,9 +22,11 @@ import numpy as np
 import pyarrow as pa
 import tokenizers
 from pyspark.sql import Column, SparkSession
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from holdfast.errors import InputError
-from holdfast.llm.arrays import apply_sliced, binary_array, unpack
+from holdfast.llm.arrays import apply_sliced, binary_array, bounds_of, unpack
 from holdfast.llm.chunk_memory import ChunkMemory
 
 ID = np.dtype("<u4")
@@ -37,8 +39,14 @@ _MAX_REMEMBERED_CHUNKS = 1 << 21
 _WORDS_PER_TEXT = 100
 _TEXTS_PER_CALL = 64
 
-# How a byte-level vocabulary spells a space.
-_SPACE = "\u0120"
+# A byte-level vocabulary spells printable bytes as themselves, and the other 68, in rising order, from U+0100 on.
+_PRINTABLE = np.isin(np.arange(256), [*range(33, 127), *range(161, 173), *range(174, 256)])
+_LETTER_OF_BYTE = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
+BYTE_OF_LETTER = np.array([*range(256), *np.flatnonzero(~_PRINTABLE)], np.uint8)
+
+# Latin, Cyrillic and Chinese letters that NFC leaves alone, and whose lower case depends on no context.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ一-龥]+")
+_SEPARATOR = "|"
 
 # Kinds of bytes. A solid byte starts neither white space nor an added token.
 _SOLID, _LETTER, _STOP = 1, 2, 4
@@ -104,7 +112,7 @@ class FileTokenizer:
     def _encode_chunks(self, chunks: list[str]) -> np.ndarray:
         """The packed ids of each chunk."""
         library = self._per_worker("library", _Library)
-        plain = np.array([self._chunked and chunk[0] == " " and chunk[1:].isalpha() for chunk in chunks])
+        plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, chunks)), bool, len(chunks)) & self._chunked
         packed = np.empty(len(chunks), object)
         packed[plain] = library.encode_words(list(compress(chunks, plain)))
         packed[~plain] = library.encode_each(list(compress(chunks, ~plain)))
@@ -112,7 +120,7 @@ class FileTokenizer:
 
 
 class _Library:
-    """A worker's copy of the tokenizer."""
+    """A worker's copy of the tokenizer, and a bare one that shares its model but neither normalizes nor searches."""
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -120,31 +128,50 @@ class _Library:
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = self._tokenizer.get_vocab()
-        self._marks_a_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        for token, index in vocabulary.items():
-            self._marks_a_word[index] = token.endswith(self._suffix) if self._suffix else token.startswith(_SPACE)
+        self._bare = tokenizers.Tokenizer(model := self._tokenizer.model)
+        self._bare.pre_tokenizer = CharDelimiterSplit(_SEPARATOR)
+
+        # A token's length gives the bytes that it covers, unless the model has stand-ins or marks inner tokens.
+        extras = ("unk_token", "byte_fallback", "continuing_subword_prefix")
+        self._measurable = isinstance(model, BPE) and not any(getattr(model, name) for name in extras)
+        suffix, vocabulary = getattr(model, "end_of_word_suffix", None) or "", self._bare.get_vocab()
+        self._n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._n_bytes[list(vocabulary.values())] = [len(token.removesuffix(suffix)) for token in vocabulary]
 
     def encode_each(self, texts: list[str]) -> np.ndarray:
-        return binary_array(*self._encode(texts)).to_numpy(zero_copy_only=False)
+        return binary_array(*_encode(self._tokenizer, texts)).to_numpy(zero_copy_only=False)
 
     def encode_words(self, words: list[str]) -> np.ndarray:
-        """Like :meth:`encode_each` but twice as fast: the words are joined, and told apart by their marked tokens."""
-        ids, _ = self._encode(list(map("".join, batched(words, _WORDS_PER_TEXT))))
-        marks = np.flatnonzero(self._marks_a_word[ids])
-        if len(marks) != len(words):
+        """Like :meth:`encode_each` for plain words, but several times as fast.
+
+        The words are spelled in byte letters here and joined, and their tokens are told apart by the bytes covered.
+        """
+        if not (words and self._measurable):
+            return self.encode_each(words)
+        data = np.frombuffer(self._prepared(_SEPARATOR.join(words)).encode(), np.uint8)
+        spelled = _LETTER_OF_BYTE[data].tobytes().decode("utf-16-le").split(_SEPARATOR)
+        ids, _ = _encode(self._bare, list(map(_SEPARATOR.join, batched(spelled, _WORDS_PER_TEXT))))
+        covered, ends = bounds_of(self._n_bytes[ids]), bounds_of(list(map(len, spelled)))
+        if covered[-1] < ends[-1]:
+            # The model has dropped a byte that its vocabulary lacks.
             return self.encode_each(words)
-        bounds = np.concatenate([[0], marks + 1] if self._suffix else [marks, [len(ids)]])
-        return binary_array(ids, bounds).to_numpy(zero_copy_only=False)
-
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = array("I"), [0]
-        for batch in batched(texts, _TEXTS_PER_CALL):
-            for encoded in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                ids.fromlist(encoded.ids)
-                bounds.append(len(ids))
-        return np.array(ids, ID), np.array(bounds)
+        return binary_array(ids, np.searchsorted(covered, ends)).to_numpy(zero_copy_only=False)
+
+    def _prepared(self, words: str) -> str:
+        """All that a tokenizer whose texts may be cut does to a plain word is to lower its case or drop its space."""
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None and normalizer.normalize_str("A") == "a":
+            words = words.lower()
+        return words if pre_tokenizer.pre_tokenize_str(" ") else words.replace(" ", "")
+
+
+def _encode(tokenizer: tokenizers.Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids, bounds = array("I"), [0]
+    for batch in batched(texts, _TEXTS_PER_CALL):
+        for encoded in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+            ids.fromlist(encoded.ids)
+            bounds.append(len(ids))
+    return np.array(ids, ID), np.array(bounds)
 
 
 def id_array(ids: Column | str) -> Column:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers.models import BPE
 
 from holdfast.errors import InputError
 from holdfast.llm.bpe import GAP, BytePairCodec, Merges
@@ -40,6 +41,23 @@ def test_encoding_by_chunks_gives_the_ids_of_the_whole_text(ours_and_library, te
     assert encode(ours, texts) == [library_ids(library, text) for text in texts]
 
 
+def test_every_letter_is_encoded_as_the_library_does(ours_and_library):
+    ours, library = ours_and_library
+    letters = map(chr, [*range(0x600), *range(0x4DF0, 0xA010)])
+    texts = [f"{letter} {letter}s A{letter}" for letter in letters]
+    assert encode(ours, texts) == [library_ids(library, text) for text in texts]
+
+
+@pytest.mark.parametrize("stand_in", [None, "!"])
+def test_bytes_that_the_vocabulary_lacks_do_not_shift_the_ids_of_other_words(spark, tmp_path, stand_in):
+    library = library_tokenizer(BYTE_TOKENIZER)
+    library.model = BPE({"!": 0, "a": 1, "b": 2, "ab": 3}, [("a", "b")], unk_token=stand_in, fuse_unk=True)
+    library.save(str(tmp_path / "tokenizer.json"))
+    texts = ["abxyz", "ba", "xyz", "aab b"]
+    found = encode(FileTokenizer(spark, str(tmp_path / "tokenizer.json")), texts)
+    assert found == [library_ids(library, text) for text in texts]
+
+
 def test_odd_long_and_repeated_rows_are_encoded_on_the_executors(spark, ours_and_library):
     ours, library = ours_and_library
     given_rows = [*enumerate([*ODD_TEXTS, prose(3, 30_000), prose(4, 9000).replace(" ", "")]), (3, "a"), (None, "b")]
@@ -47,7 +65,9 @@ def test_odd_long_and_repeated_rows_are_encoded_on_the_executors(spark, ours_and
     assert sorted(found, key=str) == sorted([(key, library_ids(library, text)) for key, text in given_rows], key=str)
 
 
-def test_forgetting_chunks_changes_no_id(spark, monkeypatch):
+@pytest.mark.parametrize("chunks_per_step", [7, 1000])
+def test_forgetting_chunks_changes_no_id(spark, monkeypatch, chunks_per_step):
+    monkeypatch.setattr("holdfast.llm.chunk_memory._CHUNKS_PER_STEP", chunks_per_step)
     monkeypatch.setattr("holdfast.llm.tokenizing._MAX_REMEMBERED_CHUNKS", 20)
     ours, library = FileTokenizer(spark, tokenizer_path(BYTE_TOKENIZER)), library_tokenizer(BYTE_TOKENIZER)
     assert all(encode(ours, [text]) == [library_ids(library, text)] for text in map(prose, range(5), [60] * 5))
