@@ -49,6 +49,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Only the histogram of ``length`` is collected. From it :func:`~holdfast.llm.patterns.plan_sequences` fits how
     often each pattern of lengths occurs, and the n-th piece of a length takes the n-th place for that length.
+    Places are worked out from the lengths alone, so ids and other columns are stored once and shuffled once.
 
     Other columns are kept, and any named like the two new ones are replaced. Repeated rows each get a place.
     The result does not depend on the order of the rows. A length that is null, 0 or too large is an error.
@@ -57,8 +58,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     step = -(-capacity // _MAX_PLANNED_LENGTHS)
     histogram = np.zeros(capacity // step + 1, np.int64)
     on_grid = F.least(F.ceil(F.col("length") / step), F.lit(len(histogram) - 1)).cast("int")
+    stored_at = pieces.metadataColumn("_metadata")
     rows = pieces.select(
+        F.struct(stored_at["file_name"], stored_at["row_index"]).alias("row"),
         F.struct("*").alias("piece"),
+        "length",
         F.when(F.col("length").between(1, capacity), on_grid).otherwise(0).alias("size"),
         F.xxhash64(*[f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind]).alias("order"),
     )
@@ -69,9 +73,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     place = _by_size(bounds_of(histogram).tolist()) + F.col("rank")
     sequence = _sequence_at(pieces.sparkSession, plan_sequences(histogram), place)
-    placed = _rank_within_size(rows, histogram).withColumn("sequence_id", sequence)
-    offset = rows_before("piece.length", ["sequence_id"], [F.desc("size"), "rank"])
-    return placed.select("piece.*", "sequence_id", offset.alias("offset"))
+    placed = _rank_within_size(rows.drop("piece"), histogram).withColumn("sequence_id", sequence)
+    offset = rows_before("length", ["sequence_id"], [F.desc("size"), "rank"])
+    places = placed.select("row", "sequence_id", offset.alias("offset"))
+    return rows.join(places.hint("shuffle_hash"), "row").select("piece.*", "sequence_id", "offset")
 
 
 def join_pieces(packed: DataFrame) -> DataFrame:
@@ -89,9 +94,9 @@ def _rank_within_size(rows: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Number the n pieces of a size in about sqrt(n) lanes, so that no window holds more than about sqrt(n) rows."""
     rows = rows.withColumn("lane", F.pmod("order", _by_size([1 + isqrt(count) for count in histogram.tolist()])))
     lanes = rows.groupBy("size", "lane").count().select("size", "lane", rows_before("count", ["size"], ["lane"]))
-    in_lane = F.row_number().over(Window.partitionBy("size", "lane").orderBy("order")) - 1
+    in_lane = F.row_number().over(Window.partitionBy("size", "lane").orderBy("order", "row")) - 1
     joined = rows.join(lanes.toDF("size", "lane", "before").hint("shuffle_hash"), ["size", "lane"])
-    return joined.select("piece", "size", (F.col("before") + in_lane).alias("rank"))
+    return joined.select("row", "length", "size", (F.col("before") + in_lane).alias("rank"))
 
 
 def _by_size(values: list[int]) -> Column:

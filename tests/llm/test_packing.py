@@ -75,6 +75,16 @@ def test_repeated_rows_and_a_hot_length_are_placed_alike_under_any_partitioning(
     assert rows(placed) == rows(packing.pack(pieces.repartition(5), capacity))
 
 
+def test_other_columns_of_any_name_are_kept_and_pass_through_one_shuffle(spark, capsys):
+    names = ["_metadata", "row", "size", "order", "payload"]
+    pieces = spark.range(50, numPartitions=3).selectExpr("id + 1 AS length", *[f"-id AS `{name}`" for name in names])
+    placed = packing.pack(pieces, 64)
+    placed.explain("formatted")
+    assert sum(") Exchange\n" in step and "piece#" in step for step in capsys.readouterr().out.split("\n\n")) == 1
+    assert rows(placed, *pieces.columns) == rows(pieces)
+    count_valid_sequences(placed.collect(), 64)
+
+
 def test_no_pieces_make_no_sequences_and_impossible_ones_are_refused(spark):
     assert packing.pack(literal_table(spark, [], "length bigint")).collect() == []
     with pytest.raises(InputError, match="3 piece"):
