@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm import queries, repeats, simhash
+from holdfast.llm import packing, queries, repeats, simhash
 from holdfast.sources.storage import materialize_steps
 from holdfast.sources.tables import read_texts
 
@@ -38,8 +38,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences of 2,048, and return one row per piece."""
-    return queries.packing_layout(docs)
+    """Place the tokens of every row, repeated or not, in sequences of 2,048, and return one row per piece.
+
+    A piece carries its ``ids``, so :func:`packing.join_pieces` makes the training sequences from this table alone.
+    """
+    return packing.pack(queries.token_pieces(docs)).selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [

@@ -28,15 +28,14 @@ URL_RULES = [
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    return packing_layout(read_texts(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    return packing.pack(token_pieces(read_texts(spark, data_dir, "documents")).drop("ids"))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` with their places. Their ids give way to a checksum at once, so no id is shuffled."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The ids of ``docs`` in pieces that fit a sequence, each with its checksum."""
     tokenizer = FileTokenizer(docs.sparkSession, tokenizer_path(BYTE_TOKENIZER))
-    pieces = packing.cut_pieces(docs, tokenizer, end_id=0)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.cut_pieces(docs, tokenizer, end_id=0).selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32", "ids")
 
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from holdfast.llm import queries, queries_sql
+from holdfast.llm import packing, queries, queries_sql
 from holdfast.llm.tokenizing import ID
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import read_table, table_path
@@ -90,8 +90,11 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, fold
 
     pieces, library, lengths = tables[4].collect(), library_tokenizer(queries.BYTE_TOKENIZER), Counter()
     ids = {key: np.array([*library_ids(library, text), 0], ID) for key, text in cut.items()}
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID) for row in packing.join_pieces(tables[4]).collect()}
     for piece in pieces:
-        assert piece.ids_crc32 == crc32(ids[piece.doc_id][piece.start :][: piece.length])
+        own = ids[piece.doc_id][piece.start :][: piece.length]
+        assert piece.ids_crc32 == crc32(own)
+        assert np.array_equal(sequences[piece.sequence_id][piece.offset :][: piece.length], own)
         lengths[piece.doc_id] += piece.length
     assert lengths == {key: len(own) for key, own in ids.items()}
     assert count_valid_sequences(pieces, 2048) <= lengths.total() // 2048 + 3
