@@ -6,63 +6,77 @@ the fingerprint of any span in constant time, and so the longest common extensio
 binary search. Equal spans always match. Unequal ones match with a chance near 2^-124 unless they were
 made to, for the hash is not cryptographic.
 
+The sums are kept at every 32nd place and completed from the code points after it when they are asked
+for. A text of any length thus holds about six bytes a character, besides the text itself.
+
 All functions are expressions over one row, so they shuffle nothing, and treat repeated rows alike.
 A null text is an empty one. Positions count code points from 0.
 """
 
+import codecs
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from holdfast.llm.arrays import apply_sliced, bounds_of, struct_array
+from holdfast.llm.arrays import apply_sliced, bounds_of, struct_array, unpack
 
 PRIME = (1 << 31) - 1
 # Primitive roots of the prime.
 BASES = (742_938_285, 950_706_376, 1_226_874_159, 1_343_714_438)
 _SLICE_BYTES = 1 << 20
+_BLOCK = 32
+_BLOCKS_PER_STEP = 1 << 11
+# For each place in a block, the powers of the bases and their inverses.
+_POWERS, _INVERSES = (
+    np.array([[pow(base, sign * place, PRIME) for place in range(_BLOCK)] for base in BASES], np.uint64)
+    for sign in (1, -1)
+)
 
 
 class Powers:
-    """The powers of the bases, and of their inverses, as far as a task has needed them."""
+    """The powers of the bases at the start of each block, and their inverses, as far as a task has needed them."""
 
     def __init__(self):
         self._table = np.ones((len(BASES), 1), np.uint32)
 
     def first(self, count: int) -> np.ndarray:
         while self._table.shape[1] < count:
-            further = self._table * self._to_the(self._table.shape[1]) % PRIME
+            further = self._table * self._at_block(self._table.shape[1]) % PRIME
             self._table = np.hstack([self._table, further.astype(np.uint32)])
         return self._table[:, :count]
 
     def inverse(self, exponents: np.ndarray) -> np.ndarray:
-        top = int(exponents.max(initial=0))
-        return self.first(top + 1)[:, top - exponents] * self._to_the(-top) % PRIME
+        blocks, places = np.divmod(exponents, _BLOCK)
+        top = int(blocks.max(initial=0))
+        return self.first(top + 1)[:, top - blocks] * self._at_block(-top) % PRIME * _INVERSES[:, places] % PRIME
 
     @staticmethod
-    def _to_the(exponent: int) -> np.ndarray:
-        return np.array([[pow(base, exponent, PRIME)] for base in BASES], np.uint64)
+    def _at_block(block: int) -> np.ndarray:
+        return np.array([[pow(base, block * _BLOCK, PRIME)] for base in BASES], np.uint64)
 
 
 class PrefixHashes:
     """The prefix arrays of a batch of texts. Each method takes one position or length per text."""
 
     def __init__(self, texts: pa.Array, powers: Powers):
-        strings = texts.fill_null("").to_pylist()
-        self.lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+        self.lengths = pc.utf8_length(texts).fill_null(0).to_numpy().astype(np.int64)
         self._starts, self._powers = bounds_of(self.lengths)[:-1], powers
-        coefficients = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4") + np.uint64(1)
-        self._sums = np.zeros((len(BASES), len(coefficients) + 1), np.uint64)
-        for sums, weights in zip(self._sums, powers.first(len(coefficients))):
-            terms = coefficients * weights
-            # 2^31 is 1 modulo the prime, so adding the high bits to the low ones keeps the value and bounds the sum.
-            np.cumsum((terms & PRIME) + (terms >> 31), out=sums[1:])
+        self._blocks = _coefficients(texts, self.lengths.sum())
+        self._weights = powers.first(len(self._blocks))
+        self._sums = np.zeros((len(BASES), len(self._blocks) + 1), np.uint64)
+        for first in range(0, len(self._blocks), _BLOCKS_PER_STEP):
+            step = slice(first, first + _BLOCKS_PER_STEP)
+            self._sums[:, 1:][:, step] = _terms(self._blocks[step], self._weights[:, step])
+        np.cumsum(self._sums, axis=1, out=self._sums)
 
     def span(self, start: np.ndarray | int, length: np.ndarray) -> np.ndarray:
         """The hash of a span of each text, one row per base. It does not depend on where the span lies."""
         first = self._starts + start
-        return (self._sums[:, first + length] - self._sums[:, first]) % PRIME * self._powers.inverse(first) % PRIME
+        in_place = (self._prefix(first + length) + PRIME - self._prefix(first)) % PRIME
+        return in_place * self._powers.inverse(first) % PRIME
 
     def holds(self, start: np.ndarray, length: np.ndarray | int = 0) -> np.ndarray:
         return (start >= 0) & (length >= 0) & (length <= self.lengths - start)
@@ -75,6 +89,11 @@ class PrefixHashes:
     def common_suffix(self, other: "PrefixHashes", limit: np.ndarray) -> np.ndarray:
         return _longest(limit, lambda n: self.span(self.lengths - n, n) == other.span(other.lengths - n, n))
 
+    def _prefix(self, ends: np.ndarray) -> np.ndarray:
+        blocks, places = np.divmod(ends, _BLOCK)
+        begun = self._blocks[blocks] * (np.arange(_BLOCK) < places[:, None])
+        return self._sums[:, blocks] + _terms(begun, self._weights[:, blocks])
+
 
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of the whole text, as 32 hex digits."""
@@ -142,6 +161,21 @@ def compare(text: Column | str, **others: Column | str) -> Column:
     return apply_sliced(compute, f"struct<{fields}>", _SLICE_BYTES, text, *others.values())
 
 
+def _coefficients(texts: pa.Array, count: int) -> np.ndarray:
+    """The ``count`` code points of all texts, each plus one, as rows of a block each that end in zeros."""
+    (data, _), done = unpack(texts), 0
+    blocks = np.zeros((count // _BLOCK + 1, _BLOCK), np.uint32)
+    for part in codecs.iterdecode(map(bytes, np.array_split(data, 1 + len(data) // _SLICE_BYTES)), "utf-8"):
+        blocks.ravel()[done : done + len(part)] = np.frombuffer(part.encode("utf-32-le"), "<u4") + 1
+        done += len(part)
+    return blocks
+
+
+def _terms(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What each block adds to the polynomial. Its 32 products, of 21 and 31 bits, cannot overflow."""
+    return _POWERS @ blocks.T % PRIME * weights % PRIME
+
+
 def _longest(limit: np.ndarray, agree: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Binary search, in all rows at once, for the greatest length up to ``limit`` at which all hashes agree."""
     low, high = np.zeros_like(limit), limit

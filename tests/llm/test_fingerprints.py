@@ -1,6 +1,9 @@
 import random
+import tracemalloc
 from os.path import commonprefix
 
+import pyarrow as pa
+
 from holdfast.llm import fingerprints
 from holdfast.llm.fingerprints import BASES, PRIME
 from holdfast.session import literal_table
@@ -39,6 +42,19 @@ def test_spans_and_extensions_agree_with_slicing(spark):
     assert of_null_texts == (polynomial(""), 0) and of_null_place == (None, None)
 
 
+def test_a_change_deep_in_a_very_long_text_is_located_in_little_memory():
+    text = "\U0010ffff" * 3_000_000
+    texts = [pa.array([text]), pa.array([f"{text[:2_000_003]}x{text[2_000_004:]}"])]
+    tracemalloc.start()
+    try:
+        own, other = (fingerprints.PrefixHashes(array, fingerprints.Powers()) for array in texts)
+        found = own.extension(0, other, 0).item(), own.common_suffix(other, own.lengths).item()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == (2_000_003, 999_996) and peak < 12 * len(texts) * len(text)
+
+
 def test_likeness_is_the_share_left_untouched(spark):
     pairs = [("abcdefgh", "abcXXfgh"), ("abcd", "abcd"), ("aaaa", "aa"), ("ab", "cd"), (None, ""), ("a", None)]
     compared = literal_table(spark, pairs, "a string, b string").select(fingerprints.compare("a", other="b").alias("c"))
