@@ -214,6 +214,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_table(df, scratch_path(df.sparkSession, "table"))
 
 
+def newest_only(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A :func:`materialize` for the state of a loop: once it has stored a table, it frees the one it stored before."""
+    held: list[Folder] = []
+
+    def store(df: DataFrame) -> DataFrame:
+        held.append(Folder(spark, scratch_path(spark, "state")))
+        stored = write_table(df, held[-1].path)
+        if len(held) > 1:
+            fs, location = held.pop(0)._open()
+            fs.delete(location, True)
+        return stored
+
+    return store
+
+
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Like :func:`materialize`, for a result that takes several stored steps; only the result stays on disk.
 
