@@ -1,6 +1,8 @@
 """What the corpus-wide operators assume about their input rows."""
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import require_columns
@@ -23,3 +25,9 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, by :func:`one_row_per_id`, with a null text as an empty one."""
     require_columns(docs, ["doc_id", "text"], "the documents")
     return one_row_per_id(docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text"))
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A to Z in lower case and all else unchanged. For pure ASCII, ``lower`` is the faster way there."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))

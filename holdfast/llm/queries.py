@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm import embedding_dedup, packing, quality, repeats, simhash, url_filter
+from holdfast.llm import collocations, embedding_dedup, line_rules, packing, quality, repeats, simhash, url_filter
 from holdfast.llm.bpe import BytePairCodec
 from holdfast.llm.token_files import TokenFiles
 from holdfast.llm.tokenizing import ID, FileTokenizer, tokenizer_path
@@ -102,3 +102,14 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of neighbours at a cosine of 0.9 or more, its component, and whether it is the one kept."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to five words, among those that occur 100 times."""
+    return collocations.mine_collocations(read_texts(spark, data_dir, "documents"))
+
+
+def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, and whether it is worth keeping without the lines that its source repeats."""
+    judged = line_rules.judge_documents(read_texts(spark, data_dir, "documents"))
+    return judged.withColumn("n_removed_lines", F.size("removed_lines").cast("bigint")).drop("removed_lines")
