@@ -16,7 +16,11 @@ class MissingColumnsError(InputError):
 
 
 class MalformedFileError(InputError):
-    """A CSV file ends inside a quote, has a record wider than its header, or is no UTF-8."""
+    """A CSV file is empty, ends inside a quote, has a record wider than its header, or is no UTF-8."""
+
+
+class IncompleteFolderError(InputError):
+    """A folder lacks a file that it should hold, or has one without bytes."""
 
 
 class UnknownTaskError(InputError):

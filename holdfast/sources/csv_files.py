@@ -3,13 +3,13 @@
 Cells are read as text unless a schema is declared. Nothing is inferred, so a label ``1`` never turns
 into ``1.0`` nor the word ``NA`` into null. A *table* is one file, or a folder of ordered pieces.
 
-Files from other tools go through :mod:`holdfast.sources.csv_records`, and a malformed one fails the read
-with its name and line. :func:`read_back` is the faster way to what this library has just written.
+Files from other tools go through :mod:`holdfast.sources.csv_records`, and an empty or malformed one fails the
+read with its name and line. :func:`read_back` is the faster way to what this library has just written.
 """
 
+import json
 import re
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +20,13 @@ from holdfast.errors import InputError, MissingColumnsError, require_none
 from holdfast.functions import csv_text
 from holdfast.operators.ordering import rows_before
 from holdfast.operators.skew import join_spread
-from holdfast.session import concurrently, parallelism
+from holdfast.session import parallelism
 from holdfast.sources.csv_records import CsvFiles, cells_of
+from holdfast.sources.manifest import list_files, relative_to
+from holdfast.sources.named_files import write_files
 from holdfast.sources.storage import Folder, materialize
 
+# Most readers give a piece whose cells may hold line breaks to one task, so pieces are kept moderate.
 RECORDS_PER_PIECE = 500_000
 
 _READ_OPTIONS = {
@@ -35,19 +38,15 @@ _READ_OPTIONS = {
     # By default NUL has this role, and is then dropped from some quoted cells.
     "charToEscapeQuoteEscaping": '"',
 }
-_WRITE_OPTIONS = {
-    "header": True,
+_CELL_FORMAT = {
     "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "quoteAll": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    # Most readers give a piece whose cells may hold line breaks to one task, so pieces are kept moderate.
-    "maxRecordsPerFile": RECORDS_PER_PIECE,
 }
 _EMPTY_NAME = "%"
 _PIECE = r"/part-(\d+)\.csv\z"
-_SCHEME = r"\A[^:/]+:/+"
 
 
 def read_back(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
@@ -57,20 +56,28 @@ def read_back(spark: SparkSession, path: str | list[str], schema: StructType | s
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new table whose pieces keep the order of ``df``."""
-    df.write.options(**_WRITE_OPTIONS).csv(path)
+    df.write.options(header=True, maxRecordsPerFile=RECORDS_PER_PIECE, **_CELL_FORMAT).csv(path)
 
 
 def write_csv_tables(df: DataFrame, by: Sequence[str], root: str, name_of: Callable[..., str]) -> None:
     """Write, in one job, a new table at ``root/name_of(*values)`` for each value of the ``by`` columns.
 
-    Those columns are not written. If each partition of ``df`` is sorted by them first, a table keeps
-    the order of its rows. It appears under its name only once it is complete.
+    Those columns are not written, and each partition of ``df`` must be sorted by them first. Every task
+    writes its own pieces, so nothing is shuffled, and a table keeps the order of its rows.
     """
-    folder = Folder(df.sparkSession, root)
-    with folder.temporary_child("_staging") as staging:
-        df.write.options(**_WRITE_OPTIONS).partitionBy(*by).csv((staging / "tables").path)
-        tables = (staging / "tables").partitions(by)
-        concurrently(df.sparkSession, *[partial(table.move_to, folder / name_of(*values)) for values, table in tables])
+    names = [name for name in df.columns if name not in by]
+    header = ",".join('"{}"'.format(name.replace('"', '""')) for name in names)
+    lines = df.select(
+        *by,
+        F.spark_partition_id().alias("task"),
+        F.expr(f"monotonically_increasing_id() % {1 << 33} div {RECORDS_PER_PIECE} AS piece"),
+        F.to_csv(F.struct(*["`{}`".format(name.replace("`", "``")) for name in names]), _CELL_FORMAT).alias("line"),
+    )
+
+    def piece_path(*values: str) -> str:
+        return "{}/part-{:0>5}-{:0>3}.csv".format(name_of(*values[:-2]), *values[-2:])
+
+    write_files(lines, [*by, "task", "piece"], root, piece_path, f"{header}\n")
 
 
 def write_records(records: DataFrame, root: str) -> None:
@@ -95,27 +102,16 @@ def record_lines(records: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, root: str) -> None:
     """Write each ``line``, sorted by ``order``, into the new file below ``root`` that its path ``segments`` name.
 
-    Spark cannot name its files, so they are renamed afterwards. Segments are escaped, so that none can
-    lead out of the root or hide a file.
+    Segments are escaped, so that none can lead out of the root or hide a file.
     """
-    spark, folder = lines.sparkSession, Folder(lines.sparkSession, root)
-    named = lines.withColumn("path", F.array_join(F.transform("segments", file_name), "/"))
-    in_order = named.repartition(parallelism(spark), "path").sortWithinPartitions("path", "order")
-
-    def publish(file: Folder) -> None:
-        file.move_to(folder / unquote(file.path.split("/")[-2].removeprefix("path=")))
-
-    with folder.temporary_child("_staging") as staging:
-        writer = in_order.select("path", "line").write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("path").text((staging / "files").path)
-        concurrently(spark, *[partial(publish, file) for file in staging.glob("files/*/part-*")])
+    named = lines.withColumn("path", F.to_json("segments"))
+    in_order = named.repartition(parallelism(lines.sparkSession), "path").sortWithinPartitions("path", "order")
+    write_files(in_order, ["path"], root, lambda path: "/".join(map(to_file_name, json.loads(path))))
 
 
 def read_folder(spark: SparkSession, root: str, pattern: str = "") -> CsvFiles:
-    """The files below ``root`` whose path matches ``pattern``, with ``file_path`` relative to it."""
-    prefix = re.sub(_SCHEME, "", Folder(spark, root).uri())
-    relative = F.substr(_unescape(F.regexp_replace("file_path", _SCHEME, "")), F.lit(len(prefix) + 2))
-    return CsvFiles.read(spark, [str(root)], pattern).with_columns(file_path=relative)
+    """The files below ``root`` whose path matches ``pattern``, empty ones too, with ``file_path`` relative to it."""
+    return CsvFiles.read(list_files(spark, [root], pattern)).with_columns(file_path=relative_to(Folder(spark, root)))
 
 
 def read_written(spark: SparkSession, root: str) -> CsvFiles:
@@ -128,12 +124,12 @@ def read_written(spark: SparkSession, root: str) -> CsvFiles:
 
 
 def read_tables(spark: SparkSession, paths: Sequence[str], table: Mapping[str, Column], pattern: str = "") -> CsvFiles:
-    """The files below ``paths`` that match ``pattern``, with their records numbered per table. Any fault is an error.
+    """The files below ``paths`` that match ``pattern``, with their records numbered per table.
 
     ``table`` names a file's table by expressions over ``file_path``. The pieces of a table follow each
-    other in the natural order of their names.
+    other in the natural order of their names. An empty or malformed file is an error.
     """
-    csv = CsvFiles.read(spark, paths, pattern).strict().with_columns(**table)
+    csv = CsvFiles.read(list_files(spark, paths, pattern)).strict().with_columns(**table)
     padded = F.regexp_replace(F.regexp_replace("file_path", r"\d+", "0" * 19 + "$0"), r"0*(\d{20,})", "$1")
     before = rows_before("n_records", list(table), [padded, "file_path"]).alias("rows_before")
     pieces = materialize(csv.files.select("file_path", F.col("n_records").alias("size"), before))
@@ -191,12 +187,14 @@ def from_file_name(name: str) -> str:
     return "" if name == _EMPTY_NAME else unquote(name)
 
 
-def name_in_path(pattern: str, group: int = 1, path: str = "file_path") -> Column:
-    """The value that :func:`to_file_name` put where ``pattern`` has its group.
+def name_in_path(pattern: str, group: int = 1, path: Column | str = "file_path") -> Column:
+    """The value that :func:`to_file_name` put where ``pattern`` has its group."""
+    return _from_file_name(F.regexp_extract(path, pattern, group))
 
-    Spark reports a path as a URI, which escapes the name a second time.
-    """
-    return _from_file_name(_unescape(F.regexp_extract(path, pattern, group)))
+
+def scanned_path() -> Column:
+    """The path of the file that a row of :func:`read_back` comes from. Spark reports it escaped, as a URI."""
+    return _unescape(F.col("_metadata.file_path"))
 
 
 def _from_file_name(name: Column) -> Column:

@@ -1,39 +1,50 @@
 """Strict, lossless reading of CSV files, each with a header of its own, whatever their size.
 
 Spark's CSV reader repairs malformed files silently, and gives a file whose cells may hold line breaks to
-a single task. Here a file is read as lines, by any number of tasks, and cut into chunks. Whether a chunk
-starts inside a quoted cell depends on all before it, so each is summed up under both assumptions, and a
-running fold over these summaries settles it. A record that crosses chunks goes to the one where it starts.
+a single task. Here a large file is cut into chunks, and a fold over their summaries finds the last record that
+ends in each. Tasks then read from one such place to the next, so no text is stored or shuffled. A quote that
+never closes shows in the summaries alone, and the text after it is not read again.
 """
 
+import re
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import MalformedFileError, require_none
 from holdfast.functions import csv_text
 from holdfast.functions.text import null_if_empty, or_empty
 from holdfast.operators.ordering import rows_before
-from holdfast.sources.storage import materialize, materialize_steps
+from holdfast.sources import byte_ranges
+from holdfast.sources.manifest import Manifest
+from holdfast.sources.storage import materialize
 
-LINES_PER_CHUNK = 2048
+RECORDS_PER_SHARE = 2048
 # The records of a text with more than these are shared among tasks before their cells are parsed.
 MANY_RECORDS = 10_000
 
 _FILE_COLUMNS = ["file_path", "header", "status", "n_records", "n_short", "fault_line"]
-_CHUNK = ["file_path", "chunk"]
+_CHUNK = ["file_path", "start"]
+
+# Where a chunk can start, and for each such state a text that leads there from the end of a line.
+_MAY_OPEN_QUOTE, _IN_PLAIN_CELL, _IN_QUOTES = range(3)
+_LEAD_INS = (b"\n", b"\na", b'\n"a')
+_TOKENS = rb'(?:[^"\n]++|(?<=[,\n])"(?:[^"]++|"")*+"|(?<![,\n])")*+'
+_LINE, _WHOLE_LINES = re.compile(_TOKENS), re.compile(rb"(?:%s\n)*+" % _TOKENS)
 
 
 @dataclass(frozen=True)
 class CsvFiles:
     """Files that were checked and cut into records.
 
-    ``files`` has each one's ``file_path``, ``header`` and ``status``: ``ok``, ``empty``, or its first fault,
-    which is ``open_quote``, ``wide_record`` or ``not_utf8``, at ``fault_line``. ``n_records`` counts the records
-    before any fault, and ``n_short`` those of them with fewer cells than the header, which is no fault.
-    ``chunks`` has the same columns beside some consecutive ``records`` and the ``first_row`` of those.
+    ``files`` has each one's ``file_path``, ``header`` and ``status``: ``ok``, ``empty`` if it has no header, or its
+    first fault, which is ``open_quote``, ``wide_record``, ``not_utf8`` or ``long_record``, at ``fault_line``.
+    ``n_records`` counts the records before any fault, and ``n_short`` those of them with fewer cells than the
+    header, which is no fault. ``chunks`` has the same columns beside some consecutive ``records`` and the
+    ``first_row`` of those.
     """
 
     files: DataFrame
@@ -42,26 +53,22 @@ class CsvFiles:
     @classmethod
     def from_texts(cls, texts: DataFrame) -> "CsvFiles":
         """From rows of ``(file_path, csv_text)``, in one pass over the texts."""
-        whole = texts.select("file_path", or_empty("csv_text").alias("text"), F.lit(1).alias("line"))
-        cut = _cut_records(whole).selectExpr("*", "leading_cells AS header", "-1L AS first_row", "true AS utf8")
-        stored = materialize(_judged(cut).select(*_FILE_COLUMNS, "first_row", "records"))
+        whole = texts.select("file_path", or_empty("csv_text").alias("text"))
+        stored = materialize(_judged_alone(_from_the_top(whole)).select(*_FILE_COLUMNS, "first_row", "records"))
         long = F.col("n_records") > MANY_RECORDS
         return cls(stored.select(*_FILE_COLUMNS), stored.where(~long).union(_shared_out(stored.where(long))))
 
     @classmethod
-    def read(cls, spark: SparkSession, paths: Sequence[str], pattern: str = "") -> "CsvFiles":
-        """The files below ``paths`` whose URI matches ``pattern``. Spark does not list a file of zero bytes."""
-        lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-        wanted = lines.where(F.col("_metadata.file_path").rlike(pattern))
-        cut = materialize_steps(spark, lambda: _cut_records(_whole_records(_chunks_of_lines(wanted))))
-
-        sizes = cut.select(*_CHUNK, "leading_cells", F.size("widths").alias("size"))
-        so_far = Window.partitionBy("file_path").orderBy("chunk")
-        header = F.first("leading_cells", ignorenulls=True).over(so_far).alias("header")
-        placed = sizes.select(*_CHUNK, header, (rows_before("size", ["file_path"], ["chunk"]) - 1).alias("first_row"))
-        summary = materialize(_of_whole_file(_judged(cut.drop("records").join(placed, _CHUNK))))
-        chunks = cut.select(*_CHUNK, "records").join(summary, _CHUNK).select(*_FILE_COLUMNS, "first_row", "records")
-        return cls(summary.where("first_chunk").select(*_FILE_COLUMNS), chunks)
+    def read(cls, manifest: Manifest) -> "CsvFiles":
+        """Every file of ``manifest``. Only the verdicts are stored; records are read from the files when needed."""
+        columns = [*_FILE_COLUMNS, "start", "end", "first_row"]
+        judged = _judged_alone(_with_text(manifest, _from_the_top(byte_ranges.small_files(manifest)))).select(columns)
+        if byte_ranges.has_large_files(manifest):
+            judged = judged.union(_judged_in_turn(_with_text(manifest, _whole_records(manifest))).select(columns))
+        verdicts = materialize(judged)
+        sound = _with_text(manifest, _from_the_top(verdicts.where("status = 'ok' AND n_records > 0")))
+        chunks = _cut_records(sound).select(*_FILE_COLUMNS, "first_row", "records")
+        return cls(verdicts.where("start = 0").select(*_FILE_COLUMNS), chunks)
 
     def where(self, condition: Column | str) -> "CsvFiles":
         return CsvFiles(self.files.where(condition), self.chunks.where(condition))
@@ -71,9 +78,9 @@ class CsvFiles:
         return CsvFiles(self.files.withColumns(columns), self.chunks.withColumns(columns))
 
     def strict(self) -> "CsvFiles":
-        """Return these files, or raise with the name, fault and line of malformed ones."""
-        faulty = self.files.where("fault_line IS NOT NULL").select("file_path", "status", "fault_line")
-        require_none(faulty, MalformedFileError, "malformed CSV")
+        """Return these files, or raise with the name, fault and line of empty or malformed ones."""
+        faulty = self.files.where("status != 'ok'").select("file_path", "status", "fault_line")
+        require_none(faulty.orderBy(F.isnull("fault_line"), "file_path"), MalformedFileError, "malformed CSV")
         return self
 
     def records(self) -> DataFrame:
@@ -82,7 +89,8 @@ class CsvFiles:
         Rows count from 0, or from ``rows_before`` where a file is a later piece of a table.
         """
         before = F.col("rows_before") if "rows_before" in self.chunks.columns else 0
-        rows = self.chunks.where("status = 'ok'").selectExpr("*", "posexplode(records) AS (place, record)")
+        # From an inner explode, the optimizer would infer a filter that cuts the records a second time.
+        rows = self.chunks.where("status = 'ok'").selectExpr("*", "posexplode_outer(records) AS (place, record)")
         numbered = rows.where("first_row + place >= 0").withColumn("row_no", F.expr("first_row + place") + before)
         return numbered.drop("records", "first_row", "place")
 
@@ -108,48 +116,62 @@ def pick_columns(csv: CsvFiles, names: Sequence[str], *keep: str) -> DataFrame:
 
 
 def _shared_out(chunks: DataFrame) -> DataFrame:
-    starts = chunks.withColumn("first_row", F.expr(f"explode(sequence(first_row, n_records, {LINES_PER_CHUNK}))"))
-    smaller = starts.withColumn("records", F.expr(f"slice(records, int(first_row) + 2, {LINES_PER_CHUNK})"))
+    starts = chunks.withColumn("first_row", F.expr(f"explode(sequence(first_row, n_records, {RECORDS_PER_SHARE}))"))
+    smaller = starts.withColumn("records", F.expr(f"slice(records, int(first_row) + 2, {RECORDS_PER_SHARE})"))
     return smaller.repartition("file_path", "first_row")
 
 
-def _chunks_of_lines(lines: DataFrame) -> DataFrame:
-    """Consecutive lines as one ``text``, and whether that ends in quotes if it starts outside or inside them."""
-    numbered = lines.selectExpr("*", "_metadata.*", "monotonically_increasing_id() AS id")
-    chunk = F.expr(f"struct(file_block_start, id div {LINES_PER_CHUNK} AS part) AS chunk")
-    text = F.expr(r"concat(array_join(sort_array(collect_list(struct(id, value))).value, '\n'), '\n') AS text")
-    continued = F.concat(F.lit('"'), "text")
-    summaries = {
-        "n_lines": csv_text.line_feeds("text"),
-        "opens": ~csv_text.quotes_are_closed("text"),
-        "stays_open": ~csv_text.quotes_are_closed(continued),
-        "rest_length": F.length(csv_text.leading_record(continued)) - 1,
-    }
-    return materialize(numbered.groupBy("file_path", chunk).agg(text).withColumns(summaries))
-
-
-def _whole_records(chunks: DataFrame) -> DataFrame:
-    """Move the start of each chunk that continues a record to the chunk where that record began."""
-    earlier = "OVER (PARTITION BY file_path ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    # A chunk either sets the state, or flips it, or passes it on. So the state is the last one set, flipped since.
-    flips = chunks.drop("text").selectExpr("*", f"count_if(opens AND NOT stays_open) {earlier} % 2 = 1 AS flipped")
-    last_set = f"last(if(opens = stays_open, opens != flipped, NULL), true) {earlier}"
-    states = flips.selectExpr("*", f"coalesce({last_set}, false) != flipped AS inside").selectExpr(
-        *_CHUNK,
-        "inside",
-        f"1 + coalesce(sum(n_lines) {earlier}, 0) AS line",
-        f"max(if(inside AND rest_length < 0, NULL, chunk)) {earlier} AS owner",
-    )
-    taken = "CASE WHEN NOT inside THEN 0 WHEN rest_length < 0 THEN length(text) ELSE rest_length END AS taken"
-    parts = "stack(2, owner, left(text, taken), chunk, substring(text, taken + 1)) AS (home, part)"
-    moved = chunks.join(materialize(states), _CHUNK).selectExpr("*", taken).selectExpr("*", parts).where("part != ''")
-    first_line = F.col("line") + csv_text.line_feeds(F.left("text", "taken"))
-    return moved.groupBy("file_path", F.col("home").alias("chunk")).agg(
-        F.expr(r"concat('\n', array_join(sort_array(collect_list(struct(line, part))).part, '')) AS text"),
-        # The line feed in front keeps a byte-order mark that starts a later record from being skipped.
-        (F.min(first_line) - 1).alias("line"),
-        F.expr("every(is_valid_utf8(part)) AS utf8"),
+def _from_the_top(ranges: DataFrame) -> DataFrame:
+    return ranges.selectExpr("*", "1L AS line", "string(NULL) AS fault")
+
+
+def _summarise(data: bytes, start: int, state: int) -> tuple[int, int, int | None, int]:
+    """The state after a chunk, its line feeds, and the offset after its last record with the line feeds up to there."""
+    text = _LEAD_INS[state] + (data if start else data.removeprefix(BOM_UTF8))
+    whole = _WHOLE_LINES.match(text, 1).end()
+    if not _LINE.fullmatch(text, whole):
+        state = _IN_QUOTES
+    else:
+        state = _IN_PLAIN_CELL if _LINE.fullmatch(text[whole - 1 :] + b'"', 1) else _MAY_OPEN_QUOTE
+    cut = start + len(data) - (len(text) - whole) if whole > 1 else None
+    return state, data.count(b"\n"), cut, text.count(b"\n", 1, whole)
+
+
+def _whole_records(manifest: Manifest) -> DataFrame:
+    """The large files as ranges of whole records from ``line`` on. One that is known to hold a ``fault`` is emptied."""
+    chunks = byte_ranges.follow_states(manifest, len(_LEAD_INS), _summarise, "n_lines int, cut bigint, cut_lines int")
+    next_line = 1 + rows_before("n_lines", ["file_path"], ["start"]) + F.col("cut_lines")
+    ends = chunks.withColumns({"end": F.expr("if(at_end, end, cut)"), "next_line": next_line}).where("end IS NOT NULL")
+    in_turn = Window.partitionBy("file_path").orderBy("start")
+    starts = {"start": F.lag("end", 1, 0).over(in_turn), "line": F.lag("next_line", 1, 1).over(in_turn)}
+    fault = (
+        f"CASE WHEN at_end AND state = {_IN_QUOTES} THEN 'open_quote' "
+        f"WHEN end - start > {byte_ranges.MAX_RANGE_BYTES + byte_ranges.CHUNK_BYTES} THEN 'long_record' END"
     )
+    ranges = ends.withColumns(starts).withColumn("fault", F.expr(fault))
+    return ranges.selectExpr("file_path", "start", "if(fault IS NULL, end, start) AS end", "line", "fault")
+
+
+def _decode(data: bytes, start: int) -> tuple[str, bool]:
+    """The text of a range up to the first record that is no UTF-8, and whether that is all of it."""
+    try:
+        return data.decode(), True
+    except UnicodeDecodeError as error:
+        cut = _summarise(data[: error.start], start, _MAY_OPEN_QUOTE)[2] or start
+        return data[: cut - start].decode(), False
+
+
+def _with_text(manifest: Manifest, ranges: DataFrame) -> DataFrame:
+    """Add each range's ``text``. Its ``fault`` is one that lies right after that text."""
+    read = byte_ranges.read_ranges(manifest, ranges, "read", "text string, utf8 boolean", _decode, "start")
+    return read.withColumns(
+        {
+            # The line feed in front keeps a byte-order mark that starts a later record from being skipped.
+            "text": F.expr(r"if(start > 0, '\n', '') || read.text"),
+            "line": F.expr("line - int(start > 0)"),
+            "fault": F.expr("if(read.utf8, fault, 'not_utf8')"),
+        }
+    ).drop("read")
 
 
 def _cut_records(texts: DataFrame) -> DataFrame:
@@ -158,11 +180,12 @@ def _cut_records(texts: DataFrame) -> DataFrame:
     bodies = skipped.withColumns(
         {"text": F.expr("substring(text, length(skipped) + 1)"), "line": F.col("line") + csv_text.line_feeds("skipped")}
     )
+    cut_off = "aggregate(records, 0, (size, record) -> size + octet_length(record)) < octet_length(text)"
     measures = {
         "widths": F.transform("records", csv_text.width),
         "heights": F.transform("records", csv_text.line_feeds),
         "leading_cells": csv_text.cells(F.get("records", 0)),
-        "cut_off": F.expr("aggregate(records, 0, (size, record) -> size + octet_length(record)) < octet_length(text)"),
+        "fault": F.expr(f"if({cut_off}, 'open_quote', fault)"),
     }
     return bodies.withColumn("records", csv_text.records("text")).withColumns(measures).drop("text", "skipped")
 
@@ -172,21 +195,29 @@ def _judged(chunks: DataFrame) -> DataFrame:
     wide = "nullif(int(array_position(transform(widths, width -> width > n_columns), true)), 0)"
     next_line = "aggregate(slice(heights, 1, n_sound), bigint(line), (total, height) -> total + height)"
     sound = chunks.selectExpr("*", "array_size(header) AS n_columns").selectExpr("*", f"{wide} AS wide")
-    return sound.selectExpr("*", "if(utf8, coalesce(wide - 1, size(widths)), 0) AS n_sound").selectExpr(
+    return sound.selectExpr("*", "coalesce(wide - 1, size(widths)) AS n_sound").selectExpr(
         "*",
-        "CASE WHEN NOT utf8 THEN 'not_utf8' WHEN wide > 0 THEN 'wide_record' WHEN cut_off THEN 'open_quote' "
-        "WHEN header IS NULL THEN 'empty' ELSE 'ok' END AS status",
+        "if(wide > 0, 'wide_record', coalesce(fault, if(header IS NULL, 'empty', 'ok'))) AS status",
         "greatest(first_row + n_sound, 0) AS n_records",
         "bigint(size(filter(slice(widths, 1, n_sound), width -> width < n_columns))) AS n_short",
-        f"if(NOT utf8 OR wide > 0 OR cut_off, {next_line}, NULL) AS fault_line",
+        f"if(wide > 0 OR fault IS NOT NULL, {next_line}, NULL) AS fault_line",
     )
 
 
-def _of_whole_file(judged: DataFrame) -> DataFrame:
-    """Give each chunk the verdict of its file's first faulty chunk, or else of the last one."""
-    so_far = "OVER (PARTITION BY file_path ORDER BY chunk)"
-    whole = "OVER (PARTITION BY file_path ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+def _judged_alone(texts: DataFrame) -> DataFrame:
+    """The verdicts on texts that are whole files."""
+    return _judged(_cut_records(texts).selectExpr("*", "leading_cells AS header", "-1L AS first_row"))
+
+
+def _judged_in_turn(texts: DataFrame) -> DataFrame:
+    """Give each of a file's ranges the verdict of the first faulty one, or else of the last."""
+    cut = materialize(_cut_records(texts).drop("records"))
+    so_far = "OVER (PARTITION BY file_path ORDER BY start)"
+    whole = "OVER (PARTITION BY file_path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    placed = cut.selectExpr(*_CHUNK, "leading_cells", "size(widths) AS size").selectExpr(
+        *_CHUNK, f"first(leading_cells, true) {so_far} AS header", f"sum(size) {so_far} - size - 1 AS first_row"
+    )
     own = f"struct(header, status, n_records, sum(n_short) {so_far} AS n_short, fault_line) AS own"
     verdict = f"coalesce(first(if(own.fault_line > 0, own, NULL), true) {whole}, last(own) {whole}) AS verdict"
-    rows = judged.selectExpr(*_CHUNK, "first_row", f"row_number() {so_far} = 1 AS first_chunk", own)
-    return rows.selectExpr("*", verdict).select(*_CHUNK, "first_row", "first_chunk", "verdict.*")
+    rows = _judged(cut.join(placed, _CHUNK)).selectExpr(*_CHUNK, "end", "first_row", own)
+    return rows.selectExpr("*", verdict).select(*_CHUNK, "end", "first_row", "verdict.*")

@@ -14,6 +14,7 @@ from holdfast.errors import InputError, require_none
 from holdfast.operators.mixing import each_name, stack
 from holdfast.session import concurrently
 from holdfast.sources import csv_files
+from holdfast.sources.csv_files import to_file_name
 from holdfast.sources.csv_records import CsvFiles, pick_columns
 from holdfast.sources.outputs import Output
 from holdfast.sources.storage import Folder
@@ -39,16 +40,15 @@ def write_datasets(
     """
     rows = examples.repartitionByRange("split", *order) if order else examples
     rows = rows.withColumn("in_dataset", each_name(members)).withColumn("in_split", F.col("split"))
-    if order:
-        rows = rows.sortWithinPartitions("in_dataset", "in_split", *order)
+    rows = rows.sortWithinPartitions("in_dataset", "in_split", *order)
     csv_files.write_csv_tables(rows.drop(*hidden), ["in_dataset", "in_split"], root, _split_path)
     for name in members:
-        (Folder(examples.sparkSession, root) / csv_files.to_file_name(name)).create()
+        (Folder(examples.sparkSession, root) / to_file_name(name)).create()
 
 
 def split_paths(spark: SparkSession, root: str, name: str) -> dict[str, str]:
     """The path of each split that dataset ``name`` has; an empty dataset has none."""
-    folder = Folder(spark, Output(spark, root).current()) / csv_files.to_file_name(name)
+    folder = Folder(spark, Output(spark, root).current()) / to_file_name(name)
     if not folder.exists():
         raise FileNotFoundError(f"{root} has no dataset {name}")
     files = [file for file in folder.names() if file.endswith(_SUFFIX)]
@@ -106,4 +106,4 @@ def read_examples(spark: SparkSession, path: str, first: int = 0) -> DataFrame:
 
 
 def _split_path(name: str, split: str) -> str:
-    return f"{csv_files.to_file_name(name)}/{csv_files.to_file_name(split)}{_SUFFIX}"
+    return f"{to_file_name(name)}/{to_file_name(split)}{_SUFFIX}"

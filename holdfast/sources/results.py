@@ -1,12 +1,13 @@
 """Result folders: a CSV table per dated batch and run."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.sources import csv_files
+from holdfast.sources.csv_files import to_file_name
 from holdfast.sources.csv_records import CsvFiles, pick_columns
 from holdfast.sources.storage import Folder
 
@@ -20,12 +21,13 @@ _PATH_PATTERN = rf"/([^/]+)/{RESULTS_FOLDER}/result_([^/]+)\.csv(?:/[^/]+)?\z"
 
 def result_path(batch: str, run: str) -> str:
     """Where a result lies, relative to the root of the dated folders."""
-    return f"{csv_files.to_file_name(batch)}/{RESULTS_FOLDER}/{RESULT_NAME.format(csv_files.to_file_name(run))}"
+    return f"{to_file_name(batch)}/{RESULTS_FOLDER}/{RESULT_NAME.format(to_file_name(run))}"
 
 
-def write_results(results: DataFrame, root: str) -> None:
-    """Write one new result per ``batch`` and ``run``. Sort by those first to fix the order of its rows."""
-    csv_files.write_csv_tables(results, ["batch", "run"], root, result_path)
+def write_results(results: DataFrame, root: str, order: Sequence[str] = ()) -> None:
+    """Write new dated folders with a result per ``batch`` and ``run``, sorted by ``order`` but without its columns."""
+    in_order = results.orderBy("batch", "run", *order).drop(*order)
+    csv_files.write_csv_tables(in_order, ["batch", "run"], root, result_path)
 
 
 def is_sealed(spark: SparkSession, root: str, batch: str, run: str, recipe: str) -> bool:
@@ -43,7 +45,7 @@ def set_aside(spark: SparkSession, root: str, batch: str, run: str) -> None:
     """Make way for a new result. The old one is kept, in the dated folder's ``_superseded``."""
     result = Folder(spark, root) / result_path(batch, run)
     if result.exists():
-        kept = f"{csv_files.to_file_name(batch)}/_superseded/{uuid4().hex}/{result.path.rpartition('/')[2]}"
+        kept = f"{to_file_name(batch)}/_superseded/{uuid4().hex}/{result.path.rpartition('/')[2]}"
         result.move_to(Folder(spark, root) / kept)
 
 
@@ -51,15 +53,16 @@ def scan_results(spark: SparkSession, root: str, batch: str, runs: Iterable[str]
     """``run`` and the declared columns of those results that :func:`write_results` wrote, in any order."""
     found = [Folder(spark, root) / result_path(batch, run) for run in runs]
     rows = csv_files.read_back(spark, [result.path for result in found if result.exists()], schema)
-    return rows.select(csv_files.name_in_path(_PATH_PATTERN, 2, "_metadata.file_path").alias("run"), "*")
+    return rows.select(csv_files.name_in_path(_PATH_PATTERN, 2, csv_files.scanned_path()).alias("run"), "*")
 
 
 def read_result_files(spark: SparkSession, root: str, batch: str | None = None) -> CsvFiles:
     """The result files of one dated folder, or of all, each with its ``batch`` and ``run``.
 
-    A file may have any columns, and need not have ids. A malformed one, or one without ``prediction``, fails the job.
+    A file may have any columns, and need not have ids. One that is empty, malformed or without ``prediction`` fails
+    the job, which names it.
     """
-    folder = root if batch is None else f"{root}/{csv_files.to_file_name(batch)}/{RESULTS_FOLDER}"
+    folder = root if batch is None else f"{root}/{to_file_name(batch)}/{RESULTS_FOLDER}"
     names = {"batch": csv_files.name_in_path(_PATH_PATTERN, 1), "run": csv_files.name_in_path(_PATH_PATTERN, 2)}
     return csv_files.require_header(csv_files.read_tables(spark, [folder], names, _PATH_PATTERN), ["prediction"])
 

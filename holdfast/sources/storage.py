@@ -62,9 +62,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in fs.listStatus(location))
 
+    def files(self, skipped: str) -> Iterator[tuple[str, int]]:
+        """The absolute path and size of each file at or below this path, but for names that match ``skipped``."""
+        (fs, location), own = self._open(), self.uri()
+        for status in fs.listStatus(location):
+            uri = status.getPath().toString()
+            if uri == own or not re.fullmatch(skipped, uri.rpartition("/")[2]):
+                yield from Folder(self.spark, uri).files(skipped) if status.isDirectory() else [(uri, status.getLen())]
+
     def glob(self, pattern: str) -> list["Folder"]:
         """What matches ``pattern`` below this folder, found in one request."""
-        fs, location = Folder(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path) + f"/{pattern}")._open()
+        fs, location = Folder(self.spark, f"{escape_glob(self.path)}/{pattern}")._open()
         return [Folder(self.spark, status.getPath().toString()) for status in fs.globStatus(location) or []]
 
     def partitions(self, by: Sequence[str]) -> Iterator[tuple[list[str], "Folder"]]:
@@ -124,6 +132,11 @@ class Folder:
         draft.move_to(self / name)
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 @cache
 def _path_class(jvm):
     return jvm.org.apache.hadoop.fs.Path

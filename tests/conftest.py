@@ -1,3 +1,5 @@
+from uuid import uuid4
+
 import pytest
 
 from holdfast.session import build_session
@@ -83,3 +85,13 @@ def output(tmp_path):
 @pytest.fixture
 def recorder(tmp_path):
     return Recorder(tmp_path / "calls")
+
+
+@pytest.fixture(params=["tasks", "spark only"])
+def any_file_system(request, spark, tmp_path):
+    """A local folder, and a path to it that tasks can open too or that only Hadoop can resolve."""
+    if request.param == "tasks":
+        return tmp_path / "root", f"{tmp_path}/root"
+    mounts = f"m{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mounts}.link./mounted", tmp_path.as_uri())
+    return tmp_path / "root", f"viewfs://{mounts}/mounted/root"

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from holdfast.errors import MalformedFileError
 from holdfast.plans import corpus, inference, scoring, uploads
 from holdfast.session import literal_table
-from holdfast.sources import csv_files, csv_records
+from holdfast.sources import byte_ranges, csv_files, csv_records
 from holdfast.sources.csv_records import CsvFiles, cells_of
+from holdfast.sources.manifest import list_files
 from holdfast.sources.outputs import Output
 from holdfast.sources.tables import SCHEMAS, read_table
 from holdfast.tasks import QA
 from tests.odd_tables import UPLOADS
-from tests.support import rows, write_files
+from tests.support import physical_plan, rows, write_files
 
 
 def parse(text):
@@ -63,7 +64,7 @@ def assert_read_as_by_hand(csv: CsvFiles, files: dict[str, str]) -> None:
 def garbled(count: int) -> dict[str, str]:
     draw, pieces = random.Random(4), ["a", "é", ",", '"', '""', "\n", "\n", "\r\n", "\rx", ',"', '",', "﻿"]
     texts = [draw.choice(["x,y,z\n", "\n"]) + "".join(draw.choices(pieces, k=draw.randrange(24))) for _ in range(count)]
-    return {f"{index}.csv": text for index, text in enumerate([*filter(None, UPLOADS), *texts])}
+    return {f"{index}.csv": text for index, text in enumerate(["", *filter(None, UPLOADS), *texts])}
 
 
 def test_texts_are_judged_and_cut_as_by_a_plain_parser(spark, sample_dir):
@@ -72,14 +73,14 @@ def test_texts_are_judged_and_cut_as_by_a_plain_parser(spark, sample_dir):
     assert_read_as_by_hand(CsvFiles.from_texts(texts), files)
 
 
-@pytest.mark.parametrize("lines_per_chunk", [1, 3])
-def test_files_are_read_alike_wherever_their_chunks_end(spark, tmp_path, monkeypatch, lines_per_chunk):
-    monkeypatch.setattr(csv_records, "LINES_PER_CHUNK", lines_per_chunk)
+@pytest.mark.parametrize("chunk_bytes", [3, 4, 17, 1 << 20])
+def test_files_are_read_alike_wherever_their_chunks_end(spark, tmp_path, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(byte_ranges, "CHUNK_BYTES", chunk_bytes)
     assert_read_as_by_hand(csv_files.read_folder(spark, write_files(tmp_path / "a b+", garbled(300))), garbled(300))
 
 
-def test_one_large_multi_line_file_is_read_by_several_tasks(spark, tmp_path, configure, as_on_a_cluster):
-    configure({"spark.sql.files.maxPartitionBytes": 50_000})
+def test_one_large_multi_line_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(byte_ranges, "CHUNK_BYTES", 20_000)
     texts = [f'{n}\r\n"x",\n' * (20_000 if n == 77 else n % 4) for n in range(9000)]
     body = "".join('{},"{}"\r\n'.format(n, text.replace('"', '""')) for n, text in enumerate(texts))
     table = csv_files.read_csv_in_order(spark, write_files(tmp_path, {"big.csv": f"n,text\r\n{body}"}) + "/big.csv")
@@ -88,6 +89,32 @@ def test_one_large_multi_line_file_is_read_by_several_tasks(spark, tmp_path, con
     assert max(Counter(row[3] for row in found).values()) < len(texts) / 2
 
 
+def test_the_text_of_a_sound_file_is_read_once_for_its_records_and_never_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(byte_ranges, "CHUNK_BYTES", 16)
+    csv = csv_files.read_folder(spark, write_files(tmp_path, {"a.csv": "x\n" * 100, "b.csv": "x\n1\n"}))
+    after, before = physical_plan(csv.where("file_path = 'a.csv'").records()).split("ArrowEvalPython")
+    assert "Exchange" not in after and "a.csv" in before
+
+
+@pytest.mark.parametrize("rest", ["a,b\n" * 50_000, "a" * 200_000, '""' * 100_000], ids=["lines", "one line", "quotes"])
+def test_nothing_after_a_quote_that_never_closes_is_gathered(spark, tmp_path, monkeypatch, rest):
+    monkeypatch.setattr(byte_ranges, "CHUNK_BYTES", 1001)
+    root = write_files(tmp_path, {"open.csv": f'x,y\n1,2\n3,"{rest}'})
+    assert rows(uploads.fault_report(csv_files.read_folder(spark, root))) == [("open.csv", "open_quote", 1, 0, 3)]
+    assert rows(csv_records._whole_records(list_files(spark, [root])), "start", "end") == [(0, 8), (8, 8)]
+
+
+@pytest.mark.parametrize("chunk_bytes", [7, 500])
+def test_bad_bytes_and_overlong_records_are_faults_of_their_line(spark, tmp_path, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(byte_ranges, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(byte_ranges, "MAX_RANGE_BYTES", 1000)
+    start = 'x\né\n"a\nb"\n'
+    (tmp_path / "latin.csv").write_bytes(start.encode() + '"c\né"\n1,2\n'.encode("latin-1"))
+    root = write_files(tmp_path, {"long.csv": start + '"' + "stray\n" * 1000 + '"\nz\n'})
+    report = rows(uploads.fault_report(csv_files.read_folder(spark, root)))
+    assert report == [("latin.csv", "not_utf8", 2, 0, 5), ("long.csv", "long_record", 2, 0, 5)]
+
+
 @pytest.mark.parametrize("record, fault", [('q,"open,yes,qa', "open_quote"), ("q,with, comma,yes,qa", "wide_record")])
 def test_jobs_refuse_a_malformed_file_by_name_and_line(spark, tmp_path, output, recorder, record, fault):
     good = 'question,context,final_decision,dataset\nq,"two\nlines",yes,qa\n'

@@ -11,10 +11,11 @@ from holdfast.sources.tables import read_table
 from holdfast.tasks import TASKS
 from tests.support import physical_plan
 
-# These call a tokenizer, a model or a numerical kernel. All other queries stay in the JVM.
+# These call a tokenizer, a model or a numerical kernel, or list and read the files that they wrote. All other queries
+# stay in the JVM.
 WITH_PYTHON = re.compile(
     "generat(e|ion$)|token|truncation|finetune|learn|sufficient|checkpoint|attach|agreement|bootstrap|stream_run"
-    "|transfer"
+    "|transfer|mix_dataset_folders|publish_run_folders"
 )
 
 
