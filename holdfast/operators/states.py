@@ -1,10 +1,13 @@
 """Saved trainer states: JSON documents with a run's settings and its whole log history."""
 
+from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions import json_text
+from holdfast.sources.storage import materialize
 from holdfast.sources.tables import LOG_FIELDS
 
 # Each run setting and its key in a saved state.
@@ -20,80 +23,103 @@ LONG_HISTORY = 10_000
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "fault"}
 
 
+@dataclass(frozen=True)
+class SavedStates:
+    """Parsed states. ``states`` has a row of :func:`parse_states` for each, but without the history.
+
+    That lies in ``parts``: rows with the ``n_entries`` entries from ``first_entry`` on as their ``history``.
+    """
+
+    PART_COLUMNS = ["run", "state_id", "first_entry", "n_entries", "history"]
+
+    states: DataFrame
+    parts: DataFrame
+
+    @classmethod
+    def from_texts(cls, saved: DataFrame) -> "SavedStates":
+        """From rows of ``(state_id, run, state_json)``, which may also have a ``file_path``."""
+        own = [name for name in ("state_id", "run", "file_path") if name in saved.columns]
+        parsed = materialize(parse_states(saved.select(*own, "state_json")))
+        parts = parsed.where("readable").selectExpr("*", "0L AS first_entry").select(cls.PART_COLUMNS)
+        return cls(parsed.drop("history"), parts)
+
+    def union(self, other: "SavedStates") -> "SavedStates":
+        return SavedStates(self.states.unionByName(other.states), self.parts.union(other.parts))
+
+    def unreadable(self) -> DataFrame:
+        """The states that could not be read, as they came in."""
+        own = self.states.where("NOT readable").drop(*SETTING_KEYS, "readable", "n_entries")
+        return own.withColumnRenamed("unreadable_json", "state_json")
+
+    def newest(self) -> DataFrame:
+        """Each run's last readable state."""
+        return self._of_newest(self.states.where("readable").drop("readable", "unreadable_json"))
+
+    def entries(self) -> DataFrame:
+        """``(run, entry_no, entry)`` for each entry of those states. Only long parts are shuffled."""
+
+        def numbered(parts: DataFrame) -> DataFrame:
+            rows = parts.selectExpr("run", "first_entry", "posexplode(history) AS (place, entry)")
+            return rows.selectExpr("run", "first_entry + place AS entry_no", "entry")
+
+        parts, long = self._of_newest(self.parts), F.col("n_entries") > LONG_HISTORY
+        return numbered(parts.where(~long)).union(numbered(parts.where(long)).repartition("run", "entry_no"))
+
+    def _of_newest(self, rows: DataFrame) -> DataFrame:
+        """Only the ids take part in finding the newest."""
+        newest = self.states.where("readable").groupBy("run").agg(F.max("state_id").alias("state_id"))
+        return rows.join(newest, ["run", "state_id"], "left_semi")
+
+
 def parse_states(states: DataFrame) -> DataFrame:
-    """Each state's settings and its ``history`` of JSON entries.
+    """Replace each ``state_json`` with its settings and its ``history`` of JSON entries, whose values keep their types.
 
-    A state that is not one complete JSON object with a ``log_history`` array has a null history,
-    and keeps its text in ``unreadable_json``.
+    A state that is not one complete JSON object with a ``log_history`` array is not ``readable``, has a null
+    history, and keeps its text in ``unreadable_json``.
     """
     settings = ", ".join(f"{key} string" for key in SETTING_KEYS.values())
     # The parser stops after the first value. So the state is listed before a mark that no text can hold,
     # and whatever else follows it either breaks the syntax or moves that mark.
     mark = f"end_{uuid4().hex}"
     schema = f"{mark} array<struct<{settings}, log_history array<string>, {mark} boolean>>, fault string"
-    wrapped = F.concat(F.lit(f'{{"{mark}":['), "state_json", F.lit(f',{{"{mark}":true}}]}}'))
+    text = json_text.hide_non_finite(F.col("state_json"), mark)
+    wrapped = F.concat(F.lit(f'{{"{mark}":['), text, F.lit(f',{{"{mark}":true}}]}}'))
     parsed = states.withColumn("doc", F.from_json(wrapped, schema, _STRICT_JSON)).selectExpr(
         "*",
         f"get(doc.{mark}, 0) AS state",
         f"if(get(doc.{mark}, 1).{mark} AND doc.fault IS NULL, get(doc.{mark}, 0).log_history, NULL) AS history",
     )
-    return parsed.selectExpr(
-        "state_id",
-        "run",
-        *[f"{_whole_number(f'state.{key}')} AS {name}" for name, key in SETTING_KEYS.items()],
-        "history IS NOT NULL AS readable",
-        "history",
-        "array_size(history) AS n_entries",
-        "if(history IS NULL, state_json, NULL) AS unreadable_json",
+    return parsed.select(
+        *[name for name in states.columns if name != "state_json"],
+        *[F.expr(_whole_number(f"state.{key}")).alias(name) for name, key in SETTING_KEYS.items()],
+        F.isnotnull("history").alias("readable"),
+        F.transform("history", lambda entry: json_text.show_non_finite(entry, mark)).alias("history"),
+        F.array_size("history").cast("bigint").alias("n_entries"),
+        F.expr("if(history IS NULL, state_json, NULL) AS unreadable_json"),
     )
 
 
-def unreadable_states(parsed: DataFrame) -> DataFrame:
-    """The states of :func:`parse_states` that could not be read, as they came in."""
-    return parsed.where("NOT readable").selectExpr("state_id", "run", "unreadable_json AS state_json")
-
-
-def newest_states(parsed: DataFrame) -> DataFrame:
-    """Each run's last readable state. Only the ids take part in finding it."""
-    readable = parsed.where("readable").drop("readable", "unreadable_json")
-    newest = readable.groupBy("run").agg(F.max("state_id").alias("state_id"))
-    return readable.join(newest, ["run", "state_id"], "left_semi")
-
-
-def history_entries(states: DataFrame) -> DataFrame:
-    """``(run, entry_no, entry)``: one row per entry. Only long histories are shuffled, to share them out."""
-
-    def entries(part: DataFrame) -> DataFrame:
-        numbered = part.selectExpr("run", "posexplode(history) AS (entry_no, entry)")
-        return numbered.selectExpr("run", "bigint(entry_no) AS entry_no", "entry")
-
-    long = F.col("n_entries") > LONG_HISTORY
-    return entries(states.where(~long)).union(entries(states.where(long)).repartition("run", "entry_no"))
-
-
 def tidy_log(entries: DataFrame) -> DataFrame:
-    """The known fields of each entry as typed columns."""
+    """The known fields of each entry as typed columns. A value that is no number gives null, whatever it spells."""
     metrics = [field for field in LOG_FIELDS if field != "step"]
     schema = "step string, " + ", ".join(f"{metric} double" for metric in metrics)
-    return entries.withColumn("values", F.from_json("entry", schema)).selectExpr(
+    return entries.withColumn("values", F.from_json(json_text.mark_strings("entry"), schema)).selectExpr(
         "run", "entry_no", f"{_whole_number('values.step')} AS step", *[f"values.{metric}" for metric in metrics]
     )
 
 
 def entry_cells(entries: DataFrame) -> DataFrame:
     """Each entry's ``cells``: a map from every field that has a value, known or not, to its text."""
-    cells = "map_filter(coalesce(from_json(entry, 'map<string, string>'), map()), (field, text) -> text IS NOT NULL)"
-    return entries.selectExpr("run", "entry_no", f"{cells} AS cells")
+    return _with_cells(entries, json_text.typed_fields("entry"))
 
 
 def numeric_cells(entries: DataFrame) -> DataFrame:
-    """Like :func:`entry_cells`, for the fields whose value is a number, which NaN and infinity are."""
-    # As text, a number and a string of digits look alike, so each string gets a letter in front first.
-    string = r'"(?:[^"\\]++|\\.)*+"'
-    up_to_a_string_value = rf'\G((?:[^"]++|{string}\s*+:|"(?:NaN|-?Infinity)")*+)"((?:[^"\\]++|\\.)*+")'
-    marked = entries.withColumn("entry", F.regexp_replace("entry", up_to_a_string_value, '$1"s$2'))
-    numbers = F.map_filter("cells", lambda _, text: text.try_cast("double").isNotNull())
-    return entry_cells(marked).withColumn("cells", numbers)
+    """Like :func:`entry_cells`, for the fields whose value is a number, which bare NaN and infinity are."""
+    return _with_cells(entries, F.map_filter(json_text.typed_fields("entry"), lambda _, value: value.kind == "number"))
+
+
+def _with_cells(entries: DataFrame, fields: Column) -> DataFrame:
+    return entries.select("run", "entry_no", F.transform_values(fields, lambda _, value: value.text).alias("cells"))
 
 
 def _whole_number(text: str) -> str:

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import logs, states
+from holdfast.operators.states import SavedStates
 from holdfast.session import concurrently
 from holdfast.sources import log_files
 from holdfast.sources.csv_files import file_name
 from holdfast.sources.outputs import Output, Tables, write_tables
+from holdfast.sources.state_files import read_state_files
 from holdfast.sources.storage import frees_scratch, materialize, scratch_scope, write_table
-from holdfast.sources.whole_files import read_state_files
 
 
 @frees_scratch
 def tidy_states(saved: DataFrame, output: str) -> Tables:
     """Store each run's last readable history as the typed table ``log``, and the rest in ``quarantine``."""
-    parsed = materialize(states.parse_states(saved))
-    log = states.tidy_log(states.history_entries(states.newest_states(parsed)))
+    parsed = SavedStates.from_texts(saved)
     with Output(saved.sparkSession, output).publish() as folder:
-        return write_tables(folder, log=log, quarantine=states.unreadable_states(parsed))
+        return write_tables(folder, log=states.tidy_log(parsed.entries()), quarantine=parsed.unreadable())
 
 
 def publish_run_folders(saved: DataFrame, output: str) -> Tables:
@@ -28,8 +28,7 @@ def publish_run_folders(saved: DataFrame, output: str) -> Tables:
     """
     spark = saved.sparkSession
     with scratch_scope(spark), Output(spark, output).publish() as folder:
-        newest = states.newest_states(materialize(states.parse_states(saved)))
-        entries = materialize(states.numeric_cells(states.history_entries(newest)))
+        entries = materialize(states.numeric_cells(SavedStates.from_texts(saved).entries()))
         log_files.write_run_folders(entries, materialize(log_files.fields_as_logged(entries)), folder)
     return {"cells": log_files.read_run_folders(spark, folder).withColumn("value", F.col("value").cast("double"))}
 
@@ -41,30 +40,32 @@ def report_states(saved: DataFrame, output: str) -> Tables:
     Each run gets a folder in ``tidy_logs`` with every field that it logged, known or not, as CSV. The
     ``location`` in ``fields`` names that file.
     """
-    spark = saved.sparkSession
-    parsed = materialize(states.parse_states(saved))
-    newest = states.newest_states(parsed)
-    entries = states.history_entries(newest)
+    return _report(SavedStates.from_texts(saved), output)
+
+
+@frees_scratch
+def report_run_folders(spark: SparkSession, root: str, output: str) -> Tables:
+    """:func:`report_states` for the state files in the run folders of ``root``, of any size."""
+    return _report(read_state_files(spark, root), output)
+
+
+def _report(parsed: SavedStates, output: str) -> Tables:
+    spark, newest, entries = parsed.states.sparkSession, parsed.newest(), parsed.entries()
 
     def write_logs(folder: str) -> Tables:
         cells = materialize(states.entry_cells(entries))
         logged = log_files.fields_by_run(cells).where("size(fields) > 0")
         location = F.concat(F.lit("tidy_logs/"), file_name(F.col("run")), F.lit(f"/{log_files.TIDY_LOG}"))
         listed = newest.select("run", "n_entries").join(logged.withColumn("location", location), "run", "left")
-        columns = ["run", "bigint(n_entries) AS n_rows", "coalesce(fields, array()) AS fields", "location"]
+        columns = ["run", "n_entries AS n_rows", "coalesce(fields, array()) AS fields", "location"]
         fields = write_table(listed.selectExpr(*columns), f"{folder}/fields")
         log_files.write_run_folders(cells, fields, f"{folder}/tidy_logs")
         return {"fields": fields}
 
     def write_report(folder: str) -> Tables:
         report = logs.run_report(newest, logs.final_snapshots(states.tidy_log(entries), "entry_no"))
-        return write_tables(folder, report=report, quarantine=states.unreadable_states(parsed))
+        return write_tables(folder, report=report, quarantine=parsed.unreadable())
 
     with Output(spark, output).publish() as folder:
         fields, report = concurrently(spark, lambda: write_logs(folder), lambda: write_report(folder))
     return report | fields
-
-
-def report_run_folders(spark: SparkSession, root: str, output: str) -> Tables:
-    """:func:`report_states` for the state files in the run folders of ``root``."""
-    return report_states(read_state_files(spark, root), output)

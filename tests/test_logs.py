@@ -83,7 +83,7 @@ def test_a_value_of_the_wrong_type_costs_only_itself(spark, output):
 def test_a_long_history_is_shared_among_tasks(spark, as_on_a_cluster):
     steps = range(states.LONG_HISTORY + 1)
     saved = literal_table(spark, [(1, "long", state([{"step": step} for step in steps]))], SCHEMAS["trainer_states"])
-    log = states.tidy_log(states.history_entries(states.parse_states(saved)))
+    log = states.tidy_log(states.SavedStates.from_texts(saved).entries())
     assert rows(log, "entry_no", "step") == list(zip(steps, steps))
     assert log.selectExpr("spark_partition_id()").distinct().count() > 4
 
