@@ -36,4 +36,28 @@ class Schedule:
 
     def mini_batch(self, *key: str) -> Column:
         """The step of each epoch in which the row with this key is learned."""
-        return F.pmod(F.xxhash64(F.lit(self.seed), *key), F.lit(self.steps_per_epoch)).cast("int")
+        return mini_batch(self.seed, self.steps_per_epoch, *key)
+
+
+@dataclass(frozen=True)
+class Convergence:
+    """Training that goes on until an epoch changes the mean validation loss by less than ``tolerance``.
+
+    An epoch makes one update for about every ``batch_size`` rows, so the updates grow with the corpus. One that
+    raises the loss is taken back and, unless that rise is within the tolerance, repeated at half the learning rate.
+    Without validation rows, the training loss decides.
+    """
+
+    tolerance: float = 0.005
+    batch_size: int = 1_000_000
+    learning_rate: float = 2.0
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self) -> None:
+        if min(self.tolerance, self.batch_size, self.learning_rate) <= 0:
+            raise ValueError("tolerance, batch_size and learning_rate must be positive")
+
+
+def mini_batch(seed: int, n_batches: int, *key: str) -> Column:
+    """The number of the batch to which a hash deals the row with this key."""
+    return F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(n_batches)).cast("int")

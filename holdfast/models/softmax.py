@@ -9,6 +9,7 @@ intercept is each task's own.
 
 from collections.abc import Iterator, Sequence
 from itertools import product
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +19,20 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.words import hashed_words, offsets_of
 from holdfast.models.baselines import class_index
-from holdfast.models.schedule import Schedule
+from holdfast.models.schedule import Convergence, mini_batch
+from holdfast.sources.storage import scratch_path, scratch_scope, write_table
 from holdfast.tasks import Task
 
 LETTERS = ("A", "B", "C")
 N_FEATURES = 1 << 18
 MAX_TASKS = 16
-CLASSIFIER_SCHEDULE = Schedule(epochs=2, learning_rate=2.0, steps_per_epoch=1)
 
 # Added, per example, to the curvature by which a word's gradient is divided, so that rare words move little.
 _DAMPING = 0.0025
 _FIXED_POINT = 1 << 20
 _SUMS = [*LETTERS, "presence", "curvature"]
+# Of validation rows only the loss is summed, as that of a task of their own.
+_VALIDATION = -1
 
 
 def encode_examples(examples: DataFrame, task: Task, task_no: int) -> DataFrame:
@@ -44,23 +47,61 @@ def untrained() -> np.ndarray:
     return np.zeros((N_FEATURES + MAX_TASKS, len(LETTERS)), np.float32)
 
 
+class Training:
+    """A model on its way. Its ``log`` has ``(step, epoch, loss, eval_loss)`` of the start and of each kept epoch."""
+
+    def __init__(self, weights: np.ndarray, percent: float, settings: Convergence):
+        self.weights, self.percent, self.log, self.finished = weights, percent, [], False
+        self._rate, self._tolerance = settings.learning_rate, settings.tolerance
+        self._lowest, self._best, self._n_steps, self._totals = inf, None, 0, np.zeros(2)
+
+    def start_epoch(self, sums: pa.Table) -> None:
+        """Judge the last epoch by the losses in ``sums``, and take the next one's first step if there is one."""
+        is_validation = pc.field("task_no") == _VALIDATION
+        eval_loss, sums = _mean(*_rows_and_loss(sums.filter(is_validation))), sums.filter(~is_validation)
+        loss = (_mean(*_rows_and_loss(sums)) or 0) if eval_loss is None else eval_loss
+        self.finished = abs(loss - self._lowest) < self._tolerance
+        if loss < self._lowest:
+            self.log.append((self._n_steps, float(len(self.log)), _mean(*self._totals), eval_loss))
+            self._lowest, self._best = loss, (self.weights, self._n_steps, sums)
+        else:
+            self._rate /= 2
+        (self.weights, self._n_steps, sums), self._totals = self._best, np.zeros(2)
+        if not self.finished:
+            self.step(sums)
+
+    def step(self, sums: pa.Table) -> None:
+        self.weights, self._n_steps = _step(self.weights, sums, self._rate), self._n_steps + 1
+        self._totals += _rows_and_loss(sums)
+
+
 def train(
-    examples: DataFrame, start: np.ndarray, schedule: Schedule, percents: Sequence[float] = (0,)
-) -> Iterator[tuple[list[np.ndarray], list[float | None]]]:
+    examples: DataFrame,
+    validation: DataFrame,
+    start: np.ndarray,
+    settings: Convergence = Convergence(),
+    percents: Sequence[float] = (0,),
+) -> list[Training]:
     """Train a model per percent from ``start``, on the examples with a target and a ``min_percent`` up to its own.
 
-    Yields after each epoch the models and their mean losses. No example is shuffled.
+    Each stops by its own ``validation`` loss, and the batches are sized by the rows that all share, so a model does
+    not depend on the others. The rows are stored by batch once, and never shuffled.
     """
-    models, rates = [start] * len(percents), iter(schedule.rates())
-    for _ in range(schedule.epochs):
-        totals = np.zeros((len(models), 2))
-        for step in range(schedule.steps_per_epoch):
-            batch = examples.where(F.col("target").isNotNull() & (schedule.mini_batch("task_no", "example_id") == step))
-            sums, rate = _sum_gradients(batch, models, percents), next(rates)
-            own_sums = [sums.filter(pc.field("model_no") == model_no) for model_no in range(len(models))]
-            models, step_totals = zip(*[_step(weights, own, rate) for weights, own in zip(models, own_sums)])
-            totals += step_totals
-        yield list(models), [float(loss / n_rows) if n_rows else None for n_rows, loss in totals]
+    spark, columns = examples.sparkSession, ["features", "target", "task_no", "min_percent", "batch"]
+    n_batches = ceil(examples.where("target IS NOT NULL AND min_percent = 0").count() / settings.batch_size) or 1
+    dealt = examples.withColumn("batch", mini_batch(settings.seed, n_batches, "task_no", "example_id").cast("string"))
+    held_out = validation.withColumns({"min_percent": F.lit(0), "batch": F.lit(str(_VALIDATION))})
+    trainings = [Training(start, percent, settings) for percent in percents]
+    with scratch_scope(spark):
+        labelled = dealt.select(columns).union(held_out.select(columns)).where("target IS NOT NULL")
+        stored, batch = write_table(labelled, scratch_path(spark, "batches"), "batch"), 0
+        while running := [training for training in trainings if not training.finished]:
+            due = stored.where(F.col("batch").isin(str(batch), str(batch or _VALIDATION)))
+            sums = _sum_gradients(due, [own.weights for own in running], [own.percent for own in running])
+            for model_no, own in enumerate(running):
+                (own.step if batch else own.start_epoch)(sums.filter(pc.field("model_no") == model_no))
+            batch = (batch + 1) % n_batches
+    return trainings
 
 
 def with_probabilities(examples: DataFrame, models: Sequence[np.ndarray]) -> DataFrame:
@@ -81,13 +122,6 @@ def with_probabilities(examples: DataFrame, models: Sequence[np.ndarray]) -> Dat
     )
 
 
-def mean_losses(examples: DataFrame, models: Sequence[np.ndarray]) -> list[float | None]:
-    """Each model's mean cross-entropy on the examples that have a target, in one pass."""
-    scored = with_probabilities(examples.where("target IS NOT NULL").select("features", "task_no", "target"), models)
-    losses = dict(scored.groupBy("model_no").agg(F.expr("-avg(ln(probabilities[target]))")).collect())
-    return [losses.get(model_no) for model_no in range(len(models))]
-
-
 def save_weights(spark: SparkSession, weights: np.ndarray, path: str) -> None:
     (used,) = weights.any(1).nonzero()
     spark.createDataFrame(_as_table(used, weights[used])).coalesce(1).write.parquet(path)
@@ -107,15 +141,16 @@ def _sum_gradients(batch: DataFrame, models: Sequence[np.ndarray], percents: Seq
 
     def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for task_no, (model_no, percent) in product(rows["task_no"].unique().to_pylist(), enumerate(percents)):
-                own = rows.filter(np.less_equal(rows["min_percent"], percent) & np.equal(rows["task_no"], task_no))
-                if len(own):
+            kinds = product(rows["task_no"].unique().to_pylist(), rows["held_out"].unique().to_pylist())
+            for (task_no, held_out), (model_no, percent) in product(kinds, enumerate(percents)):
+                of_kind = np.equal(rows["task_no"], task_no) & np.equal(rows["held_out"], held_out)
+                if len(own := rows.filter(of_kind & np.less_equal(rows["min_percent"], percent))):
                     features, sums = _partial_sums(own, shared.value[model_no], task_no)
-                    names = [np.full(len(features), number) for number in (model_no, task_no)]
-                    yield pa.record_batch([*names, features, *sums], [*keys, *_SUMS])
+                    names = [np.full(len(features), no) for no in (model_no, _VALIDATION if held_out else task_no)]
+                    yield pa.record_batch([*names, features, *sums], [*keys, *_SUMS])[-1 if held_out else 0 :]
 
     schema = ", ".join(f"{name} bigint" for name in [*keys, *_SUMS])
-    partial = batch.select("features", "target", "task_no", "min_percent").mapInArrow(gradients, schema)
+    partial = batch.selectExpr("* EXCEPT (batch)", f"batch = '{_VALIDATION}' AS held_out").mapInArrow(gradients, schema)
     totals = partial.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _SUMS]).toArrow()
     shared.destroy()
     return totals.sort_by([(key, "ascending") for key in keys])
@@ -133,8 +168,17 @@ def _partial_sums(rows: pa.RecordBatch, weights: np.ndarray, task_no: int) -> tu
     return np.append(words.dictionary, N_FEATURES + task_no), [column.astype(np.int64) for column in sums]
 
 
-def _step(weights: np.ndarray, table: pa.Table, rate: float) -> tuple[np.ndarray, tuple[float, float]]:
-    """The next weights, and the number and loss of the examples.
+def _rows_and_loss(sums: pa.Table) -> np.ndarray:
+    intercepts = sums.filter(pc.field("feature") >= N_FEATURES)
+    return np.array([intercepts[name].to_numpy().sum() for name in ("presence", "curvature")]) / _FIXED_POINT
+
+
+def _mean(n_rows: float, total: float) -> float | None:
+    return float(total / n_rows) if n_rows else None
+
+
+def _step(weights: np.ndarray, table: pa.Table, rate: float) -> np.ndarray:
+    """The next weights.
 
     Words that most prompts of a task share would all push the same way and overshoot. So the words are
     centred on their task's mean, and that task's intercept takes up the difference.
@@ -152,7 +196,7 @@ def _step(weights: np.ndarray, table: pa.Table, rate: float) -> tuple[np.ndarray
     np.subtract.at(change, words, (gradient[is_word] - means * gradient[intercepts]) / scale[:, None])
     np.subtract.at(change, features[intercepts], means * change[words])
     change[features[~is_word]] -= gradient[~is_word] / presence[~is_word, None]
-    return (weights + rate * change).astype(np.float32), (n_rows, curvature[~is_word].sum())
+    return (weights + rate * change).astype(np.float32)
 
 
 def _probabilities(weights: np.ndarray, features: pa.Array, tasks: pa.Array) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import require_columns
 from holdfast.models import baselines, softmax
-from holdfast.models.schedule import Schedule
+from holdfast.models.schedule import Convergence
 from holdfast.operators import mixing
 from holdfast.operators.sampling import nested_samples
 from holdfast.operators.scoring import held_out
@@ -50,8 +50,8 @@ def train_baseline(
 class ForgettingExperiment:
     """A classifier that learns one task and goes on to another, with any share of the first replayed.
 
-    Every run is saved under ``<output>/runs`` with its log, and is not trained again as long as its
-    data and settings stay the same.
+    Every run trains until its loss on its own task's validation split has settled. It is saved under
+    ``<output>/runs`` with its log, and is not trained again as long as its data and settings stay the same.
     """
 
     def __init__(
@@ -61,9 +61,9 @@ class ForgettingExperiment:
         first_task: Task,
         second_task: Task,
         output: str,
-        schedule: Schedule = softmax.CLASSIFIER_SCHEDULE,
+        settings: Convergence = Convergence(),
     ):
-        self._spark, self._output, self._schedule = first.sparkSession, output, schedule
+        self._spark, self._output, self._settings = first.sparkSession, output, settings
         self._first_name, self._second_name = first_task.name, second_task.name
 
         def encode(examples: DataFrame, task: Task, task_no: int) -> DataFrame:
@@ -139,7 +139,7 @@ class ForgettingExperiment:
         """The folder of each run. Those that are not saved yet are trained together, on nested samples."""
         saved = {run: Output(self._spark, f"{self._output}/runs/{to_file_name(run)}") for run in percents}
         notes = {"parent": parent, "data": self._second_content if parent else self._first_content}
-        notes = {run: {"percent": percent, **notes, **asdict(self._schedule)} for run, percent in percents.items()}
+        notes = {run: {"percent": percent, **notes, **asdict(self._settings)} for run, percent in percents.items()}
         folders = {run: saved[run].finished(**notes[run]) for run in percents}
         due = [run for run, folder in folders.items() if not folder]
         if not due:
@@ -148,22 +148,20 @@ class ForgettingExperiment:
         shares, own = [percents[run] for run in due], self._second if parent else self._first
         rows = mixing.training_rows(own).withColumn("min_percent", F.lit(0))
         if any(shares):
-            replayed = nested_samples(mixing.training_rows(self._first), [*filter(None, shares)], self._schedule.seed)
+            replayed = nested_samples(mixing.training_rows(self._first), [*filter(None, shares)], self._settings.seed)
             rows = rows.union(replayed.where("min_percent IS NOT NULL"))
         start = self._weights(parent) if parent else softmax.untrained()
-        epochs, losses = zip(*softmax.train(rows, start, self._schedule, shares))
-        eval_losses = softmax.mean_losses(own.where("split = 'val'"), [model for models in epochs for model in models])
+        trainings = softmax.train(rows, own.where("split = 'val'"), start, self._settings, shares)
 
-        def save(index: int, run: str) -> str:
-            history = zip([of_epoch[index] for of_epoch in losses], eval_losses[index :: len(due)])
-            steps = self._schedule.steps_per_epoch
-            log = [(epoch, run, epoch * steps, float(epoch), *pair) for epoch, pair in enumerate(history, 1)]
+        def save(run: str, training: softmax.Training) -> str:
+            log = [(log_id, run, *row) for log_id, row in enumerate(training.log)]
             with saved[run].publish(**notes[run]) as folder:
-                softmax.save_weights(self._spark, epochs[-1][index], f"{folder}/weights")
+                softmax.save_weights(self._spark, training.weights, f"{folder}/weights")
                 literal_table(self._spark, log, _LOG_SCHEMA).write.parquet(f"{folder}/log")
             return folder
 
-        return folders | dict(zip(due, concurrently(self._spark, *[partial(save, *pair) for pair in enumerate(due)])))
+        saves = [partial(save, *pair) for pair in zip(due, trainings)]
+        return folders | dict(zip(due, concurrently(self._spark, *saves)))
 
     def _weights(self, folder: str):
         return softmax.load_weights(self._spark, f"{folder}/weights")

@@ -1,10 +1,12 @@
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast.models import baselines, softmax
+from holdfast.models.schedule import Convergence
 from holdfast.plans.classifiers import ForgettingExperiment, train_baseline
 from holdfast.queries import inputs, learning
 from holdfast.session import literal_table
@@ -76,16 +78,26 @@ def test_training_ignores_test_labels_and_layout_and_is_not_redone(spark, odd_di
 def test_the_weights_are_the_same_from_8_and_64_partitions_and_beside_other_models(spark, sample_dir):
     encoded = softmax.encode_examples(inputs.source(spark, sample_dir, QA), QA, 0)
     examples = materialize(encoded.withColumn("min_percent", F.col("example_id") % 2))
-    *_, ((alone,), _) = softmax.train(examples.repartition(8), softmax.untrained(), softmax.CLASSIFIER_SCHEDULE)
-    *_, (both, _) = softmax.train(examples.repartition(64), softmax.untrained(), softmax.CLASSIFIER_SCHEDULE, [0, 1])
-    assert alone.any() and (alone == both[0]).all() and (alone != both[1]).any()
+    validation, settings = examples.where("split = 'val'"), Convergence(tolerance=0.05, batch_size=300)
+    (alone,) = softmax.train(examples.repartition(8), validation, softmax.untrained(), settings)
+    both = softmax.train(examples.repartition(64), validation.repartition(5), softmax.untrained(), settings, [0, 1])
+    assert alone.weights.any() and (alone.weights == both[0].weights).all() and (alone.weights != both[1].weights).any()
+    assert alone.log == both[0].log and [step for step, *_ in alone.log] == list(range(0, 2 * len(alone.log), 2))
 
 
-def test_the_logged_losses_fall_from_epoch_to_epoch(spark, sample_dir, output):
+def test_the_logged_losses_fall_from_epoch_to_epoch_until_they_have_settled(spark, sample_dir, output):
     questions, posts = read_table(spark, sample_dir, "qa_examples"), read_table(spark, sample_dir, "stress_posts")
-    first_stage = ForgettingExperiment(questions, posts, QA, STRESS, output).first_stage()
-    earlier, later = spark.read.parquet(f"{first_stage}/log").orderBy("epoch").collect()
-    assert later.loss < earlier.loss and later.eval_loss < earlier.eval_loss
+    (second_stage,) = ForgettingExperiment(questions, posts, QA, STRESS, output).second_stages({"stress": 0}).values()
+    _, losses, eval_losses = zip(*rows(spark.read.parquet(f"{second_stage}/log"), "epoch", "loss", "eval_loss"))
+    *earlier, last = -np.diff(eval_losses)
+    assert len(earlier) > 4 and min(earlier) >= Convergence().tolerance > last > 0 and (np.diff(losses[1:]) < 0).all()
+
+
+def test_an_epoch_that_overshoots_is_taken_back_even_without_validation_rows(spark, sample_dir):
+    examples = softmax.encode_examples(inputs.source(spark, sample_dir, QA), QA, 0).withColumn("min_percent", F.lit(0))
+    (training,) = softmax.train(examples, examples.limit(0), softmax.untrained(), Convergence(0.1, learning_rate=64))
+    answers = softmax.with_probabilities(examples.where("target IS NOT NULL"), [training.weights])
+    assert answers.selectExpr("-avg(ln(probabilities[target]))").first()[0] < 0.5
 
 
 def test_the_search_ends_between_a_share_that_falls_short_and_one_that_suffices(spark, sample_dir, output):
