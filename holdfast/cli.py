@@ -3,18 +3,17 @@
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
 from pathlib import Path
 from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
 from holdfast.errors import InputError
-from holdfast.models.checkpoints import CallerCheckpoints
+from holdfast.models.checkpoints import CallerCheckpoints, checkpoints_at
 from holdfast.operators.generation import GREEDY, GenerationSettings
 from holdfast.operators.mixing import REPLAY_PERCENT, as_dataset
 from holdfast.operators.sampling import DEFAULT_SEED, SPLIT_WEIGHTS
-from holdfast.plans import corpus, datasets, inference, logs, scoring, uploads
+from holdfast.plans import corpus, datasets, inference, inventory, logs, refresh, scoring, uploads
 from holdfast.queries.catalog import QUERIES
 from holdfast.session import build_session, literal_table
 from holdfast.sources.csv_files import read_folder
@@ -40,6 +39,15 @@ def run_check(spark: SparkSession, args: Namespace) -> Tables:
     return {"faults": report.where("status != 'ok'")}
 
 
+def run_inventory(spark: SparkSession, args: Namespace) -> Tables:
+    """List the missing and empty files in the folders ROOT/UPLOAD/DATASET, or with --runs in dated result folders."""
+    if args.runs is None:
+        stored = inventory.inventory_dataset_folders(spark, args.root, args.output, strict=args.strict)
+    else:
+        stored = inventory.inventory_result_folders(spark, args.root, args.output, args.runs, args.strict)
+    return {"lacking": stored["inventory"].where("status IN ('missing', 'empty')"), "set_aside": stored["set_aside"]}
+
+
 def run_import(spark: SparkSession, args: Namespace) -> Tables:
     """Import the files ROOT/UPLOAD/DATASET/SPLIT.csv, setting bad ones aside."""
     return datasets.import_folder(spark, args.root, args.output, args.tasks)
@@ -72,15 +80,18 @@ def run_corpus(spark: SparkSession, args: Namespace) -> Tables:
 
 def run_evaluate(spark: SparkSession, args: Namespace) -> Tables:
     """Answer a CSV test set with several checkpoints into the dated folder ROOT/BATCH, and score them."""
-    load = resolve_name(args.loader)
-    checkpoints = CallerCheckpoints({run: partial(load, path) for run, path in args.checkpoints})
-    settings = GenerationSettings(args.max_new_tokens, args.temperature, args.top_p, args.do_sample, args.seed)
-    examples = read_examples(spark, args.test_csv)
-    families = literal_table(spark, args.parents, SCHEMAS["run_families"])
-    task = _task(args, args.task)
+    examples, (checkpoints, settings) = read_examples(spark, args.test_csv), _models(spark, args)
+    families, task = literal_table(spark, args.parents, SCHEMAS["run_families"]), _task(args, args.task)
     return inference.evaluate_checkpoints(examples, checkpoints, families, args.root, args.batch, settings, task)
 
 
+def run_refresh(spark: SparkSession, args: Namespace) -> Tables:
+    """Update the stored answers to a CSV test set where a checkpoint, a prompt or a setting has changed."""
+    examples, (checkpoints, settings) = read_examples(spark, args.test_csv), _models(spark, args)
+    stored = refresh.refresh_results(examples, checkpoints, args.output, settings, _task(args, args.task))
+    return {"origins": stored["results"].groupBy("run", "origin").count(), "failed": stored["failed"]}
+
+
 def run_score(spark: SparkSession, args: Namespace) -> Tables:
     """Score the result files in ROOT against a gold CSV, by row position."""
     families, task = literal_table(spark, args.parents, SCHEMAS["run_families"]), _task(args, args.task)
@@ -112,6 +123,10 @@ def build_parser() -> ArgumentParser:
     command(run_check, "root").add_argument("--strict", action="store_true", help="fail on any fault")
     command(run_import, "root", "output")
 
+    stock = command(run_inventory, "root", "output")
+    stock.add_argument("--runs", nargs="*", metavar="RUN", help="the runs that every dated folder should hold")
+    stock.add_argument("--strict", action="store_true", help="fail on a missing or empty file")
+
     split = command(run_split, "output")
     split.add_argument("dataset", type=_pair, nargs="+", metavar="NAME=CSV")
     split.add_argument("--weights", type=_pair, nargs="+", default=SPLIT_WEIGHTS.items(), metavar="SPLIT=WEIGHT")
@@ -128,22 +143,25 @@ def build_parser() -> ArgumentParser:
     render.add_argument("--strict", action="store_true", help="fail on an unknown tag instead of skipping its folder")
 
     evaluate = command(run_evaluate, "test_csv", "root", "batch")
-    evaluate.add_argument("--loader", required=True, metavar="MODULE:FUNCTION", help="returns the model for a PATH")
-    evaluate.add_argument("--checkpoints", required=True, type=_pair, nargs="+", metavar="RUN=PATH")
-    evaluate.add_argument("--max-new-tokens", type=int, default=GREEDY.max_new_tokens)
-    evaluate.add_argument("--temperature", type=float, default=GREEDY.temperature)
-    evaluate.add_argument("--top-p", type=float, default=GREEDY.top_p)
-    evaluate.add_argument("--do-sample", action="store_true")
+    update = command(run_refresh, "test_csv", "output")
+    for sub in (evaluate, update):
+        sub.add_argument("--loader", required=True, metavar="MODULE:FUNCTION", help="returns the model for a PATH")
+        sub.add_argument("--checkpoints", required=True, type=_pair, nargs="+", metavar="RUN=PATH")
+        sub.add_argument("--max-new-tokens", type=int, default=GREEDY.max_new_tokens)
+        sub.add_argument("--temperature", type=float, default=GREEDY.temperature)
+        sub.add_argument("--top-p", type=float, default=GREEDY.top_p)
+        sub.add_argument("--do-sample", action="store_true")
 
     score = command(run_score, "gold_csv", "root", "output")
     score.add_argument("--batch", help="one dated folder; by default all")
 
     command(run_report, "root", "output")
 
-    for sub in (split, mix, evaluate):
+    for sub in (split, mix, evaluate, update):
         sub.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for sub in (evaluate, score):
+    for sub in (evaluate, update, score):
         sub.add_argument("--task", default=QA.name)
+    for sub in (evaluate, score):
         sub.add_argument("--parents", type=_pair, nargs="+", default=[], metavar="FAMILY=RUN")
     return parser
 
@@ -161,6 +179,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         table.show()
 
 
+def _models(spark: SparkSession, args: Namespace) -> tuple[CallerCheckpoints, GenerationSettings]:
+    checkpoints = checkpoints_at(spark, dict(args.checkpoints), resolve_name(args.loader))
+    return checkpoints, GenerationSettings(args.max_new_tokens, args.temperature, args.top_p, args.do_sample, args.seed)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value

@@ -1,66 +1,98 @@
-"""Applying to each row the checkpoint of its ``run``, where the checkpoints are kept in a table."""
+"""Applying to each row the checkpoint of its ``run``, which every Python worker loads once and keeps."""
 
-from collections.abc import Callable, Iterator
-from functools import cache
-from math import ceil
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.models.versions import row_hash, version_of
 from holdfast.session import parallelism
-from holdfast.sources.storage import materialize
+from holdfast.sources.filesystem import locate, tasks_can_open
+from holdfast.sources.storage import Folder, scratch_path
 
 MAX_BROADCAST_BYTES = 64 << 20
-ROWS_PER_SHARD = 20_000
 
-Loader = Callable[[pa.Table], Callable[..., pa.Array]]
-"""From the rows of one checkpoint to a function over Arrow columns."""
+
+class WorkerCache:
+    """Up to ``size`` loaded models in each Python worker, kept from one task to the next.
+
+    They are put into the worker's copy of an empty broadcast, which it drops when it is given other work.
+    """
+
+    def __init__(self, spark: SparkSession, size: int):
+        self._held, self._size = spark.sparkContext.broadcast({}), size
+
+    def get(self, key: Hashable, load: Callable[[], Any]) -> Any:
+        held = self._held.value
+        if key not in held:
+            if len(held) >= self._size:
+                del held[next(iter(held))]
+            held[key] = load()
+        return held[key]
 
 
 class CheckpointTable:
-    """Checkpoints as rows of any shape with a ``run``.
+    """Checkpoints as rows of any shape with a ``run``, from which ``load`` makes a run's model.
 
-    If their measured size allows, they are broadcast and nothing is shuffled. Otherwise they stay on the
-    cluster: the rows to process are cut into bounded shards, and each is grouped with its run's checkpoint.
+    If their measured size allows, they are broadcast and nothing is shuffled. Otherwise they are stored by run in
+    scratch space, where the workers read them. Only the rows to process are then shuffled, once, so that a task
+    has a single run and a worker holds one checkpoint at a time.
     """
 
-    def __init__(self, parts: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        sizes = dict(parts.groupBy("run").agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect())
-        self.runs, self._parts = sorted(sizes), parts
-        small = sum(sizes.values()) <= max_broadcast_bytes
-        self._shared = parts.sparkSession.sparkContext.broadcast(parts.toArrow()) if small else None
+    def __init__(
+        self, parts: DataFrame, load: Callable[[pa.Table], Any], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ):
+        spark, size = parts.sparkSession, F.octet_length(F.to_json(F.struct("*")))
+        measured = sorted(parts.groupBy("run").agg(F.sum(size), F.sum(row_hash())).collect())
+        self.versions = {run: version_of(total) for run, _, total in measured}
+        self.runs, self._load = list(self.versions), load
+        self._small = sum(n_bytes for _, n_bytes, _ in measured) <= max_broadcast_bytes
+        self._cache = WorkerCache(spark, len(self.runs) if self._small else 1)
+        if self._small:
+            self._fetch = partial(_from_broadcast, spark.sparkContext.broadcast(parts.toArrow()))
+        elif tasks_can_open(uri := Folder(spark, scratch_path(spark, "checkpoints")).uri()):
+            parts.withColumn("run_no", self._run_no("run")).write.partitionBy("run_no").parquet(uri)
+            self._fetch = partial(_from_storage, uri, self.runs)
+        else:
+            raise RuntimeError(f"these checkpoints are too large to broadcast, and PyArrow cannot open {uri}")
+
+    def apply(
+        self, rows: DataFrame, run: str, compute: Callable[..., pa.Array], inputs: Sequence[Column | str], kind: str
+    ) -> DataFrame:
+        """Add ``_result`` of type ``kind``: ``compute(model, *inputs)`` with the model that column ``run`` names."""
+        cache, fetch, load = self._cache, self._fetch, self._load
 
-    def apply(self, rows: DataFrame, run: str, inputs: list[str], load: Loader, name: str, kind: str) -> DataFrame:
-        """Add column ``name`` of type ``kind``, computed from ``inputs`` by the checkpoint named in column ``run``."""
-        if self._shared is None:
-            return self._apply_to_shards(rows, run, inputs, load, name, kind)
-        shared = self._shared
+        def model(own: str) -> Any:
+            return cache.get(own, lambda: load(fetch(own)))
 
         @F.arrow_udf(kind)
         def apply_checkpoints(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            loaded = cache(lambda own: load(shared.value.filter(pc.field("run") == own)))
             for runs, *columns in batches:
                 places = {own: pc.indices_nonzero(pc.equal(runs, own)) for own in runs.unique().to_pylist()}
-                results = [loaded(own)(*[column.take(at) for column in columns]) for own, at in places.items()]
+                results = [compute(model(own), *[column.take(at) for column in columns]) for own, at in places.items()]
                 yield pa.concat_arrays(results).take(np.argsort(np.concatenate(list(places.values()))))
 
-        return rows.withColumn(name, apply_checkpoints(run, *inputs))
+        if not self._small:
+            lanes = parallelism(rows.sparkSession)
+            task = (self._run_no(run) * lanes + F.pmod(F.xxhash64("*"), F.lit(lanes))).cast("int")
+            rows = rows.withColumn("_task", task).repartitionById(len(self.runs) * lanes, "_task").drop("_task")
+        return rows.withColumn("_result", apply_checkpoints(run, *inputs))
 
-    def _apply_to_shards(
-        self, rows: DataFrame, run: str, inputs: list[str], load: Loader, name: str, kind: str
-    ) -> DataFrame:
-        def apply_checkpoint(shard: pa.Table, parts: pa.Table) -> pa.Table:
-            results = load(parts)(*[shard[column].combine_chunks() for column in inputs])
-            return shard.drop_columns("_shard").append_column(name, results)
-
-        rows = materialize(rows)
-        shards = max(parallelism(rows.sparkSession), ceil(rows.count() / ROWS_PER_SHARD))
-        sharded = rows.withColumn("_shard", F.pmod(F.xxhash64("*"), F.lit(shards)))
-        copies = self._parts.withColumn("_shard", F.expr(f"explode(sequence(0L, {shards - 1}))"))
-        in_use = materialize(sharded.select(F.col(run).alias("run"), "_shard").distinct())
-        needed = copies.join(in_use, ["run", "_shard"]).groupBy("run", "_shard")
-        schema = rows.withColumn(name, F.lit(None).cast(kind)).schema
-        return sharded.groupBy(run, "_shard").cogroup(needed).applyInArrow(apply_checkpoint, schema)
+    def _run_no(self, run: str) -> Column:
+        return F.array_position(F.lit(self.runs), F.col(run)) - 1
+
+
+def _from_broadcast(parts: Broadcast, run: str) -> pa.Table:
+    return parts.value.filter(pc.field("run") == run)
+
+
+def _from_storage(uri: str, runs: list[str], run: str) -> pa.Table:
+    filesystem, path = locate(f"{uri}/run_no={runs.index(run)}")
+    return pq.read_table(path, filesystem=filesystem, partitioning=None)

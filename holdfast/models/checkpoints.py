@@ -1,18 +1,21 @@
 """Checkpoints for :mod:`holdfast.operators.generation`."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from string import ascii_uppercase
-from typing import Tuple
+from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.models.by_run import WorkerCache
 from holdfast.models.decoding import draw, token_probabilities
+from holdfast.models.versions import folder_versions
 from holdfast.models.vocabularies import WEIGHT_COLUMNS, Vocabularies
 from holdfast.operators.generation import GenerationSettings
 from holdfast.session import parallelism
+from holdfast.sources.storage import Folder
 
 Model = Callable[[list[str], GenerationSettings, list[int]], Sequence[str | None]]
 """From prompts, settings and one random seed per prompt to their continuations; null for a failed one."""
@@ -21,47 +24,67 @@ Model = Callable[[list[str], GenerationSettings, list[int]], Sequence[str | None
 class CallerCheckpoints:
     """Any models that can be loaded in Python: for each run, a function that returns a :data:`Model`.
 
-    A loader is called once per task, on the executor, and only if the task has prompts. It supplies
-    the model together with its own tokenizer.
+    A loader is called on the executors, once in each Python worker that gets prompts. It supplies the model
+    together with its own tokenizer. Results are reused only for a run that has one of the ``versions``, such as
+    a commit or a training id, since nothing else can tell that a loader still finds the same weights.
     """
 
     runs_per_pass = 1
 
     def __init__(
-        self, loaders: Mapping[str, Callable[[], Model]], batch_size: int = 32, calls_per_commit: int = 100_000
+        self,
+        loaders: Mapping[str, Callable[[], Model]],
+        batch_size: int = 32,
+        calls_per_commit: int = 100_000,
+        versions: Mapping[str, str] | None = None,
     ):
         self.runs, self.calls_per_commit = list(loaders), calls_per_commit
-        self._loaders = dict(loaders)
-        self._batch_size = batch_size
+        self._loaders, self._batch_size, self._versions = dict(loaders), batch_size, dict(versions or {})
+        self._cache: WorkerCache | None = None
+
+    @property
+    def versions(self) -> dict[str, str]:
+        return {run: self._versions.get(run, f"unknown-{uuid4().hex}") for run in self.runs}
 
     def continue_prompts(self, requests: DataFrame, runs: Sequence[str], settings: GenerationSettings) -> DataFrame:
-        tasks = parallelism(requests.sparkSession)
+        return continued(self.apply_models, requests, runs, settings)
+
+    def apply_models(
+        self,
+        requests: DataFrame,
+        runs: Sequence[str],
+        compute: Callable[..., pa.Array],
+        inputs: Sequence[Column | str],
+        kind: str,
+    ) -> DataFrame:
+        cache = self._cache = self._cache or WorkerCache(requests.sparkSession, 1)
+        compute, tasks = in_batches(compute, self._batch_size), parallelism(requests.sparkSession)
+
+        def applied(run: str) -> DataFrame:
+            key, load = (run, self.versions[run]), self._loaders[run]
+
+            @F.arrow_udf(kind)
+            def call_model(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+                for _, *columns in batches:
+                    yield compute(cache.get(key, load), *columns)
 
-        def continued(run: str) -> DataFrame:
             wanted = requests.where(F.array_contains("runs", run)).drop("runs").withColumn("run", F.lit(run))
             # A model call costs far more than moving its prompt, so the prompts are always spread out.
             spread = wanted.repartitionByRange(tasks, "example_id")
-            return spread.withColumn("continuation", self._continuation(run, settings))
-
-        nothing = requests.limit(0).drop("runs").selectExpr("*", "'' AS run", "'' AS continuation")
-        return reduce(DataFrame.union, map(continued, runs), nothing)
+            # The optimizer may evaluate a deterministic expression more than once.
+            return spread.withColumn("_result", call_model.asNondeterministic()("run", *inputs))
 
-    def _continuation(self, run: str, settings: GenerationSettings) -> Column:
-        load, batch_size = self._loaders[run], self._batch_size
+        nothing = requests.limit(0).drop("runs").selectExpr("*", "'' AS run", f"CAST(NULL AS {kind}) AS _result")
+        return reduce(DataFrame.union, map(applied, runs), nothing)
 
-        @F.arrow_udf("string")
-        def call_model(batches: Iterator[Tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            model = None
-            for prompts, seeds in batches:
-                model = load() if model is None else model
-                texts = []
-                for start in range(0, len(prompts), batch_size):
-                    part = slice(start, start + batch_size)
-                    texts.extend(model(prompts[part].to_pylist(), settings, seeds[part].to_pylist()))
-                yield pa.array(texts, pa.string())
 
-        # The optimizer may evaluate a deterministic expression more than once.
-        return call_model.asNondeterministic()("prompt", settings.row_seed())
+def checkpoints_at(
+    spark: SparkSession, paths: Mapping[str, str], load: Callable[[str], Model], **options: int
+) -> CallerCheckpoints:
+    """The models that ``load`` makes of each run's path. If that is a file or folder, its content is the version."""
+    stored = {run: path for run, path in paths.items() if Folder(spark, path).exists()}
+    loaders = {run: partial(load, path) for run, path in paths.items()}
+    return CallerCheckpoints(loaders, versions=folder_versions(spark, stored), **options)
 
 
 class LetterCheckpoints:
@@ -73,10 +96,9 @@ class LetterCheckpoints:
     # A letter's logit is its score divided by this.
     SCORE_PER_LOGIT = 100
     runs_per_pass = 64
-    calls_per_commit = 200_000_000
 
-    def __init__(self, vocabularies: Vocabularies):
-        self.runs = vocabularies.runs
+    def __init__(self, vocabularies: Vocabularies, calls_per_commit: int = 5_000_000):
+        self.runs, self.versions, self.calls_per_commit = vocabularies.runs, vocabularies.versions, calls_per_commit
         self._vocabularies = vocabularies
 
     def continue_prompts(self, requests: DataFrame, runs: Sequence[str], settings: GenerationSettings) -> DataFrame:
@@ -100,3 +122,25 @@ class LetterCheckpoints:
             return pa.StructArray.from_arrays([letters, rows], ["letter", "probabilities"])
 
         return scored.withColumn(name, sample_letter("sums", settings.row_seed())).drop("sums")
+
+
+def continued(
+    apply_models: Callable[..., DataFrame], requests: DataFrame, runs: Sequence[str], settings: GenerationSettings
+) -> DataFrame:
+    """``continue_prompts`` for checkpoints that can ``apply_models``, if each of those is a :data:`Model`."""
+
+    def call(model: Model, prompts: pa.Array, seeds: pa.Array) -> pa.Array:
+        return pa.array(model(prompts.to_pylist(), settings, seeds.to_pylist()), pa.string())
+
+    called = apply_models(requests, runs, call, ["prompt", settings.row_seed()], "string")
+    return called.withColumn("continuation", F.col("_result")).drop("_result")
+
+
+def in_batches(compute: Callable[..., pa.Array], size: int) -> Callable[..., pa.Array]:
+    """``compute(model, *columns)``, given at most ``size`` rows at a time."""
+
+    def batched(model: Model, *columns: pa.Array) -> pa.Array:
+        starts = range(0, len(columns[0]), size)
+        return pa.concat_arrays([compute(model, *[column[at : at + size] for column in columns]) for at in starts])
+
+    return batched

@@ -1,6 +1,7 @@
 """Choosing next tokens for a whole batch of rows at once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 import numpy as np
 
@@ -8,6 +9,7 @@ from holdfast.operators.generation import GenerationSettings
 
 # The constants of the SplitMix64 generator.
 _STRIDE, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_HISTORIES_PER_CALL = 32
 
 
 def token_probabilities(logits: np.ndarray, settings: GenerationSettings) -> np.ndarray:
@@ -53,17 +55,42 @@ class NextTokenModel(ABC):
     def candidates(self, histories: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
         """For each history, a row of ids that may come next and a row of their logits."""
 
-    def __call__(self, prompts: list[str], settings: GenerationSettings, seeds: list[int]) -> list[str]:
-        histories = [self.encode(prompt) for prompt in prompts]
-        prompt_lengths = [len(history) for history in histories]
-        unfinished, row_seeds = np.arange(len(prompts)), np.array(seeds, np.int64)
+    def follow(self, histories: list[list[int]]) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """A function that gives the :meth:`candidates` of some of the histories, which gain an id between its calls.
+
+        A model that can carry its state from one step to the next overrides this.
+        """
+        return lambda rows: self.candidates([histories[row] for row in rows])
+
+    def measure(self, given: list[int], predicted: list[int]) -> list[float]:
+        """For ids that follow ``given``: their number, and the sums of their losses, entropies and hits.
+
+        An id that is no candidate has an infinite loss. A model that can score a text in one pass overrides this.
+        """
+        totals = np.zeros(3)
+        for first in range(0, len(predicted), _HISTORIES_PER_CALL):
+            truths = np.array(predicted[first : first + _HISTORIES_PER_CALL])[:, None]
+            ids, logits = self.candidates([given + predicted[: first + at] for at in range(len(truths))])
+            logs = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+            loss = -np.where(ids == truths, logs, -np.inf).max(axis=1).sum()
+            hits = np.take_along_axis(ids, logits.argmax(axis=1, keepdims=True), 1) == truths
+            totals += loss, -(np.exp(logs) * np.nan_to_num(logs)).sum(), hits.sum()
+        return [len(predicted), *totals]
+
+    def new_ids(self, prompts: list[list[int]], settings: GenerationSettings, seeds: list[int]) -> list[list[int]]:
+        """The ids that continue each encoded prompt, with the end of text if it is reached."""
+        histories = [list(prompt) for prompt in prompts]
+        candidates, unfinished, row_seeds = self.follow(histories), np.arange(len(prompts)), np.array(seeds, np.int64)
         for step in range(settings.max_new_tokens):
             if not len(unfinished):
                 break
-            ids, logits = self.candidates([histories[row] for row in unfinished])
+            ids, logits = candidates(unfinished)
             picks = draw(token_probabilities(logits, settings), row_seeds[unfinished], step)
             chosen = ids[np.arange(len(picks)), picks]
             for row, token_id in zip(unfinished, chosen.tolist()):
                 histories[row].append(token_id)
             unfinished = unfinished[chosen != self.end_of_text_id]
-        return [self.decode(history[length:]) for history, length in zip(histories, prompt_lengths)]
+        return [history[len(prompt) :] for history, prompt in zip(histories, prompts)]
+
+    def __call__(self, prompts: list[str], settings: GenerationSettings, seeds: list[int]) -> list[str]:
+        return [self.decode(ids) for ids in self.new_ids([self.encode(text) for text in prompts], settings, seeds)]

@@ -5,17 +5,18 @@ A row ``(run, scope, source, token, weight)`` adds hundredths to a token's logit
 Probabilities are the softmax over the run's whole vocabulary.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import InputError, require_columns, require_none
 from holdfast.functions.words import offsets_of
 from holdfast.models.by_run import MAX_BROADCAST_BYTES, CheckpointTable
+from holdfast.models.checkpoints import continued, in_batches
 from holdfast.models.decoding import NextTokenModel
 from holdfast.models.subwords import Subwords, supported_files
 from holdfast.models.vocabularies import END_OF_TEXT_ID
@@ -24,6 +25,7 @@ from holdfast.operators.generation import GenerationSettings
 WEIGHT_PER_LOGIT = 100
 _WEIGHT_COLUMNS = ["run", "scope", "source", "token", "weight"]
 _LOGITS_PER_STEP = 1 << 17
+_ROWS_PER_CALL = 64
 
 
 class TableModel(NextTokenModel):
@@ -48,11 +50,27 @@ class TableModel(NextTokenModel):
         return self._subwords.decode(ids)
 
     def candidates(self, histories: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        sums = np.vstack([next(self._sums(np.array(ids), len(ids) - 1)) for ids in histories])
-        return np.broadcast_to(np.arange(self._size), sums.shape), sums / WEIGHT_PER_LOGIT
+        return self.follow(histories)(np.arange(len(histories)))
+
+    def follow(self, histories: list[list[int]]) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """The weights of the tokens seen so far are carried along, so that a step does not depend on the prompt."""
+        seen, carried = [set(ids) for ids in histories], np.zeros((len(histories), self._size), np.int64)
+        for own, sums in zip(seen, carried):
+            self._add(sums, "bias", np.zeros(1, int), 0)
+            self._add(sums, "seen", np.fromiter(own, int), 0)
+
+        def candidates(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            latest = np.array([histories[row][-1] for row in rows])
+            new = np.array([histories[row][-1] not in seen[row] for row in rows])
+            for row in rows[new]:
+                seen[row].add(histories[row][-1])
+            self._add(carried, "seen", latest[new], rows[new])
+            self._add(sums := carried[rows], "last", latest, np.arange(len(rows)))
+            return np.broadcast_to(np.arange(self._size), sums.shape), sums / WEIGHT_PER_LOGIT
+
+        return candidates
 
     def measure(self, given: list[int], predicted: list[int]) -> list[float]:
-        """For ids that follow ``given``: their number, and the sums of their losses, entropies and hits."""
         totals, truths = np.zeros(3), np.array(predicted)
         for sums in self._sums(np.array(given + predicted[:-1]), len(given) - 1):
             (truth, truths), rows, best = np.split(truths, [len(sums)]), np.arange(len(sums)), sums.argmax(axis=1)
@@ -91,59 +109,31 @@ class TableCheckpoints:
     """The models in a table of weights, each with its own tokenizer file. They generate, and they score texts."""
 
     runs_per_pass = 8
-    calls_per_commit = 10_000_000
 
-    def __init__(self, weights: DataFrame, tokenizers: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(
+        self,
+        weights: DataFrame,
+        tokenizers: DataFrame,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        calls_per_commit: int = 1_000_000,
+    ):
         weights = require_columns(weights, _WEIGHT_COLUMNS, "model weights").select(_WEIGHT_COLUMNS)
         runs, files = weights.select("run").distinct(), supported_files(tokenizers)
         require_none(runs.join(files, "run", "left_anti"), InputError, "checkpoints without a tokenizer")
         parts = weights.unionByName(files.join(runs, "run"), allowMissingColumns=True)
-        self._table = CheckpointTable(parts, max_broadcast_bytes)
-        self.runs = self._table.runs
+        self._table = CheckpointTable(parts, TableModel, max_broadcast_bytes)
+        self.runs, self.versions, self.calls_per_commit = self._table.runs, self._table.versions, calls_per_commit
 
     def continue_prompts(self, requests: DataFrame, runs: Sequence[str], settings: GenerationSettings) -> DataFrame:
-        def load(parts: pa.Table):
-            model, step = TableModel(parts), 64
-
-            def generate(prompts: pa.Array, seeds: pa.Array) -> pa.Array:
-                batches = [(prompts[at : at + step], seeds[at : at + step]) for at in range(0, len(prompts), step)]
-                texts = [model(own.to_pylist(), settings, own_seeds.to_pylist()) for own, own_seeds in batches]
-                return pa.array([text for batch in texts for text in batch], pa.string())
-
-            return generate
-
-        rows = requests.withColumn("run", F.explode("runs")).drop("runs").withColumn("_seed", settings.row_seed())
-        return self._table.apply(rows, "run", ["prompt", "_seed"], load, "continuation", "string").drop("_seed")
-
-    def measure_texts(self, texts: DataFrame) -> DataFrame:
-        """Per run and ``text`` with its end token: ``n_tokens``, and the sums ``loss``, ``entropy``, ``n_right``."""
-
-        def load(parts: pa.Table):
-            model = TableModel(parts)
-
-            def measure(text: str | None) -> list[float]:
-                begin, *ids = model.encode(text)
-                return model.measure([begin], [*ids, END_OF_TEXT_ID])
-
-            return lambda batch: pa.array(map(measure, batch.to_pylist()), pa.list_(pa.float64()))
-
-        measured = self._table.apply(self._per_run(texts), "run", ["text"], load, "_sums", "array<double>")
-        names = enumerate(["n_tokens", "loss", "entropy", "n_right"])
-        return measured.withColumns({name: F.col("_sums")[index] for index, name in names}).drop("text", "_sums")
-
-    def choose_labels(self, prompts: DataFrame) -> DataFrame:
-        """Per run and ``prompt``, the ``answer``: the first of its ``labels`` that is likeliest after a space."""
-
-        def load(parts: pa.Table):
-            model = TableModel(parts)
-
-            def choose(prompt: str, labels: list[str]) -> str:
-                given = model.encode(prompt)
-                return min(labels, key=lambda label: model.measure(given, model.encode(f" {label}")[1:])[1])
-
-            return lambda texts, options: pa.array(map(choose, texts.to_pylist(), options.to_pylist()), pa.string())
-
-        return self._table.apply(self._per_run(prompts), "run", ["prompt", "labels"], load, "answer", "string")
-
-    def _per_run(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("run", F.explode(F.lit(self.runs).cast("array<string>")))
+        return continued(self.apply_models, requests, runs, settings)
+
+    def apply_models(
+        self,
+        requests: DataFrame,
+        runs: Sequence[str],
+        compute: Callable[..., pa.Array],
+        inputs: Sequence[Column | str],
+        kind: str,
+    ) -> DataFrame:
+        rows = requests.withColumn("run", F.explode("runs")).drop("runs")
+        return self._table.apply(rows, "run", in_batches(compute, _ROWS_PER_CALL), inputs, kind)

@@ -6,7 +6,9 @@ begin token. Nothing is normalized or unknown, and text that spells a special to
 
 import json
 import re
+from array import array
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain, pairwise
 
 import pyarrow as pa
@@ -24,21 +26,31 @@ _LETTER_OF = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
 _BYTE_OF = {letter: byte for byte, letter in _LETTER_OF.items()}
 _PIECE = re.compile(r"[ \n][^ \n]*|[^ \n]+")
 _REMEMBERED_PIECES = 1 << 18
+_LONGEST_REMEMBERED = 64
+_PLACE_BITS = 32
+_GONE = -1
 
 
 class Subwords:
-    """One tokenizer file, within a task. Most pieces recur, and are merged once."""
+    """One tokenizer file, within a task. Short pieces recur, and are merged once.
+
+    A piece of n bytes takes time in proportion to n log n, and about 60 n bytes while it is merged.
+    """
 
     def __init__(self, tokenizer_json: str):
         model = json.loads(tokenizer_json)["model"]
         self.ids: dict[str, int] = model["vocab"]
         self._tokens = {index: token for token, index in self.ids.items() if index > BEGIN_OF_TEXT_ID}
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self._piece_ids = lru_cache(_REMEMBERED_PIECES)(self._merge)
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        self._merges = [(self.ids[left], self.ids[right], self.ids[left + right]) for left, right in pairs]
+        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self._merges)}
+        self._byte_ids = [self.ids[chr(_LETTER_OF.get(byte, byte))] for byte in range(256)]
+        self._remembered = lru_cache(_REMEMBERED_PIECES)(self._merge)
 
     def encode(self, text: str | None) -> list[int]:
-        return [BEGIN_OF_TEXT_ID, *chain.from_iterable(map(self._piece_ids, _PIECE.findall(text or "")))]
+        remembered, pieces = self._remembered, _PIECE.findall(text or "")
+        merged = [remembered(piece) if len(piece) <= _LONGEST_REMEMBERED else self._merge(piece) for piece in pieces]
+        return [BEGIN_OF_TEXT_ID, *chain.from_iterable(merged)]
 
     def decode(self, ids: list[int]) -> str:
         """The text without special tokens. Bytes that are no UTF-8 become U+FFFD."""
@@ -46,31 +58,39 @@ class Subwords:
         return letters.translate(_BYTE_OF).encode("latin-1").decode(errors="replace")
 
     def _merge(self, piece: str) -> list[int]:
-        tokens, never = list(piece.encode().decode("latin-1").translate(_LETTER_OF)), len(self._ranks)
-        ranks = [self._ranks.get(pair, never) for pair in pairwise(["", *tokens, ""])]
-        while (best := min(ranks)) < never:
-            at = ranks.index(best) - 1
-            tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
-            around = [tokens[at - 1] if at else "", tokens[at], "".join(tokens[at + 1 : at + 2])]
-            ranks[at : at + 3] = [self._ranks.get(pair, never) for pair in pairwise(around)]
-        return [self.ids[token] for token in tokens]
+        """The tokens form a linked list, and a heap holds each listed pair as its rank packed with its place.
+
+        So the least entry is the earliest pair, leftmost on ties. One whose tokens have changed since is passed over.
+        """
+        ranks, tokens = self._ranks, array("i", [_GONE, *map(self._byte_ids.__getitem__, piece.encode()), _GONE])
+        before, after = array("i", range(-1, len(tokens) - 1)), array("i", range(1, len(tokens) + 1))
+        heapify(heap := [ranks[pair] << _PLACE_BITS | at for at, pair in enumerate(pairwise(tokens)) if pair in ranks])
+        while heap:
+            rank, at = divmod(heappop(heap), 1 << _PLACE_BITS)
+            (left, right, joined), second = self._merges[rank], after[at]
+            if tokens[at] == left and tokens[second] == right:
+                tokens[at], tokens[second] = joined, _GONE
+                after[at], before[after[second]] = after[second], at
+                for first in (before[at], at):
+                    if (pair := (tokens[first], tokens[after[first]])) in ranks:
+                        heappush(heap, ranks[pair] << _PLACE_BITS | first)
+        return [token for token in tokens if token != _GONE]
 
 
 class SubwordTokenizers:
     """The tokenizers in a ``(run, tokenizer_json)`` table, for any job that takes those of several runs."""
 
     def __init__(self, files: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self._table = CheckpointTable(supported_files(files), max_broadcast_bytes)
+        self._table = CheckpointTable(supported_files(files), _load, max_broadcast_bytes)
         self.runs = self._table.runs
 
     def encode(self, texts: DataFrame, run: str, max_length: int | None) -> DataFrame:
-        def load(parts: pa.Table):
-            subwords = Subwords(parts["tokenizer_json"][0].as_py())
-            return lambda batch: pa.array(map(subwords.encode, batch.to_pylist()), pa.list_(pa.int64()))
+        def encode_texts(subwords: Subwords, batch: pa.Array) -> pa.Array:
+            return pa.array(map(subwords.encode, batch.to_pylist()), pa.list_(pa.int64()))
 
-        encoded = self._table.apply(texts, run, ["text"], load, "_ids", "array<bigint>")
-        kept = F.col("_ids") if max_length is None else F.slice("_ids", 1, max_length)
-        return encoded.withColumns({"n_tokens": F.size("_ids").cast("bigint"), "input_ids": kept}).drop("text", "_ids")
+        encoded, ids = self._table.apply(texts, run, encode_texts, ["text"], "array<bigint>"), F.col("_result")
+        kept = ids if max_length is None else F.slice(ids, 1, max_length)
+        return encoded.withColumns({"n_tokens": F.size(ids).cast("bigint"), "input_ids": kept}).drop("text", "_result")
 
 
 def supported_files(files: DataFrame) -> DataFrame:
@@ -80,3 +100,7 @@ def supported_files(files: DataFrame) -> DataFrame:
     other = ~cut.eqNullSafe(r"[ \n]") | F.get_json_object("tokenizer_json", "$.normalizer.type").isNotNull()
     require_none(files.where(other).select("run"), InputError, "tokenizers of an unsupported kind")
     return files.select("run", "tokenizer_json")
+
+
+def _load(parts: pa.Table) -> Subwords:
+    return Subwords(parts["tokenizer_json"][0].as_py())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.text import WHITE_SPACE_CLASS, or_empty
 from holdfast.functions.words import offsets_of, positions_in, split_words
+from holdfast.models.versions import row_hash, version_of
 from holdfast.operators.skew import join_spread
 from holdfast.sources.storage import materialize
 
@@ -37,13 +38,16 @@ class Tokenizers(Protocol):
 class Vocabularies(Tokenizers, Protocol):
     """The word-level vocabularies of several runs."""
 
+    versions: dict[str, str]
+
     def weigh(self, requests: DataFrame) -> DataFrame:
         """Replace the ``runs`` array with a row per ``run`` and the ``sums`` of its weights over ``prompt``."""
 
 
 def load_vocabularies(tokens: DataFrame, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES) -> Vocabularies:
     """The vocabularies in ``tokens``, broadcast if they are small enough."""
-    table = tokens.select("run", "token", "token_id", *WEIGHT_COLUMNS).limit(max_broadcast_entries + 1).toArrow()
+    tokens = tokens.select("run", "token", "token_id", *WEIGHT_COLUMNS)
+    table = tokens.withColumn("hash", row_hash()).limit(max_broadcast_entries + 1).toArrow()
     runs, words = pc.unique(table["run"]).sort(), pc.unique(table["token"])
     if max(len(table), len(runs) * len(words)) > max_broadcast_entries:
         return JoinedVocabularies(tokens)
@@ -54,7 +58,8 @@ class BroadcastVocabularies:
     """Run-by-word matrices on every executor. A text is split and looked up once for all runs."""
 
     def __init__(self, context, table: pa.Table, runs: pa.Array, words: pa.Array):
-        self.runs = runs.to_pylist()
+        totals = table.group_by("run").aggregate([("hash", "sum")]).to_pylist()
+        self.runs, self.versions = runs.to_pylist(), {row["run"]: version_of(row["hash_sum"]) for row in totals}
         run_no, word_no = positions_in(table["run"], runs), positions_in(table["token"], words)
         ids = np.full((len(runs) + 1, len(words) + 1), UNKNOWN_ID, np.int64)
         ids[run_no, word_no] = table["token_id"]
@@ -103,8 +108,9 @@ class JoinedVocabularies:
     """The token table left where it is. Each distinct text is cut into words that are joined to it."""
 
     def __init__(self, tokens: DataFrame):
-        self._tokens = tokens
-        self.runs = sorted(row.run for row in tokens.select("run").distinct().collect())
+        totals = sorted(tokens.groupBy("run").agg(F.sum(row_hash())).collect())
+        self.versions = {run: version_of(total) for run, total in totals}
+        self.runs, self._tokens = list(self.versions), tokens
 
     def encode(self, texts: DataFrame, run: str, max_length: int | None) -> DataFrame:
         keyed = texts.withColumn("_key", F.struct(F.col(run).alias("run"), F.sha2(or_empty("text"), 256)))

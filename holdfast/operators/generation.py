@@ -1,6 +1,6 @@
 """Batch inference: prompts in, generations and extracted answers out."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -46,6 +46,8 @@ class Checkpoints(Protocol):
     """A set of named models; see :mod:`holdfast.models.checkpoints` for two kinds."""
 
     runs: Sequence[str]
+    versions: Mapping[str, str]
+    """For each run, a text that changes whenever its model does. A job reads this once, and stores it with results."""
     runs_per_pass: int
     """How many runs are worth generating together."""
     calls_per_commit: int
@@ -64,6 +66,12 @@ def passes(checkpoints: Checkpoints, runs: Sequence[str]) -> list[Sequence[str]]
     return [runs[start : start + size] for start in range(0, len(runs), size)]
 
 
+def version_of_run(versions: Mapping[str, str]) -> Column:
+    """The version of each row's ``run``; null for a run that has none."""
+    pairs = F.create_map(*[F.lit(text) for pair in versions.items() for text in pair])
+    return F.try_element_at(pairs.cast("map<string, string>"), "run")
+
+
 def generate(
     examples: DataFrame,
     checkpoints: Checkpoints,

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.models.next_token import TableCheckpoints
 from holdfast.operators.mixing import as_dataset, stack
+from holdfast.operators.next_tokens import LanguageModels, choose_labels, measure_texts
 from holdfast.operators.scoring import with_retention
 from holdfast.sources.outputs import Output, Tables, write_tables
 from holdfast.sources.storage import materialize, scratch_scope
@@ -17,17 +17,17 @@ Datasets = Sequence[tuple[Task, DataFrame]]
 
 
 def validation_losses(
-    datasets: Datasets, checkpoints: TableCheckpoints, families: DataFrame, output: str, split: str = "val"
+    datasets: Datasets, checkpoints: LanguageModels, families: DataFrame, output: str, split: str = "val"
 ) -> Tables:
     """Store the ``evaluation``: each run's loss, entropy and accuracy per token on each dataset's training texts.
 
     ``loss_ratio`` compares the total loss with the parent's, which is fair even where their tokenizers differ.
     """
     texts = stack(
-        _of_split(task, examples, split).select("dataset", task.training_text().alias("text"))
+        _of_split(task, examples, split).select("dataset", "example_id", task.training_text().alias("text"))
         for task, examples in datasets
     )
-    totals = (checkpoints.measure_texts(texts).groupBy("run", "dataset")).agg(
+    totals = (measure_texts(texts, checkpoints).groupBy("run", "dataset")).agg(
         F.count("*").alias("n_texts"),
         F.expr("bigint(sum(n_tokens)) AS n_tokens"),
         F.expr("sum(loss) / sum(n_tokens) AS eval_loss"),
@@ -40,18 +40,22 @@ def validation_losses(
         return write_tables(folder, evaluation=compared.drop("total_loss").withColumnRenamed("retention", "loss_ratio"))
 
 
-def transfer_matrix(datasets: Datasets, checkpoints: TableCheckpoints, families: DataFrame, output: str) -> Tables:
+def transfer_matrix(datasets: Datasets, checkpoints: LanguageModels, families: DataFrame, output: str) -> Tables:
     """Store the ``scores`` of each run on each test set, when it answers with its likeliest label.
 
     A ``retention`` above 1 means that the run learned the task, and one below 1 that it forgot some of it.
     """
     prompts = stack(
         _of_split(task, examples, "test").select(
-            "dataset", task.prompt().alias("prompt"), F.lit(task.classes).alias("labels"), task.target().alias("target")
+            "dataset",
+            "example_id",
+            task.prompt().alias("prompt"),
+            F.lit(task.classes).alias("labels"),
+            task.target().alias("target"),
         )
         for task, examples in datasets
     )
-    counts = (checkpoints.choose_labels(prompts).groupBy("run", "dataset")).agg(
+    counts = (choose_labels(prompts, checkpoints).groupBy("run", "dataset")).agg(
         F.count("*").alias("n_gold"), F.expr("count_if(lower(answer) = lower(target)) AS n_correct")
     )
     with scratch_scope(families.sparkSession), Output(families.sparkSession, output).publish() as folder:

@@ -1,24 +1,26 @@
 """Jobs that run checkpoints over a test set. Each stores its generations before anything reads them."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import MissingColumnsError
 from holdfast.functions.answers import extract_answer
 from holdfast.operators import generation, scoring
 from holdfast.operators.generation import GREEDY, Checkpoints, GenerationSettings, generate, passes, result_schema
+from holdfast.operators.next_tokens import LanguageModels, decode_prompts
 from holdfast.operators.ordering import latest
+from holdfast.session import concurrently
 from holdfast.sources import csv_files, results
 from holdfast.sources.generations import GenerationStore
 from holdfast.sources.incremental import RunTable
 from holdfast.sources.outputs import Output, Tables, fingerprint
-from holdfast.sources.storage import frees_scratch, write_table
+from holdfast.sources.storage import Folder, frees_scratch, write_table
 from holdfast.tasks import QA, Task
 
 
@@ -78,14 +80,55 @@ def generate_runs(
     settings: GenerationSettings = GREEDY,
     task: Task = QA,
 ) -> Tables:
-    """Answer the test examples with each of ``runs``, by default all. Returns the ``results`` of every stored run."""
-    test = scoring.held_out(examples)
+    """Answer the test examples with each of ``runs``, by default all. Returns the ``results`` of every stored run.
+
+    A run is always generated afresh, and stored with its ``checkpoint`` version and the settings. To generate only
+    what has changed, see :func:`holdfast.plans.refresh.refresh_results`.
+    """
+    test, versions = scoring.held_out(examples), checkpoints.versions
     table = RunTable(examples.sparkSession, output, result_schema(test))
     for group in passes(checkpoints, checkpoints.runs if runs is None else runs):
-        table.replace(generate(test, checkpoints, group, settings, task), group)
+        generated = generate(test, checkpoints, group, settings, task)
+        table.replace(generated, {run: {"checkpoint": versions[run], **asdict(settings)} for run in group})
     return {"results": table.read()}
 
 
+def generate_decodings(
+    examples: DataFrame,
+    models: LanguageModels,
+    output: str,
+    decodings: Mapping[str, GenerationSettings],
+    task: Task = QA,
+) -> Tables:
+    """Continue the test prompts with every run, under each of the named settings, in one pass.
+
+    For each name, stores by run and returns a table of the examples' own columns with ``prompt``, ``prediction``
+    and ``raw_generation``. ``generations`` has them side by side, as a struct per name that also holds the new ``ids``.
+    """
+    spark, test = examples.sparkSession, scoring.held_out(examples).drop("run", *generation.RESULT_COLUMNS)
+    prompts = generation.with_prompt(test, task).select("example_id", "prompt", F.struct("*").alias("example"))
+
+    def result(index: int) -> dict[str, Column]:
+        text = F.concat("prompt", F.col("_decoded")[index].continuation)
+        return {"prediction": extract_answer(text, task), "raw_generation": text}
+
+    def with_ids(index: int, name: str) -> Column:
+        texts = [value.alias(field) for field, value in result(index).items()]
+        return F.struct(F.col("_decoded")[index].ids.alias("ids"), *texts).alias(name)
+
+    notes = {"checkpoints": dict(models.versions), "settings": {name: asdict(own) for name, own in decodings.items()}}
+    with Output(spark, output).publish(**notes) as folder:
+        stored = write_table(decode_prompts(prompts, models, list(decodings.values())), f"{folder}/generations")
+
+        def export(index: int, name: str) -> DataFrame:
+            rows = stored.select("run", "example.*", "_decoded").withColumns(result(index)).drop("_decoded")
+            return write_table(rows, f"{folder}/{csv_files.to_file_name(name)}", "run")
+
+        exported = concurrently(spark, *[partial(export, *named) for named in enumerate(decodings)])
+    side_by_side = stored.select("run", "example_id", *[with_ids(*named) for named in enumerate(decodings)])
+    return dict(zip(decodings, exported), generations=side_by_side)
+
+
 def resume_generation(
     examples: DataFrame,
     generations: DataFrame,
@@ -125,20 +168,20 @@ def evaluate_checkpoints(
 ) -> Tables:
     """Write each checkpoint's result into dated folder ``batch`` of ``root``, and store the ``scores`` of those files.
 
-    A result is reused only if it is complete and was made from the same test set, task and settings. Any other is
-    set aside and made anew. A stop loses at most one chunk of calls. Calls that ``failed`` count as wrong
-    answers, and the next start retries just those.
+    A result is reused only if it is complete and was made from the same version of the checkpoint, test set, task
+    and settings. Any other is set aside and made anew. A stop loses at most one chunk of calls. Calls that
+    ``failed`` count as wrong answers, and the next start retries just those.
     """
     spark, dated = examples.sparkSession, f"{root}/{csv_files.to_file_name(batch)}"
     test = scoring.held_out(examples).drop("batch", "run", *generation.RESULT_COLUMNS)
     gold, schema = scoring.gold_set(examples, task), result_schema(test)
-    ingredients = [fingerprint(test), test.dtypes, asdict(task), asdict(settings)]
-    recipe = sha256(json.dumps(ingredients).encode()).hexdigest()[:32]
-    store = GenerationStore(spark, f"{dated}/_generations/{recipe}", schema.toNullable().toDDL())
+    recipe, versions = _digest(fingerprint(test), test.dtypes, asdict(task), asdict(settings)), checkpoints.versions
+    store = GenerationStore(spark, f"{dated}/_generations/{recipe}", schema.toNullable().toDDL(), versions)
 
-    if due := [run for run in checkpoints.runs if not results.is_sealed(spark, root, batch, run, recipe)]:
-        store.complete(generation.with_prompt(test, task), checkpoints, due, settings, task)
-        _export_results(store, due, root, batch, recipe)
+    seals = {run: _digest(recipe, versions[run]) for run in checkpoints.runs}
+    if due := {run: seal for run, seal in seals.items() if not results.is_sealed(spark, root, batch, run, seal)}:
+        store.complete(generation.with_prompt(test, task), checkpoints, list(due), settings, task)
+        _export_results(store, due, root, batch)
 
     answers = results.scan_results(spark, root, batch, checkpoints.runs, schema[1:])
     graded = scoring.grade(answers.select("run", "example_id", "prediction"), gold, task)
@@ -147,12 +190,20 @@ def evaluate_checkpoints(
     return {"scores": scores, "failed": store.failed().select("run", "example_id")}
 
 
-def _export_results(store: GenerationStore, runs: list[str], root: str, batch: str, recipe: str) -> None:
+def _export_results(store: GenerationStore, seals: Mapping[str, str], root: str, batch: str) -> None:
+    """Write the results aside, so that each takes the place of the old one only when it is whole."""
     rows, failed = store.read(), store.failed().drop("failed_prompt")
     spark, unfinished = rows.sparkSession, {row.run for row in failed.select("run").distinct().collect()}
-    rows = (rows.unionByName(failed) if unfinished else rows).where(F.col("run").isin(runs))
-    for run in runs:
-        results.set_aside(spark, root, batch, run)
-    csv_files.write_csv_tables(rows.orderBy("run", "example_id"), ["run"], root, partial(results.result_path, batch))
-    for run in set(runs) - unfinished:
-        results.seal(spark, root, batch, run, recipe)
+    rows = (rows.unionByName(failed) if unfinished else rows).where(F.col("run").isin(list(seals)))
+    with Folder(spark, root).temporary_child("_staging") as staging:
+        csv_files.write_csv_tables(rows.orderBy("run", "example_id"), ["run"], staging.path, csv_files.to_file_name)
+        for run, seal in seals.items():
+            results.set_aside(spark, root, batch, run)
+            if (written := staging / csv_files.to_file_name(run)).exists():
+                written.move_to(Folder(spark, root) / results.result_path(batch, run))
+            if run not in unfinished:
+                results.seal(spark, root, batch, run, seal)
+
+
+def _digest(*ingredients: object) -> str:
+    return sha256(json.dumps(ingredients).encode()).hexdigest()[:32]

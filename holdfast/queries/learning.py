@@ -1,21 +1,24 @@
 """Models trained on the cluster."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.answers import fold_answer
 from holdfast.models import baselines
-from holdfast.operators.generation import Checkpoints, GenerationSettings
+from holdfast.operators.generation import GenerationSettings
+from holdfast.operators.next_tokens import LanguageModels
 from holdfast.plans.classifiers import ForgettingExperiment, train_baseline
 from holdfast.plans.evaluation import transfer_matrix, validation_losses
-from holdfast.plans.inference import generate_runs
+from holdfast.plans.inference import generate_decodings
 from holdfast.plans.language_models import finetune_lineage
 from holdfast.queries import inputs
 from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, read_tasks, read_texts
 from holdfast.tasks import QA, STRESS
 
-FREE_TEXT = GenerationSettings(max_new_tokens=16, temperature=1.0, top_p=0.98, do_sample=True)
+FREE_TEXT = GenerationSettings(max_new_tokens=16, temperature=0.7, top_p=0.9, do_sample=True)
 
 
 def learn_qa_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +62,15 @@ def generate_with_language_model(
     spark: SparkSession,
     data_dir: str,
     settings: GenerationSettings = FREE_TEXT,
-    checkpoints: Checkpoints | None = None,
-    run: str = QA.name,
+    checkpoints: LanguageModels | None = None,
 ) -> DataFrame:
-    """Free-text continuations of every test prompt by one of the caller's checkpoints, or of the experiment's own."""
+    """The greedy and the sampled ids with which each checkpoint continues each test prompt, and the greedy text."""
     qa, _ = read_tasks(spark, data_dir)
     checkpoints, output = checkpoints or inputs.language_models(spark, data_dir), scratch_path(spark, "free-text")
-    stored = generate_runs(inputs.questions(spark, data_dir), checkpoints, output, [run], settings, qa)
-    continuation = "substring(raw_generation, length(prompt) + 1) AS continuation"
-    return stored["results"].selectExpr("run", "example_id", continuation, "prediction", "raw_generation")
+    decodings = {"greedy": replace(settings, do_sample=False), "sampled": settings}
+    stored = generate_decodings(inputs.questions(spark, data_dir), checkpoints, output, decodings, qa)["generations"]
+    ids = [f"{name}.ids AS {name}_ids" for name in decodings]
+    return stored.selectExpr("run", "example_id", *ids, "greedy.raw_generation", "greedy.prediction")
 
 
 def checkpoint_validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """A store of generations that is filled in bounded steps, so that a stop costs little and no failure is final."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.operators.generation import Checkpoints, GenerationSettings, answer_requests, passes, without_done
+from holdfast.operators import generation
+from holdfast.operators.generation import Checkpoints, GenerationSettings
 from holdfast.sources.incremental import AppendTable
 from holdfast.sources.storage import scratch_path, scratch_scope, write_table
 from holdfast.tasks import Task
@@ -16,44 +17,64 @@ _PAIR = ["run", "example_id"]
 
 
 class GenerationStore:
-    """Every model call's result, with the columns of ``schema``. A failed call is noted with its prompt."""
+    """Every model call's result, with the columns of ``schema``. A failed call is noted with its prompt.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._columns = spark, [f"`{name}`" for name in StructType.fromDDL(schema).names]
-        self._tries = AppendTable(spark, path, f"{schema}, failed_prompt string")
+    With ``versions``, each result is stored with that of its run, and results of any other version are not seen.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, versions: Mapping[str, str] | None = None):
+        self._columns = [f"`{name}`" for name in StructType.fromDDL(schema).names]
+        self._tries = AppendTable(spark, path, f"{schema}, failed_prompt string, _checkpoint string")
+        self._version = generation.version_of_run(versions or {})
 
     def read(self) -> DataFrame:
         """The successful generations, one per run and example."""
-        return self._tries.read().where("raw_generation IS NOT NULL").select(self._columns)
+        return self._own_tries().where("raw_generation IS NOT NULL").select(self._columns)
 
     def failed(self) -> DataFrame:
         """Likewise, with the ``failed_prompt``, the pairs whose every call has failed so far."""
-        failures = self._tries.read().where("failed_prompt IS NOT NULL")
+        failures = self._own_tries().where("failed_prompt IS NOT NULL")
         return failures.limit(0) if failures.isEmpty() else failures.distinct().join(self.read(), _PAIR, "left_anti")
 
     def add(self, results: DataFrame) -> None:
         prompt = F.col("prompt") if "prompt" in results.columns else F.lit("")
-        self._tries.append(results.withColumn("failed_prompt", F.when(F.isnull("raw_generation"), prompt)))
+        notes = {"failed_prompt": F.when(F.isnull("raw_generation"), prompt), "_checkpoint": self._version}
+        self._tries.append(results.withColumns(notes))
 
     def answer(
         self, requests: DataFrame, models: Checkpoints, runs: Sequence[str], settings: GenerationSettings, task: Task
     ) -> None:
-        """Generate for ``requests``, committing about ``models.calls_per_commit`` model calls at a time."""
-        calls = requests.agg(F.sum(F.size("runs"))).first()[0] or 0
-        n_chunks = ceil(calls / models.calls_per_commit)
-        with scratch_scope(self._spark):
-            chunks = [requests] * n_chunks
-            if n_chunks > 1:
-                dealt = requests.withColumn("_chunk", F.pmod(F.xxhash64("example_id"), F.lit(n_chunks)).cast("string"))
-                stored = write_table(dealt, scratch_path(self._spark, "requests"), "_chunk")
-                chunks = (stored.where(F.col("_chunk") == str(chunk)).drop("_chunk") for chunk in range(n_chunks))
-            for chunk in chunks:
-                self.add(answer_requests(chunk, models, runs, settings, task))
+        """Generate for ``requests``, and store the results."""
+        answer_in_chunks(requests, models, runs, settings, task, self.add)
 
     def complete(
         self, prompts: DataFrame, models: Checkpoints, runs: Sequence[str], settings: GenerationSettings, task: Task
     ) -> None:
         """Have each of ``runs`` answer those of ``prompts`` for which it has no successful generation yet."""
-        for group in passes(models, runs):
+        for group in generation.passes(models, runs):
             requests = prompts.withColumn("runs", F.lit(list(group)))
-            self.answer(without_done(requests, self.read(), group), models, group, settings, task)
+            self.answer(generation.without_done(requests, self.read(), group), models, group, settings, task)
+
+    def _own_tries(self) -> DataFrame:
+        return self._tries.read().where(self._version.eqNullSafe(F.col("_checkpoint"))).drop("_checkpoint")
+
+
+def answer_in_chunks(
+    requests: DataFrame,
+    models: Checkpoints,
+    runs: Sequence[str],
+    settings: GenerationSettings,
+    task: Task,
+    commit: Callable[[DataFrame], None],
+) -> None:
+    """Generate for ``requests``, handing ``commit`` about ``models.calls_per_commit`` results at a time."""
+    spark, calls = requests.sparkSession, requests.agg(F.sum(F.size("runs"))).first()[0] or 0
+    n_chunks = ceil(calls / models.calls_per_commit)
+    with scratch_scope(spark):
+        chunks = [requests] * n_chunks
+        if n_chunks > 1:
+            dealt = requests.withColumn("_chunk", F.pmod(F.xxhash64("example_id"), F.lit(n_chunks)).cast("string"))
+            stored = write_table(dealt, scratch_path(spark, "requests"), "_chunk")
+            chunks = (stored.where(F.col("_chunk") == str(chunk)).drop("_chunk") for chunk in range(n_chunks))
+        for chunk in chunks:
+            commit(generation.answer_requests(chunk, models, runs, settings, task))

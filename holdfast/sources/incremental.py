@@ -3,7 +3,7 @@
 An increment is visible whole or not at all, so a job that stops leaves the table as it was.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import islice
 from typing import Any
 
@@ -49,13 +49,13 @@ class RunTable:
         self._spark, self._schema = spark, schema
         self._folder = Folder(spark, path)
 
-    def replace(self, rows: DataFrame, runs: Sequence[str]) -> None:
-        """Make ``rows`` the content of ``runs``, in one job. Other runs are not touched."""
+    def replace(self, rows: DataFrame, runs: Mapping[str, Mapping[str, Any]]) -> None:
+        """Make ``rows`` the content of ``runs``, each published with its notes, in one job. Others are not touched."""
         with self._folder.temporary_child("_staging") as staging:
             rows.selectExpr("*", "run AS of_run").write.partitionBy("of_run").parquet((staging / "runs").path)
             written = {run: part for (run,), part in (staging / "runs").partitions(["of_run"])}
-            for run in runs:
-                with Output(self._spark, (self._folder / to_file_name(run)).path).publish() as version:
+            for run, notes in runs.items():
+                with Output(self._spark, (self._folder / to_file_name(run)).path).publish(**notes) as version:
                     if run in written:
                         written[run].move_to(Folder(self._spark, version))
 

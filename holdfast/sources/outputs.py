@@ -79,6 +79,11 @@ class Output:
         return self
 
 
+def version_number(path: str) -> int:
+    """The number of the version at ``path``. It rises from one to the next, and may have gaps."""
+    return int(_VERSION.fullmatch(path.rpartition("/")[2])[1])
+
+
 def write_tables(folder: str, **tables: DataFrame) -> Tables:
     """Write each table as Parquet under its name, all at the same time, and return the stored ones."""
     spark = next(iter(tables.values())).sparkSession

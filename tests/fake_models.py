@@ -4,19 +4,60 @@ import sys
 from pathlib import Path
 from uuid import uuid4
 
+import numpy as np
 from pyspark import cloudpickle
+from tokenizers import Tokenizer, decoders
 
 from holdfast.models.checkpoints import CallerCheckpoints
+from holdfast.models.decoding import NextTokenModel
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FAILING = CallerCheckpoints({"qa": lambda: lambda prompts, settings, seeds: [None] * len(prompts)})
+FAILING = CallerCheckpoints({"qa": lambda: lambda prompts, *_: [None] * len(prompts)}, versions={"qa": "1"})
 
 
 def parrot(reply: str):
     return lambda prompts, settings, seeds: [f" {reply}"] * len(prompts)
 
 
+def saved_parrot(folder: str):
+    return parrot(Path(folder, "reply").read_text())
+
+
+class DenseModel(NextTokenModel):
+    """A run of the tables of weights and tokenizers, computed in the plainest way."""
+
+    end_of_text_id = 1
+
+    def __init__(self, tables: dict, run: str):
+        (file,) = (row["tokenizer_json"] for row in tables["subword_tokenizers"] if row["run"] == run)
+        self.tokenizer = Tokenizer.from_str(file)
+        ids = self.tokenizer.get_vocab()
+        self.weights = {scope: np.zeros((len(ids), len(ids))) for scope in ("bias", "last", "seen")}
+        for row in tables["next_token_weights"]:
+            if row["run"] == run:
+                self.weights[row["scope"]][ids.get(row["source"], 0), ids[row["token"]]] = row["weight"]
+
+    def encode(self, prompt: str) -> list[int]:
+        return self.tokenizer.encode(prompt).ids
+
+    def decode(self, ids: list[int]) -> str:
+        return decoders.ByteLevel().decode([self.tokenizer.id_to_token(index) for index in ids if index > 2])
+
+    def candidates(self, histories: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        logits = np.array([self.log_probabilities(ids) for ids in histories])
+        return np.broadcast_to(np.arange(logits.shape[1]), logits.shape), logits
+
+    def log_probabilities(self, ids: list[int]) -> np.ndarray:
+        bias, last, seen = self.weights.values()
+        logits = (bias[0] + last[ids[-1]] + seen[list(set(ids))].sum(0)) / 100
+        return logits - np.log(np.exp(logits).sum())
+
+    def likelihood(self, prompt: str, label: str) -> float:
+        ids, given = self.tokenizer.encode(f"{prompt} {label}").ids, len(self.tokenizer.encode(prompt))
+        return sum(self.log_probabilities(ids[:at])[ids[at]] for at in range(given, len(ids)))
+
+
 class Recorder:
     """Models that note in a folder how many prompts they were given."""
 
@@ -25,7 +66,7 @@ class Recorder:
         folder.mkdir()
 
     def checkpoints(
-        self, crash_after: int = 0, calls_per_commit: int = 1000, **replies: str | None
+        self, crash_after: int = 0, calls_per_commit: int = 1000, versions: dict | None = None, **replies: str | None
     ) -> CallerCheckpoints:
         """For each run, a model that always gives its reply, until it has seen ``crash_after`` prompts or has none."""
         folder = self._folder
@@ -39,7 +80,8 @@ class Recorder:
 
             return lambda: model
 
-        return CallerCheckpoints({run: loader(run, reply) for run, reply in replies.items()}, 2, calls_per_commit)
+        loaders = {run: loader(run, reply) for run, reply in replies.items()}
+        return CallerCheckpoints(loaders, 2, calls_per_commit, dict.fromkeys(replies, "1") | (versions or {}))
 
     def prompts_seen(self, run: str) -> int:
         return sum(int(file.name.split(".")[1]) for file in self._folder.glob(f"{run}.*"))

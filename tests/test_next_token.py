@@ -1,45 +1,40 @@
 """Next-token checkpoints in tables, against a plain computation. The small models here are made up."""
 
 import json
+import os
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 from itertools import product
+from uuid import uuid4
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
 
+from holdfast.errors import MissingColumnsError
+from holdfast.models.by_run import CheckpointTable
+from holdfast.models.checkpoints import CallerCheckpoints
 from holdfast.models.next_token import TableCheckpoints
 from holdfast.operators.generation import GREEDY, GenerationSettings, generate
+from holdfast.operators.scoring import held_out
+from holdfast.plans.evaluation import transfer_matrix, validation_losses
+from holdfast.plans.inference import generate_decodings
 from holdfast.queries import corpus, inputs, learning
 from holdfast.session import literal_table
-from holdfast.sources.tables import SCHEMAS, read_table
+from holdfast.sources.tables import SCHEMAS, read_table, read_tasks
 from holdfast.tasks import QA, TASKS
+from tests.fake_models import DenseModel
 from tests.odd_tables import tokenizer_file
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, physical_plan, rows
 
 PARENTS = {"base": None, "qa": "base", "stress-a/b": "qa"}
 SAMPLING = GenerationSettings(max_new_tokens=1, do_sample=True)
 
 
-class DenseModel:
-    def __init__(self, tables: dict, run: str):
-        (file,) = (row["tokenizer_json"] for row in tables["subword_tokenizers"] if row["run"] == run)
-        self.tokenizer = Tokenizer.from_str(file)
-        ids = self.tokenizer.get_vocab()
-        self.weights = {scope: np.zeros((len(ids), len(ids))) for scope in ("bias", "last", "seen")}
-        for row in tables["next_token_weights"]:
-            if row["run"] == run:
-                self.weights[row["scope"]][ids.get(row["source"], 0), ids[row["token"]]] = row["weight"]
-
-    def log_probabilities(self, ids: list[int]) -> np.ndarray:
-        bias, last, seen = self.weights.values()
-        logits = (bias[0] + last[ids[-1]] + seen[list(set(ids))].sum(0)) / 100
-        return logits - np.log(np.exp(logits).sum())
-
-    def likelihood(self, prompt: str, label: str) -> float:
-        ids, given = self.tokenizer.encode(f"{prompt} {label}").ids, len(self.tokenizer.encode(prompt))
-        return sum(self.log_probabilities(ids[:at])[ids[at]] for at in range(given, len(ids)))
+def callers_models(odd: dict) -> CallerCheckpoints:
+    tables = {name: odd[name] for name in ("subword_tokenizers", "next_token_weights")}
+    return CallerCheckpoints({run: partial(DenseModel, tables, run) for run in PARENTS})
 
 
 def with_ratio(measures: dict, of) -> list[tuple]:
@@ -107,12 +102,59 @@ def test_temperature_and_top_p_shape_the_draws(spark, changes, share):
     assert drawn["n"] / 800 == pytest.approx(share, abs=4 * (share / 800) ** 0.5)
 
 
-def test_every_test_prompt_is_continued_by_the_callers_model_or_the_experiments_own(spark, odd_dir, recorder):
+def test_both_evaluations_take_a_callers_own_models(spark, odd, odd_dir, tmp_path):
+    datasets = [(task, inputs.source(spark, odd_dir, task)) for task in read_tasks(spark, odd_dir)]
+    for job, table in ((validation_losses, "evaluation"), (transfer_matrix, "scores")):
+        callers, own = (
+            job(datasets, models, inputs.families(spark, odd_dir), f"{tmp_path}/{table}")[table].collect()
+            for models in (callers_models(odd), inputs.language_models(spark, odd_dir))
+        )
+        assert_same_rows(callers, own)
+
+
+def test_every_test_prompt_is_continued_by_the_callers_model_or_the_experiments_own(spark, odd, odd_dir):
     tables = [read_table(spark, odd_dir, name) for name in ("next_token_weights", "subword_tokenizers")]
     own, kept_in_tables, callers = (
-        learning.generate_with_language_model(spark, odd_dir, checkpoints=checkpoints)
-        for checkpoints in (None, TableCheckpoints(*tables, max_broadcast_bytes=0), recorder.checkpoints(qa=" so"))
+        rows(learning.generate_with_language_model(spark, odd_dir, checkpoints=checkpoints))
+        for checkpoints in (None, TableCheckpoints(*tables, max_broadcast_bytes=0), callers_models(odd))
     )
-    assert rows(own, "example_id") == rows(inputs.gold(spark, odd_dir), "example_id")
-    assert all(row.raw_generation.endswith(f"Answer:\n{row.continuation}") for row in own.collect())
-    assert rows(own) == rows(kept_in_tables) and set(rows(callers, "continuation")) == {(" so",)}
+    assert own == kept_in_tables == callers
+
+    tests = corpus.render_prompts(spark, odd_dir).where("dataset = 'qa' AND split = 'test'")
+    prompts, models = dict(rows(tests, "example_id", "prompt")), {run: DenseModel(odd, run) for run in PARENTS}
+    assert [row[:2] for row in own] == list(product(PARENTS, prompts))
+    for run, key, greedy, sampled, raw_generation, _ in own:
+        model, given = models[run], models[run].encode(prompts[key])
+        assert greedy == [model.log_probabilities(given + greedy[:at]).argmax() for at in range(len(greedy))]
+        assert all(1 not in ids[:-1] and (ids[-1] == 1 or len(ids) == 16) for ids in (greedy, sampled))
+        assert raw_generation == prompts[key] + model.decode(greedy)
+        for at, drawn in enumerate(sampled):
+            odds = np.exp(model.log_probabilities(given + sampled[:at]) / 0.7)
+            assert odds[odds > odds[drawn]].sum() < 0.9 * odds.sum()
+
+
+def test_each_decoding_is_written_by_run_with_the_examples_own_columns(spark, odd_dir, output):
+    examples, models = inputs.questions(spark, odd_dir).drop("final_decision"), inputs.language_models(spark, odd_dir)
+    decodings = {"greedy": GREEDY, "sampled": replace(SAMPLING, max_new_tokens=3, seed=7)}
+    stored = generate_decodings(examples, models, output, decodings)
+    for name, settings in decodings.items():
+        assert stored[name].columns == ["run", *examples.columns, "prompt", "prediction", "raw_generation"]
+        assert rows(stored[name]) == rows(generate(held_out(examples).repartition(3), models, settings=settings))
+        assert all(f"/{name}/run=" in file for file in stored[name].inputFiles())
+    with pytest.raises(MissingColumnsError, match="context"):
+        generate_decodings(examples.drop("context"), models, output, decodings)
+
+
+def test_large_checkpoints_are_loaded_once_per_worker_and_never_shuffled(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 60})
+    parts = spark.range(2000).selectExpr("if(id < 500, 'a', 'b/c') AS run", "id AS weight")
+    table = CheckpointTable(parts, lambda own: f"{len(own)} {os.getpid()} {uuid4()}", max_broadcast_bytes=100)
+    requests = spark.range(6000).selectExpr("id", "if(id % 2 = 0, 'a', 'b/c') AS wanted")
+    applied = table.apply(requests, "wanted", lambda model, keys: pa.repeat(model, len(keys)), ["id"], "string")
+    plan = physical_plan(applied)
+    assert plan.count("Exchange") == 1 and "weight" not in plan
+
+    found = rows(applied.selectExpr("wanted", "spark_partition_id()", "_result"))
+    used = {(run, task, *model.split()) for run, task, model in found}
+    assert {(run, size) for run, _, size, _, _ in used} == {("a", "500"), ("b/c", "1500")} and len(used) == 120
+    assert len({load for *_, load in used}) == len({(run, worker) for run, _, _, worker, _ in used})

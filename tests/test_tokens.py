@@ -1,6 +1,10 @@
+import random
+import time
 from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -14,7 +18,7 @@ from holdfast.plans.corpus import prepare_finetune_inputs, tokenize_datasets
 from holdfast.queries import corpus, inputs
 from holdfast.session import literal_table
 from holdfast.sources.tables import read_table
-from tests.odd_tables import TEXTS
+from tests.odd_tables import TEXTS, tokenizer_file
 from tests.support import rows
 
 
@@ -64,6 +68,26 @@ def test_each_dataset_is_encoded_as_the_library_does_with_its_parents_file(spark
     assert rows(corpus.tokenize_with_subwords(spark, folder)) == sorted(expected)
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.text("ab", min_size=1, max_size=2)] * 2), unique=True), st.text("ab", max_size=30))
+def test_the_earliest_pair_is_always_merged_first_and_the_leftmost_on_ties(merges, text):
+    merges += [pair for pair in [("a", "a"), ("a", "b"), ("b", "a"), ("b", "b")] if pair not in merges]
+    subwords, tokens = Subwords(tokenizer_file(merges)), list(text)
+    while listed := [(merges.index(pair), at) for at, pair in enumerate(zip(tokens, tokens[1:])) if pair in merges]:
+        at = min(listed)[1]
+        tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
+    assert subwords.encode(text)[1:] == [subwords.ids[token] for token in tokens]
+
+
+def test_a_megabyte_without_a_space_is_encoded_in_seconds(spark, sample_dir):
+    file = dict(read_table(spark, sample_dir, "subword_tokenizers").collect())["qa"]
+    words = " ".join(row.text for row in corpus.training_text(spark, sample_dir).take(200)).split()
+    piece, started = "".join(random.Random(1).choices(words, k=250_000)), time.process_time()
+    ids = Subwords(file).encode(piece)
+    assert time.process_time() - started < 20 and len(piece) > 1_000_000 > len(ids)
+    assert ids == Tokenizer.from_str(file).encode(piece).ids
+
+
 def test_datasets_and_folders_without_a_tokenizer_are_reported(spark, odd_dir, tmp_path):
     tokenizers = SubwordTokenizers(read_table(spark, odd_dir, "subword_tokenizers"))
     families, schema = inputs.families(spark, odd_dir), "dataset string, example_id bigint, split string, text string"
