@@ -1,6 +1,9 @@
 """Small corpora, all made up for the tests."""
 
 import random
+import tracemalloc
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -24,7 +27,8 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own.
 CLASHING = (
     "count row doc data piece size order rank lane start length offset sequence_id spans kept fingerprint "
-    "component_id node parent copies result keep grade page host path rule verdict key part content group _salt"
+    "component_id node parent copies result keep grade page host path rule verdict key part content group _salt "
+    "block near form root shard phrase first_step lines line found removed_lines next reach"
 ).split()
 
 
@@ -42,6 +46,15 @@ def with_clashing_columns(df: DataFrame) -> DataFrame:
     return df.selectExpr("*", *[f"'extra' AS `{name}`" for name in [*CLASHING, "dotted.name"]])
 
 
+def with_peak_memory(compute: Callable[[], Any]) -> tuple[Any, int]:
+    """The result, and the most bytes that Python and NumPy held for it at one time."""
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def library_tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_path(name))
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
 from zlib import crc32
 
 import duckdb
@@ -44,11 +45,24 @@ def kept_bytes(texts: dict[int, str]) -> dict[int, bytes]:
     return {key: np.frombuffer((text or "").encode(), np.uint8)[~removed[key]].tobytes() for key, text in texts.items()}
 
 
-def test_url_verdicts_match_their_sql(spark, sample_dir):
+@pytest.mark.parametrize("query", [queries.url_verdicts, queries.top_collocations, queries.line_rule_verdicts])
+def test_a_query_matches_its_sql(spark, sample_dir, query):
     connection = duckdb.connect()
-    connection.read_parquet(table_path(sample_dir, "pages")).create_view("pages")
-    expected = connection.execute(queries_sql.URL_VERDICTS).fetchall()
-    assert_same_rows(queries.url_verdicts(spark, sample_dir).collect(), expected)
+    for name in ("pages", "documents"):
+        connection.read_parquet(table_path(sample_dir, name)).create_view(name)
+    expected = connection.execute(getattr(queries_sql, query.__name__.upper())).fetchall()
+    assert expected
+    assert_same_rows(query(spark, sample_dir).collect(), expected)
+
+
+def test_every_token_is_packed_once(spark, folder, texts):
+    pieces, library, expected = queries.packed_sequences(spark, folder), library_tokenizer(queries.BYTE_TOKENIZER), []
+    for key, text in texts.items():
+        ids = np.array([*library_ids(library, text), 0], ID)
+        cuts = enumerate(pairwise(sorted({0, *range(len(ids), 0, -2048)})))
+        expected += [(key, piece, start, end - start, crc32(ids[start:end])) for piece, (start, end) in cuts]
+    assert rows(pieces.drop("sequence_id", "offset")) == expected
+    assert count_valid_sequences(pieces.collect(), 2048) <= sum(piece[3] for piece in expected) // 2048 + 2
 
 
 def test_digests_of_ids_and_of_kept_bytes(spark, folder, texts):
@@ -111,6 +125,8 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, fold
         queries.simhash_components,
         queries.token_file_round_trip,
         queries.embedding_components,
+        queries.top_collocations,
+        queries.line_rule_verdicts,
         corpus_pipeline.run,
     ],
 )
