@@ -1,12 +1,12 @@
 """Collocations: phrases whose words occur together much more often than their parts would suggest."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.phrases import MAX_WORDS, MIN_COUNT, frequent_phrases
+from holdfast.operators.ordering import number_sorted
 from holdfast.operators.skew import join_spread
-from holdfast.session import parallelism
-from holdfast.sources.storage import materialize_steps
+from holdfast.sources.storage import materialize, materialize_steps
 
 TOP = 2000
 ABSORB_PERCENT = 100
@@ -66,9 +66,6 @@ def _not_absorbed(phrases: DataFrame, percent: int) -> DataFrame:
 
 
 def _best_per_language(scored: DataFrame, top: int) -> DataFrame:
-    """The best of each lane first, so that a large language does not meet in one task."""
-    lane = F.pmod(F.xxhash64("phrase"), F.lit(parallelism(scored.sparkSession)))
-    for group in (["lang", lane], ["lang"]):
-        best_first = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        scored = scored.withColumn("rank", F.row_number().over(best_first).cast("bigint")).where(F.col("rank") <= top)
-    return scored
+    """Ranked by a distributed sort, so that a large language does not meet in one task."""
+    numbered = number_sorted(materialize(scored), ["lang"], [F.desc("score"), F.desc("a"), "phrase"], "rank")
+    return numbered.withColumn("rank", F.col("rank") + 1).where(F.col("rank") <= top)

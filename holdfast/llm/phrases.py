@@ -185,7 +185,8 @@ def _mark(reached_in: np.ndarray, phrases: DataFrame, step: int) -> int:
 
     slots = phrases.select(slot_of("phrase", F.xxhash64("lang")).alias("slot"), "first_step")
     of_word = [F.expr("bit_or(shiftleft(1L, int(slot % 64)))"), F.max("first_step")]
-    places, bits, first_steps = (part.to_numpy() for part in slots.groupBy(F.expr("slot div 64")).agg(*of_word).toArrow())
+    bitmap = slots.groupBy(F.expr("slot div 64")).agg(*of_word).toArrow()
+    places, bits, first_steps = (column.to_numpy() for column in bitmap)
     set_bits = np.flatnonzero(np.unpackbits(bits.astype("<i8").view(np.uint8), bitorder="little"))
     marked = places[set_bits // 64] * 64 + set_bits % 64
     reached_in[marked] = np.minimum(reached_in[marked], step)
