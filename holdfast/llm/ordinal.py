@@ -1,97 +1,162 @@
-"""Cumulative-link regression: ``P(grade >= k) = sigmoid(score - threshold[k])`` with one score for all grades."""
+"""Cumulative-link regression: ``P(grade >= k) = sigmoid(score - threshold[k])`` with one score for all grades.
 
-from collections.abc import Sequence
+The likelihood is maximised under an L1 penalty over all hashed weights, by orthant-wise quasi-Newton steps (Andrew
+and Gao, 2007). Most weights stay zero, so the steps are taken on a working set, which grows until no weight
+outside it wants to move. Time and memory follow the entries of the features, however many weights are needed.
+"""
+
+from collections import deque
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
 from holdfast.llm.text_features import N_FEATURES, Features
 
-_NEW_WEIGHTS_PER_PASS = 48
-_NEWTON_STEPS = 15
-_NEGLIGIBLE = 0.02
+_FIRST_WORKING_SET = 64
+_REMEMBERED_STEPS = 20
+_SUFFICIENT_FALL = 1e-4
+# A column that is filled in this share of the rows is multiplied faster as a dense one.
+_DENSE_SHARE = 0.2
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def fit(blocks: Sequence[Features], levels: np.ndarray, penalty: float, passes: int) -> tuple[np.ndarray, ...]:
+def fit(
+    blocks: Sequence[Features], levels: np.ndarray, penalty: np.ndarray | float, tolerance: float
+) -> tuple[np.ndarray, ...]:
     """The columns that have a weight, their weights, and the rising thresholds between the levels.
 
-    The ``blocks`` together are the features, and ``levels`` numbers each row's grade from 0 without gaps.
-    The likelihood is maximised under an L1 ``penalty``. Each pass admits the columns that would raise it
-    most, and fits all admitted ones.
+    The ``blocks`` together are the features, and ``levels`` numbers each row's grade from 0 without gaps. The
+    ``penalty`` is positive, and may differ by column. The fit ends when the penalised loss has no slope above
+    ``tolerance`` along any weight or threshold, or falls no further.
     """
-    columns, weights = np.empty(0, np.int64), np.empty(0)
-    below = np.cumsum(np.bincount(levels))[:-1]
-    thresholds = np.log(below / (len(levels) - below))
-    scores = np.zeros(len(levels))
-    for _ in range(passes):
-        cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
-        too_low, too_high = sigmoid(cuts[levels] - scores), sigmoid(scores - cuts[levels + 1])
-        pull, doubt = too_low - too_high, too_low * (1 - too_low) + too_high * (1 - too_high)
-        slope, curvature = np.zeros(N_FEATURES), np.ones(N_FEATURES)
+    below, penalties = np.cumsum(np.bincount(levels))[:-1], np.full(N_FEATURES, penalty, float)
+    weights, thresholds = np.zeros(N_FEATURES), np.log(below / (len(levels) - below))
+    scores, lowest = np.zeros(len(levels)), np.inf
+    while True:
+        misfit, by_score, by_threshold, doubt = _misfit(scores, thresholds, levels)
+        slopes, curvatures = np.zeros(N_FEATURES), penalties.copy()
         for block in blocks:
-            np.add.at(slope, block.columns, pull[block.rows] * block.values)
-            np.add.at(curvature, block.columns, doubt[block.rows] * block.values**2)
-        gain = np.maximum(abs(slope) - penalty, 0) ** 2 / curvature
-        gain[columns] = 0
-        candidates = np.flatnonzero(gain)
-        if not len(candidates):
-            break
-        new = candidates[np.argsort(-gain[candidates], kind="stable")[:_NEW_WEIGHTS_PER_PASS]]
-        columns, weights = np.concatenate([columns, new]), np.pad(weights, (0, len(new)))
-        table = _dense(blocks, columns, len(levels))
-        weights, thresholds = _maximise(table, levels, weights, thresholds, penalty)
-        scores, used = table @ weights, abs(weights) > _NEGLIGIBLE
-        columns, weights = columns[used], weights[used]
-    return columns, weights, thresholds
-
-
-def _dense(blocks: Sequence[Features], columns: np.ndarray, count: int) -> np.ndarray:
-    place = np.full(N_FEATURES, -1, np.int32)
-    place[columns] = np.arange(len(columns))
-    table = np.zeros((count, len(columns)))
-    for block in blocks:
-        wanted = np.flatnonzero(place[block.columns] >= 0)
-        np.add.at(table, (block.rows[wanted], place[block.columns[wanted]]), block.values[wanted])
-    return table
-
-
-def _maximise(
-    table: np.ndarray, levels: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, penalty: float
-) -> list[np.ndarray]:
-    """Damped Newton steps, with the penalty replaced at each by the parabola that touches it.
+            np.add.at(slopes, block.columns, by_score[block.rows] * block.values)
+            np.add.at(curvatures, block.columns, doubt[block.rows] * block.values**2)
+        unrest, used = abs(_penalised(slopes, weights, penalties)), np.flatnonzero(weights)
+        steepest, loss = max(unrest.max(), abs(by_threshold).max()), misfit + penalties[used] @ abs(weights[used])
+        if steepest <= tolerance or loss >= lowest:
+            return used, weights[used], thresholds
+
+        wanting, lowest = np.flatnonzero((unrest > 0) & (weights == 0)), loss
+        by_gain = wanting[np.argsort(-(unrest[wanting] ** 2) / curvatures[wanting], kind="stable")]
+        columns = np.unique([*used, *by_gain[: max(_FIRST_WORKING_SET, len(used))], unrest.argmax()])
+        table = _Table(blocks, columns, doubt)
+        # While much is left out of the working set, an exact fit within it would be wasted.
+        enough = max(tolerance / 2, min(penalties.min(), steepest / 10))
+        weights[columns], thresholds = _refit(table, levels, weights[columns], thresholds, penalties[columns], enough)
+        scores = table.times(weights[columns])
+
+
+class _Table:
+    """Some columns of the features, with their ``means`` and ``spreads`` among the rows that are in ``doubt``."""
+
+    def __init__(self, blocks: Sequence[Features], columns: np.ndarray, doubt: np.ndarray):
+        place = np.full(N_FEATURES, -1, np.int32)
+        place[columns] = np.arange(len(columns))
+        picked = [(block, np.flatnonzero(place[block.columns] >= 0)) for block in blocks]
+        rows, hashed, values = map(np.concatenate, zip(*([part[at] for part in block] for block, at in picked)))
+        places, self._width = place[hashed], len(columns)
+        self.means = np.bincount(places, doubt[rows] * values, self._width) / doubt.sum()
+        self.spreads = np.bincount(places, doubt[rows] * values**2, self._width) - self.means**2 * doubt.sum()
+
+        self._is_dense = np.bincount(places, minlength=self._width) > _DENSE_SHARE * len(doubt)
+        self._dense, dense = np.zeros((self._is_dense.sum(), len(doubt))), self._is_dense[places]
+        np.add.at(self._dense, ((np.cumsum(self._is_dense) - 1)[places[dense]], rows[dense]), values[dense])
+        self._sparse = Features(rows[~dense].astype(np.intp), places[~dense].astype(np.intp), values[~dense])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        rows, places, values = self._sparse
+        of_dense = np.einsum("ij,i->j", self._dense, weights[self._is_dense])
+        return of_dense + np.bincount(rows, weights[places] * values, len(of_dense))
+
+    def weighted_sums(self, by_row: np.ndarray) -> np.ndarray:
+        rows, places, values = self._sparse
+        sums = np.bincount(places, by_row[rows] * values, self._width).astype(float)
+        sums[self._is_dense] = np.einsum("ij,j->i", self._dense, by_row)
+        return sums
+
+
+def _misfit(scores: np.ndarray, thresholds: np.ndarray, levels: np.ndarray) -> tuple[float, *tuple[np.ndarray, ...]]:
+    """The negative log-likelihood, its slopes along the scores and the thresholds, and its curvature along the scores.
 
     A row's probability is the product of being above its lower threshold, being below its upper one,
     and ``1 - exp(-gap)`` between the two. That last factor keeps the thresholds in order.
     """
-    width, n_rows = len(weights), np.bincount(levels)
-    # For each row, which threshold lies below its grade and which above; none at the ends of the scale.
-    lower, upper = (np.eye(len(n_rows), len(thresholds), shift)[levels] for shift in (-1, 0))
-    gaps, in_gaps = np.diff(np.eye(len(thresholds)), axis=0), n_rows[1:-1]
+    cuts, gaps, in_gaps = np.concatenate([[-np.inf], thresholds, [np.inf]]), np.diff(thresholds), np.bincount(levels)
+    shortfalls = np.stack([cuts[levels] - scores, scores - cuts[levels + 1]])
+    too_low, too_high = chances = sigmoid(shortfalls)
+    misfit = (shortfalls.clip(0) - np.log(np.maximum(chances, 1 - chances))).sum()
+    by_threshold = np.bincount(levels, too_low)[1:] - np.bincount(levels, too_high)[:-1]
+    by_threshold += np.diff(in_gaps[1:-1] * np.exp(-gaps) / -np.expm1(-gaps), prepend=0, append=0)
+    doubt = (chances * (1 - chances)).sum(axis=0)
+    return misfit - in_gaps[1:-1] @ np.log(-np.expm1(-gaps)), too_high - too_low, by_threshold, doubt
+
+
+def _penalised(slopes: np.ndarray, point: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """The slopes with the penalty's added. At zero, that holds a weight back as far as it can."""
+    return np.where(point != 0, slopes + penalty * np.sign(point), slopes - slopes.clip(-penalty, penalty))
+
 
-    def shortfalls(point: np.ndarray) -> np.ndarray:
-        scores, cuts = table @ point[:width], np.concatenate([[-np.inf], point[width:], [np.inf]])
-        return np.stack([cuts[levels] - scores, scores - cuts[levels + 1]])
+def _refit(
+    table: _Table, levels: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, penalty: np.ndarray, enough: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best weights and thresholds. The latter are counted from the mean score, so that they move along with it."""
+    width = len(weights)
 
-    def loss(point: np.ndarray, ridge: np.ndarray) -> float:
+    def smooth(point: np.ndarray) -> tuple[float, np.ndarray]:
         if (np.diff(point[width:]) <= 0).any():
-            return np.inf
-        misfit = np.logaddexp(0, shortfalls(point)).sum() - in_gaps @ np.log(-np.expm1(-np.diff(point[width:])))
-        return misfit + ridge @ point**2 / 2
-
-    point = np.concatenate([weights, thresholds])
-    for step in range(_NEWTON_STEPS):
-        ridge = np.pad(penalty / (abs(point[:width]) + 0.5**step), (0, len(thresholds)), constant_values=1e-6)
-        (too_low, too_high), odds = sigmoid(shortfalls(point)), 1 / np.expm1(np.diff(point[width:]))
-        slope = np.append((too_high - too_low) @ table, too_low @ lower - too_high @ upper - in_gaps * odds @ gaps)
-        doubt = lower * (too_low * (1 - too_low))[:, None] + upper * (too_high * (1 - too_high))[:, None]
-        of_thresholds = np.diag(doubt.sum(axis=0)) + gaps.T * (in_gaps * odds * (1 + odds)) @ gaps
-        across = -table.T @ doubt
-        curvature = np.block([[table.T * doubt.sum(axis=1) @ table, across], [across.T, of_thresholds]])
-        move, now = np.linalg.solve(curvature + np.diag(ridge), slope + ridge * point), loss(point, ridge)
-        while loss(point - move, ridge) > now:
+            return np.inf, point
+        scores = table.times(point[:width]) - table.means @ point[:width]
+        misfit, by_score, by_threshold, _ = _misfit(scores, point[width:], levels)
+        return misfit, np.append(table.weighted_sums(by_score) - table.means * by_score.sum(), by_threshold)
+
+    doubt = _misfit(table.times(weights), thresholds, levels)[-1]
+    scales = 1 / np.append(table.spreads + penalty, np.full(len(thresholds), 1 + doubt.sum() / len(thresholds)))
+    start = np.append(weights, thresholds - table.means @ weights)
+    point = _descend(smooth, start, np.pad(penalty, (0, len(thresholds))), scales, enough)
+    return point[:width], point[width:] + table.means @ point[:width]
+
+
+def _descend(
+    smooth: Callable, point: np.ndarray, penalties: np.ndarray, scales: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Minimise ``smooth``, which gives a value and its slopes, plus the penalties. No step takes a weight past 0."""
+    (misfit, slopes), steps = smooth(point), deque(maxlen=_REMEMBERED_STEPS)
+    while abs(steepest := _penalised(slopes, point, penalties)).max() > tolerance:
+        signs = np.where(point != 0, np.sign(point), -np.sign(steepest))
+        move, loss = -_newton_estimate(steepest, steps, scales, signs != 0), misfit + penalties @ abs(point)
+        while True:
+            trial = np.where((penalties > 0) & ((point + move) * signs <= 0), 0, point + move)
+            misfit, new_slopes = smooth(trial)
+            fall = loss - misfit - penalties @ abs(trial)
+            if fall > max(0, _SUFFICIENT_FALL * steepest @ (point - trial)):
+                break
+            if np.allclose(trial, point, rtol=1e-12, atol=1e-12):
+                return point
             move /= 2
-        point -= move
-    return np.split(point, [width])
+        steps.append((trial - point, new_slopes - slopes))
+        point, slopes = trial, new_slopes
+    return point
+
+
+def _newton_estimate(slopes: np.ndarray, steps: Sequence[tuple], scales: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """The slopes divided by the curvature that the last steps showed along the ``free`` coordinates."""
+    pairs = [(moved * free, change * free) for moved, change in steps]
+    pairs = [(moved, change, product) for moved, change in pairs if (product := moved @ change) > 0]
+    estimate, shares = slopes.copy(), []
+    for moved, change, product in reversed(pairs):
+        shares.append(moved @ estimate / product)
+        estimate -= shares[-1] * change
+    estimate *= scales * (pairs[-1][2] / (pairs[-1][1] ** 2 @ scales) if pairs else 1)
+    for moved, change, product in pairs:
+        estimate += (shares.pop() - change @ estimate / product) * moved
+    return estimate

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import InputError, require_columns
 from holdfast.llm import ordinal
 from holdfast.llm.arrays import apply_sliced, binary_array, bounds_of, slices, struct_array, unpack
-from holdfast.llm.text_features import N_FEATURES, Features, hashed_features
+from holdfast.llm.text_features import N_FEATURES, Features, hashed_features, rarity
 from holdfast.sources.storage import materialize, scratch_scope
 
 MAX_EXAMPLES = 20_000
@@ -49,7 +49,8 @@ class QualityModel:
     def grade(self, docs: DataFrame, min_grade: float, min_probability: float = 0.5) -> DataFrame:
         """For every row, repeated or not: ``doc_id``, the fields of :meth:`assess`, and whether to ``keep`` it.
 
-        A null text is graded as an empty one. A probability of exactly ``min_probability`` is enough.
+        A null text is graded as an empty one. A probability of exactly ``min_probability`` is enough. A text of any
+        length is graded whole, in about five bytes of memory for each of its own.
         """
         assessed = docs.select("doc_id", self.assess("text", min_grade).alias("result")).select("doc_id", "result.*")
         return assessed.withColumn("keep", F.col("tail_probability") >= min_probability)
@@ -60,13 +61,15 @@ class QualityModel:
 
 
 def fit_quality(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXAMPLES, penalty: float = 0.3, passes: int = 5
+    docs: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXAMPLES, penalty: float = 0.3, tolerance: float = 0.05
 ) -> QualityModel:
     """Fit a model to ``ratings`` (``doc_id``, ``grade``; higher is better) of the whole texts of ``docs``.
 
     Of more than ``max_examples`` ratings, so many are drawn by a hash of the id; only their features are
     collected. Ratings with a null field or without a document are ignored, a repeated one counts once, and
-    different ratings of a document each count. ``penalty`` and ``passes`` are those of :func:`ordinal.fit`.
+    different ratings of a document each count. ``penalty`` and ``tolerance`` are those of :func:`ordinal.fit`.
+    A common word's weight costs more, since those that fit by chance would add up in a long text. The number of
+    weights has no limit but that of the hashed columns.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     rated = require_columns(ratings, ["doc_id", "grade"], "the ratings").select("doc_id", F.col("grade").cast("double"))
@@ -88,7 +91,7 @@ def fit_quality(
         (columns, bounds), (values, _) = unpack(batch["columns"]), unpack(batch["values"])
         rows = np.arange(first_row, first_row + len(batch), dtype=np.min_scalar_type(len(table)))
         blocks.append(Features(np.repeat(rows, np.diff(bounds) // 4), columns.view(np.int32), values.view(np.float32)))
-    return QualityModel(grades, *ordinal.fit(blocks, levels, penalty, passes))
+    return QualityModel(grades, *ordinal.fit(blocks, levels, penalty / rarity(blocks, len(levels)), tolerance))
 
 
 def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

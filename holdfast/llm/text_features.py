@@ -1,11 +1,13 @@
 """Hashed features of whole texts, computed for many texts at once."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.arrays import run_bounds, scramble, unpack, words_at
+from holdfast.llm.arrays import scramble, unpack, words_at
+from holdfast.llm.words import Stretch, stretches
 
 HASH_BITS = 20
 N_FEATURES = 1 << HASH_BITS
@@ -16,6 +18,7 @@ _SHARE_STEPS = np.array([0.15, 0.3, 0.5, 0.7])
 _WORD_COUNT_STEPS = 2 ** np.arange(1, 7)
 # The few measures are less likely than one of many words to fit by chance, so their weights cost less.
 _MEASURE_SCALE = 4
+_STEP_BYTES = 1 << 19
 
 # The shape of each byte: white space, lower case or not ASCII, upper case, digit, stop or comma, any other sign.
 _SPACE, _LOWER, _UPPER, _DIGIT, _STOP, _SIGN = range(6)
@@ -26,6 +29,11 @@ _SHAPES[ord("a") : ord("z") + 1] = _SHAPES[128:] = _LOWER
 _SHAPES[ord("A") : ord("Z") + 1] = _UPPER
 _SHAPES[ord("0") : ord("9") + 1] = _DIGIT
 _SHAPES[list(b".,")] = _STOP
+_NO_LETTERS = bytes(byte for byte in range(256) if _SHAPES[byte] not in (_LOWER, _UPPER))
+
+# The measures are the shares of shapes and of two kinds of repetition, their steps, and the steps of the word count.
+_N_MEASURES = (_N_SHAPES**2 + 2) * (1 + len(_SHARE_STEPS)) + len(_WORD_COUNT_STEPS)
+_MEASURE_COLUMNS = (scramble(np.arange(_N_MEASURES, dtype=np.uint64)) >> 64 - HASH_BITS).astype(np.int64)
 
 
 class Features(NamedTuple):
@@ -43,58 +51,74 @@ def hashed_features(texts: pa.Array) -> Features:
     run of letters, known by its length and its first and last eight bytes, whatever its case. Null is empty.
     """
     data, bounds = unpack(texts)
-    shapes = np.frombuffer(data.tobytes().translate(_SHAPES.tobytes()), np.uint8)
-    first_of_text = np.zeros(len(data) + 1, bool)
-    first_of_text[bounds] = True
-    letter = np.pad((shapes == _LOWER) | (shapes == _UPPER), 1)
-    starts = np.flatnonzero(letter[1:] & (~letter[:-1] | first_of_text))
-    lengths = (np.flatnonzero(letter[:-1] & (~letter[1:] | first_of_text)) - starts).astype(np.uint64)
-    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
-
-    eight_bytes, unused_bits = words_at(data), 64 - 8 * np.minimum(lengths, 8)
-    heads = eight_bytes[starts] | _CASE_BITS
-    words, long = scramble(heads << unused_bits), np.flatnonzero(lengths > 8)
-    tails = eight_bytes[starts[long] + lengths[long].astype(np.int64) - 8] | _CASE_BITS
-    words[long] = scramble(words[long] + lengths[long] + scramble(tails) * 3)
-    stemmed = [np.flatnonzero(lengths > size) for size in _STEM_BYTES]
-    stems = [scramble((heads[own] << 64 - 8 * size) + 1) for own, size in zip(stemmed, _STEM_BYTES)]
-    owners = np.concatenate([rows, *(rows[own] for own in stemmed)])
-    present = _distinct(owners, np.concatenate([words, *stems]), HASH_BITS)
-
-    shares = np.hstack([_shape_shares(shapes, bounds), _repetition(rows, words, len(texts))])
+    present, triples = np.empty(0, np.int64), [np.empty(0, np.int64)]
+    n_words, n_doubled, n_triples = np.zeros((3, len(texts)), np.int64)
+    for stretch in stretches(data, bounds, _NO_LETTERS, _STEP_BYTES, ahead=2):
+        (words, owners, hashes), rows = _words_and_stems(stretch), np.append(stretch.rows, [-1, -1])
+        present = _distinct(np.append(present, _packed(owners, hashes, HASH_BITS)))
+        two, three = (np.flatnonzero(rows[: stretch.n_words] == rows[skip:][: stretch.n_words]) for skip in (1, 2))
+        triples.append(_distinct(_packed(rows[three], words[three + 2] + words[three + 1] * 3 + words[three] * 5, 32)))
+        n_words += np.bincount(rows[: stretch.n_words], minlength=len(texts))
+        n_doubled += np.bincount(rows[two[words[two] == words[two + 1]]], minlength=len(texts))
+        n_triples += np.bincount(rows[three], minlength=len(texts))
+
+    # Repetition is the share of words that repeat the one before, and of word triples that occurred before.
+    triples = np.concatenate(triples)
+    n_different = np.diff(np.searchsorted(_distinct(triples), np.arange(len(texts) + 1) << 32))
+    repetition = np.column_stack([n_doubled, n_triples - n_different]) / np.maximum(n_words, 1)[:, None]
+    shares = np.hstack([_shape_shares(data, bounds), repetition])
     above = (shares[:, :, None] > _SHARE_STEPS).reshape(len(texts), shares.shape[1] * len(_SHARE_STEPS))
-    shorter = np.bincount(rows, minlength=len(texts))[:, None] < _WORD_COUNT_STEPS
+    shorter = n_words[:, None] < _WORD_COUNT_STEPS
     measures = _MEASURE_SCALE * np.hstack([shares, above, shorter], dtype=np.float32)
     measure_rows, kinds = np.nonzero(measures)
-    measure_columns = (scramble(kinds.astype(np.uint64)) >> 64 - HASH_BITS).astype(np.int64)
     return Features(
         np.concatenate([present >> HASH_BITS, measure_rows]),
-        np.concatenate([present % N_FEATURES, measure_columns]),
+        np.concatenate([present % N_FEATURES, _MEASURE_COLUMNS[kinds]]),
         np.concatenate([np.ones(len(present), np.float32), measures[measure_rows, kinds]]),
     )
 
 
-def _shape_shares(shapes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def rarity(blocks: Sequence[Features], n_texts: int) -> np.ndarray:
+    """For each column, the inverse document frequency of its words as a share of the greatest; 1 for a measure."""
+    holders = np.zeros(N_FEATURES, np.int64)
+    for block in blocks:
+        np.add.at(holders, block.columns, 1)
+    holders[_MEASURE_COLUMNS] = 1
+    return 1 - np.log(holders.clip(1)) / np.log(n_texts + 1)
+
+
+def _words_and_stems(stretch: Stretch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each word; and the text and hash of each word and stem."""
+    starts, lengths = stretch.starts, (stretch.ends - stretch.starts).astype(np.uint64)
+    eight_bytes, unused_bits = words_at(stretch.data), 64 - 8 * np.minimum(lengths, 8)
+    heads = eight_bytes[starts] | _CASE_BITS
+    words, long = scramble(heads << unused_bits), np.flatnonzero(lengths > 8)
+    tails = eight_bytes[stretch.ends[long] - 8] | _CASE_BITS
+    words[long] = scramble(words[long] + lengths[long] + scramble(tails) * 3)
+    stemmed = [np.flatnonzero(lengths > size) for size in _STEM_BYTES]
+    stems = [scramble((heads[own] << 64 - 8 * size) + 1) for own, size in zip(stemmed, _STEM_BYTES)]
+    owners = np.concatenate([stretch.rows, *(stretch.rows[own] for own in stemmed)])
+    return words, owners, np.concatenate([words, *stems])
+
+
+def _shape_shares(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per text, the root of the share of each pair of neighbouring shapes."""
     sizes, kinds = np.diff(bounds), _N_SHAPES**2
-    previous = np.pad(shapes, (1, 0))
-    previous[bounds] = _SPACE
-    cells = np.repeat(np.arange(len(sizes)) * kinds, sizes) + (previous[:-1] * _N_SHAPES + shapes)
-    return np.sqrt(np.bincount(cells, minlength=len(sizes) * kinds).reshape(-1, kinds) / np.maximum(sizes, 1)[:, None])
-
-
-def _repetition(rows: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
-    """Per text, the share of words that repeat the one before, and of word triples that occurred before."""
-    totals = np.maximum(np.bincount(rows, minlength=count), 1)
-    doubled = np.bincount(rows[1:][(rows[1:] == rows[:-1]) & (words[1:] == words[:-1])], minlength=count)
-    whole = rows[2:] == rows[:-2]
-    triples = (words[2:] + words[1:-1] * 3 + words[:-2] * 5)[whole]
-    again = np.bincount(rows[2:][whole], minlength=count)
-    again -= np.bincount(_distinct(rows[2:][whole], triples, 32) >> 32, minlength=count)
-    return np.column_stack([doubled, again]) / totals[:, None]
-
-
-def _distinct(rows: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The distinct pairs of a row and the top ``bits`` of a hash, packed into one integer each."""
-    packed = np.sort(rows << bits | (hashes >> 64 - bits).astype(np.int64))
-    return packed[run_bounds(packed)[:-1]]
+    counts = np.zeros(len(sizes) * kinds, np.int64)
+    for start in range(0, len(data), _STEP_BYTES):
+        shapes = np.frombuffer(data[start : start + _STEP_BYTES].tobytes().translate(_SHAPES.tobytes()), np.uint8)
+        previous, own = np.append(_SHAPES[data[start - 1]], shapes), (bounds - start).clip(max=len(shapes))
+        previous[own[own >= 0]] = _SPACE
+        cells = np.repeat(np.arange(len(sizes)) * kinds, np.diff(own.clip(0))) + (previous[:-1] * _N_SHAPES + shapes)
+        counts += np.bincount(cells, minlength=len(counts))
+    return np.sqrt(counts.reshape(-1, kinds) / np.maximum(sizes, 1)[:, None])
+
+
+def _packed(rows: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
+    """A row and the top ``bits`` of a hash, as one integer."""
+    return rows << bits | (hashes >> 64 - bits).astype(np.int64)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values.sort()
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]

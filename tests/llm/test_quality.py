@@ -1,14 +1,16 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from holdfast.errors import InputError
-from holdfast.llm import ordinal, quality
-from holdfast.llm.queries import CLEAN, JUNK, TOXIC, labelled_quality_model
-from holdfast.llm.text_features import Features, hashed_features
+from holdfast.llm import ordinal, quality, text_features
+from holdfast.llm.queries import CLEAN, JUNK, TOXIC, labelled_quality_model, quality_grades
+from holdfast.llm.text_features import N_FEATURES, Features, hashed_features
 from holdfast.session import literal_table
 from holdfast.sources.tables import read_table
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_peak_memory
 from tests.support import data_dir, rows
 
 
@@ -21,13 +23,56 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     table, truth, cuts = chance.random((20_000, 6)) < 0.4, np.array([2, -1.5, 1, 0, 0, 0]), [-1, 0.5, 2]
     levels = np.searchsorted(cuts, table @ truth + chance.logistic(size=len(table)))
     features = Features(*np.nonzero(table), np.ones(table.sum()))
-    columns, weights, thresholds = ordinal.fit([features], levels, penalty=1.0, passes=3)
+    columns, weights, thresholds = ordinal.fit([features], levels, penalty=1.0, tolerance=0.05)
     assert np.allclose(np.bincount(columns, weights, 6), truth, atol=0.1) and np.allclose(thresholds, cuts, atol=0.1)
 
 
-def test_a_text_has_the_same_features_in_any_batch():
+def test_no_small_change_of_a_weight_or_threshold_improves_the_fit():
+    chance, penalty = np.random.default_rng(2), 0.5
+    table = (chance.random((600, 300)) < np.linspace(0.005, 0.3, 300)) * chance.choice([1, 4], 300)
+    levels = np.searchsorted([-2, 0, 3], table[:, ::9] @ chance.normal(size=34) + chance.logistic(size=600))
+    columns, weights, cuts = ordinal.fit([Features(*np.nonzero(table), table[table > 0])], levels, penalty, 1e-3)
+
+    def loss(point: np.ndarray) -> float:
+        tails = 1 / (1 + np.exp([-np.inf, *point[300:], np.inf] - (table @ point[:300])[:, None]))
+        return -np.log(-np.diff(tails)[np.arange(600), levels]).sum() + penalty * abs(point[:300]).sum()
+
+    fitted = np.append(np.bincount(columns, weights, 300), cuts)
+    assert min(loss(fitted + step) for step in 1e-4 * np.vstack([np.eye(303), -np.eye(303)])) > loss(fitted) - 2e-7
+
+
+def test_any_of_600_words_can_mark_a_bad_text(spark):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("bcdfghjklmnpqrstvwxz", k=5)) for _ in range(1200)]
+    texts = [(n, f"{prose(n, 20)} {draw.choice(words[n % 2 :: 2])}") for n in range(14_000)]
+    model = quality.fit_quality(documents(spark, texts), ratings(spark, [(n, float(n % 2)) for n in range(12_000)]))
+    graded = model.grade(documents(spark, texts[12_000:]), 1).selectExpr("doc_id % 2 AS grade", "int(keep)")
+    (_, bad_kept), (_, good_kept) = rows(graded.groupBy("grade").avg("keep"))
+    assert bad_kept < 0.05 and good_kept > 0.95 and len(model.weights) >= 570
+
+
+def test_the_query_matches_a_dense_computation(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    model, found = labelled_quality_model(docs, sample_dir), rows(quality_grades(spark, sample_dir))
+    for (key, text), (found_key, *values, keep) in zip(rows(docs, "doc_id", "text"), found, strict=True):
+        features = hashed_features(pa.array([text], pa.string()))
+        score = np.bincount(features.columns, features.values, N_FEATURES)[model.columns] @ model.weights
+        not_toxic, clean = np.exp(-np.logaddexp(0, model.thresholds - score))
+        assert (found_key, keep) == (key, clean >= 0.5) and np.allclose(values, [score, not_toxic + clean, clean])
+
+
+def test_a_very_long_text_is_featurized_in_little_memory():
+    text = pa.array([prose(1, 100_000) * 20])
+    features, peak = with_peak_memory(lambda: hashed_features(text))
+    assert len(features.rows) > 1000 and peak < 5 * text.nbytes
+
+
+@pytest.mark.parametrize("step_bytes", [3, 100, 1 << 20])
+def test_a_text_has_the_same_features_in_any_batch_and_by_steps_of_any_size(monkeypatch, step_bytes):
     texts = [*ODD_TEXTS, "one", "one one", prose(1, 50)]
-    together = hashed_features(pa.array(texts, pa.string()))
+    with monkeypatch.context() as patch:
+        patch.setattr(text_features, "_STEP_BYTES", step_bytes)
+        together = hashed_features(pa.array(texts, pa.string()))
     for index, text in enumerate(texts):
         alone, own = hashed_features(pa.array([text], pa.string())), together.rows == index
         assert sorted(zip(alone.columns, alone.values)) == sorted(zip(together.columns[own], together.values[own]))
