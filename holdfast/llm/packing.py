@@ -16,9 +16,6 @@ from holdfast.operators.ordering import rows_before
 from holdfast.sources.storage import materialize
 
 CAPACITY = 2048
-# Lengths are planned exactly up to this capacity, and rounded up to a grid of as many steps beyond it.
-# That bounds the plan at about 350,000 patterns, whatever the corpus.
-_MAX_PLANNED_LENGTHS = 2048
 
 
 def cut_pieces(docs: DataFrame, tokenizer: FileTokenizer, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -53,17 +50,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Other columns are kept, and any named like the two new ones are replaced. Repeated rows each get a place.
     The result does not depend on the order of the rows. A length that is null, 0 or too large is an error.
+    An empty table stays empty.
     """
     pieces = materialize(require_columns(pieces, ["length"], "the pieces").drop("sequence_id", "offset"))
-    step = -(-capacity // _MAX_PLANNED_LENGTHS)
-    histogram = np.zeros(capacity // step + 1, np.int64)
-    on_grid = F.least(F.ceil(F.col("length") / step), F.lit(len(histogram) - 1)).cast("int")
+    histogram = np.zeros(capacity + 1, np.int64)
     stored_at = pieces.metadataColumn("_metadata")
     rows = pieces.select(
         F.struct(stored_at["file_name"], stored_at["row_index"]).alias("row"),
         F.struct("*").alias("piece"),
         "length",
-        F.when(F.col("length").between(1, capacity), on_grid).otherwise(0).alias("size"),
+        F.when(F.col("length").between(1, capacity), F.col("length").cast("int")).otherwise(0).alias("size"),
         F.xxhash64(*[f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind]).alias("order"),
     )
     for size, count in rows.groupBy("size").count().collect():
@@ -100,7 +96,7 @@ def _rank_within_size(rows: DataFrame, histogram: np.ndarray) -> DataFrame:
 
 
 def _by_size(values: list[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[size]")
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")[F.col("size")]
 
 
 def _sequence_at(spark: SparkSession, plan: Plan, place: Column) -> Column:

@@ -1,7 +1,7 @@
 """A packing plan from a histogram of lengths: which lengths share a sequence, and how often.
 
 The method is that of Krell et al., "Efficient Sequence Packing without Cross-contamination" (2021).
-Its cost depends on the capacity alone, not on the number of pieces.
+Its cost depends on the capacity alone, not on the number of pieces. Lengths are never rounded.
 """
 
 from bisect import bisect_left, insort
@@ -9,31 +9,45 @@ from collections import defaultdict
 
 import numpy as np
 
+from holdfast.llm.arrays import bounds_of
+
 Plan = list[tuple[tuple[int, ...], int]]
 """Patterns of lengths, each with the number of sequences that follow it."""
 
 _SOLVER_STEPS = 150
+# As many as there can be at a capacity of 2,048.
+MAX_TRIPLES = 350_000
 
 
 def plan_sequences(histogram: np.ndarray) -> Plan:
-    """A plan that places exactly ``histogram[n]`` pieces of each length n in sequences of ``len(histogram) - 1``."""
+    """A plan that places exactly ``histogram[n]`` pieces of each length n in sequences of ``len(histogram) - 1``.
+
+    What the fitted patterns leave over is placed by best fit. The plan is never longer than that of best fit alone.
+    """
     patterns = full_patterns(histogram)
     repeats = _round(patterns, fit_repeats(patterns, histogram), histogram)
     used = np.flatnonzero(repeats)
     plan = [(tuple(filter(None, pattern)), n) for pattern, n in zip(patterns.T[used].tolist(), repeats[used].tolist())]
     residual = histogram - _demand(patterns, repeats, len(histogram)).astype(np.int64)
-    return plan + best_fit(residual)
+    return min(plan + best_fit(residual), best_fit(histogram), key=lambda whole: sum(count for _, count in whole))
 
 
 def full_patterns(histogram: np.ndarray) -> np.ndarray:
-    """As columns, all ways to fill a sequence exactly with up to three lengths that occur; 0 is an empty place."""
-    capacity = len(histogram) - 1
-    usable = histogram > 0
-    usable[0] = True
-    lengths = np.flatnonzero(usable)
-    middle, short = (grid.ravel() for grid in np.meshgrid(*(lengths[lengths <= capacity // n] for n in (2, 3))))
+    """As columns, the ways to fill a sequence exactly with up to three lengths that occur; 0 is an empty place.
+
+    Those with three grow as the square of the capacity. Of more than :data:`MAX_TRIPLES`, an evenly spaced
+    choice is made, which still offers the fit many more patterns than there are lengths.
+    """
+    capacity, lengths = len(histogram) - 1, np.flatnonzero(histogram)
+    partners = np.searchsorted(lengths, (capacity - lengths) // 2, side="right") - np.arange(len(lengths))
+    bounds = bounds_of(partners.clip(0))
+    chosen = np.linspace(0, bounds[-1], min(bounds[-1], MAX_TRIPLES), endpoint=False).astype(np.int64)
+    shortest = np.searchsorted(bounds, chosen, side="right") - 1
+    in_pairs = np.append(0, lengths[lengths <= capacity // 2])
+    middle = np.append(in_pairs, lengths[shortest + chosen - bounds[shortest]])
+    short = np.append(np.zeros_like(in_pairs), lengths[shortest])
     long = capacity - middle - short
-    return np.stack([long, middle, short])[:, (long >= middle) & (middle >= short) & usable[long]].copy()
+    return np.stack([long, middle, short])[:, histogram[long] > 0].copy()
 
 
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:

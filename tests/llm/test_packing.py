@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -75,6 +76,26 @@ def test_repeated_rows_and_a_hot_length_are_placed_alike_under_any_partitioning(
     assert rows(placed) == rows(packing.pack(pieces.repartition(5), capacity))
 
 
+@pytest.mark.parametrize("capacity", [4096, 8192, 131_072])
+def test_pieces_are_placed_by_their_true_lengths_at_any_capacity(spark, capacity):
+    def n_sequences(lengths) -> int:
+        pieces = literal_table(spark, [(int(length),) for length in lengths], "length bigint")
+        return count_valid_sequences(packing.pack(pieces, capacity).collect(), capacity)
+
+    assert n_sequences([capacity // 2 - 1, capacity // 2 + 1] * 500) == 500
+    mixed = np.random.default_rng(1).lognormal(np.log(capacity / 6), 0.9, 20_000).clip(1, capacity).astype(int)
+    assert n_sequences(mixed) <= 1.002 * mixed.sum() / capacity
+
+
+def test_patterns_are_all_listed_or_else_evenly_chosen(monkeypatch):
+    histogram = np.bincount([1, 2, 3, 5, 7, 8, 10, 13, 15, 20, 22, 30], minlength=31)
+    lengths = [0, *np.flatnonzero(histogram)]
+    expected = {own[::-1] for own in combinations_with_replacement(lengths, 3) if sum(own) == 30}
+    assert sorted(map(tuple, patterns.full_patterns(histogram).T)) == sorted(expected)
+    monkeypatch.setattr(patterns, "MAX_TRIPLES", 10)
+    assert {own for own in expected if 0 in own} < set(map(tuple, patterns.full_patterns(histogram).T)) < expected
+
+
 def test_other_columns_of_any_name_are_kept_and_pass_through_one_shuffle(spark, capsys):
     names = ["_metadata", "row", "size", "order", "payload"]
     pieces = spark.range(50, numPartitions=3).selectExpr("id + 1 AS length", *[f"-id AS `{name}`" for name in names])
