@@ -5,16 +5,20 @@ with the least hash. Neighbouring windows mostly pick the same one, and together
 Its *lead* is the anchor's place in it, and its *bucket* is the anchor's hash. Equal windows thus have
 the same bucket, and the anchor at the same place. A fragment that is alone in its bucket repeats nowhere,
 which rules out most of a corpus before any of its text is moved.
+
+In periodic text nearly every window has an anchor of its own. So a chain of fragments that each equal one shortly
+before in the same text can be given as just its first, with the *reach* of the others: the bytes that they add.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import run_bounds, scramble, slices, unpack, words_at
+from holdfast.llm.arrays import ranges, run_bounds, scramble, slices, unpack, words_at
 from holdfast.operators.skew import is_small, join_spread
 from holdfast.sources.storage import materialize, materialize_steps
 
@@ -22,19 +26,22 @@ _MAX_LEADS = 64
 _SPLIT_WAYS = 8
 _SLICE_BYTES = 1 << 17
 _BLOCK_BYTES = 1 << 14
+# The reach, the lead and the number of windows share one column, as the table of places is the largest of all.
+_REACH_SHIFT, _LEAD_SHIFT = 14, 8
 _PLACE = ["doc_id", "start"]
 
 
-def shared_fragments(texts: DataFrame, window: int, max_bucket: int) -> DataFrame:
-    """The fragments that may hold a repeated window: ``bucket, lead, fragment, doc_id, start``.
+def shared_fragments(texts: DataFrame, window: int, max_bucket: int, chained: bool) -> DataFrame:
+    """The fragments that may hold a repeated window: ``bucket, lead, fragment, doc_id, start, reach``.
 
     ``texts`` has ``doc_id`` and binary ``data``. A bucket ends up with at most ``max_bucket`` different
-    fragments: a fuller one is split by ranges of leads, down to single windows if need be.
+    fragments: a fuller one is split by ranges of leads, down to single windows if need be. Unless fragments are
+    ``chained``, all are listed and none has a reach.
     """
     leads = min(_MAX_LEADS, 1 << max(1, 2 * window // 3).bit_length() - 1)
 
     def fetched() -> DataFrame:
-        return _with_bytes(materialize(_not_alone(_places(texts, window, leads))), texts, window)
+        return _with_bytes(materialize(_not_alone(_places(texts, window, leads, chained))), texts, window)
 
     rows = materialize_steps(texts.sparkSession, fetched)
     while leads > 1:
@@ -50,36 +57,66 @@ def shared_fragments(texts: DataFrame, window: int, max_bucket: int) -> DataFram
     return rows
 
 
-def _places(texts: DataFrame, window: int, leads: int) -> DataFrame:
+def _places(texts: DataFrame, window: int, leads: int, chained: bool) -> DataFrame:
     """Every fragment's bucket and place, without its bytes."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = unpack(batch["data"])
-            for first, lead, count, bucket in _anchored_runs(data, bounds, window, leads):
-                row = np.searchsorted(bounds, first, side="right") - 1
-                numbers = [first - bounds[row], lead << 8 | count]
-                columns = [bucket.view(np.int64), batch["doc_id"].take(row), *(n.astype(np.int32) for n in numbers)]
+            for start, stop in pairwise(_steps(bounds)):
+                part = data[start : stop + window - 1]
+                if len(part) < window:
+                    continue
+                first_row, last_row = np.searchsorted(bounds, [start, stop - 1], side="right") - 1
+                ends = bounds[first_row + 1 : last_row + 2] - start
+                row, first, lead, count, bucket = _anchored_runs(part, ends, window, leads)
+                shape = lead << _LEAD_SHIFT | count
+                if chained:
+                    kept, reach = _chains(part, row, first, count + window - 1, bucket + shape.astype(np.uint64))
+                    row, first, bucket = row[kept], first[kept], bucket[kept]
+                    shape = reach << _REACH_SHIFT | shape[kept]
+                numbers = [(start + first - bounds[first_row + row]).astype(np.int32), shape.astype(np.int32)]
+                columns = [bucket.view(np.int64), batch["doc_id"].take(first_row + row), *numbers]
                 yield pa.record_batch(columns, ["bucket", "doc_id", "start", "shape"])
 
-    # The lead and the number of windows share one column, as this is the largest table of all.
     return texts.mapInArrow(locate, "bucket bigint, doc_id bigint, start int, shape int")
 
 
-def _anchored_runs(data: np.ndarray, bounds: np.ndarray, window: int, leads: int) -> Iterator[list[np.ndarray]]:
-    """For a few texts at a time: each fragment's place in ``data``, lead, number of windows and bucket."""
-    cuts = run_bounds(bounds[:-1] // _SLICE_BYTES)
-    for own in (bounds[first : last + 1] for first, last in zip(cuts, cuts[1:])):
-        if own[-1] - own[0] < window:
-            continue
-        part, ends = data[own[0] : own[-1]], own[1:] - own[0]
-        anchors = _anchors(part, window, leads)
-        first = np.union1d(run_bounds(anchors), ends[ends < len(anchors)])
-        first, stop = first[:-1], first[1:]
-        count = np.minimum(stop, ends[np.searchsorted(ends, first, side="right")] - window + 1) - first
-        first, count = first[count > 0], count[count > 0]
-        at = anchors[first].astype(np.int64)
-        yield [first + own[0], at - first, count, _hash_at(part, at, window - leads + 1)]
+def _steps(bounds: np.ndarray) -> np.ndarray:
+    """Where to cut texts that lie between ``bounds``, so that a step has a few short ones or a part of a long one."""
+    parts = (np.diff(bounds) - 1).clip(0) // _SLICE_BYTES
+    within = np.repeat(bounds[:-1], parts) + ranges(1, parts) * _SLICE_BYTES
+    return np.union1d(bounds[run_bounds(bounds[:-1] // _SLICE_BYTES)], within)
+
+
+def _anchored_runs(data: np.ndarray, ends: np.ndarray, window: int, leads: int) -> list[np.ndarray]:
+    """Each fragment's text, as an index of ``ends``, and its place in ``data``, lead, number of windows and bucket."""
+    anchors = _anchors(data, window, leads)
+    first = np.union1d(run_bounds(anchors), ends[ends < len(anchors)])
+    first, stop = first[:-1], first[1:]
+    row = np.searchsorted(ends, first, side="right")
+    count = np.minimum(stop, ends[row] - window + 1) - first
+    row, first, count = (column[count > 0] for column in (row, first, count))
+    at = anchors[first].astype(np.int64)
+    return [row, first, at - first, count, _hash_at(data, at, window - leads + 1)]
+
+
+def _chains(
+    data: np.ndarray, row: np.ndarray, first: np.ndarray, length: np.ndarray, kind: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The fragments that continue no chain, and the reach of each. Equal fragments are of the same ``kind``."""
+    order = np.argsort(kind, kind="stable")
+    alike = np.flatnonzero((kind[order[1:]] == kind[order[:-1]]) & (row[order[1:]] == row[order[:-1]]))
+    earlier, later = order[alike], order[alike + 1]
+    words, equal = words_at(data), length[earlier] == length[later]
+    for offset in range(0, length[later].max(initial=0), 8):
+        at = np.minimum(offset, length[later] - 1)
+        unused_bits = (8 * (at + 8 - length[later]).clip(0)).astype(np.uint64)
+        equal &= (words[first[earlier] + at] ^ words[first[later] + at]) << unused_bits == 0
+    repeats = np.zeros(len(row) + 1, bool)
+    repeats[later[equal]] = True
+    bounds = np.flatnonzero(~(repeats & np.roll(repeats, 1)))
+    return bounds[:-1], (first + length)[bounds[1:] - 1] - (first + length)[bounds[:-1]]
 
 
 def _anchors(data: np.ndarray, window: int, leads: int) -> np.ndarray:
@@ -116,17 +153,18 @@ def _with_bytes(places: DataFrame, texts: DataFrame, window: int) -> DataFrame:
                 bucket, start, shape = (column.flatten().to_numpy() for column in lists)
                 data, bounds = unpack(blocks)
                 raw, first = data.tobytes(), bounds[row] + start % _BLOCK_BYTES
-                spans = zip(first.tolist(), (first + (shape & 0xFF) + window - 1).tolist())
+                spans = zip(first.tolist(), (first + shape % (1 << _LEAD_SHIFT) + window - 1).tolist())
                 fragments = pa.array([raw[begin:end] for begin, end in spans], pa.binary())
-                columns = [bucket, shape >> 8, fragments, doc_ids.take(row), start]
-                yield pa.record_batch(columns, ["bucket", "lead", "fragment", "doc_id", "start"])
+                lead, reach = (shape >> _LEAD_SHIFT) % _MAX_LEADS, shape >> _REACH_SHIFT
+                columns = [bucket, lead, fragments, doc_ids.take(row), start, reach]
+                yield pa.record_batch(columns, ["bucket", "lead", "fragment", "doc_id", "start", "reach"])
 
     block = F.expr(f"start div {_BLOCK_BYTES}").alias("block")
     wanted = places.groupBy("doc_id", block).agg(F.collect_list(F.struct("bucket", "start", "shape")).alias("at"))
     text = f"substring(data, block * {_BLOCK_BYTES} + 1, {_BLOCK_BYTES + window + _MAX_LEADS}) AS data"
     served = texts.join(wanted.hint("shuffle_hash"), "doc_id")
     return served.selectExpr("doc_id", text, "at.bucket", "at.start", "at.shape").mapInArrow(
-        fetch, "bucket bigint, lead int, fragment binary, doc_id bigint, start int"
+        fetch, "bucket bigint, lead int, fragment binary, doc_id bigint, start int, reach int"
     )
 
 
@@ -145,4 +183,5 @@ def _split(rows: DataFrame, window: int, leads: int) -> DataFrame:
         f"if(low IS NULL, fragment, substring(fragment, lead - high + 1, high - low + {window})) AS fragment",
         "doc_id",
         "start + lead - high AS start",
+        "reach",
     )

@@ -7,7 +7,8 @@ maximal within a fragment: a long passage comes out as a chain of overlapping gr
 its occurrences, which covers exactly the passage and which :func:`repeat_groups` joins up again.
 
 Texts are UTF-8 bytes, a null text is empty, and no match crosses documents. Rows without ``doc_id`` are
-left out, and of rows that share one the greatest text stands. An empty table gives an empty result.
+left out, and of rows that share one the greatest text stands. An empty table gives an empty result. A text of
+any length is searched in steps of bounded size; cutting it takes about four times its bytes.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,6 +30,7 @@ MIN_LENGTH = 100
 MAX_BUCKET = 256
 _FRAGMENTS_PER_ARRAY = 2048
 _SLICE_BYTES = 4 << 20
+_BLOCK_BYTES = 1 << 20
 _VERSION = "xxhash64(lead, fragment) AS version"
 _KEY = ["bucket", "version"]
 _GROUP = ["first_doc_id", "first_start", "length"]
@@ -54,7 +56,8 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int
     """
 
     def steps() -> DataFrame:
-        occurrences = materialize(_all_occurrences(_fragments(texts_by_id(docs), min_length, max_bucket), min_length))
+        fragments = _fragments(texts_by_id(docs), min_length, max_bucket, chained=False)
+        occurrences = materialize(_all_occurrences(fragments, min_length))
         passages = materialize(_chained(occurrences, min_length))
         return join_spread(occurrences, passages, _GROUP, "n_occurrences", ["doc_id", "start"]).selectExpr(
             "first_doc_id", "first_start", "end - first_start AS length", "n_occurrences", "doc_id", "start"
@@ -88,11 +91,11 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: in
     return rows.select([(kept if name == "text" else F.col("doc")[name]).alias(name) for name in docs.columns])
 
 
-def _fragments(texts: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
+def _fragments(texts: DataFrame, min_length: int, max_bucket: int, chained: bool) -> DataFrame:
     if min_length < 1:
         raise ValueError("min_length must be positive")
     data = texts.selectExpr("doc_id", "CAST(text AS binary) AS data")
-    return shared_fragments(data, min_length, max_bucket)
+    return shared_fragments(data, min_length, max_bucket, chained)
 
 
 def _scan(
@@ -145,7 +148,7 @@ def _chained(occurrences: DataFrame, min_length: int) -> DataFrame:
 
 def _with_spans(rows: DataFrame, texts: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
     def steps() -> DataFrame:
-        return _merged(_later_occurrences(_fragments(texts, min_length, max_bucket), min_length))
+        return _merged(_later_occurrences(_fragments(texts, min_length, max_bucket, chained=True), min_length))
 
     spans = materialize_steps(rows.sparkSession, steps)
     return rows.join(spans.hint("shuffle_hash"), "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
@@ -155,8 +158,8 @@ def _later_occurrences(fragments: DataFrame, min_length: int) -> DataFrame:
     """The spans covered by all but the earliest occurrence of each repeat.
 
     All repeats in a fragment hold its anchor, so together they cover one span. In a fragment's earliest copy,
-    that is the span of the repeats which occur first elsewhere. In every other copy it is the whole fragment.
-    So the findings need only meet the earliest copies, by document, however many copies there are.
+    that is the span of the repeats which occur first elsewhere. In every other copy it is the whole fragment, and
+    its reach. So the findings need only meet the earliest copies, by ``block`` of a document, however many there are.
     """
 
     def covered(block: pa.RecordBatch, members: _Members) -> dict:
@@ -167,10 +170,11 @@ def _later_occurrences(fragments: DataFrame, min_length: int) -> DataFrame:
         return {"doc_id": block["doc_id"], "start": block["start"], "low": low, "high": high}
 
     in_earliest = _scan(fragments, min_length, covered, "doc_id bigint, start int, low bigint, high bigint")
-    in_any = fragments.selectExpr("doc_id", "start", "0L AS low", "bigint(length(fragment)) AS high")
-    by_place = in_any.union(in_earliest).repartition("doc_id").groupBy("doc_id", "start")
+    in_any = fragments.selectExpr("doc_id", "start", "0L AS low", "bigint(length(fragment) + reach) AS high")
+    in_blocks = in_any.union(in_earliest).withColumn("block", F.expr(f"start div {_BLOCK_BYTES}"))
+    by_place = in_blocks.repartition("doc_id", "block").groupBy("doc_id", "block", "start")
     spans = by_place.agg(F.max("low").alias("low"), F.min("high").alias("high")).where("low < high")
-    return spans.selectExpr("doc_id", "start + low AS start", "start + high AS end")
+    return spans.selectExpr("doc_id", "block", "start + low AS start", "start + high AS end")
 
 
 def _with_run(spans: DataFrame, by: list[str]) -> DataFrame:
@@ -182,10 +186,11 @@ def _with_run(spans: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Per document, the sorted list of maximal removed spans."""
-    runs = _with_run(spans, ["doc_id"])
-    merged = runs.groupBy("doc_id", "run").agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
-    return merged.groupBy("doc_id").agg(F.array_sort(F.collect_list("span")).alias("spans"))
+    """Per document, the sorted list of maximal removed spans. Each block's are merged before they meet."""
+    for group in (["doc_id", "block"], ["doc_id"]):
+        runs = _with_run(spans, group).groupBy(*group, "run")
+        spans = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _without_spans(data: Column, as_text: bool) -> Column:

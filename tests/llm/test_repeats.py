@@ -1,15 +1,17 @@
 import random
 from collections import defaultdict
 from itertools import groupby
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm import repeats
+from holdfast.llm import fragments, repeats
 from holdfast.llm.suffix_array import maximal_repeats, sort_suffixes
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_peak_memory
 from tests.support import rows
 
 
@@ -31,6 +33,7 @@ def awkward_corpus() -> dict[int, str | None]:
     def near_copy(n: int) -> str:
         return " ".join(f"edit{n}" if chance.random() < 0.04 else word for word in base)
 
+    periods = [(size, unit) for size in (1, 2, 7, 33, 64, 81, 150) for unit in ("=" * size + "\n", prose(5, 50)[:size])]
     texts = [
         *ODD_TEXTS,
         *[f"{prose(n, 9)} {passage} {prose(-n - 200, 9)}" for n in range(40)],
@@ -39,14 +42,17 @@ def awkward_corpus() -> dict[int, str | None]:
         *["q" * length for length in (99, 100, 100, 101)],
         *["".join(chance.choices("a\x00", [30, 1], k=400)) for _ in range(5)],
         f"{prose(103, 6000)} {passage} {prose(103, 3000)}",
+        *[f"{prose(size, 9)}{unit * (900 // size)}{prose(-size, 9)}{unit * (500 // size)}" for size, unit in periods],
         passage[:70],
         passage[70:],
     ]
     return dict(zip(chance.sample(range(-(2**61), 2**61), len(texts)), texts))
 
 
-@pytest.mark.parametrize("window, max_bucket", [(100, 256), (100, 2), (7, 40)])
-def test_removal_matches_brute_force(spark, configure, window, max_bucket):
+@pytest.mark.parametrize("window, max_bucket, step", [(100, 256, 1 << 17), (100, 2, 999), (7, 40, 99), (100, 256, 70)])
+def test_removal_matches_brute_force(spark, configure, monkeypatch, window, max_bucket, step):
+    monkeypatch.setattr(fragments, "_SLICE_BYTES", step)
+    monkeypatch.setattr(repeats, "_BLOCK_BYTES", 3 * step)
     configure({"spark.sql.autoBroadcastJoinThreshold": -1 if max_bucket == 2 else "10m"})
     texts = awkward_corpus()
     removed = removed_by_brute_force(texts, window)
@@ -58,6 +64,21 @@ def test_removal_matches_brute_force(spark, configure, window, max_bucket):
         assert [edge for span in row.spans for edge in span] == np.flatnonzero(np.diff(np.pad(gone, 1))).tolist()
 
 
+@pytest.mark.parametrize("unit", ["=", "ab", "-" * 79 + "\n"])
+def test_a_long_periodic_text_moves_almost_nothing(spark, unit):
+    docs = documents(spark, [(1, unit * (2_000_000 // len(unit)))])
+    moved = fragments.shared_fragments(docs.selectExpr("doc_id", "binary(text) AS data"), 100, 256, chained=True)
+    assert moved.selectExpr("sum(length(fragment))").first()[0] < 200_000
+    assert rows(repeats.cut_repeats(docs)) == [(1, 2_000_000, [(len(unit), 2_000_000)], unit.encode())]
+
+
+def test_a_very_long_text_is_cut_into_fragments_in_little_memory():
+    batch = pa.record_batch({"doc_id": [1], "data": [random.Random(1).randbytes(10_000_000)]})
+    in_this_process = SimpleNamespace(mapInArrow=lambda locate, _: locate([batch]))
+    count, peak = with_peak_memory(lambda: sum(map(len, fragments._places(in_this_process, 100, 64, chained=True))))
+    assert count > 10_000_000 / 64 and peak < 10_000_000
+
+
 def test_a_group_lists_all_occurrences_of_its_repeat(spark):
     texts = {n: f"{prose(n, 4)} {prose(50, 6 + n % 5)} {prose(n % 3 + 60, 5)}".encode() for n in range(12)}
     groups = repeats.repeat_groups(documents(spark, [(key, text.decode()) for key, text in texts.items()]), 20)
