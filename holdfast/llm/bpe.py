@@ -3,11 +3,13 @@
 A word starts as its bytes. Each leaf of its tree stands for a pair of neighbouring symbols and holds
 ``rank * width + position``; each inner node holds the least value below it. The root thus names the
 leftmost pair of the lowest rank. Merging that pair changes three leaves, and only the nodes above them
-are recomputed. A word of n bytes takes O(n log n) steps, however it is made up.
+are recomputed. A word of n bytes takes O(n log n) steps, however it is made up, and up to about 150 n bytes
+of memory. A text of any length is encoded a few words at a time.
 """
 
 import json
 import re
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -41,7 +43,7 @@ class Merges:
         widths = 1 << np.ceil(np.log2(lengths + 2)).astype(np.int64)
         for word in np.flatnonzero(widths > _MAX_BATCHED_WIDTH):
             own = symbols[bounds[word] : bounds[word + 1]]
-            own[:] = self._merge_long_word(own.tolist(), int(widths[word]))
+            own[:] = self._merge_long_word(own, int(widths[word]))
         for width in np.unique(widths[widths <= _MAX_BATCHED_WIDTH]).tolist():
             alike, columns = np.flatnonzero(widths == width), np.arange(width) - 1
             for words in np.array_split(alike, 1 + len(alike) * width // _LEAVES_PER_BATCH):
@@ -78,15 +80,16 @@ class Merges:
                 tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
         return symbols
 
-    def _merge_long_word(self, word: list[int], width: int) -> list[int]:
-        """The steps of :meth:`_merge_rows` for a single row, where lists are much faster than arrays."""
-        symbols = [GAP, *word] + [GAP] * (width - len(word))
-        before, after = list(range(-1, width)), list(range(1, width + 1))
+    def _merge_long_word(self, word: np.ndarray, width: int) -> array:
+        """The steps of :meth:`_merge_rows` for a single row, where plain arrays are much faster than NumPy's."""
+        symbols = array("i", np.pad(word.astype(np.intc), (1, width - len(word)), constant_values=GAP).tobytes())
+        before, after = array("i", range(-1, width)), array("i", range(1, width + 1))
 
         def leaf(at: int) -> int:
             return self.rank_of.get(symbols[at] << 32 | symbols[after[at]], self.never) * width + at
 
-        tree = [0] * width + [leaf(at) for at in range(width)]
+        tree = array("q", [0]) * width
+        tree.extend(map(leaf, range(width)))
         for node in range(width - 1, 0, -1):
             tree[node] = min(tree[2 * node], tree[2 * node + 1])
         while tree[1] < self.never * width:

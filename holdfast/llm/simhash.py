@@ -12,6 +12,7 @@ A null text is empty. A text without words has fingerprint 0, which links like a
 ``doc_id`` are left out, and of rows that share one the greatest text stands. An empty table stays empty.
 """
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched, repeat
@@ -34,7 +35,8 @@ MAX_DISTANCE = 3
 MAX_CELL = 1024
 _SEED = 42
 _SLICE_BYTES = 4 << 20
-_VOTES_PER_STEP = 1 << 15
+# A step runs on to the end of a word, and has too few for their votes to overflow 16 bits.
+_STEP = re.compile(rb".{1,65536}+\S*+", re.DOTALL)
 
 _PIVOTS = scramble(np.arange(1, 33, dtype=np.uint64))
 # So many pivots are tried on all pairs of a cell; the others only on the pairs that are left.
@@ -45,18 +47,25 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit fingerprint of a text, as a ``bigint``: each bit is set if it is in over half the shingles' hashes.
 
     Words lie between ASCII white space, with A to Z in lower case. A shingle is a run of words joined by
-    spaces, or all words if there are too few. Repeats count, and the hash is XXH64 with seed 42.
+    spaces, or all words if there are too few. Repeats count, and the hash is XXH64 with seed 42. A text of any
+    length is read in steps, and takes about twice its bytes.
     """
 
-    def of_text(data: bytes) -> np.ndarray:
-        words = data.lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+    def votes_of(words: list[bytes], size: int) -> np.ndarray:
+        """For each bit, by how many the hashes that have it outnumber those that lack it."""
+        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(size))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-        votes = np.zeros(64, np.int64)
-        for first in range(0, len(hashes), _VOTES_PER_STEP):
-            bits = np.unpackbits(hashes[first : first + _VOTES_PER_STEP].view(np.uint8))
-            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        return np.packbits(2 * votes > len(hashes))
+        ayes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        return 2 * ayes.astype(np.int64) - len(hashes)
+
+    def of_text(data: bytes) -> np.ndarray:
+        words, votes = [], []
+        for step in _STEP.finditer(data):
+            words += step[0].lower().split()
+            if len(words) >= shingle_words:
+                votes.append(votes_of(words, shingle_words))
+                words = words[len(words) - shingle_words + 1 :]
+        return np.packbits((sum(votes) if votes else votes_of(words, len(words))) > 0)
 
     def compute(texts: pa.Array) -> pa.Array:
         encoded = texts.cast(pa.binary()).fill_null(b"").to_pylist()

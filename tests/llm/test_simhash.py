@@ -3,13 +3,14 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from holdfast.llm import simhash
 from holdfast.llm.components import connected_components
 from holdfast.session import literal_table
-from tests.llm.corpora import ODD_TEXTS, documents, prose, smallest_reachable
+from tests.llm.corpora import ODD_TEXTS, documents, prose, smallest_reachable, with_peak_memory
 from tests.support import rows
 
 
@@ -38,6 +39,13 @@ def test_components_match_all_pairs(spark, configure, max_distance, max_cell):
     assert unsigned == [(key, prints[key], expected[key]) for key in sorted(texts)]
 
 
+def test_very_long_texts_are_fingerprinted_in_little_memory(monkeypatch):
+    monkeypatch.setattr(simhash, "apply_sliced", lambda compute, returns, max_bytes, texts: compute(texts))
+    for text in (prose(1, 600_000), "a " * 2_000_000, f"one{' ' * 2_000_000}{'W' * 2_000_000}"):
+        found, peak = with_peak_memory(lambda: simhash.simhash(pa.array([text])))
+        assert found[0].as_py() % 2**64 == fingerprint_by_hand(text) and peak < 4 * len(text)
+
+
 @pytest.mark.parametrize("max_distance", [0, 3, 6])
 def test_the_pivots_discard_no_near_pair(max_distance):
     chance = random.Random(2)

@@ -13,7 +13,7 @@ from holdfast.llm.bpe import GAP, BytePairCodec, Merges
 from holdfast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from holdfast.llm.tokenizing import ID, FileTokenizer, id_array, tokenizer_path
 from holdfast.session import literal_table
-from tests.llm.corpora import ODD_TEXTS, documents, library_ids, library_tokenizer, prose
+from tests.llm.corpora import ODD_TEXTS, documents, library_ids, library_tokenizer, prose, with_peak_memory
 from tests.support import rows
 
 PIECES = [*" \n\t.,!'<|aZs7é\u0301\u0338İ\u00a0\u2003漢😀", "  ", "'ll", "<|endoftext|>", " the"]
@@ -119,3 +119,10 @@ def test_the_tree_always_merges_the_leftmost_pair_of_lowest_rank(seed):
     symbols, bounds = np.concatenate(words), np.cumsum([0, *map(len, words)])
     Merges(merges).apply(symbols, bounds)
     assert [word[word != GAP].tolist() for word in np.split(symbols, bounds[1:-1])] == list(map(by_scanning, words))
+
+
+def test_one_very_long_word_is_merged_in_bounded_memory(spark):
+    codec, word = BytePairCodec(spark, tokenizer_path(BYTE_TOKENIZER)), prose(1, 16_000).replace(" ", "")
+    codec.encode_array(pa.array(["loads the vocabulary"]))
+    (ids, _), peak = with_peak_memory(lambda: codec.encode_array(pa.array([word])))
+    assert ids.tolist() == library_ids(library_tokenizer(BYTE_TOKENIZER), word) and peak < 100 * len(word.encode())
