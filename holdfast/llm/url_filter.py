@@ -2,10 +2,11 @@
 
 A rule lists a canonical URL prefix: a host and the start of a path. A page is looked up under each of
 its own such prefixes. Nearly all of these are not listed, and a blocked Bloom filter says so from one
-small block, where the page lies. Only the possible hits go on to an exact hash join with the rules,
-which removes the false positives.
+small block, where the page lies. Hosts are asked about first, so that paths are tried only under those that
+may have a rule. Only the possible hits go on to an exact hash join with the rules, which removes the false positives.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -18,7 +19,7 @@ from holdfast.sources.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 BITS_PER_RULE = 16
-# With 512 bits a block, the filter is at most 16 MB. More rules than that suits only raise its error rate.
+# With 512 bits a block, a filter is at most 16 MB. More rules than that suits only raise its error rate.
 MAX_BLOCKS = 1 << 18
 _WORDS = [f"word_{index}" for index in range(8)]
 _LOWER_CASE = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -46,7 +47,8 @@ def judge_urls(
     A page that no rule fits has a null ``rule`` and the ``default`` verdict.
 
     Every page row is judged, also with a null or repeated id. A rule without a host is ignored, a null path
-    is an empty one, and a verdict other than allow or block is an error.
+    is an empty one, and a verdict other than allow or block is an error. A URL may be of any length. Other columns
+    are ignored, and an empty table stays empty.
     """
     listed = materialize(_canonical(rules))
     require_none(listed.where(f"verdict NOT IN ('{ALLOW}', '{BLOCK}')"), InputError, "rules with an unknown verdict")
@@ -57,7 +59,8 @@ def judge_urls(
 
     require_columns(pages, ["page_id", "url"], "the pages")
     parsed = pages.select(F.struct("page_id", host_of("url").alias("host"), path_of("url").alias("path")).alias("page"))
-    possible = _possibly_listed(_prefixes(parsed, max_labels or 1, sorted(path_lengths) or [0]), listed, n_blocks)
+    hosts = _possibly_listed(_host_endings(parsed, max_labels or 1), listed, n_blocks, ["rule_host"])
+    possible = _possibly_listed(_path_starts(hosts, sorted(path_lengths) or [0]), listed, n_blocks)
     rule = F.concat(*_KEY).alias("rule")
     ranked = F.struct(F.length(rule), "verdict", F.length("rule_host"), rule)
     best = _exact_hits(possible, listed).groupBy("page").agg(F.max(ranked).alias("best"))
@@ -74,21 +77,24 @@ def _canonical(rules: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _prefixes(parsed: DataFrame, max_labels: int, path_lengths: list[int]) -> DataFrame:
-    """Each page under every ending of its host and every start of its path that is as long as some rule's."""
+def _host_endings(parsed: DataFrame, max_labels: int) -> DataFrame:
     endings = f"transform(sequence(1, {max_labels}), labels -> substring_index(page.host, '.', -labels))"
+    return parsed.selectExpr("page", f"explode(array_distinct({endings})) AS rule_host")
+
+
+def _path_starts(hosts: DataFrame, path_lengths: list[int]) -> DataFrame:
+    """Each row under every start of its page's path that is as long as some rule's."""
     starts = f"transform(array({', '.join(map(str, path_lengths))}), n -> left(page.path, n))"
-    by_host = parsed.selectExpr("page", f"explode(array_distinct({endings})) AS rule_host")
-    return by_host.selectExpr("*", f"explode(array_distinct({starts})) AS rule_path")
+    return hosts.selectExpr("*", f"explode(array_distinct({starts})) AS rule_path")
 
 
-def _possibly_listed(prefixes: DataFrame, listed: DataFrame, n_blocks: int) -> DataFrame:
+def _possibly_listed(prefixes: DataFrame, listed: DataFrame, n_blocks: int, key: Sequence[str] = _KEY) -> DataFrame:
     """The prefixes that pass the Bloom filter. A key sets one bit in each word of the one block that it hashes to."""
-    hashes = {"block": F.pmod(F.xxhash64(*_KEY), F.lit(n_blocks)), "bits": F.xxhash64(F.lit("bits"), *_KEY)}
+    hashes = {"block": F.pmod(F.xxhash64(*key), F.lit(n_blocks)), "bits": F.xxhash64(F.lit("bits"), *key)}
     bit_in = {word: F.expr(f"shiftleft(1L, int(bits >> {6 * index} & 63))") for index, word in enumerate(_WORDS)}
     blocks = listed.withColumns(hashes).groupBy("block").agg(*[F.bit_or(bit_in[word]).alias(word) for word in _WORDS])
     all_set = reduce(and_, [F.col(word).bitwiseAND(bit_in[word]) != 0 for word in _WORDS])
-    return prefixes.withColumns(hashes).join(F.broadcast(blocks), "block").where(all_set).select("page", *_KEY)
+    return prefixes.withColumns(hashes).join(F.broadcast(blocks), "block").where(all_set).select("page", *key)
 
 
 def _exact_hits(possible: DataFrame, listed: DataFrame) -> DataFrame:

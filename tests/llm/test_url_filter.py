@@ -32,6 +32,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "http://a.b.example.org/en/12\n#/": ("a.b.example.org", "/en/12\n", "example.org/en/1", "block"),
         "http://example.com:80/de/": ("example.com:80", "/de/", None, "allow"),
         "x://com/de/http://org/": ("com", "/de/http://org/", "com/de/", "block"),
+        f"x://{'a.' * 10**6}com/de/{'b' * 10**6}": (f"{'a.' * 10**6}com", f"/de/{'b' * 10**6}", "com/de/", "block"),
     }
     judged = judge(spark, enumerate(cases), URL_RULES)
     assert rows(judged) == [(key, *expected) for key, expected in enumerate(cases.values())]
@@ -64,6 +65,14 @@ def test_the_filter_holds_back_nearly_all_unlisted_keys(spark):
     assert 3200 <= passed < 3300
 
 
+def test_paths_are_tried_only_under_hosts_that_may_have_a_rule(spark, monkeypatch):
+    tried, path_starts = [], url_filter._path_starts
+    monkeypatch.setattr(url_filter, "_path_starts", lambda *given: tried.append(path_starts(*given)) or tried[0])
+    pages = [(n, f"s://www.{'listed' if n == 0 else n}.org/{'x' * 300}") for n in range(100)]
+    judged = judge(spark, pages, [("listed.org", f"/{'x' * length}", "block") for length in range(199)])
+    assert rows(judged.where("verdict = 'block'"), "page_id") == [(0,)] and tried[0].count() == 199
+
+
 def test_odd_rule_lists(spark):
     page = [(1, "s://a/b")]
     assert rows(judge(spark, page, [(None, "/", "allow")], default="block")) == [(1, "a", "/b", None, "block")]
