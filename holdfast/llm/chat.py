@@ -67,7 +67,8 @@ class ChatFormatter:
         """``conv_id, part, n_parts, ids, loss_mask``: one row per conversation, or per ``max_turns`` of a longer one.
 
         Turns go by ``turn``, a null one last, and ties by role and then text. A null role or text is empty.
-        Repeated rows each count, and the rows without a ``conv_id`` form one conversation.
+        Repeated rows each count, and the rows without a ``conv_id`` form one conversation. Other columns are
+        ignored, and an empty table stays empty. The texts of a part are formatted together, in one task.
         """
         parts = _parts(require_columns(turns, ["conv_id", "turn", "role", "text"], "the turns"), max_turns)
         roles, texts = (F.transform(f"turns.{field}", self.escape) for field in ("role", "text"))

@@ -2,10 +2,14 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import require_columns
+from holdfast.operators.ordering import max_before
+from holdfast.sources.storage import materialize
+
+_BLOCK_SHIFT = 6
 
 
 def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -27,6 +31,22 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text"))
 
 
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """:func:`texts_by_id`, each with the text of the ``next`` id, or after the last with that of the first.
+
+    Texts are shuffled once, by blocks of neighbouring ids. Each block also gets the first text of the next.
+    """
+    rows = texts_by_id(docs).withColumn("block", F.shiftright("doc_id", _BLOCK_SHIFT))
+    blocks = materialize(rows.select("block").distinct())
+    last = blocks.agg(F.max("block")).first()[0]
+    chained = max_before(blocks, [], ["block"], F.col("block"), "previous")
+    firsts = rows.groupBy("block").agg(F.min_by("text", "doc_id").alias("text")).join(chained, "block")
+    guests = firsts.select(F.coalesce("previous", F.lit(last)).alias("block"), "text")
+    in_block = Window.partitionBy("block").orderBy(F.asc_nulls_last("doc_id"))
+    together = rows.unionByName(guests, allowMissingColumns=True).withColumn("next", F.lead("text").over(in_block))
+    return together.where("doc_id IS NOT NULL").drop("block")
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A to Z in lower case and all else unchanged. For pure ASCII, ``lower`` is the faster way there."""
     is_ascii = F.length(text) == F.octet_length(text)

@@ -69,7 +69,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: SearchSettings = Sea
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing, and
     neither do vectors of different lengths. Rows without ``vec_id`` are left out, and of rows that share
-    one the greatest vector stands. An empty table stays empty.
+    one the greatest vector stands. Other columns are ignored, and an empty table stays empty.
     """
     require_columns(embeddings, ["vec_id", "embedding"], "the embeddings")
 

@@ -9,8 +9,8 @@ made to, for the hash is not cryptographic.
 The sums are kept at every 32nd place and completed from the code points after it when they are asked
 for. A text of any length thus holds about six bytes a character, besides the text itself.
 
-All functions are expressions over one row, so they shuffle nothing, and treat repeated rows alike.
-A null text is an empty one. Positions count code points from 0.
+All functions but :func:`compare_documents` are expressions over one row, so they shuffle nothing, and treat
+repeated rows alike. A null text is an empty one. Positions count code points from 0.
 """
 
 import codecs
@@ -19,9 +19,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from holdfast.llm.arrays import apply_sliced, bounds_of, struct_array, unpack
+from holdfast.llm.documents import with_next_text
 
 PRIME = (1 << 31) - 1
 # Primitive roots of the prime.
@@ -161,6 +162,18 @@ def compare(text: Column | str, **others: Column | str) -> Column:
     return apply_sliced(compute, f"struct<{fields}>", _SLICE_BYTES, text, *others.values())
 
 
+def compare_documents(docs: DataFrame, **variants: Column) -> DataFrame:
+    """Each ``doc_id`` with the fields of :func:`compare`, against the ``next`` document and against its ``variants``.
+
+    A variant is an expression over ``text`` and ``next``, and its value is returned as ``<name>_text``. Documents
+    follow each other by id, and the first follows the last. Rows without ``doc_id`` are left out, and of rows that
+    share one the greatest text stands. Other columns are ignored, and an empty table stays empty.
+    """
+    texts = {name: f"{name}_text" for name in variants}
+    rows = with_next_text(docs).withColumns({texts[name]: text for name, text in variants.items()})
+    return rows.withColumn("found", compare("text", next="next", **texts)).select("doc_id", "found.*", *texts.values())
+
+
 def _coefficients(texts: pa.Array, count: int) -> np.ndarray:
     """The ``count`` code points of all texts, each plus one, as rows of a block each that end in zeros."""
     (data, _), done = unpack(texts), 0

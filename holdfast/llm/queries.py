@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import collocations, embedding_dedup, line_rules, packing, quality, repeats, simhash, url_filter
 from holdfast.llm.bpe import BytePairCodec
+from holdfast.llm.chat import ChatFormatter, conversation_digests
 from holdfast.llm.token_files import TokenFiles
 from holdfast.llm.tokenizing import ID, FileTokenizer, tokenizer_path
 from holdfast.sources.storage import scratch_path
@@ -104,6 +105,12 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format the conversations with the standard template, and digest what is read back from their ids and masks."""
+    formatter = ChatFormatter(BytePairCodec(turns.sparkSession, tokenizer_path(BYTE_TOKENIZER)))
+    return conversation_digests(formatter.read_back(formatter.format(turns)))
+
+
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2,000 most tightly bound phrases of two to five words, among those that occur 100 times."""
     return collocations.mine_collocations(read_texts(spark, data_dir, "documents"))

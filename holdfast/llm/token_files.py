@@ -45,7 +45,8 @@ class TokenFiles:
         """Store every document's ids followed by ``end_id``, in shards of about ``shard_tokens``.
 
         A null or empty text is just the end id, and a very long one makes a shard of its own size. Rows
-        without ``doc_id`` are left out, and of rows that share one the greatest text stands.
+        without ``doc_id`` are left out, and of rows that share one the greatest text stands. Other columns are
+        ignored, and an empty table gives files without documents.
         """
 
         def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

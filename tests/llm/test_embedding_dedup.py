@@ -5,7 +5,9 @@ import pytest
 
 from holdfast.llm.embedding_dedup import SearchSettings, near_duplicate_vectors
 from holdfast.llm.hnsw import Graph
+from holdfast.llm.queries import embedding_components
 from holdfast.session import literal_table
+from holdfast.sources.tables import table_path
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 from tests.support import rows
 
@@ -31,9 +33,10 @@ def planted():
     return vectors, (unit(vectors) @ unit(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
 
 
-def test_no_link_is_false_and_nearly_all_are_found(spark, planted):
+def test_no_link_is_false_and_nearly_all_are_found(spark, tmp_path, planted):
     vectors, linked = planted
-    result = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())))
+    embeddings(spark, enumerate(vectors.tolist())).write.parquet(table_path(tmp_path, "embeddings"))
+    result = embedding_components(spark, str(tmp_path))
     _, n_links, components, kept, _, recall = map(np.array, zip(*rows(result)))
     due, roots = linked.sum(axis=1), smallest_reachable(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
     assert (n_links <= due).all() and n_links.sum() % 2 == 0
@@ -61,6 +64,12 @@ def test_odd_vectors_link_with_nothing(spark):
     assert rows(near_duplicate_vectors(embeddings(spark, given)), *RESULT) == sorted(linked + alone)
 
 
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    # The second vector has a length of exactly 10, and the third is a little further from the first.
+    given = enumerate([[1.0, 0.0, 0.0, 0.0], [9.0, 3.0, 3.0, 1.0], [9.0, -3.0, -3.0, -1.000001]])
+    assert rows(near_duplicate_vectors(embeddings(spark, given)), "vec_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_a_search_descends_layers_and_reports_each_pair_once():
     chance = np.random.default_rng(2)
     vectors = unit(chance.normal(size=(2000, 8)))

@@ -3,11 +3,13 @@ import tracemalloc
 from os.path import commonprefix
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from holdfast.llm import fingerprints
 from holdfast.llm.fingerprints import BASES, PRIME
 from holdfast.session import literal_table
-from tests.llm.corpora import ODD_TEXTS, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.support import rows
 
 
 def polynomial(text: str) -> str:
@@ -17,6 +19,23 @@ def polynomial(text: str) -> str:
     return "".join(f"{value:08x}" for value in values)
 
 
+def likeness(left: str, right: str) -> float:
+    prefix = len(commonprefix([left, right]))
+    suffix = len(commonprefix([left[prefix:][::-1], right[prefix:][::-1]]))
+    return (prefix + suffix) / max(len(left), len(right)) if left or right else 1.0
+
+
+def test_each_document_is_compared_with_the_next_and_with_a_variant(spark):
+    texts = [text or "" for text in [*ODD_TEXTS, "same", "same", "sane"]]
+    keys = [-(2**63), *range(-90, 200, 27), 2**63 - 1]
+    docs = documents(spark, [*zip(keys, [None, *texts[1:]], strict=True), (keys[-1], "lesser"), (None, "no id")])
+    compared = fingerprints.compare_documents(docs, joined=F.concat("text", "next"))
+    found = rows(compared, "doc_id", "n_chars", "fingerprint", "next.likeness", "joined.fingerprint", "joined_text")
+    pairs = zip(keys, texts, texts[1:] + texts[:1])
+    assert found == [(key, len(a), polynomial(a), likeness(a, b), polynomial(a + b), a + b) for key, a, b in pairs]
+    assert fingerprints.compare_documents(docs.limit(0)).collect() == []
+
+
 def test_a_fingerprint_is_the_polynomial_of_the_whole_text(spark):
     texts = [*ODD_TEXTS, "a", "\x00", "\x00\x00", "\U0010ffff" * 5000, prose(1, 220_000)]
     table = literal_table(spark, [(text,) for text in texts], "text string")
