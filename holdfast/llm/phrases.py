@@ -30,7 +30,8 @@ from holdfast.sources.storage import materialize_steps, newest_only, scratch_pat
 
 MIN_COUNT = 100
 MAX_WORDS = 5
-SHARDS = 3
+# More shards start counters sooner, but every running counter is stored and summed again at each step.
+SHARDS = 2
 SLOT_BITS = 24
 UNKNOWN_LANGUAGE = "und"
 
@@ -41,8 +42,15 @@ _FOLDED = bytes.maketrans(ascii_uppercase.encode() + _STOPS, ascii_lowercase.enc
 _STRETCH_BYTES = 2 << 20
 _NOT_YET = 255
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_COUNTER = ["lang", "phrase", "first_step"]
-_WORDS_IN_PHRASE = "if(length(phrase) = 0, 0, 1 + length(phrase) - length(replace(phrase, ' ')))"
+# Most counters are rare and never looked into, and cost least under a single key. It has the first step as one
+# character, the language, a line feed, and each word after a space.
+_WORDS = r"substring_index(key, '\n', -1)"
+_IN_KEY = {
+    "lang": f"substr(key, 2, length(key) - length({_WORDS}) - 2)",
+    "phrase": f"substr({_WORDS}, 2)",
+    "n_words": f"length({_WORDS}) - length(replace({_WORDS}, ' '))",
+    "first_step": "ascii(key)",
+}
 
 
 def frequent_phrases(
@@ -73,17 +81,18 @@ def frequent_phrases(
     def cycle() -> DataFrame:
         corpus, store = write_table(dealt, scratch_path(spark, "shards"), "shard"), newest_only(spark)
         reached_in, frequent = np.full(1 << slot_bits, _NOT_YET, np.uint8), F.col("count") >= min_count
-        last_step, n_words = F.col("first_step") + shards - 1, F.expr(_WORDS_IN_PHRASE).alias("n_words")
-        step, last_start, counters = 0, 0, None
+        spelled_out = {name: F.expr(part) for name, part in _IN_KEY.items()}
+        last_step, step, last_start, counters = spelled_out["first_step"] + shards - 1, 0, 0, None
         while step < last_start + shards:
             shared = spark.sparkContext.broadcast(reached_in)
             found = _scan(corpus.where(F.col("shard") == str(step % shards)), shared, step, shards, max_words)
-            totals = (found.union(counters) if step else found).groupBy(*_COUNTER).agg(F.sum("count").alias("count"))
+            totals = (found.union(counters) if step else found).groupBy("key").agg(F.sum("count").alias("count"))
             counters = store(totals.where(frequent | (last_step > step)))
             shared.destroy()
-            extensible = counters.where(frequent & (last_step >= step) & n_words.between(1, max_words - 1))
+            reached = counters.where(frequent).withColumns(spelled_out)
+            extensible = reached.where((last_step >= step) & F.col("n_words").between(1, max_words - 1))
             step, last_start = step + 1, max(last_start, _mark(reached_in, extensible, step) + 1)
-        return counters.where(frequent).select("lang", "phrase", n_words, "count", "first_step")
+        return reached.select("lang", "phrase", "n_words", "count", "first_step")
 
     return materialize_steps(spark, cycle)
 
@@ -104,9 +113,9 @@ class _Words:
         hashes[long] += scramble(eight_bytes[ends[long] - 8]) * (2 * sizes[long] + 1)
         self.hashes = scramble(hashes + language_hashes.view(np.uint64)[stretch.rows])
 
-    def phrases(self, firsts: np.ndarray, n_words: int) -> pa.Array:
+    def keys(self, heads: pa.Array, firsts: np.ndarray, n_words: int) -> pa.Array:
         words = [self._words_and_gaps.take(2 * (firsts + place)) for place in range(n_words)]
-        return pc.binary_join_element_wise(*words, b" ")
+        return pc.binary_join_element_wise(heads, *words, b" ")
 
 
 def _extended(phrase_hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
@@ -139,31 +148,27 @@ def _started(words: _Words, n_own: int, reached_in: np.ndarray, max_words: int)
 def _scan(shard: DataFrame, reached_in: Broadcast, step: int, shards: int, max_words: int) -> DataFrame:
     """What a shard adds to each counter that runs in this step, summed per stretch before it leaves the worker."""
 
-    def counts_in(stretch: Stretch, languages: np.ndarray, language_hashes: np.ndarray) -> Iterator[pa.Table]:
-        words = _Words(stretch, language_hashes)
-        if step < shards:
-            names, totals = np.unique(languages[stretch.rows[: stretch.n_words]], return_counts=True)
-            nothing = pa.repeat(b"", len(names))
-            yield pa.table([names, nothing, np.zeros(len(names), np.int32), totals], [*_COUNTER, "count"])
+    def counts_in(stretch: Stretch, languages: pa.Array, language_hashes: np.ndarray) -> Iterator[pa.StructArray]:
+        words, row_language = _Words(stretch, language_hashes), languages.indices.to_numpy()
+        heads = [f"{chr(since)}{name}\n" for name in languages.dictionary.to_pylist() for since in range(step + 1)]
+        heads = pa.array(heads, pa.binary())
         for length, (firsts, since) in enumerate(_started(words, stretch.n_words, reached_in.value, max_words), 1):
-            if len(running := np.flatnonzero((step - shards < since) & (since <= step))):
-                firsts, since = firsts[running], since[running].astype(np.int32)
-                found = pa.table([languages[stretch.rows[firsts]], words.phrases(firsts, length), since], _COUNTER)
-                yield found.group_by(_COUNTER, use_threads=False).aggregate([([], "count_all")])
+            running = np.flatnonzero((step - shards < since) & (since <= step))
+            own_heads = heads.take(row_language[stretch.rows[firsts[running]]] * (step + 1) + since[running])
+            yield pc.value_counts(words.keys(own_heads, firsts[running], length))
+            if length == 1:
+                yield pc.value_counts(own_heads)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, languages, hashes in (batch.columns for batch in batches):
             languages = languages.dictionary_encode()
             for stretch in stretches(*unpack(texts), _SEPARATORS, _STRETCH_BYTES, max_words - 1):
-                for table in counts_in(stretch, languages.indices.to_numpy(), hashes.to_numpy()):
-                    columns = [languages.dictionary.take(table["lang"]), *table.columns[1:]]
-                    yield from pa.table(columns, [*_COUNTER, "count"]).to_batches()
+                for counts in filter(len, counts_in(stretch, languages, hashes.to_numpy())):
+                    yield pa.record_batch(counts.flatten(), ["key", "count"])
             pa.default_memory_pool().release_unused()
 
-    found = shard.select("text", "lang", F.xxhash64("lang")).mapInArrow(
-        scan, "lang string, phrase binary, first_step int, count bigint"
-    )
-    return found.withColumn("phrase", F.col("phrase").cast("string"))
+    found = shard.select("text", "lang", F.xxhash64("lang")).mapInArrow(scan, "key binary, count bigint")
+    return found.withColumn("key", F.col("key").cast("string"))
 
 
 def _mark(reached_in: np.ndarray, phrases: DataFrame, step: int) -> int:
