@@ -77,7 +77,7 @@ def write_csv_tables(df: DataFrame, by: Sequence[str], root: str, name_of: Calla
     def piece_path(*values: str) -> str:
         return "{}/part-{:0>5}-{:0>3}.csv".format(name_of(*values[:-2]), *values[-2:])
 
-    write_files(lines, [*by, "task", "piece"], root, piece_path, f"{header}\n")
+    write_files(lines, [*by, "task", "piece"], root, piece_path, f"{header}\n", in_pieces=True)
 
 
 def write_records(records: DataFrame, root: str) -> None:

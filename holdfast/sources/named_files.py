@@ -8,9 +8,11 @@ of the attempt before it. If the job fails, the journals say what to take back.
 
 import json
 import pickle
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
 from uuid import uuid4
@@ -27,21 +29,32 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 from holdfast.sources.filesystem import locate, tasks_can_open
 from holdfast.sources.storage import Folder
 
+_registration_lock = threading.Lock()
+
 
 def write_files(
-    rows: DataFrame, by: Sequence[str], root: str, name_of: Callable[..., str], header: str = "", line_end: str = "\n"
+    rows: DataFrame,
+    by: Sequence[str],
+    root: str,
+    name_of: Callable[..., str],
+    header: str = "",
+    line_end: str = "\n",
+    in_pieces: bool = False,
 ) -> None:
     """Write the ``line`` of each row into the file ``root/name_of(*values)``, for its values of the ``by`` columns.
 
     The rows of a file must follow each other in one partition, and their values must not be null. Each file starts
-    with ``header``. Nothing that ``root`` holds already is added to or replaced; such a name fails the job.
+    with ``header``. A file that was there before fails the job, and so does its folder if the files are
+    ``in_pieces``, that is, if each folder is one table.
     """
     spark, folder, lines = rows.sparkSession, Folder(rows.sparkSession, root), rows.select(*by, "line")
-    writer = _Writer(folder.uri(), f"_staging-{uuid4().hex}", frozenset(folder.names()), name_of, header, line_end)
+    staging, older = f"_staging-{uuid4().hex}", frozenset(folder.names())
+    writer = _Writer(folder.uri(), staging, older, name_of, header, line_end, in_pieces)
     if tasks_can_open(folder.create().uri()):
         # Spark looks a Python source up in the active session, which a thread of the caller's may not have.
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-        source = lines.write.format(_registered(spark))
+        with _registration_lock:
+            source = lines.write.format(_registered(spark))
         source.option("writer", cloudpickle.dumps(writer).hex()).mode("append").save()
     else:
         _write_and_rename(lines, by, folder, writer)
@@ -62,19 +75,21 @@ class NamedFiles(DataSource):
 class _Writer(DataSourceArrowWriter):
     root: str
     staging: str
-    taken: frozenset[str]
+    older: frozenset[str]
     name_of: Callable[..., str]
     header: str
     line_end: str
+    in_pieces: bool
 
     def path_of(self, values: Sequence) -> str:
-        segments = (path := self.name_of(*values)).split("/")
-        if {"", ".", ".."} & set(segments):
+        if {"", ".", ".."} & set((path := self.name_of(*values)).split("/")):
             raise ValueError(f"{path!r} is no path below {self.root}")
-        if segments[0] in self.taken:
-            raise FileExistsError(f"{self.root}/{segments[0]}")
         return path
 
+    def unit_of(self, path: str) -> str:
+        """What has to be new for a file to be written."""
+        return path.rpartition("/")[0] if self.in_pieces else path
+
     def write(self, batches: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
         (filesystem, root), task, drafts = locate(self.root), TaskContext.get().partitionId(), {}
         for part in ("drafts", f"journals/{task}"):
@@ -91,6 +106,8 @@ class _Writer(DataSourceArrowWriter):
                 raise ValueError(f"the lines of {path} do not follow each other")
             drafts[path] = draft(map(itemgetter(1), texts), self.header)
 
+        for unit in filter(self._may_be_older, set(map(self.unit_of, drafts))):
+            self._claim(unit)
         abandoned = self._journalled(f"journals/{task}") - set(drafts)
         journal = draft([json.dumps(list(drafts)).encode()])
         filesystem.move(journal, f"{root}/{self.staging}/journals/{task}/{uuid4().hex}")
@@ -112,10 +129,22 @@ class _Writer(DataSourceArrowWriter):
         for path in published:
             _remove(filesystem, f"{root}/{path}")
         parents = {path[:at] for path in published for at, character in enumerate(path) if character == "/"}
-        for parent in sorted(parents, reverse=True):
+        units = set(map(self.unit_of, published))
+        for parent in sorted((own for own in parents if own in units or not self._may_be_older(own)), reverse=True):
             if not filesystem.get_file_info(FileSelector(f"{root}/{parent}", allow_not_found=True)):
                 _remove(filesystem, f"{root}/{parent}")
 
+    def _may_be_older(self, path: str) -> bool:
+        return path.partition("/")[0] in self.older
+
+    def _claim(self, unit: str) -> None:
+        """Raise if ``unit`` exists, unless this job made it. A claim is made first, and therefore looked for last."""
+        (filesystem, root), claim = locate(self.root), f"{self.staging}/claims/{sha256(unit.encode()).hexdigest()}"
+        exists, claimed = (filesystem.get_file_info(f"{root}/{own}").type != FileType.NotFound for own in (unit, claim))
+        if exists and not claimed:
+            raise FileExistsError(f"{self.root}/{unit}")
+        filesystem.create_dir(f"{root}/{claim}")
+
     def _texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Buffer]]:
         """Each stretch of rows with equal values, as those values and the bytes of its lines."""
         for *keys, lines in (batch.columns for batch in batches if len(batch)):
@@ -156,5 +185,8 @@ def _write_and_rename(lines: DataFrame, by: Sequence[str], folder: Folder, write
         text = in_order.drop("_order").write.options(maxRecordsPerFile=0, lineSep=writer.line_end)
         text.partitionBy(*by).text((staging / "files").path)
         named = {writer.path_of(values): part for values, part in (staging / "files").partitions(by)}
+        for unit in set(map(writer.unit_of, named)):
+            if (folder / unit).exists():
+                raise FileExistsError((folder / unit).path)
         for path, part in named.items():
             part.glob("part-*")[0].move_to(folder / path)

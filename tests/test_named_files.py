@@ -42,19 +42,28 @@ def test_the_driver_does_no_more_for_many_files_than_for_one(spark, tmp_path, mo
     assert len(calls) == 2 * for_one and len(contents(tmp_path / "many")) == 500
 
 
-@pytest.mark.parametrize("name, refusal", [("mine/new", "mine"), ("../out", "no path"), ("a//b", "no path")])
-def test_nothing_is_written_into_what_exists_or_outside_the_root(spark, any_file_system, name, refusal):
+@pytest.mark.parametrize(
+    "name, in_pieces, refusal",
+    [("mine/t", False, "mine/t"), ("mine/t/piece", True, "mine/t"), ("../a", False, "below"), ("a//b", False, "below")],
+)
+def test_nothing_is_written_into_what_exists_or_outside_the_root(spark, any_file_system, name, in_pieces, refusal):
+    def write(*paths: str) -> None:
+        lines = literal_table(spark, [(path, "x") for path in paths], "path string, line string")
+        write_files(lines, ["path"], root, str, in_pieces=in_pieces)
+
     folder, root = any_file_system
-    (folder / "mine").mkdir(parents=True)
+    (folder / "mine/t").mkdir(parents=True)
     with pytest.raises(Exception, match=refusal):
-        write_files(literal_table(spark, [("fine", "x"), (name, "x")], "path string, line string"), ["path"], root, str)
-    assert contents(folder) == {"mine": None}
+        write("mine/new/a", name)
+    assert contents(folder) == {"mine/t": None}
+    write("mine/new/a")
+    assert contents(folder) == {"mine/t": None, "mine/new/a": "x\n"}
 
 
 @pytest.fixture
 def attempt(tmp_path, monkeypatch):
     """A writer, and a function that runs one attempt of one of its tasks in this process."""
-    writer = named_files._Writer(f"file:{tmp_path}", "_staging-0", frozenset(), str, "", "\n")
+    writer = named_files._Writer(f"file:{tmp_path}", "_staging-0", frozenset({"a", "older"}), str, "", "\n", False)
 
     def run(task: int, files: dict[str, str], crash: bool = False) -> None:
         def batches():
@@ -83,10 +92,11 @@ def test_a_retried_task_doubles_nothing(tmp_path, attempt):
 def test_an_abort_takes_back_just_what_the_job_published(tmp_path, attempt):
     writer, run = attempt
     run(0, {"new/deep/a": "x", "shared/b": "x"})
-    run(1, {"c": "x"})
+    (tmp_path / "older").mkdir()
+    run(1, {"c": "x", "older/d": "x"})
     (tmp_path / "shared/foreign").write_text("not ours")
     writer.abort([])
-    assert contents(tmp_path) == {"shared/foreign": "not ours"}
+    assert contents(tmp_path) == {"shared/foreign": "not ours", "older": None}
 
 
 def test_lines_of_a_file_that_do_not_follow_each_other_fail_the_job(spark, tmp_path):

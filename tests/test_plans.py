@@ -15,7 +15,7 @@ from tests.support import physical_plan
 # stay in the JVM.
 WITH_PYTHON = re.compile(
     "generat(e|ion$)|token|truncation|finetune|learn|sufficient|checkpoint|attach|agreement|bootstrap|stream_run"
-    "|transfer|mix_dataset_folders|publish_run_folders"
+    "|transfer|mix_dataset_folders|publish_run_folders|variant_sink|variant_to_corpus"
 )
 
 
