@@ -1,5 +1,6 @@
 """Joins in which one key may hold a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,14 +9,21 @@ from pyspark.sql import functions as F
 from holdfast.session import parallelism
 
 MAX_BROADCAST_ROWS = 10_000
+MAX_BROADCAST_BYTES = 32 << 20
 _ROWS_PER_SALT = 256
+_OF_ANY_SIZE = re.compile("string|binary|array|map|variant")
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a stored table of narrow rows may be broadcast; never in a session that has broadcasts turned off."""
+    """Whether a stored table may be broadcast, by its rows and bytes; never if broadcasts are turned off."""
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return not table.select().offset(MAX_BROADCAST_ROWS).take(1)
+    if table.select().offset(MAX_BROADCAST_ROWS).take(1):
+        return False
+    if not _OF_ANY_SIZE.search(table.schema.simpleString()):
+        return True
+    sizes = table.select(F.octet_length(F.to_json(F.struct("*")))).collect()
+    return sum(row[0] for row in sizes) <= MAX_BROADCAST_BYTES
 
 
 def join_spread(

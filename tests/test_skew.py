@@ -37,3 +37,5 @@ def test_a_cross_product_fills_all_tasks_evenly(spark, as_on_a_cluster):
 
 def test_only_a_table_of_bounded_size_counts_as_small(spark):
     assert is_small(spark.range(10_000)) and not is_small(spark.range(10_001))
+    narrow, wide = (spark.range(100).selectExpr(f"array(repeat('x', {size}))") for size in (1000, 1_000_000))
+    assert is_small(narrow) and not is_small(wide)
