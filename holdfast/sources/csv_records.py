@@ -10,6 +10,7 @@ import re
 from codecs import BOM_UTF8
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,6 +116,16 @@ def pick_columns(csv: CsvFiles, names: Sequence[str], *keep: str) -> DataFrame:
     return values.select(*keep, "row_no", *[F.col("values")[index].alias(name) for index, name in enumerate(names)])
 
 
+class _Summary(NamedTuple):
+    """``cut`` is the offset after the last record that ends in a chunk, which has ``cut_lines`` up to there."""
+
+    next_state: int
+    n_lines: int
+    cut: int | None
+    cut_lines: int
+    blank: bool
+
+
 def _shared_out(chunks: DataFrame) -> DataFrame:
     starts = chunks.withColumn("first_row", F.expr(f"explode(sequence(first_row, n_records, {RECORDS_PER_SHARE}))"))
     smaller = starts.withColumn("records", F.expr(f"slice(records, int(first_row) + 2, {RECORDS_PER_SHARE})"))
@@ -122,34 +133,42 @@ def _shared_out(chunks: DataFrame) -> DataFrame:
 
 
 def _from_the_top(ranges: DataFrame) -> DataFrame:
-    return ranges.selectExpr("*", "1L AS line", "string(NULL) AS fault")
+    return ranges.selectExpr("*", "1L AS line", "string(NULL) AS fault", "true AS may_hold_header")
 
 
-def _summarise(data: bytes, start: int, state: int) -> tuple[int, int, int | None, int]:
-    """The state after a chunk, its line feeds, and the offset after its last record with the line feeds up to there."""
-    text = _LEAD_INS[state] + (data if start else data.removeprefix(BOM_UTF8))
+def _summarise(data: bytes, start: int, state: int) -> _Summary:
+    body = data if start else data.removeprefix(BOM_UTF8)
+    text = _LEAD_INS[state] + body
     whole = _WHOLE_LINES.match(text, 1).end()
     if not _LINE.fullmatch(text, whole):
         state = _IN_QUOTES
     else:
         state = _IN_PLAIN_CELL if _LINE.fullmatch(text[whole - 1 :] + b'"', 1) else _MAY_OPEN_QUOTE
     cut = start + len(data) - (len(text) - whole) if whole > 1 else None
-    return state, data.count(b"\n"), cut, text.count(b"\n", 1, whole)
+    return _Summary(state, data.count(b"\n"), cut, text.count(b"\n", 1, whole), not body.strip(b"\r\n"))
 
 
 def _whole_records(manifest: Manifest) -> DataFrame:
     """The large files as ranges of whole records from ``line`` on. One that is known to hold a ``fault`` is emptied."""
-    chunks = byte_ranges.follow_states(manifest, len(_LEAD_INS), _summarise, "n_lines int, cut bigint, cut_lines int")
-    next_line = 1 + rows_before("n_lines", ["file_path"], ["start"]) + F.col("cut_lines")
-    ends = chunks.withColumns({"end": F.expr("if(at_end, end, cut)"), "next_line": next_line}).where("end IS NOT NULL")
+    fields = "n_lines int, cut bigint, cut_lines int, blank boolean"
     in_turn = Window.partitionBy("file_path").orderBy("start")
-    starts = {"start": F.lag("end", 1, 0).over(in_turn), "line": F.lag("next_line", 1, 1).over(in_turn)}
+    at_cut = {
+        "end": F.expr("if(at_end, end, cut)"),
+        "line": 1 + rows_before("n_lines", ["file_path"], ["start"]) + F.col("cut_lines"),
+        "may_hold_header": F.count_if(~F.col("blank")).over(in_turn.rowsBetween(Window.unboundedPreceding, -1)) == 0,
+    }
+    ends = byte_ranges.follow_states(manifest, len(_LEAD_INS), _summarise, fields).withColumns(at_cut)
+    at_start = {
+        "start": F.lag("end", 1, 0).over(in_turn),
+        "line": F.lag("line", 1, 1).over(in_turn),
+        "may_hold_header": F.lag("may_hold_header", 1, True).over(in_turn),
+    }
     fault = (
         f"CASE WHEN at_end AND state = {_IN_QUOTES} THEN 'open_quote' "
         f"WHEN end - start > {byte_ranges.MAX_RANGE_BYTES + byte_ranges.CHUNK_BYTES} THEN 'long_record' END"
     )
-    ranges = ends.withColumns(starts).withColumn("fault", F.expr(fault))
-    return ranges.selectExpr("file_path", "start", "if(fault IS NULL, end, start) AS end", "line", "fault")
+    ranges = ends.where("end IS NOT NULL").withColumns(at_start).withColumn("fault", F.expr(fault))
+    return ranges.selectExpr("file_path", *at_start, "if(fault IS NULL, end, start) AS end", "fault")
 
 
 def _decode(data: bytes, start: int) -> tuple[str, bool]:
@@ -157,7 +176,7 @@ def _decode(data: bytes, start: int) -> tuple[str, bool]:
     try:
         return data.decode(), True
     except UnicodeDecodeError as error:
-        cut = _summarise(data[: error.start], start, _MAY_OPEN_QUOTE)[2] or start
+        cut = _summarise(data[: error.start], start, _MAY_OPEN_QUOTE).cut or start
         return data[: cut - start].decode(), False
 
 
@@ -184,7 +203,7 @@ def _cut_records(texts: DataFrame) -> DataFrame:
     measures = {
         "widths": F.transform("records", csv_text.width),
         "heights": F.transform("records", csv_text.line_feeds),
-        "leading_cells": csv_text.cells(F.get("records", 0)),
+        "leading_cells": F.when(F.col("may_hold_header"), csv_text.cells(F.get("records", 0))),
         "fault": F.expr(f"if({cut_off}, 'open_quote', fault)"),
     }
     return bodies.withColumn("records", csv_text.records("text")).withColumns(measures).drop("text", "skipped")
