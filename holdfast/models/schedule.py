@@ -1,7 +1,7 @@
 """Training settings shared by the models that train on the cluster."""
 
-from dataclasses import dataclass
-from math import cos, pi
+from dataclasses import dataclass, replace
+from math import ceil, cos, pi
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ class Schedule:
     """How long to train, and a learning rate that warms up linearly and then falls along a cosine.
 
     The training rows are dealt by a hash into ``steps_per_epoch`` mini-batches, each of which makes one update.
-    A larger corpus thus makes the batches larger, and affords more steps.
+    Where that would give batches of more than about ``batch_size`` rows, a job takes more steps.
     """
 
     epochs: int
@@ -22,6 +22,11 @@ class Schedule:
     steps_per_epoch: int = 8
     warmup_share: float = 0.03
     seed: int = DEFAULT_SEED
+    batch_size: int = 1_000_000
+
+    def for_rows(self, n_rows: int) -> "Schedule":
+        """This schedule with enough steps for so many training rows."""
+        return replace(self, steps_per_epoch=max(self.steps_per_epoch, ceil(n_rows / self.batch_size)))
 
     def rate_at(self, progress: float) -> float:
         """The learning rate once the share ``progress`` of training is done."""

@@ -48,6 +48,8 @@ def finetune_lineage(
     rows = routing.trainer_splits(mixed).withColumnRenamed("folder", "run")
     rows = join_spread(rows, runs, ["run"], "n_rows", ["row_id"], "left_semi")
     encoded = materialize(_encode(routing.render_mixed(rows, tasks, ["run", "split", "row_id", "task"]), vocabulary))
+    sizes = encoded.where("split = 'train'").groupBy("run").count()
+    schedule = schedule.for_rows(sizes.agg(F.max("count")).first()[0] or 0)
     part = F.when(F.col("split") == "train", schedule.mini_batch("row_id")).otherwise(_VALIDATION)
     first_task = encoded.where("split = 'validation'").where(F.col("task") == tasks[0].name)
     probe = bigram.count_pairs(first_task.selectExpr("'' AS run", f"{_FIRST_TASK} AS part", "input_ids"))

@@ -69,3 +69,8 @@ def test_only_folders_with_a_tuned_parent_and_known_tags_take_part(spark, reques
     assert dict(rows(report.where("status = 'tuned'"), "run", "depth")) == (depths if tables == "odd_dir" else {})
     others = {("stress-bad", "unknown_task"), ("base", "no_parent"), ("lost", "no_checkpoint")}
     assert tables == "empty_dir" or others <= set(rows(report, "run", "status"))
+
+
+def test_the_updates_grow_with_the_corpus():
+    schedule = Schedule(epochs=3, learning_rate=1.0, batch_size=16)
+    assert [len(schedule.for_rows(n_rows).rates()) for n_rows in (0, 650)] == [24, 123]
