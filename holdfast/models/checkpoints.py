@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from string import ascii_uppercase
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,7 @@ from holdfast.models.by_run import WorkerCache
 from holdfast.models.decoding import draw, token_probabilities
 from holdfast.models.versions import folder_versions
 from holdfast.models.vocabularies import WEIGHT_COLUMNS, Vocabularies
-from holdfast.operators.generation import GenerationSettings
+from holdfast.operators.generation import GenerationSettings, strict_versions
 from holdfast.session import parallelism
 from holdfast.sources.storage import Folder
 
@@ -25,8 +24,8 @@ class CallerCheckpoints:
     """Any models that can be loaded in Python: for each run, a function that returns a :data:`Model`.
 
     A loader is called on the executors, once in each Python worker that gets prompts. It supplies the model
-    together with its own tokenizer. Results are reused only for a run that has one of the ``versions``, such as
-    a commit or a training id, since nothing else can tell that a loader still finds the same weights.
+    together with its own tokenizer. An evaluation or refresh reuses results only for a run that has one of the
+    ``versions``, such as a training id, since nothing else can tell that a loader still finds the same weights.
     """
 
     runs_per_pass = 1
@@ -38,14 +37,10 @@ class CallerCheckpoints:
         calls_per_commit: int = 100_000,
         versions: Mapping[str, str] | None = None,
     ):
-        self.runs, self.calls_per_commit = list(loaders), calls_per_commit
-        self._loaders, self._batch_size, self._versions = dict(loaders), batch_size, dict(versions or {})
+        self.runs, self.versions, self.calls_per_commit = list(loaders), dict(versions or {}), calls_per_commit
+        self._loaders, self._batch_size = dict(loaders), batch_size
         self._cache: WorkerCache | None = None
 
-    @property
-    def versions(self) -> dict[str, str]:
-        return {run: self._versions.get(run, f"unknown-{uuid4().hex}") for run in self.runs}
-
     def continue_prompts(self, requests: DataFrame, runs: Sequence[str], settings: GenerationSettings) -> DataFrame:
         return continued(self.apply_models, requests, runs, settings)
 
@@ -59,9 +54,10 @@ class CallerCheckpoints:
     ) -> DataFrame:
         cache = self._cache = self._cache or WorkerCache(requests.sparkSession, 1)
         compute, tasks = in_batches(compute, self._batch_size), parallelism(requests.sparkSession)
+        versions = strict_versions(self)
 
         def applied(run: str) -> DataFrame:
-            key, load = (run, self.versions[run]), self._loaders[run]
+            key, load = (run, versions[run]), self._loaders[run]
 
             @F.arrow_udf(kind)
             def call_model(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

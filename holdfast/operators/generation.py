@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ class Checkpoints(Protocol):
 
     runs: Sequence[str]
     versions: Mapping[str, str]
-    """For each run, a text that changes whenever its model does. A job reads this once, and stores it with results."""
+    """For each run of which it is known, a text that changes whenever its model does. It is stored with results."""
     runs_per_pass: int
     """How many runs are worth generating together."""
     calls_per_commit: int
@@ -66,6 +67,11 @@ def passes(checkpoints: Checkpoints, runs: Sequence[str]) -> list[Sequence[str]]
     return [runs[start : start + size] for start in range(0, len(runs), size)]
 
 
+def strict_versions(checkpoints: Checkpoints) -> dict[str, str]:
+    """The version of every run. One that is not known is made up anew, so that no stored result matches it."""
+    return {run: checkpoints.versions.get(run, f"unknown-{uuid4().hex}") for run in checkpoints.runs}
+
+
 def version_of_run(versions: Mapping[str, str]) -> Column:
     """The version of each row's ``run``; null for a run that has none."""
     pairs = F.create_map(*[F.lit(text) for pair in versions.items() for text in pair])

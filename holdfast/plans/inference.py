@@ -89,7 +89,7 @@ def generate_runs(
     table = RunTable(examples.sparkSession, output, result_schema(test))
     for group in passes(checkpoints, checkpoints.runs if runs is None else runs):
         generated = generate(test, checkpoints, group, settings, task)
-        table.replace(generated, {run: {"checkpoint": versions[run], **asdict(settings)} for run in group})
+        table.replace(generated, {run: {"checkpoint": versions.get(run), **asdict(settings)} for run in group})
     return {"results": table.read()}
 
 
@@ -141,10 +141,11 @@ def resume_generation(
 
     ``origin`` says whether a row was ``kept`` from the newest successful try, or ``generated``. A stop loses at
     most one chunk of calls. Pairs whose call fails again are returned as ``failed``, and the next start retries them.
+    What another version of a checkpoint stored does not count; ``generations`` are taken on trust.
     """
     test, pair = scoring.held_out(examples), ["run", "example_id"]
     schema = "run string, example_id bigint, origin string, prediction string, raw_generation string"
-    store = GenerationStore(examples.sparkSession, output, schema)
+    store = GenerationStore(examples.sparkSession, output, schema, checkpoints.versions)
 
     successes = generations.where(F.col("run").isin(list(checkpoints.runs))).where("raw_generation IS NOT NULL")
     newest = latest(successes.select(*pair, "generation_id", "raw_generation"), pair, "generation_id")
@@ -175,7 +176,8 @@ def evaluate_checkpoints(
     spark, dated = examples.sparkSession, f"{root}/{csv_files.to_file_name(batch)}"
     test = scoring.held_out(examples).drop("batch", "run", *generation.RESULT_COLUMNS)
     gold, schema = scoring.gold_set(examples, task), result_schema(test)
-    recipe, versions = _digest(fingerprint(test), test.dtypes, asdict(task), asdict(settings)), checkpoints.versions
+    recipe = _digest(fingerprint(test), test.dtypes, asdict(task), asdict(settings))
+    versions = generation.strict_versions(checkpoints)
     store = GenerationStore(spark, f"{dated}/_generations/{recipe}", schema.toNullable().toDDL(), versions)
 
     seals = {run: _digest(recipe, versions[run]) for run in checkpoints.runs}

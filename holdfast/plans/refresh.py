@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.answers import extract_answer
-from holdfast.operators.generation import GREEDY, Checkpoints, GenerationSettings, passes, version_of_run, with_prompt
+from holdfast.operators import generation
+from holdfast.operators.generation import GREEDY, Checkpoints, GenerationSettings, passes, with_prompt
 from holdfast.operators.scoring import held_out
 from holdfast.sources.generations import answer_in_chunks
 from holdfast.sources.incremental import KeyedTable
@@ -41,10 +42,10 @@ def refresh_results(
     New answers replace the old ones a chunk at a time, so a stop leaves the table readable and loses at most one
     chunk. A pair whose call fails is returned as ``failed`` and not among the results; the next refresh retries it.
     """
-    spark, versions = examples.sparkSession, checkpoints.versions
+    spark, versions = examples.sparkSession, generation.strict_versions(checkpoints)
     table, refreshes = stored_results(spark, output), Output(spark, f"{output}/refreshes")
     last_complete = next((version_number(path) for path, _ in refreshes.versions()), 0)
-    recipe = {"checkpoint": version_of_run(versions), "settings": F.lit(json.dumps(asdict(settings)))}
+    recipe = {"checkpoint": generation.version_of_run(versions), "settings": F.lit(json.dumps(asdict(settings)))}
     same_recipe = (F.col("checkpoint") == recipe["checkpoint"]) & (F.col("settings") == recipe["settings"])
     prompts = with_prompt(held_out(examples), task).select("example_id", "prompt")
     prompts = prompts.withColumn("prompt_sha256", F.sha2("prompt", 256))
@@ -59,7 +60,7 @@ def refresh_results(
             }
         )
 
-    with refreshes.publish(checkpoints=dict(versions), **asdict(settings)) as folder:
+    with refreshes.publish(checkpoints=versions, **asdict(settings)) as folder:
         # The folder takes up the number even if this attempt is stopped, so that the next one's answers win.
         attempt = version_number(Folder(spark, folder).create().path)
         replaced = F.expr("get(filter(known, own -> own.run = run), 0).old_prediction")

@@ -23,7 +23,7 @@ from holdfast.sources.storage import Folder, materialize
 
 # The names of what is no data: checksum files and unfinished writes, and then also markers and private folders.
 UNFINISHED = r"\..*\.crc|_(draft|staging)-[0-9a-f]{32}"
-BOOKKEEPING = rf"{UNFINISHED}|_SUCCESS|_COMPLETE(-[0-9a-f]+)?|_temporary|_superseded|_generations|\.DS_Store"
+BOOKKEEPING = rf"{UNFINISHED}|_SUCCESS|_COMPLETE(-[0-9a-f]+)*|_temporary|_superseded|_generations|\.DS_Store"
 
 # Below each folder that it is given, a task lists this many, and hands the rest back to be shared out.
 FOLDERS_PER_WALK = 256

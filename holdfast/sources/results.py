@@ -15,7 +15,7 @@ from holdfast.sources.storage import Folder
 RESULTS_FOLDER = "result_from_server"
 RESULT_NAME = "result_{}.csv"
 
-_SEAL = "_COMPLETE-{}"
+_SEAL = "_COMPLETE-{}-{}"
 _PATH_PATTERN = rf"/([^/]+)/{RESULTS_FOLDER}/result_([^/]+)\.csv(?:/[^/]+)?\z"
 
 
@@ -31,14 +31,15 @@ def write_results(results: DataFrame, root: str, order: Sequence[str] = ()) -> N
 
 
 def is_sealed(spark: SparkSession, root: str, batch: str, run: str, recipe: str) -> bool:
-    """Whether a result is known to be complete, and made from the inputs that ``recipe`` stands for."""
-    return (Folder(spark, root) / result_path(batch, run) / _SEAL.format(recipe)).exists()
+    """Whether a result was complete, made from the inputs that ``recipe`` stands for, and has kept its size since."""
+    result = Folder(spark, root) / result_path(batch, run)
+    return result.exists() and (result / _SEAL.format(recipe, result.size())).exists()
 
 
 def seal(spark: SparkSession, root: str, batch: str, run: str, recipe: str) -> None:
     result = Folder(spark, root) / result_path(batch, run)
     if result.exists():
-        result.write_text(_SEAL.format(recipe), "")
+        result.write_text(_SEAL.format(recipe, result.size()), "")
 
 
 def set_aside(spark: SparkSession, root: str, batch: str, run: str) -> None:

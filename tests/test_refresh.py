@@ -4,6 +4,7 @@ import json
 import os
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from holdfast.models.next_token import TableCheckpoints
 from holdfast.models.versions import folder_versions
 from holdfast.models.vocabularies import load_vocabularies
 from holdfast.operators.generation import GenerationSettings
-from holdfast.plans.inference import evaluate_checkpoints, generate_runs
+from holdfast.plans.inference import evaluate_checkpoints, generate_runs, resume_generation
 from holdfast.plans.refresh import refresh_results, stored_results
 from holdfast.session import literal_table
 from holdfast.sources import byte_ranges
@@ -121,11 +122,21 @@ def test_an_evaluation_never_scores_the_answers_of_earlier_weights(spark, output
 
     assert n_correct(recorder.checkpoints(base=" A", qa=" A")) == {"base": 4, "qa": 4}
     assert n_correct(recorder.checkpoints(versions={"qa": "2"}, base=" A", qa=" B")) == {"base": 4, "qa": 0}
+    next(Path(output).glob("0101/result_from_server/result_base.csv/part-*")).write_text("")
+    assert n_correct(recorder.checkpoints(base=" A")) == {"base": 4}
     assert (recorder.prompts_seen("base"), recorder.prompts_seen("qa")) == (4, 8)
     assert n_correct(CallerCheckpoints({"qa": lambda: parrot("A")})) == {"qa": 4}
     assert n_correct(CallerCheckpoints({"qa": lambda: parrot("C")})) == {"qa": 0}
 
 
+def test_resuming_does_not_keep_what_earlier_weights_generated(spark, output, recorder):
+    nothing_yet = literal_table(spark, [], SCHEMAS["generations"])
+    for reply in "AB":
+        checkpoints = recorder.checkpoints(versions={"qa": reply}, qa=f" {reply}")
+        results = resume_generation(questions(spark, 2), nothing_yet, checkpoints, output)["results"]
+        assert rows(results, "prediction") == [(reply,)] * 2
+
+
 def test_each_run_is_stored_with_its_version(spark, output, recorder):
     generate_runs(questions(spark, 2), recorder.checkpoints(versions={"qa": "7"}, qa=" A"), output)
     assert [notes["checkpoint"] for _, notes in Output(spark, f"{output}/qa").versions()] == ["7"]
