@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}\s*+:)*+)"'
 _NON_FINITE = "NaN|[+-]?Infinity|[+-]INF"
 
 
@@ -29,7 +30,7 @@ def show_non_finite(text: Column, mark: str) -> Column:
 
 def mark_strings(text: Column | str) -> Column:
     """``text`` with an ``s`` at the start of every string that is a value, so that none can be read as a number."""
-    return F.regexp_replace(text, rf'\G((?:[^"]++|"{_STRING_BODY}\s*+:)*+)"({_STRING_BODY})', '$1"s$2')
+    return F.regexp_replace(text, f"{_UP_TO_STRING_VALUE}({_STRING_BODY})", '$1"s$2')
 
 
 def typed_fields(text: Column | str) -> Column:
@@ -40,11 +41,13 @@ def typed_fields(text: Column | str) -> Column:
     """
 
     def typed(_: Column, marked: Column) -> Column:
-        kinds = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
-        by_initial = F.create_map(*[F.lit(word) for pair in kinds.items() for word in pair])
-        kind = F.coalesce(F.try_element_at(by_initial, F.left(marked, F.lit(1))), F.lit("number"))
-        own = F.when(marked.startswith("s"), F.substr(marked, F.lit(2))).otherwise(F.btrim(marked, F.lit('"')))
-        return F.struct(kind.alias("kind"), own.alias("text"))
+        is_string, is_array, is_object = (marked.startswith(sign) for sign in "s[{")
+        kind = F.when(is_string, "string").when(is_array, "array").when(is_object, "object")
+        kind = kind.when(marked.isin("true", "false"), "boolean").otherwise("number")
+        unmarked = F.regexp_replace(marked, f"{_UP_TO_STRING_VALUE}s?({_STRING_BODY})", '$1"$2')
+        own = F.when(is_string, F.substr(marked, F.lit(2))).when(is_array | is_object, unmarked)
+        # Of the numbers, the parser has put the non-finite ones in quotes.
+        return F.struct(kind.alias("kind"), own.otherwise(F.btrim(marked, F.lit('"'))).alias("text"))
 
     fields = F.coalesce(F.from_json(mark_strings(text), "map<string, string>"), F.create_map())
     return F.transform_values(F.map_filter(fields, lambda _, marked: marked.isNotNull()), typed)

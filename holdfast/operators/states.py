@@ -118,6 +118,17 @@ def numeric_cells(entries: DataFrame) -> DataFrame:
     return _with_cells(entries, F.map_filter(json_text.typed_fields("entry"), lambda _, value: value.kind == "number"))
 
 
+def value_kinds(entries: DataFrame) -> DataFrame:
+    """Per ``run``, ``field`` and JSON ``kind``: ``n_values``, the ``n_non_finite`` numbers, and the ``first_entry``."""
+    values = entries.select("run", "entry_no", F.explode(json_text.typed_fields("entry")).alias("field", "value"))
+    non_finite = F.expr("value.kind = 'number' AND NOT abs(try_cast(value.text AS double)) < double('inf')")
+    return values.groupBy("run", "field", "value.kind").agg(
+        F.count("*").alias("n_values"),
+        F.count_if(non_finite).alias("n_non_finite"),
+        F.min("entry_no").alias("first_entry"),
+    )
+
+
 def _with_cells(entries: DataFrame, fields: Column) -> DataFrame:
     return entries.select("run", "entry_no", F.transform_values(fields, lambda _, value: value.text).alias("cells"))
 

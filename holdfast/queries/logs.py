@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import log_audits, logs
+from holdfast.operators import log_audits, logs, states
 from holdfast.plans import logs as jobs
 from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, read_texts
@@ -23,6 +23,11 @@ def publish_run_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_run_folders(_states(spark, data_dir), scratch_path(spark, "run-folders"))["cells"]
 
 
+def logged_value_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON types under each field of each run's history: what a tidy log leaves out, and where a run diverged."""
+    return states.value_kinds(states.SavedStates.from_texts(_states(spark, data_dir)).entries())
+
+
 def log_available_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each run logged, which shows the runs that were never evaluated."""
     return logs.logged_fields(_logs(spark, data_dir))

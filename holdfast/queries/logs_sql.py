@@ -37,6 +37,22 @@ _STATES = f"""states AS (
 
 TRAINER_LOG_TIDY = f"WITH {_STATES} SELECT * FROM tidy"
 
+LOGGED_VALUE_KINDS = f"""
+WITH {_STATES}, entries AS (
+    SELECT run, unnest(history) AS entry, generate_subscripts(history, 1) - 1 AS entry_no
+    FROM (SELECT run, doc -> '$.log_history[*]' AS history FROM states)
+), fields AS (
+    SELECT run, entry_no, unnest(json_keys(entry)) AS field, unnest(entry -> '$.*') AS value FROM entries
+)
+SELECT run, field,
+       CASE json_type(value) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
+            WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS kind,
+       count(*) AS n_values,
+       count(*) FILTER (json_type(value) = 'DOUBLE' AND NOT isfinite(try_cast(value AS DOUBLE))) AS n_non_finite,
+       min(entry_no) AS first_entry
+FROM fields WHERE json_type(value) != 'NULL' GROUP BY ALL
+"""
+
 REPORT_TRAINER_STATES = f"""
 WITH {_STATES}, settings AS (
     SELECT run, (doc ->> 'num_train_epochs')::BIGINT AS epochs, (doc ->> 'global_step')::BIGINT AS global_steps,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.functions import json_text
+from holdfast.operators.states import SavedStates, value_kinds
 from holdfast.plans.logs import publish_run_folders, report_run_folders, tidy_states
 from holdfast.session import literal_table
 from holdfast.sources import byte_ranges, json_arrays
@@ -25,10 +26,10 @@ def run_folders(root, states: dict[str, str]) -> str:
 
 
 def test_every_value_keeps_its_type(spark):
-    entry = r'{"a" : NaN, "b":"NaN", "c":-1.5, "d":"12", "e":true, "f":"true", "g":[1], "h":{}, "i":null, "\"j:":"s"}'
+    entry = r'{"a" : NaN, "b":"NaN", "c":-1.5, "d":"12", "e":true, "f":"true", "g":["s"], "h":{}, "i":null,"\"j:":"s"}'
     (fields,) = spark.range(1).select(json_text.typed_fields(F.lit(entry))).first()
     kinds = ["number", "string", "number", "string", "boolean", "string", "array", "object", "string"]
-    texts = ["NaN", "NaN", "-1.5", "12", "true", "true", "[1]", "{}", "s"]
+    texts = ["NaN", "NaN", "-1.5", "12", "true", "true", '["s"]', "{}", "s"]
     assert fields == dict(zip([*"abcdefgh", '"j:'], zip(kinds, texts)))
 
 
@@ -47,6 +48,8 @@ def test_a_string_is_no_number_whatever_it_spells(spark, tmp_path):
     log = tidy_states(saved, f"{tmp_path}/tidy")["log"].select("run", "entry_no", "step", "loss", "entropy")
     nothing = [None] * 3
     assert_same_rows(log.collect(), [("strings", 0, *nothing), ("mixed", 0, *nothing), ("mixed", 1, None, NAN, -INF)])
+    kinds = value_kinds(SavedStates.from_texts(saved).entries()).where("run = 'mixed' AND field = 'loss'")
+    assert rows(kinds.drop("run", "field")) == [("number", 1, 1, 1), ("string", 1, 0, 0)]
 
 
 def garbled_states(count: int) -> dict[str, str]:
