@@ -30,7 +30,7 @@ def measures_by_hand(text: str | None) -> tuple[int, ...]:
 
 
 def test_measures_match_a_plain_count(spark):
-    draw, pieces = random.Random(1), ["a", "b", "A", "😀", "<#>", " ", " ", " ", "\n", "\r\n", "\v", " "]
+    draw, pieces = random.Random(1), ["a", "b", "A", "😀", "<#>", " ", " ", " ", "\n", "\r\n", "\v", "\xa0"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(400))) for _ in range(200)]
     texts += [*ODD_TEXTS, "a a a a", "a b a b a", prose(1, 200_000), "x\n" * 50_000]
     found = line_rules.judge_documents(pages(spark, [(key, f"{key}", text) for key, text in enumerate(texts)]))
