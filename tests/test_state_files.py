@@ -35,7 +35,7 @@ def test_every_value_keeps_its_type(spark):
 
 def test_a_string_is_no_number_whatever_it_spells(spark, tmp_path):
     histories = {
-        "strings": r'[{"note":"Infinity","loss":"NaN","entropy":"NaN","step":"7"}]',
+        "strings": r'[{"note":"Infinity","loss":"NaN","entropy":"\u004eaN","step":"7"}]',
         "mixed": '[{"loss":"NaN","Infinity":1},{"loss":NaN,"note":"is -Infinity, \\"NaN\\"","entropy":-Infinity}]',
         "unreadable": "[{NaN:1}]",
     }
