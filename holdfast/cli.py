@@ -18,6 +18,7 @@ from holdfast.queries.catalog import QUERIES
 from holdfast.session import build_session, literal_table
 from holdfast.sources.csv_files import read_folder
 from holdfast.sources.datasets import read_dataset_as_text, read_examples
+from holdfast.sources.manifest import COMPRESSED
 from holdfast.sources.outputs import Output, Tables
 from holdfast.sources.storage import write_table
 from holdfast.sources.tables import SCHEMAS
@@ -35,7 +36,7 @@ def run_query(spark: SparkSession, args: Namespace) -> Tables:
 
 def run_check(spark: SparkSession, args: Namespace) -> Tables:
     """List the CSV files below ROOT that are empty or malformed, with the first fault and its line."""
-    report = uploads.fault_report(read_folder(spark, args.root, r"\.csv\z"), args.strict)
+    report = uploads.fault_report(read_folder(spark, args.root, rf"\.csv({COMPRESSED})?\z"), args.strict)
     return {"faults": report.where("status != 'ok'")}
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from holdfast.sources.filesystem import locate
-from holdfast.sources.manifest import Manifest
+from holdfast.sources.manifest import Manifest, readable_copy
 from holdfast.sources.storage import escape_glob
 
 CHUNK_BYTES = 2 << 20
@@ -38,7 +38,7 @@ def read_ranges(
 
     A range is that of ``file_path`` from ``start`` up to ``end``. A filter on other columns applies before the reading.
     """
-    result_type = to_arrow_type(DataType.fromDDL(kind))
+    result_type, unpacked_in = to_arrow_type(DataType.fromDDL(kind)), manifest.unpacked_in
     cores = ranges.sparkSession.sparkContext.defaultParallelism
     needed = ceil(manifest.n_bytes / _BYTES_PER_TASK + manifest.n_files / _FILES_PER_TASK)
     tasks = max(1, needed, min(cores, manifest.n_files + manifest.n_bytes // CHUNK_BYTES))
@@ -51,7 +51,9 @@ def read_ranges(
                 if n_bytes > _BYTES_PER_BATCH:
                     yield pa.array(values, result_type)
                     values, n_bytes = [], 0
-                values.append(digest(_read(uri, start, end) if data is None else data, *others))
+                if data is None:
+                    data = _read(readable_copy(uri, unpacked_in), start, end)
+                values.append(digest(data, *others))
                 n_bytes += end - start
             yield pa.array(values, result_type)
 

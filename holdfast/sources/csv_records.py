@@ -19,7 +19,7 @@ from holdfast.errors import MalformedFileError, require_none
 from holdfast.functions import csv_text
 from holdfast.functions.text import null_if_empty, or_empty
 from holdfast.operators.ordering import rows_before
-from holdfast.sources import byte_ranges
+from holdfast.sources import byte_ranges, compressed
 from holdfast.sources.manifest import Manifest
 from holdfast.sources.storage import materialize
 
@@ -43,6 +43,7 @@ class CsvFiles:
 
     ``files`` has each one's ``file_path``, ``header`` and ``status``: ``ok``, ``empty`` if it has no header, or its
     first fault, which is ``open_quote``, ``wide_record``, ``not_utf8`` or ``long_record``, at ``fault_line``.
+    A compressed file that is cut off or damaged is ``bad_compression``, and has no header, records or line.
     ``n_records`` counts the records before any fault, and ``n_short`` those of them with fewer cells than the
     header, which is no fault. ``chunks`` has the same columns beside some consecutive ``records`` and the
     ``first_row`` of those.
@@ -62,11 +63,14 @@ class CsvFiles:
     @classmethod
     def read(cls, manifest: Manifest) -> "CsvFiles":
         """Every file of ``manifest``. Only the verdicts are stored; records are read from the files when needed."""
+        manifest, damaged = compressed.unpack(manifest)
         columns = [*_FILE_COLUMNS, "start", "end", "first_row"]
         judged = _judged_alone(_with_text(manifest, _from_the_top(byte_ranges.small_files(manifest)))).select(columns)
         if byte_ranges.has_large_files(manifest):
             judged = judged.union(_judged_in_turn(_with_text(manifest, _whole_records(manifest))).select(columns))
-        verdicts = materialize(judged)
+        zeros = [f"0L AS {name}" for name in ("n_records", "n_short", "start")]
+        unread = damaged.selectExpr("file_path", "'bad_compression' AS status", *zeros)
+        verdicts = materialize(judged.unionByName(unread, allowMissingColumns=True))
         sound = _with_text(manifest, _from_the_top(verdicts.where("status = 'ok' AND n_records > 0")))
         chunks = _cut_records(sound).select(*_FILE_COLUMNS, "first_row", "records")
         return cls(verdicts.where("start = 0").select(*_FILE_COLUMNS), chunks)

@@ -10,6 +10,7 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from hashlib import sha256
 from itertools import batched
 
 import pyarrow as pa
@@ -25,6 +26,9 @@ from holdfast.sources.storage import Folder, materialize
 UNFINISHED = r"\..*\.crc|_(draft|staging)-[0-9a-f]{32}"
 BOOKKEEPING = rf"{UNFINISHED}|_SUCCESS|_COMPLETE(-[0-9a-f]+)*|_temporary|_superseded|_generations|\.DS_Store"
 
+# The endings of the names of compressed files.
+COMPRESSED = r"\.(gz|bz2|xz|zst)(?![\s\S])"
+
 # Below each folder that it is given, a task lists this many, and hands the rest back to be shared out.
 FOLDERS_PER_WALK = 256
 
@@ -37,14 +41,17 @@ class Manifest:
     """``files`` is a stored table of each absolute ``file_path`` with its ``n_bytes``.
 
     The totals are for sizing jobs. ``through_spark`` is None, unless tasks cannot open these files; it then names
-    them all, as the driver had to list them.
+    them all, as the driver had to list them. Once the ``n_compressed`` files are unpacked, ``unpacked_in`` is the
+    folder of their copies.
     """
 
     files: DataFrame
     n_files: int
     n_bytes: int
     largest: int
+    n_compressed: int
     through_spark: list[str] | None = None
+    unpacked_in: str | None = None
 
 
 def list_files(spark: SparkSession, paths: Sequence[str], pattern: str = "", skipped: str = BOOKKEEPING) -> Manifest:
@@ -66,11 +73,18 @@ def list_files(spark: SparkSession, paths: Sequence[str], pattern: str = "", ski
         found, seen = pending.mapInArrow(partial(_walk, skipped=skipped), _SCHEMA), Observation()
         sizes = [F.zeroifnull(fold("n_bytes")).alias(name) for name, fold in (("bytes", F.sum), ("largest", F.max))]
         counts = [F.count_if(is_folder).alias("folders"), F.count("n_bytes").alias("files")]
+        counts.append(F.count_if(~is_folder & F.col("file_path").rlike(COMPRESSED)).alias("compressed"))
         levels.append(materialize(found.where(is_folder | wanted).observe(seen, *counts, *sizes)))
         totals.append(seen.get)
         pending = levels[-1].where(is_folder).select("file_path").repartition(parallelism(spark), "file_path")
-    n_files, n_bytes, largest = ([level[name] for level in totals] for name in ("files", "bytes", "largest"))
-    return Manifest(reduce(DataFrame.union, levels).where(~is_folder), sum(n_files), sum(n_bytes), max(largest))
+    n_files, n_bytes, n_compressed = (sum(level[name] for level in totals) for name in ("files", "bytes", "compressed"))
+    largest = max(level["largest"] for level in totals)
+    return Manifest(reduce(DataFrame.union, levels).where(~is_folder), n_files, n_bytes, largest, n_compressed)
+
+
+def readable_copy(uri: str, unpacked_in: str | None) -> str:
+    """Where the plain bytes of a listed file lie."""
+    return f"{unpacked_in}/{sha256(uri.encode()).hexdigest()}" if unpacked_in and re.search(COMPRESSED, uri) else uri
 
 
 def relative_to(root: Folder, path: str = "file_path") -> Column:
@@ -110,4 +124,5 @@ def _listed_by_driver(spark: SparkSession, roots: Sequence[Folder], wanted: Colu
     found = [entry for root in roots for entry in root.files(skipped)]
     files = materialize(literal_table(spark, found, _SCHEMA).where(wanted))
     sizes = dict(files.collect())
-    return Manifest(files, len(sizes), sum(sizes.values()), max(sizes.values(), default=0), list(sizes))
+    n_compressed = sum(bool(re.search(COMPRESSED, uri)) for uri in sizes)
+    return Manifest(files, len(sizes), sum(sizes.values()), max(sizes.values(), default=0), n_compressed, list(sizes))
