@@ -28,6 +28,22 @@ def show_non_finite(text: Column, mark: str) -> Column:
     return F.when(text.contains(mark), F.regexp_replace(text, rf'\{{"{mark}":"([^"]++)"\}}', "$1")).otherwise(text)
 
 
+def hide_listed_strings(text: Column, mark: str) -> Column:
+    """``text`` with each string in an array as an object with the key ``mark``, which must not occur in it.
+
+    The parser would hand such an element on without its quotes, to be taken for whatever it spells.
+    """
+    element = rf'"{_STRING_BODY}\s*+[,\]]'
+    up_to_one = rf'\G((?:[^"\[,]++|"{_STRING_BODY}|[\[,]\s*+(?!{element}))*+[\[,]\s*+)("{_STRING_BODY})'
+    return F.regexp_replace(text, up_to_one, f'$1{{"{mark}":$2}}')
+
+
+def show_listed_strings(text: Column, mark: str) -> Column:
+    """The inverse of :func:`hide_listed_strings`, for any part of its result that the parser has returned."""
+    shown = F.regexp_replace(text, rf'\{{"{mark}":("{_STRING_BODY})\}}', "$1")
+    return F.when(text.contains(mark), shown).otherwise(text)
+
+
 def mark_strings(text: Column | str) -> Column:
     """``text`` with an ``s`` at the start of every string that is a value, so that none can be read as a number."""
     return F.regexp_replace(text, f"{_UP_TO_STRING_VALUE}({_STRING_BODY})", '$1"s$2')

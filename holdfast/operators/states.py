@@ -80,20 +80,21 @@ def parse_states(states: DataFrame) -> DataFrame:
     settings = ", ".join(f"{key} string" for key in SETTING_KEYS.values())
     # The parser stops after the first value. So the state is listed before a mark that no text can hold,
     # and whatever else follows it either breaks the syntax or moves that mark.
-    mark = f"end_{uuid4().hex}"
+    mark, string_mark = f"end_{uuid4().hex}", f"string_{uuid4().hex}"
     schema = f"{mark} array<struct<{settings}, log_history array<string>, {mark} boolean>>, fault string"
-    text = json_text.hide_non_finite(F.col("state_json"), mark)
+    text = json_text.hide_listed_strings(json_text.hide_non_finite(F.col("state_json"), mark), string_mark)
     wrapped = F.concat(F.lit(f'{{"{mark}":['), text, F.lit(f',{{"{mark}":true}}]}}'))
     parsed = states.withColumn("doc", F.from_json(wrapped, schema, _STRICT_JSON)).selectExpr(
         "*",
         f"get(doc.{mark}, 0) AS state",
         f"if(get(doc.{mark}, 1).{mark} AND doc.fault IS NULL, get(doc.{mark}, 0).log_history, NULL) AS history",
     )
+    with_numbers = F.transform("history", lambda entry: json_text.show_non_finite(entry, mark))
     return parsed.select(
         *[name for name in states.columns if name != "state_json"],
         *[F.expr(_whole_number(f"state.{key}")).alias(name) for name, key in SETTING_KEYS.items()],
         F.isnotnull("history").alias("readable"),
-        F.transform("history", lambda entry: json_text.show_non_finite(entry, mark)).alias("history"),
+        F.transform(with_numbers, lambda entry: json_text.show_listed_strings(entry, string_mark)).alias("history"),
         F.array_size("history").cast("bigint").alias("n_entries"),
         F.expr("if(history IS NULL, state_json, NULL) AS unreadable_json"),
     )

@@ -52,6 +52,16 @@ def test_a_string_is_no_number_whatever_it_spells(spark, tmp_path):
     assert rows(kinds.drop("run", "field")) == [("number", 1, 1, 1), ("string", 1, 0, 0)]
 
 
+def test_an_entry_that_is_a_string_is_no_object_whatever_it_spells(spark, output):
+    history = ['{"step":1,"loss":9}', {"step": 2, "tags": ["a", '"],"b', NAN]}, '\n {"step":3}', "NaN", "$1", ""]
+    saved = literal_table(spark, [(1, "qa", json.dumps({"log_history": history}))], SCHEMAS["trainer_states"])
+    steps = rows(tidy_states(saved, output)["log"], "entry_no", "step", "loss")
+    assert steps == [(at, 2 if at == 1 else None, None) for at in range(len(history))]
+    entries = SavedStates.from_texts(saved).entries()
+    assert json.dumps([json.loads(entry) for _, _, entry in rows(entries)]) == json.dumps(history)
+    assert rows(value_kinds(entries), "field", "kind", "n_values") == [("step", "number", 1), ("tags", "array", 1)]
+
+
 def garbled_states(count: int) -> dict[str, str]:
     draw = random.Random(3)
 
@@ -94,7 +104,7 @@ def test_states_are_read_as_by_a_plain_parser_wherever_their_chunks_end(spark, t
     found = rows(saved.entries())
     assert [row[:2] for row in found] == sorted((run, at) for run, own in histories.items() for at in range(len(own)))
     for run, entry_no, entry in found:
-        if isinstance(expected := histories[run][entry_no], dict | list | float):
+        if (expected := histories[run][entry_no]) is not None:
             assert json.dumps(json.loads(entry)) == json.dumps(expected)
 
 
