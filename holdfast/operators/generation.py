@@ -61,6 +61,12 @@ class Checkpoints(Protocol):
         """
 
 
+def require_runs(checkpoints: Checkpoints, runs: Sequence[str]) -> None:
+    """Raise with the names of those ``runs`` that have no checkpoint."""
+    if unknown := set(runs) - set(checkpoints.runs):
+        raise InputError(f"no checkpoint for run(s) {', '.join(sorted(unknown))}")
+
+
 def passes(checkpoints: Checkpoints, runs: Sequence[str]) -> list[Sequence[str]]:
     """``runs`` in the groups in which they are generated and committed."""
     size = checkpoints.runs_per_pass
@@ -142,8 +148,7 @@ def answer_requests(
     requests: DataFrame, checkpoints: Checkpoints, runs: Sequence[str], settings: GenerationSettings, task: Task
 ) -> DataFrame:
     """One row per request and run, with its ``raw_generation`` and the ``prediction`` in it."""
-    if unknown := set(runs) - set(checkpoints.runs):
-        raise InputError(f"no checkpoint for run(s) {', '.join(sorted(unknown))}")
+    require_runs(checkpoints, runs)
     continued = checkpoints.continue_prompts(requests, runs, settings)
     generated = continued.withColumn("raw_generation", F.concat("prompt", "continuation"))
     return generated.withColumn("prediction", extract_answer("raw_generation", task))

@@ -1,16 +1,18 @@
 """Answers produced and extracted as their inputs arrive."""
 
+from dataclasses import asdict
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.operators.generation import GREEDY, Checkpoints, GenerationSettings, with_prompt
+from holdfast.operators.generation import GREEDY, Checkpoints, GenerationSettings, require_runs, with_prompt
 from holdfast.operators.scoring import extract_predictions, held_out
 from holdfast.session import concurrently
 from holdfast.sources.generations import GenerationStore
 from holdfast.sources.incremental import KeyedTable
+from holdfast.sources.outputs import Output, version_number
 from holdfast.sources.tables import SCHEMAS
 from holdfast.streaming.runtime import LiveJob
 from holdfast.tasks import QA, Task
@@ -26,11 +28,20 @@ class LivePredictions(LiveJob):
 
     What was stored before a stop is not generated again. An example whose model call fails stays in
     ``results.failed()``, and is tried again at each start.
+
+    The results never mix the answers of different weights. A start with another run, checkpoint version, task or
+    settings begins a new edition of them, which answers all arrived examples again; the older ones stay on disk.
+    A checkpoint without a version is taken to be unchanged.
     """
 
     @property
     def results(self) -> GenerationStore:
-        return GenerationStore(self._spark, f"{self._path}/results", _RESULT_SCHEMA)
+        """The newest edition."""
+        return GenerationStore(self._spark, f"{self._editions.current()}/results", _RESULT_SCHEMA)
+
+    @property
+    def _editions(self) -> Output:
+        return Output(self._spark, f"{self._path}/editions")
 
     def follow(
         self,
@@ -40,17 +51,27 @@ class LivePredictions(LiveJob):
         settings: GenerationSettings = GREEDY,
         task: Task = QA,
     ) -> list[StreamingQuery]:
-        failed = self.results.failed().where(F.col("run") == run).selectExpr("example_id", "failed_prompt AS prompt")
-        self.results.complete(failed, checkpoints, [run], settings, task)
-        batches_since_start = count()
+        require_runs(checkpoints, [run])
+        recipe = {"run": run, "checkpoint": checkpoints.versions.get(run), "task": asdict(task), **asdict(settings)}
+        edition = self._edition_of(recipe)
+        results, batches_since_start = self.results, count()
+        failed = results.failed().selectExpr("example_id", "failed_prompt AS prompt")
+        results.complete(failed, checkpoints, [run], settings, task)
 
         def answer(prompts: DataFrame, _: int) -> None:
             # Only the first micro-batch after a start can be a replay, so only it is compared with the store.
-            store = self.results.answer if next(batches_since_start) else self.results.complete
+            store = results.answer if next(batches_since_start) else results.complete
             store(prompts.withColumn("runs", F.lit([run])), checkpoints, [run], settings, task)
 
         test = with_prompt(held_out(examples), task).select("example_id", "prompt")
-        return [self._start(test.writeStream.foreachBatch(answer))]
+        return [self._start(test.writeStream.foreachBatch(answer), f"edition-{edition}")]
+
+    def _edition_of(self, recipe: dict) -> int:
+        """The number of the newest edition, which is begun now unless it was made from ``recipe``."""
+        if path := self._editions.finished(**recipe):
+            return version_number(path)
+        with self._editions.publish(**recipe) as path:
+            return version_number(path)
 
 
 class LiveAnswers(LiveJob):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.errors import InputError
+from holdfast.operators.generation import GenerationSettings
 from holdfast.queries import inputs, streams, streams_sql
 from holdfast.sources.incremental import AppendTable, KeyedTable
 from holdfast.sources.tables import SCHEMAS, read_tasks
@@ -94,6 +95,27 @@ def test_examples_whose_call_failed_are_answered_at_the_next_start(spark, odd_di
     assert live.results.failed().isEmpty()
 
 
+def test_new_weights_under_the_same_name_answer_every_example_again(spark, odd_dir, inbox, output, recorder):
+    live, files = LivePredictions(spark, output), inbox("qa_examples")
+    files.deliver(0, 1)
+    finish(live.follow(files.stream, recorder.checkpoints(qa=" A"), "qa"))
+    older, n_older = live.results, recorder.prompts_seen("qa")
+    files.deliver(2)
+    retrained = recorder.checkpoints(qa=" B", versions={"qa": "2"})
+    for _ in range(2):
+        finish(live.follow(files.stream, retrained, "qa"))
+    gold_ids = rows(inputs.gold(spark, odd_dir), "example_id")
+    answers = LivePredictions(spark, output).results.read().selectExpr("example_id", "right(raw_generation, 2)")
+    assert rows(answers) == [(key, " B") for (key,) in gold_ids]
+    assert recorder.prompts_seen("qa") == n_older + len(gold_ids) and older.read().count() == n_older
+
+    finish(live.follow(files.stream, retrained, "qa", GenerationSettings(max_new_tokens=3)))
+    assert recorder.prompts_seen("qa") == n_older + 2 * len(gold_ids)
+    with pytest.raises(InputError, match="misspelt"):
+        live.follow(files.stream, retrained, "misspelt")
+    assert rows(live.results.read(), "example_id") == gold_ids
+
+
 def test_the_newest_answer_wins(spark, odd, odd_dir, run_with_a_crash, output):
     live = LiveAnswers(spark, output)
     run_with_a_crash("generations", live.follow)
