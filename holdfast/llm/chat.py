@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from holdfast.errors import require_columns
 from holdfast.llm.arrays import apply_sliced, bounds_of, ranges, struct_array
 from holdfast.llm.bpe import BytePairCodec
-from holdfast.operators.ordering import number_sorted
+from holdfast.operators.ordering import number_sorted, sum_before
 from holdfast.operators.skew import join_spread
 from holdfast.sources.storage import materialize
 
 MAX_TURNS_PER_PART = 1024
+MAX_BYTES_PER_PART = 8 << 20
 _SLICE_BYTES = 2 << 20
 # A turn's segments, in order.
 _OPEN, _ROLE, _BODY, _TEXT, _CLOSE = range(5)
@@ -63,14 +64,19 @@ class ChatFormatter:
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
-    def format(self, turns: DataFrame, max_turns: int = MAX_TURNS_PER_PART) -> DataFrame:
-        """``conv_id, part, n_parts, ids, loss_mask``: one row per conversation, or per ``max_turns`` of a longer one.
+    def format(
+        self, turns: DataFrame, max_turns: int = MAX_TURNS_PER_PART, max_bytes: int = MAX_BYTES_PER_PART
+    ) -> DataFrame:
+        """``conv_id, part, n_parts, ids, loss_mask``: one row per conversation, or per part of a long one.
+
+        A part is formatted in one task. It has at most ``max_turns``, and after its first turn at most ``max_bytes``
+        of roles and texts. A turn is never cut, however long it is.
 
         Turns go by ``turn``, a null one last, and ties by role and then text. A null role or text is empty.
         Repeated rows each count, and the rows without a ``conv_id`` form one conversation. Other columns are
-        ignored, and an empty table stays empty. The texts of a part are formatted together, in one task.
+        ignored, and an empty table stays empty.
         """
-        parts = _parts(require_columns(turns, ["conv_id", "turn", "role", "text"], "the turns"), max_turns)
+        parts = _parts(require_columns(turns, ["conv_id", "turn", "role", "text"], "the turns"), max_turns, max_bytes)
         roles, texts = (F.transform(f"turns.{field}", self.escape) for field in ("role", "text"))
         learned = F.transform("turns.role", lambda role: role.isin(*self._template.learned_roles))
         returns = "struct<ids array<int>, loss_mask array<boolean>>"
@@ -128,25 +134,37 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     return whole.union(in_order.select(*whole.columns).mapInArrow(stream, whole.schema))
 
 
-def _parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """The sorted ``turns`` of each conversation. One with too many is numbered by a distributed sort, and cut."""
+def _parts(turns: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
+    """The sorted ``turns`` of each conversation. One that is too long is numbered by a distributed sort, and cut.
+
+    A part has ``max_turns`` slots. A turn takes as many as its share of ``max_bytes``, from one to all, and belongs
+    to the part in which it ends. So no part stays empty.
+    """
     order = ["last", "turn", "role", "text"]
     # As a struct, a null id joins like any other.
     rows = turns.selectExpr(
         "struct(conv_id) AS key", "turn IS NULL AS last", "turn", "ifnull(role, '') AS role", "ifnull(text, '') AS text"
     )
+    share = f"ceil(bigint(octet_length(role) + octet_length(text)) * {max_turns} / {max_bytes})"
+    slots = F.expr(f"least(greatest({share}, 1), {max_turns})")
     gathered = F.array_sort(F.collect_list(F.struct(*order))).alias("turns")
 
     def unbroken(short: DataFrame) -> DataFrame:
         return short.groupBy("key").agg(gathered).selectExpr("key", "0L AS part", "1L AS n_parts", "turns")
 
-    long = materialize(rows.groupBy("key").count().where(F.col("count") > max_turns))
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n_turns"), F.sum(slots).alias("n_slots"))
+    long = materialize(sizes.where(F.col("n_slots") > max_turns))
     if long.isEmpty():
         return unbroken(rows)
-    numbered = number_sorted(join_spread(rows, long, ["key"], "count", order), ["key"], order, "position")
-    part, n_parts = F.expr(f"position div {max_turns} AS part"), F.expr(f"(count - 1) div {max_turns} + 1 AS n_parts")
-    cut = numbered.groupBy("key", part, n_parts).agg(gathered)
-    return unbroken(join_spread(rows, long, ["key"], "count", order, "left_anti")).unionByName(cut)
+    numbered = number_sorted(join_spread(rows, long, ["key"], "n_slots", order), ["key"], order, "position")
+    if long.where("n_slots > n_turns").isEmpty():
+        placed = numbered.withColumnRenamed("position", "first_slot")
+    else:
+        placed = sum_before(numbered, ["key"], ["position"], slots, "first_slot")
+    part = F.expr(f"(first_slot + slots - 1) div {max_turns} AS part")
+    n_parts = F.expr(f"(n_slots - 1) div {max_turns} + 1 AS n_parts")
+    cut = placed.withColumn("slots", slots).groupBy("key", part, n_parts).agg(gathered)
+    return unbroken(join_spread(rows, long, ["key"], "n_slots", order, "left_anti")).unionByName(cut)
 
 
 def _assemble(

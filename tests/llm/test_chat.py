@@ -8,6 +8,7 @@ from holdfast.llm.chat import ChatFormatter, ChatTemplate, conversation_digests
 from holdfast.llm.queries import BYTE_TOKENIZER, chat_round_trip
 from holdfast.llm.tokenizing import tokenizer_path
 from holdfast.session import literal_table
+from holdfast.sources.storage import materialize
 from holdfast.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, library_ids, library_tokenizer, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows
@@ -77,6 +78,20 @@ def test_conversations_read_back_whole_however_they_are_cut(spark, configure, co
     assert_same_rows(found.drop("formatted_chars").collect(), expected)
 
 
+def test_few_but_long_turns_are_cut_into_parts_by_their_bytes(spark, codec):
+    sizes = [10, 5000, 5000, 0, 300, 400, 499, 20, 20_000, 1, 700]
+    long = [(1, turn, ["user", "assistant"][turn % 2], "é" * size) for turn, size in enumerate(sizes)]
+    short = [(2, 0, "user", "Hello"), (2, 1, "assistant", "Hi")]
+    lone = [(3, 0, "assistant", "x " * 9000)]
+    formatter = ChatFormatter(codec)
+    read = materialize(formatter.read_back(formatter.format(turns(spark, lone + long[::-1] + short), max_bytes=2000)))
+    parts = rows(read.where("conv_id = 1"), "part", "n_parts", "turns")
+    assert len(parts) > 3 and [part[:2] for part in parts] == [(number, len(parts)) for number in range(len(parts))]
+    assert all(sum(len("".join(turn).encode()) for turn in own[1:]) <= 2000 for *_, own in parts)
+    expected = [(own[0][0], *digests(own)) for own in (long, short, lone)]
+    assert rows(conversation_digests(read).drop("formatted_chars")) == expected
+
+
 def test_no_turns_make_no_conversations(spark, codec):
     formatter = ChatFormatter(codec)
     assert conversation_digests(formatter.read_back(formatter.format(turns(spark, [])))).collect() == []
