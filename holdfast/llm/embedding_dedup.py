@@ -2,8 +2,9 @@
 
 Exact copies are counted and set aside. The distinct vectors are dealt into shards by a hash, which also
 spreads any dense cluster evenly, and each shard gets a graph. Then every shard's vectors query every
-shard: one task takes two shards and searches both ways, so a link that either end finds counts for both.
-It verifies each pair in double precision, and returns counts and a spanning forest, never the pairs.
+shard: one task reads two stored shards and searches both ways, so a link that either end finds counts for both.
+It verifies each pair in double precision, and returns counts and a spanning forest, never the pairs. Only
+where tasks cannot open the scratch space is a copy of each shard shuffled to each of its partners.
 
 Before each search, an audit compares the graph with brute force, and the beam is doubled until the
 recall is high enough. The work grows with the number of vectors times the number of shards.
@@ -11,11 +12,14 @@ recall is high enough. The work grows with the number of vectors times the numbe
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +30,8 @@ from holdfast.llm.documents import one_row_per_id
 from holdfast.llm.hnsw import Graph, pair_products
 from holdfast.operators.skew import join_spread
 from holdfast.session import parallelism
-from holdfast.sources.storage import materialize, materialize_steps
+from holdfast.sources.filesystem import locate, tasks_can_open
+from holdfast.sources.storage import Folder, materialize, materialize_steps, scratch_path
 
 # The graph works in single precision, so it reports pairs down to this much below the threshold.
 _ROUNDING = 1e-4
@@ -119,7 +124,7 @@ def _search_all(distinct: DataFrame, settings: SearchSettings) -> DataFrame:
             graph = Graph.build(_unit(_matrix(rows)), settings.degree, settings.build_beam)
             yield rows.drop_columns("group").append_column("links", _links_by_node(graph))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_shuffled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "group"):
             shards = [_load(own, settings.degree) for own in whole_groups([rows], "shard")]
             if len(shards) == 2 or rows["shard"][0] == rows["partner"][0]:
@@ -127,11 +132,39 @@ def _search_all(distinct: DataFrame, settings: SearchSettings) -> DataFrame:
 
     nodes = distinct.drop("content").selectExpr("*", "xxhash64(node) AS order", f"pmod(order, {n_shards}) AS task")
     schema = nodes.withColumn("links", F.lit(None).cast("array<int>")).schema
-    graphs = materialize(per_task(nodes, n_shards, "order").mapInArrow(build, schema))
-    paired = graphs.selectExpr("*", "task AS shard", f"explode(sequence(0L, {n_shards - 1})) AS partner")
+    graphs = per_task(nodes, n_shards, "order").mapInArrow(build, schema)
+    folder = Folder(distinct.sparkSession, scratch_path(distinct.sparkSession, "graphs"))
+    if tasks_can_open(uri := folder.uri()):
+        graphs.write.partitionBy("task").parquet(uri)
+        stored = [f"{uri}/{name}" for name in folder.names() if name.startswith("task=")]
+        n_pairs = len(stored) * (len(stored) + 1) // 2
+        pairs = distinct.sparkSession.range(n_pairs, numPartitions=max(1, min(n_pairs, max_tasks)))
+        return pairs.mapInArrow(partial(_search_stored, stored, settings), _FINDINGS)
+
+    paired = materialize(graphs).selectExpr("*", "task AS shard", f"explode(sequence(0L, {n_shards - 1})) AS partner")
     low, high = F.least("shard", "partner"), F.greatest("shard", "partner")
     paired = paired.withColumn("task", F.shiftright(high * (high + 1), 1) + low)
-    return per_task(paired, n_shards * (n_shards + 1) // 2, "shard", "order").mapInArrow(search, _FINDINGS)
+    return per_task(paired, n_shards * (n_shards + 1) // 2, "shard", "order").mapInArrow(search_shuffled, _FINDINGS)
+
+
+def _search_stored(
+    uris: list[str], settings: SearchSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Compare pairs of shards, numbered along the rows of a triangle. Neighbouring pairs share one, which is kept."""
+
+    @lru_cache(2)
+    def by_length(shard: int) -> dict[int, _Shard]:
+        filesystem, path = locate(uris[shard])
+        rows = pq.read_table(path, filesystem=filesystem, partitioning=None, use_threads=False)
+        rows = rows.append_column("length", pc.list_value_length(rows["embedding"]))
+        in_order = rows.sort_by([("length", "ascending"), ("order", "ascending")]).combine_chunks().to_batches()
+        return {own["length"][0].as_py(): _load(own, settings.degree) for own in whole_groups(in_order, "length")}
+
+    for pair in (pair for batch in batches for pair in batch["id"].to_pylist()):
+        high = (isqrt(8 * pair + 1) - 1) // 2
+        sides = [by_length(shard) for shard in dict.fromkeys([high, pair - high * (high + 1) // 2])][::-1]
+        for length in sides[0].keys() & sides[-1].keys():
+            yield _compare([side[length] for side in sides], settings)
 
 
 def _compare(shards: list[_Shard], settings: SearchSettings) -> pa.RecordBatch:

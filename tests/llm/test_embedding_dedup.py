@@ -3,13 +3,14 @@ from math import inf, nan
 import numpy as np
 import pytest
 
+from holdfast.llm import embedding_dedup
 from holdfast.llm.embedding_dedup import SearchSettings, near_duplicate_vectors
 from holdfast.llm.hnsw import Graph
 from holdfast.llm.queries import embedding_components
 from holdfast.session import literal_table
 from holdfast.sources.tables import table_path
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 RESULT = ("vec_id", "n_links", "component_id", "kept")
 
@@ -55,6 +56,19 @@ def test_a_poor_graph_gets_a_wider_beam_until_the_audit_passes(spark, configure,
     assert beam.min() > 8 and recall.min() == 1 and n_links.sum() > 0.999 * linked.sum()
 
 
+def test_shards_read_by_the_tasks_need_no_shuffle_and_give_the_findings_of_shuffled_ones(spark, monkeypatch, planted):
+    given = [(key, vector[: 32 - key % 2]) for key, vector in enumerate(planted[0][:600].tolist())]
+    distinct = embeddings(spark, given).selectExpr("0 AS content", "vec_id AS node", "1L AS copies", "embedding")
+    settings = SearchSettings(min_shards=5)
+    read = embedding_dedup._search_all(distinct, settings)
+    assert "Exchange" not in physical_plan(read)
+    assert embedding_dedup._search_all(distinct.limit(0), settings).isEmpty()
+    monkeypatch.setattr(embedding_dedup, "tasks_can_open", lambda uri: False)
+    found = rows(read)
+    assert found == rows(embedding_dedup._search_all(distinct, settings))
+    assert len(found) == 5 * len(given) and any(n_links for _, _, n_links, *_ in found)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [nan, 1.0], [inf, 1.0], [inf, 1.0]]
     fine = {20: [1.0, 0.0], 21: [1e300, 1e299], 22: [1e-300, -0.0], 23: [-1.0, 0.0], 24: [1.0, 0.0, 0.0], 25: [2.0]}
