@@ -33,6 +33,20 @@ _BLOCK_BYTES = 4 << 20
 _BYTES_PER_TASK = 32 << 20
 
 
+def one_form_each(manifest: Manifest) -> Manifest:
+    """``manifest`` without the archives of what it has anyway, so that no table is read twice.
+
+    A file or folder ``train.csv`` hides ``train.csv.gz``. Of several compressed forms alone, the first by name stays.
+    """
+    if not manifest.n_compressed:
+        return manifest
+    files, packed = manifest.files, F.col("file_path").rlike(COMPRESSED)
+    plain = files.select(F.explode(F.array("file_path", F.regexp_replace("file_path", r"/[^/]*\z", ""))).alias("name"))
+    forms = files.where(packed).groupBy(F.regexp_replace("file_path", COMPRESSED, "").alias("name"))
+    needed = forms.agg(F.min(F.struct(*files.columns)).alias("file")).join(plain.distinct(), "name", "left_anti")
+    return replace(manifest, files=files.where(~packed).union(materialize(needed.select("file.*"))))
+
+
 def unpack(manifest: Manifest) -> tuple[Manifest, DataFrame]:
     """``manifest`` with compressed files at their unpacked sizes, and the ``file_path`` of the damaged ones it lacks.
 

@@ -21,14 +21,18 @@ from holdfast.functions import csv_text
 from holdfast.operators.ordering import rows_before
 from holdfast.operators.skew import join_spread
 from holdfast.session import parallelism
+from holdfast.sources.compressed import one_form_each
 from holdfast.sources.csv_records import CsvFiles, cells_of
-from holdfast.sources.manifest import list_files, relative_to
+from holdfast.sources.manifest import COMPRESSED, list_files, relative_to
 from holdfast.sources.named_files import write_files
 from holdfast.sources.storage import Folder, materialize
 
 # Most readers give a piece whose cells may hold line breaks to one task, so pieces are kept moderate.
 RECORDS_PER_PIECE = 500_000
 
+# What follows a table's name in the path of its one file, which may be compressed, or in that of a piece.
+TABLE_ENDING = rf"\.csv(?:{COMPRESSED}|/[^/]+)?\z"
+
 _READ_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -127,9 +131,10 @@ def read_tables(spark: SparkSession, paths: Sequence[str], table: Mapping[str, C
     """The files below ``paths`` that match ``pattern``, with their records numbered per table.
 
     ``table`` names a file's table by expressions over ``file_path``. The pieces of a table follow each
-    other in the natural order of their names. An empty or malformed file is an error.
+    other in the natural order of their names. An empty or malformed file is an error. One that is there both plain
+    and compressed is read once, in its plain form.
     """
-    csv = CsvFiles.read(list_files(spark, paths, pattern)).strict().with_columns(**table)
+    csv = CsvFiles.read(one_form_each(list_files(spark, paths, pattern))).strict().with_columns(**table)
     padded = F.regexp_replace(F.regexp_replace("file_path", r"\d+", "0" * 19 + "$0"), r"0*(\d{20,})", "$1")
     before = rows_before("n_records", list(table), [padded, "file_path"]).alias("rows_before")
     pieces = materialize(csv.files.select("file_path", F.col("n_records").alias("size"), before))

@@ -1,8 +1,9 @@
-"""Dataset folders: ``<root>/<dataset>/`` with a CSV table per split, such as ``train.csv``.
+"""Dataset folders: ``<root>/<dataset>/`` with a CSV table per split, such as ``train.csv`` or ``train.csv.gz``.
 
 The root is either a plain folder or the output of a job, whose current version is then read.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -16,12 +17,14 @@ from holdfast.session import concurrently
 from holdfast.sources import csv_files
 from holdfast.sources.csv_files import to_file_name
 from holdfast.sources.csv_records import CsvFiles, pick_columns
+from holdfast.sources.manifest import COMPRESSED
 from holdfast.sources.outputs import Output
 from holdfast.sources.storage import Folder
 
 _SUFFIX = ".csv"
 _IDS_PER_SPLIT = 10**15
-_SPLIT_FILE = r"/([^/]+)/([^/]+)\.csv(?:/[^/]+)?\z"
+_SPLIT_NAME = re.compile(rf"(.*)\.csv(?:{COMPRESSED})?", re.DOTALL)
+_SPLIT_FILE = rf"/([^/]+)/([^/]+){csv_files.TABLE_ENDING}"
 _POSITION = "position in the file"
 
 
@@ -47,12 +50,14 @@ def write_datasets(
 
 
 def split_paths(spark: SparkSession, root: str, name: str) -> dict[str, str]:
-    """The path of each split that dataset ``name`` has; an empty dataset has none."""
+    """The path of each split that dataset ``name`` has, in its plain form if there is one; an empty dataset has none."""
     folder = Folder(spark, Output(spark, root).current()) / to_file_name(name)
     if not folder.exists():
         raise FileNotFoundError(f"{root} has no dataset {name}")
-    files = [file for file in folder.names() if file.endswith(_SUFFIX)]
-    return {csv_files.from_file_name(file.removesuffix(_SUFFIX)): (folder / file).path for file in files}
+    paths = {}
+    for match in filter(None, map(_SPLIT_NAME.fullmatch, folder.names())):
+        paths.setdefault(csv_files.from_file_name(match[1]), (folder / match[0]).path)
+    return paths
 
 
 def read_back_dataset(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:

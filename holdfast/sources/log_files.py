@@ -10,6 +10,7 @@ from holdfast.operators.skew import join_spread
 from holdfast.session import parallelism
 from holdfast.sources import csv_files
 from holdfast.sources.csv_records import cells_of, pick_columns
+from holdfast.sources.manifest import COMPRESSED
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import LOG_FIELDS
 
@@ -20,6 +21,8 @@ FIELD_LIST = "available_columns.txt"
 # Runs with the same columns share files of at least about this many rows.
 ROWS_PER_FILE = 25_000
 
+_ANY_CSV = rf"\.csv(?:{COMPRESSED})?\z"
+
 
 def log_cells(logs: DataFrame, keys: Sequence[str] = ("log_id", "run")) -> DataFrame:
     """``keys`` and ``cells``, the map from each field of a typed log row that has a value to its text."""
@@ -83,8 +86,8 @@ def write_log_files(entries: DataFrame, fields: DataFrame, folder: str) -> None:
     csv_files.write_lines(lines.withColumn("line", F.concat_ws("\n", header, "line")), folder)
 
 
-def read_log_files(spark: SparkSession, folder: str, position: str = "log_id", pattern: str = r"\.csv\z") -> DataFrame:
-    """All tidy logs below ``folder`` as one typed table, with columns matched by name.
+def read_log_files(spark: SparkSession, folder: str, position: str = "log_id", pattern: str = _ANY_CSV) -> DataFrame:
+    """All tidy logs below ``folder``, compressed or not, as one typed table, with columns matched by name.
 
     A file without a ``run`` column belongs to the run that its folder is named after, and one
     without the ``position`` column gets numbers that rise in file order.

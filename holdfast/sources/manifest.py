@@ -27,7 +27,7 @@ UNFINISHED = r"\..*\.crc|_(draft|staging)-[0-9a-f]{32}"
 BOOKKEEPING = rf"{UNFINISHED}|_SUCCESS|_COMPLETE(-[0-9a-f]+)*|_temporary|_superseded|_generations|\.DS_Store"
 
 # The endings of the names of compressed files.
-COMPRESSED = r"\.(gz|bz2|xz|zst)(?![\s\S])"
+COMPRESSED = r"\.(?:gz|bz2|xz|zst)(?![\s\S])"
 
 # Below each folder that it is given, a task lists this many, and hands the rest back to be shared out.
 FOLDERS_PER_WALK = 256

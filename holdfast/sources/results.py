@@ -16,7 +16,7 @@ RESULTS_FOLDER = "result_from_server"
 RESULT_NAME = "result_{}.csv"
 
 _SEAL = "_COMPLETE-{}-{}"
-_PATH_PATTERN = rf"/([^/]+)/{RESULTS_FOLDER}/result_([^/]+)\.csv(?:/[^/]+)?\z"
+_PATH_PATTERN = rf"/([^/]+)/{RESULTS_FOLDER}/result_([^/]+){csv_files.TABLE_ENDING}"
 
 
 def result_path(batch: str, run: str) -> str:
@@ -60,8 +60,8 @@ def scan_results(spark: SparkSession, root: str, batch: str, runs: Iterable[str]
 def read_result_files(spark: SparkSession, root: str, batch: str | None = None) -> CsvFiles:
     """The result files of one dated folder, or of all, each with its ``batch`` and ``run``.
 
-    A file may have any columns, and need not have ids. One that is empty, malformed or without ``prediction`` fails
-    the job, which names it.
+    A file may be compressed and have any columns, and need not have ids. One that is empty, malformed or without
+    ``prediction`` fails the job, which names it.
     """
     folder = root if batch is None else f"{root}/{to_file_name(batch)}/{RESULTS_FOLDER}"
     names = {"batch": csv_files.name_in_path(_PATH_PATTERN, 1), "run": csv_files.name_in_path(_PATH_PATTERN, 2)}

@@ -14,6 +14,8 @@ from holdfast.errors import MalformedFileError
 from holdfast.plans import uploads
 from holdfast.sources import byte_ranges, compressed, csv_files
 from holdfast.sources.csv_records import cells_of
+from holdfast.sources.datasets import read_dataset, read_dataset_as_text
+from holdfast.sources.log_files import TIDY_LOG, read_log_files
 from holdfast.sources.results import read_results
 from tests.support import rows
 
@@ -76,3 +78,42 @@ def test_a_failure_of_the_storage_is_not_taken_for_damage(ending):
 
     with pytest.raises(RuntimeError, match="could not read"):
         compressed._next_block(compressed._OPENERS[ending](compressed._Stored(Unreachable(), "a file")))
+
+
+def store(root, files: dict[str, bytes]) -> str:
+    for name, data in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(data)
+    return str(root)
+
+
+def test_a_compressed_result_is_read_unless_it_is_there_in_an_earlier_form(spark, tmp_path):
+    files = {
+        "result_alone.csv.gz": gzip.compress(b"prediction\nA\nB\n"),
+        "result_plain.csv": b"prediction\nC\n",
+        "result_plain.csv.gz": b"a damaged archive",
+        "result_pieces.csv/part-0.csv": b"prediction\nD\n",
+        "result_pieces.csv/part-0.csv.gz": gzip.compress(b"prediction\nD\n"),
+        "result_pieces.csv/part-1.csv.gz": gzip.compress(b"prediction\nE\n"),
+        "result_pieces.csv.xz": lzma.compress(b"prediction\nolder\n"),
+        "result_twice.csv.bz2": bz2.compress(b"prediction\nF\n"),
+        "result_twice.csv.gz": gzip.compress(b"prediction\nF\n"),
+    }
+    store(tmp_path / "0101" / "result_from_server", files)
+    answers = {"alone": "AB", "pieces": "DE", "plain": "C", "twice": "F"}
+    expected = [(run, *answer) for run, own in answers.items() for answer in enumerate(own)]
+    assert rows(read_results(spark, str(tmp_path)), "run", "row_no", "prediction") == expected
+    store(tmp_path / "0102" / "result_from_server", {"result_crashed.csv.zst": b""})
+    with pytest.raises(MalformedFileError, match=r"result_crashed\.csv\.zst.*empty"):
+        read_results(spark, str(tmp_path))
+
+
+def test_the_splits_of_a_dataset_and_the_log_of_a_run_may_be_compressed(spark, tmp_path):
+    splits = {"train.csv.gz": gzip.compress(TABLE), "val.csv": b"n\n7\n", "val.csv.gz": b"", "test.csv.bak": b"n\n8\n"}
+    store(tmp_path / "sets" / "qa", splits)
+    expected = [*[("train", str(n), text) for n, text in enumerate(TEXTS)], ("val", "7", None)]
+    root = f"{tmp_path}/sets"
+    for found in (read_dataset(spark, root, "qa", "n string, text string"), read_dataset_as_text(spark, root, "qa")):
+        assert rows(found, "split", "n", "text") == sorted(expected)
+    runs = store(tmp_path / "runs", {f"qa/{TIDY_LOG}.xz": lzma.compress(b"step,loss\n20,0.5\n")})
+    assert rows(read_log_files(spark, runs), "run", "step", "loss") == [("qa", 20, 0.5)]
