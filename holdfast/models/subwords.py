@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import InputError, require_columns, require_none
 from holdfast.models.by_run import MAX_BROADCAST_BYTES, CheckpointTable
+from holdfast.models.vocabularies import Tokenizers
 
 BEGIN_OF_TEXT_ID = 2
 
@@ -77,7 +78,7 @@ class Subwords:
         return [token for token in tokens if token != _GONE]
 
 
-class SubwordTokenizers:
+class SubwordTokenizers(Tokenizers):
     """The tokenizers in a ``(run, tokenizer_json)`` table, for any job that takes those of several runs."""
 
     def __init__(self, files: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):

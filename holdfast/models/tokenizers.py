@@ -3,17 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.models.vocabularies import END_OF_TEXT_ID, Tokenizers
+from holdfast.models.vocabularies import Tokenizers
 
 
 class RunTokenizer:
     """The tokenizer of one run, or for each text that of the run which a column names."""
 
-    pad_id = END_OF_TEXT_ID
-
     def __init__(self, tokenizers: Tokenizers, run: str | Column):
         self._tokenizers = tokenizers
         self._run = F.lit(run)
+        self.pad_id = tokenizers.pad_id(self._run)
 
     def encode(self, texts: DataFrame, max_length: int | None) -> DataFrame:
         return self._tokenizers.encode(texts.withColumn("_run", self._run), "_run", max_length).drop("_run")

@@ -9,7 +9,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import WHITE_SPACE_CLASS, or_empty
@@ -34,6 +34,14 @@ class Tokenizers(Protocol):
     def encode(self, texts: DataFrame, run: str, max_length: int | None) -> DataFrame:
         """Replace ``text`` with ``n_tokens`` and ``input_ids`` under the run that column ``run`` names."""
 
+    def pad_id(self, run: Column) -> int | Column:
+        """The id that fills up a batch under a row's ``run``; by default the reserved one."""
+        return END_OF_TEXT_ID
+
+    def unknown_id(self, run: Column) -> int | Column:
+        """The id of what the vocabulary of a row's ``run`` lacks, or null if it has none; by default the reserved."""
+        return UNKNOWN_ID
+
 
 class Vocabularies(Tokenizers, Protocol):
     """The word-level vocabularies of several runs."""
@@ -54,7 +62,7 @@ def load_vocabularies(tokens: DataFrame, max_broadcast_entries: int = MAX_BROADC
     return BroadcastVocabularies(tokens.sparkSession.sparkContext, table, runs, words)
 
 
-class BroadcastVocabularies:
+class BroadcastVocabularies(Vocabularies):
     """Run-by-word matrices on every executor. A text is split and looked up once for all runs."""
 
     def __init__(self, context, table: pa.Table, runs: pa.Array, words: pa.Array):
@@ -104,7 +112,7 @@ class BroadcastVocabularies:
         return rows.withColumn("sums", F.slice("_all", start.cast("int"), width)).drop("runs", "_all")
 
 
-class JoinedVocabularies:
+class JoinedVocabularies(Vocabularies):
     """The token table left where it is. Each distinct text is cut into words that are joined to it."""
 
     def __init__(self, tokens: DataFrame):

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.ordering import number_rows
@@ -17,7 +17,7 @@ LENGTH_PERCENTILES = (50, 90, 95, 99)
 class Tokenizer(Protocol):
     """What the jobs need of a tokenizer; see :mod:`holdfast.models.tokenizers`."""
 
-    pad_id: int
+    pad_id: int | Column
 
     def encode(self, texts: DataFrame, max_length: int | None) -> DataFrame:
         """Replace ``text`` with ``n_tokens``, its full length, and its first ``max_length`` ``input_ids``."""
@@ -38,11 +38,11 @@ def pad_batches(
 ) -> DataFrame:
     """Tokenize, cut each group into batches in ``key`` order, and pad on the right to each batch's longest."""
     batched = number_rows(texts, by, [key]).selectExpr(*texts.columns, f"row_no DIV {batch_size} AS batch_no")
-    encoded = tokenizer.encode(batched, max_length)
+    encoded = tokenizer.encode(batched, max_length).withColumn("_pad_id", F.lit(tokenizer.pad_id).cast("bigint"))
     longest = f"max(size(input_ids)) OVER (PARTITION BY {', '.join(['batch_no', *by])})"
     return encoded.selectExpr("*", f"{longest} - size(input_ids) AS n_pads").selectExpr(
         *[name for name in batched.columns if name != "text"],
-        f"concat(input_ids, array_repeat({tokenizer.pad_id}L, n_pads)) AS input_ids",
+        "concat(input_ids, array_repeat(_pad_id, n_pads)) AS input_ids",
         "concat(array_repeat(1, size(input_ids)), array_repeat(0, n_pads)) AS attention_mask",
     )
 

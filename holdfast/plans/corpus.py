@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import InputError, MissingColumnsError, require_none
 from holdfast.models.tokenizers import RunTokenizer
-from holdfast.models.vocabularies import UNKNOWN_ID, Tokenizers
+from holdfast.models.vocabularies import Tokenizers
 from holdfast.operators import mixing, routing
 from holdfast.operators.lineage import with_parent
 from holdfast.operators.ordering import number_rows
@@ -152,13 +152,16 @@ def prepare_finetune_inputs(
 
     ready = join_spread(routing.trainer_splits(mixed), plan.where("status = 'ready'"), ["folder"], "n_rows", ["row_id"])
     texts = routing.render_mixed(ready, supplied, [*FOLDER_SPLIT, "row_id", "parent_run"])
-    encoded = tokenize(texts, RunTokenizer(tokenizers, F.col("parent_run")), max_length).drop("parent_run")
+    encoded = tokenize(texts, RunTokenizer(tokenizers, F.col("parent_run")), max_length)
+    known = F.array_remove("input_ids", F.lit(tokenizers.unknown_id(F.col("parent_run"))).cast("bigint"))
+    n_unknown = F.zeroifnull(F.size("input_ids") - F.array_size(known)).cast("bigint")
+    encoded = encoded.withColumn("n_unknown", n_unknown).drop("parent_run")
     counters = {
         "n_train": "count_if(split = 'train')",
         "n_validation": "count_if(split = 'validation')",
         "train_tokens": "sum(if(split = 'train', size(input_ids), 0))",
         "validation_tokens": "sum(if(split = 'validation', size(input_ids), 0))",
-        "unknown_tokens": f"sum(size(input_ids) - size(array_remove(input_ids, {UNKNOWN_ID}L)))",
+        "unknown_tokens": "sum(n_unknown)",
     }
     with Output(mixed.sparkSession, output).publish(max_length=max_length) as folder:
         tokens = write_table(encoded, f"{folder}/tokens", *FOLDER_SPLIT)
