@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 from holdfast.errors import InputError
 from holdfast.models.checkpoints import CallerCheckpoints, checkpoints_at
+from holdfast.models.saved_tokenizers import SavedTokenizers, read_tokenizer_files
 from holdfast.operators.generation import GREEDY, GenerationSettings
 from holdfast.operators.mixing import REPLAY_PERCENT, as_dataset
 from holdfast.operators.sampling import DEFAULT_SEED, SPLIT_WEIGHTS
-from holdfast.plans import corpus, datasets, inference, inventory, logs, refresh, scoring, uploads
+from holdfast.plans import copies, corpus, datasets, inference, inventory, logs, refresh, scoring, uploads
 from holdfast.queries.catalog import QUERIES
 from holdfast.session import build_session, literal_table
 from holdfast.sources.csv_files import read_folder
@@ -49,6 +50,17 @@ def run_inventory(spark: SparkSession, args: Namespace) -> Tables:
     return {"lacking": stored["inventory"].where("status IN ('missing', 'empty')"), "set_aside": stored["set_aside"]}
 
 
+def run_verify(spark: SparkSession, args: Namespace) -> Tables:
+    """List the files in which the folder COPY differs from SOURCE: missing, cut short, grown, changed or extra."""
+    files = copies.verify_copy(spark, args.source, args.copy, args.output, args.strict)["files"]
+    return {"differing": files.where("status != 'same'")}
+
+
+def run_duplicates(spark: SparkSession, args: Namespace) -> Tables:
+    """List the files below ROOT that hold the same bytes as another."""
+    return copies.find_duplicates(spark, args.root, args.output)
+
+
 def run_import(spark: SparkSession, args: Namespace) -> Tables:
     """Import the files ROOT/UPLOAD/DATASET/SPLIT.csv, setting bad ones aside."""
     return datasets.import_folder(spark, args.root, args.output, args.tasks)
@@ -79,6 +91,16 @@ def run_corpus(spark: SparkSession, args: Namespace) -> Tables:
     return corpus.build_corpus_from_files(spark, args.root, args.folder, args.output, args.tasks, args.strict)
 
 
+def run_tokenize(spark: SparkSession, args: Namespace) -> Tables:
+    """Turn training folders in ROOT into token ids, each under the tokenizer of the checkpoint that it starts from."""
+    tokenizers = SavedTokenizers(read_tokenizer_files(spark, dict(args.checkpoints)), args.control_strings)
+    mixed = corpus.read_training_folders(spark, args.root, args.folder, args.tasks)
+    families = literal_table(spark, args.parents, SCHEMAS["run_families"])
+    return corpus.prepare_finetune_inputs(
+        mixed, families, tokenizers, args.output, args.tasks, max_length=args.max_length, strict=args.strict
+    )
+
+
 def run_evaluate(spark: SparkSession, args: Namespace) -> Tables:
     """Answer a CSV test set with several checkpoints into the dated folder ROOT/BATCH, and score them."""
     examples, (checkpoints, settings) = read_examples(spark, args.test_csv), _models(spark, args)
@@ -128,6 +150,10 @@ def build_parser() -> ArgumentParser:
     stock.add_argument("--runs", nargs="*", metavar="RUN", help="the runs that every dated folder should hold")
     stock.add_argument("--strict", action="store_true", help="fail on a missing or empty file")
 
+    verify = command(run_verify, "source", "copy", "output")
+    verify.add_argument("--strict", action="store_true", help="fail unless every file of SOURCE is the same in COPY")
+    command(run_duplicates, "root", "output")
+
     split = command(run_split, "output")
     split.add_argument("dataset", type=_pair, nargs="+", metavar="NAME=CSV")
     split.add_argument("--weights", type=_pair, nargs="+", default=SPLIT_WEIGHTS.items(), metavar="SPLIT=WEIGHT")
@@ -143,6 +169,14 @@ def build_parser() -> ArgumentParser:
     render.add_argument("folder", nargs="+", metavar="FOLDER")
     render.add_argument("--strict", action="store_true", help="fail on an unknown tag instead of skipping its folder")
 
+    encode = command(run_tokenize, "root", "output")
+    encode.add_argument("folder", nargs="+", metavar="FOLDER")
+    encode.add_argument("--checkpoints", required=True, type=_pair, nargs="+", metavar="RUN=PATH")
+    encode.add_argument("--parents", required=True, type=_pair, nargs="+", metavar="FAMILY=RUN")
+    encode.add_argument("--max-length", type=int, help="the most ids of a text; by default all")
+    encode.add_argument("--control-strings", action="store_true", help="read text that spells a special token as one")
+    encode.add_argument("--strict", action="store_true", help="fail on a folder that is not ready")
+
     evaluate = command(run_evaluate, "test_csv", "root", "batch")
     update = command(run_refresh, "test_csv", "output")
     for sub in (evaluate, update):

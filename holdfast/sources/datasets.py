@@ -50,7 +50,7 @@ def write_datasets(
 
 
 def split_paths(spark: SparkSession, root: str, name: str) -> dict[str, str]:
-    """The path of each split that dataset ``name`` has, in its plain form if there is one; an empty dataset has none."""
+    """The path of each split that dataset ``name`` has, plain rather than compressed; an empty dataset has none."""
     folder = Folder(spark, Output(spark, root).current()) / to_file_name(name)
     if not folder.exists():
         raise FileNotFoundError(f"{root} has no dataset {name}")
