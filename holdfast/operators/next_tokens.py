@@ -1,7 +1,6 @@
 """What checkpoints can do if their models score next tokens: measure texts, choose among labels, and give ids."""
 
 from collections.abc import Callable, Sequence
-from os.path import commonprefix
 from typing import Protocol
 
 import pyarrow as pa
@@ -49,13 +48,10 @@ def measure_texts(texts: DataFrame, models: LanguageModels) -> DataFrame:
 def choose_labels(prompts: DataFrame, models: LanguageModels) -> DataFrame:
     """Per run and ``prompt``, the ``answer``: the first of its ``labels`` that is likeliest after a space."""
 
-    def likeliest(model: NextTokenModel, prompt: str, labels: list[str]) -> str:
-        completed = {label: model.encode(f"{prompt} {label}") for label in labels}
-        shared = max(1, len(commonprefix([model.encode(prompt), *completed.values()])))
-        return min(labels, key=lambda label: model.measure(completed[label][:shared], completed[label][shared:])[1])
-
     def choose(model: NextTokenModel, texts: pa.Array, options: pa.Array) -> pa.Array:
-        return pa.array([likeliest(model, *pair) for pair in zip(texts.to_pylist(), options.to_pylist())], pa.string())
+        labels = options.to_pylist()
+        scored = zip(labels, model.label_losses(texts.to_pylist(), labels))
+        return pa.array([own[losses.index(min(losses))] for own, losses in scored], pa.string())
 
     chosen = _with_every_run(prompts, models, choose, ["prompt", "labels"], "string")
     return chosen.withColumnRenamed("_result", "answer")
