@@ -37,8 +37,8 @@ def measure_texts(texts: DataFrame, models: LanguageModels) -> DataFrame:
     """
 
     def measure(model: NextTokenModel, batch: pa.Array) -> pa.Array:
-        encoded = ([*model.encode(text or ""), model.end_of_text_id] for text in batch.to_pylist())
-        return pa.array([model.measure(ids[:1], ids[1:]) for ids in encoded], pa.list_(pa.float64()))
+        encoded = [[*model.encode(text or ""), model.end_of_text_id] for text in batch.to_pylist()]
+        return pa.array(model.measure_all(encoded), pa.list_(pa.float64()))
 
     measured = _with_every_run(texts, models, measure, ["text"], "array<double>")
     names = enumerate(["n_tokens", "loss", "entropy", "n_right"])

@@ -1,7 +1,9 @@
 """How much work a model in tables does for its results. All weights and texts here are made up for the tests."""
 
+import json
 import random
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -77,3 +79,35 @@ def test_long_texts_are_scored_apart_and_none_is_cut():
     texts = pa.array(["a" * 2_000_000, "b" * 700_000, "c" * 700_000, "d", "e"])
     expected = [[2_000_000, 1], [700_000, 1], [700_000, 1], [1, 2], [1, 2]]
     assert next_token._within_bytes(sizes, None, texts).to_pylist() == expected
+
+
+@pytest.mark.parametrize("seed, unit, logits_per_step", list(product([0, 1, 4, 10], [100, 2000], [1, 24, 1 << 17])))
+def test_text_measures_match_a_dense_model_wherever_a_block_ends(monkeypatch, seed, unit, logits_per_step):
+    monkeypatch.setattr(next_token, "_LOGITS_PER_STEP", logits_per_step)
+    assert_measures_match(random_weights(seed, unit))
+
+
+@pytest.mark.parametrize("moving", ["a", "b"])
+def test_a_tie_goes_to_the_smaller_id_whichever_token_has_the_seen_weight(moving):
+    model = TableModel(parts_of([("bias", "", "a", 900_000), ("bias", "", "b", 900_000), ("seen", "z", moving, 1)]))
+    measures = model.measure_all([model.encode("a"), model.encode("b")])
+    np.testing.assert_allclose(measures, [[1, np.log(2), np.log(2), 1], [1, np.log(2), np.log(2), 0]])
+
+
+def test_every_token_may_have_a_seen_weight():
+    tokens = json.loads(tokenizer_file(MERGES))["model"]["vocab"]
+    assert_measures_match([("seen", TOKENS[index % 10], token, index) for token, index in tokens.items()])
+
+
+def assert_measures_match(weights: list[tuple]) -> None:
+    model, dense = TableModel(parts_of(weights)), DenseModel(tables_of(weights), "qa")
+    texts = [[*dense.encode(text), 1] for text in TEXTS]
+    np.testing.assert_allclose(model.measure_all(texts), dense.measure_all(texts), 1e-9, 1e-9)
+
+
+def test_a_text_does_not_cost_a_whole_vocabulary_for_each_of_its_ids():
+    model = TableModel(parts_of(random_weights(4)))
+    begin, *ids = model.encode("b a c d abc " * 200)
+    with patch.object(np, "exp", wraps=np.exp) as exp:
+        assert model.measure([begin], ids)[0] == len(ids)
+    assert sum(call.args[0].size for call in exp.call_args_list) < 10 * len(ids)
