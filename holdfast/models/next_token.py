@@ -8,6 +8,8 @@ Probabilities are the softmax over the run's whole vocabulary.
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain, islice
+from math import ceil
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,9 @@ from holdfast.operators.generation import GenerationSettings
 
 WEIGHT_PER_LOGIT = 100
 _WEIGHT_COLUMNS = ["run", "scope", "source", "token", "weight"]
-_LOGITS_PER_STEP = 1 << 17
+_LOGITS_PER_STEP = 1 << 16
+_PLACES_PER_STEP = 1 << 12
+_SHORTEST_LANE = 6
 _ROWS_PER_CALL = 64
 _BYTES_PER_CALL = 1 << 20
 # Some tokens' part of a softmax: the likeliest, its summed weights, and, relative to it, the sums of the odds and of
@@ -91,6 +95,7 @@ class TableModel(NextTokenModel):
         # The end token always counts as moving, so that there is one.
         self._moving = np.union1d(seen.targets, [END_OF_TEXT_ID])
         self._steady = np.setdiff1d(np.arange(self._size), self._moving)
+        self._column_of = self._moving[:-1].searchsorted(np.arange(self._size))
         self._seen = seen.of(self._moving)
         self._last_of_moving, self._last_of_steady = self._last.of(self._moving), self._last.of(self._steady)
         self._steady_parts = np.zeros(self._size, _PART)
@@ -136,7 +141,12 @@ class TableModel(NextTokenModel):
         return self._measure([given], [[predicted]])[0].tolist()
 
     def measure_all(self, texts: list[list[int]]) -> list[list[float]]:
-        return self._measure([ids[:1] for ids in texts], [[ids[1:]] for ids in texts]).tolist()
+        """The ids that all the texts start with, such as those of their template, are scored once."""
+        shared = commonprefix([ids[:-1] for ids in texts]) if len(texts) > 1 else []
+        if len(shared) < 2:
+            return self._measure([ids[:1] for ids in texts], [[ids[1:]] for ids in texts]).tolist()
+        measures = self._measure([shared[:1], shared], [[shared[1:]], [ids[len(shared) :] for ids in texts]])
+        return (measures[0] + measures[1:]).tolist()
 
     def label_losses(self, prompts: list[str], labels: list[list[str]]) -> list[list[float]]:
         """A space always starts a token, so a prompt is encoded and weighed once for all its labels."""
@@ -152,18 +162,25 @@ class TableModel(NextTokenModel):
         firsts, latest = np.flatnonzero(np.diff(ending, prepend=-1)), np.roll(truths, 1)
         latest[firsts] = np.array([ids[-1] for ids in histories])[owners]
 
-        seen, sums = self._read(histories)
+        seen, given = self._read(histories)
         new = np.sort(np.unique(ending * self._size + latest, return_index=True)[1])
         new = new[~seen[owners[ending[new]], latest[new]]]
-        # The endings lie in a row. At the first place of each, the running sums jump to those of its own history.
-        jumps, reached = sums[owners], sums[owners]
-        self._seen.add_to(reached, latest[new], ending[new])
-        jumps[1:] -= reached[:-1]
-
-        measures = np.ones((4, len(truths)))
-        for places, sums in self._running_sums(latest, new, firsts, jumps):
-            measures[1:, places] = self._score(sums, latest[places], truths[places])
-        return np.add.reduceat(measures, firsts, axis=1).T
+        del ending
+
+        moving, true_sums = np.empty(len(truths), _PART), np.empty(len(truths))
+        for places, sums in self._running_sums(latest, new, firsts, given[owners]):
+            self._last_of_moving.add_to(sums, latest[places], rows := np.arange(len(sums)))
+            true_sums[places] = sums[rows, self._column_of[truths[places]]]
+            moving[places] = _softmax_part(sums, self._moving)
+
+        totals = np.zeros((3, len(firsts)))
+        for start in range(0, len(truths), _PLACES_PER_STEP):
+            places = slice(start, min(start + _PLACES_PER_STEP, len(truths)))
+            ending = firsts.searchsorted(np.arange(start, places.stop), "right") - 1
+            scores = self._score(moving[places], true_sums[places], latest[places], truths[places])
+            for total, score in zip(totals, scores):
+                np.add.at(total, ending, score.astype(float))
+        return np.column_stack([np.diff(firsts, append=len(truths)), *totals])
 
     def _carry(self, histories: list[list[int]]) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """A function that gives the latest id and the sums of :meth:`_read` for some of the growing histories.
@@ -191,30 +208,41 @@ class TableModel(NextTokenModel):
         return seen, sums
 
     def _running_sums(
-        self, latest: np.ndarray, new: np.ndarray, firsts: np.ndarray, jumps: np.ndarray
+        self, latest: np.ndarray, new: np.ndarray, firsts: np.ndarray, given: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray]]:
-        """At each place, the sum of the jumps and of the weights of the new ids so far, in blocks of bounded size."""
-        step, carried = 1 + _LOGITS_PER_STEP // jumps.shape[1], 0
-        for start in range(0, len(latest), step):
-            stop = min(start + step, len(latest))
-            begun, met = (slice(*places.searchsorted([start, stop])) for places in (firsts, new))
-            sums = np.zeros((stop - start, jumps.shape[1]))
-            sums[firsts[begun] - start] = jumps[begun]
-            sums[0] += carried
-            self._seen.add_to(sums, latest[new[met]], new[met] - start)
-            _accumulate(sums)
-            carried = sums[-1].copy()
-            yield slice(start, stop), sums
-
-    def _score(self, sums: np.ndarray, latest: np.ndarray, truths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The loss, the entropy and whether the likeliest token is the true one, from the moving tokens' sums."""
-        self._last_of_moving.add_to(sums, latest, rows := np.arange(len(sums)))
-        columns = self._moving[:-1].searchsorted(truths)
-        true_sums, apart = sums[rows, columns], self._moving[columns] != truths
+        """At each place, its ending's ``given`` sums plus the weights of its new ids so far, in blocks of bounded size.
+
+        The endings lie in a row, which is cut into lanes that advance together. A block holds one place of each lane,
+        so a step changes only the few sums that its new ids have weights for.
+        """
+        length = max(_SHORTEST_LANE, ceil(len(latest) / (1 + _LOGITS_PER_STEP // given.shape[1])))
+        starts = np.arange(0, len(latest), length)
+        # A new id counts at the start of each later lane, up to the last one that its ending reaches into.
+        last_lanes = (np.append(firsts[1:], len(latest)) - 1) // length
+        sums, ended = np.zeros((2, len(starts) + 1, given.shape[1]))
+        for met in np.array_split(new, 1 + len(new) // _PLACES_PER_STEP):
+            self._seen.add_to(sums, latest[met], met // length + 1)
+            self._seen.add_to(ended, latest[met], last_lanes[firsts.searchsorted(met, "right") - 1] + 1)
+        sums -= ended
+        _accumulate(sums)
+        sums[:-1] += given[firsts.searchsorted(starts, "right") - 1]
+
+        (first_lanes, first_steps), is_new = np.divmod(firsts, length), np.zeros(len(latest), bool)
+        is_new[new] = True
+        for step in range(min(length, len(latest))):
+            places = slice(step, None, length)
+            ids, met, begun = latest[places], np.flatnonzero(is_new[places]), first_steps == step
+            sums[first_lanes[begun]] = given[begun]
+            self._seen.add_to(sums, ids[met], met)
+            yield places, sums[: len(ids)].copy()
+
+    def _score(
+        self, moving: np.ndarray, true_sums: np.ndarray, latest: np.ndarray, truths: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The loss, the entropy and whether the likeliest token is the true one, from the moving tokens' part."""
+        apart = self._moving[self._column_of[truths]] != truths
         true_sums[apart] = self._bias[truths[apart]] + self._last.between(latest[apart], truths[apart])
-        whole = _softmax_part(sums, self._moving)
-        if len(self._steady):
-            whole = _joined(whole, self._steady_part(latest))
+        whole = _joined(moving, self._steady_part(latest)) if len(self._steady) else moving
         log_odds = np.log(whole["odds"])
         loss = log_odds - (true_sums - whole["top"]) / WEIGHT_PER_LOGIT
         return loss, log_odds - whole["odds_by_logs"] / whole["odds"], whole["best"] == truths

@@ -10,7 +10,7 @@ Three shapes of table recur here and in the modules that build on this one:
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import MisalignedAnswersError, require_columns, require_none
@@ -18,11 +18,12 @@ from holdfast.functions.answers import extract_answer, fold_answer, is_correct
 from holdfast.functions.numbers import row_count
 from holdfast.operators.lineage import with_parent
 from holdfast.operators.ordering import latest
-from holdfast.operators.skew import each_with_each
+from holdfast.operators.skew import SHARD, each_with_each, in_crowded_shard, in_shards
 from holdfast.sources.storage import materialize
 from holdfast.tasks import QA, Task
 
 _GENERATION_COLUMNS = ("generation_id", "run", "example_id", "raw_generation")
+_SHARDED_PAIR = ["example_id", "run", SHARD]
 
 
 def held_out(examples: DataFrame) -> DataFrame:
@@ -49,13 +50,28 @@ def current_answers(tries: DataFrame, version: str = "prediction_id") -> DataFra
     return named.groupBy("run", "example_id").agg(F.max_by("prediction", version).alias("prediction"))
 
 
-def counted_answers(tries: DataFrame, version: str = "prediction_id") -> DataFrame:
-    """:func:`current_answers` with ``n_answers``, the number of different tries at the example."""
+def counted_answers(tries: DataFrame, version: str = "prediction_id", shard_by: Column | None = None) -> DataFrame:
+    """:func:`current_answers` with ``n_answers``, the number of different tries at the example.
+
+    With ``shard_by``, an expression of ``example_id``, the tries are shuffled once, into its shards, and counted
+    there. Only those of a crowded shard are reduced first, so that no task gets all tries at a hot example.
+    """
     require_columns(tries, ["run", "example_id", "prediction", version], "predictions")
-    distinct = tries.select("run", "example_id", version, "prediction").distinct()
-    return distinct.groupBy("run", "example_id").agg(
-        F.max_by("prediction", version).alias("prediction"), F.count("*").alias("n_answers")
-    )
+    tries, newest = tries.select("run", "example_id", version, "prediction"), F.max_by("prediction", version)
+    if shard_by is None:
+        return tries.distinct().groupBy("run", "example_id").agg(
+            newest.alias("prediction"), F.count("*").alias("n_answers")
+        )
+
+    crowded = in_crowded_shard(tries, shard_by)
+    # Each reduced row is the only one of its run and example, so any version makes it the newest.
+    reduced = counted_answers(tries.where(crowded), version)
+    reduced = reduced.withColumn(version, F.lit(0).cast(tries.schema[version].dataType))
+    sharded = in_shards(tries.where(~crowded).unionByName(reduced, allowMissingColumns=True), shard_by)
+    # Copies share a rank, and the sort that ranks them also serves the aggregate and a join on the same keys.
+    rank = F.dense_rank().over(Window.partitionBy(*_SHARDED_PAIR).orderBy(version, "prediction"))
+    ranked = sharded.withColumn("n_answers", F.coalesce("n_answers", rank))
+    return ranked.groupBy(*_SHARDED_PAIR).agg(newest.alias("prediction"), F.max("n_answers").alias("n_answers"))
 
 
 def grade(answers: DataFrame, gold: DataFrame, task: Task = QA) -> DataFrame:
@@ -121,13 +137,18 @@ def require_aligned(run_coverage: DataFrame) -> None:
 def align(predictions: DataFrame, gold: DataFrame, task: Task = QA, strict: bool = False) -> DataFrame:
     """One row per run and gold example, ``paired`` or ``missing``, and one per ``extra`` answer.
 
-    ``strict`` fails if any run misses, adds or repeats an example.
+    ``strict`` fails if any run misses, adds or repeats an example. Gold and the answers are cut into the same shards
+    of examples, so the row for each run and example is made where it is joined, and never shuffled.
     """
-    answers = counted_answers(predictions)
+    require_columns(predictions, ["run", "example_id", "prediction", "prediction_id"], "predictions")
     if strict:
-        require_aligned(coverage(grade(answers, gold, task), gold))
-    due = each_with_each(gold, "example_id", predictions.select("run").distinct()).withColumn("due", F.lit(True))
-    return due.join(answers.where("example_id IS NOT NULL"), ["run", "example_id"], "full").select(
+        require_aligned(coverage(grade(counted_answers(predictions), gold, task), gold))
+    # Equal ids of different types would be hashed to different shards.
+    id_type = gold.select("example_id").union(predictions.select("example_id")).schema[0].dataType
+    example = F.col("example_id").cast(id_type)
+    answers = counted_answers(predictions.where("example_id IS NOT NULL"), shard_by=example)
+    due = each_with_each(gold, example, predictions.select("run").distinct(), keep_shard=True)
+    return due.withColumn("due", F.lit(True)).join(answers, _SHARDED_PAIR, "full").select(
         "run",
         "example_id",
         F.expr("CASE WHEN due IS NULL THEN 'extra' WHEN n_answers IS NULL THEN 'missing' ELSE 'paired' END AS status"),

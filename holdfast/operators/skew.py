@@ -10,7 +10,10 @@ from holdfast.session import parallelism
 
 MAX_BROADCAST_ROWS = 10_000
 MAX_BROADCAST_BYTES = 32 << 20
+SHARD = "_shard"
 _ROWS_PER_SALT = 256
+# A shard is crowded if it holds more than this many times its even share of the rows.
+_CROWDED = 1.25
 _OF_ANY_SIZE = re.compile("string|binary|array|map|variant")
 
 
@@ -57,14 +60,35 @@ def join_spread(
     return dealt.join(repeated.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
 
 
-def each_with_each(large: DataFrame, key: Column | str, small: DataFrame) -> DataFrame:
+def each_with_each(large: DataFrame, key: Column | str, small: DataFrame, keep_shard: bool = False) -> DataFrame:
     """The cross product, for results that must hold a row for every run and every example.
 
     ``large`` is cut by ``key`` into a shard per task, and each shard meets a copy of ``small``. Nothing is
-    broadcast, so either side may be of any size.
+    broadcast, so either side may be of any size. With ``keep_shard``, the result is as from :func:`in_shards`.
     """
     shards = parallelism(large.sparkSession)
-    sharded = large.withColumn("_shard", F.pmod(F.xxhash64(key), F.lit(shards)).cast("int"))
-    copies = small.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    sharded, copies = (side.repartitionById(shards, "_shard") for side in (sharded, copies))
-    return sharded.join(copies.hint("shuffle_hash"), "_shard").drop("_shard")
+    copies = small.withColumn(SHARD, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    pairs = in_shards(large, key).join(copies.repartitionById(shards, SHARD).hint("shuffle_hash"), SHARD)
+    return pairs if keep_shard else pairs.drop(SHARD)
+
+
+def in_shards(rows: DataFrame, key: Column | str) -> DataFrame:
+    """``rows`` cut by ``key`` into a shard per task, which column :data:`SHARD` names.
+
+    Groups, windows and joins of such tables need no further shuffle if that column is among their keys. Equal keys
+    meet only if they are of the same type.
+    """
+    shards = parallelism(rows.sparkSession)
+    return rows.withColumn(SHARD, _shard_of(key, shards)).repartitionById(shards, SHARD)
+
+
+def in_crowded_shard(rows: DataFrame, key: Column | str) -> Column:
+    """Whether :func:`in_shards` would send a row to a task that gets too many. The rows are counted to tell."""
+    shards = parallelism(rows.sparkSession)
+    sizes = dict(rows.groupBy(_shard_of(key, shards)).count().collect())
+    limit = _CROWDED * sum(sizes.values()) / shards
+    return _shard_of(key, shards).isin([shard for shard, size in sizes.items() if size > limit])
+
+
+def _shard_of(key: Column | str, shards: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")

@@ -67,6 +67,14 @@ def test_answers_are_extracted_and_reduced_before_the_shuffle(spark, odd_dir):
     assert "partial_max_by" in before and "raw_generation" not in after
 
 
+def test_alignment_shuffles_the_tries_once_and_the_pairs_never(spark, as_on_a_cluster):
+    tries = spark.range(9000).selectExpr("id prediction_id", "string(id % 3) run", "id example_id", "'A' prediction")
+    plan = physical_plan(scoring.align(tries, spark.range(9000).selectExpr("id AS example_id", "'yes' AS label")))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*example_id|Broadcast", plan)
+    # One each for the tries and for gold, and two for the names of the runs.
+    assert plan.count("Exchange") == 4
+
+
 def test_numbering_shuffles_the_rows_once_even_without_a_broadcast(spark, odd_dir, as_on_a_cluster):
     above_the_join = physical_plan(steps.row_ordinal(spark, odd_dir)).split("Join")[0]
     assert "Window" in above_the_join and "Exchange" not in above_the_join

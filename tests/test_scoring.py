@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from holdfast.errors import MisalignedAnswersError, MissingColumnsError, UnknownFamilyError
-from holdfast.operators import agreement, forgetting, lineage, profiles, scoring
+from holdfast.operators import agreement, forgetting, lineage, profiles, scoring, skew
 from holdfast.plans.scoring import AnswerStore, score_generations, score_result_folder
 from holdfast.queries import forgetting as forgetting_queries
 from holdfast.queries import forgetting_sql, inputs, scoring_sql
@@ -60,6 +60,30 @@ def test_strict_alignment_refuses_missing_extra_and_repeated_ids(spark, gold_exa
         scoring.align(answers(ids), scoring.gold_set(gold_examples), strict=True)
 
 
+@pytest.mark.parametrize("id_type", ["bigint", "int"])
+@pytest.mark.parametrize("crowded", [0, 1.25, 1000])
+def test_alignment_of_null_keys_and_copies_is_the_same_in_crowded_shards(spark, monkeypatch, crowded, id_type):
+    monkeypatch.setattr(skew, "_CROWDED", crowded)
+    labels = [(0, "yes"), (1, "no"), (1, "no"), (2, None), (None, "yes")]
+    gold = literal_table(spark, labels, f"example_id {id_type}, label string")
+    at_first = [(1, "qa", 0, "B"), (2, "qa", 0, "A"), (2, "qa", 0, "A"), (None, "qa", 0, "C"), (1, "qa", 0, "C")]
+    others = [(3, "qa", 1, "B"), (4, "qa", 1, None), (5, "qa", 7, ""), (6, "qa", None, "A"), (7, None, 0, "A")]
+    schema = "prediction_id bigint, run string, example_id bigint, prediction string"
+    tries = literal_table(spark, [*at_first, *others, (8, "idle", None, "A"), (None, "qa", 2, "A")], schema)
+    assert Counter(map(tuple, scoring.align(tries, gold).collect())) == Counter(
+        [
+            ("qa", 0, "paired", "A", "yes", 4, True),
+            *2 * [("qa", 1, "paired", None, "no", 2, False)],
+            ("qa", 2, "paired", None, None, 1, False),
+            ("qa", None, "missing", None, "yes", 0, False),
+            ("qa", 7, "extra", "", None, 1, False),
+            (None, 0, "extra", "A", None, 1, False),
+            *[(run, key, "missing", None, label, 0, False) for run in ("idle", None) for key, label in labels],
+        ]
+    )
+    assert scoring.align(tries.limit(0), gold).isEmpty()
+
+
 def test_files_without_ids_are_scored_by_position(spark, tmp_path, families, output):
     files = {
         "gold.csv": 'question,final_decision\n"a\nb",yes\nq,no\nq,maybe\nq,yes\nq,\n',

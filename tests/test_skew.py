@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.models.vocabularies import JoinedVocabularies
-from holdfast.operators.skew import each_with_each, is_small, join_spread
+from holdfast.operators import scoring
+from holdfast.operators.skew import each_with_each, in_shards, is_small, join_spread
 from holdfast.session import literal_table
 from holdfast.sources.tables import SCHEMAS
 from tests.support import rows
@@ -35,6 +36,17 @@ def test_a_cross_product_fills_all_tasks_evenly(spark, as_on_a_cluster):
     assert pairs.distinct().count() == pairs.count() == 24_000 and largest_share(pairs) < 0.14
 
 
+def test_the_tries_at_a_hot_example_are_reduced_before_they_meet(spark, as_on_a_cluster, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(scoring, "in_shards", lambda *arguments: dealt.append(in_shards(*arguments)) or dealt[-1])
+    example = "if(id % 3 = 0, 0, id) AS example_id"
+    tries = spark.range(9000).selectExpr("id AS prediction_id", "'qa' AS run", example, "string(id) AS prediction")
+    answers = scoring.counted_answers(tries, shard_by=F.col("example_id"))
+    columns = ("run", "example_id", "prediction", "n_answers")
+    assert rows(answers, *columns) == rows(scoring.counted_answers(tries), *columns)
+    assert largest_share(dealt[0]) < 0.15
+
+
 def test_only_a_table_of_bounded_size_counts_as_small(spark):
     assert is_small(spark.range(10_000)) and not is_small(spark.range(10_001))
     narrow, wide = (spark.range(100).selectExpr(f"array(repeat('x', {size}))") for size in (1000, 1_000_000))

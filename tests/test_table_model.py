@@ -14,7 +14,7 @@ from holdfast.models.checkpoints import CallerCheckpoints
 from holdfast.models.decoding import draw, pick, token_probabilities
 from holdfast.models.next_token import TableModel
 from holdfast.operators.generation import GREEDY, GenerationSettings
-from holdfast.operators.next_tokens import choose_labels
+from holdfast.operators.next_tokens import choose_labels, measure_texts
 from holdfast.session import literal_table
 from tests.fake_models import DenseModel
 from tests.odd_tables import tokenizer_file
@@ -119,6 +119,44 @@ def test_a_text_does_not_cost_a_whole_vocabulary_for_each_of_its_ids():
     assert sum(call.args[0].size for call in exp.call_args_list) < 10 * len(ids)
 
 
+@pytest.mark.parametrize("places_per_step", [1, 5, 1 << 12])
+@pytest.mark.parametrize("own", [TEXTS, ["c"], ["c", "c"], ["", " a"], ["", ""]])
+@pytest.mark.parametrize("template", ["", "abc d ab abc\n"])
+def test_texts_with_a_common_start_match_a_dense_model(monkeypatch, template, own, places_per_step):
+    monkeypatch.setattr(next_token, "_LOGITS_PER_STEP", 24)
+    monkeypatch.setattr(next_token, "_PLACES_PER_STEP", places_per_step)
+    weights = random_weights(4)
+    model, dense = TableModel(parts_of(weights)), DenseModel(tables_of(weights), "qa")
+    texts = [[*dense.encode(template + text), 1] for text in own]
+    np.testing.assert_allclose(model.measure_all(texts), dense.measure_all(texts), 1e-9, 1e-9)
+
+
+def test_null_empty_and_repeated_texts_are_each_measured(spark):
+    weights, texts = random_weights(4), ["a b d", "a b d", "a b c", None, ""]
+    parts, dense = parts_of(weights), DenseModel(tables_of(weights), "qa")
+    table = literal_table(spark, list(enumerate(texts)), "example_id bigint, text string")
+    measured = measure_texts(table, CallerCheckpoints({"qa": lambda: TableModel(parts)})).orderBy("example_id")
+    expected = dense.measure_all([[*dense.encode(text or ""), 1] for text in texts])
+    np.testing.assert_allclose(measured.select("n_tokens", "loss", "entropy", "n_right").collect(), expected, 1e-9)
+
+
+def test_the_start_that_texts_share_is_scored_once():
+    model = TableModel(parts_of(random_weights(4)))
+    texts = [[*model.encode("b a c d abc " * 50 + text), 1] for text in TEXTS]
+    with patch.object(next_token, "_softmax_part", wraps=next_token._softmax_part) as softmax:
+        assert [measures[0] for measures in model.measure_all(texts)] == [len(ids) - 1 for ids in texts]
+    assert sum(len(call.args[0]) for call in softmax.call_args_list) < 2 * len(texts[0])
+
+
+def test_running_sums_do_not_take_a_pass_over_the_row_of_every_id(monkeypatch):
+    monkeypatch.setattr(next_token, "_LOGITS_PER_STEP", 100)
+    model = TableModel(parts_of(random_weights(4)))
+    begin, *ids = model.encode("b a c d abc " * 200)
+    with patch.object(next_token, "_accumulate", wraps=next_token._accumulate) as accumulate:
+        assert model.measure([begin], ids)[0] == len(ids)
+    assert sum(len(call.args[0]) for call in accumulate.call_args_list) < len(ids) / 10
+
+
 @pytest.mark.parametrize("width, top_p", list(product([1, 4, 512, 3000], [0.01, 0.5, 0.9, 1])))
 def test_a_pick_is_the_draw_from_the_whole_distribution(width, top_p):
     chance, seeds = np.random.default_rng(width), np.arange(-150, 150)
