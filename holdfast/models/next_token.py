checkpoint_validation_loss: look up odds instead of computing them

Symptom: Nearly all of the query's CPU went into Python, scoring the validation texts.
Evidence: In a profile the softmax took over half of the scoring time, with one exponential for every token with a 'seen' weight at every predicted id.
Fix: Weights are whole numbers, so odds now come from one fixed 0.6 MB table by the gap to the likeliest token. It reaches to where exp is 0, so nothing is cut off.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 769 -> 676 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3591 -> 2833 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 82 -> 65 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 721 -> 613 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -36,6 +36,9 @@ _BYTES_PER_CALL = 1 << 20
 # Some tokens' part of a softmax: the likeliest, its summed weights, and, relative to it, the sums of the odds and of
 # the odds times their logarithms.
 _PART = np.dtype([("best", np.int64), ("top", float), ("odds", float), ("odds_by_logs", float)])
+# A token's odds against the likeliest, by the whole number that their summed weights differ by. The last ones are 0,
+# as no double is as small as exp(-746).
+_ODDS_BY_GAP = np.exp(np.arange(746 * WEIGHT_PER_LOGIT + 1) / -WEIGHT_PER_LOGIT)
 
 
 class _Weights:
@@ -303,10 +306,9 @@ def _softmax_part(sums: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """The part that ``tokens`` have in the softmax, for each row of their summed weights, which it overwrites."""
     part, best = np.empty(len(sums), _PART), sums.argmax(axis=1)
     part["best"], part["top"] = tokens[best], sums[np.arange(len(sums)), best]
-    logs = np.subtract(sums, part["top"][:, None], out=sums)
-    logs /= WEIGHT_PER_LOGIT
-    odds = np.exp(logs)
-    part["odds"], part["odds_by_logs"] = odds.sum(axis=1), np.einsum("ij,ij->i", odds, logs)
+    gaps = np.subtract(part["top"][:, None], sums, out=sums).clip(0, len(_ODDS_BY_GAP) - 1, out=sums)
+    odds = _ODDS_BY_GAP[gaps.astype(np.intp)]
+    part["odds"], part["odds_by_logs"] = odds.sum(axis=1), np.einsum("ij,ij->i", odds, gaps) / -WEIGHT_PER_LOGIT
     return part
 
 

@@ -119,6 +119,23 @@ def test_a_text_does_not_cost_a_whole_vocabulary_for_each_of_its_ids():
     assert sum(call.args[0].size for call in exp.call_args_list) < 10 * len(ids)
 
 
+def test_a_text_does_not_cost_an_exponential_for_each_moving_token():
+    tokens = json.loads(tokenizer_file(MERGES))["model"]["vocab"]
+    model = TableModel(parts_of([("seen", "a", token, index) for token, index in tokens.items()]))
+    begin, *ids = model.encode("b a c d abc " * 200)
+    with patch.object(np, "exp", wraps=np.exp) as exp:
+        assert model.measure([begin], ids)[0] == len(ids)
+    assert sum(call.args[0].size for call in exp.call_args_list) < 10 * len(ids)
+
+
+@pytest.mark.parametrize("gap", [0, 1, 4000, 70_000, 74_600, 74_601, 2**31, 2**64])
+def test_the_odds_are_right_however_far_a_token_lies_behind(gap):
+    (part,) = next_token._softmax_part(np.array([[-float(gap), 0]]), np.array([7, 9]))
+    log = -gap / next_token.WEIGHT_PER_LOGIT
+    assert (part["best"], part["top"]) == (9 if gap else 7, 0)
+    np.testing.assert_allclose([part["odds"], part["odds_by_logs"]], [1 + np.exp(log), log * np.exp(log)], 1e-14)
+
+
 @pytest.mark.parametrize("places_per_step", [1, 5, 1 << 12])
 @pytest.mark.parametrize("own", [TEXTS, ["c"], ["c", "c"], ["", " a"], ["", ""]])
 @pytest.mark.parametrize("template", ["", "abc d ab abc\n"])
