align_predictions: shuffle a hash of the run instead of its name

Symptom: The query shuffled twice the size of the predictions table.
Evidence: All 60 MB came from the one exchange that brings answers to their gold examples, where every row carried its run's name.
Fix: Answers now carry a 64-bit hash of the run, and the name is joined back at the end. Names are shuffled as before if two hash alike or they exceed the broadcast bound (10,000 rows, 32 MB). Gold is never broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 493 -> 315 s, shuffle 1.65 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.24 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 570 -> 76 MB; at 6 GB of input CPU 1932 -> 1080 s, shuffle 10.28 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.41 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 671 -> 201 MB; with hot keys, at 1 GB of input CPU 504 -> 381 s, shuffle 1.60 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.39 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 570 -> 101 MB.

@@ -18,7 +18,7 @@ from holdfast.functions.answers import extract_answer, fold_answer, is_correct
 from holdfast.functions.numbers import row_count
 from holdfast.operators.lineage import with_parent
 from holdfast.operators.ordering import latest
-from holdfast.operators.skew import SHARD, each_with_each, in_crowded_shard, in_shards
+from holdfast.operators.skew import SHARD, each_with_each, in_crowded_shard, in_shards, small_lookup
 from holdfast.sources.storage import materialize
 from holdfast.tasks import QA, Task
 
@@ -138,16 +138,26 @@ def align(predictions: DataFrame, gold: DataFrame, task: Task = QA, strict: bool
     """One row per run and gold example, ``paired`` or ``missing``, and one per ``extra`` answer.
 
     ``strict`` fails if any run misses, adds or repeats an example. Gold and the answers are cut into the same shards
-    of examples, so the row for each run and example is made where it is joined, and never shuffled.
+    of examples, so the row for each run and example is made where it is joined, and never shuffled. If the runs' names
+    may be broadcast and no two hash alike, the answers are shuffled with that hash in place of the name.
     """
     require_columns(predictions, ["run", "example_id", "prediction", "prediction_id"], "predictions")
     if strict:
         require_aligned(coverage(grade(counted_answers(predictions), gold, task), gold))
+    run_hash = F.when(F.isnotnull("run"), F.xxhash64("run"))
+    if (names := small_lookup(predictions, "run", run_hash)) is None:
+        return _align_in_shards(predictions, predictions.select("run").distinct(), gold, task)
+    aligned = _align_in_shards(predictions.withColumn("run", run_hash), names.selectExpr("_code AS run"), gold, task)
+    named = aligned.withColumnRenamed("run", "_code").join(F.broadcast(names), "_code", "left")
+    return named.select(aligned.columns)
+
+
+def _align_in_shards(predictions: DataFrame, runs: DataFrame, gold: DataFrame, task: Task) -> DataFrame:
     # Equal ids of different types would be hashed to different shards.
     id_type = gold.select("example_id").union(predictions.select("example_id")).schema[0].dataType
     example = F.col("example_id").cast(id_type)
     answers = counted_answers(predictions.where("example_id IS NOT NULL"), shard_by=example)
-    due = each_with_each(gold, example, predictions.select("run").distinct(), keep_shard=True)
+    due = each_with_each(gold, example, runs, keep_shard=True)
     return due.withColumn("due", F.lit(True)).join(answers, _SHARDED_PAIR, "full").select(
         "run",
         "example_id",

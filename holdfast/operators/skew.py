@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.session import parallelism
+from holdfast.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 10_000
 MAX_BROADCAST_BYTES = 32 << 20
@@ -29,6 +30,14 @@ def is_small(table: DataFrame) -> bool:
     return sum(row[0] for row in sizes) <= MAX_BROADCAST_BYTES
 
 
+def small_lookup(rows: DataFrame, key: str, code: Column) -> DataFrame | None:
+    """A stored table of each ``key`` with its ``_code``; None if it may not be broadcast or two keys share a code."""
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return None
+    lookup = materialize(rows.select(key).distinct().withColumn("_code", code))
+    return lookup if is_small(lookup) and lookup.groupBy("_code").count().where("count > 1").isEmpty() else None
+
+
 def join_spread(
     rows: DataFrame,
     table: DataFrame,

@@ -84,6 +84,25 @@ def test_alignment_of_null_keys_and_copies_is_the_same_in_crowded_shards(spark,
     assert scoring.align(tries.limit(0), gold).isEmpty()
 
 
+@pytest.mark.parametrize("max_rows, run_type", [(4, "bigint"), (3, "string")])
+def test_alignment_shuffles_hashes_for_run_names_only_while_those_are_few(spark, monkeypatch, max_rows, run_type):
+    dealt = []
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_rows)
+    monkeypatch.setattr(scoring, "in_shards", lambda tries, key: dealt.append(tries) or skew.in_shards(tries, key))
+    gold = literal_table(spark, [(0, "yes")], "example_id bigint, label string")
+    table = [(1, "qa", 0, "B"), *2 * [(2, "qa", 0, "A")], (3, "", 7, ""), (4, None, 0, "A"), (5, "QA", None, None)]
+    tries = literal_table(spark, table, "prediction_id bigint, run string, example_id bigint, prediction string")
+    assert Counter(map(tuple, scoring.align(tries, gold).collect())) == Counter(
+        [
+            ("qa", 0, "paired", "A", "yes", 2, True),
+            ("", 7, "extra", "", None, 1, False),
+            (None, 0, "extra", "A", None, 1, False),
+            *[(run, 0, "missing", None, "yes", 0, False) for run in ("", None, "QA")],
+        ]
+    )
+    assert [dict(shuffled.dtypes)["run"] for shuffled in dealt] == [run_type]
+
+
 def test_files_without_ids_are_scored_by_position(spark, tmp_path, families, output):
     files = {
         "gold.csv": 'question,final_decision\n"a\nb",yes\nq,no\nq,maybe\nq,yes\nq,\n',

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models.vocabularies import JoinedVocabularies
 from holdfast.operators import scoring
-from holdfast.operators.skew import each_with_each, in_shards, is_small, join_spread
+from holdfast.operators.skew import each_with_each, in_shards, is_small, join_spread, small_lookup
 from holdfast.session import literal_table
 from holdfast.sources.tables import SCHEMAS
 from tests.support import rows
@@ -47,6 +47,12 @@ def test_the_tries_at_a_hot_example_are_reduced_before_they_meet(spark, as_on_a_
     assert largest_share(dealt[0]) < 0.15
 
 
+def test_there_is_no_lookup_if_two_keys_share_a_code(spark):
+    keys = spark.range(100).selectExpr("id % 3 AS key")
+    assert rows(small_lookup(keys, "key", F.col("key") + 5)) == [(0, 5), (1, 6), (2, 7)]
+    assert small_lookup(keys, "key", F.col("key") % 2) is None
+
+
 def test_only_a_table_of_bounded_size_counts_as_small(spark):
     assert is_small(spark.range(10_000)) and not is_small(spark.range(10_001))
     narrow, wide = (spark.range(100).selectExpr(f"array(repeat('x', {size}))") for size in (1000, 1_000_000))
