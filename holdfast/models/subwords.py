checkpoint_validation_loss: merge short pieces without a heap

Symptom: Tokenizing took about two fifths of the query's Python time in a profile.
Evidence: Most of that went into words not met before, each of which built a heap and a linked list for a handful of bytes.
Fix: Pieces of up to 64 characters find their earliest pair in a plain list and get the same ids. Longer ones keep the heap, so their cost still grows as n log n.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 769 -> 676 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3591 -> 2833 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 82 -> 65 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 721 -> 613 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -46,7 +46,7 @@ class Subwords:
         self._merges = [(self.ids[left], self.ids[right], self.ids[left + right]) for left, right in pairs]
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self._merges)}
         self._byte_ids = [self.ids[chr(_LETTER_OF.get(byte, byte))] for byte in range(256)]
-        self._remembered = lru_cache(_REMEMBERED_PIECES)(self._merge)
+        self._remembered = lru_cache(_REMEMBERED_PIECES)(self._merge_short)
 
     def encode(self, text: str | None) -> list[int]:
         remembered, pieces = self._remembered, _PIECE.findall(text or "")
@@ -58,6 +58,19 @@ class Subwords:
         letters = "".join(self._tokens.get(index, "") for index in ids)
         return letters.translate(_BYTE_OF).encode("latin-1").decode(errors="replace")
 
+    def _merge_short(self, piece: str) -> list[int]:
+        """:meth:`_merge` for a few tokens, whose earliest pair is found faster in a plain list than by a heap."""
+        rank_of, unlisted = self._ranks.get, len(self._merges)
+        tokens = [_GONE, *map(self._byte_ids.__getitem__, piece.encode()), _GONE]
+        ranks = [rank_of(pair, unlisted) for pair in pairwise(tokens)]
+        while (rank := min(ranks)) < unlisted:
+            at, joined = ranks.index(rank), self._merges[rank][2]
+            del tokens[at + 1], ranks[at]
+            tokens[at] = joined
+            ranks[at - 1] = rank_of((tokens[at - 1], joined), unlisted)
+            ranks[at] = rank_of((joined, tokens[at + 1]), unlisted)
+        return tokens[1:-1]
+
     def _merge(self, piece: str) -> list[int]:
         """The tokens form a linked list, and a heap holds each listed pair as its rank packed with its place.
 

@@ -1,6 +1,8 @@
 import random
 import time
 from collections import defaultdict
+from itertools import product
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -79,6 +81,16 @@ def test_the_earliest_pair_is_always_merged_first_and_the_leftmost_on_ties(merge
     assert subwords.encode(text)[1:] == [subwords.ids[token] for token in tokens]
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.text("ab", min_size=1, max_size=2)] * 2)), st.text("aabbé😀", max_size=64))
+def test_a_short_piece_needs_no_heap_and_is_merged_like_a_long_one(merges, piece):
+    subwords = Subwords(tokenizer_file([*merges, *product("ab", repeat=2)]))
+    with patch("holdfast.models.subwords.heapify") as heapify:
+        begin, *ids = subwords.encode(piece)
+    assert ids == subwords._merge(piece) and not heapify.called
+    assert subwords.encode(None) == subwords.encode("") == [begin]
+
+
 def test_a_megabyte_without_a_space_is_encoded_in_seconds(spark, sample_dir):
     file = dict(read_table(spark, sample_dir, "subword_tokenizers").collect())["qa"]
     words = " ".join(row.text for row in corpus.training_text(spark, sample_dir).take(200)).split()
